@@ -6,16 +6,19 @@ elements and turn numbers into strings. A feed that decides what to quarantine n
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# For each field of a record, the function that takes its value out of a variant.
+FieldReaders = Mapping[str, Callable[[Column], Column]]
 
-def parse_object(line: str, fields: Sequence[str]) -> Column:
-    """A struct with one variant per field, or null unless the line is exactly one JSON object.
+
+def parse_object(line: str, fields: FieldReaders) -> Column:
+    """A struct of the given fields, or null unless the line is exactly one JSON object.
 
     The line is parsed inside an envelope that ends with the line's own hash. The parser reaches
     that hash only if nothing follows the object, and a line cannot imitate it.
@@ -31,7 +34,9 @@ def parse_object(line: str, fields: Sequence[str]) -> Column:
 
     def unwrap(result: Column) -> Column:
         intact = result["fault"].isNull() & (result["seal"] == seal) & (F.size(result["records"]) == 1)
-        return F.when(intact, result["records"][0])
+        found = F.get(result["records"], 0)
+        values = F.struct(*[read(found[name]).alias(name) for name, read in fields.items()])
+        return F.when(intact & found.isNotNull(), values)
 
     # The lambda gives the parsed value a name, so the line is parsed once rather than per use.
     return F.transform(F.array(parsed), unwrap)[0]

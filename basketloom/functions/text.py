@@ -22,9 +22,10 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def is_blank(text: Column | str) -> Column:
+def is_blank(text: Column) -> Column:
     """Whether the text is empty or all white space."""
-    return F.ltrim(text, F.lit(WHITE_SPACE)) == ""
+    # Nearly every word starts with a visible ASCII character, which is far cheaper to test than to trim.
+    return ~text.between("!", "~") & (F.ltrim(text, F.lit(WHITE_SPACE)) == "")
 
 
 def pieces(text: Column | str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom.functions.hashing import portable_bucket
-from basketloom.operators.baskets import SIDES, as_arrays, build_baskets, count_baskets, distinct_entries
+from basketloom.operators.baskets import Baskets, as_arrays, distinct_entries
 from basketloom.operators.layout import user_partition_profile
 from basketloom.operators.mining.chunked import mine_in_chunks
 from basketloom.operators.mining.projection import frequent_itemsets
@@ -36,22 +36,22 @@ def read_reviews_of_user(spark: SparkSession, path: str, user_id: str) -> DataFr
 
 def write_user_baskets(reviews: DataFrame, path: str, larger_than: int = 5) -> DataFrame:
     """Write each active user's sorted businesses."""
-    baskets = as_arrays(distinct_entries(reviews, *SIDES["user"])).where(F.col("size") > larger_than)
+    baskets = as_arrays(distinct_entries(reviews)).where(F.col("size") > larger_than)
     return publish(baskets.toDF("user_id", "size", "business_ids"), path)
 
 
 def write_business_baskets(visits: DataFrame, path: str) -> DataFrame:
     """Write each business's sorted users, by year. Visits without a four-digit year are left out."""
     dated = visits.where(F.col("year").rlike(r"\A[0-9]{4}\z")).withColumn("year", F.col("year").try_cast("int"))
-    baskets = as_arrays(distinct_entries(dated, *SIDES["business"], ["year"]), ["year"])
+    baskets = as_arrays(distinct_entries(dated, "business", ["year"]), ["year"])
     return publish(baskets.toDF("year", "business_id", "size", "user_ids"), path, ["year"])
 
 
 def write_frequent_sets(reviews: DataFrame, path: str, min_support: int = 10) -> DataFrame:
     """Write all frequent sets of businesses, by size, with their ``share`` of the baskets."""
-    entries = build_baskets(reviews)
-    share = F.try_divide("support", F.lit(count_baskets(entries))).alias("share")
-    itemsets = frequent_itemsets(entries, min_support).select("itemset", F.size("itemset").alias("size"), "support", share)
+    baskets = Baskets.of(reviews)
+    share = F.try_divide("support", F.lit(baskets.count)).alias("share")
+    itemsets = frequent_itemsets(baskets, min_support).select("itemset", F.size("itemset").alias("size"), "support", share)
     return publish(itemsets, path, ["size"], note={"min_support": min_support})
 
 
@@ -59,7 +59,7 @@ def write_chunk_candidates(
     reviews: DataFrame, output_dir: str, min_support: int | RelativeSupport, n_chunks: int
 ) -> DataFrame:
     """Write the sets frequent in some chunk to ``candidates``, and the chunks to ``chunks.json``."""
-    mining = mine_in_chunks(build_baskets(reviews), min_support, n_chunks)
+    mining = mine_in_chunks(Baskets.of(reviews), min_support, n_chunks)
     report = {"min_support": mining.min_support, "chunks": [chunk._asdict() for chunk in mining.chunks]}
     write_report(reviews.sparkSession, f"{output_dir}/chunks.json", report)
     return publish(mining.candidates, f"{output_dir}/candidates")
@@ -67,6 +67,6 @@ def write_chunk_candidates(
 
 def write_audience_signatures(reviews: DataFrame, path: str, n_hashes: int = 128, seed: int = 0) -> DataFrame:
     """Write the MinHash signature of each business's users. The commit records how it was made."""
-    signed = signatures(distinct_entries(reviews, *SIDES["business"]), "basket", n_hashes, seed)
+    signed = signatures(distinct_entries(reviews, "business"), "basket", n_hashes, seed)
     parameters = {"n_hashes": n_hashes, "seed": seed, "hash": "xxhash64(xxhash64(seed, user_id), index)"}
     return publish(signed.toDF("business_id", "n_users", "signature"), path, note=parameters)

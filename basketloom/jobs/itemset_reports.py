@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom.jobs.state_extract import resume_state_pairs
-from basketloom.operators.baskets import build_baskets
-from basketloom.operators.mining.chunked import MINERS, mine_in_chunks
+from basketloom.operators.baskets import Baskets, Side
+from basketloom.operators.mining.chunked import MINERS, Method, mine_in_chunks
 from basketloom.operators.mining.support import RelativeSupport
 from basketloom.plans.materialize import materialize_measuring
 from basketloom.plans.ranking import with_position
@@ -28,23 +28,23 @@ logger = logging.getLogger(__name__)
 
 
 def _by_size(itemsets: DataFrame) -> DataFrame:
-    return with_position(itemsets.selectExpr("itemset", "support", "size(itemset) AS size"), ["itemset"], ["size"])
+    return with_position(itemsets.selectExpr("itemset", "support", "size(itemset) AS size"), ["itemset"], level="size")
 
 
 def _mine_and_report(
     rows: DataFrame,
     output_path: str,
-    side: str,
+    side: Side,
     larger_than: int,
     min_support: int | RelativeSupport,
     n_chunks: int,
-    method: str,
+    method: Method,
     with_supports: bool,
 ) -> DataFrame:
     if method not in MINERS:
         raise ValueError(f"method must be one of {sorted(MINERS)}, not {method!r}")
     started = time.monotonic()
-    mining = mine_in_chunks(build_baskets(rows, side, larger_than), min_support, n_chunks, MINERS[method])
+    mining = mine_in_chunks(Baskets.of(rows, side, larger_than), min_support, n_chunks, MINERS[method])
     logger.info("Mining at support %d in %s", mining.min_support, mining.chunks)
     counted, measured = materialize_measuring(mining.candidates, n_rejected=F.expr("count_if(NOT frequent)"))
     frequent = _by_size(counted.where("frequent"))
@@ -64,10 +64,10 @@ def write_yearly_itemsets(
     input_path: str,
     output_path: str,
     year: int = 2017,
-    side: str = "user",
+    side: Side = "user",
     min_support: int | RelativeSupport = 10,
     n_chunks: int = 1,
-    method: str = "projection",
+    method: Method = "projection",
 ) -> DataFrame:
     """Report the frequent itemsets of one year of visit files, without supports.
 
@@ -84,7 +84,7 @@ def write_active_user_itemsets(
     larger_than: int = 5,
     min_support: int | RelativeSupport = 10,
     n_chunks: int = 1,
-    method: str = "projection",
+    method: Method = "projection",
 ) -> DataFrame:
     """Report the frequent sets of businesses among the active users of pair files, with supports."""
     pairs = read_pairs(spark, input_path)
@@ -100,7 +100,7 @@ def write_state_itemsets(
     larger_than: int = 5,
     min_support: int | RelativeSupport = 10,
     n_chunks: int = 1,
-    method: str = "projection",
+    method: Method = "projection",
 ) -> DataFrame:
     """Extract a state's pairs to CSV, then report that extract's frequent sets of businesses.
 

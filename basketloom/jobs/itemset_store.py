@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketloom.operators.baskets import build_baskets
+from basketloom.operators.baskets import Baskets, distinct_entries
 from basketloom.operators.mining.containment import with_support
 from basketloom.operators.mining.incremental import affected_entries
 from basketloom.operators.mining.projection import frequent_itemsets
@@ -29,15 +29,15 @@ class ItemsetStore:
     def create(self, reviews: DataFrame) -> ItemsetStore:
         """Store and mine the baskets of the reviews, unless that has been done."""
         if self.baskets.version() is None:
-            self.baskets.replace(build_baskets(reviews).selectExpr("*", "0L AS version"))
+            self.baskets.replace(distinct_entries(reviews).selectExpr("*", "0L AS version"))
         if self.itemsets.version() is None:
-            mined = frequent_itemsets(self.baskets.read().drop("version"), self.min_support)
+            mined = frequent_itemsets(Baskets(self.baskets.read()), self.min_support)
             self.itemsets.replace(mined.selectExpr("itemset", "support AS old_support", "support", "0L AS version"))
         return self
 
     def add(self, reviews: DataFrame) -> ItemsetStore:
         """Add the reviews' businesses to their users' baskets, and recount only what that can change."""
-        offered = build_baskets(reviews)
+        offered = materialize(distinct_entries(reviews))
         added, n_added = materialize_counting(
             offered.join(self.baskets.read(matching=offered), ["basket", "item"], "left_anti")
         )
@@ -60,7 +60,8 @@ class ItemsetStore:
         stored = self.itemsets.read().selectExpr("itemset", "support AS old_support")
         raised = materialize(recounted.join(stored, "itemset", "left").where("support > coalesce(old_support, 0)"))
         newly_frequent = with_support(
-            raised.where("old_support IS NULL").selectExpr("itemset", "support AS new_support"), entries.where(~is_new)
+            raised.where("old_support IS NULL").selectExpr("itemset", "support AS new_support"),
+            Baskets(entries.where(~is_new)),
         ).selectExpr("itemset", "support AS old_support", "new_support AS support")
         changes = newly_frequent.unionByName(raised.where("old_support IS NOT NULL"))
         self.itemsets.upsert(changes.selectExpr("*", f"{version}L AS version"), ["itemset"], version)

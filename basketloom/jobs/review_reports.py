@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom.operators.categories import top_categories
-from basketloom.operators.layout import place_by_key, rows_per_partition
+from basketloom.operators.layout import describe_partitions, place_by_key
 from basketloom.operators.reviews import prolific_users, summarize
-from basketloom.plans.materialize import freeze_partitions, materialize
-from basketloom.plans.ranking import with_position
-from basketloom.plans.skew import with_group_size
+from basketloom.plans.materialize import materialize
 from basketloom.sources.json_lines import read_businesses, read_reviews, read_stopwords
 from basketloom.sources.reports import RowList, json_tuple, write_report
 
@@ -72,8 +70,7 @@ def write_prolific_users(
     users = prolific_users(read_reviews(spark, review_path), more_than)
     if n_partitions is not None:
         users = place_by_key(users, "user_id", n_partitions)
-    users = freeze_partitions(users.withColumn("partition_id", F.spark_partition_id()))
-    n_items = rows_per_partition(users, n_partitions)
-    result = RowList(with_position(users, ["partition_id", "user_id"]), json_tuple("user_id", "n_businesses"))
+    users, n_items = describe_partitions(users, n_partitions or 0)
+    result = RowList(users, json_tuple("user_id", "n_businesses"))
     write_report(spark, output_path, {"n_partitions": len(n_items), "n_items": n_items, "result": result})
-    return with_group_size(users, ["partition_id"], "n_items").select("user_id", "n_businesses", "partition_id", "n_items")
+    return users.drop("position")

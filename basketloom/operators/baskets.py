@@ -1,71 +1,94 @@
-"""Baskets: the set of items that belongs to a key, such as the businesses that a user reviewed.
-
-Baskets are held as *entries*, one row per ``basket`` and ``item``, so that a basket of any size
-spreads over the cluster. Optional ``group`` columns, which must not be null, keep independent
-collections of baskets (states, years, chunks) in one table.
-"""
+"""Baskets: the set of items that belongs to a key, such as the businesses that a user reviewed."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
+from typing import Any, Literal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketloom.plans.materialize import materialize
+from basketloom.plans.materialize import materialize, materialize_measuring
 from basketloom.plans.ranking import top_per_group, with_position
 from basketloom.plans.skew import lookup
 
 # The basket column and the item column for each way of forming baskets.
+Side = Literal["user", "business"]
 SIDES = {"user": ("user_id", "business_id"), "business": ("business_id", "user_id")}
 
+# No miner holds a basket with more items than this in one row, or pairs up all its items.
+LONG_BASKET = 1000
 
-def distinct_entries(rows: DataFrame, basket: str, item: str, group: Sequence[str] = ()) -> DataFrame:
-    """The distinct ``basket, item`` rows. Rows with a null in either are ignored."""
-    return rows.select(*group, F.col(basket).alias("basket"), F.col(item).alias("item")).where(
-        "basket IS NOT NULL AND item IS NOT NULL"
-    ).distinct()
-
-
-def basket_sizes(entries: DataFrame, group: Sequence[str] = ()) -> DataFrame:
-    """Each basket's ``size``."""
-    return entries.groupBy(*group, "basket").agg(F.count("*").alias("size"))
 
-
-def build_baskets(rows: DataFrame, side: str = "user", larger_than: int = 0, group: Sequence[str] = ()) -> DataFrame:
-    """The entries of the users' or the businesses' baskets with more than ``larger_than`` items.
-
-    The result is materialized, because every miner reads its entries several times.
-    """
+def distinct_entries(rows: DataFrame, side: Side = "user", group: Sequence[str] = ()) -> DataFrame:
+    """The distinct ``basket, item`` rows of a table or stream. Rows with a null id are ignored."""
     if side not in SIDES:
         raise ValueError(f"side must be one of {sorted(SIDES)}, not {side!r}")
-    entries = distinct_entries(rows, *SIDES[side], group)
-    if larger_than > 0:
-        large = basket_sizes(entries, group).where(F.col("size") > larger_than)
-        entries = lookup(entries, large, [*group, "basket"], "left_semi")
-    return materialize(entries)
+    basket, item = SIDES[side]
+    entries = rows.selectExpr(*group, f"{basket} AS basket", f"{item} AS item")
+    return entries.where("basket IS NOT NULL AND item IS NOT NULL").distinct()
 
 
-def count_baskets(entries: DataFrame) -> int:
-    """The number of baskets."""
-    return entries.select("basket").distinct().count()
-
-
-def baskets_per_group(entries: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Each group's ``n_baskets``."""
-    return entries.groupBy(*group).agg(F.count_distinct("basket").alias("n_baskets"))
-
-
-def item_supports(entries: DataFrame, group: Sequence[str] = ()) -> DataFrame:
-    """Each item's ``support``: the number of baskets that contain it."""
-    return entries.groupBy(*group, "item").agg(F.count("*").alias("support"))
+@dataclass(frozen=True)
+class Baskets:
+    """Baskets held as one row per item, so that a basket of any size spreads over the cluster.
 
+    Attributes:
+        entries: Distinct ``basket, item`` rows. They are read several times, so they should be a
+            stored or materialized table.
+        group: Non-null columns that keep independent collections of baskets, such as those of
+            each state, in one table.
+        long_basket: The size above which a basket counts as long.
+    """
 
-def ranked_items(entries: DataFrame) -> DataFrame:
+    entries: DataFrame
+    group: Sequence[str] = ()
+    long_basket: int = LONG_BASKET
+
+    @classmethod
+    def of(cls, rows: DataFrame, side: Side = "user", larger_than: int = 0, group: Sequence[str] = ()) -> Baskets:
+        """The users' or the businesses' baskets that have more than ``larger_than`` items."""
+        entries = distinct_entries(rows, side, group)
+        if larger_than > 0:
+            large = cls(entries, group).sizes().where(F.col("size") > larger_than)
+            entries = lookup(entries, large.drop("size"), [*group, "basket"])
+        return cls(materialize(entries), group)
+
+    def sizes(self) -> DataFrame:
+        """Each basket's ``size``."""
+        return self.entries.groupBy(*self.group, "basket").agg(F.count("*").alias("size"))
+
+    def supports(self) -> DataFrame:
+        """Each item's ``support``: the number of baskets that contain it."""
+        return self.entries.groupBy(*self.group, "item").agg(F.count("*").alias("support"))
+
+    def per_group(self) -> DataFrame:
+        """Each group's ``n_baskets``."""
+        return self.entries.groupBy(*self.group).agg(F.count_distinct("basket").alias("n_baskets"))
+
+    @property
+    def count(self) -> int:
+        """The number of baskets."""
+        return self._census[1]["n_baskets"]
+
+    @property
+    def long(self) -> DataFrame | None:
+        """The long baskets with their ``size``, or None if there are none."""
+        table, measured = self._census
+        return table if measured["n_long"] else None
+
+    @cached_property
+    def _census(self) -> tuple[DataFrame, dict[str, Any]]:
+        is_long = F.col("size") > self.long_basket
+        return materialize_measuring(self.sizes(), keep=is_long, n_baskets=F.count("*"), n_long=F.count_if(is_long))
+
+
+def ranked_items(baskets: Baskets) -> DataFrame:
     """Every item with its ``support``, its ``share`` of the baskets and its ``position`` by support."""
-    ranked = with_position(item_supports(entries), [F.desc("support"), "item"])
-    share = F.try_divide("support", F.lit(count_baskets(entries)))
-    return ranked.select("item", "support", share.alias("share"), "position")
+    ranked = with_position(baskets.supports(), [F.desc("support"), "item"])
+    return ranked.select("item", "support", F.try_divide("support", F.lit(baskets.count)).alias("share"), "position")
 
 
 def as_arrays(entries: DataFrame, group: Sequence[str] = ()) -> DataFrame:

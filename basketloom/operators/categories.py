@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from basketloom.functions.dates import year_of
 from basketloom.functions.text import category_names
+from basketloom.operators.baskets import Baskets
+from basketloom.plans.materialize import materialize
 from basketloom.plans.ranking import top, top_per_group
 from basketloom.plans.skew import lookup
 
@@ -23,6 +25,11 @@ def business_categories(businesses: DataFrame) -> DataFrame:
     return businesses.select("business_id", F.explode(category_names("categories")).alias("category")).distinct()
 
 
+def category_baskets(businesses: DataFrame) -> Baskets:
+    """One basket per business, with its categories as items."""
+    return Baskets(materialize(business_categories(businesses).toDF("basket", "item")))
+
+
 def category_totals(
     reviews: DataFrame, businesses: DataFrame, review_keys: Sequence[str] = (), business_keys: Sequence[str] = ()
 ) -> DataFrame:

@@ -5,23 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.operators.baskets import item_supports
+from basketloom.operators.baskets import Baskets
 from basketloom.operators.mining.pairs import both_directions, frequent_pairs
 from basketloom.plans.materialize import materialize, materialize_measuring
 from basketloom.plans.ranking import top_per_group
 from basketloom.plans.skew import lookup
 
 # Propagation stops once fewer than this share of the items change their label.
-_SETTLED = 0.02
+_SETTLED = 0.05
 
+# A community is a fragment of a larger one if its baskets favour that one this much, relative to their own.
+_LEANING = 0.25
 
-def _strongest_ties(entries: DataFrame, n_ties: int) -> DataFrame:
-    """Each item's closest partners by cosine, not counting one shared basket, which may be chance."""
+
+def _strongest_ties(baskets: Baskets, n_ties: int) -> DataFrame:
+    """Each item's closest partners by the cosine of the baskets that they share beyond chance.
+
+    So an item that is popular everywhere is tied to nothing, and cannot merge communities.
+    """
+    n_combinations = F.col("item_support").cast("double") * F.col("partner_support")
+    excess = F.col("support") - 1 - n_combinations / max(baskets.count, 1)
     # Whole-number weights add up to the same sum in any order, so a rerun breaks ties the same way.
-    ties = both_directions(frequent_pairs(entries, 2)).selectExpr(
-        "item", "partner", "ceil(1e9 * (support - 1) / sqrt(double(item_support) * partner_support)) AS weight"
-    )
-    return materialize(top_per_group(ties, ["item"], [F.desc("weight"), "partner"], n_ties))
+    weight = F.ceil(1e9 * excess / F.sqrt(n_combinations))
+    ties = both_directions(frequent_pairs(baskets, 2)).select("item", "partner", weight.alias("weight"))
+    return materialize(top_per_group(ties.where("weight > 0"), ["item"], [F.desc("weight"), "partner"], n_ties))
 
 
 def _propagate(ties: DataFrame, max_passes: int) -> DataFrame:
@@ -57,16 +64,42 @@ def _follow(entries: DataFrame, labels: DataFrame, leader: str, follower: str) -
     )
 
 
-def item_communities(entries: DataFrame, n_ties: int = 10, max_passes: int = 10) -> DataFrame:
+def _absorb_fragments(entries: DataFrame, basket_labels: DataFrame, item_labels: DataFrame) -> DataFrame:
+    """Relabel the baskets of a community that leans heavily on a larger one."""
+    flows, measured = materialize_measuring(
+        lookup(lookup(entries, basket_labels, ["basket"]), item_labels.toDF("item", "host"), ["item"])
+        .groupBy("label", "host")
+        .agg(F.count("*").alias("n")),
+        total=F.sum("n"),
+    )
+    volumes = (
+        flows.selectExpr("stack(2, label, n, 0L, IF(label = host, n, 0), host, 0L, n, 0L) AS (label, sent, got, kept)")
+        .groupBy("label")
+        .agg(F.sum("sent").alias("sent"), F.sum("kept").alias("kept"), (F.sum("got") / (measured["total"] or 1)).alias("share"))
+    )
+    hosts = (
+        lookup(lookup(flows, volumes, ["label"]), volumes.selectExpr("label AS host", "share AS host_share"), ["host"])
+        .withColumn("excess", F.expr("n - sent * host_share"))
+        .where("host_share > share OR (host_share = share AND host < label)")
+        .where(F.col("excess") > _LEANING * F.expr("kept - sent * share"))
+        .groupBy("label")
+        .agg(F.expr("max((excess, host)).host AS host"))
+    )
+    return lookup(basket_labels, hosts, ["label"], "left").selectExpr("basket", "coalesce(host, label) AS label")
+
+
+def item_communities(baskets: Baskets, n_ties: int = 10, max_passes: int = 10) -> DataFrame:
     """Every ``item`` with its ``support``, its ``community_id`` and that community's size.
 
     Labels spread along each item's strongest ties (Raghavan, Albert and Kumara, 2007). Then baskets
-    follow their items and items their baskets by bipartite modularity (Barber, 2007), which also
-    places the items without a strong tie. A community is named after its most popular item.
+    follow their items by bipartite modularity (Barber, 2007), fragments are absorbed, and items
+    follow their baskets, which also places those without a strong tie. A community is named after
+    its most popular item.
     """
-    seeds = _propagate(_strongest_ties(entries, n_ties), max_passes)
-    labels = _follow(entries, _follow(entries, seeds, "item", "basket"), "basket", "item")
-    items = materialize(item_supports(entries).join(labels, "item", "left").withColumn("label", F.coalesce("label", "item")))
+    seeds = _propagate(_strongest_ties(baskets, n_ties), max_passes)
+    followers = materialize(_follow(baskets.entries, seeds, "item", "basket"))
+    labels = _follow(baskets.entries, _absorb_fragments(baskets.entries, followers, seeds), "basket", "item")
+    items = materialize(baskets.supports().join(labels, "item", "left").withColumn("label", F.coalesce("label", "item")))
     communities = items.groupBy("label").agg(
         F.expr("min((-support, item)).item AS community_id"), F.count("*").alias("community_size")
     )

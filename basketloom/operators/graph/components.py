@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketloom.operators.baskets import Baskets
 from basketloom.operators.similarity.baskets import similar_sets
 from basketloom.operators.similarity.twins import fold_baskets
 from basketloom.plans.materialize import materialize, materialize_measuring
@@ -39,13 +40,13 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
         edges = lookup(large, lowest, ["high"]).selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low")
 
 
-def basket_rings(entries: DataFrame, threshold: float) -> DataFrame:
+def basket_rings(baskets: Baskets, threshold: float) -> DataFrame:
     """Group baskets that are connected by chains of similar baskets. No link is missed.
 
     One row per ``basket`` with a link: ``ring_id`` is its ring's least basket. Equal baskets are
     counted rather than paired up, so a large group of copies stays linear.
     """
-    owners, members = fold_baskets(entries)
+    owners, members = fold_baskets(baskets)
     sets = owners.groupBy(F.col("set_id").alias("node")).agg(F.count("*").alias("n"), F.min("owner").alias("least"))
     links = materialize(similar_sets(members, threshold).select("set_a", "set_b"))
     linked_owners = (

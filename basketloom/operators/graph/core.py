@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketloom.operators.baskets import Baskets
 from basketloom.plans.materialize import materialize_measuring
 from basketloom.plans.skew import lookup
 
@@ -12,13 +13,13 @@ from basketloom.plans.skew import lookup
 _BROADCAST_NODES = 200_000
 
 
-def dense_core(entries: DataFrame, min_items: int, min_baskets: int) -> DataFrame:
+def dense_core(baskets: Baskets, min_items: int, min_baskets: int) -> DataFrame:
     """The most entries such that every basket keeps ``min_items`` and every item ``min_baskets``.
 
     Weak baskets and items are peeled off until none is left. A pass rewrites only the table of
     degrees. The result has each entry's ``n_items`` and ``n_baskets`` within the core.
     """
-    arcs = entries.selectExpr("stack(2, true, basket, item, false, item, basket) AS (is_basket, node, other)")
+    arcs = baskets.entries.selectExpr("stack(2, true, basket, item, false, item, basket) AS (is_basket, node, other)")
     node = ["is_basket", "node"]
     weak = F.col("degree") < F.when(F.col("is_basket"), min_items).otherwise(min_baskets)
 
@@ -34,6 +35,7 @@ def dense_core(entries: DataFrame, min_items: int, min_baskets: int) -> DataFram
         # What is subtracted from a node that is already gone leaves it below zero.
         degrees = degrees.where(~weak).union(cut).groupBy(*node).agg(F.sum("degree").alias("degree")).where("degree > 0")
 
-    baskets = degrees.where("is_basket").selectExpr("node AS basket", "degree AS n_items")
-    items = degrees.where("NOT is_basket").selectExpr("node AS item", "degree AS n_baskets")
-    return lookup(lookup(entries, baskets, ["basket"]), items, ["item"]).select("basket", "item", "n_items", "n_baskets")
+    sizes = degrees.where("is_basket").selectExpr("node AS basket", "degree AS n_items")
+    supports = degrees.where("NOT is_basket").selectExpr("node AS item", "degree AS n_baskets")
+    core = lookup(lookup(baskets.entries, sizes, ["basket"]), supports, ["item"])
+    return core.select("basket", "item", "n_items", "n_baskets")

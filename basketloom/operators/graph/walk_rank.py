@@ -6,47 +6,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.functions.hashing import fast_bucket
-from basketloom.operators.baskets import basket_sizes, item_supports
-from basketloom.plans.materialize import materialize, materialize_counting
+from basketloom.operators.baskets import Baskets
+from basketloom.plans.materialize import materialize, materialize_measuring
 from basketloom.plans.skew import block_count, each_block, fan_out, lookup
 
 # A node with more edges than this has them salted over several tasks.
-EDGES_PER_SALT = 10_000
+EDGES_PER_SALT = 100_000
 
 _STEPS_PER_TABLE = 5
 
 
-def _arcs(edges: DataFrame, source: str, target: str, edges_per_salt: int) -> DataFrame:
-    """The edges leaving one side, partitioned once and cached, so that only scores move later."""
-    salt = fast_bucket(block_count(f"{source}_degree", edges_per_salt), target)
-    arcs = edges.select(source, salt, target, f"{target}_degree").toDF("node", "salt", "target", "target_degree")
-    return fan_out(arcs, "node", "salt").sortWithinPartitions("node", "salt").persist()
-
-
-def walk_rank(
-    entries: DataFrame, n_steps: int = 20, damping: float = 0.85, edges_per_salt: int = EDGES_PER_SALT
-) -> DataFrame:
+def walk_rank(baskets: Baskets, n_steps: int = 20, damping: float = 0.85, edges_per_salt: int = EDGES_PER_SALT) -> DataFrame:
     """Each ``item``'s ``degree`` and its ``score`` after exactly ``n_steps`` simultaneous updates.
 
     Items only hear from baskets and baskets only from items. The items' last scores therefore
     depend on one side per step, and the other side of each step is not computed.
     """
-    baskets, n_baskets = materialize_counting(basket_sizes(entries).toDF("basket", "basket_degree"))
-    items, n_items = materialize_counting(item_supports(entries).toDF("item", "item_degree"))
-    n_nodes = max(n_baskets + n_items, 1)
-    edges = materialize(lookup(lookup(entries, baskets, ["basket"]), items, ["item"]))
-    into_items = _arcs(edges, "basket", "item", edges_per_salt)
-    into_baskets = _arcs(edges, "item", "basket", edges_per_salt)
-
-    salts = each_block(block_count("degree", edges_per_salt)).alias("salt")
-    share = F.expr("score / degree AS share")
-    score = (1 - damping) / n_nodes + damping * F.sum("share")
-    scores = (baskets if n_steps % 2 else items).toDF("node", "degree").withColumn("score", F.lit(1 / n_nodes))
+    nodes, measured = materialize_measuring(
+        baskets.entries.selectExpr("stack(2, 'basket', basket, 'item', item) AS (side, node)")
+        .groupBy("side", "node")
+        .agg(F.count("*").alias("degree")),
+        n_nodes=F.greatest(F.count("*"), F.lit(1)),
+        n_hubs=F.count_if(F.col("degree") > edges_per_salt),
+    )
+    edges = baskets.entries
+    for side in ("basket", "item"):
+        edges = lookup(edges, nodes.where(F.col("side") == side).drop("side").toDF(side, f"{side}_degree"), [side])
+    edges = materialize(edges)
+
+    # Without hubs, a step's sums are already partitioned for the next join, which halves the shuffles.
+    keys = ["node", "salt"] if measured["n_hubs"] else ["node"]
+
+    def arcs(source: str, target: str) -> DataFrame:
+        """The edges leaving one side, partitioned once and cached, so that only scores move."""
+        salt = fast_bucket(block_count(f"{source}_degree", edges_per_salt), target)
+        leaving = edges.select(source, salt, target, f"{target}_degree").toDF("node", "salt", "target", "target_degree")
+        return fan_out(leaving, *keys).sortWithinPartitions(*keys).persist()
+
+    into_items, into_baskets = arcs("basket", "item"), arcs("item", "basket")
+    salts = [each_block(block_count("degree", edges_per_salt)).alias("salt")] if measured["n_hubs"] else []
+    message = ["node", *salts, F.expr("score / degree AS share")]
+    update = [F.max("target_degree"), (1 - damping) / measured["n_nodes"] + damping * F.sum("share")]
+    first_side = nodes.where(F.col("side") == ("basket" if n_steps % 2 else "item"))
+    scores = first_side.select("node", "degree", F.lit(1 / measured["n_nodes"]).alias("score"))
     try:
         for steps_left in reversed(range(n_steps)):
-            arcs = into_baskets if steps_left % 2 else into_items
-            sent = arcs.join(scores.select("node", salts, share).hint("merge"), ["node", "salt"])
-            scores = sent.groupBy("target", "target_degree").agg(score).toDF("node", "degree", "score")
+            sent = (into_baskets if steps_left % 2 else into_items).join(scores.select(*message).hint("merge"), keys)
+            scores = sent.groupBy("target").agg(*update).toDF("node", "degree", "score")
             if steps_left % _STEPS_PER_TABLE == 0:
                 scores = materialize(scores)
     finally:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketloom.functions.hashing import portable_bucket
+from basketloom.plans.ranking import NumberedRows, long_array, number_rows
 
 
 def place_by_key(rows: DataFrame, key: str, n_partitions: int) -> DataFrame:
@@ -16,14 +17,14 @@ def place_by_key(rows: DataFrame, key: str, n_partitions: int) -> DataFrame:
     return rows.repartitionById(n_partitions, portable_bucket(key, n_partitions))
 
 
-def rows_per_partition(rows: DataFrame, n_partitions: int | None = None) -> list[int]:
-    """The number of rows in each partition of a checkpointed table, zeros included.
+def describe_partitions(rows: DataFrame, n_partitions: int = 0) -> NumberedRows:
+    """Count the rows in each partition as they lie, zeros included, and add that count as ``n_items``.
 
-    Pass ``n_partitions`` if it was chosen: Spark keeps no partitions at all for an empty result.
+    Pass ``n_partitions`` if it was chosen: Spark may keep no partitions at all for an empty result.
     """
-    n_partitions = n_partitions or rows.rdd.getNumPartitions()
-    counts = dict(rows.groupBy(F.spark_partition_id()).count().take(n_partitions))
-    return [counts.get(partition, 0) for partition in range(n_partitions)]
+    numbered, counts = number_rows(rows)
+    counts += [0] * (n_partitions - len(counts))
+    return NumberedRows(numbered.withColumn("n_items", long_array(counts)[F.col("partition_id")]), counts)
 
 
 def _all_partitions(spark: SparkSession, n_partitions: int) -> DataFrame:

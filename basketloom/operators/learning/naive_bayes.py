@@ -1,7 +1,7 @@
-"""Multinomial naive Bayes over the whole vocabulary, as joins and sums.
+"""Naive Bayes over the whole vocabulary, as joins and sums.
 
-Documents are ``document, fold, word, n`` rows. There is one model for each ``fold``, and it scores
-the documents of that fold; use a constant fold for a single model.
+A ``document`` is one or more rows with a ``text``, in each of which a word counts once. There is a
+model for each ``fold``, numbered from 0, and it scores the documents of that fold.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketloom.operators.words import tokens
 from basketloom.plans.materialize import materialize
 from basketloom.plans.skew import lookup
 
@@ -23,42 +24,46 @@ _SCALE = 1_000_000
 
 @dataclass(frozen=True)
 class NaiveBayes:
-    """``counts`` has ``fold, word`` and, for label ``i``, the word's occurrences in ``count_i``."""
+    """``counts`` has each ``fold, word`` with its ``counts`` by label; ``priors`` is by fold and label."""
 
     counts: DataFrame
-    n_labels: int
+    priors: list[list[float]]
 
-    def _each(self, template: str) -> list[str]:
-        return [template.format(i=label) for label in range(self.n_labels)]
-
-    def score(self, documents: DataFrame, words: DataFrame) -> DataFrame:
+    def score(self, documents: DataFrame, texts: DataFrame) -> DataFrame:
         """Add ``scores`` to ``document, fold`` rows: each label's log probability, up to a constant."""
-        total = " + ".join(self._each("sum(count_{i}) + 1"))
-        priors = self.counts.groupBy("fold").agg(*map(F.expr, self._each(f"(sum(count_{{i}}) + 1) / ({total}) AS p_{{i}}")))
-        priors = materialize(priors)
-        weights = self.counts.join(priors, "fold").selectExpr(
-            "fold", "word", *self._each(f"bigint({_SCALE} * log1p(count_{{i}} / ({SMOOTHING} * p_{{i}}))) AS w_{{i}}")
+        labels = range(len(self.priors[0]))
+        priors = F.lit(self.priors)[F.col("fold")]
+        weights = self.counts.withColumn("priors", priors).selectExpr(
+            "fold",
+            "word",
+            *[f"bigint({_SCALE} * log1p(counts[{i}] / ({SMOOTHING} * priors[{i}]))) AS weight_{i}" for i in labels],
         )
         evidence = (
-            lookup(words, weights, ["fold", "word"])
+            lookup(tokens(texts, None, ["document", "fold"], distinct=True), weights, ["fold", "word"])
             .groupBy("document")
-            .agg(*map(F.expr, self._each("sum(n * w_{i}) AS e_{i}")))
-        )
-        scores = ", ".join(self._each(f"coalesce(ln(p_{{i}}), 0) + coalesce(e_{{i}}, 0) / {_SCALE}"))
-        return lookup(documents.join(evidence, "document", "left"), priors, ["fold"], "left").selectExpr(
-            *documents.columns, f"array({scores}) AS scores"
+            .agg(F.array(*[F.sum(f"weight_{i}") for i in labels]).alias("evidence"))
         )
+        scores = F.transform(priors, lambda prior, i: F.ln(prior) + F.zeroifnull(F.get("evidence", i)) / _SCALE)
+        return documents.join(evidence, "document", "left").select(*documents.columns, scores.alias("scores"))
 
 
-def fit(words: DataFrame, n_labels: int, hold_out_fold: bool = False) -> NaiveBayes:
-    """Count ``fold, word, n`` rows by their ``labels``, an array with one boolean per label.
+def fit(texts: DataFrame, n_labels: int, n_folds: int = 1) -> NaiveBayes:
+    """Count the words of ``fold, text`` rows by their ``labels``, an array with one boolean per label.
 
-    With ``hold_out_fold``, each fold's model learns from all the other folds instead of its own.
+    With several folds, each fold's model learns from all the other folds and not from its own.
     That is a subtraction, so the rows are still counted only once.
     """
-    sums = [F.expr(f"sum(IF(labels[{label}], n, 0)) AS count_{label}") for label in range(n_labels)]
-    counts = words.groupBy("fold", "word").agg(*sums)
-    if hold_out_fold:
-        others = [f"sum(count_{i}) OVER (PARTITION BY word) - count_{i} AS count_{i}" for i in range(n_labels)]
-        counts = counts.selectExpr("fold", "word", *others)
-    return NaiveBayes(materialize(counts), n_labels)
+    labels = range(n_labels)
+    own = (
+        tokens(texts, None, ["fold", "labels"], distinct=True)
+        .groupBy("fold", "word")
+        .agg(*[F.expr(f"count_if(labels[{i}]) AS n_{i}") for i in labels])
+    )
+    learned = [f"sum(n_{i}) OVER (PARTITION BY word) - n_{i}" if n_folds > 1 else f"n_{i}" for i in labels]
+    counts = own.selectExpr("fold", "word", f"array({', '.join(learned)}) AS counts")
+    counts = materialize(counts.where("array_max(counts) > 0"))
+
+    priors = [[1 / n_labels] * n_labels] * n_folds
+    for fold, *totals in counts.groupBy("fold").agg(*[F.expr(f"sum(counts[{i}]) + 1") for i in labels]).take(n_folds):
+        priors[fold] = [total / sum(totals) for total in totals]
+    return NaiveBayes(counts, priors)

@@ -5,48 +5,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.operators.baskets import basket_sizes, item_supports
+from basketloom.operators.baskets import Baskets, ranked_items
 from basketloom.operators.mining.pairs import both_directions, frequent_pairs
-from basketloom.plans.materialize import materialize, materialize_counting
-from basketloom.plans.ranking import top_per_group, with_position
+from basketloom.plans.materialize import materialize
+from basketloom.plans.ranking import top_per_group
 from basketloom.plans.skew import fan_out, lookup
 
 _POSITIONS_PER_ROW = 1000
 
 
-def _followers(entries: DataFrame, n_baskets: int, n_neighbours: int, shrinkage: float) -> DataFrame:
+def _followers(baskets: Baskets, n_neighbours: int, shrinkage: float) -> DataFrame:
     """For each item, the partners whose chance it raises most, and by how much."""
-    by_chance = F.col("item_support") / max(n_baskets, 1) * F.col("partner_support")
+    by_chance = F.col("item_support") / max(baskets.count, 1) * F.col("partner_support")
     gain = (F.col("support") - by_chance) / (F.col("item_support") + shrinkage)
-    gains = both_directions(frequent_pairs(entries, 2)).select("item", "partner", gain.alias("score")).where("score > 0")
+    gains = both_directions(frequent_pairs(baskets, 2)).select("item", "partner", gain.alias("score")).where("score > 0")
     return materialize(top_per_group(gains, ["item"], [F.desc("score"), "partner"], n_neighbours))
 
 
-def _popular(entries: DataFrame, sizes: DataFrame, n_baskets: int, k: int) -> DataFrame:
+def _popular(baskets: Baskets, k: int) -> DataFrame:
     """For each basket, so many of the most popular items that at least ``k`` must be new to it."""
-    chart = materialize(with_position(item_supports(entries), [F.desc("support"), "item"]))
-    starts = sizes.selectExpr("basket", f"size + {k} AS depth").selectExpr(
+    chart = materialize(ranked_items(baskets))
+    starts = baskets.sizes().selectExpr("basket", f"size + {k} AS depth").selectExpr(
         "*", f"explode(sequence(1L, depth, {_POSITIONS_PER_ROW}L)) AS start"
     )
     positions = fan_out(starts, "basket", "start").selectExpr(
         "basket", f"explode(sequence(start, least(depth, start + {_POSITIONS_PER_ROW - 1}))) AS position"
     )
-    return lookup(positions, chart, ["position"]).selectExpr("basket", "item", f"support / {max(n_baskets, 1)} AS score")
+    return lookup(positions, chart, ["position"]).selectExpr("basket", "item", "share AS score")
 
 
-def recommend(entries: DataFrame, k: int = 10, n_neighbours: int = 20, shrinkage: float = 10.0) -> DataFrame:
+def recommend(baskets: Baskets, k: int = 10, n_neighbours: int = 20, shrinkage: float = 10.0) -> DataFrame:
     """For every basket, ``k`` items that it lacks (all, if fewer exist), with their ``position``.
 
     An item's score is its share of all baskets, if it is among the most popular, plus what each
     item in the basket adds to its chance.
     """
-    sizes, n_baskets = materialize_counting(basket_sizes(entries))
-    related = lookup(entries, _followers(entries, n_baskets, n_neighbours, shrinkage), ["item"])
+    related = lookup(baskets.entries, _followers(baskets, n_neighbours, shrinkage), ["item"])
     scored = (
         related.selectExpr("basket", "partner AS item", "score")
-        .union(_popular(entries, sizes, n_baskets, k))
+        .union(_popular(baskets, k))
         .groupBy("basket", "item")
         .agg(F.expr("sum(bigint(score * 1e9)) AS score"))
-        .join(entries, ["basket", "item"], "left_anti")
+        .join(baskets.entries, ["basket", "item"], "left_anti")
     )
     return top_per_group(scored, ["basket"], [F.desc("score"), "item"], k).select("basket", "position", "item")

@@ -9,7 +9,6 @@ from basketloom.functions.dates import year_of
 from basketloom.functions.hashing import fast_bucket
 from basketloom.operators.categories import business_categories
 from basketloom.operators.learning import naive_bayes
-from basketloom.operators.words import tokens
 from basketloom.plans.materialize import materialize
 from basketloom.plans.skew import lookup
 
@@ -24,12 +23,10 @@ def score_later_sentiment(reviews: DataFrame, from_year: int) -> DataFrame:
         .select("review_id", "text", (F.col("stars") >= 4).alias("is_high"), (year_of("date") >= from_year).alias("later"))
         .where("later IS NOT NULL")
         .distinct()
-    ).selectExpr("*", "review_id AS document", "0 AS fold", "1 AS n", "array(NOT is_high, is_high) AS labels")
-    model = naive_bayes.fit(tokens(usable.where("NOT later"), None, ["fold", "n", "labels"], distinct=True), 2)
-
+    ).selectExpr("*", "review_id AS document", "0 AS fold", "array(NOT is_high, is_high) AS labels")
+    model = naive_bayes.fit(usable.where("NOT later"), 2)
     later = usable.where("later")
-    words = tokens(later, None, ["document", "fold", "n"], distinct=True)
-    return model.score(later.select("document", "fold", "is_high"), words).selectExpr(
+    return model.score(later.select("document", "fold", "is_high"), later).selectExpr(
         "document AS review_id", "is_high", "1 / (1 + exp(scores[0] - scores[1])) AS score"
     )
 
@@ -58,8 +55,7 @@ def guess_categories(reviews: DataFrame, businesses: DataFrame, n_targets: int =
         )
         .join(texts.select("document").distinct(), "document")
     )
-    counts = tokens(texts, None, ["document"], distinct=True).groupBy("document", "word").agg(F.count("*").alias("n"))
-    words = materialize(lookup(counts, documents.drop("labelled"), ["document"]))
-    scored = naive_bayes.fit(words, max(len(targets), 1), hold_out_fold=True).score(documents, words)
+    texts = lookup(texts, documents, ["document"])
+    scored = naive_bayes.fit(texts, max(len(targets), 1), n_folds).score(documents, texts)
     best = F.element_at(names, F.expr("int(array_position(scores, array_max(scores)))"))
     return scored.select(F.col("document").alias("business_id"), "labelled", best.alias("predicted_category"))

@@ -37,7 +37,7 @@ def _vocabulary(documents: DataFrame, n_documents: int, stopwords: DataFrame, si
     """The most widespread words, without those in over half of the documents, which separate nothing."""
     spread = (
         documents.selectExpr("explode(array_distinct(words)) AS word")
-        .where(~is_blank("word"))
+        .where(~is_blank(F.col("word")))
         .groupBy("word")
         .count()
         .join(stopwords, "word", "left_anti")

@@ -1,6 +1,5 @@
-"""Exact frequent-pattern mining on basket entries.
+"""Exact frequent-pattern mining on ``Baskets``.
 
 An *itemset* is a sorted array of distinct items, and its *support* is the number of baskets that
-contain all of it. Miners take materialized entries (see ``operators.baskets``) and a threshold
-that is either a number of baskets or an expression over the group columns.
+contain all of it. Results carry the baskets' group columns, if there are any.
 """

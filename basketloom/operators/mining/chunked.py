@@ -8,23 +8,25 @@ share falls to 1 reports every subset of every basket.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.functions.hashing import portable_bucket
+from basketloom.operators.baskets import Baskets
 from basketloom.operators.mining.containment import with_support
 from basketloom.operators.mining.levelwise import apriori, pcy
 from basketloom.operators.mining.projection import frequent_itemsets
-from basketloom.operators.mining.support import RelativeSupport, as_threshold
+from basketloom.operators.mining.support import RelativeSupport, Support, absolute_support
 from basketloom.plans.materialize import materialize
 
-Miner = Callable[[DataFrame, int | Column, Sequence[str]], DataFrame]
+Miner = Callable[[Baskets, Support], DataFrame]
 
-MINERS: dict[str, Miner] = {"projection": frequent_itemsets, "apriori": apriori, "pcy": pcy}
+Method = Literal["projection", "apriori", "pcy"]
+MINERS: dict[Method, Miner] = {"projection": frequent_itemsets, "apriori": apriori, "pcy": pcy}
 
 
 class Chunk(NamedTuple):
@@ -45,24 +47,22 @@ class ChunkedMining:
 
 
 def mine_in_chunks(
-    entries: DataFrame, min_support: int | RelativeSupport, n_chunks: int, miner: Miner = frequent_itemsets
+    baskets: Baskets, min_support: int | RelativeSupport, n_chunks: int, miner: Miner = frequent_itemsets
 ) -> ChunkedMining:
     """Mine each chunk at its own threshold, then count the candidates in all baskets.
 
     With a single chunk the first pass has the exact supports already, and the second is skipped.
     """
     chunk = portable_bucket(F.col("basket").cast("string"), n_chunks).alias("chunk")
-    sizes = dict(entries.select("basket").distinct().groupBy(chunk).count().take(n_chunks))
-    n_baskets = sum(sizes.values())
-    if isinstance(min_support, RelativeSupport):
-        min_support = min_support.of(n_baskets)
-    is_frequent = F.col("support") >= as_threshold(min_support)
-    chunks = [Chunk(number, size, -(-min_support * size // n_baskets)) for number, size in sorted(sizes.items())]
+    sizes = {0: baskets.count} if n_chunks == 1 else dict(baskets.sizes().groupBy(chunk).count().take(n_chunks))
+    needed, n_baskets = absolute_support(min_support, baskets), sum(sizes.values())
+    chunks = [Chunk(number, size, -(-needed * size // n_baskets)) for number, size in sorted(sizes.items()) if size]
 
     if len(chunks) <= 1:
-        counted = miner(entries, min_support, ()).selectExpr("itemset", "1 AS n_chunks", "support")
+        counted = miner(baskets, needed).selectExpr("itemset", "1 AS n_chunks", "support")
     else:
         thresholds = F.map_from_arrays(F.lit([c.chunk for c in chunks]), F.lit([c.threshold for c in chunks]))
-        local = miner(materialize(entries.select(chunk, "*")), thresholds[F.col("chunk")], ["chunk"])
-        counted = with_support(local.groupBy("itemset").agg(F.count("*").cast("int").alias("n_chunks")), entries)
-    return ChunkedMining(min_support, chunks, counted.withColumn("frequent", is_frequent))
+        chunked = replace(baskets, entries=materialize(baskets.entries.select(chunk, "*")), group=["chunk"])
+        local = miner(chunked, thresholds[F.col("chunk")])
+        counted = with_support(local.groupBy("itemset").agg(F.count("*").cast("int").alias("n_chunks")), baskets)
+    return ChunkedMining(needed, chunks, counted.withColumn("frequent", F.col("support") >= needed))

@@ -12,22 +12,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.operators.baskets import item_supports
+from basketloom.functions.hashing import fast_bucket
+from basketloom.operators.baskets import Baskets
 from basketloom.plans.materialize import materialize
-from basketloom.plans.skew import lookup, tiled_join
+from basketloom.plans.skew import TILE_SIDE, block_count, each_block, fan_out, lookup
 
 
-def _rarest_items_first(itemsets: DataFrame, entries: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The numbered distinct itemsets all of whose items occur, with their items from rare to common."""
-    numbered = itemsets.select(*group, "itemset", F.explode("itemset").alias("item"))
-    path = F.sort_array(F.collect_set(F.struct("support", "item")))["item"]
+def _search_plans(members: DataFrame, supports: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The numbered distinct itemsets all of whose items occur, split into ``first``, ``second`` and ``rest``.
+
+    A set with fewer than three items repeats its last one.
+    """
     return materialize(
-        lookup(numbered, item_supports(entries, group), [*group, "item"])
+        lookup(members, supports, [*group, "item"])
         .groupBy(*group, "itemset")
-        .agg(path.alias("path"))
+        .agg(F.expr("sort_array(collect_set((support, item))).item AS path"), F.min("support").alias("support"))
         .where("size(path) = size(itemset)")
         .selectExpr(
-            "*",
+            *group,
+            "itemset",
+            "support",
             "monotonically_increasing_id() AS set_no",
             "path[0] AS first",
             "coalesce(get(path, 1), path[0]) AS second",
@@ -37,39 +41,50 @@ def _rarest_items_first(itemsets: DataFrame, entries: DataFrame, group: Sequence
 
 
 def containing_baskets(
-    itemsets: DataFrame, entries: DataFrame, group: Sequence[str] = (), since: str | None = None
+    itemsets: DataFrame, baskets: Baskets, since: str | None = None, baskets_per_salt: int = TILE_SIDE
 ) -> DataFrame:
-    """One row per distinct non-empty ``itemset`` and ``basket`` that contains it.
+    """One row per distinct non-empty ``itemset`` and ``basket`` of the same group that contains it.
 
     ``since`` may name a non-null column of the entries that tells when an item entered its basket.
     The result then has that column too, telling when the itemset became complete.
     """
-    sets = _rarest_items_first(itemsets, entries, group)
-    wanted = sets.select(*group, F.explode("path").alias("item")).distinct()
-    relevant = materialize(lookup(entries, wanted, [*group, "item"], "left_semi"))
+    group, by_item = baskets.group, [*baskets.group, "item"]
+    members = itemsets.selectExpr(*group, "itemset", "explode(itemset) AS item")
+    supports = materialize(baskets.supports().join(members.select(*by_item).distinct(), by_item))
+    plans = _search_plans(members, supports, group)
+
+    # The baskets of a popular item are salted, and whatever starts with that item visits each salt.
+    n_salts = block_count("support", baskets_per_salt)
+    salts = each_block(n_salts).alias("salt")
+    holders = materialize(
+        lookup(baskets.entries, supports, by_item).select(
+            *by_item, "basket", fast_bucket(n_salts, "basket").alias("salt"), F.expr(f"{since or 0} AS since")
+        )
+    )
 
-    def holders(item: str) -> DataFrame:
-        return relevant.selectExpr(*group, "basket", f"item AS {item}", f"{since or 0} AS {item}_since")
+    def holding(item: str, *more: str) -> DataFrame:
+        return holders.selectExpr(*group, "basket", f"item AS {item}", f"since AS {item}_since", *more)
 
     anchor = [*group, "first", "second"]
-    hold_first = tiled_join(sets.select(*anchor).distinct(), holders("first"), [*group, "first"])
-    hold_both = materialize(lookup(hold_first, holders("second"), [*group, "basket", "second"]))
-    to_check = tiled_join(sets.select(*anchor, "set_no", "rest"), hold_both, anchor).selectExpr(
+    anchors = fan_out(plans.select(*anchor, "support").distinct().select(*anchor, salts), *anchor, "salt")
+    hold_first = lookup(anchors, holding("first", "salt"), [*group, "first", "salt"])
+    hold_both = lookup(hold_first, holding("second"), [*group, "basket", "second"])
+    to_check = lookup(hold_both, plans.select(*anchor, "set_no", "rest", salts), [*anchor, "salt"]).selectExpr(
         *group, "set_no", "basket", "first_since", "second_since", "size(rest) AS n_rest", "explode(rest) AS other"
     )
     complete = (
-        lookup(to_check, holders("other"), [*group, "basket", "other"])
+        lookup(to_check, holding("other"), [*group, "basket", "other"])
         .groupBy("set_no", "basket", "n_rest")
-        .agg(F.count("*").alias("n_held"), F.expr("max(greatest(first_since, second_since, other_since)) AS _since"))
+        .agg(F.count("*").alias("n_held"), F.expr("max(greatest(first_since, second_since, other_since)) AS since"))
         .where("n_held = n_rest")
     )
-    matches = lookup(complete, sets.select(*group, "set_no", "itemset"), ["set_no"])
-    return matches.selectExpr(*group, "itemset", "basket", *([f"_since AS {since}"] if since else []))
+    matches = lookup(complete, plans.select(*group, "set_no", "itemset"), ["set_no"])
+    return matches.selectExpr(*group, "itemset", "basket", *([f"since AS {since}"] if since else []))
 
 
-def with_support(itemsets: DataFrame, entries: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+def with_support(itemsets: DataFrame, baskets: Baskets) -> DataFrame:
     """Add the exact ``support`` to every row of ``itemsets``. It is 0 for the empty set."""
     itemsets = materialize(itemsets)
-    counts = containing_baskets(itemsets, entries, group).groupBy(*group, "itemset").count()
-    counted = lookup(itemsets, counts, [*group, "itemset"], "left")
+    keys = [*baskets.group, "itemset"]
+    counted = lookup(itemsets, containing_baskets(itemsets, baskets).groupBy(*keys).count(), keys, "left")
     return counted.select(*itemsets.columns, F.zeroifnull("count").alias("support"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from basketloom.operators.baskets import Baskets
 from basketloom.plans.materialize import materialize
 from basketloom.plans.skew import lookup
 
@@ -13,7 +14,7 @@ def sharing(entries: DataFrame, column: str, others: DataFrame) -> DataFrame:
     return lookup(entries, others.select(column).distinct(), [column], "left_semi")
 
 
-def affected_entries(entries: DataFrame, added: DataFrame) -> DataFrame:
+def affected_entries(entries: DataFrame, added: DataFrame) -> Baskets:
     """The part of ``entries`` that decides the support of every itemset that ``added`` has raised.
 
     ``entries`` includes ``added``. A raised set lies within a basket that grew and holds an added
@@ -22,4 +23,4 @@ def affected_entries(entries: DataFrame, added: DataFrame) -> DataFrame:
     """
     grown_baskets = sharing(entries, "basket", added)
     baskets_with_added_item = sharing(entries, "basket", sharing(entries, "item", added))
-    return materialize(sharing(baskets_with_added_item, "item", grown_baskets).select("basket", "item"))
+    return Baskets(materialize(sharing(baskets_with_added_item, "item", grown_baskets).select("basket", "item")))

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketloom.operators.baskets import Baskets
 from basketloom.operators.mining.containment import with_support
 from basketloom.operators.mining.pair_buckets import DEFAULT_BUCKETS, surviving_pairs
 from basketloom.operators.mining.pairs import frequent_pairs
-from basketloom.operators.mining.support import as_threshold, frequent_items
+from basketloom.operators.mining.support import Support, as_threshold
 from basketloom.plans.materialize import materialize, materialize_counting
 from basketloom.plans.skew import lookup, tiled_pairs, with_group_size
 
@@ -49,37 +51,34 @@ def next_candidates(frequent: DataFrame, group: Sequence[str] = ()) -> DataFrame
     )
 
 
-def counted_candidates(frequent: DataFrame, entries: DataFrame) -> DataFrame:
+def counted_candidates(frequent: DataFrame, baskets: Baskets) -> DataFrame:
     """The candidates that a complete table of frequent itemsets leaves, with ``support`` and ``frequent``.
 
     Those not in the table form its negative border, and only they have to be counted.
     """
-    border = with_support(next_candidates(frequent).join(frequent, "itemset", "left_anti"), entries)
+    border = with_support(next_candidates(frequent).join(frequent, "itemset", "left_anti"), baskets)
     confirmed = frequent.where("size(itemset) > 2").withColumn("frequent", F.lit(True))
     return confirmed.unionByName(border.withColumn("frequent", F.lit(False)))
 
 
-def _levels(entries: DataFrame, pairs: DataFrame, threshold: Column, group: Sequence[str]) -> Iterator[DataFrame]:
-    yield frequent_items(entries, threshold, group).select(*group, F.array("item").alias("itemset"), "support")
-    counted, size = pairs.select(*group, F.array("item_a", "item_b").alias("itemset"), "support"), 2
-    while True:
-        level, n_sets = materialize_counting(counted.where(F.col("support") >= threshold))
+def _levels(baskets: Baskets, pairs: DataFrame, min_support: Support) -> Iterator[DataFrame]:
+    group, is_frequent = baskets.group, F.col("support") >= as_threshold(min_support, baskets)
+    yield baskets.supports().where(is_frequent).selectExpr(*group, "array(item) AS itemset", "support")
+    counted = pairs.selectExpr(*group, "array(item_a, item_b) AS itemset", "support")
+    for next_size in count(3):
+        level, n_sets = materialize_counting(counted.where(is_frequent))
         yield level
-        size += 1
-        if n_sets < size:
+        if n_sets < next_size:
             return
-        counted = with_support(next_candidates(level, group), entries, group)
+        counted = with_support(next_candidates(level, group), baskets)
 
 
-def apriori(entries: DataFrame, min_support: int | Column, group: Sequence[str] = ()) -> DataFrame:
+def apriori(baskets: Baskets, min_support: Support) -> DataFrame:
     """All frequent ``itemset, support`` rows, by generating and counting candidates size by size."""
-    pairs = frequent_pairs(entries, min_support, group)
-    return reduce(DataFrame.unionByName, _levels(entries, pairs, as_threshold(min_support), group))
+    return reduce(DataFrame.unionByName, _levels(baskets, frequent_pairs(baskets, min_support), min_support))
 
 
-def pcy(
-    entries: DataFrame, min_support: int | Column, group: Sequence[str] = (), n_buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
+def pcy(baskets: Baskets, min_support: Support, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """As ``apriori``, counting only the pairs that pass the hash-bucket filter."""
-    pairs = surviving_pairs(entries, min_support, n_buckets, group)
-    return reduce(DataFrame.unionByName, _levels(entries, pairs, as_threshold(min_support), group))
+    pairs = surviving_pairs(baskets, min_support, n_buckets)
+    return reduce(DataFrame.unionByName, _levels(baskets, pairs, min_support))

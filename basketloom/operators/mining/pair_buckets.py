@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.functions.hashing import portable_bucket, portable_hash
-from basketloom.operators.mining.support import as_threshold, frequent_items
+from basketloom.operators.baskets import Baskets
+from basketloom.operators.mining.support import Support, as_threshold
 from basketloom.plans.materialize import materialize
 from basketloom.plans.skew import lookup, tiled_pairs, with_group_size
 
@@ -29,25 +30,25 @@ def _bucket(n_buckets: int) -> Column:
     return portable_bucket(F.concat_ws(",", "first", "second"), n_buckets).cast("long").alias("bucket")
 
 
-def bucket_counts(entries: DataFrame, n_buckets: int = DEFAULT_BUCKETS, group: Sequence[str] = ()) -> DataFrame:
+def bucket_counts(baskets: Baskets, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """The ``pair_count`` of every ``bucket`` that some pair falls in."""
-    return _occurrences(entries, group).groupBy(*group, _bucket(n_buckets)).agg(F.count("*").alias("pair_count"))
+    pairs = _occurrences(baskets.entries, baskets.group)
+    return pairs.groupBy(*baskets.group, _bucket(n_buckets)).agg(F.count("*").alias("pair_count"))
 
 
-def surviving_pairs(
-    entries: DataFrame, min_support: int | Column, n_buckets: int = DEFAULT_BUCKETS, group: Sequence[str] = ()
-) -> DataFrame:
+def surviving_pairs(baskets: Baskets, min_support: Support, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """The pairs of frequent items that fall in a frequent bucket, with their exact ``support``.
 
     The frequent buckets are packed 64 to a row, which makes them small enough to filter the
     pairs before these are shuffled.
     """
-    counts = bucket_counts(entries, n_buckets, group)
-    buckets = materialize(counts.where(F.col("pair_count") >= as_threshold(min_support)))
+    group, threshold = baskets.group, as_threshold(min_support, baskets)
+    buckets = materialize(bucket_counts(baskets, n_buckets).where(F.col("pair_count") >= threshold))
     word, bit = F.expr("bucket DIV 64").alias("word"), F.expr("shiftleft(1L, CAST(bucket % 64 AS INT))")
     bitmap = materialize(buckets.groupBy(*group, word).agg(F.bit_or(bit).alias("bits")))
 
-    frequent = lookup(entries, frequent_items(entries, min_support, group), [*group, "item"], "left_semi")
+    items = baskets.supports().where(F.col("support") >= threshold)
+    frequent = materialize(lookup(baskets.entries, items, [*group, "item"], "left_semi"))
     hashed = _occurrences(frequent, group).select(*group, "first", "second", _bucket(n_buckets))
     survivors = (
         lookup(hashed.select("*", word), bitmap, [*group, "word"])
@@ -60,12 +61,12 @@ def surviving_pairs(
     )
 
 
-def bucket_sizing(entries: DataFrame, min_support: int, table_sizes: Sequence[int]) -> DataFrame:
+def bucket_sizing(baskets: Baskets, min_support: int, table_sizes: Sequence[int]) -> DataFrame:
     """For each number of buckets, how many pairs of frequent items survive, and how many wrongly.
 
     The pairs are counted and hashed once for all table sizes.
     """
-    flagged = with_group_size(entries, ["item"], "support").select(
+    flagged = with_group_size(baskets.entries, ["item"], "support").select(
         "basket", F.struct("item", (F.col("support") >= min_support).alias("frequent")).alias("item")
     )
     pairs = (
@@ -76,7 +77,7 @@ def bucket_sizing(entries: DataFrame, min_support: int, table_sizes: Sequence[in
         .select(portable_hash("pair").alias("hash"), "eligible", "support")
     )
     # A pair that counts for nothing gives every table size a row even when there are no baskets.
-    nothing = entries.sparkSession.range(1, numPartitions=1).selectExpr("0L", "false", "0L")
+    nothing = pairs.sparkSession.range(1, numPartitions=1).selectExpr("0L", "false", "0L")
     buckets = (
         pairs.union(nothing)
         .withColumn("n_buckets", F.explode(F.lit(list(table_sizes)).cast("array<bigint>")))

@@ -14,126 +14,113 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketloom.operators.baskets import basket_sizes
-from basketloom.operators.mining.support import as_threshold, frequent_items
-from basketloom.plans.materialize import materialize, materialize_counting
-from basketloom.plans.skew import lookup, tiled_join, tiled_pairs, with_group_size
-
-# A basket with more items than this is never held in one row.
-LONG_BASKET = 1000
+from basketloom.operators.baskets import Baskets
+from basketloom.operators.mining.support import Support, as_threshold
+from basketloom.plans.materialize import materialize, materialize_counting, materialize_measuring
+from basketloom.plans.skew import array_pairs, lookup, tiled_pairs, with_group_size
 
 
 @dataclass(frozen=True)
 class OrderedBaskets:
-    """Baskets whose items are ``struct<rank, item>`` values, in the order of those values.
+    """Baskets reduced to their frequent items, as sortable structs of ``rank``, ``item`` and more.
 
-    ``short`` has one row per short basket, with a sorted array ``items``. ``long_pairs`` has a row
-    ``first`` < ``second`` for every possibly frequent pair in a long basket, if there are any.
+    Attributes:
+        items: The frequent items with their ``support``.
+        short: One row per short basket with two items or more, in a sorted array ``items``.
+        long_pairs: ``first`` < ``second`` for each possibly frequent pair in each long basket.
+        max_fan: An upper bound on the pairs that start with any one item.
     """
 
+    items: DataFrame
     short: DataFrame
     long_pairs: DataFrame | None
+    max_fan: int
 
     def pairs(self) -> DataFrame:
         """One row per basket and pair in it. Every occurrence of a frequent pair is included."""
-        expanded = expand_pairs(self.short)
+        expanded = array_pairs(self.short, "items")
         return expanded if self.long_pairs is None else expanded.unionByName(self.long_pairs)
 
 
-def _gather(ranked: DataFrame, group: Sequence[str]) -> DataFrame:
-    items = F.sort_array(F.collect_list(F.struct("rank", "item")))
-    return ranked.groupBy(*group, "basket").agg(items.alias("items")).where("size(items) > 1")
-
+def order_baskets(baskets: Baskets, min_support: Support, rank: str = "support") -> OrderedBaskets:
+    """Order each basket's frequent items from rare to common, or by another column of the entries."""
+    threshold = as_threshold(min_support, baskets)
+    by_basket, by_item = [*baskets.group, "basket"], [*baskets.group, "item"]
+    if baskets.long is None:
+        entries = baskets.entries.selectExpr("*", "CAST(NULL AS BIGINT) AS size")
+    else:
+        entries = lookup(baskets.entries, baskets.long, by_basket, "left")
 
-def expand_pairs(baskets: DataFrame) -> DataFrame:
-    """Replace a sorted array ``items``, of bounded length, by its pairs ``first`` < ``second``."""
-    return (
-        baskets.selectExpr("*", "posexplode(items) AS (index, first)")
-        .selectExpr("*", "explode(slice(items, index + 2, size(items))) AS second")
-        .drop("items", "index")
+    counted = entries.groupBy(*by_item).agg(F.count("*").alias("support"), F.count("size").alias("n_long"))
+    items, seen = materialize_measuring(
+        counted.where(F.col("support") >= threshold), n_frequent_in_long=F.count_if(F.col("n_long") >= threshold)
     )
 
+    def valued(condition: str) -> DataFrame:
+        frequent = lookup(entries.where(condition), items, by_item)
+        return frequent.selectExpr(*by_basket, "size", "item", f"({rank} AS rank, item, support, n_long) AS value")
 
-def _candidates(short: DataFrame, long: DataFrame, threshold: Column, group: Sequence[str]) -> DataFrame:
-    """Possibly frequent pairs of items from long baskets; ``item`` is the one in fewer of them."""
-    by_item, by_basket = [*group, "item"], [*group, "basket"]
-    n_long = long.groupBy(*by_item).agg(F.count("*").alias("rank"))
-
-    seen_in_short = (
-        expand_pairs(_gather(lookup(short.drop("rank"), n_long, by_item), group))
-        .groupBy(*group, "first", "second")
-        .count()
-        .where(F.expr("count + first.rank") >= threshold)
-        .drop("count")
+    gathered = valued("size IS NULL").groupBy(*by_basket).agg(F.expr("sort_array(collect_list(value)) AS items"))
+    short, fan = materialize_measuring(
+        gathered.where("size(items) > 1"),
+        largest=F.expr("max(array_max(transform(items, (value, index) -> value.support * (size(items) - index - 1))))"),
     )
-
-    # Long baskets are few by definition: this window sees at most a thousandth of the entries.
-    place = F.row_number().over(Window.partitionBy(*by_item).orderBy(F.desc("size"), "basket"))
-    seeds = long.drop("rank").withColumn("place", place).where(F.col("place") >= threshold)
-    seeds = seeds.join(n_long, by_item).select(*by_basket, F.struct("rank", "item").alias("value"))
-    seen_in_long = tiled_pairs(with_group_size(seeds, by_basket, "n_seeds"), by_basket, "value", "n_seeds")
-
-    seen = seen_in_short.unionByName(seen_in_long.drop("basket"))
-    return seen.selectExpr(*group, "first.item AS item", "second.item AS partner").distinct()
-
-
-def _probe(candidates: DataFrame, long: DataFrame, group: Sequence[str]) -> DataFrame:
-    def holders(item: str, value: str) -> DataFrame:
-        return long.select(*group, "basket", F.col("item").alias(item), F.struct("rank", "item").alias(value))
-
-    probes = tiled_join(candidates, holders("item", "a"), [*group, "item"])
-    hits = lookup(probes, holders("partner", "b"), [*group, "basket", "partner"])
-    return hits.select(*group, "basket", F.least("a", "b").alias("first"), F.greatest("a", "b").alias("second"))
+    long_pairs, max_fan = None, fan["largest"] or 0
+    if baskets.long is not None:
+        long = materialize(valued("size IS NOT NULL"))
+        sightings = _sightings_in_short(short)
+        if seen["n_frequent_in_long"]:
+            sightings = sightings.unionByName(_sightings_in_long(long, threshold, baskets.group))
+        long_pairs, n_long_pairs = materialize_counting(_probe(sightings, long, threshold, baskets.group))
+        max_fan += n_long_pairs
+    return OrderedBaskets(items.drop("n_long"), short, long_pairs, max_fan)
+
+
+def _sightings_in_short(short: DataFrame) -> DataFrame:
+    """The short baskets' pairs of items that both occur in long baskets too."""
+    shared = short.withColumn("items", F.expr("filter(items, value -> value.n_long > 0)"))
+    return array_pairs(shared, "items").selectExpr("*", "true AS is_short")
+
+
+def _sightings_in_long(long: DataFrame, threshold: Column, group: Sequence[str]) -> DataFrame:
+    """The pairs that long baskets alone could make frequent."""
+    # This window has one row per long basket at most, which is a small fraction of the entries.
+    place = F.row_number().over(Window.partitionBy(*group, "item").orderBy(F.desc("size"), "basket"))
+    seeds = long.where(F.col("value.n_long") >= threshold).withColumn("place", place).where(F.col("place") >= threshold)
+    by_basket = [*group, "basket"]
+    pairs = tiled_pairs(with_group_size(seeds, by_basket, "n_seeds"), by_basket, "value", "n_seeds")
+    return pairs.selectExpr("*", "false AS is_short")
+
+
+def _probe(sightings: DataFrame, long: DataFrame, threshold: Column, group: Sequence[str]) -> DataFrame:
+    """Look the pairs that can still reach the threshold up, starting from the item in fewer long baskets."""
+    ends = "(first.n_long AS n_long, first.item AS item), (second.n_long AS n_long, second.item AS item)"
+    candidates = (
+        sightings.selectExpr(*group, "is_short", f"least({ends}) AS anchor", f"greatest({ends}).item AS partner")
+        .select(*group, "is_short", "anchor.*", "partner")
+        .groupBy(*group, "item", "partner", "n_long")
+        .agg(F.count_if("is_short").alias("n_short"))
+        .where(F.expr("n_short + n_long") >= threshold)
+    )
+    probes = lookup(candidates, long.selectExpr(*group, "basket", "item", "value AS a"), [*group, "item"])
+    hits = lookup(probes, long.selectExpr(*group, "basket", "item AS partner", "value AS b"), [*group, "basket", "partner"])
+    return hits.selectExpr(*group, "basket", "least(a, b) AS first", "greatest(a, b) AS second")
 
 
-def order_baskets(
-    ranked: DataFrame,
-    sizes: DataFrame,
-    min_support: int | Column,
-    group: Sequence[str] = (),
-    long_basket: int = LONG_BASKET,
-) -> OrderedBaskets:
-    """Prepare entries that have a ``rank`` for pairing. ``sizes`` may overstate the baskets' sizes."""
-    by_basket = [*group, "basket"]
-    long_sizes, n_long = materialize_counting(sizes.where(F.col("size") > long_basket))
-    if n_long == 0:
-        return OrderedBaskets(_gather(ranked, group), None)
-
-    tagged = materialize(lookup(ranked, long_sizes, by_basket, "left"))
-    short, long = tagged.where("size IS NULL"), materialize(tagged.where("size IS NOT NULL"))
-    candidates = materialize(_candidates(short, long, as_threshold(min_support), group))
-    return OrderedBaskets(_gather(short, group), materialize(_probe(candidates, long, group)))
-
-
-def rarest_first(
-    entries: DataFrame,
-    items: DataFrame,
-    min_support: int | Column,
-    group: Sequence[str] = (),
-    long_basket: int = LONG_BASKET,
-) -> OrderedBaskets:
-    """The baskets reduced to the frequent ``items``, each ranked by its support."""
-    ranked = lookup(entries, items.withColumnRenamed("support", "rank"), [*group, "item"])
-    return order_baskets(ranked, basket_sizes(entries, group), min_support, group, long_basket)
-
-
-def frequent_pairs(
-    entries: DataFrame, min_support: int | Column, group: Sequence[str] = (), long_basket: int = LONG_BASKET
-) -> DataFrame:
+def frequent_pairs(baskets: Baskets, min_support: Support) -> DataFrame:
     """All pairs ``item_a`` < ``item_b`` that reach the threshold.
 
     ``support`` is the pair's; ``support_a`` and ``support_b`` are those of its items.
     """
-    items = frequent_items(entries, min_support, group)
     counted = (
-        rarest_first(entries, items, min_support, group, long_basket)
+        order_baskets(baskets, min_support)
         .pairs()
-        .selectExpr(*group, "first.item AS x", "first.rank AS n_x", "second.item AS y", "second.rank AS n_y")
-        .groupBy(*group, "x", "n_x", "y", "n_y")
+        .selectExpr(*baskets.group, "first.item AS x", "first.support AS n_x", "second.item AS y", "second.support AS n_y")
+        .groupBy(*baskets.group, "x", "n_x", "y", "n_y")
         .agg(F.count("*").alias("support"))
     )
-    return counted.where(F.col("support") >= as_threshold(min_support)).selectExpr(
-        *group,
+    return counted.where(F.col("support") >= as_threshold(min_support, baskets)).selectExpr(
+        *baskets.group,
         "least(x, y) AS item_a",
         "greatest(x, y) AS item_b",
         "support",

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
-from itertools import islice
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from basketloom.operators.mining.pairs import LONG_BASKET, rarest_first
-from basketloom.operators.mining.support import as_threshold, frequent_items
+from basketloom.operators.baskets import Baskets
+from basketloom.operators.mining.pairs import order_baskets
+from basketloom.operators.mining.support import Support, as_threshold
 from basketloom.plans.materialize import materialize, materialize_measuring
 from basketloom.plans.skew import fan_out, lookup
 from basketloom.plans.tasks import map_batches
@@ -49,51 +50,50 @@ def uncut(baskets: DataFrame, items: str, group: Sequence[str] = ()) -> DataFram
     return baskets.selectExpr(*group, f"slice({items}, 1, 0) AS prefix", f"{items} AS tail")
 
 
-def frequent_itemsets(
-    entries: DataFrame,
-    min_support: int | Column,
-    group: Sequence[str] = (),
-    task_budget: int = TASK_BUDGET,
-    long_basket: int = LONG_BASKET,
-) -> DataFrame:
+def frequent_itemsets(baskets: Baskets, min_support: Support, task_budget: int = TASK_BUDGET) -> DataFrame:
     """Every non-empty ``itemset``, of any size, whose ``support`` reaches the threshold."""
-    threshold = as_threshold(min_support)
-    by_prefix = [*group, "prefix"]
-    items = frequent_items(entries, threshold, group)
-    baskets = rarest_first(entries, items, threshold, group, long_basket)
-
-    tails = project(materialize(uncut(baskets.short, "items.item", group)), group)
-    if baskets.long_pairs is not None:
-        long_tails = baskets.long_pairs.groupBy(*group, "basket", F.array("first.item").alias("prefix")).agg(
-            F.sort_array(F.collect_list("second"))["item"].alias("tail"), F.count("*").alias("tail_size")
+    group, threshold = baskets.group, as_threshold(min_support, baskets)
+    ordered = order_baskets(baskets, threshold)
+    tails = project(uncut(ordered.short, "items.item", group), group)
+    if ordered.long_pairs is not None:
+        long_tails = ordered.long_pairs.groupBy(*group, "basket", F.array("first.item").alias("prefix")).agg(
+            F.expr("sort_array(collect_list(second)).item AS tail"), F.count("*").alias("tail_size")
         )
         tails = tails.unionByName(long_tails.drop("basket"))
 
-    found = [items.select(*group, F.array("item").alias("itemset"), "support")]
-    frequent, oversized = F.col("support") >= threshold, F.col("load") > task_budget
-    while True:
+    if ordered.max_fan <= task_budget:
+        larger = [_finish(tails, threshold, group)]
+    else:
+        larger = _cut_until_they_fit(tails, threshold, group, task_budget)
+    return reduce(DataFrame.unionByName, larger, ordered.items.selectExpr(*group, "array(item) AS itemset", "support"))
+
+
+def _cut_until_they_fit(tails: DataFrame, threshold: Column, group: Sequence[str], task_budget: int) -> Iterator[DataFrame]:
+    """The frequent proper supersets of one-item prefixes, some of which may be too heavy for a task."""
+    by_prefix = [*group, "prefix"]
+    frequent, heavy = F.col("support") >= threshold, F.col("load") > task_budget
+    for depth in count(1):
         loads = tails.groupBy(*by_prefix).agg(F.count("*").alias("support"), F.sum("tail_size").alias("load"))
         loads, seen = materialize_measuring(
-            loads.where(frequent | oversized),
-            n_oversized=F.count_if(oversized),
-            n_to_cut=F.count_if(frequent & oversized),
+            loads.where(frequent | heavy), n_heavy=F.count_if(heavy), n_to_cut=F.count_if(frequent & heavy)
         )
-        fitting = tails.where("tail_size > 0")
-        if seen["n_oversized"]:
-            fitting = lookup(fitting, loads.where(oversized), by_prefix, "left_anti")
-        if len(found) > 1:
-            found.append(loads.where(frequent).select(*group, F.sort_array("prefix").alias("itemset"), "support"))
-            fitting = fitting.join(loads.where(frequent), by_prefix, "left_semi")
-        found.append(_finish(fitting, threshold, group))
+        light = tails
+        if seen["n_heavy"]:
+            heavy_prefixes = materialize(loads.where(heavy))
+            light = lookup(light, heavy_prefixes, by_prefix, "left_anti")
+        if depth > 1:
+            yield loads.where(frequent).selectExpr(*group, "sort_array(prefix) AS itemset", "support")
+            light = light.join(loads.where(frequent), by_prefix, "left_semi")
+        yield _finish(light, threshold, group)
         if not seen["n_to_cut"]:
-            return reduce(DataFrame.unionByName, found)
-        tails = project(materialize(lookup(tails, loads.where(frequent & oversized), by_prefix, "left_semi")), group)
+            return
+        tails = project(materialize(lookup(tails, heavy_prefixes.where(frequent), by_prefix, "left_semi")), group)
 
 
 def _finish(tails: DataFrame, threshold: Column, group: Sequence[str]) -> DataFrame:
     """All frequent proper supersets of prefixes that fit in a task."""
     prefixes = (
-        fan_out(tails, *group, "prefix")
+        fan_out(tails.where("tail_size > 0"), *group, "prefix")
         .groupBy(*group, "prefix")
         .agg(F.collect_list("tail").alias("tails"))
         .withColumn("needed", threshold.cast("long"))

@@ -7,6 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketloom.operators.baskets import Baskets
 from basketloom.operators.mining.containment import containing_baskets
 from basketloom.operators.mining.levelwise import leave_one_out
 from basketloom.plans.ranking import top_per_group
@@ -46,13 +47,13 @@ def association_rules(frequent: DataFrame, n_baskets: int, min_confidence: float
     )
 
 
-def apply_rules(rules: DataFrame, entries: DataFrame, k: int = 3) -> DataFrame:
+def apply_rules(rules: DataFrame, baskets: Baskets, k: int = 3) -> DataFrame:
     """For each basket, the ``k`` missing items that its most confident rules point to."""
     rules = rules.selectExpr("antecedent AS itemset", "consequent AS item", "confidence")
     suggestions = (
-        lookup(containing_baskets(rules, entries), rules, ["itemset"])
+        lookup(containing_baskets(rules, baskets), rules, ["itemset"])
         .groupBy("basket", "item")
         .agg(F.max("confidence").alias("confidence"), F.count("*").alias("n_rules"))
-        .join(entries, ["basket", "item"], "left_anti")
+        .join(baskets.entries, ["basket", "item"], "left_anti")
     )
     return top_per_group(suggestions, ["basket"], [F.desc("confidence"), "item"], k)

@@ -2,47 +2,43 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.functions.dates import calendar_day
-from basketloom.operators.baskets import basket_sizes
-from basketloom.operators.mining.pairs import LONG_BASKET, order_baskets
-from basketloom.operators.mining.support import as_threshold
-from basketloom.plans.materialize import materialize, materialize_counting
-from basketloom.plans.skew import lookup
+from basketloom.operators.baskets import Baskets
+from basketloom.operators.mining.pairs import order_baskets
+from basketloom.plans.materialize import materialize
 
 
-def first_visits(reviews: DataFrame) -> DataFrame:
-    """Each user's entries, with the first day on which they reviewed the business as ``rank``."""
+def first_visits(reviews: DataFrame) -> Baskets:
+    """The users' baskets, whose entries have the first ``day`` on which the business was reviewed."""
     dated = reviews.select(
         F.col("user_id").alias("basket"), F.col("business_id").alias("item"), calendar_day("date").alias("day")
     )
-    return materialize(dated.dropna().groupBy("basket", "item").agg(F.min("day").alias("rank")))
+    return Baskets(materialize(dated.dropna().groupBy("basket", "item").agg(F.min("day").alias("day"))))
 
 
-def frequent_sequences(visits: DataFrame, min_support: int, long_basket: int = LONG_BASKET) -> DataFrame:
-    """Every ``route`` of two or more items whose ranks strictly increase in enough baskets.
+def frequent_sequences(visits: Baskets, min_support: int) -> DataFrame:
+    """Every ``route`` of two or more items whose days strictly increase in enough baskets.
 
-    The items that follow a route's prefix in a basket form a smaller basket, so each pass finds
-    the frequent ordered pairs within every prefix.
+    The items that follow a route in a basket form a smaller basket. Each pass finds the frequent
+    items of those, which lengthen the route by one, and pairs them up for the next pass.
     """
-    steps = visits.selectExpr("slice(array(item), 1, 0) AS prefix", "basket", "item", "rank")
+    followers = visits.entries.selectExpr("slice(array(item), 1, 0) AS prefix", "basket", "item", "day")
     found = []
     while True:
-        counted = steps.groupBy("prefix", "item").agg(F.count("*").alias("support"))
-        routes, n_routes = materialize_counting(counted.where(F.col("support") >= as_threshold(min_support)))
-        found.append(routes)
-        if n_routes < 2:
+        ordered = order_baskets(replace(visits, entries=followers, group=["prefix"]), min_support, rank="day")
+        found.append(ordered.items)
+        if ordered.max_fan < min_support:
             break
-        followers = materialize(lookup(steps, routes, ["prefix", "item"], "left_semi"))
-        baskets = order_baskets(followers, basket_sizes(followers, ["prefix"]), min_support, ["prefix"], long_basket)
-        steps = (
-            baskets.pairs()
+        followers = materialize(
+            ordered.pairs()
             .where("first.rank < second.rank")
-            .selectExpr("concat(prefix, array(first.item)) AS prefix", "basket", "second.item", "second.rank")
+            .selectExpr("concat(prefix, array(first.item)) AS prefix", "basket", "second.item", "second.rank AS day")
         )
     longer = reduce(DataFrame.unionByName, found).where("size(prefix) > 0")
     return longer.selectExpr("concat(prefix, array(item)) AS route", "support")

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.functions.dates import in_year
 from basketloom.functions.hashing import fast_bucket
-from basketloom.operators.baskets import basket_sizes, baskets_per_group, build_baskets, distinct_entries
+from basketloom.operators.baskets import Baskets, distinct_entries
 from basketloom.operators.mining.containment import with_support
 from basketloom.operators.mining.projection import frequent_itemsets
 from basketloom.operators.mining.support import RelativeSupport, absolute_support
@@ -28,24 +29,25 @@ def itemsets_by_state(reviews: DataFrame, businesses: DataFrame, larger_than: in
     """Every state's frequent sets of businesses, mined in one run, with the state's ``n_baskets``."""
     states = businesses.where("state IS NOT NULL").select("business_id", "state").distinct()
     located = lookup(reviews.select("user_id", "business_id"), states, ["business_id"])
-    entries = build_baskets(located, larger_than=larger_than, group=["state"])
-    return lookup(frequent_itemsets(entries, min_support, ["state"]), baskets_per_group(entries, ["state"]), ["state"])
+    baskets = Baskets.of(located, larger_than=larger_than, group=["state"])
+    return lookup(frequent_itemsets(baskets, min_support), baskets.per_group(), ["state"])
 
 
-def threshold_sweep(entries: DataFrame, basket_filters: Sequence[int], supports: Sequence[int]) -> DataFrame:
+def threshold_sweep(baskets: Baskets, basket_filters: Sequence[int], supports: Sequence[int]) -> DataFrame:
     """How many sets of each size every combination of basket filter and support would give.
 
     The filters are mined side by side at the lowest support; higher supports only select from that.
     """
-    filtered = materialize(
-        lookup(entries, basket_sizes(entries), ["basket"])
+    entries = materialize(
+        lookup(baskets.entries, baskets.sizes(), ["basket"])
         .withColumn("basket_filter", F.explode(F.lit(list(basket_filters))))
         .where("size > basket_filter")
         .drop("size")
     )
+    filtered = replace(baskets, entries=entries, group=["basket_filter"])
     setting = ["basket_filter", "min_support", "size"]
     summary = (
-        frequent_itemsets(filtered, min(supports), ["basket_filter"])
+        frequent_itemsets(filtered, min(supports))
         .withColumn("min_support", F.explode(F.lit(list(supports))))
         .where("support >= min_support")
         .selectExpr("*", "size(itemset) AS size", "posexplode(itemset) AS (index, item)")
@@ -56,7 +58,7 @@ def threshold_sweep(entries: DataFrame, basket_filters: Sequence[int], supports:
             F.max("support").alias("max_support"),
         )
     )
-    return summary.join(baskets_per_group(filtered, ["basket_filter"]), "basket_filter").select(
+    return summary.join(filtered.per_group(), "basket_filter").select(
         *setting, "n_baskets", "n_itemsets", "n_items", "max_support"
     )
 
@@ -65,11 +67,11 @@ def compare_years(reviews: DataFrame, earlier: int, later: int, min_support: int
     """The sets frequent in either year, with ``support_earlier``, ``support_later`` and ``trend``."""
     year = F.when(in_year("date", earlier), earlier).otherwise(later)
     dated = reviews.where(in_year("date", earlier) | in_year("date", later)).withColumn("year", year)
-    entries = build_baskets(dated, group=["year"])
-    frequent = materialize(frequent_itemsets(entries, min_support, ["year"]))
+    baskets = Baskets.of(dated, group=["year"])
+    frequent = materialize(frequent_itemsets(baskets, min_support))
 
     other_year = frequent.select((earlier + later - F.col("year")).alias("year"), "itemset")
-    rare = with_support(other_year.join(frequent, ["year", "itemset"], "left_anti"), entries, ["year"])
+    rare = with_support(other_year.join(frequent, ["year", "itemset"], "left_anti"), baskets)
     trend = (
         F.when(F.col("support_earlier") < min_support, "emerging")
         .when(F.col("support_later") < min_support, "fading")
@@ -93,10 +95,10 @@ def estimate_itemsets(
 
     With a relative threshold the sample stops growing once the data is large enough.
     """
-    threshold = absolute_support(min_support, distinct_entries(reviews, "user_id", "business_id"))
+    threshold = absolute_support(min_support, Baskets(distinct_entries(reviews)))
     slots = math.ceil(min(1.0, sample_support / threshold) * _SAMPLE_SLOTS)
     fraction = slots / _SAMPLE_SLOTS
-    sample = build_baskets(reviews.where(fast_bucket(_SAMPLE_SLOTS, "user_id", F.lit(seed)) < slots))
+    sample = Baskets.of(reviews.where(fast_bucket(_SAMPLE_SLOTS, "user_id", F.lit(seed)) < slots))
     return frequent_itemsets(sample, math.ceil(threshold * fraction)).select(
         "itemset", F.round(F.col("support") / fraction).cast("long").alias("support_estimate")
     )

@@ -1,15 +1,13 @@
-"""Support thresholds."""
+"""Support thresholds. They are inclusive: a support equal to the threshold is frequent."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from basketloom.operators.baskets import count_baskets, item_supports
-from basketloom.plans.materialize import materialize
+from basketloom.operators.baskets import Baskets
 
 
 @dataclass(frozen=True)
@@ -19,23 +17,20 @@ class RelativeSupport:
     one_in: int
     at_least: int = 1
 
-    def of(self, n_baskets: int) -> int:
-        """The threshold for this many baskets."""
-        return max(self.at_least, -(-n_baskets // self.one_in))
 
-
-def absolute_support(min_support: int | RelativeSupport, entries: DataFrame) -> int:
-    """The threshold as a number of baskets."""
-    return min_support.of(count_baskets(entries)) if isinstance(min_support, RelativeSupport) else min_support
+# A number of baskets, a share of them, or an expression over the group columns.
+Support = int | RelativeSupport | Column
 
 
-def as_threshold(min_support: int | Column) -> Column:
-    """The threshold as a column. It is inclusive: a support equal to it is frequent."""
-    if not isinstance(min_support, Column) and min_support < 1:
+def absolute_support(min_support: int | RelativeSupport, baskets: Baskets) -> int:
+    """The threshold as a number of baskets."""
+    if isinstance(min_support, RelativeSupport):
+        min_support = max(min_support.at_least, -(-baskets.count // min_support.one_in))
+    if min_support < 1:
         raise ValueError(f"the minimum support must be at least 1, not {min_support}")
-    return F.lit(min_support)
+    return min_support
 
 
-def frequent_items(entries: DataFrame, min_support: int | Column, group: Sequence[str] = ()) -> DataFrame:
-    """The ``item, support`` rows that reach the threshold, materialized."""
-    return materialize(item_supports(entries, group).where(F.col("support") >= as_threshold(min_support)))
+def as_threshold(min_support: Support, baskets: Baskets) -> Column:
+    """The threshold as a column."""
+    return min_support if isinstance(min_support, Column) else F.lit(absolute_support(min_support, baskets))

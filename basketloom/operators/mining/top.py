@@ -7,7 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.operators.baskets import as_arrays, item_supports
+from basketloom.operators.baskets import Baskets, as_arrays
 from basketloom.operators.mining.pairs import frequent_pairs
 from basketloom.operators.mining.projection import project, uncut
 from basketloom.plans.materialize import materialize, materialize_counting, materialize_measuring
@@ -28,32 +28,32 @@ def _pair_tails(entries: DataFrame) -> DataFrame:
     return project(project(uncut(as_arrays(entries), "items")))
 
 
-def _best_pairs(entries: DataFrame, k: int) -> DataFrame:
+def _best_pairs(baskets: Baskets, k: int) -> DataFrame:
     # The pairs among the most popular items give a support that the k best pairs all reach.
-    popular = top(item_supports(entries), [F.desc("support"), "item"], k + 1)
-    trial = _best(_supports(_pair_tails(lookup(entries, popular, ["item"], "left_semi"))), k)
+    popular = top(baskets.supports(), [F.desc("support"), "item"], k + 1)
+    trial = _best(_supports(_pair_tails(lookup(baskets.entries, popular, ["item"], "left_semi"))), k)
     last = trial.where(F.col("position") == k).first()
     floor = max(last["support"] if last else 0, 2)
 
-    repeated = frequent_pairs(entries, floor).selectExpr("array(item_a, item_b) AS itemset", "support")
+    repeated = frequent_pairs(baskets, floor).selectExpr("array(item_a, item_b) AS itemset", "support")
     best, n_found = materialize_counting(_best(repeated, k))
     if n_found == k:
         return best
     # The list is filled with pairs seen once. Those tie on support, so only the first items of a
     # basket can be part of one.
-    leading = top_per_group(entries, ["basket"], ["item"], k + 1)
+    leading = top_per_group(baskets.entries, ["basket"], ["item"], k + 1)
     once = _supports(_pair_tails(leading)).join(best, "itemset", "left_anti")
     return materialize(_best(best.drop("position").unionByName(once), k))
 
 
-def top_itemsets(entries: DataFrame, k: int = 100) -> DataFrame:
+def top_itemsets(baskets: Baskets, k: int = 100) -> DataFrame:
     """The first ``k`` sets of two or more items by support, then size, then items, with ``position``.
 
     In this order a set comes after all its subsets, so only sets on the list need to be extended.
     """
-    best = _best_pairs(entries, k)
+    best = _best_pairs(baskets, k)
     involved = best.select(F.explode("itemset").alias("item"))
-    tails = _pair_tails(lookup(entries, involved, ["item"], "left_semi"))
+    tails = _pair_tails(lookup(baskets.entries, involved, ["item"], "left_semi"))
     for size in count(3):
         listed = lookup(tails.where("tail_size > 0"), best.selectExpr("itemset AS prefix"), ["prefix"], "left_semi")
         tails = project(materialize(listed))

@@ -44,7 +44,7 @@ def summarize(
     # Years have four digits, so this window holds at most 10,000 rows.
     by_volume = F.row_number().over(Window.partitionBy("section").orderBy(F.desc("value"), F.desc("label")))
     years = counts.where("section = 'C'").withColumn("position", by_volume)
-    vocabulary = counts.where((F.col("section") == "E") & ~is_blank("label")).join(
+    vocabulary = counts.where((F.col("section") == "E") & ~is_blank(F.col("label"))).join(
         stopwords.selectExpr("word AS label"), "label", "left_anti"
     )
     return (

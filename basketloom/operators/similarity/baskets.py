@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketloom.operators.baskets import Baskets
 from basketloom.operators.mining.pairs import both_directions, frequent_pairs
 from basketloom.operators.similarity.jaccard import keep_similar
 from basketloom.operators.similarity.minhash import CROWDED_BUCKET, Banding, band_buckets, banded_candidates, signatures
@@ -27,26 +28,26 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     return _verify(candidates_within(members, threshold), members, threshold)
 
 
-def similar_baskets(entries: DataFrame, threshold: float) -> DataFrame:
+def similar_baskets(baskets: Baskets, threshold: float) -> DataFrame:
     """Every pair of baskets ``owner_a`` < ``owner_b`` with a ``jaccard`` of at least the threshold."""
-    owners, members = fold_baskets(entries)
+    owners, members = fold_baskets(baskets)
     return unfold_within(similar_sets(members, threshold), owners)
 
 
 def probably_similar_baskets(
-    entries: DataFrame, threshold: float, banding: Banding | None = None, crowded_bucket: int = CROWDED_BUCKET
+    baskets: Baskets, threshold: float, banding: Banding | None = None, crowded_bucket: int = CROWDED_BUCKET
 ) -> DataFrame:
     """As ``similar_baskets``, from MinHash bands: a few pairs may be missed, but none is wrong."""
     banding = banding or Banding.for_threshold(threshold)
-    owners, members = fold_baskets(entries)
+    owners, members = fold_baskets(baskets)
     buckets = band_buckets(signatures(members, "set_id", banding.n_hashes, banding.seed), banding)
     candidates = banded_candidates(buckets, members, threshold, crowded_bucket)
     return unfold_within(_verify(candidates, members, threshold), owners)
 
 
-def nearest_items(entries: DataFrame, k: int = 5, min_common: int = 2) -> DataFrame:
+def nearest_items(baskets: Baskets, k: int = 5, min_common: int = 2) -> DataFrame:
     """For each ``item``, the ``k`` partners that are in the most similar set of baskets."""
-    neighbours = both_directions(frequent_pairs(entries, min_common)).selectExpr(
+    neighbours = both_directions(frequent_pairs(baskets, min_common)).selectExpr(
         "item", "partner", "support AS n_common", "support / (item_support + partner_support - support) AS jaccard"
     )
     return top_per_group(neighbours, ["item"], [F.desc("jaccard"), F.desc("n_common"), "partner"], k)

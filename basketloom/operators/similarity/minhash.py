@@ -12,11 +12,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.operators.mining.pairs import expand_pairs
 from basketloom.operators.similarity.jaccard import reaches
 from basketloom.operators.similarity.prefix_filter import candidates_within
 from basketloom.plans.materialize import materialize, materialize_measuring
-from basketloom.plans.skew import lookup, with_group_size
+from basketloom.plans.skew import array_pairs, lookup, with_group_size
 from basketloom.plans.tasks import map_batches
 
 # The sets in a fuller bucket are not paired up; the exact prefix filter takes them over.
@@ -110,7 +109,7 @@ def banded_candidates(
     )
     gathered = shared.where(~crowded).groupBy("bucket").agg(F.expr("sort_array(collect_list((size, set_id))) AS items"))
     candidates = (
-        expand_pairs(gathered)
+        array_pairs(gathered, "items")
         .selectExpr("first.set_id AS set_a", "second.set_id AS set_b", "first.size AS size_a", "second.size AS size_b")
         .where(reaches("size_a", "size_a", "size_b", threshold))
     )

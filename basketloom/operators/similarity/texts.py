@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketloom.functions.evaluation import once
 from basketloom.functions.text import word_set
 from basketloom.operators.similarity.jaccard import keep_similar, reaches
 from basketloom.operators.similarity.minhash import (
@@ -43,9 +44,8 @@ def index_texts(
 ) -> TextIndex:
     """Index column ``text`` by the id in column ``owner``. Repeated rows count once."""
     banding = banding or Banding.for_threshold(threshold)
-    # Generating the words, rather than projecting them, keeps the filter from computing them again.
     words = materialize(
-        rows.select(F.col(owner).alias("owner"), F.explode_outer(F.array(word_set("text"))).alias("items"))
+        rows.select(F.col(owner).alias("owner"), once(word_set("text")).alias("items"))
         .selectExpr("owner", "unhex(md5(concat_ws(' ', items))) AS set_id", "bigint(size(items)) AS size", "items")
         .where(F.col("size") > more_than)
     )

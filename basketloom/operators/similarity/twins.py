@@ -11,20 +11,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.functions.hashing import fast_bucket
+from basketloom.operators.baskets import Baskets
 from basketloom.plans.materialize import materialize
 from basketloom.plans.skew import TILE_SIDE, block_count, fan_out, lookup, with_group_size
 
 
-def fold_baskets(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+def fold_baskets(baskets: Baskets) -> tuple[DataFrame, DataFrame]:
     """The baskets as owners, and the ``set_id, size, item`` rows of their distinct sets."""
     digest = "concat_ws(',', count(*), bit_xor(xxhash64(1, item)), bit_xor(xxhash64(2, item)))"
     owners = materialize(
-        entries.groupBy(F.col("basket").alias("owner")).agg(
+        baskets.entries.groupBy(F.col("basket").alias("owner")).agg(
             F.expr(f"unhex(md5({digest})) AS set_id"), F.count("*").alias("size")
         )
     )
     chosen = owners.groupBy("set_id", "size").agg(F.min("owner").alias("basket"))
-    return owners, materialize(lookup(entries, chosen, ["basket"]).select("set_id", "size", "item"))
+    return owners, materialize(lookup(baskets.entries, chosen, ["basket"]).select("set_id", "size", "item"))
 
 
 def _owner_blocks(owners: DataFrame, set_ids: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.functions.dates import year_of
+from basketloom.operators.baskets import Baskets
 from basketloom.operators.mining.containment import containing_baskets, with_support
 from basketloom.plans.materialize import materialize
 from basketloom.plans.skew import tiled_join
@@ -21,9 +22,9 @@ def as_itemsets(watch_sets: DataFrame) -> DataFrame:
     )
 
 
-def watched_supports(watch_sets: DataFrame, entries: DataFrame) -> DataFrame:
+def watched_supports(watch_sets: DataFrame, baskets: Baskets) -> DataFrame:
     """The ``size`` and exact ``support`` of every watched set. Equal sets are counted once."""
-    return with_support(as_itemsets(watch_sets), entries).selectExpr("set_id", "size(itemset) AS size", "support")
+    return with_support(as_itemsets(watch_sets), baskets).selectExpr("set_id", "size(itemset) AS size", "support")
 
 
 def watched_matches(watch_sets: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def watched_matches(watch_sets: DataFrame, reviews: DataFrame) -> DataFrame:
         .agg(F.coalesce(F.min(year_of("date")), F.lit(_UNDATED)).alias("year"))
     )
     itemsets = as_itemsets(watch_sets)
-    matches = materialize(containing_baskets(itemsets, entries, since="year"))
+    matches = materialize(containing_baskets(itemsets, Baskets(entries), since="year"))
     return tiled_join(matches, itemsets, ["itemset"]).selectExpr(
         "set_id", "basket AS user_id", f"nullif(year, {_UNDATED}) AS completed_year"
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from basketloom.functions.dates import year_of
 from basketloom.functions.text import is_blank, pieces
+from basketloom.operators.baskets import Baskets
 from basketloom.operators.categories import business_categories
 from basketloom.plans.materialize import materialize
 from basketloom.plans.ranking import top_per_group
@@ -16,7 +17,7 @@ from basketloom.plans.skew import lookup, with_group_size
 
 
 def _kept(rows: DataFrame, stopwords: DataFrame | None) -> DataFrame:
-    words = rows.where(~is_blank("word"))
+    words = rows.where(~is_blank(F.col("word")))
     return words if stopwords is None else words.join(stopwords, "word", "left_anti")
 
 
@@ -100,7 +101,7 @@ def keywords(reviews: DataFrame, stopwords: DataFrame, k: int = 10) -> DataFrame
     return ranked.select("business_id", "position", "word", "n_occurrences", "score")
 
 
-def word_baskets(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
-    """Materialized entries with one basket per review and its distinct words as items."""
+def word_baskets(reviews: DataFrame, stopwords: DataFrame) -> Baskets:
+    """One basket per review, with its distinct words as items."""
     words = tokens(reviews.select("review_id", "text").distinct(), stopwords, ["review_id"], distinct=True)
-    return materialize(words.selectExpr("review_id AS basket", "word AS item"))
+    return Baskets(materialize(words.selectExpr("review_id AS basket", "word AS item")))

@@ -39,7 +39,7 @@ def checkpoint_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder in the checkpoint folder. It lasts as long as the scope or the application."""
-    folder = TemporaryFolder(spark, checkpoint_folder(spark))
+    folder = TemporaryFolder(spark, f"{checkpoint_folder(spark).rstrip('/')}/scratch-")
     if (scope := _scope.get()) is not None:
         scope.append(folder)
     return folder.path
@@ -66,11 +66,13 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measuring(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize the rows and evaluate aggregates over them in the same pass."""
+def materialize_measuring(
+    rows: DataFrame, keep: Column | None = None, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Evaluate aggregates over all rows while materializing them, or just those that meet ``keep``."""
     observation = Observation()
-    table = materialize(rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()]))
-    return table, observation.get
+    observed = rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()])
+    return materialize(observed if keep is None else observed.where(keep)), observation.get
 
 
 def materialize_counting(rows: DataFrame) -> tuple[DataFrame, int]:

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Sequence
+from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketloom.plans.materialize import materialize
+from basketloom.plans.materialize import freeze_partitions
+
+# The lower 33 bits of this id count the rows of a partition from 0.
+_INDEX_IN_PARTITION = f"monotonically_increasing_id() % {1 << 33}"
 
 
 def top(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
@@ -25,23 +31,40 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column
     return rows.withColumn("position", position).where(F.col("position") <= k)
 
 
-def with_position(rows: DataFrame, order: Sequence[Column | str], group: Sequence[str] = ()) -> DataFrame:
-    """Number all rows from 1 in the given order, starting again in each group.
+class NumberedRows(NamedTuple):
+    """Rows with their ``partition_id`` and ``position``, and how many each partition holds."""
+
+    rows: DataFrame
+    per_partition: list[int]
+
+
+def long_array(values: Iterable[int]) -> Column:
+    """The numbers as one constant array."""
+    return F.expr(f"CAST(array({', '.join(map(str, values))}) AS ARRAY<BIGINT>)")
+
 
-    The rows are sorted into ranges and numbered within each range. Only the ranges' row counts
-    meet in one place, to be turned into offsets. Group columns must not be null.
+def number_rows(rows: DataFrame, level: str | None = None) -> NumberedRows:
+    """Number the rows from 1 in the order in which they lie, without moving them.
+
+    The rows are checkpointed, and only a count per partition is fetched to make offsets. ``level``
+    may name a column of small natural numbers by which the rows are sorted first; the numbering
+    then starts again at each level.
     """
-    ranged = materialize(
-        rows.orderBy(*group, *order).select(
-            "*", F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().alias("_serial")
-        )
-    )
-    so_far = F.sum("_rows").over(Window.partitionBy(*group).orderBy("_range"))
-    offsets = (
-        ranged.groupBy(*group, "_range")
-        .agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
-        .select(*group, "_range", (so_far - F.col("_last")).alias("_offset"))
-    )
-    return ranged.join(offsets, [*group, "_range"]).select(
-        *rows.columns, (F.col("_serial") + F.col("_offset")).alias("position")
+    frozen = freeze_partitions(
+        rows.selectExpr("*", "spark_partition_id() AS partition_id", f"{_INDEX_IN_PARTITION} AS _index")
     )
+    level_of_row = F.col(level) if level else F.lit(0)
+    per_partition, per_level = [0] * frozen.rdd.getNumPartitions(), Counter()
+    for partition, row_level, n_rows in frozen.groupBy("partition_id", level_of_row.alias("_level")).count().collect():
+        per_partition[partition] += n_rows
+        per_level[row_level] += n_rows
+    partition_starts = long_array(accumulate(per_partition, initial=0))
+    level_starts = long_array(accumulate((per_level[lower] for lower in range(max(per_level, default=0))), initial=0))
+    position = partition_starts[F.col("partition_id")] + F.col("_index") - F.get(level_starts, level_of_row) + 1
+    return NumberedRows(frozen.select(*rows.columns, "partition_id", position.alias("position")), per_partition)
+
+
+def with_position(rows: DataFrame, order: Sequence[Column | str], level: str | None = None) -> DataFrame:
+    """Add each row's ``position`` in the given order, overall or within its ``level``."""
+    ordered = rows.orderBy(level, *order) if level else rows.orderBy(*order)
+    return number_rows(ordered, level).rows.drop("partition_id")

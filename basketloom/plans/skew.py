@@ -80,6 +80,15 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_side
     )
 
 
+def array_pairs(rows: DataFrame, array: str) -> DataFrame:
+    """Replace a sorted array, which must be of bounded length, by its pairs ``first`` < ``second``."""
+    return (
+        rows.selectExpr("*", f"posexplode({array}) AS (_index, first)")
+        .selectExpr("*", f"explode(slice({array}, _index + 2, size({array}))) AS second")
+        .drop(array, "_index")
+    )
+
+
 def tiled_pairs(rows: DataFrame, keys: Sequence[str], value: str, size: str, tile_side: int = TILE_SIDE) -> DataFrame:
     """Pair up the distinct values of each group, as columns ``first`` < ``second``.
 

@@ -9,7 +9,7 @@ from basketloom.jobs import derived_tables
 from basketloom.operators import baskets, watch_sets
 from basketloom.operators.mining import pair_buckets, pairs
 from basketloom.plans.materialize import scratch_folder
-from basketloom.queries.common import ACTIVE, BASKETS, MIN_SUPPORT, VISITS, WATCHED, YEAR, hashed, user_entries
+from basketloom.queries.common import ACTIVE, BASKETS, MIN_SUPPORT, VISITS, WATCHED, YEAR, hashed, review_baskets
 from basketloom.sources.csv_lines import parse_visit_lines
 from basketloom.sources.tables import load
 
@@ -75,7 +75,7 @@ LEFT JOIN keys ON keys.side = h.side AND s > size GROUP BY ALL
 
 def item_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every business ranked by the number of active users' baskets that contain it."""
-    return baskets.ranked_items(user_entries(spark, data_dir, ACTIVE)).withColumnsRenamed(_AS_BUSINESSES)
+    return baskets.ranked_items(review_baskets(spark, data_dir, ACTIVE)).withColumnsRenamed(_AS_BUSINESSES)
 
 
 ITEM_SUPPORT_SQL = f"""
@@ -88,9 +88,8 @@ FROM active GROUP BY business_id
 
 def frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of businesses that at least 10 users both reviewed, with their lift."""
-    entries = user_entries(spark, data_dir)
-    counted = pairs.frequent_pairs(entries, MIN_SUPPORT)
-    return pairs.with_lift(counted, baskets.count_baskets(entries)).withColumnsRenamed(_AS_BUSINESSES)
+    users = review_baskets(spark, data_dir)
+    return pairs.with_lift(pairs.frequent_pairs(users, MIN_SUPPORT), users.count).withColumnsRenamed(_AS_BUSINESSES)
 
 
 FREQUENT_PAIRS_SQL = f"""
@@ -105,7 +104,7 @@ WHERE support >= 10
 
 def pair_bucket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs in active users' baskets, counted into 30 million hash buckets."""
-    counts = pair_buckets.bucket_counts(user_entries(spark, data_dir, ACTIVE))
+    counts = pair_buckets.bucket_counts(review_baskets(spark, data_dir, ACTIVE))
     return counts.withColumn("frequent", F.col("pair_count") >= MIN_SUPPORT)
 
 
@@ -124,7 +123,7 @@ SELECT h % 30000000 AS bucket, sum(support)::BIGINT AS pair_count, sum(support)
 
 def pair_bucket_survivors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs that pass both the item and the hash-bucket filter, with their true support."""
-    survivors = pair_buckets.surviving_pairs(user_entries(spark, data_dir, ACTIVE), MIN_SUPPORT)
+    survivors = pair_buckets.surviving_pairs(review_baskets(spark, data_dir, ACTIVE), MIN_SUPPORT)
     return survivors.withColumnsRenamed(_AS_BUSINESSES)
 
 
@@ -139,7 +138,7 @@ FROM pairs QUALIFY eligible AND bucket_count >= 10
 def pair_bucket_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rare pairs slip through the hash-bucket filter at four numbers of buckets."""
     table_sizes = (1009, 100_000, 1_000_000, 30_000_000)
-    return pair_buckets.bucket_sizing(user_entries(spark, data_dir, ACTIVE), MIN_SUPPORT, table_sizes)
+    return pair_buckets.bucket_sizing(review_baskets(spark, data_dir, ACTIVE), MIN_SUPPORT, table_sizes)
 
 
 PAIR_BUCKET_SIZING_SQL = f"""
@@ -157,7 +156,7 @@ FROM sizes LEFT JOIN placed USING (n_buckets) GROUP BY n_buckets
 
 def watch_set_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each watched set of businesses, the exact number of users who reviewed all of it."""
-    counted = watch_sets.watched_supports(load(spark, data_dir, "watch_sets"), user_entries(spark, data_dir))
+    counted = watch_sets.watched_supports(load(spark, data_dir, "watch_sets"), review_baskets(spark, data_dir))
     return counted.withColumn("frequent", F.col("support") >= MIN_SUPPORT)
 
 

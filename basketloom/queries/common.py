@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketloom.operators.baskets import build_baskets
+from basketloom.operators.baskets import Baskets
 from basketloom.sources.tables import load
 
 MIN_SUPPORT = 10
@@ -15,9 +15,9 @@ ACTIVE = 5
 PROLIFIC = 10
 
 
-def user_entries(spark: SparkSession, data_dir: str, larger_than: int = 0) -> DataFrame:
-    """The entries of the users' baskets over the whole review history."""
-    return build_baskets(load(spark, data_dir, "reviews"), "user", larger_than)
+def review_baskets(spark: SparkSession, data_dir: str, larger_than: int = 0) -> Baskets:
+    """The users' baskets over the whole review history."""
+    return Baskets.of(load(spark, data_dir, "reviews"), "user", larger_than)
 
 
 def spelled_out(itemsets: DataFrame, *columns: str, separator: str = ",") -> DataFrame:

@@ -8,13 +8,13 @@ from basketloom.operators.graph.communities import item_communities
 from basketloom.operators.graph.components import basket_rings
 from basketloom.operators.graph.core import dense_core
 from basketloom.operators.graph.walk_rank import walk_rank
-from basketloom.queries.common import BASKETS, PROLIFIC, user_entries
+from basketloom.queries.common import BASKETS, PROLIFIC, review_baskets
 from basketloom.queries.similarity import ALL_SIMILAR_USERS_SQL
 
 
 def dense_review_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most user-business pairs in which every user has 5 businesses and every business 5 users."""
-    core = dense_core(user_entries(spark, data_dir), min_items=5, min_baskets=5)
+    core = dense_core(review_baskets(spark, data_dir), min_items=5, min_baskets=5)
     return core.toDF("user_id", "business_id", "n_businesses", "n_users")
 
 
@@ -33,7 +33,7 @@ SELECT user_id, business_id, n_businesses, n_users FROM peeled WHERE weakest >=
 
 def reviewer_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prolific users grouped by chains of baskets that are at least half the same."""
-    return basket_rings(user_entries(spark, data_dir, PROLIFIC), 0.5).withColumnRenamed("basket", "user_id")
+    return basket_rings(review_baskets(spark, data_dir, PROLIFIC), 0.5).withColumnRenamed("basket", "user_id")
 
 
 REVIEWER_RINGS_SQL = f"""
@@ -47,7 +47,7 @@ FROM reach JOIN (SELECT user_id, count(*) AS n_links FROM arcs GROUP BY user_id)
 
 def business_walk_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business's PageRank after 20 steps on the graph of users and businesses."""
-    return walk_rank(user_entries(spark, data_dir)).toDF("business_id", "n_users", "score")
+    return walk_rank(review_baskets(spark, data_dir)).toDF("business_id", "n_users", "score")
 
 
 BUSINESS_WALK_RANK_SQL = f"""
@@ -66,5 +66,5 @@ SELECT DISTINCT business_id, n_users, score FROM baskets JOIN scores ON node = '
 
 def business_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reviewed business with the community of businesses that it shares its users with."""
-    communities = item_communities(user_entries(spark, data_dir))
+    communities = item_communities(review_baskets(spark, data_dir))
     return communities.toDF("business_id", "n_users", "community_id", "community_size")

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from basketloom.jobs import derived_tables
 from basketloom.jobs.itemset_store import ItemsetStore
-from basketloom.operators.baskets import count_baskets
-from basketloom.operators.categories import business_categories
+from basketloom.operators.baskets import Baskets
+from basketloom.operators.categories import category_baskets
 from basketloom.operators.mining import levelwise, rules, sequences, studies, top
 from basketloom.operators.mining.projection import frequent_itemsets
-from basketloom.operators.mining.support import RelativeSupport, absolute_support
+from basketloom.operators.mining.support import RelativeSupport
 from basketloom.operators.words import word_baskets
 from basketloom.plans.materialize import materialize, scratch_folder
 from basketloom.queries.common import (
@@ -24,8 +24,8 @@ from basketloom.queries.common import (
     MIN_SUPPORT,
     hashed,
     itemsets_of,
+    review_baskets,
     spelled_out,
-    user_entries,
     words_of,
 )
 from basketloom.sources.feeds import accepted, parse_review_feed
@@ -46,8 +46,8 @@ SELECT itemset, size, support, support / (SELECT count(DISTINCT user_id) FROM ba
 
 def next_level_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of three or more businesses whose subsets are all frequent, near misses included."""
-    entries = user_entries(spark, data_dir)
-    counted = levelwise.counted_candidates(materialize(frequent_itemsets(entries, MIN_SUPPORT)), entries)
+    baskets = review_baskets(spark, data_dir)
+    counted = levelwise.counted_candidates(materialize(frequent_itemsets(baskets, MIN_SUPPORT)), baskets)
     return spelled_out(counted, "support", "frequent")
 
 
@@ -90,13 +90,13 @@ FROM held GROUP BY items, n_chunks
 """
 
 
-def _confident_rules(entries: DataFrame) -> DataFrame:
-    return rules.association_rules(materialize(frequent_itemsets(entries, MIN_SUPPORT)), count_baskets(entries))
+def _confident_rules(baskets: Baskets) -> DataFrame:
+    return rules.association_rules(materialize(frequent_itemsets(baskets, MIN_SUPPORT)), baskets.count)
 
 
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules that users who reviewed some businesses also reviewed another, at least half the time."""
-    return _confident_rules(user_entries(spark, data_dir)).withColumn("antecedent", F.array_join("antecedent", ","))
+    return _confident_rules(review_baskets(spark, data_dir)).withColumn("antecedent", F.array_join("antecedent", ","))
 
 
 _RULES = f"""{BUSINESS_SETS},
@@ -115,8 +115,8 @@ FROM rules JOIN itemsets c ON c.items = [consequent]
 
 def rule_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to three unreviewed businesses for each user, from the rules that apply to their basket."""
-    entries = user_entries(spark, data_dir)
-    return rules.apply_rules(materialize(_confident_rules(entries)), entries).selectExpr(
+    baskets = review_baskets(spark, data_dir)
+    return rules.apply_rules(materialize(_confident_rules(baskets)), baskets).selectExpr(
         "basket AS user_id", "position", "item AS business_id", "confidence", "n_rules"
     )
 
@@ -135,7 +135,7 @@ FROM applying ANTI JOIN baskets USING (user_id, business_id) GROUP BY user_id, b
 
 def closed_and_maximal_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closed frequent sets of businesses, with the maximal ones marked."""
-    frequent = materialize(frequent_itemsets(user_entries(spark, data_dir), MIN_SUPPORT))
+    frequent = materialize(frequent_itemsets(review_baskets(spark, data_dir), MIN_SUPPORT))
     return spelled_out(rules.closed_itemsets(frequent), "support", "maximal")
 
 
@@ -149,7 +149,7 @@ GROUP BY ALL HAVING coalesce(max(wider.support), 0) < s.support
 
 def top_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 most common sets of two or more businesses."""
-    best = spelled_out(top.top_itemsets(user_entries(spark, data_dir), 100), "position", "support")
+    best = spelled_out(top.top_itemsets(review_baskets(spark, data_dir), 100), "position", "support")
     return best.select("position", "itemset", "size", "support")
 
 
@@ -174,7 +174,7 @@ FROM grown GROUP BY items QUALIFY position <= 100
 
 def support_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many frequent sets of each size three basket filters and four supports would give."""
-    sweep = studies.threshold_sweep(user_entries(spark, data_dir), (0, 5, 10), (10, 20, 50, 100))
+    sweep = studies.threshold_sweep(review_baskets(spark, data_dir), (0, 5, 10), (10, 20, 50, 100))
     return sweep.withColumnRenamed("n_items", "n_businesses")
 
 
@@ -231,9 +231,9 @@ FROM held GROUP BY items
 
 def category_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combinations of categories that one business in 1,000, and at least 3, carry together."""
-    entries = materialize(business_categories(load(spark, data_dir, "businesses")).toDF("basket", "item"))
-    support = absolute_support(RelativeSupport(one_in=1000, at_least=3), entries)
-    return spelled_out(frequent_itemsets(entries, support), "support", separator=", ")
+    baskets = category_baskets(load(spark, data_dir, "businesses"))
+    support = RelativeSupport(one_in=1000, at_least=3)
+    return spelled_out(frequent_itemsets(baskets, support), "support", separator=", ")
 
 
 CATEGORY_ITEMSETS_SQL = f"""
@@ -245,9 +245,9 @@ SELECT array_to_string(items, ', ') AS itemset, size, support FROM itemsets
 
 def word_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of words that occur together in one review in 200, and in at least 10."""
-    entries = word_baskets(load(spark, data_dir, "reviews"), load(spark, data_dir, "stopwords"))
-    support = absolute_support(RelativeSupport(one_in=200, at_least=10), entries)
-    return spelled_out(frequent_itemsets(entries, support), "support", separator=" ")
+    baskets = word_baskets(load(spark, data_dir, "reviews"), load(spark, data_dir, "stopwords"))
+    support = RelativeSupport(one_in=200, at_least=10)
+    return spelled_out(frequent_itemsets(baskets, support), "support", separator=" ")
 
 
 WORD_ITEMSETS_SQL = f"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketloom.functions.dates import year_of
-from basketloom.operators.baskets import build_baskets
+from basketloom.operators.baskets import Baskets
 from basketloom.operators.learning.ratings import predict_later_ratings
 from basketloom.operators.learning.recommend import recommend
 from basketloom.operators.learning.segments import segment_users
@@ -24,8 +24,8 @@ def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def business_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten new businesses for each user, from the baskets before 2019."""
-    entries = build_baskets(load(spark, data_dir, "reviews").where(year_of("date") < HELD_OUT_FROM))
-    return recommend(entries).toDF("user_id", "position", "business_id")
+    earlier = Baskets.of(load(spark, data_dir, "reviews").where(year_of("date") < HELD_OUT_FROM))
+    return recommend(earlier).toDF("user_id", "position", "business_id")
 
 
 def sentiment_from_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,15 +8,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketloom.jobs import derived_tables, text_index
-from basketloom.operators.baskets import build_baskets
+from basketloom.operators.baskets import Baskets
 from basketloom.operators.similarity import baskets, texts
 from basketloom.plans.materialize import scratch_folder
-from basketloom.queries.common import BASKETS, FEED_REVIEWS, PROLIFIC, user_entries, words_of
+from basketloom.queries.common import BASKETS, FEED_REVIEWS, PROLIFIC, review_baskets, words_of
 from basketloom.sources.tables import load
 
 
-def _audiences(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_baskets(load(spark, data_dir, "reviews"), "business", larger_than=5)
+def _audiences(spark: SparkSession, data_dir: str) -> Baskets:
+    return Baskets.of(load(spark, data_dir, "reviews"), "business", larger_than=5)
 
 
 def minhash_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ FROM shared WHERE business_a < business_b AND least(n_users_a, n_users_b) > 5 AN
 
 def similar_reviewers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all pairs of prolific users whose baskets are at least half the same."""
-    pairs = baskets.probably_similar_baskets(user_entries(spark, data_dir, PROLIFIC), 0.5)
+    pairs = baskets.probably_similar_baskets(review_baskets(spark, data_dir, PROLIFIC), 0.5)
     return pairs.selectExpr("owner_a AS user_a", "owner_b AS user_b", "n_common", "jaccard")
 
 
@@ -107,7 +107,7 @@ WHERE a.review_id <> b.review_id GROUP BY line_id, b.review_id, a.size, b.size H
 
 def nearest_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each business, the five others with the most similar audience among those sharing two users."""
-    return baskets.nearest_items(user_entries(spark, data_dir)).selectExpr(
+    return baskets.nearest_items(review_baskets(spark, data_dir)).selectExpr(
         "item AS business_id", "position", "partner AS neighbour_id", "n_common", "jaccard"
     )
 

@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python call site for every column expression slows iterative jobs down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Passes and stream batches repeat the same plans, which together outgrow the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

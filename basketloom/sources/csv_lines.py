@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketloom.functions.evaluation import once
 from basketloom.functions.text import strip
 from basketloom.plans.materialize import materialize
 from basketloom.plans.skew import lookup
@@ -26,7 +27,7 @@ PAIR_FIELDS = ("user_id", "business_id")
 
 def _split(lines: DataFrame, text: Column, names: Sequence[str]) -> DataFrame:
     complete = F.size("_fields") >= len(names)
-    return lines.withColumn("_fields", F.split(text, ",", len(names) + 1)).select(
+    return lines.withColumn("_fields", once(F.split(text, ",", len(names) + 1))).select(
         *lines.columns,
         F.when(complete, "ok").otherwise("short").alias("status"),
         *[F.when(complete, F.get("_fields", index)).alias(name) for index, name in enumerate(names)],
@@ -64,19 +65,15 @@ def _lines_and_headers(spark: SparkSession, path: str) -> tuple[DataFrame, DataF
 
 
 def read_visits(spark: SparkSession, path: str) -> DataFrame:
-    """Read visit files: ``year, user_id, business_id`` and ``n_lines`` for each distinct line.
+    """Read visit files: each distinct ``year, user_id, business_id`` with its ``n_lines``.
 
     Short lines are skipped. A filter on the fields is applied before the lines are shuffled.
     """
     lines, headers = _lines_and_headers(spark, path)
-    body = (
-        lines.selectExpr("line", "1 AS n_lines")
-        .union(headers.selectExpr("line", "-1"))
-        .groupBy("line")
-        .agg(F.sum("n_lines").alias("n_lines"))
-        .where("n_lines > 0")
-    )
-    return _split(body, strip("line"), VISIT_FIELDS).where("status = 'ok'").select(*VISIT_FIELDS, "n_lines")
+    # Each header cancels exactly one line with its text, whichever split that is read in.
+    signed = lines.selectExpr("line", "1 AS n_lines").union(headers.selectExpr("line", "-1"))
+    visits = _split(signed, strip("line"), VISIT_FIELDS).where("status = 'ok'")
+    return visits.groupBy(*VISIT_FIELDS).agg(F.sum("n_lines").alias("n_lines")).where("n_lines > 0")
 
 
 def read_pairs(spark: SparkSession, path: str) -> DataFrame:

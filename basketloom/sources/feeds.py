@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.functions.json import number_value, parse_object, string_value
+from basketloom.functions.evaluation import once
+from basketloom.functions.json import FieldReaders, number_value, parse_object, string_value
 from basketloom.functions.text import is_blank
 
-FieldReaders = Mapping[str, Callable[[Column], Column]]
-
 REVIEW_FIELDS: FieldReaders = {
     "review_id": string_value,
     "user_id": string_value,
@@ -27,11 +26,9 @@ ARRIVAL = ("received_at", "line_id")
 
 
 def _parse(feed: DataFrame, fields: FieldReaders, required: Sequence[str]) -> DataFrame:
-    # The optimizer copies a projected expression into every filter on it, but not a generated one.
-    records = feed.select("*", F.explode_outer(F.array(parse_object("line", list(fields)))).alias("_record"))
-    typed = records.withColumns({name: read(F.col("_record")[name]) for name, read in fields.items()})
+    typed = feed.withColumn("_record", once(parse_object("line", fields))).select("*", "_record.*")
     status = (
-        F.when(F.col("_record").isNull(), F.when(is_blank("line"), "blank").otherwise("malformed"))
+        F.when(F.col("_record").isNull(), F.when(is_blank(F.col("line")), "blank").otherwise("malformed"))
         .when(F.expr(" OR ".join(f"`{name}` IS NULL" for name in required)), "incomplete")
         .otherwise("ok")
     )

@@ -42,14 +42,18 @@ def part_files(spark: SparkSession, folder: str) -> list[Entry]:
 
 
 class TemporaryFolder:
-    """A folder with a random name, made here and removed when the application ends at the latest."""
+    """A new folder, named by a prefix and a random ending, that goes when the application ends."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        self.path = f"{parent.rstrip('/')}/scratch-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, prefix: str) -> None:
+        self.path = f"{prefix}{uuid.uuid4().hex}"
         self._file_system, self._location = _locate(spark, self.path)
         self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)
 
+    def keep(self) -> None:
+        """Let the folder outlive the application."""
+        self._file_system.cancelDeleteOnExit(self._location)
+
     def remove(self) -> None:
         """Remove the folder now."""
         self._file_system.delete(self._location, True)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
@@ -12,7 +11,6 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketloom.plans.materialize import materialize_measuring, scratch_folder
 from basketloom.sources import files
 
 # A larger report is not funnelled into one file; it stays in the parts that the executors wrote.
@@ -80,12 +78,13 @@ def write_report(
 
     fixed = spark.range(1, numPartitions=1).select(F.posexplode(F.lit(frame)).alias("section", "text"))
     lines = reduce(DataFrame.union, lists, fixed.selectExpr("section", "0 AS level", "1L AS position", "text"))
-    lines, measured = materialize_measuring(lines, n_bytes=F.sum(F.octet_length("text") + 1))
-    fits = measured["n_bytes"] <= single_file_bytes
-    folder = f"{scratch_folder(spark)}/parts" if fits else f"{path}.parts-{uuid.uuid4().hex}"
-    lines.orderBy("section", "level", "position").select("text").write.option("compression", "none").text(folder)
-    parts = files.part_files(spark, folder)
-    if fits:
+    folder = files.TemporaryFolder(spark, f"{path}.parts-")
+    destination = f"{folder.path}/text"
+    lines.orderBy("section", "level", "position").select("text").write.text(destination, compression="none")
+    parts = files.part_files(spark, destination)
+    if sum(part.n_bytes for part in parts) <= single_file_bytes:
         files.concatenate(spark, parts, path)
+        folder.remove()
     else:
+        folder.keep()
         files.write_text(spark, path, json.dumps({"report_parts": [part.path for part in parts]}))

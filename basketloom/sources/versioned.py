@@ -22,16 +22,12 @@ from basketloom.sources import files
 # After this many appends or upserts, a Parquet table is written out whole again to keep reads cheap.
 COMPACT_AFTER = 24
 
-# Standard CSV with a header, in which every string survives being written and read back.
-CSV_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "multiLine": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+# Standard CSV with a header. Null is written as nothing, and the empty string as two quotes.
+CSV_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
+_WRITE_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
+# Spark reads two quotes as null too, unless null is given a name that no field has.
+_READ_OPTIONS = {"parquet": {}, "csv": {**CSV_OPTIONS, "multiLine": "true", "lineSep": "\n", "nullValue": "\uffff" * 4}}
 
 
 class Commit(NamedTuple):
@@ -96,7 +92,7 @@ class VersionedTable:
             raise FileNotFoundError(f"no finished table at {self.path}")
 
         def scan(commits: Sequence[Commit]) -> DataFrame:
-            reader = self.spark.read.format(self.file_format).options(**_OPTIONS[self.file_format])
+            reader = self.spark.read.format(self.file_format).options(**_READ_OPTIONS[self.file_format])
             rows = reader.schema(StructType.fromJson(commits[-1].schema)).load(
                 [self._folder(commit.folder) for commit in commits]
             )
@@ -172,7 +168,7 @@ class VersionedTable:
         note: Any = None,
     ) -> None:
         folder = f"{version:010d}-{uuid.uuid4().hex}"
-        writer = rows.write.format(self.file_format).options(**_OPTIONS[self.file_format])
+        writer = rows.write.format(self.file_format).options(**_WRITE_OPTIONS[self.file_format])
         writer.partitionBy(*partition_by).save(self._folder(folder))
         commit = Commit(version, kind, folder, rows.schema.jsonValue(), list(keys), note)
         files.write_text(self.spark, f"{self.path}/commits/{version:010d}-{kind}.json", json.dumps(commit._asdict()))

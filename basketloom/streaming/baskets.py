@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.operators.baskets import SIDES, distinct_entries
+from basketloom.operators.baskets import Baskets, distinct_entries
 from basketloom.operators.mining.containment import containing_baskets
 from basketloom.operators.mining.incremental import affected_entries, sharing
 from basketloom.operators.mining.pairs import frequent_pairs
@@ -28,7 +28,7 @@ def _on_growth(
         baskets.append(added.selectExpr("*", f"{batch_id}L AS batch"), batch_id)
         recount(baskets.read(), added, batch_id)
 
-    return StreamJob(distinct_entries(reviews, *SIDES["user"]), "append", grow, output_dir, result)
+    return StreamJob(distinct_entries(reviews), "append", grow, output_dir, result)
 
 
 def pair_tracker(reviews: DataFrame, output_dir: str, min_support: int = 10) -> StreamJob:
@@ -58,7 +58,8 @@ def watch_set_tracker(reviews: DataFrame, watch_sets: DataFrame, output_dir: str
     watched = as_itemsets(watch_sets)
 
     def recount(entries: DataFrame, added: DataFrame, batch_id: int) -> None:
-        matches = containing_baskets(watched, materialize(sharing(entries, "basket", added)), since="batch")
+        grown = Baskets(materialize(sharing(entries, "basket", added)))
+        matches = containing_baskets(watched, grown, since="batch")
         gains = materialize(matches.where(F.col("batch") == batch_id).groupBy("itemset").agg(F.count("*").alias("support")))
         earlier = supports.read(before=batch_id, matching=gains.select("itemset"))
         raised = materialize(gains.unionByName(earlier).groupBy("itemset").agg(F.sum("support").alias("support")))
