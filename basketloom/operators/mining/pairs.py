@@ -19,13 +19,16 @@ from basketloom.operators.mining.support import Support, as_threshold
 from basketloom.plans.materialize import materialize, materialize_counting, materialize_measuring
 from basketloom.plans.skew import array_pairs, lookup, tiled_pairs, with_group_size
 
+# A number unique to each frequent item, whose top bits grow with the item's support.
+_CODE = "shiftleft(floor(8 * log2(support)), 54) + monotonically_increasing_id()"
+
 
 @dataclass(frozen=True)
 class OrderedBaskets:
     """Baskets reduced to their frequent items, as sortable structs of ``rank``, ``item`` and more.
 
     Attributes:
-        items: The frequent items with their ``support``.
+        items: The frequent items with their ``support`` and ``code``, which is their usual rank.
         short: One row per short basket with two items or more, in a sorted array ``items``.
         long_pairs: ``first`` < ``second`` for each possibly frequent pair in each long basket.
         max_fan: An upper bound on the pairs that start with any one item.
@@ -42,7 +45,7 @@ class OrderedBaskets:
         return expanded if self.long_pairs is None else expanded.unionByName(self.long_pairs)
 
 
-def order_baskets(baskets: Baskets, min_support: Support, rank: str = "support") -> OrderedBaskets:
+def order_baskets(baskets: Baskets, min_support: Support, rank: str = "code") -> OrderedBaskets:
     """Order each basket's frequent items from rare to common, or by another column of the entries."""
     threshold = as_threshold(min_support, baskets)
     by_basket, by_item = [*baskets.group, "basket"], [*baskets.group, "item"]
@@ -53,7 +56,8 @@ def order_baskets(baskets: Baskets, min_support: Support, rank: str = "support")
 
     counted = entries.groupBy(*by_item).agg(F.count("*").alias("support"), F.count("size").alias("n_long"))
     items, seen = materialize_measuring(
-        counted.where(F.col("support") >= threshold), n_frequent_in_long=F.count_if(F.col("n_long") >= threshold)
+        counted.where(F.col("support") >= threshold).withColumn("code", F.expr(_CODE)),
+        n_frequent_in_long=F.count_if(F.col("n_long") >= threshold),
     )
 
     def valued(condition: str) -> DataFrame:

@@ -22,10 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
+from basketloom.functions.evaluation import once
 from basketloom.operators.baskets import Baskets
-from basketloom.operators.mining.pairs import order_baskets
+from basketloom.operators.mining.pairs import OrderedBaskets, order_baskets
 from basketloom.operators.mining.support import Support, as_threshold
-from basketloom.plans.materialize import materialize, materialize_measuring
+from basketloom.plans.materialize import materialize, materialize_counting
 from basketloom.plans.skew import fan_out, lookup
 from basketloom.plans.tasks import map_batches
 
@@ -54,40 +55,54 @@ def frequent_itemsets(baskets: Baskets, min_support: Support, task_budget: int =
     """Every non-empty ``itemset``, of any size, whose ``support`` reaches the threshold."""
     group, threshold = baskets.group, as_threshold(min_support, baskets)
     ordered = order_baskets(baskets, threshold)
-    tails = project(uncut(ordered.short, "items.item", group), group)
-    if ordered.long_pairs is not None:
-        long_tails = ordered.long_pairs.groupBy(*group, "basket", F.array("first.item").alias("prefix")).agg(
-            F.expr("sort_array(collect_list(second)).item AS tail"), F.count("*").alias("tail_size")
-        )
-        tails = tails.unionByName(long_tails.drop("basket"))
-
+    singles = ordered.items.selectExpr(*group, "array(item) AS itemset", "support")
     if ordered.max_fan <= task_budget:
-        larger = [_finish(tails, threshold, group)]
-    else:
-        larger = _cut_until_they_fit(tails, threshold, group, task_budget)
-    return reduce(DataFrame.unionByName, larger, ordered.items.selectExpr(*group, "array(item) AS itemset", "support"))
+        return singles.unionByName(_finish(_first_tails(ordered, "item", group), threshold, group))
+    # Cutting copies tails many times, so it pays to work on the items' numeric codes.
+    coded = _cut_until_they_fit(_first_tails(ordered, "rank", group), threshold, group, task_budget)
+    return singles.unionByName(_decode(reduce(DataFrame.unionByName, coded), ordered.items, group))
+
+
+def _first_tails(ordered: OrderedBaskets, field: str, group: Sequence[str]) -> DataFrame:
+    """The tails of the one-item prefixes. Those of long baskets hold only possible partners."""
+    tails = project(uncut(ordered.short, f"items.{field}", group), group)
+    if ordered.long_pairs is None:
+        return tails
+    long_tails = ordered.long_pairs.groupBy(*group, "basket", F.array(f"first.{field}").alias("prefix")).agg(
+        F.expr(f"sort_array(collect_list(second)).{field} AS tail"), F.count("*").alias("tail_size")
+    )
+    return tails.unionByName(long_tails.drop("basket"))
 
 
 def _cut_until_they_fit(tails: DataFrame, threshold: Column, group: Sequence[str], task_budget: int) -> Iterator[DataFrame]:
-    """The frequent proper supersets of one-item prefixes, some of which may be too heavy for a task."""
+    """The frequent proper supersets of prefixes, some of which may be too heavy for a task."""
     by_prefix = [*group, "prefix"]
-    frequent, heavy = F.col("support") >= threshold, F.col("load") > task_budget
-    for depth in count(1):
-        loads = tails.groupBy(*by_prefix).agg(F.count("*").alias("support"), F.sum("tail_size").alias("load"))
-        loads, seen = materialize_measuring(
-            loads.where(frequent | heavy), n_heavy=F.count_if(heavy), n_to_cut=F.count_if(frequent & heavy)
-        )
-        light = tails
-        if seen["n_heavy"]:
-            heavy_prefixes = materialize(loads.where(heavy))
-            light = lookup(light, heavy_prefixes, by_prefix, "left_anti")
-        if depth > 1:
-            yield loads.where(frequent).selectExpr(*group, "sort_array(prefix) AS itemset", "support")
-            light = light.join(loads.where(frequent), by_prefix, "left_semi")
-        yield _finish(light, threshold, group)
-        if not seen["n_to_cut"]:
+    while True:
+        loads = tails.groupBy(*by_prefix).agg(F.sum("tail_size").alias("load"))
+        heavy, n_heavy = materialize_counting(loads.where(F.col("load") > task_budget))
+        yield _finish(lookup(tails, heavy, by_prefix, "left_anti"), threshold, group)
+        if not n_heavy:
             return
-        tails = project(materialize(lookup(tails, heavy_prefixes.where(frequent), by_prefix, "left_semi")), group)
+        tails = lookup(tails, heavy, by_prefix, "left_semi")
+        steps = tails.selectExpr(*by_prefix, "explode(tail) AS item").groupBy(*by_prefix, "item")
+        steps = materialize(steps.agg(F.count("*").alias("support")).where(F.col("support") >= threshold))
+        yield steps.selectExpr(*group, "concat(prefix, array(item)) AS itemset", "support")
+        # An item that is rare after a prefix is rare after every longer one, so it leaves the tails.
+        onward = steps.groupBy(*by_prefix).agg(F.collect_list("item").alias("frequent")).where("size(frequent) > 1")
+        narrowed = lookup(tails.where("tail_size > 1"), onward, by_prefix).select(
+            *by_prefix, once(F.expr("filter(tail, item -> array_contains(frequent, item))")).alias("tail")
+        )
+        tails = project(materialize(narrowed.where("size(tail) > 1")), group)
+
+
+def _decode(itemsets: DataFrame, items: DataFrame, group: Sequence[str]) -> DataFrame:
+    members = itemsets.selectExpr(*group, "itemset AS codes", "support", "explode(itemset) AS code")
+    return (
+        lookup(members, items.select("code", "item"), ["code"])
+        .groupBy(*group, "codes", "support")
+        .agg(F.sort_array(F.collect_list("item")).alias("itemset"))
+        .drop("codes")
+    )
 
 
 def _finish(tails: DataFrame, threshold: Column, group: Sequence[str]) -> DataFrame:

@@ -103,5 +103,7 @@ def keywords(reviews: DataFrame, stopwords: DataFrame, k: int = 10) -> DataFrame
 
 def word_baskets(reviews: DataFrame, stopwords: DataFrame) -> Baskets:
     """One basket per review, with its distinct words as items."""
-    words = tokens(reviews.select("review_id", "text").distinct(), stopwords, ["review_id"], distinct=True)
-    return Baskets(materialize(words.selectExpr("review_id AS basket", "word AS item")))
+    texts = reviews.select("review_id", "text").distinct()
+    split = texts.select(F.monotonically_increasing_id().alias("basket"), F.array_distinct(pieces("text")).alias("words"))
+    words = _kept(materialize(split).selectExpr("basket", "explode(words) AS word"), stopwords)
+    return Baskets(words.selectExpr("basket", "word AS item"))
