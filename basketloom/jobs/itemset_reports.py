@@ -1,10 +1,15 @@
 """From basket files to JSON reports of frequent itemsets.
 
 A report is ``{"Candidates": levels, "Frequent Itemsets": levels, "Runtime": seconds}``, where
-``levels`` has one sorted list of itemsets for each size. Candidates are the sets frequent in at
-least one of ``n_chunks`` chunks, so they depend on that number and equal the frequent sets when it
-is 1. Neither it nor ``method`` (projection, apriori or pcy) changes the frequent sets.
-Each job returns those as ``itemset, support, size, position`` rows.
+``levels`` has one sorted list of itemsets for each size. Each job also returns the frequent sets as
+``itemset, support, size, position`` rows.
+
+Three parameters choose how to mine, and none of them changes the frequent sets:
+
+* ``n_chunks``: candidates are the sets frequent in at least one of so many chunks. With one chunk
+  they are the frequent sets, and need no second count.
+* ``method``: ``projection``, ``apriori`` or ``pcy``.
+* ``n_buckets``: the size of the hash table of ``pcy``.
 """
 
 from __future__ import annotations
@@ -16,10 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom.jobs.state_extract import resume_state_pairs
-from basketloom.operators.baskets import Baskets, Side
-from basketloom.operators.mining.chunked import MINERS, Method, mine_in_chunks
+from basketloom.operators.baskets import Baskets, Side, as_entries
+from basketloom.operators.mining.chunked import ChunkedMining, Method, mine_in_chunks, miner_for
+from basketloom.operators.mining.pair_buckets import DEFAULT_BUCKETS
 from basketloom.operators.mining.support import RelativeSupport
-from basketloom.plans.materialize import materialize_measuring
+from basketloom.plans.materialize import materialize, materialize_measuring
 from basketloom.plans.ranking import with_position
 from basketloom.sources.csv_lines import read_pairs, read_visits
 from basketloom.sources.reports import RowList, write_report
@@ -27,35 +33,25 @@ from basketloom.sources.reports import RowList, write_report
 logger = logging.getLogger(__name__)
 
 
-def _by_size(itemsets: DataFrame) -> DataFrame:
-    return with_position(itemsets.selectExpr("itemset", "support", "size(itemset) AS size"), ["itemset"], level="size")
+def _report(mining: ChunkedMining, output_path: str, started: float, with_supports: bool) -> DataFrame:
+    counted, measured = materialize_measuring(
+        mining.candidates, n_candidates=F.count("*"), n_frequent=F.count_if("frequent")
+    )
+    logger.info("Support %d in %s gave %s", mining.min_support, mining.chunks, measured)
 
+    def by_size(itemsets: DataFrame) -> DataFrame:
+        sized = itemsets.selectExpr("itemset", "support", "size(itemset) AS size")
+        return with_position(sized, ["itemset"], level="size", max_rows=measured["n_candidates"])
 
-def _mine_and_report(
-    rows: DataFrame,
-    output_path: str,
-    side: Side,
-    larger_than: int,
-    min_support: int | RelativeSupport,
-    n_chunks: int,
-    method: Method,
-    with_supports: bool,
-) -> DataFrame:
-    if method not in MINERS:
-        raise ValueError(f"method must be one of {sorted(MINERS)}, not {method!r}")
-    started = time.monotonic()
-    mining = mine_in_chunks(Baskets.of(rows, side, larger_than), min_support, n_chunks, MINERS[method])
-    logger.info("Mining at support %d in %s", mining.min_support, mining.chunks)
-    counted, measured = materialize_measuring(mining.candidates, n_rejected=F.expr("count_if(NOT frequent)"))
-    frequent = _by_size(counted.where("frequent"))
-    candidates = _by_size(counted) if measured["n_rejected"] else frequent
+    frequent = by_size(counted.where("frequent"))
+    candidates = frequent if measured["n_candidates"] == measured["n_frequent"] else by_size(counted)
     entry = F.struct("itemset", "support") if with_supports else F.col("itemset")
     report = {
         "Candidates": RowList(candidates, F.to_json("itemset"), level="size"),
         "Frequent Itemsets": RowList(frequent, F.to_json(entry), level="size"),
         "Runtime": round(time.monotonic() - started, 2),
     }
-    write_report(rows.sparkSession, output_path, report)
+    write_report(counted.sparkSession, output_path, report)
     return frequent
 
 
@@ -68,13 +64,17 @@ def write_yearly_itemsets(
     min_support: int | RelativeSupport = 10,
     n_chunks: int = 1,
     method: Method = "projection",
+    n_buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Report the frequent itemsets of one year of visit files, without supports.
 
     Side ``user`` finds sets of businesses in users' baskets, side ``business`` sets of users.
     """
+    started, miner = time.monotonic(), miner_for(method, n_buckets)
     visits = read_visits(spark, input_path).where(F.col("year") == str(year))
-    return _mine_and_report(visits, output_path, side, 0, min_support, n_chunks, method, with_supports=False)
+    # The visits of one year are distinct already.
+    baskets = Baskets(materialize(as_entries(visits, side)))
+    return _report(mine_in_chunks(baskets, min_support, n_chunks, miner), output_path, started, with_supports=False)
 
 
 def write_active_user_itemsets(
@@ -85,10 +85,12 @@ def write_active_user_itemsets(
     min_support: int | RelativeSupport = 10,
     n_chunks: int = 1,
     method: Method = "projection",
+    n_buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Report the frequent sets of businesses among the active users of pair files, with supports."""
-    pairs = read_pairs(spark, input_path)
-    return _mine_and_report(pairs, output_path, "user", larger_than, min_support, n_chunks, method, with_supports=True)
+    started, miner = time.monotonic(), miner_for(method, n_buckets)
+    baskets = Baskets.of(read_pairs(spark, input_path)).larger_than(larger_than)
+    return _report(mine_in_chunks(baskets, min_support, n_chunks, miner), output_path, started, with_supports=True)
 
 
 def write_state_itemsets(
@@ -101,12 +103,14 @@ def write_state_itemsets(
     min_support: int | RelativeSupport = 10,
     n_chunks: int = 1,
     method: Method = "projection",
+    n_buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Extract a state's pairs to CSV, then report that extract's frequent sets of businesses.
 
     The report is ``<output_dir>/itemsets.json``. A restart with the same paths and state reuses a
     finished extract; run ``write_state_pairs`` first if the files have changed since.
     """
+    started, miner = time.monotonic(), miner_for(method, n_buckets)
     pairs = resume_state_pairs(spark, review_path, business_path, output_dir, state).where("user_id != ''")
-    report_path = f"{output_dir}/itemsets.json"
-    return _mine_and_report(pairs, report_path, "user", larger_than, min_support, n_chunks, method, with_supports=True)
+    mining = mine_in_chunks(Baskets.of(pairs).larger_than(larger_than), min_support, n_chunks, miner)
+    return _report(mining, f"{output_dir}/itemsets.json", started, with_supports=True)

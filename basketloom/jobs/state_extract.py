@@ -40,16 +40,19 @@ def write_state_pairs(
     reviews = read_reviews(spark, review_path, infer_schema)
     businesses = read_businesses(spark, business_path, infer_schema)
     table = _extract_table(spark, output_dir)
-    pairs = table.replace(pairs_in_state(reviews, businesses, state), note=_origin(review_path, business_path, state)).read()
+    table.replace(pairs_in_state(reviews, businesses, state), note=_origin(review_path, business_path, state))
+    pairs = table.read()
     if single_file:
         headless = f"{scratch_folder(spark)}/parts"
         pairs.write.options(**CSV_OPTIONS).csv(headless, header=False)
         header = ",".join(pairs.columns) + "\n"
-        files.concatenate(spark, files.part_files(spark, headless), f"{output_dir}/{EXTRACT_NAME}.csv", header)
+        files.concatenate(spark, [header, *files.part_files(spark, headless)], f"{output_dir}/{EXTRACT_NAME}.csv")
     return pairs
 
 
-def resume_state_pairs(spark: SparkSession, review_path: str, business_path: str, output_dir: str, state: str) -> DataFrame:
+def resume_state_pairs(
+    spark: SparkSession, review_path: str, business_path: str, output_dir: str, state: str
+) -> DataFrame:
     """The extract in ``output_dir`` if one was finished for these paths and this state, else a new one."""
     table = _extract_table(spark, output_dir)
     if [commit.note for commit in table.commits()] == [_origin(review_path, business_path, state)]:

@@ -5,43 +5,31 @@ from __future__ import annotations
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketloom.operators.similarity.minhash import Banding
 from basketloom.operators.similarity.texts import TextIndex, index_texts, look_up_texts
-from basketloom.plans.materialize import materialize
-from basketloom.plans.skew import lookup
 from basketloom.sources.feeds import accepted, parse_review_feed
 from basketloom.sources.versioned import VersionedTable
 
-_PARTS = {"owners": "owner", "sets": "items", "buckets": "bucket"}
-
 
 def write_review_index(reviews: DataFrame, path: str, threshold: float = 0.8, more_than: int = 10) -> None:
-    """Index the reviews with ``more_than`` so many distinct words, replacing any earlier index.
-
-    The index's three parts are partitions of one table, so they always change together.
-    """
+    """Index the reviews with ``more_than`` so many distinct words, replacing any earlier index."""
     index = index_texts(reviews, "review_id", threshold, more_than)
-    owners, sets, buckets = (getattr(index, part).selectExpr("*", f"'{part}' AS part") for part in _PARTS)
-    rows = owners.unionByName(sets, allowMissingColumns=True).unionByName(buckets, allowMissingColumns=True)
     settings = {"threshold": threshold, "more_than": more_than, "banding": asdict(index.banding)}
-    VersionedTable(reviews.sparkSession, path).replace(rows, partition_by=["part"], note=settings)
+    VersionedTable(reviews.sparkSession, path).replace(index.rows, note=settings)
 
 
 def read_review_index(spark: SparkSession, path: str) -> TextIndex:
     """The stored index, with the settings that it was built with."""
     table = VersionedTable(spark, path)
     rows, settings = table.read(), table.commits()[0].note
-    parts = [rows.where(f"part = '{part}'").select("set_id", "size", column) for part, column in _PARTS.items()]
-    return TextIndex(*parts, settings["threshold"], settings["more_than"], Banding(**settings["banding"]))
+    return TextIndex(rows, settings["threshold"], settings["more_than"], Banding(**settings["banding"]))
 
 
 def find_copied_reviews(feed: DataFrame, index_path: str) -> DataFrame:
     """``line_id, review_id, jaccard`` for valid feed lines that nearly repeat another stored review."""
-    lines = materialize(accepted(parse_review_feed(feed)).select("line_id", "review_id", "text"))
-    matches = look_up_texts(lines, "line_id", read_review_index(feed.sparkSession, index_path))
-    return (
-        lookup(matches, lines.selectExpr("line_id AS owner_a", "review_id AS own_id"), ["owner_a"])
-        .where("owner_b != own_id")
-        .selectExpr("owner_a AS line_id", "owner_b AS review_id", "jaccard")
-    )
+    index = read_review_index(feed.sparkSession, index_path)
+    matches = look_up_texts(accepted(parse_review_feed(feed)), F.struct("line_id", "review_id"), index)
+    others = matches.where("owner_a.review_id != owner_b")
+    return others.selectExpr("owner_a.line_id", "owner_b AS review_id", "jaccard")

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
-from typing import Any, Literal
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketloom.plans.materialize import materialize, materialize_measuring
 from basketloom.plans.ranking import top_per_group, with_position
-from basketloom.plans.skew import lookup
+from basketloom.plans.skew import group_sizes, lookup
 
 # The basket column and the item column for each way of forming baskets.
 Side = Literal["user", "business"]
@@ -22,67 +22,106 @@ SIDES = {"user": ("user_id", "business_id"), "business": ("business_id", "user_i
 LONG_BASKET = 1000
 
 
-def distinct_entries(rows: DataFrame, side: Side = "user", group: Sequence[str] = ()) -> DataFrame:
-    """The distinct ``basket, item`` rows of a table or stream. Rows with a null id are ignored."""
+def as_entries(rows: DataFrame, side: Side = "user", group: Sequence[str] = ()) -> DataFrame:
+    """The ``basket, item`` of each row of a table or stream. Rows with a null id are ignored."""
     if side not in SIDES:
         raise ValueError(f"side must be one of {sorted(SIDES)}, not {side!r}")
     basket, item = SIDES[side]
     entries = rows.selectExpr(*group, f"{basket} AS basket", f"{item} AS item")
-    return entries.where("basket IS NOT NULL AND item IS NOT NULL").distinct()
+    return entries.where("basket IS NOT NULL AND item IS NOT NULL")
+
+
+def distinct_entries(rows: DataFrame, side: Side = "user", group: Sequence[str] = ()) -> DataFrame:
+    """As ``as_entries``, without repeats."""
+    return as_entries(rows, side, group).distinct()
+
+
+class Census(NamedTuple):
+    """A written table of each basket's ``size``, with the number of baskets and the largest size."""
+
+    sizes: DataFrame
+    n_baskets: int
+    largest: int
+
+    @classmethod
+    def take(cls, sizes: DataFrame) -> Census:
+        """Write the sizes out, measuring them on the way."""
+        table, measured = materialize_measuring(sizes, n_baskets=F.count("*"), largest=F.max("size"))
+        return cls(table, measured["n_baskets"], measured["largest"] or 0)
 
 
-@dataclass(frozen=True)
+@dataclass
 class Baskets:
     """Baskets held as one row per item, so that a basket of any size spreads over the cluster.
 
     Attributes:
-        entries: Distinct ``basket, item`` rows. They are read several times, so they should be a
-            stored or materialized table.
+        entries: Distinct ``basket, item`` rows. They are read several times, so they should come
+            from a stored or materialized table.
         group: Non-null columns that keep independent collections of baskets, such as those of
             each state, in one table.
-        long_basket: The size above which a basket counts as long.
+        long_basket: The size above which a basket counts as long. None says that no basket is,
+            which saves measuring them.
     """
 
     entries: DataFrame
     group: Sequence[str] = ()
-    long_basket: int = LONG_BASKET
+    long_basket: int | None = LONG_BASKET
 
     @classmethod
-    def of(cls, rows: DataFrame, side: Side = "user", larger_than: int = 0, group: Sequence[str] = ()) -> Baskets:
-        """The users' or the businesses' baskets that have more than ``larger_than`` items."""
-        entries = distinct_entries(rows, side, group)
-        if larger_than > 0:
-            large = cls(entries, group).sizes().where(F.col("size") > larger_than)
-            entries = lookup(entries, large.drop("size"), [*group, "basket"])
-        return cls(materialize(entries), group)
-
-    def sizes(self) -> DataFrame:
-        """Each basket's ``size``."""
-        return self.entries.groupBy(*self.group, "basket").agg(F.count("*").alias("size"))
+    def of(cls, rows: DataFrame, side: Side = "user", group: Sequence[str] = ()) -> Baskets:
+        """The users' or the businesses' baskets in rows of ``user_id`` and ``business_id``."""
+        return cls(materialize(distinct_entries(rows, side, group)), group)
 
-    def supports(self) -> DataFrame:
-        """Each item's ``support``: the number of baskets that contain it."""
-        return self.entries.groupBy(*self.group, "item").agg(F.count("*").alias("support"))
+    @property
+    def basket_key(self) -> list[str]:
+        """The columns that identify a basket."""
+        return [*self.group, "basket"]
 
-    def per_group(self) -> DataFrame:
-        """Each group's ``n_baskets``."""
-        return self.entries.groupBy(*self.group).agg(F.count_distinct("basket").alias("n_baskets"))
+    @property
+    def item_key(self) -> list[str]:
+        """The columns that identify an item."""
+        return [*self.group, "item"]
+
+    @cached_property
+    def census(self) -> Census:
+        """The sizes of the baskets, measured on first use."""
+        return Census.take(group_sizes(self.entries, self.basket_key, "size"))
 
     @property
     def count(self) -> int:
         """The number of baskets."""
-        return self._census[1]["n_baskets"]
+        return self.census.n_baskets
 
     @property
-    def long(self) -> DataFrame | None:
-        """The long baskets with their ``size``, or None if there are none."""
-        table, measured = self._census
-        return table if measured["n_long"] else None
+    def has_long(self) -> bool:
+        """Whether any basket is long."""
+        return self.long_basket is not None and self.census.largest > self.long_basket
 
     @cached_property
-    def _census(self) -> tuple[DataFrame, dict[str, Any]]:
-        is_long = F.col("size") > self.long_basket
-        return materialize_measuring(self.sizes(), keep=is_long, n_baskets=F.count("*"), n_long=F.count_if(is_long))
+    def long(self) -> DataFrame:
+        """The long baskets with their ``size``."""
+        return materialize(self.census.sizes.where(F.col("size") > self.long_basket))
+
+    def larger_than(self, size: int) -> Baskets:
+        """The baskets with more than ``size`` items."""
+        if size < 1:
+            return self
+        census = Census.take(group_sizes(self.entries, self.basket_key, "size").where(F.col("size") > size))
+        kept = replace(self, entries=materialize(lookup(self.entries, census.sizes, self.basket_key, "left_semi")))
+        kept.census = census
+        return kept
+
+    def regrouped(self, entries: DataFrame, group: Sequence[str]) -> Baskets:
+        """Other baskets, each of which is one of these or a part of one."""
+        return Baskets(entries, group, self.long_basket if self.has_long else None)
+
+    def sized_entries(self) -> DataFrame:
+        """The entries with the ``size`` of their basket."""
+        return lookup(self.entries, self.census.sizes, self.basket_key)
+
+    def supports(self) -> DataFrame:
+        """Each item's ``support``: the number of baskets that contain it."""
+        return group_sizes(self.entries, self.item_key, "support")
 
 
 def ranked_items(baskets: Baskets) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from basketloom.operators.baskets import Baskets
 from basketloom.operators.similarity.baskets import similar_sets
-from basketloom.operators.similarity.twins import fold_baskets
+from basketloom.operators.similarity.twins import fold
 from basketloom.plans.materialize import materialize, materialize_measuring
 from basketloom.plans.skew import lookup
 
@@ -40,15 +40,15 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
         edges = lookup(large, lowest, ["high"]).selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low")
 
 
-def basket_rings(baskets: Baskets, threshold: float) -> DataFrame:
-    """Group baskets that are connected by chains of similar baskets. No link is missed.
+def basket_rings(baskets: Baskets, threshold: float, larger_than: int = 0) -> DataFrame:
+    """Group the baskets with more than ``larger_than`` items by chains of similar ones. No link is missed.
 
     One row per ``basket`` with a link: ``ring_id`` is its ring's least basket. Equal baskets are
     counted rather than paired up, so a large group of copies stays linear.
     """
-    owners, members = fold_baskets(baskets)
-    sets = owners.groupBy(F.col("set_id").alias("node")).agg(F.count("*").alias("n"), F.min("owner").alias("least"))
-    links = materialize(similar_sets(members, threshold).select("set_a", "set_b"))
+    folded = fold(baskets, larger_than)
+    sets = folded.sets.selectExpr("set_id AS node", "n_owners AS n", "first_owner")
+    links = materialize(similar_sets(folded, threshold).select("set_a", "set_b"))
     linked_owners = (
         lookup(_both_ways(links, "set_a", "set_b"), sets.selectExpr("node AS other", "n"), ["other"])
         .groupBy("node")
@@ -61,6 +61,6 @@ def basket_rings(baskets: Baskets, threshold: float) -> DataFrame:
         .join(connected_components(links, "set_a", "set_b"), "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
-    rings = placed.groupBy("component").agg(F.min("least").alias("ring_id"), F.sum("n").alias("ring_size"))
+    rings = placed.groupBy("component").agg(F.min("first_owner").alias("ring_id"), F.sum("n").alias("ring_size"))
     ringed = lookup(placed, rings, ["component"]).withColumnRenamed("node", "set_id")
-    return lookup(owners, ringed, ["set_id"]).selectExpr("owner AS basket", "ring_id", "ring_size", "n_links")
+    return lookup(folded.owners, ringed, ["set_id"]).selectExpr("owner AS basket", "ring_id", "ring_size", "n_links")

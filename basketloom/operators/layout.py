@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketloom.functions.hashing import portable_bucket
+from basketloom.functions.hashing import portable_bucket, portable_hash
 from basketloom.plans.ranking import NumberedRows, long_array, number_rows
 
 
-def place_by_key(rows: DataFrame, key: str, n_partitions: int) -> DataFrame:
-    """Move each row to partition ``portable_bucket(key)`` of exactly ``n_partitions``.
+def place_by_key(
+    rows: DataFrame, key: str, n_partitions: int, hash_of: Callable[[Column], Column] = portable_hash
+) -> DataFrame:
+    """Move each row to partition ``hash_of(key)``, modulo exactly ``n_partitions``. Null goes to 0.
 
     A key's rows share a task, so place aggregated results rather than raw, skewed rows.
     """
-    return rows.repartitionById(n_partitions, portable_bucket(key, n_partitions))
+    partition = F.coalesce(F.pmod(hash_of(F.col(key)), F.lit(n_partitions)), F.lit(0))
+    return rows.repartitionById(n_partitions, partition.cast("int"))
 
 
 def describe_partitions(rows: DataFrame, n_partitions: int = 0) -> NumberedRows:

@@ -9,7 +9,8 @@ share falls to 1 reports every subset of every basket.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import partial
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -19,14 +20,20 @@ from basketloom.functions.hashing import portable_bucket
 from basketloom.operators.baskets import Baskets
 from basketloom.operators.mining.containment import with_support
 from basketloom.operators.mining.levelwise import apriori, pcy
+from basketloom.operators.mining.pair_buckets import DEFAULT_BUCKETS
 from basketloom.operators.mining.projection import frequent_itemsets
 from basketloom.operators.mining.support import RelativeSupport, Support, absolute_support
-from basketloom.plans.materialize import materialize
 
 Miner = Callable[[Baskets, Support], DataFrame]
-
 Method = Literal["projection", "apriori", "pcy"]
-MINERS: dict[Method, Miner] = {"projection": frequent_itemsets, "apriori": apriori, "pcy": pcy}
+
+
+def miner_for(method: Method, n_buckets: int = DEFAULT_BUCKETS) -> Miner:
+    """The miner of that name. All find the same sets; ``n_buckets`` is for PCY."""
+    miners = {"projection": frequent_itemsets, "apriori": apriori, "pcy": partial(pcy, n_buckets=n_buckets)}
+    if method not in miners:
+        raise ValueError(f"method must be one of {sorted(miners)}, not {method!r}")
+    return miners[method]
 
 
 class Chunk(NamedTuple):
@@ -53,16 +60,15 @@ def mine_in_chunks(
 
     With a single chunk the first pass has the exact supports already, and the second is skipped.
     """
+    needed, total = absolute_support(min_support, baskets), baskets.count
     chunk = portable_bucket(F.col("basket").cast("string"), n_chunks).alias("chunk")
-    sizes = {0: baskets.count} if n_chunks == 1 else dict(baskets.sizes().groupBy(chunk).count().take(n_chunks))
-    needed, n_baskets = absolute_support(min_support, baskets), sum(sizes.values())
-    chunks = [Chunk(number, size, -(-needed * size // n_baskets)) for number, size in sorted(sizes.items()) if size]
+    sizes = [(0, total)] if n_chunks == 1 else baskets.census.sizes.groupBy(chunk).count().take(n_chunks)
+    chunks = [Chunk(number, size, (needed * size + total - 1) // total) for number, size in sorted(sizes) if size]
 
     if len(chunks) <= 1:
         counted = miner(baskets, needed).selectExpr("itemset", "1 AS n_chunks", "support")
     else:
         thresholds = F.map_from_arrays(F.lit([c.chunk for c in chunks]), F.lit([c.threshold for c in chunks]))
-        chunked = replace(baskets, entries=materialize(baskets.entries.select(chunk, "*")), group=["chunk"])
-        local = miner(chunked, thresholds[F.col("chunk")])
+        local = miner(baskets.regrouped(baskets.entries.select(chunk, "*"), ["chunk"]), thresholds[F.col("chunk")])
         counted = with_support(local.groupBy("itemset").agg(F.count("*").cast("int").alias("n_chunks")), baskets)
     return ChunkedMining(needed, chunks, counted.withColumn("frequent", F.col("support") >= needed))

@@ -7,84 +7,91 @@ unless the set has nothing rarer. The remaining items are then looked up in the
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.functions.hashing import fast_bucket
 from basketloom.operators.baskets import Baskets
+from basketloom.operators.mining.pairs import with_code
 from basketloom.plans.materialize import materialize
-from basketloom.plans.skew import TILE_SIDE, block_count, each_block, fan_out, lookup
+from basketloom.plans.skew import TILE_SIDE, block_count, each_block, fan_out, group_sizes, lookup
 
 
-def _search_plans(members: DataFrame, supports: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The numbered distinct itemsets all of whose items occur, split into ``first``, ``second`` and ``rest``.
+def _encode(itemsets: DataFrame, baskets: Baskets) -> tuple[DataFrame, DataFrame]:
+    """Written tables of the wanted items that occur, and of the distinct itemsets made of them.
 
-    A set with fewer than three items repeats its last one.
+    A set gets a ``set_no`` and its codes from rare to common as ``first``, ``second`` and ``rest``;
+    one with fewer than three items repeats its last. ``support`` is that of its first item.
     """
-    return materialize(
-        lookup(members, supports, [*group, "item"])
-        .groupBy(*group, "itemset")
-        .agg(F.expr("sort_array(collect_set((support, item))).item AS path"), F.min("support").alias("support"))
-        .where("size(path) = size(itemset)")
+    members = itemsets.selectExpr(*baskets.group, "itemset", "explode(itemset) AS item")
+    wanted = members.select(*baskets.item_key).distinct()
+    items = materialize(with_code(baskets.supports().join(wanted, baskets.item_key)))
+    sets = materialize(
+        lookup(members, items, baskets.item_key)
+        .groupBy(*baskets.group, "itemset")
+        .agg(F.expr("sort_array(collect_set(code)) AS codes"), F.expr("min_by(support, code) AS support"))
+        .where("size(codes) = size(itemset)")
         .selectExpr(
-            *group,
+            *baskets.group,
             "itemset",
             "support",
             "monotonically_increasing_id() AS set_no",
-            "path[0] AS first",
-            "coalesce(get(path, 1), path[0]) AS second",
-            "slice(path, least(size(path), 3), size(path)) AS rest",
+            "codes[0] AS first",
+            "coalesce(get(codes, 1), codes[0]) AS second",
+            "slice(codes, least(size(codes), 3), size(codes)) AS rest",
         )
     )
+    return items, sets
 
 
-def containing_baskets(
-    itemsets: DataFrame, baskets: Baskets, since: str | None = None, baskets_per_salt: int = TILE_SIDE
-) -> DataFrame:
-    """One row per distinct non-empty ``itemset`` and ``basket`` of the same group that contains it.
-
-    ``since`` may name a non-null column of the entries that tells when an item entered its basket.
-    The result then has that column too, telling when the itemset became complete.
-    """
-    group, by_item = baskets.group, [*baskets.group, "item"]
-    members = itemsets.selectExpr(*group, "itemset", "explode(itemset) AS item")
-    supports = materialize(baskets.supports().join(members.select(*by_item).distinct(), by_item))
-    plans = _search_plans(members, supports, group)
-
+def _match(items: DataFrame, sets: DataFrame, baskets: Baskets, since: str | None, baskets_per_salt: int) -> DataFrame:
+    """``set_no, basket, since`` for each encoded set and each basket that contains it."""
     # The baskets of a popular item are salted, and whatever starts with that item visits each salt.
     n_salts = block_count("support", baskets_per_salt)
-    salts = each_block(n_salts).alias("salt")
+    each_salt = each_block(n_salts).alias("salt")
     holders = materialize(
-        lookup(baskets.entries, supports, by_item).select(
-            *by_item, "basket", fast_bucket(n_salts, "basket").alias("salt"), F.expr(f"{since or 0} AS since")
+        lookup(baskets.entries, items, baskets.item_key).select(
+            "code", "basket", fast_bucket(n_salts, "basket").alias("salt"), F.expr(f"{since or 0} AS since")
         )
     )
 
-    def holding(item: str, *more: str) -> DataFrame:
-        return holders.selectExpr(*group, "basket", f"item AS {item}", f"since AS {item}_since", *more)
+    def holding(role: str, *more: str) -> DataFrame:
+        return holders.selectExpr("basket", f"code AS {role}", f"since AS {role}_since", *more)
 
-    anchor = [*group, "first", "second"]
-    anchors = fan_out(plans.select(*anchor, "support").distinct().select(*anchor, salts), *anchor, "salt")
-    hold_first = lookup(anchors, holding("first", "salt"), [*group, "first", "salt"])
-    hold_both = lookup(hold_first, holding("second"), [*group, "basket", "second"])
-    to_check = lookup(hold_both, plans.select(*anchor, "set_no", "rest", salts), [*anchor, "salt"]).selectExpr(
-        *group, "set_no", "basket", "first_since", "second_since", "size(rest) AS n_rest", "explode(rest) AS other"
+    by_anchor = ["first", "second", "salt"]
+    anchors = sets.select("first", "second", "support").distinct().select("first", "second", each_salt)
+    hold_first = lookup(fan_out(anchors, *by_anchor), holding("first", "salt"), ["first", "salt"])
+    hold_both = lookup(hold_first, holding("second"), ["basket", "second"])
+    to_check = lookup(hold_both, sets.select("first", "second", "set_no", "rest", each_salt), by_anchor).selectExpr(
+        "set_no", "basket", "first_since", "second_since", "size(rest) AS n_rest", "explode(rest) AS other"
     )
-    complete = (
-        lookup(to_check, holding("other"), [*group, "basket", "other"])
+    return (
+        lookup(to_check, holding("other"), ["basket", "other"])
         .groupBy("set_no", "basket", "n_rest")
-        .agg(F.count("*").alias("n_held"), F.expr("max(greatest(first_since, second_since, other_since)) AS since"))
+        .agg(F.expr("count(*) AS n_held"), F.expr("max(greatest(first_since, second_since, other_since)) AS since"))
         .where("n_held = n_rest")
+        .select("set_no", "basket", "since")
     )
-    matches = lookup(complete, plans.select(*group, "set_no", "itemset"), ["set_no"])
-    return matches.selectExpr(*group, "itemset", "basket", *([f"since AS {since}"] if since else []))
+
+
+def containing_baskets(
+    itemsets: DataFrame, baskets: Baskets, since: str | None = None, baskets_per_salt: int = TILE_SIDE
+) -> DataFrame:
+    """One row per distinct non-empty ``itemset`` and ``basket`` of the same group that contains it.
+
+    ``since`` may name a non-null column of the entries that tells when an item entered its basket.
+    The result then has that column too, telling when the itemset became complete.
+    """
+    items, sets = _encode(itemsets, baskets)
+    matches = lookup(_match(items, sets, baskets, since, baskets_per_salt), sets, ["set_no"])
+    return matches.selectExpr(*baskets.group, "itemset", "basket", *([f"since AS {since}"] if since else []))
 
 
 def with_support(itemsets: DataFrame, baskets: Baskets) -> DataFrame:
     """Add the exact ``support`` to every row of ``itemsets``. It is 0 for the empty set."""
     itemsets = materialize(itemsets)
-    keys = [*baskets.group, "itemset"]
-    counted = lookup(itemsets, containing_baskets(itemsets, baskets).groupBy(*keys).count(), keys, "left")
-    return counted.select(*itemsets.columns, F.zeroifnull("count").alias("support"))
+    items, sets = _encode(itemsets, baskets)
+    by_set = [*baskets.group, "itemset"]
+    counts = group_sizes(_match(items, sets, baskets, None, TILE_SIDE), ["set_no"], "n_holding")
+    counted = lookup(itemsets, counts.join(sets.select(*by_set, "set_no"), "set_no"), by_set, "left")
+    return counted.select(*itemsets.columns, F.zeroifnull("n_holding").alias("support"))

@@ -1,84 +1,87 @@
-"""Mining one itemset size at a time: A-Priori (Agrawal and Srikant, 1994) and its PCY variant."""
+"""Mining one itemset size at a time: A-Priori (Agrawal and Srikant, 1994) and its PCY variant.
+
+As in that paper's AprioriTid, a pass does not match a table of candidates against the original
+baskets. Each basket carries the frequent sets that it held in the pass before, and two of them
+that differ only in their last item make its next candidate. So a candidate that occurs nowhere is
+never formed, and baskets drop out as the sets grow.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable
 from functools import reduce
-from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketloom.functions.hashing import fast_bucket
 from basketloom.operators.baskets import Baskets
-from basketloom.operators.mining.containment import with_support
-from basketloom.operators.mining.pair_buckets import DEFAULT_BUCKETS, surviving_pairs
-from basketloom.operators.mining.pairs import frequent_pairs
+from basketloom.operators.mining.pair_buckets import DEFAULT_BUCKETS, in_buckets
+from basketloom.operators.mining.pairs import order_baskets
 from basketloom.operators.mining.support import Support, as_threshold
-from basketloom.plans.materialize import materialize, materialize_counting
-from basketloom.plans.skew import lookup, tiled_pairs, with_group_size
-
-
-def leave_one_out(itemsets: DataFrame) -> DataFrame:
-    """Repeat each row for each ``item`` of its itemset, with the ``subset`` that remains without it."""
-    return itemsets.selectExpr("*", "explode(itemset) AS item").selectExpr("*", "array_remove(itemset, item) AS subset")
-
-
-def next_candidates(frequent: DataFrame, group: Sequence[str] = ()) -> DataFrame:
-    """Every itemset of three or more items all of whose subsets with one item fewer are in ``frequent``.
-
-    ``frequent`` may mix sizes. Two sets are merged if they differ only in their last item. Items
-    are ordered by the number of sets they are in, so that a hub comes last and its many partners
-    are not paired with each other.
-    """
-    members = frequent.where("size(itemset) > 1").select(*group, "itemset", F.explode("itemset").alias("item"))
-    split = materialize(
-        with_group_size(members, [*group, "item"], "degree")
-        .groupBy(*group, "itemset")
-        .agg(F.sort_array(F.collect_list(F.struct("degree", "item")))["item"].alias("path"))
-        .selectExpr(*group, "slice(path, 1, size(path) - 1) AS stem", "element_at(path, -1) AS last")
-    )
-    by_stem = [*group, "stem"]
-    merged = tiled_pairs(with_group_size(split, by_stem, "n_sets"), by_stem, "last", "n_sets").selectExpr(
-        *group, "sort_array(concat(stem, array(first, second))) AS itemset"
-    )
-    known = frequent.selectExpr(*group, "itemset AS subset")
-    return (
-        lookup(leave_one_out(merged), known, [*group, "subset"], "left_semi")
-        .groupBy(*group, "itemset")
-        .count()
-        .where("count = size(itemset)")
-        .drop("count")
-    )
-
-
-def counted_candidates(frequent: DataFrame, baskets: Baskets) -> DataFrame:
-    """The candidates that a complete table of frequent itemsets leaves, with ``support`` and ``frequent``.
-
-    Those not in the table form its negative border, and only they have to be counted.
+from basketloom.plans.skew import group_sizes
+
+
+def frequent_paths(
+    baskets: Baskets,
+    min_support: Support,
+    rank: str | None = None,
+    screen_pairs: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Every frequent ``path`` of items with its ``support``, in one pass for each length.
+
+    Args:
+        baskets: The baskets to mine.
+        min_support: The threshold.
+        rank: A column of the entries that must strictly increase along a path. Without one, each
+            frequent itemset comes once, in some order.
+        screen_pairs: Drops occurrences of pairs that cannot be frequent before they are counted.
     """
-    border = with_support(next_candidates(frequent).join(frequent, "itemset", "left_anti"), baskets)
-    confirmed = frequent.where("size(itemset) > 2").withColumn("frequent", F.lit(True))
-    return confirmed.unionByName(border.withColumn("frequent", F.lit(False)))
-
-
-def _levels(baskets: Baskets, pairs: DataFrame, min_support: Support) -> Iterator[DataFrame]:
-    group, is_frequent = baskets.group, F.col("support") >= as_threshold(min_support, baskets)
-    yield baskets.supports().where(is_frequent).selectExpr(*group, "array(item) AS itemset", "support")
-    counted = pairs.selectExpr(*group, "array(item_a, item_b) AS itemset", "support")
-    for next_size in count(3):
-        level, n_sets = materialize_counting(counted.where(is_frequent))
-        yield level
-        if n_sets < next_size:
-            return
-        counted = with_support(next_candidates(level, group), baskets)
+    threshold = as_threshold(min_support, baskets)
+    by_prefix = [*baskets.group, "prefix"]
+    value = f"({rank or 'code'} AS rank, item)"
+    carried = [f"second.rank AS {rank}"] if rank else []
+
+    # The items that follow a path in a basket are mined as a basket of their own.
+    entries = baskets.entries.selectExpr("*", "slice(array(item), 1, 0) AS prefix")
+    followers = Baskets(entries, by_prefix, baskets.long_basket)
+    levels = []
+    while True:
+        ordered = order_baskets(followers, threshold, value)
+        levels.append(ordered.items.selectExpr(*baskets.group, "concat(prefix, array(item)) AS path", "support"))
+        if not ordered.n_pairs:
+            return reduce(DataFrame.unionByName, levels)
+        pairs = ordered.pairs().where("first.rank < second.rank")
+        if screen_pairs and len(levels) == 1:
+            pairs = screen_pairs(pairs)
+        entries = pairs.selectExpr(
+            *baskets.basket_key, "concat(prefix, array(first.item)) AS prefix", "second.item", *carried
+        )
+        followers = Baskets(entries, by_prefix, None if ordered.long_pairs is None else baskets.long_basket)
+
+
+def _as_itemsets(paths: DataFrame) -> DataFrame:
+    return paths.withColumn("path", F.sort_array("path")).withColumnRenamed("path", "itemset")
 
 
 def apriori(baskets: Baskets, min_support: Support) -> DataFrame:
     """All frequent ``itemset, support`` rows, by generating and counting candidates size by size."""
-    return reduce(DataFrame.unionByName, _levels(baskets, frequent_pairs(baskets, min_support), min_support))
+    return _as_itemsets(frequent_paths(baskets, min_support))
 
 
 def pcy(baskets: Baskets, min_support: Support, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """As ``apriori``, counting only the pairs that pass the hash-bucket filter."""
-    pairs = surviving_pairs(baskets, min_support, n_buckets)
-    return reduce(DataFrame.unionByName, _levels(baskets, pairs, min_support))
+    """As ``apriori``, but a pair is counted only if its hash bucket is frequent.
+
+    Only pairs of frequent items go into the buckets, which leaves them emptier and the filter
+    sharper. The number of buckets changes the work and never the result.
+    """
+    if n_buckets < 1:
+        raise ValueError(f"the number of buckets must be at least 1, not {n_buckets}")
+    threshold = as_threshold(min_support, baskets)
+
+    def screen(pairs: DataFrame) -> DataFrame:
+        hashed = pairs.withColumn("bucket", fast_bucket(n_buckets, "first.rank", "second.rank"))
+        counts = group_sizes(hashed, [*baskets.group, "bucket"], "pair_count")
+        return in_buckets(hashed, counts.where(F.col("pair_count") >= threshold), baskets.group)
+
+    return _as_itemsets(frequent_paths(baskets, threshold, screen_pairs=screen))

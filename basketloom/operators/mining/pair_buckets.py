@@ -9,55 +9,50 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketloom.functions.evaluation import once
 from basketloom.functions.hashing import portable_bucket, portable_hash
 from basketloom.operators.baskets import Baskets
-from basketloom.operators.mining.support import Support, as_threshold
 from basketloom.plans.materialize import materialize
-from basketloom.plans.skew import lookup, tiled_pairs, with_group_size
+from basketloom.plans.skew import group_sizes, lookup, tiled_pairs
 
 DEFAULT_BUCKETS = 30_000_000
 
 
-def _occurrences(entries: DataFrame, group: Sequence[str] = ()) -> DataFrame:
-    by_basket = [*group, "basket"]
-    return tiled_pairs(with_group_size(entries, by_basket, "size"), by_basket, "item", "size")
-
-
-def _bucket(n_buckets: int) -> Column:
-    return portable_bucket(F.concat_ws(",", "first", "second"), n_buckets).cast("long").alias("bucket")
+def _bucketed_pairs(sized_entries: DataFrame, n_buckets: int) -> DataFrame:
+    """``first, second, bucket`` for each pair in each basket."""
+    bucket = portable_bucket(F.concat_ws(",", "first", "second"), n_buckets).cast("long")
+    pairs = tiled_pairs(sized_entries, ["basket"], "item", "size")
+    return pairs.select("first", "second", once(bucket).alias("bucket"))
 
 
 def bucket_counts(baskets: Baskets, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """The ``pair_count`` of every ``bucket`` that some pair falls in."""
-    pairs = _occurrences(baskets.entries, baskets.group)
-    return pairs.groupBy(*baskets.group, _bucket(n_buckets)).agg(F.count("*").alias("pair_count"))
+    return group_sizes(_bucketed_pairs(baskets.sized_entries(), n_buckets), ["bucket"], "pair_count")
 
 
-def surviving_pairs(baskets: Baskets, min_support: Support, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """The pairs of frequent items that fall in a frequent bucket, with their exact ``support``.
+def in_buckets(rows: DataFrame, buckets: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """The rows whose ``bucket`` is one of their group's ``buckets``.
 
-    The frequent buckets are packed 64 to a row, which makes them small enough to filter the
-    pairs before these are shuffled.
+    Those are packed 64 to a row, so that even 30 million are few enough for Spark to broadcast,
+    and the rows are filtered before they are shuffled.
     """
-    group, threshold = baskets.group, as_threshold(min_support, baskets)
-    buckets = materialize(bucket_counts(baskets, n_buckets).where(F.col("pair_count") >= threshold))
-    word, bit = F.expr("bucket DIV 64").alias("word"), F.expr("shiftleft(1L, CAST(bucket % 64 AS INT))")
-    bitmap = materialize(buckets.groupBy(*group, word).agg(F.bit_or(bit).alias("bits")))
-
-    items = baskets.supports().where(F.col("support") >= threshold)
-    frequent = materialize(lookup(baskets.entries, items, [*group, "item"], "left_semi"))
-    hashed = _occurrences(frequent, group).select(*group, "first", "second", _bucket(n_buckets))
-    survivors = (
-        lookup(hashed.select("*", word), bitmap, [*group, "word"])
-        .where(F.col("bits").bitwiseAND(bit) != 0)
-        .groupBy(*group, "first", "second", "bucket")
-        .agg(F.count("*").alias("support"))
-    )
-    return lookup(survivors, buckets, [*group, "bucket"]).selectExpr(
-        *group, "first AS item_a", "second AS item_b", "bucket", "pair_count AS bucket_count", "support"
+    word, bit = F.expr("bucket DIV 64"), F.expr("shiftleft(1L, CAST(bucket % 64 AS INT))")
+    bitmap = materialize(buckets.groupBy(*group, word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    matched = lookup(rows.withColumn("_word", word), bitmap, [*group, "_word"])
+    return matched.where(F.col("_bits").bitwiseAND(bit) != 0).drop("_word", "_bits")
+
+
+def surviving_pairs(baskets: Baskets, min_support: int, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """The pairs of frequent items that fall in a frequent bucket, with their exact ``support``."""
+    buckets = materialize(bucket_counts(baskets, n_buckets).where(F.col("pair_count") >= min_support))
+    items = materialize(baskets.supports().where(F.col("support") >= min_support))
+    pairs = _bucketed_pairs(lookup(baskets.sized_entries(), items, ["item"], "left_semi"), n_buckets)
+    survivors = group_sizes(in_buckets(pairs, buckets), ["first", "second", "bucket"], "support")
+    return lookup(survivors, buckets, ["bucket"]).selectExpr(
+        "first AS item_a", "second AS item_b", "bucket", "pair_count AS bucket_count", "support"
     )
 
 
@@ -66,11 +61,11 @@ def bucket_sizing(baskets: Baskets, min_support: int, table_sizes: Sequence[int]
 
     The pairs are counted and hashed once for all table sizes.
     """
-    flagged = with_group_size(baskets.entries, ["item"], "support").select(
-        "basket", F.struct("item", (F.col("support") >= min_support).alias("frequent")).alias("item")
+    flagged = lookup(baskets.sized_entries(), materialize(baskets.supports()), ["item"]).select(
+        "basket", "size", F.struct("item", (F.col("support") >= min_support).alias("frequent")).alias("item")
     )
     pairs = (
-        _occurrences(materialize(flagged))
+        tiled_pairs(flagged, ["basket"], "item", "size")
         .selectExpr("concat_ws(',', first.item, second.item) AS pair", "first.frequent AND second.frequent AS eligible")
         .groupBy("pair", "eligible")
         .agg(F.count("*").alias("support"))

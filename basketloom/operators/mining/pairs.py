@@ -4,6 +4,8 @@ Short baskets are expanded directly, at a bounded cost per entry. Long baskets a
 for pairs that could be frequent. None is missed: if a pair occurs in ``t`` baskets, then either
 one of them is short, or the shortest of them is, for both items, not among the ``t - 1`` longest
 baskets that hold the item.
+
+Pairs far outnumber entries, so they travel as two numeric codes rather than as two ids.
 """
 
 from __future__ import annotations
@@ -17,27 +19,32 @@ from pyspark.sql import functions as F
 from basketloom.operators.baskets import Baskets
 from basketloom.operators.mining.support import Support, as_threshold
 from basketloom.plans.materialize import materialize, materialize_counting, materialize_measuring
-from basketloom.plans.skew import array_pairs, lookup, tiled_pairs, with_group_size
+from basketloom.plans.skew import array_pairs, group_sizes, lookup, tiled_pairs, with_group_size
+
 
-# A number unique to each frequent item, whose top bits grow with the item's support.
-_CODE = "shiftleft(floor(8 * log2(support)), 54) + monotonically_increasing_id()"
+def with_code(items: DataFrame) -> DataFrame:
+    """Add a ``code`` unique to each row, whose top bits grow with its ``support``.
+
+    Codes differ from one evaluation to the next, so materialize the result before using it.
+    """
+    return items.selectExpr("*", "shiftleft(floor(8 * log2(support)), 54) + monotonically_increasing_id() AS code")
 
 
 @dataclass(frozen=True)
 class OrderedBaskets:
-    """Baskets reduced to their frequent items, as sortable structs of ``rank``, ``item`` and more.
+    """Baskets reduced to their frequent items, each of which stands there as a sortable value.
 
     Attributes:
-        items: The frequent items with their ``support`` and ``code``, which is their usual rank.
+        items: The frequent items with their ``support`` and ``code``.
         short: One row per short basket with two items or more, in a sorted array ``items``.
         long_pairs: ``first`` < ``second`` for each possibly frequent pair in each long basket.
-        max_fan: An upper bound on the pairs that start with any one item.
+        n_pairs: The number of rows that ``pairs`` returns.
     """
 
     items: DataFrame
     short: DataFrame
     long_pairs: DataFrame | None
-    max_fan: int
+    n_pairs: int
 
     def pairs(self) -> DataFrame:
         """One row per basket and pair in it. Every occurrence of a frequent pair is included."""
@@ -45,70 +52,82 @@ class OrderedBaskets:
         return expanded if self.long_pairs is None else expanded.unionByName(self.long_pairs)
 
 
-def order_baskets(baskets: Baskets, min_support: Support, rank: str = "code") -> OrderedBaskets:
-    """Order each basket's frequent items from rare to common, or by another column of the entries."""
+def order_baskets(baskets: Baskets, min_support: Support, value: str = "code") -> OrderedBaskets:
+    """Drop the rare items and sort the others within each basket.
+
+    ``value`` is the SQL expression, over an entry and its item's ``code``, that stands for the
+    entry. The code alone sorts a basket from its rarest item to its most common.
+    """
     threshold = as_threshold(min_support, baskets)
-    by_basket, by_item = [*baskets.group, "basket"], [*baskets.group, "item"]
-    if baskets.long is None:
-        entries = baskets.entries.selectExpr("*", "CAST(NULL AS BIGINT) AS size")
-    else:
-        entries = lookup(baskets.entries, baskets.long, by_basket, "left")
-
-    counted = entries.groupBy(*by_item).agg(F.count("*").alias("support"), F.count("size").alias("n_long"))
-    items, seen = materialize_measuring(
-        counted.where(F.col("support") >= threshold).withColumn("code", F.expr(_CODE)),
+    if not baskets.has_long:
+        items = materialize(with_code(baskets.supports().where(F.col("support") >= threshold)))
+        return _all_short(baskets, items, value)
+
+    # Only the entries of long baskets get a size here.
+    entries = lookup(baskets.entries, baskets.long, baskets.basket_key, "left")
+    counted = entries.groupBy(*baskets.item_key).agg(F.count("*").alias("support"), F.count("size").alias("n_long"))
+    items, measured = materialize_measuring(
+        with_code(counted.where(F.col("support") >= threshold)),
+        n_in_long=F.count_if(F.col("n_long") > 0),
         n_frequent_in_long=F.count_if(F.col("n_long") >= threshold),
+        max_long=F.max("n_long"),
+    )
+    if measured["n_in_long"] <= baskets.long_basket:
+        return _all_short(baskets, items, value)
+
+    frequent = lookup(entries, items, baskets.item_key)
+    also_in_long = F.expr("sort_array(collect_list(IF(n_long > 0, code, NULL))) AS also_in_long")
+    short, n_pairs = _gather(frequent.where("size IS NULL"), baskets.basket_key, value, also_in_long)
+    long = materialize(
+        frequent.where("size IS NOT NULL").selectExpr(
+            *baskets.basket_key, "size", "code", "n_long", f"{value} AS value"
+        )
     )
 
-    def valued(condition: str) -> DataFrame:
-        frequent = lookup(entries.where(condition), items, by_item)
-        return frequent.selectExpr(*by_basket, "size", "item", f"({rank} AS rank, item, support, n_long) AS value")
-
-    gathered = valued("size IS NULL").groupBy(*by_basket).agg(F.expr("sort_array(collect_list(value)) AS items"))
-    short, fan = materialize_measuring(
-        gathered.where("size(items) > 1"),
-        largest=F.expr("max(array_max(transform(items, (value, index) -> value.support * (size(items) - index - 1))))"),
+    sightings = array_pairs(short.drop("items"), "also_in_long").selectExpr("*", "true AS is_short")
+    if measured["n_frequent_in_long"]:
+        sightings = sightings.unionByName(_sightings_in_long(long, threshold, baskets.basket_key))
+    candidates = (
+        sightings.groupBy(threshold.alias("needed"), "first", "second")
+        .agg(F.count_if("is_short").alias("n_short"))
+        .selectExpr("first", "second", "needed - n_short AS missing")
+        .where(F.col("missing") <= measured["max_long"])
     )
-    long_pairs, max_fan = None, fan["largest"] or 0
-    if baskets.long is not None:
-        long = materialize(valued("size IS NOT NULL"))
-        sightings = _sightings_in_short(short)
-        if seen["n_frequent_in_long"]:
-            sightings = sightings.unionByName(_sightings_in_long(long, threshold, baskets.group))
-        long_pairs, n_long_pairs = materialize_counting(_probe(sightings, long, threshold, baskets.group))
-        max_fan += n_long_pairs
-    return OrderedBaskets(items.drop("n_long"), short, long_pairs, max_fan)
+    long_pairs, n_long_pairs = materialize_counting(_probe(candidates, long, baskets.basket_key))
+    return OrderedBaskets(items.drop("n_long"), short.drop("also_in_long"), long_pairs, n_pairs + n_long_pairs)
+
 
+def _all_short(baskets: Baskets, items: DataFrame, value: str) -> OrderedBaskets:
+    short, n_pairs = _gather(lookup(baskets.entries, items, baskets.item_key), baskets.basket_key, value)
+    return OrderedBaskets(items.drop("n_long"), short, None, n_pairs)
 
-def _sightings_in_short(short: DataFrame) -> DataFrame:
-    """The short baskets' pairs of items that both occur in long baskets too."""
-    shared = short.withColumn("items", F.expr("filter(items, value -> value.n_long > 0)"))
-    return array_pairs(shared, "items").selectExpr("*", "true AS is_short")
 
+def _gather(entries: DataFrame, basket_key: Sequence[str], value: str, *more: Column) -> tuple[DataFrame, int]:
+    """One row for each of the baskets, which must be short, and the number of pairs in them."""
+    gathered = entries.groupBy(*basket_key).agg(F.expr(f"sort_array(collect_list({value})) AS items"), *more)
+    short, measured = materialize_measuring(
+        gathered.where("size(items) > 1"), n_pairs=F.expr("sum(size(items) * (size(items) - 1L) DIV 2)")
+    )
+    return short, measured["n_pairs"] or 0
 
-def _sightings_in_long(long: DataFrame, threshold: Column, group: Sequence[str]) -> DataFrame:
+
+def _sightings_in_long(long: DataFrame, threshold: Column, basket_key: Sequence[str]) -> DataFrame:
     """The pairs that long baskets alone could make frequent."""
     # This window has one row per long basket at most, which is a small fraction of the entries.
-    place = F.row_number().over(Window.partitionBy(*group, "item").orderBy(F.desc("size"), "basket"))
-    seeds = long.where(F.col("value.n_long") >= threshold).withColumn("place", place).where(F.col("place") >= threshold)
-    by_basket = [*group, "basket"]
-    pairs = tiled_pairs(with_group_size(seeds, by_basket, "n_seeds"), by_basket, "value", "n_seeds")
+    place = F.row_number().over(Window.partitionBy("code").orderBy(F.desc("size"), "basket"))
+    placed = long.where(F.col("n_long") >= threshold).withColumn("place", place)
+    seeds = materialize(placed.where(F.col("place") >= threshold).select(*basket_key, "code"))
+    pairs = tiled_pairs(with_group_size(seeds, basket_key, "n_seeds"), basket_key, "code", "n_seeds")
     return pairs.selectExpr("*", "false AS is_short")
 
 
-def _probe(sightings: DataFrame, long: DataFrame, threshold: Column, group: Sequence[str]) -> DataFrame:
-    """Look the pairs that can still reach the threshold up, starting from the item in fewer long baskets."""
-    ends = "(first.n_long AS n_long, first.item AS item), (second.n_long AS n_long, second.item AS item)"
-    candidates = (
-        sightings.selectExpr(*group, "is_short", f"least({ends}) AS anchor", f"greatest({ends}).item AS partner")
-        .select(*group, "is_short", "anchor.*", "partner")
-        .groupBy(*group, "item", "partner", "n_long")
-        .agg(F.count_if("is_short").alias("n_short"))
-        .where(F.expr("n_short + n_long") >= threshold)
-    )
-    probes = lookup(candidates, long.selectExpr(*group, "basket", "item", "value AS a"), [*group, "item"])
-    hits = lookup(probes, long.selectExpr(*group, "basket", "item AS partner", "value AS b"), [*group, "basket", "partner"])
-    return hits.selectExpr(*group, "basket", "least(a, b) AS first", "greatest(a, b) AS second")
+def _probe(candidates: DataFrame, long: DataFrame, basket_key: Sequence[str]) -> DataFrame:
+    """Find each pair in the long baskets of its rarer item, if those can supply the ``missing`` support."""
+    firsts = long.selectExpr(*basket_key, "code AS first", "n_long", "value AS a")
+    seconds = long.selectExpr("basket", "code AS second", "value AS b")
+    hold_first = lookup(candidates, firsts, ["first"]).where("missing <= n_long")
+    hold_both = lookup(hold_first, seconds, ["basket", "second"])
+    return hold_both.selectExpr(*basket_key, "least(a, b) AS first", "greatest(a, b) AS second")
 
 
 def frequent_pairs(baskets: Baskets, min_support: Support) -> DataFrame:
@@ -116,14 +135,12 @@ def frequent_pairs(baskets: Baskets, min_support: Support) -> DataFrame:
 
     ``support`` is the pair's; ``support_a`` and ``support_b`` are those of its items.
     """
-    counted = (
-        order_baskets(baskets, min_support)
-        .pairs()
-        .selectExpr(*baskets.group, "first.item AS x", "first.support AS n_x", "second.item AS y", "second.support AS n_y")
-        .groupBy(*baskets.group, "x", "n_x", "y", "n_y")
-        .agg(F.count("*").alias("support"))
-    )
-    return counted.where(F.col("support") >= as_threshold(min_support, baskets)).selectExpr(
+    ordered = order_baskets(baskets, min_support)
+    counted = group_sizes(ordered.pairs(), [*baskets.group, "first", "second"], "support")
+    pairs = counted.where(F.col("support") >= as_threshold(min_support, baskets))
+    pairs = lookup(pairs, ordered.items.selectExpr("code AS first", "item AS x", "support AS n_x"), ["first"])
+    pairs = lookup(pairs, ordered.items.selectExpr("code AS second", "item AS y", "support AS n_y"), ["second"])
+    return pairs.selectExpr(
         *baskets.group,
         "least(x, y) AS item_a",
         "greatest(x, y) AS item_b",

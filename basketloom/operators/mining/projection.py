@@ -13,21 +13,20 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
-from itertools import count, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from basketloom.functions.evaluation import once
 from basketloom.operators.baskets import Baskets
 from basketloom.operators.mining.pairs import OrderedBaskets, order_baskets
 from basketloom.operators.mining.support import Support, as_threshold
 from basketloom.plans.materialize import materialize, materialize_counting
-from basketloom.plans.skew import fan_out, lookup
+from basketloom.plans.skew import fan_out, group_sizes, lookup
 from basketloom.plans.tasks import map_batches
 
 # The most tail items, over all baskets, that one prefix may bring into a task.
@@ -36,131 +35,124 @@ TASK_BUDGET = 500_000
 _ITEMSETS_PER_BATCH = 10_000
 
 
-def project(rows: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+def project(rows: DataFrame, *keep: str) -> DataFrame:
     """Cut each ``prefix, tail`` row at every item of its tail, moving that item to the prefix."""
-    return rows.selectExpr(*group, "prefix", "tail", "posexplode(tail) AS (index, item)").selectExpr(
-        *group,
+    return rows.selectExpr(*keep, "prefix", "tail", "posexplode(tail) AS (index, item)").selectExpr(
+        *keep,
         "concat(prefix, array(item)) AS prefix",
         "slice(tail, index + 2, size(tail)) AS tail",
         "size(tail) - index - 1 AS tail_size",
     )
 
 
-def uncut(baskets: DataFrame, items: str, group: Sequence[str] = ()) -> DataFrame:
-    """Baskets as ``prefix, tail`` rows whose prefix is still empty."""
-    return baskets.selectExpr(*group, f"slice({items}, 1, 0) AS prefix", f"{items} AS tail")
+def uncut(baskets: DataFrame, *keep: str) -> DataFrame:
+    """Baskets with an array ``items`` as ``prefix, tail`` rows whose prefix is still empty."""
+    return baskets.selectExpr(*keep, "slice(items, 1, 0) AS prefix", "items AS tail")
 
 
 def frequent_itemsets(baskets: Baskets, min_support: Support, task_budget: int = TASK_BUDGET) -> DataFrame:
     """Every non-empty ``itemset``, of any size, whose ``support`` reaches the threshold."""
-    group, threshold = baskets.group, as_threshold(min_support, baskets)
+    threshold = as_threshold(min_support, baskets)
     ordered = order_baskets(baskets, threshold)
-    singles = ordered.items.selectExpr(*group, "array(item) AS itemset", "support")
-    if ordered.max_fan <= task_budget:
-        return singles.unionByName(_finish(_first_tails(ordered, "item", group), threshold, group))
-    # Cutting copies tails many times, so it pays to work on the items' numeric codes.
-    coded = _cut_until_they_fit(_first_tails(ordered, "rank", group), threshold, group, task_budget)
-    return singles.unionByName(_decode(reduce(DataFrame.unionByName, coded), ordered.items, group))
-
-
-def _first_tails(ordered: OrderedBaskets, field: str, group: Sequence[str]) -> DataFrame:
-    """The tails of the one-item prefixes. Those of long baskets hold only possible partners."""
-    tails = project(uncut(ordered.short, f"items.{field}", group), group)
+    tails = _first_tails(ordered, threshold)
+    if ordered.n_pairs <= task_budget:
+        larger = _finish(tails)
+    else:
+        larger = reduce(DataFrame.unionByName, _cut_until_they_fit(tails, task_budget))
+    singles = ordered.items.selectExpr(*baskets.group, "array(item) AS itemset", "support")
+    return singles.unionByName(_decode(larger, ordered.items, baskets.group))
+
+
+def _first_tails(ordered: OrderedBaskets, threshold: Column) -> DataFrame:
+    """The tails of the one-item prefixes. Those of long baskets hold only possible partners.
+
+    No two groups share a code, so from here on the support ``needed`` stands in for the group.
+    """
+    needed = threshold.cast("long")
+    tails = project(uncut(ordered.short.withColumn("needed", needed), "needed"), "needed")
     if ordered.long_pairs is None:
         return tails
-    long_tails = ordered.long_pairs.groupBy(*group, "basket", F.array(f"first.{field}").alias("prefix")).agg(
-        F.expr(f"sort_array(collect_list(second)).{field} AS tail"), F.count("*").alias("tail_size")
+    long_tails = ordered.long_pairs.groupBy(needed.alias("needed"), "basket", F.array("first").alias("prefix")).agg(
+        F.sort_array(F.collect_list("second")).alias("tail"), F.count("*").alias("tail_size")
     )
     return tails.unionByName(long_tails.drop("basket"))
 
 
-def _cut_until_they_fit(tails: DataFrame, threshold: Column, group: Sequence[str], task_budget: int) -> Iterator[DataFrame]:
-    """The frequent proper supersets of prefixes, some of which may be too heavy for a task."""
-    by_prefix = [*group, "prefix"]
+def _cut_until_they_fit(tails: DataFrame, task_budget: int) -> Iterator[DataFrame]:
+    """``codes, support`` of the frequent proper supersets of prefixes that may be too heavy for a task."""
     while True:
-        loads = tails.groupBy(*by_prefix).agg(F.sum("tail_size").alias("load"))
+        loads = tails.groupBy("prefix").agg(F.sum("tail_size").alias("load"))
         heavy, n_heavy = materialize_counting(loads.where(F.col("load") > task_budget))
-        yield _finish(lookup(tails, heavy, by_prefix, "left_anti"), threshold, group)
         if not n_heavy:
+            yield _finish(tails)
             return
-        tails = lookup(tails, heavy, by_prefix, "left_semi")
-        steps = tails.selectExpr(*by_prefix, "explode(tail) AS item").groupBy(*by_prefix, "item")
-        steps = materialize(steps.agg(F.count("*").alias("support")).where(F.col("support") >= threshold))
-        yield steps.selectExpr(*group, "concat(prefix, array(item)) AS itemset", "support")
+        yield _finish(lookup(tails, heavy, ["prefix"], "left_anti"))
+
+        tails = lookup(tails, heavy, ["prefix"], "left_semi")
+        followers = tails.selectExpr("needed", "prefix", "explode(tail) AS item")
+        steps = materialize(group_sizes(followers, followers.columns, "support").where("support >= needed"))
+        yield steps.selectExpr("concat(prefix, array(item)) AS codes", "support")
+
         # An item that is rare after a prefix is rare after every longer one, so it leaves the tails.
-        onward = steps.groupBy(*by_prefix).agg(F.collect_list("item").alias("frequent")).where("size(frequent) > 1")
-        narrowed = lookup(tails.where("tail_size > 1"), onward, by_prefix).select(
-            *by_prefix, once(F.expr("filter(tail, item -> array_contains(frequent, item))")).alias("tail")
+        onward = steps.groupBy("prefix").agg(F.collect_list("item").alias("frequent")).where("size(frequent) > 1")
+        narrowed = lookup(tails.where("tail_size > 1"), onward, ["prefix"]).select(
+            "needed", "prefix", once(F.expr("filter(tail, item -> array_contains(frequent, item))")).alias("tail")
         )
-        tails = project(materialize(narrowed.where("size(tail) > 1")), group)
+        tails = project(materialize(narrowed.where("size(tail) > 1")), "needed")
 
 
 def _decode(itemsets: DataFrame, items: DataFrame, group: Sequence[str]) -> DataFrame:
-    members = itemsets.selectExpr(*group, "itemset AS codes", "support", "explode(itemset) AS code")
+    members = itemsets.selectExpr("codes", "support", "explode(codes) AS code")
     return (
-        lookup(members, items.select("code", "item"), ["code"])
+        lookup(members, items.select(*group, "code", "item"), ["code"])
         .groupBy(*group, "codes", "support")
-        .agg(F.sort_array(F.collect_list("item")).alias("itemset"))
+        .agg(F.expr("sort_array(collect_list(item)) AS itemset"))
         .drop("codes")
     )
 
 
-def _finish(tails: DataFrame, threshold: Column, group: Sequence[str]) -> DataFrame:
-    """All frequent proper supersets of prefixes that fit in a task."""
+def _finish(tails: DataFrame) -> DataFrame:
+    """``codes, support`` of all frequent proper supersets of prefixes that fit in a task."""
     prefixes = (
-        fan_out(tails.where("tail_size > 0"), *group, "prefix")
-        .groupBy(*group, "prefix")
+        fan_out(tails.where("tail_size > 0"), "prefix")
+        .groupBy("prefix", "needed")
         .agg(F.collect_list("tail").alias("tails"))
-        .withColumn("needed", threshold.cast("long"))
         .where("size(tails) >= needed")
     )
-    kept = [prefixes.schema[name] for name in (*group, "prefix")]
-    extension = StructField("extension", ArrayType(kept[-1].dataType.elementType))
-    extended = map_batches(prefixes, _extend_prefixes, StructType([*kept, extension, StructField("support", LongType())]))
-    return extended.selectExpr(*group, "sort_array(concat(prefix, extension)) AS itemset", "support")
+    return map_batches(prefixes, _extend_prefixes, "codes array<bigint>, support bigint")
 
 
 def _extend_prefixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        tails = pc.list_flatten(batch["tails"])
-        items = pc.dictionary_encode(pc.list_flatten(tails))
-        tail_of_item = pc.list_parent_indices(tails).to_numpy()
-        ends = np.searchsorted(tail_of_item, np.cumsum(pc.list_value_length(batch["tails"]).to_numpy()))
-        per_prefix = zip(
-            batch["needed"].to_pylist(), np.split(items.indices.to_numpy(), ends), np.split(tail_of_item, ends)
-        )
-        results = (
-            (row, extension, support)
-            for row, (needed, codes, holders) in enumerate(per_prefix)
-            for extension, support in _frequent_combinations((), _bitsets(codes, holders, needed), needed)
-        )
-        keys = batch.drop_columns(["tails", "needed"])
-        while some := list(islice(results, _ITEMSETS_PER_BATCH)):
-            rows, extensions, supports = zip(*some)
-            coded = pa.array(extensions, pa.list_(pa.int32()))
-            decoded = pa.ListArray.from_arrays(coded.offsets, items.dictionary.take(coded.values))
-            extended = keys.take(pa.array(rows)).append_column("extension", decoded)
-            yield extended.append_column("support", pa.array(supports, pa.int64()))
+    schema = pa.schema({"codes": pa.list_(pa.int64()), "support": pa.int64()})
+    found = (
+        itemset
+        for batch in batches
+        for prefix, needed, tails in zip(batch["prefix"].to_pylist(), batch["needed"].to_pylist(), batch["tails"])
+        for itemset in _frequent_supersets(tuple(prefix), _bitsets(tails.values, needed), needed)
+    )
+    while some := list(islice(found, _ITEMSETS_PER_BATCH)):
+        yield pa.record_batch(list(zip(*some)), schema=schema)
 
 
-def _bitsets(codes: np.ndarray, holders: np.ndarray, needed: int) -> list[tuple[int, int]]:
+def _bitsets(tails: pa.ListArray, needed: int) -> list[tuple[int, int]]:
     """For each item in at least ``needed`` tails, rarest first: its code and a bit per tail holding it."""
-    order = np.argsort(codes, kind="stable")
+    codes = tails.flatten().to_numpy()
+    order = np.argsort(codes)
+    holders = pc.list_parent_indices(tails).to_numpy()[order]
     distinct, starts, counts = np.unique(codes[order], return_index=True, return_counts=True)
-    holders = holders[order] - holders[0]
     bitsets = []
     for index in sorted(np.flatnonzero(counts >= needed), key=counts.__getitem__):
-        held_by = holders[starts[index] : starts[index] + counts[index]]
-        flags = np.zeros(held_by[-1] + 1, dtype=bool)
-        flags[held_by] = True
-        bitsets.append((int(distinct[index]), int.from_bytes(np.packbits(flags, bitorder="little"), "little")))
+        flags = np.zeros(len(tails), dtype=bool)
+        flags[holders[starts[index] : starts[index] + counts[index]]] = True
+        bitsets.append((int(distinct[index]), int.from_bytes(np.packbits(flags))))
     return bitsets
 
 
-def _frequent_combinations(
-    chosen: tuple[int, ...], bitsets: list[tuple[int, int]], needed: int
+def _frequent_supersets(
+    prefix: tuple[int, ...], bitsets: list[tuple[int, int]], needed: int
 ) -> Iterator[tuple[tuple[int, ...], int]]:
     for index, (code, bits) in enumerate(bitsets):
-        yield (*chosen, code), bits.bit_count()
-        narrowed = [(other, both) for other, more in bitsets[index + 1 :] if (both := bits & more).bit_count() >= needed]
-        yield from _frequent_combinations((*chosen, code), narrowed, needed)
+        itemset = (*prefix, code)
+        yield itemset, bits.bit_count()
+        shared = ((other, bits & other_bits) for other, other_bits in bitsets[index + 1 :])
+        yield from _frequent_supersets(itemset, [entry for entry in shared if entry[1].bit_count() >= needed], needed)

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.operators.baskets import Baskets
+from basketloom.operators.mining.candidates import leave_one_out
 from basketloom.operators.mining.containment import containing_baskets
-from basketloom.operators.mining.levelwise import leave_one_out
 from basketloom.plans.ranking import top_per_group
 from basketloom.plans.skew import lookup
 

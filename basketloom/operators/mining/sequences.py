@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.functions.dates import calendar_day
 from basketloom.operators.baskets import Baskets
-from basketloom.operators.mining.pairs import order_baskets
+from basketloom.operators.mining.levelwise import frequent_paths
 from basketloom.plans.materialize import materialize
 
 
@@ -23,22 +20,5 @@ def first_visits(reviews: DataFrame) -> Baskets:
 
 
 def frequent_sequences(visits: Baskets, min_support: int) -> DataFrame:
-    """Every ``route`` of two or more items whose days strictly increase in enough baskets.
-
-    The items that follow a route in a basket form a smaller basket. Each pass finds the frequent
-    items of those, which lengthen the route by one, and pairs them up for the next pass.
-    """
-    followers = visits.entries.selectExpr("slice(array(item), 1, 0) AS prefix", "basket", "item", "day")
-    found = []
-    while True:
-        ordered = order_baskets(replace(visits, entries=followers, group=["prefix"]), min_support, rank="day")
-        found.append(ordered.items)
-        if ordered.max_fan < min_support:
-            break
-        followers = materialize(
-            ordered.pairs()
-            .where("first.rank < second.rank")
-            .selectExpr("concat(prefix, array(first.item)) AS prefix", "basket", "second.item", "second.rank AS day")
-        )
-    longer = reduce(DataFrame.unionByName, found).where("size(prefix) > 0")
-    return longer.selectExpr("concat(prefix, array(item)) AS route", "support")
+    """Every ``route`` of two or more items whose days strictly increase in enough baskets."""
+    return frequent_paths(visits, min_support, rank="day").where("size(path) > 1").withColumnRenamed("path", "route")

@@ -4,19 +4,18 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.functions.dates import in_year
 from basketloom.functions.hashing import fast_bucket
-from basketloom.operators.baskets import Baskets, distinct_entries
+from basketloom.operators.baskets import Baskets, as_entries
 from basketloom.operators.mining.containment import with_support
 from basketloom.operators.mining.projection import frequent_itemsets
-from basketloom.operators.mining.support import RelativeSupport, absolute_support
+from basketloom.operators.mining.support import RelativeSupport, checked_support
 from basketloom.plans.materialize import materialize
-from basketloom.plans.skew import lookup
+from basketloom.plans.skew import group_sizes, lookup
 
 # A sample is sized so that a set at the threshold is expected in this many of its baskets. Such a
 # set's estimate is then off by a quarter only at four standard deviations.
@@ -29,8 +28,9 @@ def itemsets_by_state(reviews: DataFrame, businesses: DataFrame, larger_than: in
     """Every state's frequent sets of businesses, mined in one run, with the state's ``n_baskets``."""
     states = businesses.where("state IS NOT NULL").select("business_id", "state").distinct()
     located = lookup(reviews.select("user_id", "business_id"), states, ["business_id"])
-    baskets = Baskets.of(located, larger_than=larger_than, group=["state"])
-    return lookup(frequent_itemsets(baskets, min_support), baskets.per_group(), ["state"])
+    baskets = Baskets.of(located, group=["state"]).larger_than(larger_than)
+    per_state = group_sizes(baskets.census.sizes, ["state"], "n_baskets")
+    return lookup(frequent_itemsets(baskets, min_support), per_state, ["state"])
 
 
 def threshold_sweep(baskets: Baskets, basket_filters: Sequence[int], supports: Sequence[int]) -> DataFrame:
@@ -38,13 +38,12 @@ def threshold_sweep(baskets: Baskets, basket_filters: Sequence[int], supports: S
 
     The filters are mined side by side at the lowest support; higher supports only select from that.
     """
-    entries = materialize(
-        lookup(baskets.entries, baskets.sizes(), ["basket"])
-        .withColumn("basket_filter", F.explode(F.lit(list(basket_filters))))
-        .where("size > basket_filter")
-        .drop("size")
-    )
-    filtered = replace(baskets, entries=entries, group=["basket_filter"])
+
+    def per_filter(sized: DataFrame) -> DataFrame:
+        return sized.withColumn("basket_filter", F.explode(F.lit(list(basket_filters)))).where("size > basket_filter")
+
+    filtered = baskets.regrouped(per_filter(materialize(baskets.sized_entries())).drop("size"), ["basket_filter"])
+    n_baskets = group_sizes(per_filter(baskets.census.sizes), ["basket_filter"], "n_baskets")
     setting = ["basket_filter", "min_support", "size"]
     summary = (
         frequent_itemsets(filtered, min(supports))
@@ -58,9 +57,8 @@ def threshold_sweep(baskets: Baskets, basket_filters: Sequence[int], supports: S
             F.max("support").alias("max_support"),
         )
     )
-    return summary.join(filtered.per_group(), "basket_filter").select(
-        *setting, "n_baskets", "n_itemsets", "n_items", "max_support"
-    )
+    summary = summary.join(n_baskets, "basket_filter")
+    return summary.select(*setting, "n_baskets", "n_itemsets", "n_items", "max_support")
 
 
 def compare_years(reviews: DataFrame, earlier: int, later: int, min_support: int) -> DataFrame:
@@ -95,7 +93,9 @@ def estimate_itemsets(
 
     With a relative threshold the sample stops growing once the data is large enough.
     """
-    threshold = absolute_support(min_support, Baskets(distinct_entries(reviews)))
+    if isinstance(min_support, RelativeSupport):
+        min_support = min_support.of(as_entries(reviews).select("basket").distinct().count())
+    threshold = checked_support(min_support)
     slots = math.ceil(min(1.0, sample_support / threshold) * _SAMPLE_SLOTS)
     fraction = slots / _SAMPLE_SLOTS
     sample = Baskets.of(reviews.where(fast_bucket(_SAMPLE_SLOTS, "user_id", F.lit(seed)) < slots))

@@ -17,20 +17,27 @@ class RelativeSupport:
     one_in: int
     at_least: int = 1
 
+    def of(self, n_baskets: int) -> int:
+        """The threshold for so many baskets, rounded up."""
+        return max(self.at_least, (n_baskets + self.one_in - 1) // self.one_in)
+
 
 # A number of baskets, a share of them, or an expression over the group columns.
 Support = int | RelativeSupport | Column
 
 
-def absolute_support(min_support: int | RelativeSupport, baskets: Baskets) -> int:
-    """The threshold as a number of baskets."""
-    if isinstance(min_support, RelativeSupport):
-        min_support = max(min_support.at_least, -(-baskets.count // min_support.one_in))
+def checked_support(min_support: int) -> int:
+    """The threshold, unless it is one that even sets occurring nowhere would reach."""
     if min_support < 1:
         raise ValueError(f"the minimum support must be at least 1, not {min_support}")
     return min_support
 
 
+def absolute_support(min_support: int | RelativeSupport, baskets: Baskets) -> int:
+    """The threshold as a number of baskets."""
+    return checked_support(min_support.of(baskets.count) if isinstance(min_support, RelativeSupport) else min_support)
+
+
 def as_threshold(min_support: Support, baskets: Baskets) -> Column:
     """The threshold as a column."""
     return min_support if isinstance(min_support, Column) else F.lit(absolute_support(min_support, baskets))

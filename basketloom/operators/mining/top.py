@@ -25,7 +25,7 @@ def _supports(tails: DataFrame) -> DataFrame:
 
 def _pair_tails(entries: DataFrame) -> DataFrame:
     """Cut baskets, which the caller has bounded to a few items each, after every pair."""
-    return project(project(uncut(as_arrays(entries), "items")))
+    return project(project(uncut(as_arrays(entries))))
 
 
 def _best_pairs(baskets: Baskets, k: int) -> DataFrame:

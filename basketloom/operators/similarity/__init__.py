@@ -1,6 +1,7 @@
 """Jaccard similarity between sets: audiences, baskets and the words of a text.
 
-Every join here has the same steps. Equal sets are folded into one (``twins``), candidate pairs come
-from an exact filter (``prefix_filter``) or from MinHash bands (``minhash``), and each candidate's
-overlap is counted exactly (``baskets`` for sets of any size, ``texts`` for sets that fit in a row).
+The exact join folds equal sets into one (``twins``) and takes its candidates from a filter that
+misses nothing (``prefix_filter``). The approximate joins take theirs from MinHash bands
+(``minhash``) and hand crowded buckets to the exact join. Either way each candidate's overlap is
+counted exactly, in ``baskets`` for sets of any size and in ``texts`` for sets that fit in a row.
 """

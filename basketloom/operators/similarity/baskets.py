@@ -1,4 +1,7 @@
-"""Similar baskets. Sets stay spread over rows throughout, so they may be of any size."""
+"""Similar baskets. Sets stay spread over rows throughout, so they may be of any size.
+
+The joins return ``owner_a, owner_b, size_a, size_b, n_common, jaccard``, an owner being a basket.
+"""
 
 from __future__ import annotations
 
@@ -7,42 +10,69 @@ from pyspark.sql import functions as F
 
 from basketloom.operators.baskets import Baskets
 from basketloom.operators.mining.pairs import both_directions, frequent_pairs
-from basketloom.operators.similarity.jaccard import keep_similar
-from basketloom.operators.similarity.minhash import CROWDED_BUCKET, Banding, band_buckets, banded_candidates, signatures
-from basketloom.operators.similarity.prefix_filter import candidates_within
-from basketloom.operators.similarity.twins import fold_baskets, unfold_within
+from basketloom.operators.similarity import prefix_filter
+from basketloom.operators.similarity.jaccard import keep_similar, lesser_owner_first
+from basketloom.operators.similarity.minhash import CROWDED_BUCKET, Banding, banded_candidates, signatures
+from basketloom.operators.similarity.twins import DistinctSets, fold, self_links, unfold
+from basketloom.plans.materialize import materialize
 from basketloom.plans.ranking import top_per_group
-from basketloom.plans.skew import lookup
+from basketloom.plans.skew import group_sizes, lookup
 
 
 def _verify(candidates: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
-    """Count each candidate's overlap by looking the items of its smaller set up in the larger."""
-    probes = lookup(candidates.distinct(), members.selectExpr("set_id AS set_a", "item"), ["set_a"])
+    """Count each candidate's overlap by looking the items of its first set up in the second."""
+    probes = lookup(candidates, members.selectExpr("set_id AS set_a", "item"), ["set_a"])
     shared = lookup(probes, members.selectExpr("set_id AS set_b", "item"), ["set_b", "item"], "left_semi")
-    overlaps = shared.groupBy("set_a", "set_b", "size_a", "size_b").agg(F.count("*").alias("n_common"))
-    return keep_similar(overlaps, threshold)
+    return keep_similar(group_sizes(shared, ["set_a", "set_b", "size_a", "size_b"], "n_common"), threshold)
+
 
+def similar_sets(folded: DistinctSets, threshold: float) -> DataFrame:
+    """Every pair ``set_a, set_b`` of different sets that reaches the threshold."""
+    shared = prefix_filter.shared_members(folded.members)
+    prefixes = prefix_filter.set_prefixes(shared, threshold, folded.largest)
+    return _verify(prefix_filter.candidates_within(prefixes, threshold), shared, threshold)
 
-def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
-    """Every pair of different sets in ``set_id, size, item`` rows that reaches the threshold."""
-    return _verify(candidates_within(members, threshold), members, threshold)
 
+def similar_baskets(baskets: Baskets, threshold: float, larger_than: int = 0) -> DataFrame:
+    """Every pair of baskets with more than ``larger_than`` items whose ``jaccard`` reaches the threshold."""
+    folded = fold(baskets, larger_than)
+    links = similar_sets(folded, threshold).unionByName(self_links(folded.sets.where("n_owners > 1")))
+    return lesser_owner_first(unfold(links, folded, folded).where("NOT are_twins OR owner_a < owner_b"))
 
-def similar_baskets(baskets: Baskets, threshold: float) -> DataFrame:
-    """Every pair of baskets ``owner_a`` < ``owner_b`` with a ``jaccard`` of at least the threshold."""
-    owners, members = fold_baskets(baskets)
-    return unfold_within(similar_sets(members, threshold), owners)
+
+def similar_across(baskets_a: Baskets, baskets_b: Baskets, threshold: float) -> DataFrame:
+    """As ``similar_baskets``, for pairs with one basket from each of two collections."""
+    a, b = fold(baskets_a), fold(baskets_b)
+    shared = prefix_filter.shared_members(materialize(a.members.union(b.members).distinct()))
+    prefixes = prefix_filter.set_prefixes(shared, threshold, max(a.largest, b.largest))
+    prefixes_a, prefixes_b = (lookup(prefixes, side.sets, ["set_id"], "left_semi") for side in (a, b))
+    candidates = prefix_filter.candidates_across(prefixes_a, prefixes_b, threshold).where("set_a != set_b")
+    in_both = a.sets.join(b.sets, "set_id", "left_semi")
+    pairs = unfold(_verify(candidates, shared, threshold).unionByName(self_links(in_both)), a, b)
+    return pairs.select("owner_a", "owner_b", "size_a", "size_b", "n_common", "jaccard")
 
 
 def probably_similar_baskets(
-    baskets: Baskets, threshold: float, banding: Banding | None = None, crowded_bucket: int = CROWDED_BUCKET
+    baskets: Baskets,
+    threshold: float,
+    larger_than: int = 0,
+    banding: Banding | None = None,
+    crowded_bucket: int = CROWDED_BUCKET,
 ) -> DataFrame:
     """As ``similar_baskets``, from MinHash bands: a few pairs may be missed, but none is wrong."""
     banding = banding or Banding.for_threshold(threshold)
-    owners, members = fold_baskets(baskets)
-    buckets = band_buckets(signatures(members, "set_id", banding.n_hashes, banding.seed), banding)
-    candidates = banded_candidates(buckets, members, threshold, crowded_bucket)
-    return unfold_within(_verify(candidates, members, threshold), owners)
+    signed = signatures(baskets.entries, "basket", banding.n_hashes, banding.seed).where(F.col("size") > larger_than)
+    bucketed = materialize(signed.select(F.expr("basket AS owner"), "size", banding.buckets_of_signature("signature")))
+    candidates, crowd = banded_candidates(bucketed, threshold, crowded_bucket)
+
+    # Outside the crowds copies are too few to be worth folding, so each basket is its own set.
+    as_sets = candidates.withColumnsRenamed({"owner_a": "set_a", "owner_b": "set_b"})
+    links = _verify(as_sets, baskets.entries.withColumnRenamed("basket", "set_id"), threshold)
+    pairs = lesser_owner_first(links.withColumnsRenamed({"set_a": "owner_a", "set_b": "owner_b"}))
+    if crowd is None:
+        return pairs
+    crowded = materialize(lookup(baskets.entries, crowd.toDF("basket"), ["basket"], "left_semi"))
+    return pairs.unionByName(similar_baskets(Baskets(crowded), threshold))
 
 
 def nearest_items(baskets: Baskets, k: int = 5, min_common: int = 2) -> DataFrame:

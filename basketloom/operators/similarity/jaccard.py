@@ -20,3 +20,15 @@ def keep_similar(pairs: DataFrame, threshold: float) -> DataFrame:
     """Filter rows with ``n_common, size_a, size_b`` by the threshold and add their ``jaccard``."""
     similar = pairs.where(reaches("n_common", "size_a", "size_b", threshold))
     return similar.withColumn("jaccard", F.expr("n_common / (size_a + size_b - n_common)"))
+
+
+def lesser_owner_first(pairs: DataFrame) -> DataFrame:
+    """Turn similar pairs so that ``owner_a`` < ``owner_b``, keeping each size with its owner."""
+    return pairs.selectExpr(
+        "least(owner_a, owner_b) AS owner_a",
+        "greatest(owner_a, owner_b) AS owner_b",
+        "IF(owner_a < owner_b, size_a, size_b) AS size_a",
+        "IF(owner_a < owner_b, size_b, size_a) AS size_b",
+        "n_common",
+        "jaccard",
+    )

@@ -3,117 +3,162 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.operators.similarity.jaccard import reaches
-from basketloom.operators.similarity.prefix_filter import candidates_within
 from basketloom.plans.materialize import materialize, materialize_measuring
-from basketloom.plans.skew import array_pairs, lookup, with_group_size
-from basketloom.plans.tasks import map_batches
+from basketloom.plans.skew import array_pairs, group_sizes, lookup
 
-# The sets in a fuller bucket are not paired up; the exact prefix filter takes them over.
+# The sets in a fuller bucket are not paired up; the exact join takes them over.
 CROWDED_BUCKET = 64
 
-_HASHES_PER_STEP = 16
+# The chance of finding a pair that is exactly at the threshold. More similar pairs fare better.
+RECALL = 0.995
+
+# About how similar two unrelated texts are, through the common words that nearly all texts share.
+_UNRELATED_TEXTS = 0.15
+
+
+def signatures(members: DataFrame, key: str, n_hashes: int = 128, seed: int = 0) -> DataFrame:
+    """The ``size`` and ``signature`` of each key's distinct ``item`` rows.
+
+    Value ``i`` is the least ``xxhash64(xxhash64(seed, item), i)``. Minima combine before the
+    shuffle, so a set may be of any size.
+    """
+    minima = ", ".join(f"min(xxhash64(hashed, {index}))" for index in range(n_hashes))
+    return (
+        members.select(key, F.xxhash64(F.lit(seed), "item").alias("hashed"))
+        .groupBy(key)
+        .agg(F.count("*").alias("size"), F.expr(f"array({minima})").alias("signature"))
+    )
 
 
 @dataclass(frozen=True)
 class Banding:
-    """Two sets become candidates if their signatures agree in all ``rows`` of one of the ``bands``."""
+    """Two sets share a bucket if their signatures agree in all ``rows`` of one of the ``bands``.
+
+    Longer bands let fewer dissimilar pairs through, but more of them are needed for the same recall.
+    """
 
     bands: int
     rows: int
     seed: int = 0
 
     @classmethod
-    def for_threshold(cls, threshold: float, recall: float = 0.995) -> Banding:
-        """A banding that finds a pair exactly at the threshold with probability ``recall``.
+    def for_threshold(cls, threshold: float, recall: float = RECALL, max_rows: int = 8, max_bands: int = 64) -> Banding:
+        """The banding with the longest bands, within both limits if possible, that reaches the recall."""
+
+        def with_rows(rows: int) -> Banding:
+            miss = 1 - threshold**rows
+            return cls(math.ceil(math.log(1 - recall, miss)) if 0 < miss < 1 else 1, rows)
+
+        chosen = with_rows(1)
+        while chosen.rows < max_rows and (longer := with_rows(chosen.rows + 1)).bands <= max_bands:
+            chosen = longer
+        return chosen
+
+    @classmethod
+    def for_texts(cls, threshold: float, n_texts: int) -> Banding:
+        """A banding under which a text meets about as few unrelated ones in any size of collection.
 
-        Longer bands let fewer dissimilar pairs through, but more of them are needed. This takes
-        the longest, up to 8 rows, that such a pair still matches about one time in twelve.
+        With bands of a fixed length, chance meetings would grow with the square of the texts.
         """
-        rows = max((rows for rows in range(1, 9) if threshold**rows >= 0.08), default=1)
-        miss = 1 - threshold**rows
-        return cls(math.ceil(math.log(1 - recall, miss)) if 0 < miss < 1 else 1, rows)
+        rows = round(math.log(max(n_texts, 1), 1 / _UNRELATED_TEXTS))
+        return cls.for_threshold(threshold, max_rows=rows, max_bands=128)
 
     @property
     def n_hashes(self) -> int:
         """The length of the signatures that this banding needs."""
         return self.bands * self.rows
 
+    def buckets_of_signature(self, signature: str) -> Column:
+        """The array ``buckets``, one for each band, from a column made by ``signatures``."""
+        bucket = f"xxhash64(band, slice({signature}, band * {self.rows} + 1, {self.rows}))"
+        return F.expr(f"transform(sequence(0, {self.bands - 1}), band -> {bucket}) AS buckets")
 
-def signatures(members: DataFrame, key: str, n_hashes: int = 128, seed: int = 0) -> DataFrame:
-    """The ``size`` and ``signature`` of each key's distinct ``item`` rows.
+    def buckets_of_array(self, items: str) -> Column:
+        """The array ``buckets`` straight from a non-empty array of items, without a shuffle.
 
-    Value ``i`` is the least ``xxhash64(xxhash64(seed, item), i)``. Minima combine before the
-    shuffle, so a set may be of any size.
+        These come from other hash functions than those of ``signatures``, so the two cannot be mixed.
+        """
+        shape = (self.bands, self.rows, 2)
+        permutations = np.random.RandomState(self.seed).randint(1 << 32, size=shape, dtype=np.uint32)
+
+        @F.arrow_udf("array<bigint>")
+        def buckets(hashes: pa.Array) -> pa.Array:
+            values, lengths = hashes.flatten().to_numpy().view(np.uint32), hashes.value_lengths().to_numpy()
+            starts = np.cumsum(lengths) - lengths
+            keys = np.empty((len(permutations), len(hashes)), dtype=np.int64)
+            for band, rows in enumerate(permutations):
+                keys[band] = band << 32
+                for mask, factor in rows:
+                    # A mask and an odd factor each permute the 32-bit numbers.
+                    least = np.minimum.reduceat((values ^ mask) * (factor | 1), starts)
+                    keys[band] = (keys[band] ^ least) * 0x5851F42D4C957F2D
+            offsets = np.arange(len(hashes) + 1, dtype=np.int32) * len(permutations)
+            return pa.ListArray.from_arrays(offsets, keys.T.ravel())
+
+        return buckets(F.expr(f"transform({items}, item -> hash(item))")).alias("buckets")
+
+
+class Candidates(NamedTuple):
+    """What the buckets suggest.
+
+    Attributes:
+        pairs: Distinct ``owner_a, owner_b, size_a, size_b`` that share a bucket, the smaller first.
+        crowd: Each ``owner`` in some crowded bucket, or None if there is none. Pairs within the
+            crowd are not in ``pairs``; the caller finds them with the exact join.
     """
-    minima = ", ".join(f"min(xxhash64(hashed, {index}))" for index in range(n_hashes))
-    return (
-        members.select(key, F.xxhash64(F.lit(seed), "item").alias("hashed"))
-        .groupBy(key)
-        .agg(F.count("*").alias("size"), F.expr(f"array({minima})").alias("signature"))
-    )
 
+    pairs: DataFrame
+    crowd: DataFrame | None
 
-def array_signatures(sets: DataFrame, n_hashes: int, seed: int = 0) -> DataFrame:
-    """``set_id, size, signature`` for rows with a non-empty array ``items``, without a shuffle.
 
-    These signatures use other hash functions than ``signatures`` and cannot be mixed with them.
+def bucket_rows(bucketed: DataFrame) -> DataFrame:
+    """One ``owner, size, bucket`` row for each element of ``buckets``."""
+    return bucketed.selectExpr("owner", "size", "explode(buckets) AS bucket")
+
+
+def bucket_sizes(rows: DataFrame, crowded_bucket: int) -> tuple[DataFrame, bool]:
+    """A written table of the buckets with ``n_sets`` > 1, and whether the crowded ones need the exact join.
+
+    They do not if all of them together make fewer pairs than a hundred buckets that are just full.
     """
-    hashed = sets.selectExpr("set_id", "size", "transform(items, item -> hash(item)) AS hashes")
-    return map_batches(hashed, _sign, "set_id binary, size bigint, signature array<int>", n_hashes=n_hashes, seed=seed)
-
-
-def _sign(batches: Iterable[pa.RecordBatch], n_hashes: int, seed: int) -> Iterator[pa.RecordBatch]:
-    masks, factors = np.random.RandomState(seed).randint(1 << 32, size=(2, n_hashes, 1), dtype=np.uint32)
-    for batch in batches:
-        values = pc.list_flatten(batch["hashes"]).to_numpy().view(np.uint32)
-        lengths = pc.list_value_length(batch["hashes"]).to_numpy()
-        starts = np.cumsum(lengths) - lengths
-        minima = np.empty((n_hashes, batch.num_rows), dtype=np.uint32)
-        for first in range(0, n_hashes, _HASHES_PER_STEP):
-            step = slice(first, first + _HASHES_PER_STEP)
-            # A mask and an odd factor each permute the 32-bit numbers.
-            minima[step] = np.minimum.reduceat((values ^ masks[step]) * (factors[step] | 1), starts, axis=1)
-        offsets = np.arange(batch.num_rows + 1, dtype=np.int32) * n_hashes
-        signature = pa.ListArray.from_arrays(offsets, minima.T.ravel().view(np.int32))
-        yield batch.drop_columns(["hashes"]).append_column("signature", signature)
-
-
-def band_buckets(signed: DataFrame, banding: Banding) -> DataFrame:
-    """One ``set_id, size, bucket`` row for each band of each signature."""
-    return signed.selectExpr("*", f"explode(sequence(0, {banding.bands - 1})) AS band").selectExpr(
-        "set_id", "size", f"xxhash64(band, slice(signature, band * {banding.rows} + 1, {banding.rows})) AS bucket"
+    n_sets = F.col("n_sets").cast("double")
+    sizes, measured = materialize_measuring(
+        group_sizes(rows, ["bucket"], "n_sets").where("n_sets > 1"),
+        work=F.zeroifnull(F.sum(F.when(n_sets > crowded_bucket, n_sets * n_sets))),
     )
+    return sizes, measured["work"] > 100 * crowded_bucket**2
 
 
-def banded_candidates(
-    buckets: DataFrame, members: DataFrame, threshold: float, crowded_bucket: int = CROWDED_BUCKET
-) -> DataFrame:
-    """``set_a, set_b, size_a, size_b`` for sets that share a bucket, the smaller first; with repeats.
+def banded_candidates(bucketed: DataFrame, threshold: float, crowded_bucket: int = CROWDED_BUCKET) -> Candidates:
+    """Match up a written table of ``owner, size, buckets``, in which rows may be repeated.
 
-    A hot item fills buckets with sets that have little else in common. The sets of such buckets
-    are compared by the prefix filter instead, using their ``members``, so no similar pair is lost.
+    Copies crowd a bucket, and so does a hot item, with sets that have little else in common.
     """
-    crowded = F.col("n_sets") > crowded_bucket
-    shared, measured = materialize_measuring(
-        with_group_size(materialize(buckets), ["bucket"], "n_sets").where("n_sets > 1"), n_crowded=F.count_if(crowded)
-    )
-    gathered = shared.where(~crowded).groupBy("bucket").agg(F.expr("sort_array(collect_list((size, set_id))) AS items"))
-    candidates = (
-        array_pairs(gathered, "items")
-        .selectExpr("first.set_id AS set_a", "second.set_id AS set_b", "first.size AS size_a", "second.size AS size_b")
+    rows, is_crowded = bucket_rows(bucketed), F.col("n_sets") > crowded_bucket
+    sizes, has_crowd = bucket_sizes(rows, crowded_bucket)
+    shared = lookup(rows, sizes, ["bucket"])
+    if has_crowd:
+        shared = materialize(shared)
+        crowd = materialize(shared.where(is_crowded).select("owner").distinct())
+        roomy = lookup(shared.where(~is_crowded), crowd.selectExpr("owner", "true AS in_crowd"), ["owner"], "left")
+    else:
+        crowd, roomy = None, shared.selectExpr("*", "false AS in_crowd")
+
+    gathered = roomy.groupBy("bucket").agg(F.expr("sort_array(collect_set((size, owner, in_crowd))) AS sets"))
+    pairs = (
+        array_pairs(gathered, "sets")
+        .where("(first.in_crowd AND second.in_crowd) IS NOT TRUE")
+        .select("first.owner", "second.owner", "first.size", "second.size")
+        .toDF("owner_a", "owner_b", "size_a", "size_b")
         .where(reaches("size_a", "size_a", "size_b", threshold))
     )
-    if not measured["n_crowded"]:
-        return candidates
-    in_crowds = lookup(members, shared.where(crowded).select("set_id").distinct(), ["set_id"], "left_semi")
-    return candidates.unionByName(candidates_within(materialize(in_crowds), threshold))
+    return Candidates(pairs.distinct(), crowd)

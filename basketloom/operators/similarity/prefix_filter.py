@@ -12,55 +12,51 @@ from pyspark.sql import functions as F
 
 from basketloom.operators.similarity.jaccard import reaches
 from basketloom.plans.materialize import materialize
-from basketloom.plans.skew import lookup, tiled_join, with_group_size
+from basketloom.plans.skew import group_sizes, lookup, tiled_join
+
+# The items of a larger set are never brought together to be sorted.
+LARGE_SET = 100_000
 
 # Items are ordered by tier: 8 steps for each doubling of their frequency, each split 64 ways by hash.
 _TIER = "floor(8 * log2(frequency)) * 64 + pmod(xxhash64(item), 64) AS tier"
 
 
-def _prefixes(members: DataFrame, threshold: float) -> DataFrame:
-    """Each set's early shared items; ``remaining`` counts its items in their tier or a later one."""
-    tiered = materialize(
-        with_group_size(members, ["item"], "frequency").where("frequency > 1").selectExpr("set_id", "size", "item", _TIER)
-    )
-    # The window runs over a set's tiers, some thousands at most, and not over its items.
-    remaining = F.sum("count").over(Window.partitionBy("set_id").orderBy(F.desc("tier")))
-    early = (
-        tiered.groupBy("set_id", "size", "tier")
-        .count()
-        .withColumn("remaining", remaining)
-        .where(reaches("remaining", "remaining", "size", threshold))
-    )
-    return materialize(lookup(tiered, early.select("set_id", "tier", "remaining"), ["set_id", "tier"]))
+def shared_members(members: DataFrame) -> DataFrame:
+    """A written table of the ``set_id, size, item`` rows whose item is in several sets, with its ``tier``."""
+    tiers = group_sizes(members, ["item"], "frequency").where("frequency > 1").selectExpr("item", _TIER)
+    return materialize(lookup(members, tiers, ["item"]))
+
+
+def set_prefixes(shared: DataFrame, threshold: float, largest: int) -> DataFrame:
+    """A written table of each set's early items; ``remaining`` counts those in their tier or a later one."""
+    from_the_end = Window.partitionBy("set_id").orderBy(F.desc("tier"))
+    is_large = F.col("size") > LARGE_SET
+    counted = shared.where(~is_large).withColumn("remaining", F.count("*").over(from_the_end))
+    if largest > LARGE_SET:
+        # Here the window runs over a set's tiers, some thousands at most, and not over its items.
+        large, by_tier = shared.where(is_large), ["set_id", "tier"]
+        tiers = group_sizes(large, by_tier, "n").select(*by_tier, F.sum("n").over(from_the_end).alias("remaining"))
+        counted = counted.unionByName(lookup(large, tiers, by_tier))
+    return materialize(counted.where(reaches("remaining", "remaining", "size", threshold)))
 
 
-def _match(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
+def candidates_across(prefixes_a: DataFrame, prefixes_b: DataFrame, threshold: float) -> DataFrame:
+    """The distinct ``set_a, set_b, size_a, size_b`` of possibly similar sets."""
+
     def side(prefixes: DataFrame, name: str) -> DataFrame:
         return prefixes.selectExpr("item", f"set_id AS set_{name}", f"size AS size_{name}", f"remaining AS left_{name}")
 
     return (
-        tiled_join(side(left, "a"), side(right, "b"), ["item"])
+        tiled_join(side(prefixes_a, "a"), side(prefixes_b, "b"), ["item"])
         .where(reaches("least(left_a, left_b)", "size_a", "size_b", threshold))
         .select("set_a", "set_b", "size_a", "size_b")
+        .distinct()
     )
 
 
-def candidates_within(members: DataFrame, threshold: float) -> DataFrame:
-    """``set_a, set_b, size_a, size_b`` for possibly similar sets, the smaller first; with repeats.
-
-    ``members`` has a row ``set_id, size, item`` for every item of every set.
-    """
-    prefixes = _prefixes(members, threshold)
+def candidates_within(prefixes: DataFrame, threshold: float) -> DataFrame:
+    """As ``candidates_across``, for the different sets of one collection. The smaller one comes first."""
     # Against a partner at least as large, a set must match even earlier.
     as_smaller = prefixes.where(reaches("remaining", "size", "size", threshold))
-    return _match(as_smaller, prefixes, threshold).where("size_a < size_b OR (size_a = size_b AND set_a < set_b)")
-
-
-def candidates_across(members_a: DataFrame, members_b: DataFrame, threshold: float) -> DataFrame:
-    """As ``candidates_within``, for different sets from two collections."""
-    prefixes = _prefixes(materialize(members_a.unionByName(members_b).distinct()), threshold)
-    left, right = (
-        lookup(prefixes, members.select("set_id").distinct(), ["set_id"], "left_semi")
-        for members in (members_a, members_b)
-    )
-    return _match(left, right, threshold).where("set_a != set_b")
+    candidates = candidates_across(as_smaller, prefixes, threshold)
+    return candidates.where("size_a < size_b OR (size_a = size_b AND set_a < set_b)")

@@ -1,68 +1,82 @@
-"""Near-copies among texts, by the Jaccard similarity of their whole sets of words."""
+"""Near-copies among texts, by the Jaccard similarity of their whole sets of words.
+
+Indexing needs no shuffle. Afterwards only buckets move, and the words of texts that became candidates.
+"""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.functions.evaluation import once
 from basketloom.functions.text import word_set
-from basketloom.operators.similarity.jaccard import keep_similar, reaches
+from basketloom.operators.baskets import Baskets
+from basketloom.operators.similarity.baskets import similar_across, similar_baskets
+from basketloom.operators.similarity.jaccard import keep_similar, lesser_owner_first, reaches
 from basketloom.operators.similarity.minhash import (
     CROWDED_BUCKET,
     Banding,
-    array_signatures,
-    band_buckets,
     banded_candidates,
+    bucket_rows,
+    bucket_sizes,
 )
-from basketloom.operators.similarity.prefix_filter import candidates_across
-from basketloom.operators.similarity.twins import unfold_across, unfold_within
-from basketloom.plans.materialize import materialize, materialize_measuring
-from basketloom.plans.skew import lookup
+from basketloom.plans.materialize import materialize
+from basketloom.plans.skew import lookup, restrict
+
+_RESULT = ("owner_a", "owner_b", "jaccard")
 
 
 @dataclass(frozen=True)
 class TextIndex:
     """The texts with ``more_than`` so many distinct words, ready to be compared.
 
-    ``owners`` has ``owner, set_id, size``, ``sets`` has ``set_id, size, items`` once per distinct
-    set of words, and ``buckets`` has ``set_id, size, bucket``.
+    ``rows`` has ``owner, size, words, buckets`` for each text, and repeats what the input repeats.
+    It is read several times, so store it or call ``materialized`` first.
     """
 
-    owners: DataFrame
-    sets: DataFrame
-    buckets: DataFrame
+    rows: DataFrame
     threshold: float
     more_than: int
     banding: Banding
 
+    def materialized(self) -> TextIndex:
+        """The index with its rows written to scratch space."""
+        return replace(self, rows=materialize(self.rows))
+
+    def words_of(self, owners: DataFrame) -> DataFrame:
+        """A written table of ``owner, words``, once for each of the given owners."""
+        return materialize(restrict(self.rows, owners).select("owner", "words").distinct())
+
+    def baskets_of(self, owners: DataFrame) -> Baskets:
+        """The given owners' sets of words."""
+        return Baskets(self.words_of(owners).selectExpr("owner AS basket", "explode(split(words, ' ')) AS item"))
+
 
 def index_texts(
-    rows: DataFrame, owner: str, threshold: float = 0.8, more_than: int = 10, banding: Banding | None = None
+    rows: DataFrame, owner: Column | str, threshold: float = 0.8, more_than: int = 10, banding: Banding | None = None
 ) -> TextIndex:
-    """Index column ``text`` by the id in column ``owner``. Repeated rows count once."""
-    banding = banding or Banding.for_threshold(threshold)
-    words = materialize(
-        rows.select(F.col(owner).alias("owner"), once(word_set("text")).alias("items"))
-        .selectExpr("owner", "unhex(md5(concat_ws(' ', items))) AS set_id", "bigint(size(items)) AS size", "items")
-        .where(F.col("size") > more_than)
+    """Index column ``text`` by the id ``owner``. Rows with the same id must have the same text."""
+    banding = banding or Banding.for_texts(threshold, rows.count())
+    sets = rows.select(owner, once(word_set("text"))).toDF("owner", "items").where(F.size("items") > more_than)
+    indexed = sets.select(
+        "owner",
+        F.size("items").cast("long").alias("size"),
+        F.array_join("items", " ").alias("words"),
+        banding.buckets_of_array("items"),
     )
-    sets = materialize(words.drop("owner").distinct())
-    buckets = band_buckets(array_signatures(sets, banding.n_hashes, banding.seed), banding)
-    return TextIndex(words.drop("items").distinct(), sets, buckets, threshold, more_than, banding)
+    return TextIndex(indexed, threshold, more_than, banding)
 
 
-def _members(sets: DataFrame) -> DataFrame:
-    return sets.selectExpr("set_id", "size", "explode(items) AS item")
+def _named(rows: DataFrame, side: str) -> DataFrame:
+    return rows.withColumnsRenamed({name: f"{name}_{side}" for name in ("owner", "size", "words")})
 
 
-def _verify(candidates: DataFrame, a: TextIndex, b: TextIndex) -> DataFrame:
-    pairs = lookup(candidates.distinct(), a.sets.selectExpr("set_id AS set_a", "items AS items_a"), ["set_a"])
-    pairs = lookup(pairs, b.sets.selectExpr("set_id AS set_b", "items AS items_b"), ["set_b"])
-    overlaps = pairs.selectExpr(*candidates.columns, "bigint(size(array_intersect(items_a, items_b))) AS n_common")
-    return keep_similar(overlaps, b.threshold)
+def _verify(candidates: DataFrame, words_a: DataFrame, words_b: DataFrame, threshold: float) -> DataFrame:
+    pairs = lookup(lookup(candidates, _named(words_a, "a"), ["owner_a"]), _named(words_b, "b"), ["owner_b"])
+    n_common = F.expr("bigint(size(array_intersect(split(words_a, ' '), split(words_b, ' '))))")
+    return keep_similar(pairs.withColumn("n_common", once(n_common)), threshold)
 
 
 def near_copies(index: TextIndex, crowded_bucket: int = CROWDED_BUCKET) -> DataFrame:
@@ -70,31 +84,38 @@ def near_copies(index: TextIndex, crowded_bucket: int = CROWDED_BUCKET) -> DataF
 
     Texts with equal sets of words are never missed.
     """
-    candidates = banded_candidates(index.buckets, _members(index.sets), index.threshold, crowded_bucket)
-    return unfold_within(_verify(candidates, index, index), index.owners).select("owner_a", "owner_b", "jaccard")
-
-
-def look_up_texts(rows: DataFrame, owner: str, index: TextIndex, crowded_bucket: int = CROWDED_BUCKET) -> DataFrame:
+    candidates, crowd = banded_candidates(index.rows, index.threshold, crowded_bucket)
+    candidates = materialize(candidates)
+    words = index.words_of(candidates.selectExpr("explode(array(owner_a, owner_b)) AS owner"))
+    pairs = lesser_owner_first(_verify(candidates, words, words, index.threshold))
+    if crowd is not None:
+        pairs = pairs.unionByName(similar_baskets(index.baskets_of(crowd), index.threshold))
+    return pairs.select(*_RESULT)
+
+
+def look_up_texts(
+    rows: DataFrame, owner: Column | str, index: TextIndex, crowded_bucket: int = CROWDED_BUCKET
+) -> DataFrame:
     """Nearly all pairs of a new text, ``owner_a``, and a similar indexed one, ``owner_b``."""
-    new = index_texts(rows, owner, index.threshold, index.more_than, index.banding)
-    asked = materialize(new.buckets)
-    hit = materialize(lookup(index.buckets, asked.select("bucket").distinct(), ["bucket"], "left_semi"))
-    crowded = F.col("count") > crowded_bucket
-    crowds, measured = materialize_measuring(hit.groupBy("bucket").count().where(crowded), n=F.count("*"))
-
-    def side(sets: DataFrame, name: str, key: str) -> DataFrame:
-        return sets.selectExpr(f"{key} AS key", f"set_id AS set_{name}", f"size AS size_{name}")
-
-    def in_crowds(sets: DataFrame, buckets: DataFrame) -> DataFrame:
-        set_ids = lookup(buckets, crowds, ["bucket"], "left_semi").select("set_id").distinct()
-        return materialize(sets.join(set_ids, "set_id", "left_semi"))
-
-    roomy = lookup(hit, crowds, ["bucket"], "left_anti")
-    candidates = lookup(side(asked, "a", "bucket"), side(roomy, "b", "bucket"), ["key"]).drop("key")
-    if measured["n"]:
-        sets_a, sets_b = in_crowds(new.sets, asked), in_crowds(index.sets, hit)
-        equal = side(sets_a, "a", "set_id").join(side(sets_b, "b", "set_id"), "key").drop("key")
-        different = candidates_across(_members(sets_a), _members(sets_b), index.threshold)
-        candidates = candidates.unionByName(equal).unionByName(different)
-    candidates = candidates.where(reaches("least(size_a, size_b)", "size_a", "size_b", index.threshold))
-    return unfold_across(_verify(candidates, new, index), new.owners, index.owners).select("owner_a", "owner_b", "jaccard")
+    new = index_texts(rows, owner, index.threshold, index.more_than, index.banding).materialized()
+    asked = bucket_rows(new.rows)
+    hit = materialize(restrict(bucket_rows(index.rows), asked.select("bucket")))
+    sizes, has_crowd = bucket_sizes(hit, crowded_bucket)
+    crowded = sizes.where(F.col("n_sets") > crowded_bucket)
+
+    roomy = lookup(hit, crowded, ["bucket"], "left_anti") if has_crowd else hit
+    candidates = materialize(
+        lookup(_named(asked, "a"), _named(roomy, "b"), ["bucket"])
+        .where(reaches("least(size_a, size_b)", "size_a", "size_b", index.threshold))
+        .drop("bucket")
+        .distinct()
+    )
+    words_a = new.rows.select("owner", "words").distinct()
+    words_b = index.words_of(candidates.selectExpr("owner_b AS owner"))
+    pairs = _verify(candidates, words_a, words_b, index.threshold).select(*_RESULT)
+    if not has_crowd:
+        return pairs
+
+    crowd_a, crowd_b = (lookup(side, crowded, ["bucket"], "left_semi").select("owner") for side in (asked, hit))
+    exact = similar_across(new.baskets_of(crowd_a), index.baskets_of(crowd_b), index.threshold)
+    return pairs.unionByName(exact.select(*_RESULT)).distinct()

@@ -1,83 +1,60 @@
 """Folding equal sets into one before a similarity join, and unfolding them afterwards.
 
-A set's ``set_id`` is a 128-bit hash of its content. An *owners* table lists each ``owner`` (a user,
-business or review) with the ``set_id`` and ``size`` of its set. However many owners share a set,
-it is compared with other sets only once.
+However many *owners* (users, businesses or reviews) have the same set, it is compared with other
+sets only once. A ``set_id`` is a 128-bit hash of the set's content, so it is the same in any table.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.functions.hashing import fast_bucket
 from basketloom.operators.baskets import Baskets
-from basketloom.plans.materialize import materialize
-from basketloom.plans.skew import TILE_SIDE, block_count, fan_out, lookup, with_group_size
+from basketloom.plans.materialize import materialize, materialize_measuring
+from basketloom.plans.skew import lookup, tiled_join
 
+_SET_ID = "unhex(md5(concat_ws(',', count(*), bit_xor(xxhash64(1, item)), bit_xor(xxhash64(2, item))))) AS set_id"
 
-def fold_baskets(baskets: Baskets) -> tuple[DataFrame, DataFrame]:
-    """The baskets as owners, and the ``set_id, size, item`` rows of their distinct sets."""
-    digest = "concat_ws(',', count(*), bit_xor(xxhash64(1, item)), bit_xor(xxhash64(2, item)))"
-    owners = materialize(
-        baskets.entries.groupBy(F.col("basket").alias("owner")).agg(
-            F.expr(f"unhex(md5({digest})) AS set_id"), F.count("*").alias("size")
-        )
-    )
-    chosen = owners.groupBy("set_id", "size").agg(F.min("owner").alias("basket"))
-    return owners, materialize(lookup(baskets.entries, chosen, ["basket"]).select("set_id", "size", "item"))
 
+@dataclass(frozen=True)
+class DistinctSets:
+    """Baskets without their copies.
 
-def _owner_blocks(owners: DataFrame, set_ids: DataFrame) -> DataFrame:
-    """The owners of the given sets, gathered into arrays of bounded length."""
-    sized = with_group_size(lookup(owners, set_ids.distinct(), ["set_id"], "left_semi"), ["set_id"], "n_owners")
-    block = fast_bucket(block_count("n_owners", TILE_SIDE), "owner")
-    return materialize(sized.groupBy("set_id", block.alias("block")).agg(F.collect_list("owner").alias("owners")))
+    Attributes:
+        owners: Each basket as ``owner, set_id, size``.
+        sets: Each distinct set as ``set_id, size, n_owners, first_owner``.
+        members: A row ``set_id, size, item`` for every item of every distinct set.
+        largest: The greatest size.
+    """
 
+    owners: DataFrame
+    sets: DataFrame
+    members: DataFrame
+    largest: int
 
-def _unfold(links: DataFrame, blocks_a: DataFrame, blocks_b: DataFrame) -> DataFrame:
-    def side(blocks: DataFrame, name: str) -> DataFrame:
-        return blocks.selectExpr(f"set_id AS set_{name}", f"block AS block_{name}", f"owners AS owners_{name}")
 
-    tiles = lookup(lookup(links, side(blocks_a, "a"), ["set_a"]), side(blocks_b, "b"), ["set_b"])
-    return (
-        fan_out(tiles, "set_a", "block_a", "set_b", "block_b")
-        .selectExpr("*", "explode(owners_a) AS owner_a")
-        .selectExpr(*links.columns, "owner_a", "explode(owners_b) AS owner_b")
+def fold(baskets: Baskets, larger_than: int = 0) -> DistinctSets:
+    """The distinct sets among the baskets with more than ``larger_than`` items."""
+    digests = baskets.entries.groupBy(F.expr("basket AS owner")).agg(F.expr(_SET_ID), F.count("*").alias("size"))
+    owners, measured = materialize_measuring(digests.where(F.col("size") > larger_than), largest=F.max("size"))
+    sets = materialize(
+        owners.groupBy("set_id", "size").agg(F.count("*").alias("n_owners"), F.min("owner").alias("first_owner"))
     )
+    members = lookup(baskets.entries, sets.withColumnRenamed("first_owner", "basket"), ["basket"])
+    return DistinctSets(owners, sets, members.select("set_id", "size", "item"), measured["largest"] or 0)
 
 
-def unfold_across(links: DataFrame, owners_a: DataFrame, owners_b: DataFrame) -> DataFrame:
-    """Repeat each ``set_a, set_b`` row for every ``owner_a`` and ``owner_b`` of two collections."""
-    links = materialize(links)
-    return _unfold(
-        links,
-        _owner_blocks(owners_a, links.selectExpr("set_a AS set_id")),
-        _owner_blocks(owners_b, links.selectExpr("set_b AS set_id")),
+def self_links(sets: DataFrame) -> DataFrame:
+    """Each set paired with itself, in the shape of a similarity join's result."""
+    return sets.selectExpr(
+        "set_id AS set_a", "set_id AS set_b", "size AS size_a", "size AS size_b", "size AS n_common", "1D AS jaccard"
     )
 
 
-def unfold_within(links: DataFrame, owners: DataFrame) -> DataFrame:
-    """The pairs ``owner_a`` < ``owner_b`` whose sets are linked or equal, with the links' measures."""
-    equal = (
-        owners.groupBy("set_id", "size")
-        .count()
-        .where("count > 1")
-        .selectExpr(
-            "set_id AS set_a", "set_id AS set_b", "size AS size_a", "size AS size_b", "size AS n_common", "1D AS jaccard"
-        )
-    )
-    links = materialize(links.unionByName(equal))
-    blocks = _owner_blocks(owners, links.selectExpr("explode(array(set_a, set_b)) AS set_id"))
-    return (
-        _unfold(links, blocks, blocks)
-        .where("set_a != set_b OR owner_a < owner_b")
-        .selectExpr(
-            "least(owner_a, owner_b) AS owner_a",
-            "greatest(owner_a, owner_b) AS owner_b",
-            "IF(owner_a < owner_b, size_a, size_b) AS size_a",
-            "IF(owner_a < owner_b, size_b, size_a) AS size_b",
-            "n_common",
-            "jaccard",
-        )
-    )
+def unfold(links: DataFrame, a: DistinctSets, b: DistinctSets) -> DataFrame:
+    """Replace each ``set_a, set_b`` row by one for every ``owner_a`` and ``owner_b`` of those sets."""
+    half = lookup(links, a.owners.selectExpr("set_id AS set_a", "owner AS owner_a"), ["set_a"])
+    pairs = tiled_join(half, b.owners.selectExpr("set_id AS set_b", "owner AS owner_b"), ["set_b"])
+    return pairs.selectExpr("*", "set_a = set_b AS are_twins").drop("set_a", "set_b")

@@ -2,19 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.functions.dates import year_text
 from basketloom.operators.categories import business_categories
-from basketloom.plans.materialize import materialize_counting, materialize_measuring
+from basketloom.plans.materialize import materialize_counting
 from basketloom.plans.skew import lookup, tiled_pairs
-from basketloom.plans.tasks import map_batches
 
 # Theta sketches keep 2 ** n hashes: standard errors of 0.8% for counts and 1.6% for audiences.
 COUNT_SKETCH_BITS = 14
@@ -22,13 +16,16 @@ AUDIENCE_SKETCH_BITS = 12
 
 _SKETCHES_PER_TILE = 32
 
+# The sketches of all input tasks are first merged in this many lanes, so that no task receives them all.
+_MERGE_LANE = "spark_partition_id() % 256 AS lane"
+
 
 def distinct_counts(reviews: DataFrame) -> DataFrame:
     """Exact rows and estimated distinct businesses, users and pairs, per year and for ``all``."""
     counted = {"n_businesses": ["business_id"], "n_users": ["user_id"], "n_pairs": ["user_id", "business_id"]}
     yearly = (
         reviews.dropna(subset=["user_id", "business_id"])
-        .groupBy(year_text("date").alias("year"))
+        .groupBy(year_text("date").alias("year"), F.expr(_MERGE_LANE))
         .agg(
             F.count("*").alias("n_reviews"),
             *[F.theta_sketch_agg(F.xxhash64(*ids), COUNT_SKETCH_BITS).alias(name) for name, ids in counted.items()],
@@ -47,34 +44,20 @@ def distinct_counts(reviews: DataFrame) -> DataFrame:
 def frequent_words(words: DataFrame, one_in: int = 1000) -> DataFrame:
     """The words that make up at least one in ``one_in`` rows, with ``n_estimate`` and ``n_total``.
 
-    Every task keeps a Misra-Gries summary of ``4 * one_in`` counters (Agarwal et al., "Mergeable
-    summaries", 2012). An estimate is never too high, and too low by less than a quarter of the
-    cut-off, so words a little below the cut-off are reported too.
+    Every task keeps a Misra-Gries summary (Anderson et al., "A high-performance algorithm for
+    identifying frequent items in data streams", 2017). An estimate is never too low, and too high
+    by less than a quarter of the cut-off, so words a little below the cut-off may be reported too.
     """
-    capacity = 4 * one_in
-    summaries = map_batches(words.select("word"), _summarize_words, "word string, n bigint", capacity=capacity)
-    merged, measured = materialize_measuring(
-        summaries.groupBy("word").agg(F.sum("n").alias("n_estimate")), total=F.zeroifnull(F.sum("n_estimate"))
+    # With n counters the error is at most 2.625 / n of all rows.
+    n_counters = 11 * one_in
+    lanes = words.groupBy(F.expr(_MERGE_LANE)).agg(
+        F.expr(f"approx_top_k_accumulate(word, {n_counters}) AS sketch"), F.count("*").alias("n")
+    )
+    merged = lanes.agg(F.expr(f"approx_top_k_combine(sketch, {n_counters}) AS sketch"), F.sum("n").alias("n_total"))
+    estimates = merged.where("n_total > 0").selectExpr(
+        f"inline(approx_top_k_estimate(sketch, {2 * one_in})) AS (word, n_estimate)", "n_total"
     )
-    total = F.lit(measured["total"]).cast("long")
-    reported = merged.where(F.col("word").isNotNull() & (F.col("n_estimate") >= total * 3 / capacity))
-    return reported.withColumn("n_total", total)
-
-
-def _summarize_words(batches: Iterable[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
-    """The task's counters, and a null word with the occurrences that they no longer account for."""
-    schema = pa.schema({"word": pa.string(), "n": pa.int64()})
-    counters, n_words = schema.empty_table(), 0
-    for batch in batches:
-        n_words += batch.num_rows
-        fresh = pa.table(pc.value_counts(batch["word"]).flatten(), schema=schema)
-        merged = pa.concat_tables([counters, fresh]).group_by("word", use_threads=False).aggregate([("n", "sum")])
-        counts = merged["n_sum"].to_numpy()
-        if len(counts) > capacity:
-            counts = counts - np.partition(counts, -capacity - 1)[-capacity - 1]
-        counters = pa.table([merged["word"], counts], schema=schema).filter(counts > 0)
-    yield from counters.to_batches()
-    yield pa.record_batch([[None], [n_words - int(counters["n"].to_numpy().sum())]], schema=schema)
+    return estimates.where(F.col("n_estimate") * one_in >= F.col("n_total"))
 
 
 def _estimated_jaccard(a: str, b: str) -> Column:

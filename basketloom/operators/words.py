@@ -60,9 +60,8 @@ def top_words_by_year(reviews: DataFrame, stopwords: DataFrame, k: int = 10) ->
     dated = reviews.withColumn("year", year_of("date")).where("year IS NOT NULL")
     counts = materialize(occurrences(dated, stopwords, ["year"]))
     totals = counts.groupBy("year").agg(F.sum("n_occurrences").alias("total"))
-    return most_frequent(counts, "year", k).join(totals, "year").withColumn(
-        "share", F.expr("n_occurrences / total")
-    ).drop("total")
+    ranked = most_frequent(counts, "year", k).join(totals, "year")
+    return ranked.withColumn("share", F.expr("n_occurrences / total")).drop("total")
 
 
 def top_words_by_category(reviews: DataFrame, businesses: DataFrame, stopwords: DataFrame, k: int = 10) -> DataFrame:
@@ -97,13 +96,12 @@ def keywords(reviews: DataFrame, stopwords: DataFrame, k: int = 10) -> DataFrame
         "score", F.col("n_occurrences") * F.ln(n_businesses / F.col("n_using"))
     )
     # Scores are compared at six decimals so that the last bits of a logarithm decide no tie.
-    ranked = top_per_group(scored, ["business_id"], [F.round("score", 6).desc(), "word"], k)
+    ranked = top_per_group(scored, ["business_id"], [F.rint(F.col("score") * 1e6).desc(), "word"], k)
     return ranked.select("business_id", "position", "word", "n_occurrences", "score")
 
 
 def word_baskets(reviews: DataFrame, stopwords: DataFrame) -> Baskets:
     """One basket per review, with its distinct words as items."""
     texts = reviews.select("review_id", "text").distinct()
-    split = texts.select(F.monotonically_increasing_id().alias("basket"), F.array_distinct(pieces("text")).alias("words"))
-    words = _kept(materialize(split).selectExpr("basket", "explode(words) AS word"), stopwords)
-    return Baskets(words.selectExpr("basket", "word AS item"))
+    words = tokens(texts, stopwords, ["review_id"], distinct=True)
+    return Baskets(materialize(words.selectExpr("review_id AS basket", "word AS item")))

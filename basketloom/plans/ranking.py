@@ -1,4 +1,4 @@
-"""Rankings that never sort a whole table, or a whole group, in one task."""
+"""Rankings that never sort a large table, or a large group, in one task."""
 
 from __future__ import annotations
 
@@ -10,7 +10,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketloom.plans.materialize import freeze_partitions
+from basketloom.plans.materialize import freeze_partitions, materialize_counting
+
+# A table counted to have no more rows than this is numbered by a single task.
+ONE_TASK_ROWS = 100_000
 
 # The lower 33 bits of this id count the rows of a partition from 0.
 _INDEX_IN_PARTITION = f"monotonically_increasing_id() % {1 << 33}"
@@ -64,7 +67,17 @@ def number_rows(rows: DataFrame, level: str | None = None) -> NumberedRows:
     return NumberedRows(frozen.select(*rows.columns, "partition_id", position.alias("position")), per_partition)
 
 
-def with_position(rows: DataFrame, order: Sequence[Column | str], level: str | None = None) -> DataFrame:
-    """Add each row's ``position`` in the given order, overall or within its ``level``."""
-    ordered = rows.orderBy(level, *order) if level else rows.orderBy(*order)
-    return number_rows(ordered, level).rows.drop("partition_id")
+def with_position(
+    rows: DataFrame, order: Sequence[Column | str], level: str | None = None, max_rows: int | None = None
+) -> DataFrame:
+    """Sort the rows and add each one's ``position``, overall or within its ``level``.
+
+    Pass ``max_rows`` if the rows are already materialized and known to be no more than that.
+    """
+    if max_rows is None:
+        rows, max_rows = materialize_counting(rows)
+    levels = [level] if level else []
+    if max_rows > ONE_TASK_ROWS:
+        return number_rows(rows.orderBy(*levels, *order), level).rows.drop("partition_id")
+    position = F.row_number().over(Window.partitionBy(*levels).orderBy(*order)).cast("long")
+    return rows.coalesce(1).withColumn("position", position).sortWithinPartitions(*levels, *order)

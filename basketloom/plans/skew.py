@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.functions.hashing import fast_bucket
+from basketloom.plans.materialize import materialize, materialize_counting
 
 # Rows per side of one tile, so a tile yields about a quarter of a million combinations.
 TILE_SIDE = 512
@@ -30,13 +31,28 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     no later step relies on the join's partitioning. A plain join on a table aggregated by the same
     key fails both conditions; the extra, derived join key restores them.
     """
-    route = F.hash(*keys).alias("_route")
-    return rows.select("*", route).join(table.select("*", route), [*keys, "_route"], how).drop("_route")
+    route = F.expr(f"hash({', '.join(keys)})")
+    routed_rows, routed_table = rows.withColumn("_route", route), table.withColumn("_route", route)
+    return routed_rows.join(routed_table, [*keys, "_route"], how).drop("_route")
+
+
+def restrict(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that match some row of ``wanted`` in all its columns.
+
+    The wanted values are written out first. Spark then knows their size before it plans the join,
+    and leaves ``rows`` unshuffled if they are few.
+    """
+    return lookup(rows, materialize(wanted.distinct()), wanted.columns, "left_semi")
+
+
+def group_sizes(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """The number of rows for each value of the keys."""
+    return rows.groupBy(*keys).agg(F.expr(f"count(*) AS {name}"))
 
 
 def with_group_size(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add the number of rows with the same keys. Unlike a window, this never gathers a group."""
-    return lookup(rows, rows.groupBy(*keys).agg(F.count("*").alias(name)), keys)
+    return lookup(rows, materialize(group_sizes(rows, keys, name)), keys)
 
 
 def block_count(size: Column | str, block_size: int) -> Column:
@@ -50,34 +66,27 @@ def each_block(n_blocks: Column) -> Column:
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_side: int = TILE_SIDE) -> DataFrame:
-    """An inner join for keys that may be frequent on both sides.
+    """An inner join for keys that may be frequent on both sides. ``right`` is read more than once.
 
-    Each side of a key is salted into blocks of about ``tile_side`` rows, and every combination of
-    two blocks is joined on its own. Rare keys have one block, so their rows are not copied.
+    A key with few rows on the right is a plain ``lookup``. For any other, each side is salted into
+    blocks of about ``tile_side`` rows, and every combination of two blocks is joined on its own.
     """
-    sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
-    grid = (
-        sides.groupBy(*keys)
-        .agg(
-            block_count(F.count_if("_is_left"), tile_side).alias("_height"),
-            block_count(F.count_if(~F.col("_is_left")), tile_side).alias("_width"),
-        )
-        .where("_height > 0 AND _width > 0")
+    hot, n_hot = materialize_counting(group_sizes(right, keys, "_n_right").where(f"_n_right > {tile_side}"))
+    if not n_hot:
+        return lookup(left, right, keys)
+
+    left = materialize(left)
+    grid = materialize(group_sizes(lookup(left, hot, keys), [*keys, "_n_right"], "_n_left"))
+    height, width = block_count("_n_left", tile_side), block_count("_n_right", tile_side)
+    by_tile = [*keys, "_row", "_column"]
+    left_tiles = lookup(left, grid, keys).select(
+        *left.columns, fast_bucket(height, *left.columns).alias("_row"), each_block(width).alias("_column")
     )
-
-    def place(rows: DataFrame, own: str, n_own: str, other: str, n_other: str) -> DataFrame:
-        placed = lookup(rows, grid, keys).select(
-            *rows.columns,
-            fast_bucket(F.col(n_own), *rows.columns).alias(own),
-            each_block(F.col(n_other)).alias(other),
-        )
-        return fan_out(placed, *keys, "_row", "_column")
-
-    return (
-        place(left, "_row", "_height", "_column", "_width")
-        .join(place(right, "_column", "_width", "_row", "_height"), [*keys, "_row", "_column"])
-        .drop("_row", "_column")
+    right_tiles = lookup(right, grid, keys).select(
+        *right.columns, each_block(height).alias("_row"), fast_bucket(width, *right.columns).alias("_column")
     )
+    tiles = fan_out(left_tiles, *by_tile).join(fan_out(right_tiles, *by_tile), by_tile).drop("_row", "_column")
+    return lookup(left, lookup(right, hot, keys, "left_anti"), keys).unionByName(tiles)
 
 
 def array_pairs(rows: DataFrame, array: str) -> DataFrame:
@@ -99,18 +108,18 @@ def tiled_pairs(rows: DataFrame, keys: Sequence[str], value: str, size: str, til
     n_blocks = block_count(size, tile_side)
     placed = rows.select(
         *keys, value, fast_bucket(n_blocks, value).alias("_own"), each_block(n_blocks).alias("_other")
-    ).withColumns({"_low": F.least("_own", "_other"), "_high": F.greatest("_own", "_other")})
+    ).selectExpr("*", "least(_own, _other) AS _low", "greatest(_own, _other) AS _high")
     tiles = (
         fan_out(placed, *keys, "_low", "_high")
         .groupBy(*keys, "_low", "_high")
         .agg(
-            F.collect_list(F.when(F.col("_own") == F.col("_low"), F.col(value))).alias("_lows"),
-            F.collect_list(F.when(F.col("_own") == F.col("_high"), F.col(value))).alias("_highs"),
+            F.expr(f"collect_list(IF(_own = _low, {value}, NULL)) AS _lows"),
+            F.expr(f"collect_list(IF(_own = _high, {value}, NULL)) AS _highs"),
         )
     )
     return (
         tiles.withColumn("_a", F.explode("_lows"))
         .withColumn("_b", F.explode("_highs"))
         .where("_low < _high OR _a < _b")
-        .select(*keys, F.least("_a", "_b").alias("first"), F.greatest("_a", "_b").alias("second"))
+        .selectExpr(*keys, "least(_a, _b) AS first", "greatest(_a, _b) AS second")
     )

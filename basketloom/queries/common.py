@@ -17,7 +17,7 @@ PROLIFIC = 10
 
 def review_baskets(spark: SparkSession, data_dir: str, larger_than: int = 0) -> Baskets:
     """The users' baskets over the whole review history."""
-    return Baskets.of(load(spark, data_dir, "reviews"), "user", larger_than)
+    return Baskets.of(load(spark, data_dir, "reviews")).larger_than(larger_than)
 
 
 def spelled_out(itemsets: DataFrame, *columns: str, separator: str = ",") -> DataFrame:

@@ -9,7 +9,7 @@ from basketloom.operators.mining.studies import estimate_itemsets
 from basketloom.operators.mining.support import RelativeSupport
 from basketloom.operators.words import tokens
 from basketloom.queries.common import BASKETS, CATEGORIES, YEAR, spelled_out
-from basketloom.sources.tables import load
+from basketloom.sources.tables import load, load_spread
 
 
 def category_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,8 @@ WHERE user_id IS NOT NULL AND business_id IS NOT NULL AND period IS NOT NULL GRO
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that make up a thousandth or more of all words, with estimated counts."""
-    return sketches.frequent_words(tokens(load(spark, data_dir, "reviews"), load(spark, data_dir, "stopwords")))
+    words = tokens(load_spread(spark, data_dir, "reviews"), load(spark, data_dir, "stopwords"))
+    return sketches.frequent_words(words)
 
 
 def sampled_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:

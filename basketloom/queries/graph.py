@@ -33,7 +33,8 @@ SELECT user_id, business_id, n_businesses, n_users FROM peeled WHERE weakest >=
 
 def reviewer_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prolific users grouped by chains of baskets that are at least half the same."""
-    return basket_rings(review_baskets(spark, data_dir, PROLIFIC), 0.5).withColumnRenamed("basket", "user_id")
+    rings = basket_rings(review_baskets(spark, data_dir), 0.5, larger_than=PROLIFIC)
+    return rings.withColumnRenamed("basket", "user_id")
 
 
 REVIEWER_RINGS_SQL = f"""

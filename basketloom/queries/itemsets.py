@@ -9,7 +9,7 @@ from basketloom.jobs import derived_tables
 from basketloom.jobs.itemset_store import ItemsetStore
 from basketloom.operators.baskets import Baskets
 from basketloom.operators.categories import category_baskets
-from basketloom.operators.mining import levelwise, rules, sequences, studies, top
+from basketloom.operators.mining import candidates, rules, sequences, studies, top
 from basketloom.operators.mining.projection import frequent_itemsets
 from basketloom.operators.mining.support import RelativeSupport
 from basketloom.operators.words import word_baskets
@@ -47,7 +47,7 @@ SELECT itemset, size, support, support / (SELECT count(DISTINCT user_id) FROM ba
 def next_level_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of three or more businesses whose subsets are all frequent, near misses included."""
     baskets = review_baskets(spark, data_dir)
-    counted = levelwise.counted_candidates(materialize(frequent_itemsets(baskets, MIN_SUPPORT)), baskets)
+    counted = candidates.counted_candidates(materialize(frequent_itemsets(baskets, MIN_SUPPORT)), baskets)
     return spelled_out(counted, "support", "frequent")
 
 
@@ -70,8 +70,8 @@ FROM (SELECT DISTINCT items FROM possible) LEFT JOIN held USING (items) GROUP BY
 def chunk_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets frequent in at least one of four chunks, each confirmed or rejected on all baskets."""
     reviews, support = load(spark, data_dir, "reviews"), RelativeSupport(one_in=200, at_least=20)
-    candidates = derived_tables.write_chunk_candidates(reviews, scratch_folder(spark), support, n_chunks=4)
-    return spelled_out(candidates, "n_chunks", "support", "frequent")
+    counted = derived_tables.write_chunk_candidates(reviews, scratch_folder(spark), support, n_chunks=4)
+    return spelled_out(counted, "n_chunks", "support", "frequent")
 
 
 CHUNK_CANDIDATES_SQL = f"""

@@ -11,7 +11,7 @@ from basketloom.operators.learning.recommend import recommend
 from basketloom.operators.learning.segments import segment_users
 from basketloom.operators.learning.text_models import guess_categories, score_later_sentiment
 from basketloom.operators.learning.topics import business_topics
-from basketloom.sources.tables import load
+from basketloom.sources.tables import load, load_spread
 
 # Models learn from the reviews before this year and are judged on those from it on.
 HELD_OUT_FROM = 2019
@@ -35,7 +35,7 @@ def sentiment_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the 10 most common categories each business has, guessed from its review texts."""
-    return guess_categories(load(spark, data_dir, "reviews"), load(spark, data_dir, "businesses"))
+    return guess_categories(load_spread(spark, data_dir, "reviews"), load(spark, data_dir, "businesses"))
 
 
 def reviewer_segments(spark: SparkSession, data_dir: str) -> DataFrame:

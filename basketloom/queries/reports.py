@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
 from basketloom.jobs import itemset_reports, review_reports, state_extract
@@ -101,9 +103,9 @@ SELECT user_id, business_id FROM reviews JOIN businesses USING (business_id) WHE
 """
 
 
-def _yearly_itemsets(spark: SparkSession, data_dir: str, side: str) -> DataFrame:
-    visits = export.as_files(load(spark, data_dir, "visit_lines"))
-    itemsets = itemset_reports.write_yearly_itemsets(spark, visits, _report_path(spark), side=side)
+def _yearly_itemsets(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
+    visits = export.as_csv_files(load(spark, data_dir, "visit_lines"))
+    itemsets = itemset_reports.write_yearly_itemsets(spark, visits, _report_path(spark), **options)
     return spelled_out(itemsets, "position", "support")
 
 
@@ -113,7 +115,7 @@ SELECT itemset, size, row_number() OVER (PARTITION BY size ORDER BY items) AS po
 
 def yearly_business_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of businesses that at least 10 users visited in 2017."""
-    return _yearly_itemsets(spark, data_dir, "user")
+    return _yearly_itemsets(spark, data_dir, side="user")
 
 
 YEARLY_BUSINESS_ITEMSETS_SQL = f"""
@@ -125,7 +127,7 @@ WITH RECURSIVE {VISITS},
 
 def yearly_user_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of users who visited at least 10 of the same businesses in 2017."""
-    return _yearly_itemsets(spark, data_dir, "business")
+    return _yearly_itemsets(spark, data_dir, side="business")
 
 
 YEARLY_USER_ITEMSETS_SQL = f"""
@@ -135,26 +137,59 @@ WITH RECURSIVE {VISITS},
 """
 
 
+def son_apriori_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sets of businesses that at least 20 users visited in 2017, by A-Priori in two chunks and a recount."""
+    return _yearly_itemsets(spark, data_dir, min_support=20, n_chunks=2, method="apriori")
+
+
+SON_APRIORI_ITEMSETS_SQL = f"""
+WITH RECURSIVE {VISITS},
+{itemsets_of("SELECT DISTINCT 0, f[2], f[3], 20 FROM visits WHERE len(f) >= 3 AND f[1] = '2017'")}
+{_NUMBERED_ITEMSETS}
+"""
+
+
+def _active_user_itemsets(spark: SparkSession, data_dir: str, at_least: int, **options: Any) -> DataFrame:
+    pairs = export.as_csv_files(load(spark, data_dir, "pair_lines"))
+    itemsets = itemset_reports.write_active_user_itemsets(
+        spark, pairs, _report_path(spark), min_support=RelativeSupport(one_in=100, at_least=at_least), **options
+    )
+    return spelled_out(itemsets, "position", "support")
+
+
+_ACTIVE_PAIRS = f"""{PAIR_LINES},
+active AS (FROM (SELECT DISTINCT user_id, business_id FROM pairs) QUALIFY count(*) OVER (PARTITION BY user_id) > 5)"""
+
+
 def active_user_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of businesses shared by one in 100, and at least 10, of the users with more than 5."""
-    pairs = export.as_files(load(spark, data_dir, "pair_lines"))
-    support = RelativeSupport(one_in=100, at_least=10)
-    itemsets = itemset_reports.write_active_user_itemsets(spark, pairs, _report_path(spark), min_support=support)
-    return spelled_out(itemsets, "position", "support")
+    return _active_user_itemsets(spark, data_dir, at_least=10)
 
 
 ACTIVE_USER_ITEMSETS_SQL = f"""
-WITH RECURSIVE {PAIR_LINES},
-active AS (FROM (SELECT DISTINCT user_id, business_id FROM pairs) QUALIFY count(*) OVER (PARTITION BY user_id) > 5),
+WITH RECURSIVE {_ACTIVE_PAIRS},
 {itemsets_of("SELECT 0, *, (SELECT greatest(10, ceil(count(DISTINCT user_id) / 100)) FROM active) FROM active")}
 {_NUMBERED_ITEMSETS}
 """
 
 
+def son_pcy_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sets shared by one in 100, and at least 20, of the active users, by PCY in two chunks and a recount."""
+    return _active_user_itemsets(spark, data_dir, at_least=20, n_chunks=2, method="pcy")
+
+
+SON_PCY_ITEMSETS_SQL = f"""
+WITH RECURSIVE {_ACTIVE_PAIRS},
+{itemsets_of("SELECT 0, *, (SELECT greatest(20, ceil(count(DISTINCT user_id) / 100)) FROM active) FROM active")}
+{_NUMBERED_ITEMSETS}
+"""
+
+
 def state_extract_to_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent sets of businesses among the active users of the NV extract."""
     reviews, businesses = _json_files(spark, data_dir, "reviews", "businesses")
-    return spelled_out(itemset_reports.write_state_itemsets(spark, reviews, businesses, scratch_folder(spark)), "support")
+    itemsets = itemset_reports.write_state_itemsets(spark, reviews, businesses, scratch_folder(spark))
+    return spelled_out(itemsets, "support")
 
 
 STATE_EXTRACT_TO_ITEMSETS_SQL = f"""

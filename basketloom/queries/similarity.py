@@ -12,11 +12,11 @@ from basketloom.operators.baskets import Baskets
 from basketloom.operators.similarity import baskets, texts
 from basketloom.plans.materialize import scratch_folder
 from basketloom.queries.common import BASKETS, FEED_REVIEWS, PROLIFIC, review_baskets, words_of
-from basketloom.sources.tables import load
+from basketloom.sources.tables import load, load_spread
 
 
 def _audiences(spark: SparkSession, data_dir: str) -> Baskets:
-    return Baskets.of(load(spark, data_dir, "reviews"), "business", larger_than=5)
+    return Baskets.of(load(spark, data_dir, "reviews"), "business")
 
 
 def minhash_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def minhash_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_businesses_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of businesses with over 5 users each whose audiences are at least half the same."""
-    pairs = baskets.similar_baskets(_audiences(spark, data_dir), 0.5)
+    pairs = baskets.similar_baskets(_audiences(spark, data_dir), 0.5, larger_than=5)
     return pairs.toDF("business_a", "business_b", "n_users_a", "n_users_b", "n_common", "jaccard")
 
 
@@ -44,7 +44,7 @@ FROM shared WHERE business_a < business_b AND least(n_users_a, n_users_b) > 5 AN
 
 def similar_businesses_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all pairs of businesses with over 5 users each and a Jaccard similarity of 0.3 or more."""
-    pairs = baskets.probably_similar_baskets(_audiences(spark, data_dir), 0.3)
+    pairs = baskets.probably_similar_baskets(_audiences(spark, data_dir), 0.3, larger_than=5)
     return pairs.selectExpr("owner_a AS business_a", "owner_b AS business_b", "n_common", "jaccard")
 
 
@@ -57,7 +57,7 @@ FROM shared WHERE business_a < business_b AND least(n_users_a, n_users_b) > 5 AN
 
 def similar_reviewers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all pairs of prolific users whose baskets are at least half the same."""
-    pairs = baskets.probably_similar_baskets(review_baskets(spark, data_dir, PROLIFIC), 0.5)
+    pairs = baskets.probably_similar_baskets(review_baskets(spark, data_dir), 0.5, larger_than=PROLIFIC)
     return pairs.selectExpr("owner_a AS user_a", "owner_b AS user_b", "n_common", "jaccard")
 
 
@@ -72,7 +72,7 @@ GROUP BY a.user_id, b.user_id, a.n_businesses, b.n_businesses HAVING jaccard >=
 
 def similar_review_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all pairs of reviews with over 10 distinct words and a Jaccard similarity of 0.8 or more."""
-    index = texts.index_texts(load(spark, data_dir, "reviews"), "review_id")
+    index = texts.index_texts(load_spread(spark, data_dir, "reviews"), "review_id").materialized()
     return texts.near_copies(index).toDF("review_a", "review_b", "jaccard")
 
 
@@ -93,8 +93,8 @@ GROUP BY a.review_id, b.review_id, a.size, b.size HAVING jaccard >= 0.8
 def feed_similar_review_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed lines that nearly repeat another stored review, found through a written index."""
     index_path = scratch_folder(spark)
-    text_index.write_review_index(load(spark, data_dir, "reviews"), index_path)
-    return text_index.find_copied_reviews(load(spark, data_dir, "review_feed"), index_path)
+    text_index.write_review_index(load_spread(spark, data_dir, "reviews"), index_path)
+    return text_index.find_copied_reviews(load_spread(spark, data_dir, "review_feed"), index_path)
 
 
 ALL_COPIED_FEED_LINES_SQL = f"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from basketloom.plans.materialize import scratch_folder
@@ -9,7 +11,7 @@ from basketloom.queries.baskets import FREQUENT_PAIRS_SQL, WATCH_SET_SUPPORT_SQL
 from basketloom.queries.common import CATEGORY_RATINGS, DAY, FEED_REVIEWS, YEAR, words_of
 from basketloom.queries.reports import PROLIFIC_REVIEWERS_REPORT_SQL
 from basketloom.sources import export
-from basketloom.sources.tables import load
+from basketloom.sources.tables import load, table_path
 from basketloom.streaming import baskets, feeds, reviews
 from basketloom.streaming.runner import read_stream
 
@@ -17,10 +19,13 @@ N_BATCHES = 3
 
 
 def _replay(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The table as a stream. Each batch has as many files as the table has splits."""
+    """The table as a stream: its own files if it has enough of them, and otherwise a copy in more."""
     rows = load(spark, data_dir, table)
-    files_per_batch = max(rows.rdd.getNumPartitions(), 1)
-    return read_stream(spark, export.as_parquet_files(rows, N_BATCHES * files_per_batch), table, files_per_batch)
+    path, n_files = table_path(data_dir, table), len(rows.inputFiles())
+    if n_files < N_BATCHES:
+        n_files = N_BATCHES * max(rows.rdd.getNumPartitions(), 1)
+        path = export.as_parquet_files(rows, n_files)
+    return read_stream(spark, path, table, files_per_batch=math.ceil(n_files / N_BATCHES))
 
 
 def stream_yearly_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketloom.operators import words
 from basketloom.queries.common import CATEGORIES, YEAR, words_of
-from basketloom.sources.tables import load
+from basketloom.sources.tables import load, load_spread
 
 
 def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole vocabulary without stopwords: each word's occurrences and the reviews containing it."""
-    return words.vocabulary(load(spark, data_dir, "reviews"), load(spark, data_dir, "stopwords"))
+    return words.vocabulary(load_spread(spark, data_dir, "reviews"), load(spark, data_dir, "stopwords"))
 
 
 WORD_COUNTS_SQL = f"""
@@ -22,7 +22,7 @@ SELECT word, count(*) AS n_occurrences, count(DISTINCT row_no) AS n_reviews FROM
 
 def top_words_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every year's 10 most frequent words, with their share of the year's words."""
-    return words.top_words_by_year(load(spark, data_dir, "reviews"), load(spark, data_dir, "stopwords"))
+    return words.top_words_by_year(load_spread(spark, data_dir, "reviews"), load(spark, data_dir, "stopwords"))
 
 
 TOP_WORDS_PER_YEAR_SQL = f"""
@@ -35,7 +35,7 @@ FROM (SELECT {YEAR} AS year, word FROM words) WHERE year IS NOT NULL GROUP BY ye
 
 def top_words_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 most frequent words in the reviews of each category."""
-    reviews, businesses = load(spark, data_dir, "reviews"), load(spark, data_dir, "businesses")
+    reviews, businesses = load_spread(spark, data_dir, "reviews"), load(spark, data_dir, "businesses")
     return words.top_words_by_category(reviews, businesses, load(spark, data_dir, "stopwords"))
 
 
@@ -49,7 +49,7 @@ FROM words JOIN listed USING (business_id) GROUP BY category, word QUALIFY posit
 
 def word_rating_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each word that is in at least 10 high or low reviews leans towards the high ones."""
-    return words.rating_polarity(load(spark, data_dir, "reviews"), load(spark, data_dir, "stopwords"))
+    return words.rating_polarity(load_spread(spark, data_dir, "reviews"), load(spark, data_dir, "stopwords"))
 
 
 WORD_RATING_POLARITY_SQL = f"""
@@ -65,7 +65,7 @@ WHERE n_high + n_low >= 10
 
 def business_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 words that most set each business's reviews apart from those of the others."""
-    return words.keywords(load(spark, data_dir, "reviews"), load(spark, data_dir, "stopwords"))
+    return words.keywords(load_spread(spark, data_dir, "reviews"), load(spark, data_dir, "stopwords"))
 
 
 BUSINESS_KEYWORDS_SQL = f"""

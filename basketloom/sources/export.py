@@ -6,9 +6,13 @@ Every function writes to a new scratch folder and returns the path to read.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from basketloom.plans.materialize import scratch_folder
 
+# One task writes one file, so a longer file is cut into pieces of this many lines.
+LINES_PER_FILE = 2_000_000
+
 
 def _new_path(rows: DataFrame) -> str:
     return f"{scratch_folder(rows.sparkSession)}/export"
@@ -28,11 +32,21 @@ def as_text(values: DataFrame) -> str:
     return path
 
 
-def as_files(lines: DataFrame) -> str:
-    """One file per ``file_id`` of a table of numbered lines, with the lines in order."""
+def as_csv_files(lines: DataFrame, lines_per_file: int = LINES_PER_FILE) -> str:
+    """The files of a table of numbered lines. Each piece of a long file starts with that file's header."""
     path = _new_path(lines)
-    ordered = lines.repartition("file_id").sortWithinPartitions("file_id", "line_no").select("file_id", "line")
-    ordered.write.option("maxRecordsPerFile", 0).partitionBy("file_id").text(path)
+    placed = lines.selectExpr("file_id", f"line_no DIV {lines_per_file} AS piece", "line_no", "line")
+    headers = (
+        placed.groupBy("file_id")
+        .agg(F.expr("collect_set(piece) AS pieces"), F.expr("collect_set(line) FILTER (WHERE line_no = 1) AS header"))
+        .selectExpr("file_id", "explode(pieces) AS piece", "1L AS line_no", "coalesce(get(header, 0), '') AS line")
+    )
+    ordered = (
+        headers.union(placed.where("line_no > 1"))
+        .repartition("file_id", "piece")
+        .sortWithinPartitions("file_id", "piece", "line_no")
+    )
+    ordered.drop("line_no").write.option("maxRecordsPerFile", 0).partitionBy("file_id", "piece").text(path)
     return path
 
 

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 from typing import NamedTuple
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 _COPY_BUFFER_BYTES = 1 << 20
@@ -21,8 +21,12 @@ class Entry(NamedTuple):
     n_bytes: int
 
 
+def _hadoop(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, f"org.apache.hadoop.{name}")
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    location = _hadoop(spark, "fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -75,23 +79,25 @@ def _writing(spark: SparkSession, path: str) -> Iterator[JavaObject]:
     _, draft = _locate(spark, f"{target.getParent().toString()}/.draft-{uuid.uuid4().hex}")
     with closing(file_system.create(draft, False)) as stream:
         yield stream
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    options[0] = hadoop.Options.Rename.OVERWRITE
-    hadoop.FileContext.getFileContext(target.toUri(), file_system.getConf()).rename(draft, target, options)
+    rename = _hadoop(spark, "fs.Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = _hadoop(spark, "fs.FileContext").getFileContext(target.toUri(), file_system.getConf())
+    context.rename(draft, target, options)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 file, making its folder if need be."""
+def concatenate(spark: SparkSession, pieces: Iterable[str | Entry], path: str) -> None:
+    """Stream texts and the bytes of files into one file, in constant memory, making its folder if need be."""
     with _writing(spark, path) as stream:
-        stream.write(bytearray(text.encode()))
+        for piece in pieces:
+            if isinstance(piece, str):
+                stream.write(bytearray(piece.encode()))
+                continue
+            file_system, location = _locate(spark, piece.path)
+            with closing(file_system.open(location)) as source:
+                _hadoop(spark, "io.IOUtils").copyBytes(source, stream, _COPY_BUFFER_BYTES)
 
 
-def concatenate(spark: SparkSession, parts: Iterable[Entry], path: str, header: str = "") -> None:
-    """Stream the header and the bytes of the parts into one file, in constant memory."""
-    with _writing(spark, path) as stream:
-        stream.write(bytearray(header.encode()))
-        for part in parts:
-            file_system, location = _locate(spark, part.path)
-            with closing(file_system.open(location)) as source:
-                spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, stream, _COPY_BUFFER_BYTES)
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file."""
+    concatenate(spark, [text], path)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,70 +20,61 @@ SINGLE_FILE_BYTES = 256 << 20
 class RowList:
     """A JSON array with one element per row.
 
-    ``rows`` has a ``position`` column that counts from 1, and ``element`` is a row's JSON text.
-    With ``level``, a column that also counts from 1, there is one inner array per level, and
-    ``position`` starts again in each.
+    Attributes:
+        rows: Rows that lie in the order of their ``position``, which counts from 1, as the
+            functions of ``plans.ranking`` leave them.
+        element: A row's JSON text.
+        level: A column that counts from 1 too. There is then one inner array per level, and
+            ``position`` starts again in each.
     """
 
     rows: DataFrame
     element: Column
     level: str | None = None
 
+    def render(self, folder: str) -> list[str | files.Entry]:
+        """Have the executors write the elements to the folder, and return the pieces of the array."""
+        opening = F.when(F.col(self.level) > 1, "], [").otherwise("[") if self.level else F.lit("")
+        separator = F.when(F.col("position") > 1, ",").otherwise(opening)
+        self.rows.select(F.concat(separator, self.element)).write.text(folder, compression="none")
+        parts = [part for part in files.part_files(self.rows.sparkSession, folder) if part.n_bytes]
+        return ["[\n", *parts, "]]" if self.level and parts else "]"]
+
 
 def json_tuple(*columns: str) -> Column:
     """The JSON text of an array with the values of these columns, whose types may differ."""
     return F.to_json(F.array(*[F.col(name).cast("variant") for name in columns]))
 
 
-def _fragments(section: int, values: RowList) -> DataFrame:
-    """The array's lines between its outer brackets, each with its leading separator."""
-    level = F.col(values.level) if values.level else F.lit(1)
-    opening = F.when(level > 1, "], [").otherwise("[") if values.level else F.lit("")
-    lines = values.rows.select(
-        F.lit(section).alias("section"),
-        level.alias("level"),
-        "position",
-        F.concat(F.when(F.col("position") > 1, ",").otherwise(opening), values.element).alias("text"),
-    )
-    if not values.level:
-        return lines
-    closing = lines.where("level = 1 AND position = 1").selectExpr(f"{section + 1}", "0", "0", "']'")
-    return lines.union(closing)
-
-
 def write_report(
     spark: SparkSession, path: str, report: Mapping[str, Any], single_file_bytes: int = SINGLE_FILE_BYTES
 ) -> None:
     """Write one JSON object to ``path``. Its values are plain JSON values or ``RowList``s.
 
-    Executors render and sort the rows into part files whose concatenation is the document. Up to
-    ``single_file_bytes`` the parts are joined into the file at ``path``. Beyond that they are kept
-    in a folder beside it, and the file holds ``{"report_parts": [paths in order]}``.
+    The document is made in parts. Up to ``single_file_bytes`` they are joined into the file at
+    ``path``. Beyond that they are kept in a folder beside it, and the file holds
+    ``{"report_parts": [paths in order]}``.
     """
     if not any(isinstance(value, RowList) for value in report.values()):
         files.write_text(spark, path, json.dumps(report, indent=2, ensure_ascii=False) + "\n")
         return
 
-    frame, lists = ["{"], []
-    for index, (key, value) in enumerate(report.items()):
-        frame[-1] += f"{', ' if index else ''}{json.dumps(key)}: "
-        if isinstance(value, RowList):
-            frame[-1] += "["
-            lists.append(_fragments(len(frame) - 1, value))
-            frame.append("]")
-        else:
-            frame[-1] += json.dumps(value)
-    frame[-1] += "}"
-
-    fixed = spark.range(1, numPartitions=1).select(F.posexplode(F.lit(frame)).alias("section", "text"))
-    lines = reduce(DataFrame.union, lists, fixed.selectExpr("section", "0 AS level", "1L AS position", "text"))
     folder = files.TemporaryFolder(spark, f"{path}.parts-")
-    destination = f"{folder.path}/text"
-    lines.orderBy("section", "level", "position").select("text").write.text(destination, compression="none")
-    parts = files.part_files(spark, destination)
-    if sum(part.n_bytes for part in parts) <= single_file_bytes:
-        files.concatenate(spark, parts, path)
+    pieces: list[str | files.Entry] = []
+    for index, (key, value) in enumerate(report.items()):
+        pieces.append((", " if index else "{") + f"{json.dumps(key)}: ")
+        pieces += value.render(f"{folder.path}/list-{index}") if isinstance(value, RowList) else [json.dumps(value)]
+    pieces.append("}\n")
+
+    if sum(piece.n_bytes for piece in pieces if isinstance(piece, files.Entry)) <= single_file_bytes:
+        files.concatenate(spark, pieces, path)
         folder.remove()
-    else:
-        folder.keep()
-        files.write_text(spark, path, json.dumps({"report_parts": [part.path for part in parts]}))
+        return
+
+    paths = []
+    for index, piece in enumerate(pieces):
+        paths.append(f"{folder.path}/text-{index}" if isinstance(piece, str) else piece.path)
+        if isinstance(piece, str):
+            files.write_text(spark, paths[-1], piece)
+    folder.keep()
+    files.write_text(spark, path, json.dumps({"report_parts": paths}))

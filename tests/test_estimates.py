@@ -31,12 +31,14 @@ def test_distinct_counts_are_close_and_ignore_repeats_and_order(spark):
 
 
 def test_frequent_words_keep_their_guarantee_when_counters_run_out(spark):
-    words = [f"w{rank}" for rank in np.random.default_rng(0).zipf(1.2, 100_000)]
+    # The rare words come first, so the frequent ones find the counters used up.
+    words = [f"w{rank}" for rank in sorted(np.random.default_rng(0).zipf(1.2, 100_000), reverse=True)]
     counts, cut_off = Counter(words), len(words) / 50
-    found = sketches.frequent_words(frame(spark, "word string", [(word,) for word in words]).repartition(3), one_in=50)
+    found = sketches.frequent_words(frame(spark, "word string", [(word,) for word in words]).coalesce(3), one_in=50)
     estimated = {word: estimate for word, estimate, total in rows_of(found) if total == len(words)}
     assert {word for word, n in counts.items() if n >= cut_off} <= set(estimated)
-    assert all(counts[word] >= cut_off / 2 and 0 < counts[word] - n <= cut_off / 4 for word, n in estimated.items())
+    assert all(counts[word] >= cut_off / 2 and 0 <= n - counts[word] <= cut_off / 4 for word, n in estimated.items())
+    assert any(n != counts[word] for word, n in estimated.items())
 
 
 def test_audience_overlap_on_the_sample_tables(spark, data_dir):

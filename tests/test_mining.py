@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from basketloom.operators.baskets import Baskets
 from basketloom.operators.mining import projection
+from basketloom.operators.mining.candidates import next_candidates
 from basketloom.operators.mining.chunked import mine_in_chunks
 from basketloom.operators.mining.containment import containing_baskets, with_support
-from basketloom.operators.mining.levelwise import apriori, next_candidates, pcy
+from basketloom.operators.mining.levelwise import apriori, pcy
 from basketloom.operators.mining.pairs import frequent_pairs, order_baskets
 from basketloom.operators.mining.projection import frequent_itemsets
 from basketloom.operators.mining.sequences import frequent_sequences

@@ -11,6 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketloom.operators.categories import top_categories
+from basketloom.operators.layout import describe_partitions, place_by_key
+from basketloom.plans import ranking
 from basketloom.plans.materialize import checkpoint_folder, materialize, materialize_measuring, scratch_scope
 from basketloom.plans.ranking import top, top_per_group, with_position
 from basketloom.plans.skew import tiled_join, tiled_pairs, with_group_size
@@ -95,7 +97,8 @@ def test_the_pairs_of_a_large_group_are_complete_and_spread(spark):
     assert _largest_share(pairs) < 0.3
 
 
-def test_positions_run_on_across_partitions_and_restart_with_each_level(spark):
+def test_positions_run_on_across_partitions_and_restart_with_each_level(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "ONE_TASK_ROWS", 100)
     values = [(level, n) for level, size in {1: 500, 2: 1, 5: 300}.items() for n in range(size)]
     rows = frame(spark, "level int, n int", values).repartition(5)
     with settings(spark, LARGE):
@@ -105,6 +108,13 @@ def test_positions_run_on_across_partitions_and_restart_with_each_level(spark):
         assert _largest_share(overall) < 0.2
 
 
+def test_rows_go_to_the_partition_that_a_custom_hash_names(spark):
+    rows = frame(spark, "key string", [("a",), ("b",), ("abc",), ("abcdef",), (None,)])
+    placed, counts = describe_partitions(place_by_key(rows, "key", 5, hash_of=F.length))
+    assert counts == [1, 3, 0, 1, 0]
+    assert dict(rows_of(placed.select("key", "partition_id"))) == {"a": 1, "b": 1, "abc": 3, "abcdef": 1, None: 0}
+
+
 def test_top_k_is_limited_before_the_shuffle(spark):
     rows = spark.range(1000, numPartitions=4).selectExpr("id % 2 AS g", "id")
     assert "row_number(), 2, Partial" in final_plan(top_per_group(rows, ["g"], ["id"], 2))

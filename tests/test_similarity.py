@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import random
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
+from basketloom.operators.similarity import prefix_filter
 from basketloom.operators.similarity.baskets import probably_similar_baskets, similar_baskets
-from basketloom.operators.similarity.minhash import Banding, array_signatures, signatures
-from basketloom.operators.similarity.prefix_filter import candidates_within
+from basketloom.operators.similarity.minhash import Banding, signatures
+from basketloom.operators.similarity.prefix_filter import candidates_within, set_prefixes, shared_members
 from basketloom.operators.similarity.texts import index_texts, look_up_texts, near_copies
-from basketloom.operators.similarity.twins import fold_baskets
+from basketloom.operators.similarity.twins import fold
 from basketloom.queries import similarity
 from tests.helpers import assert_same_rows, baskets_of, frame, jaccard, random_sets, rows_of, run_sql
 
@@ -34,17 +36,27 @@ def test_the_exact_join_finds_every_pair_and_every_twin(spark, threshold):
     assert_same_rows(similar_baskets(baskets_of(spark, sets), threshold), similar_pairs(sets, threshold))
 
 
-@pytest.mark.parametrize("crowded_bucket", [3, 1000])
-def test_crowded_buckets_lose_no_pair(spark, crowded_bucket):
-    sets = random_sets(2, n_sets=100, n_items=20, max_size=18)
-    found = probably_similar_baskets(baskets_of(spark, sets), 0.5, THOROUGH, crowded_bucket)
+def test_large_sets_are_matched_without_being_sorted(spark, monkeypatch):
+    monkeypatch.setattr(prefix_filter, "LARGE_SET", 6)
+    sets = random_sets(4, n_sets=120, n_items=20, max_size=18)
+    kept = {name: items for name, items in sets.items() if len(items) > 2}
+    assert_same_rows(similar_baskets(baskets_of(spark, sets), 0.5, larger_than=2), similar_pairs(kept, 0.5))
+
+
+@pytest.mark.parametrize(("crowded_bucket", "n_exact_joins"), [(3, 1), (1000, 0)])
+def test_crowded_buckets_lose_no_pair(spark, crowded_bucket, n_exact_joins):
+    loners = {"x": set("pqr"), "y": set("pqr"), "z": set("pqrs")}
+    sets = random_sets(2, n_sets=100, n_items=20, max_size=18) | loners
+    with patch("basketloom.operators.similarity.baskets.similar_baskets", wraps=similar_baskets) as exact_join:
+        found = probably_similar_baskets(baskets_of(spark, sets), 0.5, banding=THOROUGH, crowded_bucket=crowded_bucket)
     assert_same_rows(found, similar_pairs(sets, 0.5))
+    assert exact_join.call_count == n_exact_joins
 
 
 def test_an_item_in_every_set_makes_no_candidates(spark):
     sets = {str(n): {"hot", f"a{n}", f"b{n}", f"c{n}"} for n in range(5000)}
-    _, members = fold_baskets(baskets_of(spark, sets))
-    assert candidates_within(members, 0.5).count() == 0
+    prefixes = set_prefixes(shared_members(fold(baskets_of(spark, sets)).members), 0.5, largest=4)
+    assert candidates_within(prefixes, 0.5).count() == 0
 
 
 def test_more_copies_than_fit_in_a_block_are_all_paired(spark):
@@ -65,7 +77,7 @@ def _word_sets(seed):
 @pytest.mark.parametrize("crowded_bucket", [12, 1000])
 def test_texts_are_matched_within_an_index_and_against_it(spark, crowded_bucket):
     stored, new = _word_sets(1), _word_sets(2)
-    index = index_texts(_text_rows(spark, stored), "id", threshold=0.8, more_than=3, banding=THOROUGH)
+    index = index_texts(_text_rows(spark, stored), "id", threshold=0.8, more_than=3, banding=THOROUGH).materialized()
     looked_up = look_up_texts(_text_rows(spark, new), "id", index, crowded_bucket)
     stored, new = ({name: words for name, words in sets.items() if len(words) > 3} for sets in (stored, new))
     assert_same_rows(near_copies(index, crowded_bucket), [(*pair[:2], pair[-1]) for pair in similar_pairs(stored, 0.8)])
@@ -76,9 +88,9 @@ def test_texts_are_matched_within_an_index_and_against_it(spark, crowded_bucket)
 def test_both_kinds_of_signature_estimate_jaccard(spark):
     rng = random.Random(3)
     sets = {f"s{n}": set(map(str, rng.sample(range(60), rng.randint(5, 55)))) for n in range(50)}
-    arrays = frame(spark, "set_id binary, size bigint, items array<string>", [(n.encode(), len(s), list(s)) for n, s in sets.items()])
+    arrays = frame(spark, "basket string, items array<string>", [(name, list(items)) for name, items in sets.items()])
     by_rows = signatures(baskets_of(spark, sets).entries, "basket").select("basket", "signature")
-    by_array = array_signatures(arrays, 128).selectExpr("string(set_id)", "signature")
+    by_array = arrays.select("basket", Banding(bands=128, rows=1).buckets_of_array("items"))
     for signed in (dict(rows_of(by_rows)), dict(rows_of(by_array))):
         errors = [abs(np.mean(np.equal(signed[a], signed[b])) - jaccard(sets[a], sets[b])) for a, b in combinations(sets, 2)]
         assert np.quantile(errors, 0.99) < 0.15
@@ -97,6 +109,12 @@ def test_the_chosen_banding_reaches_its_recall(threshold):
     assert 1 - (1 - threshold**banding.rows) ** banding.bands >= 0.99
 
 
+def test_more_texts_get_longer_bands_at_the_same_recall():
+    bandings = [Banding.for_texts(0.8, n_texts) for n_texts in (0, 10**4, 10**8, 10**12)]
+    assert [banding.rows for banding in bandings] == [1, 5, 10, 14]
+    assert all((1 - 0.8**banding.rows) ** banding.bands <= 0.005 for banding in bandings)
+
+
 @pytest.mark.parametrize(
     ("query", "sql"),
     [

@@ -8,7 +8,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from basketloom.sources import versioned
+from basketloom.plans.ranking import with_position
+from basketloom.sources import export, versioned
 from basketloom.sources.csv_lines import read_pairs, read_visits
 from basketloom.sources.json_lines import read_businesses, read_reviews, read_stopwords
 from basketloom.sources.reports import RowList, json_tuple, write_report
@@ -57,6 +58,13 @@ def test_a_pair_file_drops_its_own_header_in_every_split(spark, tmp_path):
         assert_same_rows(read_pairs(spark, str(tmp_path)), [(f" {n}", "x ") for n in range(50)] + [("u", "b"), ("", "")])
 
 
+def test_a_long_file_is_exported_in_pieces_that_read_as_the_whole(spark):
+    lines = [(1, 1, "2017,head,er"), *((1, n, f"2017,{n},x") for n in range(2, 30)), (2, 2, "2017,headless,x")]
+    path = export.as_csv_files(frame(spark, "visit_lines", lines[::-1]), lines_per_file=10)
+    assert len(spark.read.text(path).inputFiles()) == 4
+    assert_same_rows(read_visits(spark, path), [(*line.split(","), 1) for _, _, line in lines[1:]])
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = VersionedTable(spark, tmp_path).replace(spark.range(2))
     with pytest.raises(Exception, match="stopped"):
@@ -107,10 +115,13 @@ def test_any_string_survives_a_csv_table(spark, tmp_path):
 
 
 @pytest.mark.parametrize("single_file_bytes", [10, 1 << 20])
-def test_a_report_is_one_json_document_whatever_its_size(spark, tmp_path, single_file_bytes):
+@pytest.mark.parametrize("max_rows", [1000, 10**9], ids=["one task", "many tasks"])
+def test_a_report_is_one_json_document_whatever_its_size(spark, tmp_path, single_file_bytes, max_rows):
     nested = [[[f'"é\n{n}', n] for n in range(size)] for size in (300, 1, 2)]
-    rows = [(level, n + 1, text, n) for level, pairs in enumerate(nested, start=1) for text, n in pairs]
-    table = frame(spark, "size int, position bigint, text string, n int", rows).repartition(4)
+    rows = [(level, text, n) for level, pairs in enumerate(nested, start=1) for text, n in pairs]
+    shuffled = frame(spark, "size int, text string, n int", rows).repartition(4)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table = with_position(shuffled, ["n"], level="size", max_rows=max_rows)
     report = {
         "first": {"plain": [1]},
         "nested": RowList(table, json_tuple("text", "n"), level="size"),
@@ -120,8 +131,7 @@ def test_a_report_is_one_json_document_whatever_its_size(spark, tmp_path, single
     }
     path = tmp_path / "new folder" / "report.json"
     write_report(spark, str(path), {"earlier": True})
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        write_report(spark, str(path), report, single_file_bytes)
+    write_report(spark, str(path), report, single_file_bytes)
 
     written = json.loads(path.read_text())
     if single_file_bytes == 10:

@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from basketloom.queries.catalog import sql_of
+from basketloom.queries.catalog import QUERIES, sql_of
 from basketloom.sources.tables import load
 from basketloom.sources.versioned import VersionedTable
 from basketloom.streaming import baskets, feeds, reviews
@@ -75,6 +75,14 @@ def test_a_repeated_batch_is_neither_lost_nor_counted_twice(spark, tables, tmp_p
         assert_same_rows(VersionedTable(spark, tmp_path / "out" / "quarantine").read().select("line_id", "status"), invalid)
 
 
+def test_a_table_of_many_files_is_streamed_where_it_lies(spark, tables, tmp_path):
+    for part in range(5):
+        write_parquet(tmp_path / "reviews.parquet" / f"{part}.parquet", "reviews", TABLES["reviews"][part::5])
+    write_parquet(tmp_path / "businesses.parquet", "businesses", TABLES["businesses"])
+    name = "stream_category_ranking"
+    assert_same_rows(QUERIES[name](spark, str(tmp_path)), run_sql(tables, sql_of(name))[1])
+
+
 def _line(line_id, received_day, review_id, business_id, stars, written):
     record = {"review_id": review_id, "user_id": "u", "business_id": business_id, "stars": stars, "date": written, "text": ""}
     return line_id, datetime(2020, 1, received_day), json.dumps(record)
