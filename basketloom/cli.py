@@ -1,4 +1,8 @@
-"""The command line. A job's options are the parameters of its function."""
+"""The command line. A job's options are the parameters of its function.
+
+A parameter that takes a DataFrame becomes the path of a Parquet table. For a streaming job the
+first of these is the folder in which files arrive.
+"""
 
 from __future__ import annotations
 
@@ -6,28 +10,40 @@ import argparse
 import inspect
 import typing
 from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketloom.jobs import itemset_reports, review_reports, state_extract
+from basketloom.jobs import (
+    derived_tables,
+    itemset_reports,
+    itemset_store,
+    loads,
+    merges,
+    review_reports,
+    state_extract,
+    text_index,
+)
 from basketloom.operators.mining.support import RelativeSupport
 from basketloom.queries.catalog import QUERIES
 from basketloom.session import get_session
 from basketloom.sources.versioned import publish
+from basketloom.streaming import baskets, feeds, reviews
+from basketloom.streaming.runner import FILES_PER_BATCH, StreamJob, read_stream
 
 
-def run_query(spark: SparkSession, name: str, data_dir: str, output_path: str | None = None) -> DataFrame:
+def run_query(spark: SparkSession, name: str, data_dir: str, output_path: str | None = None) -> None:
     """Run a ready-made query on a folder of Parquet tables; store its result, or show its first rows."""
     if name not in QUERIES:
         raise SystemExit(f"there is no query {name!r}; choose from: {', '.join(QUERIES)}")
     result = QUERIES[name](spark, data_dir)
     if output_path:
-        return publish(result, output_path)
-    result.show()
-    return result
+        publish(result, output_path)
+    else:
+        result.show()
 
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
+BATCH_JOBS: dict[str, Callable[..., object]] = {
     "summary": review_reports.write_summary,
     "top-categories": review_reports.write_top_categories,
     "prolific-users": review_reports.write_prolific_users,
@@ -35,39 +51,101 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "yearly-itemsets": itemset_reports.write_yearly_itemsets,
     "active-user-itemsets": itemset_reports.write_active_user_itemsets,
     "state-itemsets": itemset_reports.write_state_itemsets,
+    "load-reviews": loads.load_review_lines,
+    "load-visits": loads.load_visit_lines,
+    "load-pairs": loads.load_pair_lines,
+    "merge-reviews": merges.merge_review_feed,
+    "merge-businesses": merges.merge_business_feed,
+    "reviews-by-user": derived_tables.write_reviews_by_user,
+    "user-baskets": derived_tables.write_user_baskets,
+    "business-baskets": derived_tables.write_business_baskets,
+    "frequent-sets": derived_tables.write_frequent_sets,
+    "chunk-candidates": derived_tables.write_chunk_candidates,
+    "audience-signatures": derived_tables.write_audience_signatures,
+    "refresh-itemsets": itemset_store.refresh_itemsets,
+    "index-reviews": text_index.write_review_index,
+    "copied-reviews": text_index.write_copied_reviews,
     "query": run_query,
 }
 
+STREAM_JOBS: dict[str, Callable[..., StreamJob]] = {
+    "stream-yearly-counts": reviews.yearly_counts,
+    "stream-category-ranking": reviews.category_ranking,
+    "stream-prolific-users": reviews.prolific_user_tracker,
+    "stream-top-words": feeds.daily_top_words,
+    "stream-state-extract": feeds.state_extract,
+    "stream-daily-ratings": feeds.daily_ratings,
+    "stream-frequent-pairs": baskets.pair_tracker,
+    "stream-watch-sets": baskets.watch_set_tracker,
+}
+
+# The table whose schema a stream has, by the name of the job's first parameter.
+_STREAMED_TABLES = {"reviews": "reviews", "feed": "review_feed"}
+
 
 def support(text: str) -> int | RelativeSupport:
     """A number of baskets such as ``10``, or a share of them such as ``1/100``."""
     return RelativeSupport(one_in=int(text.removeprefix("1/"))) if text.startswith("1/") else int(text)
 
 
-def _add_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
-    hints = typing.get_type_hints(job)
-    for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
-        kinds = typing.get_args(hints[name]) or (hints[name],)
-        if kinds[0] is bool:
-            options = {"action": argparse.BooleanOptionalAction}
-        elif typing.get_origin(hints[name]) is typing.Literal:
-            options = {"choices": kinds}
-        else:
-            options = {"type": support if RelativeSupport in kinds else kinds[0]}
+def _option_for(hint: Any) -> dict[str, Any]:
+    """How argparse should read a value of this type."""
+    kinds = typing.get_args(hint) or (hint,)
+    if hint is DataFrame:
+        return {"metavar": "PARQUET_PATH"}
+    if hint is bool:
+        return {"action": argparse.BooleanOptionalAction}
+    if typing.get_origin(hint) is typing.Literal:
+        return {"choices": kinds}
+    return {"type": support if RelativeSupport in kinds else kinds[0]}
+
+
+def _add_options(command: argparse.ArgumentParser, job: Callable[..., object]) -> None:
+    for name, parameter in inspect.signature(job, eval_str=True).parameters.items():
+        if parameter.annotation is SparkSession:
+            continue
+        option = _option_for(parameter.annotation)
         if parameter.default is parameter.empty:
-            options["required"] = True
+            option["required"] = True
         else:
-            options.update(default=parameter.default, help="default: %(default)s")
-        parser.add_argument("--" + name.replace("_", "-"), **options)
+            option.update(default=parameter.default, help="default: %(default)s")
+        command.add_argument("--" + name.replace("_", "-"), **option)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="basketloom", description="Review analytics and basket mining on Spark.")
+    commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
+    for name, job in (BATCH_JOBS | STREAM_JOBS).items():
+        description = inspect.getdoc(job).replace("``", "")
+        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        _add_options(command, job)
+        if name in STREAM_JOBS:
+            command.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="default: %(default)s")
+            command.add_argument("--every", help="keep running at an interval such as '1 minute'; default: catch up")
+    return parser
+
+
+def _arguments_for(job: Callable[..., object], spark: SparkSession, options: dict[str, Any]) -> dict[str, Any]:
+    """The options with each table's path replaced by the table, and the session if the job takes it."""
+    hints = typing.get_type_hints(job)
+    tables = {name: spark.read.parquet(path) for name, path in options.items() if hints[name] is DataFrame}
+    return options | tables | ({"spark": spark} if "spark" in hints else {})
+
+
+def _run_stream(
+    job: Callable[..., StreamJob], spark: SparkSession, files_per_batch: int, every: str | None, **options: Any
+) -> None:
+    source = next(iter(inspect.signature(job).parameters))
+    stream = read_stream(spark, options.pop(source), _STREAMED_TABLES[source], files_per_batch)
+    job(stream, **_arguments_for(job, spark, options)).start(every).awaitTermination()
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
-    parser = argparse.ArgumentParser(prog="basketloom", description="Review analytics and basket mining on Spark.")
-    commands = parser.add_subparsers(dest="job", required=True)
-    for name, job in JOBS.items():
-        description = inspect.getdoc(job)
-        _add_options(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
-    options = vars(parser.parse_args(arguments))
+    options = vars(_parser().parse_args(arguments))
     name = options.pop("job")
-    JOBS[name](get_session(f"basketloom {name}"), **options)
+    spark = get_session(f"basketloom {name}")
+    if name in STREAM_JOBS:
+        _run_stream(STREAM_JOBS[name], spark, **options)
+    else:
+        BATCH_JOBS[name](**_arguments_for(BATCH_JOBS[name], spark, options))

@@ -12,6 +12,7 @@ from basketloom.operators.mining.chunked import mine_in_chunks
 from basketloom.operators.mining.projection import frequent_itemsets
 from basketloom.operators.mining.support import RelativeSupport
 from basketloom.operators.similarity.minhash import signatures
+from basketloom.sources.csv_lines import parse_visit_lines
 from basketloom.sources.reports import write_report
 from basketloom.sources.versioned import VersionedTable, publish
 
@@ -40,8 +41,12 @@ def write_user_baskets(reviews: DataFrame, path: str, larger_than: int = 5) -> D
     return publish(baskets.toDF("user_id", "size", "business_ids"), path)
 
 
-def write_business_baskets(visits: DataFrame, path: str) -> DataFrame:
-    """Write each business's sorted users, by year. Visits without a four-digit year are left out."""
+def write_business_baskets(lines: DataFrame, path: str) -> DataFrame:
+    """Write each business's sorted users, by year, from the numbered lines of visit files.
+
+    Visits without a four-digit year are left out.
+    """
+    visits = parse_visit_lines(lines)
     dated = visits.where(F.col("year").rlike(r"\A[0-9]{4}\z")).withColumn("year", F.col("year").try_cast("int"))
     baskets = as_arrays(distinct_entries(dated, "business", ["year"]), ["year"])
     return publish(baskets.toDF("year", "business_id", "size", "user_ids"), path, ["year"])
@@ -51,8 +56,8 @@ def write_frequent_sets(reviews: DataFrame, path: str, min_support: int = 10) ->
     """Write all frequent sets of businesses, by size, with their ``share`` of the baskets."""
     baskets = Baskets.of(reviews)
     share = F.try_divide("support", F.lit(baskets.count)).alias("share")
-    itemsets = frequent_itemsets(baskets, min_support).select("itemset", F.size("itemset").alias("size"), "support", share)
-    return publish(itemsets, path, ["size"], note={"min_support": min_support})
+    itemsets = frequent_itemsets(baskets, min_support).selectExpr("itemset", "size(itemset) AS size", "support")
+    return publish(itemsets.select("*", share), path, ["size"], note={"min_support": min_support})
 
 
 def write_chunk_candidates(

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from basketloom.operators.baskets import Baskets, distinct_entries
 from basketloom.operators.mining.containment import with_support
-from basketloom.operators.mining.incremental import affected_entries
+from basketloom.operators.mining.incremental import affected_baskets
 from basketloom.operators.mining.projection import frequent_itemsets
 from basketloom.plans.materialize import materialize, materialize_counting
+from basketloom.sources.feeds import accepted, parse_review_feed
 from basketloom.sources.versioned import VersionedTable
 
 
@@ -56,12 +57,22 @@ class ItemsetStore:
     def _catch_up(self) -> None:
         entries, version = self.baskets.read(), self.baskets.version()
         is_new = F.col("version") > self.itemsets.version()
-        recounted = frequent_itemsets(affected_entries(entries, entries.where(is_new)), self.min_support)
+        affected = affected_baskets(entries, materialize(entries.where(is_new)))
+        recounted = frequent_itemsets(affected, self.min_support)
         stored = self.itemsets.read().selectExpr("itemset", "support AS old_support")
         raised = materialize(recounted.join(stored, "itemset", "left").where("support > coalesce(old_support, 0)"))
         newly_frequent = with_support(
             raised.where("old_support IS NULL").selectExpr("itemset", "support AS new_support"),
-            Baskets(entries.where(~is_new)),
+            Baskets(affected.entries.where(~is_new)),
         ).selectExpr("itemset", "support AS old_support", "new_support AS support")
         changes = newly_frequent.unionByName(raised.where("old_support IS NOT NULL"))
         self.itemsets.upsert(changes.selectExpr("*", f"{version}L AS version"), ["itemset"], version)
+
+
+def refresh_itemsets(reviews: DataFrame, feed: DataFrame, path: str, min_support: int = 10) -> DataFrame:
+    """Bring the stored frequent sets of businesses up to date with the valid lines of a raw feed.
+
+    The first run starts the store from ``reviews``; later runs do not read them.
+    """
+    store = ItemsetStore(reviews.sparkSession, path, min_support).create(reviews)
+    return store.add(accepted(parse_review_feed(feed))).read()

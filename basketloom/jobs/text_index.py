@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from basketloom.operators.similarity.minhash import Banding
 from basketloom.operators.similarity.texts import TextIndex, index_texts, look_up_texts
 from basketloom.sources.feeds import accepted, parse_review_feed
-from basketloom.sources.versioned import VersionedTable
+from basketloom.sources.versioned import VersionedTable, publish
 
 
 def write_review_index(reviews: DataFrame, path: str, threshold: float = 0.8, more_than: int = 10) -> None:
@@ -33,3 +33,8 @@ def find_copied_reviews(feed: DataFrame, index_path: str) -> DataFrame:
     matches = look_up_texts(accepted(parse_review_feed(feed)), F.struct("line_id", "review_id"), index)
     others = matches.where("owner_a.review_id != owner_b")
     return others.selectExpr("owner_a.line_id", "owner_b AS review_id", "jaccard")
+
+
+def write_copied_reviews(feed: DataFrame, index_path: str, path: str) -> DataFrame:
+    """Write which lines of a raw feed nearly repeat which indexed reviews."""
+    return publish(find_copied_reviews(feed, index_path), path)

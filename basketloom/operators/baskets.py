@@ -165,12 +165,17 @@ def size_distribution(reviews: DataFrame) -> DataFrame:
 
 
 def largest_baskets(reviews: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` largest baskets of each side, with their share of all pairs on that side."""
-    keys = materialize(_keys_of_both_sides(reviews)).selectExpr("*", "basket_size * (basket_size - 1) DIV 2 AS n_pairs")
-    totals = keys.groupBy("side").agg(F.sum(F.col("n_pairs").cast("double")).alias("all_pairs"))
+    """The ``k`` largest baskets of each side, with their share of all pairs on that side.
+
+    ``n_pairs`` is null for a basket of over four billion items, whose pairs do not fit in a bigint.
+    """
+    n_pairs = "CAST(basket_size AS DECIMAL(16)) * CAST(basket_size - 1 AS DECIMAL(16)) / 2 AS n_pairs"
+    keys = materialize(_keys_of_both_sides(reviews))
+    totals = keys.groupBy("side").agg(F.expr("sum(basket_size * (basket_size - 1D) / 2) AS all_pairs"))
     return (
         top_per_group(keys, ["side"], [F.desc("basket_size"), "key_id"], k)
+        .selectExpr("side", "position", "key_id", "n_rows", "basket_size", n_pairs)
         .join(totals, "side")
-        .withColumn("pair_share", F.try_divide("n_pairs", "all_pairs"))
-        .select("side", "position", "key_id", "n_rows", "basket_size", "n_pairs", "pair_share")
+        .withColumns({"n_pairs": F.col("n_pairs").try_cast("long"), "pair_share": F.try_divide("n_pairs", "all_pairs")})
+        .drop("all_pairs")
     )

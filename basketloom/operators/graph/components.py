@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from basketloom.operators.baskets import Baskets
 from basketloom.operators.similarity.baskets import similar_sets
 from basketloom.operators.similarity.twins import fold
-from basketloom.plans.materialize import materialize, materialize_measuring
+from basketloom.plans.materialize import materialize, materialize_measuring, release
 from basketloom.plans.skew import lookup
 
 
@@ -19,25 +19,28 @@ def _both_ways(edges: DataFrame, a: str, b: str) -> DataFrame:
 def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     """Each ``node`` with an edge to another, and its ``component``: the least node it is connected to.
 
-    Large-star and small-star steps alternate until every component is a star, which takes a number
-    of passes logarithmic in practice, however long the chains are (Kiveris et al., "Connected
-    components in MapReduce and beyond", 2014). No step gathers a node's neighbours.
+    Large-star and small-star steps alternate until both ends of every edge know the same least
+    node. That takes a number of passes logarithmic in practice, however long the chains are
+    (Kiveris et al., "Connected components in MapReduce and beyond", 2014). No step gathers a
+    node's neighbours.
     """
-    edges = edges.where(f"{a} != {b}").selectExpr(f"greatest({a}, {b}) AS high", f"least({a}, {b}) AS low")
+    ordered = edges.selectExpr(f"greatest({a}, {b}) AS high", f"least({a}, {b}) AS low")
+    edges = materialize(ordered.where("high != low").distinct())
     while True:
-        edges = materialize(edges.distinct())
         arcs = _both_ways(edges, "high", "low")
-        nodes, measured = materialize_measuring(
-            arcs.groupBy("node").agg(F.expr("least(node, min(other)) AS component"), F.count("*").alias("degree")),
-            n_unsettled=F.expr("count_if(component < node AND degree > 1)"),
-        )
-        if not measured["n_unsettled"]:
-            return nodes.drop("degree")
-        large = materialize(
-            lookup(arcs.where("other > node"), nodes, ["node"]).selectExpr("other AS high", "component AS low").distinct()
+        nodes = materialize(arcs.groupBy("node").agg(F.expr("least(node, min(other)) AS component")))
+        # Large star: each node hands its greater neighbours to the least node it knows.
+        handed = lookup(edges, nodes.toDF("low", "lowest"), ["low"]).selectExpr("high", "lowest AS low").distinct()
+        large, measured = materialize_measuring(
+            lookup(handed, nodes.toDF("high", "component"), ["high"]), n_split=F.expr("count_if(low != component)")
         )
+        if not measured["n_split"]:
+            return nodes
+        # Small star: each node and its lesser neighbours go to the least of them.
         lowest = large.groupBy("high").agg(F.min("low").alias("lowest"))
-        edges = lookup(large, lowest, ["high"]).selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low")
+        small = lookup(large, lowest, ["high"]).selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low")
+        earlier, edges = edges, materialize(small.distinct())
+        release(earlier, nodes, large)
 
 
 def basket_rings(baskets: Baskets, threshold: float, larger_than: int = 0) -> DataFrame:

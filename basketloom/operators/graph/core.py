@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.operators.baskets import Baskets
-from basketloom.plans.materialize import materialize_measuring
-from basketloom.plans.skew import lookup
+from basketloom.plans.materialize import materialize_measuring, release
+from basketloom.plans.skew import group_sizes, lookup
 
 # Up to this many newly removed ids are broadcast, so that a late pass only scans the entries.
 _BROADCAST_NODES = 200_000
@@ -23,17 +23,17 @@ def dense_core(baskets: Baskets, min_items: int, min_baskets: int) -> DataFrame:
     node = ["is_basket", "node"]
     weak = F.col("degree") < F.when(F.col("is_basket"), min_items).otherwise(min_baskets)
 
-    degrees = arcs.groupBy(*node).agg(F.count("*").alias("degree"))
-    while True:
-        degrees, measured = materialize_measuring(degrees, n_weak=F.count_if(weak))
-        if not measured["n_weak"]:
-            break
+    degrees, measured = materialize_measuring(group_sizes(arcs, node, "degree"), n_weak=F.count_if(weak))
+    while measured["n_weak"]:
         removed = degrees.where(weak).select(*node)
         if measured["n_weak"] <= _BROADCAST_NODES:
             removed = F.broadcast(removed)
         cut = lookup(arcs, removed, node, "left_semi").selectExpr("NOT is_basket", "other", "-1L")
         # What is subtracted from a node that is already gone leaves it below zero.
-        degrees = degrees.where(~weak).union(cut).groupBy(*node).agg(F.sum("degree").alias("degree")).where("degree > 0")
+        lowered = degrees.where(~weak).union(cut).groupBy(*node).agg(F.sum("degree").alias("degree"))
+        earlier = degrees
+        degrees, measured = materialize_measuring(lowered.where("degree > 0"), n_weak=F.count_if(weak))
+        release(earlier)
 
     sizes = degrees.where("is_basket").selectExpr("node AS basket", "degree AS n_items")
     supports = degrees.where("NOT is_basket").selectExpr("node AS item", "degree AS n_baskets")

@@ -25,9 +25,8 @@ def _followers(baskets: Baskets, n_neighbours: int, shrinkage: float) -> DataFra
 def _popular(baskets: Baskets, k: int) -> DataFrame:
     """For each basket, so many of the most popular items that at least ``k`` must be new to it."""
     chart = materialize(ranked_items(baskets))
-    starts = baskets.sizes().selectExpr("basket", f"size + {k} AS depth").selectExpr(
-        "*", f"explode(sequence(1L, depth, {_POSITIONS_PER_ROW}L)) AS start"
-    )
+    depths = baskets.census.sizes.selectExpr("basket", f"size + {k} AS depth")
+    starts = depths.selectExpr("*", f"explode(sequence(1L, depth, {_POSITIONS_PER_ROW}L)) AS start")
     positions = fan_out(starts, "basket", "start").selectExpr(
         "basket", f"explode(sequence(start, least(depth, start + {_POSITIONS_PER_ROW - 1}))) AS position"
     )

@@ -10,48 +10,61 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.functions.hashing import fast_bucket
-from basketloom.functions.text import is_blank, pieces
-from basketloom.plans.materialize import materialize_counting
-from basketloom.plans.skew import block_count, fan_out, with_group_size
+from basketloom.functions.text import pieces
+from basketloom.operators.words import vocabulary
+from basketloom.plans.materialize import materialize, materialize_counting
+from basketloom.plans.skew import block_count, with_group_size
 
 # One review is too short to show a topic, so a business's reviews are pooled into documents of about
 # this many. A hot business has many documents rather than a huge one.
 REVIEWS_PER_DOCUMENT = 50
 
-_DOCUMENTS_PER_UPDATE = 1000
 _SCHEMA = "business_id string, topic int, share double, top_words array<string>"
 
 
-def _documents(reviews: DataFrame) -> tuple[DataFrame, int]:
+def _pooled(reviews: DataFrame) -> DataFrame:
+    """One ``business_id, text`` row per document, in an order that is the same in every run."""
     texts = reviews.select("review_id", "business_id", "text").dropna()
     part = fast_bucket(block_count("n_reviews", REVIEWS_PER_DOCUMENT), "review_id").alias("part")
-    return materialize_counting(
+    return (
         with_group_size(texts, ["business_id"], "n_reviews")
         .groupBy("business_id", part)
-        .agg(F.sort_array(F.collect_set(F.struct("review_id", "text")))["text"].alias("texts"))
-        .select("business_id", "part", pieces(F.concat_ws(" ", "texts")).alias("words"))
+        .agg(F.expr("array_join(sort_array(collect_set((review_id, text))).text, ' ') AS text"))
+        .sortWithinPartitions("business_id", "part")
     )
 
 
-def _vocabulary(documents: DataFrame, n_documents: int, stopwords: DataFrame, size: int) -> list[str]:
-    """The most widespread words, without those in over half of the documents, which separate nothing."""
-    spread = (
-        documents.selectExpr("explode(array_distinct(words)) AS word")
-        .where(~is_blank(F.col("word")))
-        .groupBy("word")
-        .count()
-        .join(stopwords, "word", "left_anti")
-        .where(F.col("count") <= max(n_documents / 2, 1))
-    )
-    return [row["word"] for row in spread.orderBy(F.desc("count"), "word").take(size)]
-
+def _topical_words(documents: DataFrame, stopwords: DataFrame, n_words: int) -> list[str]:
+    """The words that bunch up most: they are in fewer documents than chance would put them in.
 
-def _leading_words(weights: np.ndarray, vocabulary: list[str], n_words: int) -> list[list[str]]:
+    Common words that everyone uses would otherwise swamp the model (Church and Gale, "Inverse
+    document frequency: a measure of deviations from Poisson", 1995).
+    """
+    # Lengths are grouped in steps of a fifth, so there are about a hundred classes at most.
+    classes = (
+        documents.select(F.length("text").alias("length"))
+        .where("length > 0")
+        .groupBy(F.floor(F.log(1.2, "length")))
+        .agg(F.avg("length").alias("length"), F.count("*").alias("n"))
+        .collect()
+    )
+    if not classes:
+        return []
+    rate = F.col("n_occurrences") / sum(row["length"] * row["n"] for row in classes)
+    lengths, counts = (F.lit([float(row[name]) for row in sorted(classes)]) for name in ("length", "n"))
+    per_class = F.zip_with(lengths, counts, lambda length, n: -n * F.expm1(-rate * length))
+    by_chance = F.aggregate(per_class, F.lit(0.0), lambda total, n: total + n)
+    bunching = (by_chance - F.col("n_reviews")) / F.sqrt("n_reviews")
+    ranked = vocabulary(documents, stopwords).where("n_reviews > 1").select("word", bunching.alias("bunching"))
+    return [row["word"] for row in ranked.orderBy(F.desc("bunching"), "word").take(n_words)]
+
+
+def _leading_words(weights: np.ndarray, words: list[str], n_words: int) -> list[list[str]]:
     """Per topic, the words that add most to its divergence from the whole corpus."""
     in_topic = weights / weights.sum(axis=0)
     overall = weights.sum(axis=1, keepdims=True) / weights.sum()
     relevance = in_topic * np.log(in_topic / overall)
-    return [[vocabulary[index] for index in np.argsort(-column)[:n_words]] for column in relevance.T]
+    return [[words[index] for index in np.argsort(-column)[:n_words]] for column in relevance.T]
 
 
 def business_topics(
@@ -59,40 +72,40 @@ def business_topics(
     stopwords: DataFrame,
     n_topics: int = 12,
     n_words: int = 10,
-    vocabulary_size: int = 5000,
-    n_updates: int = 30,
+    vocabulary_size: int = 1000,
+    n_updates: int = 20,
+    documents_per_update: int = 2000,
     seed: int = 0,
 ) -> DataFrame:
-    """One row per business and ``topic``: its ``share`` of the business's words, and its ``top_words``.
+    """One row per business and ``topic``: its ``share`` of the business's text, and its ``top_words``.
 
-    The model has a fixed size. Businesses whose texts hold no word of its vocabulary have no rows.
+    The model has a fixed size and learns from random mini-batches; every text then counts towards
+    its business's mix. A business whose texts hold none of the model's words gets an even mix.
     """
-    documents, n_documents = _documents(reviews)
-    vocabulary = _vocabulary(documents, n_documents, stopwords, vocabulary_size)
-    if not vocabulary:
+    documents, n_documents = materialize_counting(_pooled(reviews))
+    words = _topical_words(documents, stopwords, vocabulary_size)
+    if not words:
         return reviews.sparkSession.createDataFrame([], _SCHEMA)
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-    vectors, _ = materialize_counting(
-        fan_out(counter.transform(documents), "business_id", "part")
-        .sortWithinPartitions("business_id", "part")
-        .selectExpr("business_id", "size(words) AS length", "features")
-    )
+    counter = CountVectorizerModel.from_vocabulary(words, inputCol="words", outputCol="features")
+    split = documents.select("business_id", F.length("text").alias("length"), pieces("text").alias("words"))
+    vectors = materialize(counter.transform(split).drop("words"))
     model = LDA(
         k=n_topics,
         maxIter=n_updates,
-        subsamplingRate=min(1.0, _DOCUMENTS_PER_UPDATE / n_documents),
+        subsamplingRate=min(1.0, documents_per_update / n_documents),
         learningOffset=1.0,
+        optimizeDocConcentration=False,
         seed=seed,
     ).fit(vectors)
 
-    leading = _leading_words(model.topicsMatrix().toArray(), vocabulary, n_words)
+    leading = _leading_words(model.topicsMatrix().toArray(), words, n_words)
     mixes = model.transform(vectors).select(
         "business_id", "length", F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "share")
     )
+    share = F.expr("try_divide(sum(share * length), sum(length) FILTER (WHERE share > 0))")
     return (
-        mixes.where("share > 0")
-        .groupBy("business_id", "topic")
-        .agg(F.expr("sum(share * length) / sum(length) AS share"))
+        mixes.groupBy("business_id", "topic")
+        .agg(F.coalesce(share, F.lit(1 / n_topics)).alias("share"))
         .withColumn("top_words", F.lit(leading)[F.col("topic")])
     )

@@ -6,21 +6,17 @@ from pyspark.sql import DataFrame
 
 from basketloom.operators.baskets import Baskets
 from basketloom.plans.materialize import materialize
-from basketloom.plans.skew import lookup
+from basketloom.plans.skew import lookup, restrict
 
 
-def sharing(entries: DataFrame, column: str, others: DataFrame) -> DataFrame:
-    """The entries whose ``basket``, or whose ``item``, also occurs in ``others``."""
-    return lookup(entries, others.select(column).distinct(), [column], "left_semi")
+def grown_entries(entries: DataFrame, added: DataFrame) -> DataFrame:
+    """All entries of the baskets that occur in the written table ``added``."""
+    return lookup(entries, added.select("basket").distinct(), ["basket"], "left_semi")
 
 
-def affected_entries(entries: DataFrame, added: DataFrame) -> Baskets:
-    """The part of ``entries`` that decides the support of every itemset that ``added`` has raised.
+def affected_baskets(entries: DataFrame, added: DataFrame) -> Baskets:
+    """All baskets, reduced to the items of those that grew. ``entries`` includes ``added``.
 
-    ``entries`` includes ``added``. A raised set lies within a basket that grew and holds an added
-    item, so mining the result gives its exact support. Other sets may come out too low, but never
-    higher than before.
+    An itemset whose support has risen lies within a basket that grew, so it keeps its exact support.
     """
-    grown_baskets = sharing(entries, "basket", added)
-    baskets_with_added_item = sharing(entries, "basket", sharing(entries, "item", added))
-    return Baskets(materialize(sharing(baskets_with_added_item, "item", grown_baskets).select("basket", "item")))
+    return Baskets(materialize(restrict(entries, grown_entries(entries, added).select("item"))))

@@ -55,10 +55,7 @@ def summarize(
 
 
 def prolific_users(reviews: DataFrame, more_than: int = 10) -> DataFrame:
-    """The users who reviewed ``more_than`` so many distinct businesses, with ``n_businesses``.
-
-    Works on a stream as well as on a table.
-    """
+    """The users who reviewed ``more_than`` so many distinct businesses, with ``n_businesses``."""
     pairs = reviews.select("user_id", "business_id").where("user_id IS NOT NULL AND business_id IS NOT NULL")
     counts = pairs.distinct().groupBy("user_id").agg(F.count("*").alias("n_businesses"))
     return counts.where(F.col("n_businesses") > more_than)

@@ -10,9 +10,9 @@ from basketloom.operators.categories import business_categories
 from basketloom.plans.materialize import materialize_counting
 from basketloom.plans.skew import lookup, tiled_pairs
 
-# Theta sketches keep 2 ** n hashes: standard errors of 0.8% for counts and 1.6% for audiences.
+# Theta sketches keep 2 ** n hashes: standard errors of 0.8% for a count and at most 0.016 for an overlap.
 COUNT_SKETCH_BITS = 14
-AUDIENCE_SKETCH_BITS = 12
+AUDIENCE_SKETCH_BITS = 10
 
 _SKETCHES_PER_TILE = 32
 

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from basketloom.sources.files import TemporaryFolder
 
 _choosing_folder = threading.Lock()
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
+_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -37,12 +39,16 @@ def checkpoint_folder(spark: SparkSession) -> str:
     return configured or context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder in the checkpoint folder. It lasts as long as the scope or the application."""
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
     folder = TemporaryFolder(spark, f"{checkpoint_folder(spark).rstrip('/')}/scratch-")
     if (scope := _scope.get()) is not None:
         scope.append(folder)
-    return folder.path
+    return folder
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new folder in the checkpoint folder. It lasts as long as the scope or the application."""
+    return _new_folder(spark).path
 
 
 @contextmanager
@@ -61,9 +67,17 @@ def scratch_scope() -> Iterator[None]:
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute the rows now and return them as a table, read by ``spark`` or their own session."""
     spark = spark or rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _new_folder(spark)
+    rows.write.parquet(folder.path, mode="append")
+    table = spark.read.schema(rows.schema).parquet(folder.path)
+    _folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned and nothing will read again, such as a loop's earlier passes."""
+    for table in tables:
+        _folders.pop(table).remove()
 
 
 def materialize_measuring(

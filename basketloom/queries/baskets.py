@@ -10,7 +10,6 @@ from basketloom.operators import baskets, watch_sets
 from basketloom.operators.mining import pair_buckets, pairs
 from basketloom.plans.materialize import scratch_folder
 from basketloom.queries.common import ACTIVE, BASKETS, MIN_SUPPORT, VISITS, WATCHED, YEAR, hashed, review_baskets
-from basketloom.sources.csv_lines import parse_visit_lines
 from basketloom.sources.tables import load
 
 _AS_BUSINESSES = {"item": "business_id", "item_a": "business_a", "item_b": "business_b"}
@@ -30,8 +29,7 @@ FROM baskets WHERE n_businesses > 5 GROUP BY user_id
 
 def business_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted users of every business in every year of the visit files."""
-    visits = parse_visit_lines(load(spark, data_dir, "visit_lines"))
-    return derived_tables.write_business_baskets(visits, scratch_folder(spark))
+    return derived_tables.write_business_baskets(load(spark, data_dir, "visit_lines"), scratch_folder(spark))
 
 
 BUSINESS_BASKETS_SQL = f"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom.jobs import derived_tables
-from basketloom.jobs.itemset_store import ItemsetStore
+from basketloom.jobs.itemset_store import refresh_itemsets
 from basketloom.operators.baskets import Baskets
 from basketloom.operators.categories import category_baskets
 from basketloom.operators.mining import candidates, rules, sequences, studies, top
@@ -28,7 +28,6 @@ from basketloom.queries.common import (
     spelled_out,
     words_of,
 )
-from basketloom.sources.feeds import accepted, parse_review_feed
 from basketloom.sources.tables import load
 
 
@@ -260,9 +259,8 @@ SELECT array_to_string(items, ' ') AS itemset, size, support FROM itemsets
 
 def itemsets_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored frequent sets of businesses after the feed has been added, with their earlier supports."""
-    store = ItemsetStore(spark, scratch_folder(spark), MIN_SUPPORT).create(load(spark, data_dir, "reviews"))
-    store.add(accepted(parse_review_feed(load(spark, data_dir, "review_feed"))))
-    return spelled_out(store.read(), "old_support", "support")
+    reviews, feed = load(spark, data_dir, "reviews"), load(spark, data_dir, "review_feed")
+    return spelled_out(refresh_itemsets(reviews, feed, scratch_folder(spark), MIN_SUPPORT), "old_support", "support")
 
 
 ITEMSETS_INCREMENTAL_REFRESH_SQL = f"""

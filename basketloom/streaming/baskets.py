@@ -7,14 +7,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.operators.baskets import Baskets, distinct_entries
+from basketloom.operators.baskets import Baskets, as_entries
 from basketloom.operators.mining.containment import containing_baskets
-from basketloom.operators.mining.incremental import affected_entries, sharing
+from basketloom.operators.mining.incremental import affected_baskets, grown_entries
 from basketloom.operators.mining.pairs import frequent_pairs
 from basketloom.operators.watch_sets import as_itemsets
 from basketloom.plans.materialize import materialize
-from basketloom.plans.skew import lookup
+from basketloom.plans.skew import group_sizes, lookup
 from basketloom.sources.versioned import VersionedTable
+from basketloom.streaming.dedup import first_sightings
 from basketloom.streaming.runner import StreamJob
 
 
@@ -28,7 +29,7 @@ def _on_growth(
         baskets.append(added.selectExpr("*", f"{batch_id}L AS batch"), batch_id)
         recount(baskets.read(), added, batch_id)
 
-    return StreamJob(distinct_entries(reviews), "append", grow, output_dir, result)
+    return StreamJob(first_sightings(as_entries(reviews)), "append", grow, output_dir, result)
 
 
 def pair_tracker(reviews: DataFrame, output_dir: str, min_support: int = 10) -> StreamJob:
@@ -42,7 +43,7 @@ def pair_tracker(reviews: DataFrame, output_dir: str, min_support: int = 10) ->
     result = VersionedTable(reviews.sparkSession, f"{output_dir}/result", schema=schema)
 
     def recount(entries: DataFrame, added: DataFrame, batch_id: int) -> None:
-        counted = frequent_pairs(affected_entries(entries, added), min_support)
+        counted = frequent_pairs(affected_baskets(entries, added), min_support)
         stored = result.read(before=batch_id).withColumnRenamed("support", "old_support")
         compared = counted.select("item_a", "item_b", "support").toDF(*pair, "support").join(stored, pair, "left")
         result.upsert(compared.where("support > coalesce(old_support, 0)").drop("old_support"), pair, batch_id)
@@ -58,9 +59,9 @@ def watch_set_tracker(reviews: DataFrame, watch_sets: DataFrame, output_dir: str
     watched = as_itemsets(watch_sets)
 
     def recount(entries: DataFrame, added: DataFrame, batch_id: int) -> None:
-        grown = Baskets(materialize(sharing(entries, "basket", added)))
-        matches = containing_baskets(watched, grown, since="batch")
-        gains = materialize(matches.where(F.col("batch") == batch_id).groupBy("itemset").agg(F.count("*").alias("support")))
+        grown = Baskets(materialize(grown_entries(entries, added)))
+        completed = containing_baskets(watched, grown, since="batch").where(F.col("batch") == batch_id)
+        gains = materialize(group_sizes(completed, ["itemset"], "support"))
         earlier = supports.read(before=batch_id, matching=gains.select("itemset"))
         raised = materialize(gains.unionByName(earlier).groupBy("itemset").agg(F.sum("support").alias("support")))
         supports.upsert(raised, ["itemset"], batch_id)

@@ -11,8 +11,14 @@ from basketloom.plans.materialize import materialize
 from basketloom.plans.skew import lookup
 from basketloom.sources.feeds import ARRIVAL, accepted, latest_versions, parse_review_feed, rejected
 from basketloom.sources.versioned import VersionedTable
+from basketloom.streaming.dedup import first_sightings
 from basketloom.streaming.runner import StreamJob
 
+_DAILY_RATINGS = "business_id string, day date, n_reviews bigint, avg_stars double, n_late bigint"
+_CURRENT_REVIEWS = (
+    "review_id string, business_id string, day date, stars double, received_at timestamp_ntz, line_id bigint"
+)
+
 
 def daily_top_words(feed: DataFrame, stopwords: DataFrame, output_dir: str, k: int = 10) -> StreamJob:
     """The ``k`` most frequent words of the valid lines that arrived on each day."""
@@ -36,12 +42,9 @@ def state_extract(feed: DataFrame, businesses: DataFrame, output_dir: str, state
     result = VersionedTable(spark, f"{output_dir}/result", "csv", ", ".join(f"{name} string" for name in columns))
     quarantine = VersionedTable(spark, f"{output_dir}/quarantine")
     in_state = businesses.where(F.col("state") == state).select("business_id").distinct()
-    first_seen = (
-        parse_review_feed(feed)
-        .drop("stars", "date", "text")
-        .withColumn("rejected_line_id", F.expr("IF(status = 'ok', NULL, line_id)"))
-        .dropDuplicates([*columns, "rejected_line_id"])
-    )
+    # A valid line is known by its ids alone, and an invalid one by its arrival.
+    arrival = [f"IF(status = 'ok', NULL, {name}) AS {name}" for name in ARRIVAL]
+    first_seen = first_sightings(parse_review_feed(feed).selectExpr(*columns, "status", "line", *arrival))
 
     def append(batch: DataFrame, batch_id: int) -> None:
         quarantine.append(rejected(batch), batch_id)
@@ -58,16 +61,8 @@ def daily_ratings(feed: DataFrame, output_dir: str, late_after_days: int = 7) ->
     """
     spark = feed.sparkSession
     by_day = ["business_id", "day"]
-    result = VersionedTable(
-        spark,
-        f"{output_dir}/result",
-        schema="business_id string, day date, n_reviews bigint, avg_stars double, n_late bigint",
-    )
-    current = VersionedTable(
-        spark,
-        f"{output_dir}/reviews",
-        schema="review_id string, business_id string, day date, stars double, received_at timestamp_ntz, line_id bigint",
-    )
+    result = VersionedTable(spark, f"{output_dir}/result", schema=_DAILY_RATINGS)
+    current = VersionedTable(spark, f"{output_dir}/reviews", schema=_CURRENT_REVIEWS)
     quarantine = VersionedTable(spark, f"{output_dir}/quarantine")
 
     def version_changes(batch: DataFrame, batch_id: int) -> DataFrame:

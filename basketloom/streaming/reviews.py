@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.functions.dates import year_of
+from basketloom.operators.baskets import as_entries
 from basketloom.operators.categories import add_up, best_rated, category_totals
-from basketloom.operators.reviews import prolific_users
+from basketloom.plans.skew import group_sizes
 from basketloom.sources.versioned import VersionedTable
+from basketloom.streaming.dedup import first_sightings
 from basketloom.streaming.runner import StreamJob
 
 
@@ -18,7 +20,7 @@ def yearly_counts(reviews: DataFrame, output_dir: str) -> StreamJob:
     result = VersionedTable(reviews.sparkSession, f"{output_dir}/result", schema=schema)
     dated = reviews.select(year_of("date").alias("year"), "business_id", "stars")
     # A stream cannot count distinct values, but it can count the first sighting of each.
-    sightings = dated.where("business_id IS NOT NULL").select("year", "business_id").distinct()
+    sightings = first_sightings(dated.where("business_id IS NOT NULL").select("year", "business_id"))
     events = dated.selectExpr("year", "true AS is_review", "stars").union(sightings.selectExpr("year", "false", "NULL"))
     counts = events.groupBy("year").agg(
         F.expr("count_if(is_review) AS n_reviews"),
@@ -53,4 +55,5 @@ def prolific_user_tracker(reviews: DataFrame, output_dir: str, more_than: int =
     def upsert(changed: DataFrame, batch_id: int) -> None:
         result.upsert(changed, ["user_id"], batch_id)
 
-    return StreamJob(prolific_users(reviews, more_than), "update", upsert, output_dir, result)
+    sizes = group_sizes(first_sightings(as_entries(reviews)), ["basket"], "size").where(F.col("size") > more_than)
+    return StreamJob(sizes.toDF("user_id", "n_businesses"), "update", upsert, output_dir, result)

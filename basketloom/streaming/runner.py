@@ -12,9 +12,11 @@ from basketloom.plans.materialize import materialize, scratch_scope
 from basketloom.sources.tables import SCHEMAS
 from basketloom.sources.versioned import VersionedTable
 
+FILES_PER_BATCH = 1000
+
 
 def read_stream(
-    spark: SparkSession, path: str, table: str, files_per_batch: int = 1000, file_format: str = "parquet"
+    spark: SparkSession, path: str, table: str, files_per_batch: int = FILES_PER_BATCH, file_format: str = "parquet"
 ) -> DataFrame:
     """The files that appear in a folder, as a stream with the declared schema of ``table``."""
     reader = spark.readStream.schema(SCHEMAS[table]).options(maxFilesPerTrigger=files_per_batch, mode="FAILFAST")

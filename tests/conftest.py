@@ -7,8 +7,9 @@ import os
 import pytest
 
 from basketloom.session import get_session
-
-pytest.register_assert_rewrite("tests.helpers")
+from basketloom.sources.tables import SCHEMAS
+from tests.helpers import write_parquet
+from tests.messy import messy_tables
 
 
 @pytest.fixture(scope="session")
@@ -30,3 +31,19 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+def _write_tables(folder, tables):
+    for table, rows in tables.items():
+        write_parquet(folder / f"{table}.parquet", table, rows)
+    return folder
+
+
+@pytest.fixture(scope="session")
+def messy_dir(spark, tmp_path_factory):
+    return _write_tables(tmp_path_factory.mktemp("messy"), messy_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return _write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(SCHEMAS, ()))

@@ -8,22 +8,15 @@ import pytest
 
 from basketloom.plans.materialize import scratch_scope
 from basketloom.queries.catalog import QUERIES, sql_of
-from basketloom.sources.tables import SCHEMAS
-from tests.helpers import assert_same_rows, run_sql, write_parquet
-from tests.messy import messy_tables
+from tests.helpers import assert_same_rows, run_sql
 
 EXACT = [name for name in QUERIES if sql_of(name)]
 INEXACT = [name for name in QUERIES if not sql_of(name)]
 
 
 @pytest.fixture(scope="module")
-def folders(spark, data_dir, tmp_path_factory):
-    made = {"sample": data_dir}
-    for kind, tables in {"messy": messy_tables(), "empty": dict.fromkeys(SCHEMAS, [])}.items():
-        made[kind] = tmp_path_factory.mktemp(kind)
-        for table, rows in tables.items():
-            write_parquet(made[kind] / f"{table}.parquet", table, rows)
-    return made
+def folders(data_dir, messy_dir, empty_dir):
+    return {"sample": data_dir, "messy": messy_dir, "empty": empty_dir}
 
 
 @pytest.fixture(scope="module")

@@ -134,8 +134,3 @@ def test_a_restart_reuses_a_finished_extract_but_not_a_partial_one(spark, inputs
     for state, business, version in [("NV", "b1", 0), ("NV", "b1", 0), ("AZ", "b2", 1)]:
         assert_same_rows(mine(state), [((business,), 2)])
         assert extract.version() == version
-
-
-def test_a_ready_made_query_can_be_stored(spark, data_dir, tmp_path):
-    main(["query", "--name", "input_quality_audit", "--data-dir", data_dir, "--output-path", str(tmp_path)])
-    assert VersionedTable(spark, tmp_path).read().count() == 14

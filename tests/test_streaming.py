@@ -33,14 +33,6 @@ JOBS = {
 }
 
 
-@pytest.fixture(scope="module")
-def tables(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("tables")
-    for table, rows in TABLES.items():
-        write_parquet(folder / f"{table}.parquet", table, rows)
-    return folder
-
-
 def stop(*arguments, **options):
     raise RuntimeError("stopped")
 
@@ -55,12 +47,12 @@ def stopping_after_everything_is_written(job):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_a_repeated_batch_is_neither_lost_nor_counted_twice(spark, tables, tmp_path, name):
+def test_a_repeated_batch_is_neither_lost_nor_counted_twice(spark, messy_dir, tmp_path, name):
     build, source, *static = JOBS[name]
 
     def job():
         stream = read_stream(spark, str(tmp_path / "in"), source, files_per_batch=1)
-        return build(stream, *(load(spark, tables, table) for table in static), str(tmp_path / "out"))
+        return build(stream, *(load(spark, messy_dir, table) for table in static), str(tmp_path / "out"))
 
     write_parquet(tmp_path / "in" / "first.parquet", source, TABLES[source][::2])
     job().catch_up()
@@ -68,19 +60,32 @@ def test_a_repeated_batch_is_neither_lost_nor_counted_twice(spark, tables, tmp_p
     for stopping in (stopping_before_the_result_is_written, stopping_after_everything_is_written):
         with pytest.raises(StreamingQueryException, match="stopped"):
             stopping(job()).catch_up()
-    assert_same_rows(job().catch_up().select(*run_sql(tables, sql_of(name))[0]), run_sql(tables, sql_of(name))[1])
+    columns, expected = run_sql(messy_dir, sql_of(name))
+    assert_same_rows(job().catch_up().select(*columns), expected)
 
     if (tmp_path / "out" / "quarantine").exists():
-        invalid = run_sql(tables, f"SELECT line_id, status FROM ({sql_of('review_json_load')}) WHERE status <> 'ok'")[1]
-        assert_same_rows(VersionedTable(spark, tmp_path / "out" / "quarantine").read().select("line_id", "status"), invalid)
+        invalid = f"SELECT line_id, status FROM ({sql_of('review_json_load')}) WHERE status <> 'ok'"
+        quarantined = VersionedTable(spark, tmp_path / "out" / "quarantine").read()
+        assert_same_rows(quarantined.select("line_id", "status"), run_sql(messy_dir, invalid)[1])
+
+
+def test_copies_of_a_hot_row_do_not_reach_the_state_store(spark, tmp_path):
+    hot, other = ("r1", "u", "a", 5.0, "2018", ""), ("r2", "u", "b", 5.0, "2018", "")
+    write_parquet(tmp_path / "in" / "copies.parquet", "reviews", [hot] * 50_000 + [other])
+    job = reviews.prolific_user_tracker(read_stream(spark, str(tmp_path / "in"), "reviews"), str(tmp_path / "out"), 1)
+    query = job.start()
+    query.awaitTermination()
+    operators = query.lastProgress.stateOperators
+    assert sum(operator.customMetrics.get("numDroppedDuplicateRows", 0) for operator in operators) < 10
+    assert_same_rows(job.result.read(), [("u", 2)])
 
 
-def test_a_table_of_many_files_is_streamed_where_it_lies(spark, tables, tmp_path):
+def test_a_table_of_many_files_is_streamed_where_it_lies(spark, messy_dir, tmp_path):
     for part in range(5):
         write_parquet(tmp_path / "reviews.parquet" / f"{part}.parquet", "reviews", TABLES["reviews"][part::5])
     write_parquet(tmp_path / "businesses.parquet", "businesses", TABLES["businesses"])
     name = "stream_category_ranking"
-    assert_same_rows(QUERIES[name](spark, str(tmp_path)), run_sql(tables, sql_of(name))[1])
+    assert_same_rows(QUERIES[name](spark, str(tmp_path)), run_sql(messy_dir, sql_of(name))[1])
 
 
 def _line(line_id, received_day, review_id, business_id, stars, written):
@@ -101,10 +106,10 @@ def test_an_edit_moves_its_review_and_an_older_version_changes_nothing(spark, tm
         assert_same_rows(feeds.daily_ratings(stream, str(tmp_path / "out")).catch_up(), expected)
 
 
-def test_the_extract_is_plain_csv_with_a_header(spark, tables, tmp_path):
+def test_the_extract_is_plain_csv_with_a_header(spark, messy_dir, tmp_path):
     write_parquet(tmp_path / "in" / "all.parquet", "review_feed", TABLES["review_feed"])
     stream = read_stream(spark, str(tmp_path / "in"), "review_feed")
-    job = feeds.state_extract(stream, load(spark, tables, "businesses"), str(tmp_path / "out"))
+    job = feeds.state_extract(stream, load(spark, messy_dir, "businesses"), str(tmp_path / "out"))
     job.catch_up()
     parts = [part for folder in job.result.folders() for part in Path(folder).glob("*.csv")]
     assert {part.read_text().splitlines()[0] for part in parts} == {"user_id,business_id,review_id"}
