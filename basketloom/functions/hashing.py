@@ -24,3 +24,9 @@ def portable_bucket(text: Column | str, n_buckets: int) -> Column:
 def fast_bucket(n_buckets: Column | int, *values: Column | str) -> Column:
     """A cheap bucket number for spreading work. It is the same when a task is run again."""
     return F.pmod(F.xxhash64(*values), F.lit(n_buckets)).cast("int")
+
+
+def set_digest(column: str) -> Column:
+    """An aggregate: a 128-bit hash of the column's values, which must be distinct, in any order."""
+    halves = (f"bit_xor(xxhash64({seed}, {column}))" for seed in (1, 2))
+    return F.expr(f"unhex(md5(concat_ws(',', count(*), {', '.join(halves)})))")

@@ -32,7 +32,7 @@ def read_reviews_of_user(spark: SparkSession, path: str, user_id: str) -> DataFr
     """One user's reviews from a table of ``write_reviews_by_user``. Only their folder is read."""
     table = VersionedTable(spark, path)
     rows = table.read().where(F.col("user_id") == user_id)
-    return rows.where(F.col("partition_id") == portable_bucket(F.lit(user_id), table.commits()[0].note["n_partitions"]))
+    return rows.where(F.col("partition_id") == portable_bucket(F.lit(user_id), table.latest().note["n_partitions"]))
 
 
 def write_user_baskets(reviews: DataFrame, path: str, larger_than: int = 5) -> DataFrame:

@@ -107,8 +107,8 @@ def write_state_itemsets(
 ) -> DataFrame:
     """Extract a state's pairs to CSV, then report that extract's frequent sets of businesses.
 
-    The report is ``<output_dir>/itemsets.json``. A restart with the same paths and state reuses a
-    finished extract; run ``write_state_pairs`` first if the files have changed since.
+    The report is ``<output_dir>/itemsets.json``. A restart reuses a finished extract, unless the
+    state or the input files have changed since.
     """
     started, miner = time.monotonic(), miner_for(method, n_buckets)
     pairs = resume_state_pairs(spark, review_path, business_path, output_dir, state).where("user_id != ''")

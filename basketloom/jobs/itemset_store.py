@@ -26,6 +26,8 @@ class ItemsetStore:
         self.baskets = VersionedTable(spark, f"{path}/baskets")
         self.itemsets = VersionedTable(spark, f"{path}/itemsets")
         self.min_support = min_support
+        if (commit := self.itemsets.latest()) and commit.note != {"min_support": min_support}:
+            raise ValueError(f"the itemsets in {path} were mined with {commit.note}, not at {min_support}")
 
     def create(self, reviews: DataFrame) -> ItemsetStore:
         """Store and mine the baskets of the reviews, unless that has been done."""
@@ -33,7 +35,8 @@ class ItemsetStore:
             self.baskets.replace(distinct_entries(reviews).selectExpr("*", "0L AS version"))
         if self.itemsets.version() is None:
             mined = frequent_itemsets(Baskets(self.baskets.read()), self.min_support)
-            self.itemsets.replace(mined.selectExpr("itemset", "support AS old_support", "support", "0L AS version"))
+            first = mined.selectExpr("itemset", "support AS old_support", "support", "0L AS version")
+            self.itemsets.replace(first, note={"min_support": self.min_support})
         return self
 
     def add(self, reviews: DataFrame) -> ItemsetStore:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from basketloom.operators.categories import top_categories
 from basketloom.operators.layout import describe_partitions, place_by_key

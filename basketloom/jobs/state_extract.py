@@ -19,8 +19,10 @@ def _extract_table(spark: SparkSession, output_dir: str) -> VersionedTable:
     return VersionedTable(spark, f"{output_dir}/{EXTRACT_NAME}", "csv")
 
 
-def _origin(review_path: str, business_path: str, state: str) -> dict[str, Any]:
-    return {"reviews": str(review_path), "businesses": str(business_path), "state": state}
+def _origin(spark: SparkSession, review_path: str, business_path: str, state: str) -> dict[str, Any]:
+    """What an extract is made from."""
+    inputs = [[str(path), *files.fingerprint(spark, path)] for path in (review_path, business_path)]
+    return {"state": state, "inputs": inputs}
 
 
 def write_state_pairs(
@@ -37,11 +39,10 @@ def write_state_pairs(
     The parts form the table ``<output_dir>/user_business``, which a rerun replaces. With
     ``single_file`` they are also joined into ``<output_dir>/user_business.csv``.
     """
+    origin = _origin(spark, review_path, business_path, state)
     reviews = read_reviews(spark, review_path, infer_schema)
     businesses = read_businesses(spark, business_path, infer_schema)
-    table = _extract_table(spark, output_dir)
-    table.replace(pairs_in_state(reviews, businesses, state), note=_origin(review_path, business_path, state))
-    pairs = table.read()
+    pairs = _extract_table(spark, output_dir).replace(pairs_in_state(reviews, businesses, state), note=origin).read()
     if single_file:
         headless = f"{scratch_folder(spark)}/parts"
         pairs.write.options(**CSV_OPTIONS).csv(headless, header=False)
@@ -53,8 +54,8 @@ def write_state_pairs(
 def resume_state_pairs(
     spark: SparkSession, review_path: str, business_path: str, output_dir: str, state: str
 ) -> DataFrame:
-    """The extract in ``output_dir`` if one was finished for these paths and this state, else a new one."""
+    """The extract in ``output_dir`` if one was finished for these very files and this state, else a new one."""
     table = _extract_table(spark, output_dir)
-    if [commit.note for commit in table.commits()] == [_origin(review_path, business_path, state)]:
+    if (commit := table.latest()) and commit.note == _origin(spark, review_path, business_path, state):
         return table.read()
     return write_state_pairs(spark, review_path, business_path, output_dir, state, infer_schema=False)

@@ -23,7 +23,7 @@ def write_review_index(reviews: DataFrame, path: str, threshold: float = 0.8, mo
 def read_review_index(spark: SparkSession, path: str) -> TextIndex:
     """The stored index, with the settings that it was built with."""
     table = VersionedTable(spark, path)
-    rows, settings = table.read(), table.commits()[0].note
+    rows, settings = table.read(), table.latest().note
     return TextIndex(rows, settings["threshold"], settings["more_than"], Banding(**settings["banding"]))
 
 

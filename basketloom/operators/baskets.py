@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -92,10 +93,9 @@ class Baskets:
         """The number of baskets."""
         return self.census.n_baskets
 
-    @property
-    def has_long(self) -> bool:
-        """Whether any basket is long."""
-        return self.long_basket is not None and self.census.largest > self.long_basket
+    def has_long(self, among: float = math.inf) -> bool:
+        """Whether a basket can be long, if it is reduced to items from ``among`` so many."""
+        return self.long_basket is not None and among > self.long_basket and self.census.largest > self.long_basket
 
     @cached_property
     def long(self) -> DataFrame:
@@ -113,7 +113,7 @@ class Baskets:
 
     def regrouped(self, entries: DataFrame, group: Sequence[str]) -> Baskets:
         """Other baskets, each of which is one of these or a part of one."""
-        return Baskets(entries, group, self.long_basket if self.has_long else None)
+        return Baskets(entries, group, self.long_basket if self.has_long() else None)
 
     def sized_entries(self) -> DataFrame:
         """The entries with the ``size`` of their basket."""

@@ -40,7 +40,8 @@ def category_totals(
         .agg(F.count("*").alias("n_ratings"), F.sum("stars").alias("sum_stars"))
     )
     listings = businesses.where("categories IS NOT NULL").select("business_id", "categories", *business_keys)
-    pairings = lookup(listings, ratings, ["business_id"]).withColumn("category", F.explode(category_names("categories")))
+    rated = lookup(listings, ratings, ["business_id"])
+    pairings = rated.withColumn("category", F.explode(category_names("categories")))
     return add_up(pairings, [*business_keys, "category", *review_keys])
 
 
@@ -63,7 +64,8 @@ def top_categories(reviews: DataFrame, businesses: DataFrame, k: int = 50) -> Da
 def top_categories_by_state(reviews: DataFrame, businesses: DataFrame, k: int = 10, more_than: int = 10) -> DataFrame:
     """Each state's ``k`` best-rated categories among those with ``more_than`` so many ratings there."""
     totals = category_totals(reviews, businesses.where("state IS NOT NULL"), business_keys=["state"])
-    ranked = top_per_group(totals.where(F.col("n_ratings") > more_than), ["state"], [F.desc("avg_stars"), "category"], k)
+    eligible = totals.where(F.col("n_ratings") > more_than)
+    ranked = top_per_group(eligible, ["state"], [F.desc("avg_stars"), "category"], k)
     return ranked.select("state", "position", "category", "n_ratings", "avg_stars")
 
 

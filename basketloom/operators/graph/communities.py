@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.operators.baskets import Baskets
-from basketloom.operators.mining.pairs import both_directions, frequent_pairs
+from basketloom.operators.mining.pairs import closest_partners
 from basketloom.plans.materialize import materialize, materialize_measuring
-from basketloom.plans.ranking import top_per_group
 from basketloom.plans.skew import lookup
 
 # Propagation stops once fewer than this share of the items change their label.
@@ -25,10 +24,9 @@ def _strongest_ties(baskets: Baskets, n_ties: int) -> DataFrame:
     """
     n_combinations = F.col("item_support").cast("double") * F.col("partner_support")
     excess = F.col("support") - 1 - n_combinations / max(baskets.count, 1)
+    ties = closest_partners(baskets, excess / F.sqrt(n_combinations), n_ties).where("closeness > 0")
     # Whole-number weights add up to the same sum in any order, so a rerun breaks ties the same way.
-    weight = F.ceil(1e9 * excess / F.sqrt(n_combinations))
-    ties = both_directions(frequent_pairs(baskets, 2)).select("item", "partner", weight.alias("weight"))
-    return materialize(top_per_group(ties.where("weight > 0"), ["item"], [F.desc("weight"), "partner"], n_ties))
+    return materialize(ties.selectExpr("item", "position", "partner", "ceil(1e9 * closeness) AS weight"))
 
 
 def _propagate(ties: DataFrame, max_passes: int) -> DataFrame:
@@ -75,7 +73,11 @@ def _absorb_fragments(entries: DataFrame, basket_labels: DataFrame, item_labels:
     volumes = (
         flows.selectExpr("stack(2, label, n, 0L, IF(label = host, n, 0), host, 0L, n, 0L) AS (label, sent, got, kept)")
         .groupBy("label")
-        .agg(F.sum("sent").alias("sent"), F.sum("kept").alias("kept"), (F.sum("got") / (measured["total"] or 1)).alias("share"))
+        .agg(
+            F.sum("sent").alias("sent"),
+            F.sum("kept").alias("kept"),
+            (F.sum("got") / (measured["total"] or 1)).alias("share"),
+        )
     )
     hosts = (
         lookup(lookup(flows, volumes, ["label"]), volumes.selectExpr("label AS host", "share AS host_share"), ["host"])
@@ -99,7 +101,8 @@ def item_communities(baskets: Baskets, n_ties: int = 10, max_passes: int = 10) -
     seeds = _propagate(_strongest_ties(baskets, n_ties), max_passes)
     followers = materialize(_follow(baskets.entries, seeds, "item", "basket"))
     labels = _follow(baskets.entries, _absorb_fragments(baskets.entries, followers, seeds), "basket", "item")
-    items = materialize(baskets.supports().join(labels, "item", "left").withColumn("label", F.coalesce("label", "item")))
+    labelled = baskets.supports().join(labels, "item", "left")
+    items = materialize(labelled.withColumn("label", F.coalesce("label", "item")))
     communities = items.groupBy("label").agg(
         F.expr("min((-support, item)).item AS community_id"), F.count("*").alias("community_size")
     )

@@ -16,7 +16,9 @@ EDGES_PER_SALT = 100_000
 _STEPS_PER_TABLE = 5
 
 
-def walk_rank(baskets: Baskets, n_steps: int = 20, damping: float = 0.85, edges_per_salt: int = EDGES_PER_SALT) -> DataFrame:
+def walk_rank(
+    baskets: Baskets, n_steps: int = 20, damping: float = 0.85, edges_per_salt: int = EDGES_PER_SALT
+) -> DataFrame:
     """Each ``item``'s ``degree`` and its ``score`` after exactly ``n_steps`` simultaneous updates.
 
     Items only hear from baskets and baskets only from items. The items' last scores therefore

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.operators.baskets import Baskets, ranked_items
-from basketloom.operators.mining.pairs import both_directions, frequent_pairs
+from basketloom.operators.mining.pairs import closest_partners
 from basketloom.plans.materialize import materialize
 from basketloom.plans.ranking import top_per_group
 from basketloom.plans.skew import fan_out, lookup
@@ -18,8 +18,7 @@ def _followers(baskets: Baskets, n_neighbours: int, shrinkage: float) -> DataFra
     """For each item, the partners whose chance it raises most, and by how much."""
     by_chance = F.col("item_support") / max(baskets.count, 1) * F.col("partner_support")
     gain = (F.col("support") - by_chance) / (F.col("item_support") + shrinkage)
-    gains = both_directions(frequent_pairs(baskets, 2)).select("item", "partner", gain.alias("score")).where("score > 0")
-    return materialize(top_per_group(gains, ["item"], [F.desc("score"), "partner"], n_neighbours))
+    return materialize(closest_partners(baskets, gain, n_neighbours).where("closeness > 0"))
 
 
 def _popular(baskets: Baskets, k: int) -> DataFrame:
@@ -41,7 +40,7 @@ def recommend(baskets: Baskets, k: int = 10, n_neighbours: int = 20, shrinkage:
     """
     related = lookup(baskets.entries, _followers(baskets, n_neighbours, shrinkage), ["item"])
     scored = (
-        related.selectExpr("basket", "partner AS item", "score")
+        related.selectExpr("basket", "partner AS item", "closeness AS score")
         .union(_popular(baskets, k))
         .groupBy("basket", "item")
         .agg(F.expr("sum(bigint(score * 1e9)) AS score"))

@@ -20,7 +20,7 @@ def score_later_sentiment(reviews: DataFrame, from_year: int) -> DataFrame:
     """
     usable = materialize(
         reviews.where("text IS NOT NULL AND stars IN (1, 2, 4, 5)")
-        .select("review_id", "text", (F.col("stars") >= 4).alias("is_high"), (year_of("date") >= from_year).alias("later"))
+        .select("review_id", "text", F.expr("stars >= 4 AS is_high"), (year_of("date") >= from_year).alias("later"))
         .where("later IS NOT NULL")
         .distinct()
     ).selectExpr("*", "review_id AS document", "0 AS fold", "array(NOT is_high, is_high) AS labels")
@@ -38,10 +38,12 @@ def guess_categories(reviews: DataFrame, businesses: DataFrame, n_targets: int =
     businesses show honestly how good those for the others are.
     """
     listed = materialize(business_categories(businesses))
-    targets = [row["category"] for row in listed.groupBy("category").count().orderBy(F.desc("count"), "category").take(n_targets)]
+    most_common = listed.groupBy("category").count().orderBy(F.desc("count"), "category")
+    targets = [row["category"] for row in most_common.take(n_targets)]
     names = F.lit(targets or [None]).cast("array<string>")
 
-    carried = listed.where(F.col("category").isin(targets)).groupBy("business_id").agg(F.collect_set("category").alias("own"))
+    on_target = listed.where(F.col("category").isin(targets))
+    carried = on_target.groupBy("business_id").agg(F.collect_set("category").alias("own"))
     texts = reviews.where("text IS NOT NULL").selectExpr("business_id AS document", "text")
     documents = materialize(
         businesses.select("business_id")

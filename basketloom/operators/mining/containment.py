@@ -1,8 +1,9 @@
-"""Which baskets contain which itemsets, by equi-joins alone.
+"""Which baskets contain which itemsets, by equi-joins alone. Neither side has to be small.
 
-Neither side has to be small, and no basket is gathered into a row. An itemset is first matched on
-its two rarest items, once for all itemsets that share them, so a popular item never drives a join
-unless the set has nothing rarer. The remaining items are then looked up in the matching baskets.
+Itemsets are ordered from rare to common items, so a popular item never drives a join unless the
+set has nothing rarer. From each of its items a basket follows the sets that start there, one item
+at a time and once for all sets that start alike. After a few steps hardly any basket is left on a
+false track, and the rest of each set is checked within the row.
 """
 
 from __future__ import annotations
@@ -10,88 +11,80 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.functions.hashing import fast_bucket
 from basketloom.operators.baskets import Baskets
-from basketloom.operators.mining.pairs import with_code
-from basketloom.plans.materialize import materialize
-from basketloom.plans.skew import TILE_SIDE, block_count, each_block, fan_out, group_sizes, lookup
+from basketloom.operators.mining.ordering import with_code
+from basketloom.plans.materialize import materialize, materialize_counting
+from basketloom.plans.skew import group_sizes, lookup
 
+# The columns for the leading items of a set. A shorter set repeats its last item.
+_STEPS = ("first", "second", "third")
 
-def _encode(itemsets: DataFrame, baskets: Baskets) -> tuple[DataFrame, DataFrame]:
-    """Written tables of the wanted items that occur, and of the distinct itemsets made of them.
 
-    A set gets a ``set_no`` and its codes from rare to common as ``first``, ``second`` and ``rest``;
-    one with fewer than three items repeats its last. ``support`` is that of its first item.
-    """
-    members = itemsets.selectExpr(*baskets.group, "itemset", "explode(itemset) AS item")
-    wanted = members.select(*baskets.item_key).distinct()
-    items = materialize(with_code(baskets.supports().join(wanted, baskets.item_key)))
-    sets = materialize(
+def _encode(members: DataFrame, items: DataFrame, baskets: Baskets) -> DataFrame:
+    """A written table of the distinct itemsets all of whose items occur, with their ``codes`` and steps."""
+    steps = [f"element_at(codes, least({n}, size(codes))) AS {step}" for n, step in enumerate(_STEPS, start=1)]
+    return materialize(
         lookup(members, items, baskets.item_key)
         .groupBy(*baskets.group, "itemset")
-        .agg(F.expr("sort_array(collect_set(code)) AS codes"), F.expr("min_by(support, code) AS support"))
+        .agg(F.expr("sort_array(collect_set(code)) AS codes"))
         .where("size(codes) = size(itemset)")
-        .selectExpr(
-            *baskets.group,
-            "itemset",
-            "support",
-            "monotonically_increasing_id() AS set_no",
-            "codes[0] AS first",
-            "coalesce(get(codes, 1), codes[0]) AS second",
-            "slice(codes, least(size(codes), 3), size(codes)) AS rest",
-        )
-    )
-    return items, sets
-
-
-def _match(items: DataFrame, sets: DataFrame, baskets: Baskets, since: str | None, baskets_per_salt: int) -> DataFrame:
-    """``set_no, basket, since`` for each encoded set and each basket that contains it."""
-    # The baskets of a popular item are salted, and whatever starts with that item visits each salt.
-    n_salts = block_count("support", baskets_per_salt)
-    each_salt = each_block(n_salts).alias("salt")
-    holders = materialize(
-        lookup(baskets.entries, items, baskets.item_key).select(
-            "code", "basket", fast_bucket(n_salts, "basket").alias("salt"), F.expr(f"{since or 0} AS since")
-        )
+        .selectExpr("*", *steps)
     )
 
-    def holding(role: str, *more: str) -> DataFrame:
-        return holders.selectExpr("basket", f"code AS {role}", f"since AS {role}_since", *more)
 
-    by_anchor = ["first", "second", "salt"]
-    anchors = sets.select("first", "second", "support").distinct().select("first", "second", each_salt)
-    hold_first = lookup(fan_out(anchors, *by_anchor), holding("first", "salt"), ["first", "salt"])
-    hold_both = lookup(hold_first, holding("second"), ["basket", "second"])
-    to_check = lookup(hold_both, sets.select("first", "second", "set_no", "rest", each_salt), by_anchor).selectExpr(
-        "set_no", "basket", "first_since", "second_since", "size(rest) AS n_rest", "explode(rest) AS other"
+def _short_tails(entries: DataFrame, baskets: Baskets) -> DataFrame:
+    """For each entry, as ``first``, the ``tail`` of its basket from there on, with the ``times`` of those items."""
+    gathered = entries.groupBy(*baskets.basket_key).agg(F.expr("sort_array(collect_list((code, since))) AS held"))
+    return gathered.selectExpr("basket", "held", "posexplode(held.code) AS (index, first)").selectExpr(
+        "basket",
+        "first",
+        "slice(held.code, index + 1, size(held)) AS tail",
+        "slice(held.since, index + 1, size(held)) AS times",
     )
+
+
+def _long_tails(entries: DataFrame, sets: DataFrame) -> DataFrame:
+    """As ``_short_tails``, with only the items that some set wants together with ``first``."""
+    partners = sets.selectExpr("first", "explode(codes) AS code").distinct()
+    wanted = lookup(partners, entries.selectExpr("basket", "code AS first"), ["first"])
     return (
-        lookup(to_check, holding("other"), ["basket", "other"])
-        .groupBy("set_no", "basket", "n_rest")
-        .agg(F.expr("count(*) AS n_held"), F.expr("max(greatest(first_since, second_since, other_since)) AS since"))
-        .where("n_held = n_rest")
-        .select("set_no", "basket", "since")
+        lookup(wanted, entries, ["basket", "code"])
+        .groupBy("basket", "first")
+        .agg(F.expr("sort_array(collect_list((code, since))) AS held"))
+        .selectExpr("basket", "first", "held.code AS tail", "held.since AS times")
     )
 
 
-def containing_baskets(
-    itemsets: DataFrame, baskets: Baskets, since: str | None = None, baskets_per_salt: int = TILE_SIDE
-) -> DataFrame:
+def containing_baskets(itemsets: DataFrame, baskets: Baskets, since: str | None = None) -> DataFrame:
     """One row per distinct non-empty ``itemset`` and ``basket`` of the same group that contains it.
 
     ``since`` may name a non-null column of the entries that tells when an item entered its basket.
     The result then has that column too, telling when the itemset became complete.
     """
-    items, sets = _encode(itemsets, baskets)
-    matches = lookup(_match(items, sets, baskets, since, baskets_per_salt), sets, ["set_no"])
-    return matches.selectExpr(*baskets.group, "itemset", "basket", *([f"since AS {since}"] if since else []))
+    members = itemsets.selectExpr(*baskets.group, "itemset", "explode(itemset) AS item")
+    wanted = members.select(*baskets.item_key).distinct()
+    items, n_items = materialize_counting(with_code(baskets.supports().join(wanted, baskets.item_key)))
+    sets = _encode(members, items, baskets)
+
+    entries = lookup(baskets.entries, items, baskets.item_key)
+    entries = entries.selectExpr(*baskets.basket_key, "code", f"{since or 0} AS since")
+    if baskets.has_long(among=n_items):
+        short, long = (lookup(entries, baskets.long, baskets.basket_key, how) for how in ("left_anti", "left_semi"))
+        tails = _short_tails(short, baskets).unionByName(_long_tails(materialize(long), sets))
+    else:
+        tails = _short_tails(entries, baskets)
+
+    for depth in range(1, len(_STEPS)):
+        onward = sets.select(*_STEPS[: depth + 1]).distinct()
+        tails = lookup(tails, onward, _STEPS[:depth]).where(f"array_contains(tail, {_STEPS[depth]})")
+    matches = lookup(tails, sets, _STEPS).where("forall(codes, code -> array_contains(tail, code))")
+    completed = "array_max(transform(codes, code -> element_at(times, int(array_position(tail, code)))))"
+    return matches.selectExpr(*baskets.group, "itemset", "basket", *([f"{completed} AS {since}"] if since else []))
 
 
 def with_support(itemsets: DataFrame, baskets: Baskets) -> DataFrame:
     """Add the exact ``support`` to every row of ``itemsets``. It is 0 for the empty set."""
-    itemsets = materialize(itemsets)
-    items, sets = _encode(itemsets, baskets)
-    by_set = [*baskets.group, "itemset"]
-    counts = group_sizes(_match(items, sets, baskets, None, TILE_SIDE), ["set_no"], "n_holding")
-    counted = lookup(itemsets, counts.join(sets.select(*by_set, "set_no"), "set_no"), by_set, "left")
+    itemsets, by_set = materialize(itemsets), [*baskets.group, "itemset"]
+    counts = group_sizes(containing_baskets(itemsets, baskets), by_set, "n_holding")
+    counted = lookup(itemsets, counts, by_set, "left")
     return counted.select(*itemsets.columns, F.zeroifnull("n_holding").alias("support"))

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from basketloom.functions.hashing import fast_bucket
 from basketloom.operators.baskets import Baskets
+from basketloom.operators.mining.ordering import order_baskets
 from basketloom.operators.mining.pair_buckets import DEFAULT_BUCKETS, in_buckets
-from basketloom.operators.mining.pairs import order_baskets
 from basketloom.operators.mining.support import Support, as_threshold
 from basketloom.plans.skew import group_sizes
 

@@ -1,133 +1,23 @@
-"""Pairs of items that share enough baskets, without pairing up the items of a giant basket.
-
-Short baskets are expanded directly, at a bounded cost per entry. Long baskets are only *probed*
-for pairs that could be frequent. None is missed: if a pair occurs in ``t`` baskets, then either
-one of them is short, or the shortest of them is, for both items, not among the ``t - 1`` longest
-baskets that hold the item.
-
-Pairs far outnumber entries, so they travel as two numeric codes rather than as two ids.
-"""
+"""Pairs of items that share enough baskets."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.operators.baskets import Baskets
+from basketloom.operators.mining.ordering import OrderedBaskets, order_baskets
 from basketloom.operators.mining.support import Support, as_threshold
-from basketloom.plans.materialize import materialize, materialize_counting, materialize_measuring
-from basketloom.plans.skew import array_pairs, group_sizes, lookup, tiled_pairs, with_group_size
-
-
-def with_code(items: DataFrame) -> DataFrame:
-    """Add a ``code`` unique to each row, whose top bits grow with its ``support``.
-
-    Codes differ from one evaluation to the next, so materialize the result before using it.
-    """
-    return items.selectExpr("*", "shiftleft(floor(8 * log2(support)), 54) + monotonically_increasing_id() AS code")
-
-
-@dataclass(frozen=True)
-class OrderedBaskets:
-    """Baskets reduced to their frequent items, each of which stands there as a sortable value.
-
-    Attributes:
-        items: The frequent items with their ``support`` and ``code``.
-        short: One row per short basket with two items or more, in a sorted array ``items``.
-        long_pairs: ``first`` < ``second`` for each possibly frequent pair in each long basket.
-        n_pairs: The number of rows that ``pairs`` returns.
-    """
-
-    items: DataFrame
-    short: DataFrame
-    long_pairs: DataFrame | None
-    n_pairs: int
-
-    def pairs(self) -> DataFrame:
-        """One row per basket and pair in it. Every occurrence of a frequent pair is included."""
-        expanded = array_pairs(self.short, "items")
-        return expanded if self.long_pairs is None else expanded.unionByName(self.long_pairs)
-
-
-def order_baskets(baskets: Baskets, min_support: Support, value: str = "code") -> OrderedBaskets:
-    """Drop the rare items and sort the others within each basket.
-
-    ``value`` is the SQL expression, over an entry and its item's ``code``, that stands for the
-    entry. The code alone sorts a basket from its rarest item to its most common.
-    """
-    threshold = as_threshold(min_support, baskets)
-    if not baskets.has_long:
-        items = materialize(with_code(baskets.supports().where(F.col("support") >= threshold)))
-        return _all_short(baskets, items, value)
-
-    # Only the entries of long baskets get a size here.
-    entries = lookup(baskets.entries, baskets.long, baskets.basket_key, "left")
-    counted = entries.groupBy(*baskets.item_key).agg(F.count("*").alias("support"), F.count("size").alias("n_long"))
-    items, measured = materialize_measuring(
-        with_code(counted.where(F.col("support") >= threshold)),
-        n_in_long=F.count_if(F.col("n_long") > 0),
-        n_frequent_in_long=F.count_if(F.col("n_long") >= threshold),
-        max_long=F.max("n_long"),
-    )
-    if measured["n_in_long"] <= baskets.long_basket:
-        return _all_short(baskets, items, value)
-
-    frequent = lookup(entries, items, baskets.item_key)
-    also_in_long = F.expr("sort_array(collect_list(IF(n_long > 0, code, NULL))) AS also_in_long")
-    short, n_pairs = _gather(frequent.where("size IS NULL"), baskets.basket_key, value, also_in_long)
-    long = materialize(
-        frequent.where("size IS NOT NULL").selectExpr(
-            *baskets.basket_key, "size", "code", "n_long", f"{value} AS value"
-        )
-    )
-
-    sightings = array_pairs(short.drop("items"), "also_in_long").selectExpr("*", "true AS is_short")
-    if measured["n_frequent_in_long"]:
-        sightings = sightings.unionByName(_sightings_in_long(long, threshold, baskets.basket_key))
-    candidates = (
-        sightings.groupBy(threshold.alias("needed"), "first", "second")
-        .agg(F.count_if("is_short").alias("n_short"))
-        .selectExpr("first", "second", "needed - n_short AS missing")
-        .where(F.col("missing") <= measured["max_long"])
-    )
-    long_pairs, n_long_pairs = materialize_counting(_probe(candidates, long, baskets.basket_key))
-    return OrderedBaskets(items.drop("n_long"), short.drop("also_in_long"), long_pairs, n_pairs + n_long_pairs)
+from basketloom.plans.ranking import top_per_group
+from basketloom.plans.skew import group_sizes, lookup
 
 
-def _all_short(baskets: Baskets, items: DataFrame, value: str) -> OrderedBaskets:
-    short, n_pairs = _gather(lookup(baskets.entries, items, baskets.item_key), baskets.basket_key, value)
-    return OrderedBaskets(items.drop("n_long"), short, None, n_pairs)
-
-
-def _gather(entries: DataFrame, basket_key: Sequence[str], value: str, *more: Column) -> tuple[DataFrame, int]:
-    """One row for each of the baskets, which must be short, and the number of pairs in them."""
-    gathered = entries.groupBy(*basket_key).agg(F.expr(f"sort_array(collect_list({value})) AS items"), *more)
-    short, measured = materialize_measuring(
-        gathered.where("size(items) > 1"), n_pairs=F.expr("sum(size(items) * (size(items) - 1L) DIV 2)")
-    )
-    return short, measured["n_pairs"] or 0
-
-
-def _sightings_in_long(long: DataFrame, threshold: Column, basket_key: Sequence[str]) -> DataFrame:
-    """The pairs that long baskets alone could make frequent."""
-    # This window has one row per long basket at most, which is a small fraction of the entries.
-    place = F.row_number().over(Window.partitionBy("code").orderBy(F.desc("size"), "basket"))
-    placed = long.where(F.col("n_long") >= threshold).withColumn("place", place)
-    seeds = materialize(placed.where(F.col("place") >= threshold).select(*basket_key, "code"))
-    pairs = tiled_pairs(with_group_size(seeds, basket_key, "n_seeds"), basket_key, "code", "n_seeds")
-    return pairs.selectExpr("*", "false AS is_short")
-
-
-def _probe(candidates: DataFrame, long: DataFrame, basket_key: Sequence[str]) -> DataFrame:
-    """Find each pair in the long baskets of its rarer item, if those can supply the ``missing`` support."""
-    firsts = long.selectExpr(*basket_key, "code AS first", "n_long", "value AS a")
-    seconds = long.selectExpr("basket", "code AS second", "value AS b")
-    hold_first = lookup(candidates, firsts, ["first"]).where("missing <= n_long")
-    hold_both = lookup(hold_first, seconds, ["basket", "second"])
-    return hold_both.selectExpr(*basket_key, "least(a, b) AS first", "greatest(a, b) AS second")
+def _count(ordered: OrderedBaskets, baskets: Baskets, min_support: Support) -> DataFrame:
+    """The ``support`` of each frequent pair of items ``x`` and ``y``, whose own are ``n_x`` and ``n_y``."""
+    counted = group_sizes(ordered.pairs(), [*baskets.group, "first", "second"], "support")
+    pairs = counted.where(F.col("support") >= as_threshold(min_support, baskets))
+    pairs = lookup(pairs, ordered.items.selectExpr("code AS first", "item AS x", "support AS n_x"), ["first"])
+    return lookup(pairs, ordered.items.selectExpr("code AS second", "item AS y", "support AS n_y"), ["second"])
 
 
 def frequent_pairs(baskets: Baskets, min_support: Support) -> DataFrame:
@@ -135,12 +25,7 @@ def frequent_pairs(baskets: Baskets, min_support: Support) -> DataFrame:
 
     ``support`` is the pair's; ``support_a`` and ``support_b`` are those of its items.
     """
-    ordered = order_baskets(baskets, min_support)
-    counted = group_sizes(ordered.pairs(), [*baskets.group, "first", "second"], "support")
-    pairs = counted.where(F.col("support") >= as_threshold(min_support, baskets))
-    pairs = lookup(pairs, ordered.items.selectExpr("code AS first", "item AS x", "support AS n_x"), ["first"])
-    pairs = lookup(pairs, ordered.items.selectExpr("code AS second", "item AS y", "support AS n_y"), ["second"])
-    return pairs.selectExpr(
+    return _count(order_baskets(baskets, min_support), baskets, min_support).selectExpr(
         *baskets.group,
         "least(x, y) AS item_a",
         "greatest(x, y) AS item_b",
@@ -150,15 +35,23 @@ def frequent_pairs(baskets: Baskets, min_support: Support) -> DataFrame:
     )
 
 
-def both_directions(pairs: DataFrame) -> DataFrame:
-    """Each frequent pair seen from either end: ``item, partner`` and the three supports."""
-    return pairs.selectExpr(
-        "stack(2, item_a, item_b, support_a, support_b, item_b, item_a, support_b, support_a)"
-        " AS (item, partner, item_support, partner_support)",
-        "support",
-    )
-
-
 def with_lift(pairs: DataFrame, n_baskets: int) -> DataFrame:
     """Add how many times more often each frequent pair occurs than its items would by chance."""
     return pairs.withColumn("lift", F.expr(f"double(support) * {n_baskets} / (double(support_a) * support_b)"))
+
+
+def closest_partners(baskets: Baskets, closeness: Column, k: int, min_support: int = 2) -> DataFrame:
+    """The exact top ``k`` of each item in ungrouped baskets: ``item, position, partner, support, closeness``.
+
+    Ties go to the greater ``support``, the number of shared baskets, and then to the lesser partner.
+    ``closeness`` is an expression over ``support``, ``item_support`` and ``partner_support`` that
+    must rise with the first and fall with the last. That is what spares this function from pairing
+    up all the items that two giant baskets share.
+    """
+    pairs = _count(order_baskets(baskets, min_support, for_top=k), baskets, min_support)
+    directed = pairs.selectExpr(
+        "stack(2, x, y, n_x, n_y, y, x, n_y, n_x) AS (item, partner, item_support, partner_support)", "support"
+    )
+    scored = directed.select("item", "partner", "support", closeness.alias("closeness"))
+    ranked = top_per_group(scored, ["item"], [F.desc("closeness"), F.desc("support"), "partner"], k)
+    return ranked.select("item", "position", "partner", "support", "closeness")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from basketloom.functions.evaluation import once
 from basketloom.operators.baskets import Baskets
-from basketloom.operators.mining.pairs import OrderedBaskets, order_baskets
+from basketloom.operators.mining.ordering import OrderedBaskets, order_baskets
 from basketloom.operators.mining.support import Support, as_threshold
 from basketloom.plans.materialize import materialize, materialize_counting
 from basketloom.plans.skew import fan_out, group_sizes, lookup

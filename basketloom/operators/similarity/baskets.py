@@ -9,13 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.operators.baskets import Baskets
-from basketloom.operators.mining.pairs import both_directions, frequent_pairs
+from basketloom.operators.mining.pairs import closest_partners
 from basketloom.operators.similarity import prefix_filter
 from basketloom.operators.similarity.jaccard import keep_similar, lesser_owner_first
 from basketloom.operators.similarity.minhash import CROWDED_BUCKET, Banding, banded_candidates, signatures
 from basketloom.operators.similarity.twins import DistinctSets, fold, self_links, unfold
 from basketloom.plans.materialize import materialize
-from basketloom.plans.ranking import top_per_group
 from basketloom.plans.skew import group_sizes, lookup
 
 
@@ -77,7 +76,6 @@ def probably_similar_baskets(
 
 def nearest_items(baskets: Baskets, k: int = 5, min_common: int = 2) -> DataFrame:
     """For each ``item``, the ``k`` partners that are in the most similar set of baskets."""
-    neighbours = both_directions(frequent_pairs(baskets, min_common)).selectExpr(
-        "item", "partner", "support AS n_common", "support / (item_support + partner_support - support) AS jaccard"
-    )
-    return top_per_group(neighbours, ["item"], [F.desc("jaccard"), F.desc("n_common"), "partner"], k)
+    jaccard = F.expr("support / (item_support + partner_support - support)")
+    nearest = closest_partners(baskets, jaccard, k, min_common)
+    return nearest.withColumnsRenamed({"support": "n_common", "closeness": "jaccard"})

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from basketloom.operators.similarity.jaccard import reaches
 from basketloom.plans.materialize import materialize, materialize_measuring
-from basketloom.plans.skew import array_pairs, group_sizes, lookup
+from basketloom.plans.skew import array_pairs, cluster, group_sizes, lookup
 
 # The sets in a fuller bucket are not paired up; the exact join takes them over.
 CROWDED_BUCKET = 64
@@ -28,12 +29,13 @@ _UNRELATED_TEXTS = 0.15
 def signatures(members: DataFrame, key: str, n_hashes: int = 128, seed: int = 0) -> DataFrame:
     """The ``size`` and ``signature`` of each key's distinct ``item`` rows.
 
-    Value ``i`` is the least ``xxhash64(xxhash64(seed, item), i)``. Minima combine before the
-    shuffle, so a set may be of any size.
+    Value ``i`` is the least ``xxhash64(xxhash64(seed, item), i)``. A partial signature is far
+    larger than an item, so the items are brought together first. That step splits a hot key over
+    many tasks, and a set may be of any size.
     """
     minima = ", ".join(f"min(xxhash64(hashed, {index}))" for index in range(n_hashes))
     return (
-        members.select(key, F.xxhash64(F.lit(seed), "item").alias("hashed"))
+        cluster(members.select(key, F.xxhash64(F.lit(seed), "item").alias("hashed")), [key])
         .groupBy(key)
         .agg(F.count("*").alias("size"), F.expr(f"array({minima})").alias("signature"))
     )
@@ -79,8 +81,9 @@ class Banding:
 
     def buckets_of_signature(self, signature: str) -> Column:
         """The array ``buckets``, one for each band, from a column made by ``signatures``."""
-        bucket = f"xxhash64(band, slice({signature}, band * {self.rows} + 1, {self.rows}))"
-        return F.expr(f"transform(sequence(0, {self.bands - 1}), band -> {bucket}) AS buckets")
+        values = (f"{signature}[{index}]" for index in range(self.n_hashes))
+        buckets = (f"xxhash64({band}, {', '.join(rows)})" for band, rows in enumerate(batched(values, self.rows)))
+        return F.expr(f"array({', '.join(buckets)}) AS buckets")
 
     def buckets_of_array(self, items: str) -> Column:
         """The array ``buckets`` straight from a non-empty array of items, without a shuffle.

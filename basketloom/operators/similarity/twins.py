@@ -11,12 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketloom.functions.hashing import set_digest
 from basketloom.operators.baskets import Baskets
 from basketloom.plans.materialize import materialize, materialize_measuring
 from basketloom.plans.skew import lookup, tiled_join
 
-_SET_ID = "unhex(md5(concat_ws(',', count(*), bit_xor(xxhash64(1, item)), bit_xor(xxhash64(2, item))))) AS set_id"
-
 
 @dataclass(frozen=True)
 class DistinctSets:
@@ -37,7 +36,9 @@ class DistinctSets:
 
 def fold(baskets: Baskets, larger_than: int = 0) -> DistinctSets:
     """The distinct sets among the baskets with more than ``larger_than`` items."""
-    digests = baskets.entries.groupBy(F.expr("basket AS owner")).agg(F.expr(_SET_ID), F.count("*").alias("size"))
+    digests = baskets.entries.groupBy(F.col("basket").alias("owner")).agg(
+        set_digest("item").alias("set_id"), F.count("*").alias("size")
+    )
     owners, measured = materialize_measuring(digests.where(F.col("size") > larger_than), largest=F.max("size"))
     sets = materialize(
         owners.groupBy("set_id", "size").agg(F.count("*").alias("n_owners"), F.min("owner").alias("first_owner"))

@@ -53,10 +53,12 @@ def frequent_words(words: DataFrame, one_in: int = 1000) -> DataFrame:
     lanes = words.groupBy(F.expr(_MERGE_LANE)).agg(
         F.expr(f"approx_top_k_accumulate(word, {n_counters}) AS sketch"), F.count("*").alias("n")
     )
-    merged = lanes.agg(F.expr(f"approx_top_k_combine(sketch, {n_counters}) AS sketch"), F.sum("n").alias("n_total"))
-    estimates = merged.where("n_total > 0").selectExpr(
-        f"inline(approx_top_k_estimate(sketch, {2 * one_in})) AS (word, n_estimate)", "n_total"
+    # Spark cannot combine no sketches at all. With a constant key, empty input gives no group instead.
+    merged = lanes.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {n_counters}) AS sketch"), F.sum("n").alias("n_total")
     )
+    top_words = f"inline(approx_top_k_estimate(sketch, {2 * one_in})) AS (word, n_estimate)"
+    estimates = merged.selectExpr(top_words, "n_total")
     return estimates.where(F.col("n_estimate") * one_in >= F.col("n_total"))
 
 

@@ -23,6 +23,10 @@ def fan_out(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def _routed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.withColumn("_route", F.expr(f"hash({', '.join(keys)})"))
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` with few rows per key.
 
@@ -31,9 +35,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     no later step relies on the join's partitioning. A plain join on a table aggregated by the same
     key fails both conditions; the extra, derived join key restores them.
     """
-    route = F.expr(f"hash({', '.join(keys)})")
-    routed_rows, routed_table = rows.withColumn("_route", route), table.withColumn("_route", route)
-    return routed_rows.join(routed_table, [*keys, "_route"], how).drop("_route")
+    return _routed(rows, keys).join(_routed(table, keys), [*keys, "_route"], how).drop("_route")
+
+
+def cluster(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring each key's rows into one task, or into several if they are many. See ``lookup`` for the route."""
+    return _routed(rows, keys).hint("rebalance", "_route").drop("_route")
 
 
 def restrict(rows: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -47,7 +47,8 @@ def hot_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _KEYS = """known AS (FROM reviews WHERE user_id IS NOT NULL AND business_id IS NOT NULL),
 keys AS (
-    SELECT 'user' AS side, user_id AS key_id, count(*) AS n_rows, count(DISTINCT business_id) AS s FROM known GROUP BY ALL
+    SELECT 'user' AS side, user_id AS key_id, count(*) AS n_rows, count(DISTINCT business_id) AS s
+    FROM known GROUP BY ALL
     UNION ALL SELECT 'business', business_id, count(*), count(DISTINCT user_id) FROM known GROUP BY ALL)"""
 
 HOT_KEY_REPORT_SQL = f"""
@@ -115,7 +116,8 @@ pairs AS (
 
 PAIR_BUCKET_COUNTS_SQL = f"""
 WITH {_HASHED_PAIRS}
-SELECT h % 30000000 AS bucket, sum(support)::BIGINT AS pair_count, sum(support) >= 10 AS frequent FROM pairs GROUP BY ALL
+SELECT h % 30000000 AS bucket, sum(support)::BIGINT AS pair_count, sum(support) >= 10 AS frequent
+FROM pairs GROUP BY ALL
 """
 
 

@@ -22,7 +22,8 @@ def review_baskets(spark: SparkSession, data_dir: str, larger_than: int = 0) ->
 
 def spelled_out(itemsets: DataFrame, *columns: str, separator: str = ",") -> DataFrame:
     """The ``itemset`` as one string and its ``size``, followed by the given columns."""
-    return itemsets.select(F.array_join("itemset", separator).alias("itemset"), F.size("itemset").alias("size"), *columns)
+    joined = F.array_join("itemset", separator)
+    return itemsets.select(joined.alias("itemset"), F.size("itemset").alias("size"), *columns)
 
 
 WHITE_SPACE = r"\s\x0b\x1c-\x1f\x85\p{Z}"
@@ -47,7 +48,8 @@ WATCHED = """watched AS (
     WHERE business_id IS NOT NULL)"""
 
 VISITS = f"""visits AS (
-    SELECT file_id, line_no, string_split(regexp_replace(line, '^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+$', '', 'g'), ',') AS f
+    SELECT file_id, line_no,
+        string_split(regexp_replace(line, '^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+$', '', 'g'), ',') AS f
     FROM visit_lines WHERE line_no > 1)"""
 
 PAIR_LINES = """pairs AS (
@@ -62,7 +64,7 @@ def json_objects(feed: str) -> str:
 
 def json_strings(*fields: str) -> str:
     """SQL for the given fields of ``j``, each null unless it is a string."""
-    return ", ".join(f"CASE WHEN json_type(j, '{name}') = 'VARCHAR' THEN j ->> '{name}' END AS {name}" for name in fields)
+    return ", ".join(f"IF(json_type(j, '{name}') = 'VARCHAR', j ->> '{name}', NULL) AS {name}" for name in fields)
 
 
 FEED_REVIEWS = f"""feed_lines AS (
@@ -99,7 +101,8 @@ grown AS (
     SELECT grp, basket, list_append(items, item), count(*) OVER (PARTITION BY grp, items, item) AS together
     FROM grown JOIN kept USING (grp, basket) WHERE item > items[-1] QUALIFY together >= needed),
 itemsets AS MATERIALIZED (
-    SELECT DISTINCT grp, items, array_to_string(items, ',') AS itemset, len(items)::INTEGER AS size, support FROM grown)"""
+    SELECT DISTINCT grp, items, array_to_string(items, ',') AS itemset, len(items)::INTEGER AS size, support
+    FROM grown)"""
 
 
 BUSINESS_SETS = f"""{BASKETS},

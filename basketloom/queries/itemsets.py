@@ -80,9 +80,11 @@ chunks AS (
     SELECT *, greatest(20, (total + 199) // 200) AS t
     FROM (SELECT chunk, count(DISTINCT user_id) AS n, sum(n) OVER () AS total FROM chunked GROUP BY chunk)),
 {itemsets_of("SELECT chunked.*, (t * n + total - 1) // total FROM chunked JOIN chunks USING (chunk)")},
-members AS (SELECT *, unnest(items) AS business_id FROM (SELECT items, count(*) AS n_chunks FROM itemsets GROUP BY items)),
+members AS (
+    SELECT *, unnest(items) AS business_id FROM (SELECT items, count(*) AS n_chunks FROM itemsets GROUP BY items)),
 held AS (
-    SELECT items, n_chunks, user_id FROM members JOIN baskets USING (business_id) GROUP BY ALL HAVING count(*) = len(items))
+    SELECT items, n_chunks, user_id FROM members JOIN baskets USING (business_id)
+    GROUP BY ALL HAVING count(*) = len(items))
 SELECT array_to_string(items, ',') AS itemset, len(items)::INTEGER AS size, n_chunks::INTEGER AS n_chunks,
     count(*) AS support, count(*) >= (SELECT max(t) FROM chunks) AS frequent
 FROM held GROUP BY items, n_chunks
@@ -126,7 +128,8 @@ applying AS (
     SELECT user_id, consequent AS business_id, confidence
     FROM (SELECT *, unnest(items) AS member FROM rules) JOIN baskets ON business_id = member
     GROUP BY user_id, items, consequent, confidence HAVING count(*) = len(items))
-SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY max(confidence) DESC, business_id)::INTEGER AS position,
+SELECT user_id,
+    row_number() OVER (PARTITION BY user_id ORDER BY max(confidence) DESC, business_id)::INTEGER AS position,
     business_id, max(confidence) AS confidence, count(*) AS n_rules
 FROM applying ANTI JOIN baskets USING (user_id, business_id) GROUP BY user_id, business_id QUALIFY position <= 3
 """
@@ -192,8 +195,9 @@ WHERE support >= min_support GROUP BY ALL
 def itemsets_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent sets of businesses among the active users of every state."""
     reviews, businesses = load(spark, data_dir, "reviews"), load(spark, data_dir, "businesses")
-    mined = spelled_out(studies.itemsets_by_state(reviews, businesses, ACTIVE, MIN_SUPPORT), "state", "support", "n_baskets")
-    return mined.select("state", "itemset", "size", "support", "n_baskets")
+    mined = studies.itemsets_by_state(reviews, businesses, ACTIVE, MIN_SUPPORT)
+    spelled = spelled_out(mined, "state", "support", "n_baskets")
+    return spelled.select("state", "itemset", "size", "support", "n_baskets")
 
 
 ITEMSETS_PER_STATE_SQL = f"""
@@ -220,7 +224,8 @@ WITH RECURSIVE dated AS (
     WHERE date[:4] IN ('2017', '2018') AND user_id IS NOT NULL AND business_id IS NOT NULL),
 {itemsets_of("SELECT *, 10 FROM dated")},
 members AS (SELECT *, unnest(items) AS business_id FROM (SELECT DISTINCT items FROM itemsets)),
-held AS (SELECT items, year, user_id FROM members JOIN dated USING (business_id) GROUP BY ALL HAVING count(*) = len(items))
+held AS (
+    SELECT items, year, user_id FROM members JOIN dated USING (business_id) GROUP BY ALL HAVING count(*) = len(items))
 SELECT array_to_string(items, ',') AS itemset, len(items)::INTEGER AS size,
     count(*) FILTER (year = '2017') AS support_2017, count(*) FILTER (year = '2018') AS support_2018,
     CASE WHEN support_2017 < 10 THEN 'emerging' WHEN support_2018 < 10 THEN 'fading' ELSE 'lasting' END AS trend
@@ -265,10 +270,11 @@ def itemsets_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFram
 
 ITEMSETS_INCREMENTAL_REFRESH_SQL = f"""
 WITH RECURSIVE {BASKETS}, {FEED_REVIEWS},
-{itemsets_of("SELECT 0, user_id, business_id, 10 FROM baskets UNION SELECT 0, user_id, business_id, 10 FROM feed_reviews")},
+merged AS (SELECT user_id, business_id FROM baskets UNION SELECT user_id, business_id FROM feed_reviews),
+{itemsets_of("SELECT 0, *, 10 FROM merged")},
 held AS (
-    SELECT items, user_id FROM (SELECT items, unnest(items) AS business_id FROM itemsets) JOIN baskets USING (business_id)
-    GROUP BY ALL HAVING count(*) = len(items))
+    SELECT items, user_id FROM (SELECT items, unnest(items) AS business_id FROM itemsets)
+    JOIN baskets USING (business_id) GROUP BY ALL HAVING count(*) = len(items))
 SELECT itemset, size, count(user_id) AS old_support, support FROM itemsets LEFT JOIN held USING (items) GROUP BY ALL
 """
 
@@ -288,5 +294,6 @@ walked AS (
     UNION ALL
     SELECT user_id, list_append(stops, business_id), firsts.day, count(*) OVER (PARTITION BY stops, business_id) AS n
     FROM walked JOIN firsts USING (user_id) WHERE firsts.day > walked.day QUALIFY n >= 10)
-SELECT DISTINCT array_to_string(stops, ',') AS route, len(stops)::INTEGER AS size, support FROM walked WHERE len(stops) > 1
+SELECT DISTINCT array_to_string(stops, ',') AS route, len(stops)::INTEGER AS size, support
+FROM walked WHERE len(stops) > 1
 """

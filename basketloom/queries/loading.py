@@ -63,7 +63,8 @@ def visit_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 VISIT_CSV_LOAD_SQL = f"""
 WITH {VISITS}
-SELECT file_id, line_no, 'ok' AS status, f[1] AS year, f[2] AS user_id, f[3] AS business_id FROM visits WHERE len(f) >= 3
+SELECT file_id, line_no, 'ok' AS status, f[1] AS year, f[2] AS user_id, f[3] AS business_id
+FROM visits WHERE len(f) >= 3
 UNION ALL
 SELECT file_id, line_no, 'short', NULL, NULL, NULL FROM visits WHERE len(f) < 3
 """
@@ -134,7 +135,8 @@ UNION ALL SELECT 'null_categories', count(*) FROM businesses WHERE categories IS
 UNION ALL SELECT 'bad_state', count(*) FROM businesses WHERE state IS NULL OR NOT regexp_full_match(state, '[A-Z][A-Z]')
 UNION ALL SELECT 'conflicting_businesses', count(*)
     FROM (SELECT business_id FROM (SELECT DISTINCT * FROM businesses) GROUP BY business_id HAVING count(*) > 1)
-UNION ALL SELECT 'unreviewed_businesses', count(DISTINCT business_id) FROM businesses ANTI JOIN reviews USING (business_id)
+UNION ALL SELECT 'unreviewed_businesses', count(DISTINCT business_id)
+    FROM businesses ANTI JOIN reviews USING (business_id)
 """
 
 

@@ -55,7 +55,8 @@ def category_yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 CATEGORY_YEARLY_TREND_SQL = f"""
 WITH {CATEGORY_RATINGS},
 yearly AS (
-    SELECT category, year, count(*) AS n_ratings, avg(stars) AS avg_stars FROM ratings WHERE year IS NOT NULL GROUP BY ALL)
+    SELECT category, year, count(*) AS n_ratings, avg(stars) AS avg_stars
+    FROM ratings WHERE year IS NOT NULL GROUP BY ALL)
 SELECT this.*, coalesce(prev.n_ratings, 0) AS prev_n_ratings, prev.avg_stars AS prev_avg_stars
 FROM yearly this LEFT JOIN yearly prev ON prev.category = this.category AND prev.year = this.year - 1
 """

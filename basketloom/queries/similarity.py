@@ -79,7 +79,8 @@ def similar_review_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _word_sets(table: str, ids: str) -> str:
     return f"""(
     WITH {words_of(table, without_stopwords=False)}
-    SELECT *, count(*) OVER (PARTITION BY {ids}) AS size FROM (SELECT DISTINCT {ids}, word FROM words) QUALIFY size > 10)"""
+    SELECT *, count(*) OVER (PARTITION BY {ids}) AS size
+    FROM (SELECT DISTINCT {ids}, word FROM words) QUALIFY size > 10)"""
 
 
 ALL_SIMILAR_TEXTS_SQL = f"""

@@ -75,7 +75,8 @@ scored AS (
     SELECT *, n_occurrences
         * ln((SELECT count(DISTINCT business_id) FROM counts) / count(*) OVER (PARTITION BY word)) AS score
     FROM counts)
-SELECT business_id, row_number() OVER (PARTITION BY business_id ORDER BY round(score, 6) DESC, word)::INTEGER AS position,
+SELECT business_id,
+    row_number() OVER (PARTITION BY business_id ORDER BY round(score, 6) DESC, word)::INTEGER AS position,
     word, n_occurrences, score
 FROM scored QUALIFY position <= 10
 """

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
@@ -30,18 +31,26 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
-    """The folder's entries by name; none if there is no such folder."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    sizes = {status.getPath().getName(): status.getLen() for status in file_system.listStatus(location)}
-    return [Entry(name, f"{folder}/{name}", sizes[name]) for name in sorted(sizes)]
+def list_backwards(spark: SparkSession, folder: str) -> Iterator[Entry]:
+    """The folder's entries from the last name to the first, fetched as they are asked for."""
+    # Unlike a plain listing, the matches of a pattern come sorted.
+    file_system, pattern = _locate(spark, re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder) + "/*")
+    for status in reversed(file_system.globStatus(pattern) or []):
+        name = status.getPath().getName()
+        yield Entry(name, f"{folder}/{name}", status.getLen())
+
+
+def fingerprint(spark: SparkSession, pattern: str) -> list[int]:
+    """The total size and the last change of a file, a folder or the matches of a pattern."""
+    file_system, location = _locate(spark, pattern)
+    matches = list(file_system.globStatus(location) or [])
+    n_bytes = sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
+    return [n_bytes, max((match.getModificationTime() for match in matches), default=0)]
 
 
 def part_files(spark: SparkSession, folder: str) -> list[Entry]:
     """The data files that Spark wrote to the folder, in partition order."""
-    parts = [entry for entry in list_folder(spark, folder) if entry.name.startswith("part-")]
+    parts = [entry for entry in list_backwards(spark, folder) if entry.name.startswith("part-")]
     return sorted(parts, key=lambda entry: int(entry.name.split("-")[1]))
 
 

@@ -1,8 +1,8 @@
 """Output tables that change all at once or not at all, on plain files.
 
-Every write goes to a folder of its own under ``data/``. It counts from the moment a small commit
-file names it, so a job that stops halfway leaves the table as it was. Nothing is ever deleted
-here; ``superseded`` lists the folders that a retention policy may expire.
+Every write goes to a folder of its own under ``data/``. It counts from the moment a small file
+under ``commits/`` names it, so a job that stops halfway leaves the table as it was. Nothing is ever
+deleted here; ``superseded`` lists the folders that a retention policy may expire.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from basketloom.plans.skew import lookup
 from basketloom.sources import files
 
-# After this many appends or upserts, a Parquet table is written out whole again to keep reads cheap.
+# After this many upserts a table is written out whole again, to keep reads cheap.
 COMPACT_AFTER = 24
 
 # Standard CSV with a header. Null is written as nothing, and the empty string as two quotes.
@@ -27,18 +27,19 @@ CSV_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "fals
 
 _WRITE_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
 # Spark reads two quotes as null too, unless null is given a name that no field has.
-_READ_OPTIONS = {"parquet": {}, "csv": {**CSV_OPTIONS, "multiLine": "true", "lineSep": "\n", "nullValue": "\uffff" * 4}}
+_NO_FIELD = chr(0xFFFF) * 4
+_READ_OPTIONS = {"parquet": {}, "csv": {**CSV_OPTIONS, "multiLine": "true", "lineSep": "\n", "nullValue": _NO_FIELD}}
 
 
 class Commit(NamedTuple):
-    """One finished write. ``kind`` is ``whole``, ``append`` or ``upsert``."""
+    """One version of a table: the rows in ``folders``, as changed by the ``upserts`` on ``keys``."""
 
     version: int
-    kind: str
-    folder: str
     schema: dict[str, Any]
-    keys: list[str]
-    note: Any
+    folders: Sequence[str]
+    upserts: Sequence[str] = ()
+    keys: Sequence[str] = ()
+    note: Any = None
 
 
 class VersionedTable:
@@ -56,28 +57,25 @@ class VersionedTable:
         self.file_format = file_format
         self.schema = schema
 
+    def latest(self, before: int | None = None) -> Commit | None:
+        """The last commit, or the last one before a version; None if there is none."""
+        for entry in files.list_backwards(self.spark, f"{self.path}/commits"):
+            if entry.name.endswith(".json") and (before is None or int(entry.name.removesuffix(".json")) < before):
+                return Commit(**json.loads(files.read_text(self.spark, entry.path)))
+        return None
+
     def version(self) -> int | None:
         """The latest version, or None if nothing has been committed."""
-        return max((version for version, _ in self._log()), default=None)
-
-    def commits(self, before: int | None = None) -> list[Commit]:
-        """The writes that make up the table, oldest first; optionally as it was before a version."""
-        chain: list[Commit] = []
-        for version, path in reversed(self._log()):
-            if before is None or version < before:
-                chain.insert(0, Commit(**json.loads(files.read_text(self.spark, path))))
-                if chain[0].kind == "whole":
-                    break
-        return chain
-
-    def folders(self) -> list[str]:
-        """The data folders of the current table."""
-        return [self._folder(commit.folder) for commit in self.commits()]
+        return commit.version if (commit := self.latest()) else None
+
+    def folders(self, before: int | None = None) -> list[str]:
+        """The data folders of the table, optionally as it was before a version."""
+        return self._paths([*commit.folders, *commit.upserts]) if (commit := self.latest(before)) else []
 
     def superseded(self) -> list[str]:
-        """The data folders that neither the current nor the previous version needs."""
-        needed = {commit.folder for commit in self.commits() + self.commits(before=self.version())}
-        return [entry.path for entry in files.list_folder(self.spark, f"{self.path}/data") if entry.name not in needed]
+        """The data folders that neither the current nor the previous version needs. Ask between writes."""
+        needed = {*self.folders(), *self.folders(before=self.version())}
+        return sorted({entry.path for entry in files.list_backwards(self.spark, f"{self.path}/data")} - needed)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table's rows, optionally as they were before a version.
@@ -85,42 +83,26 @@ class VersionedTable:
         ``matching`` holds distinct values of some key columns. It selects rows before their
         versions are compared, so a small selection shuffles little.
         """
-        chain = self.commits(before)
-        if not chain and self.schema:
+        if commit := self.latest(before):
+            return self._rows_of(commit, matching)
+        if self.schema:
             return self.spark.read.schema(self.schema).parquet()
-        if not chain:
-            raise FileNotFoundError(f"no finished table at {self.path}")
-
-        def scan(commits: Sequence[Commit]) -> DataFrame:
-            reader = self.spark.read.format(self.file_format).options(**_READ_OPTIONS[self.file_format])
-            rows = reader.schema(StructType.fromJson(commits[-1].schema)).load(
-                [self._folder(commit.folder) for commit in commits]
-            )
-            return rows if matching is None else lookup(rows, matching, matching.columns, "left_semi")
-
-        if chain[-1].kind != "upsert":
-            return scan(chain)
-        base, keys = scan(chain[:1]), chain[-1].keys
-        key = F.struct(*keys).alias("_key")
-        values = [name for name in base.columns if name not in keys]
-        changes = scan(chain[1:])
-        changed = changes.groupBy(key).agg(F.max_by(F.struct("_deleted", *values), "_version").alias("_row"))
-        untouched = lookup(base.select("*", key), changes.select(key), ["_key"], "left_anti").drop("_key")
-        return untouched.unionByName(changed.where("NOT _row._deleted").select("_key.*", "_row.*").drop("_deleted"))
+        raise FileNotFoundError(f"no finished table at {self.path}")
 
     def replace(
         self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = (), note: Any = None
     ) -> VersionedTable:
-        """Make ``rows`` the whole table. ``note`` is any JSON value to keep with the commit."""
-        if (version := self._claim(version)) is not None:
-            self._write(rows, version, "whole", partition_by=partition_by, note=note)
+        """Make ``rows`` the whole table. ``note`` is any JSON value to keep until the next ``replace``."""
+        if (version := _next_version(self.latest(), version)) is not None:
+            self._commit(Commit(version, rows.schema.jsonValue(), [self._write(rows, partition_by)], note=note))
         return self
 
     def append(self, rows: DataFrame, version: int | None = None) -> VersionedTable:
         """Add ``rows`` to the table."""
-        if (version := self._claim(version)) is not None:
-            self._write(rows, version, "append")
-            self._compact(version)
+        if not (last := self.latest()):
+            return self.replace(rows, version)
+        if (version := _next_version(last, version)) is not None:
+            self._commit(last._replace(version=version, folders=[*last.folders, self._write(rows)]))
         return self
 
     def upsert(
@@ -129,49 +111,55 @@ class VersionedTable:
         """Let each row, one per key, replace all stored rows with its keys.
 
         ``deleted`` may name a boolean column that marks rows to remove instead; it is not stored.
-        Only the given rows are written, however large the table is.
+        Apart from compaction only the given rows are written, however large the table is.
         """
         rows = rows.withColumnRenamed(deleted, "_deleted") if deleted else rows.selectExpr("*", "false AS _deleted")
-        if self.version() is None:
+        if not (last := self.latest()):
             return self.replace(rows.where("NOT _deleted").drop("_deleted"), version)
-        if (version := self._claim(version)) is not None:
-            self._write(rows.selectExpr("*", f"{version}L AS _version"), version, "upsert", keys=keys)
-            self._compact(version)
+        if (version := _next_version(last, version)) is not None:
+            folder = self._write(rows.selectExpr("*", f"{version}L AS _version"))
+            commit = last._replace(version=version, upserts=[*last.upserts, folder], keys=keys)
+            if len(commit.upserts) >= COMPACT_AFTER:
+                return self.replace(self._rows_of(commit), version, note=last.note)
+            self._commit(commit)
         return self
 
-    def _folder(self, name: str) -> str:
-        return f"{self.path}/data/{name}"
-
-    def _log(self) -> list[tuple[int, str]]:
-        """Commit files in order. Within a version, ``whole`` sorts after the change it compacts."""
-        entries = files.list_folder(self.spark, f"{self.path}/commits")
-        return [(int(entry.name.split("-")[0]), entry.path) for entry in entries if entry.name.endswith(".json")]
-
-    def _claim(self, version: int | None) -> int | None:
-        latest = self.version()
-        following = 0 if latest is None else latest + 1
-        if version is None:
-            return following
-        return version if version >= following else None
-
-    def _compact(self, version: int) -> None:
-        if self.file_format == "parquet" and version > 0 and version % COMPACT_AFTER == 0:
-            self._write(self.read(), version, "whole")
-
-    def _write(
-        self,
-        rows: DataFrame,
-        version: int,
-        kind: str,
-        keys: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
-        note: Any = None,
-    ) -> None:
-        folder = f"{version:010d}-{uuid.uuid4().hex}"
+    def _paths(self, folders: Sequence[str]) -> list[str]:
+        return [f"{self.path}/data/{folder}" for folder in folders]
+
+    def _scan(self, folders: Sequence[str], schema: StructType, matching: DataFrame | None) -> DataFrame:
+        rows = self.spark.read.load(self._paths(folders), self.file_format, schema, **_READ_OPTIONS[self.file_format])
+        return rows if matching is None else lookup(rows, matching, matching.columns, "left_semi")
+
+    def _rows_of(self, commit: Commit, matching: DataFrame | None = None) -> DataFrame:
+        base = self._scan(commit.folders, StructType.fromJson(commit.schema), matching)
+        if not commit.upserts:
+            return base
+        marked = StructType.fromJson(commit.schema).add("_deleted", "boolean").add("_version", "long")
+        changes = self._scan(commit.upserts, marked, matching)
+        # As a struct, a key with a null in it still matches itself.
+        key = F.struct(*commit.keys).alias("_key")
+        values = [name for name in base.columns if name not in commit.keys]
+        changed = changes.groupBy(key).agg(F.max_by(F.struct("_deleted", *values), "_version").alias("_row"))
+        untouched = lookup(base.select("*", key), changes.select(key), ["_key"], "left_anti").drop("_key")
+        return untouched.unionByName(changed.where("NOT _row._deleted").select("_key.*", "_row.*").drop("_deleted"))
+
+    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        folder = uuid.uuid4().hex
         writer = rows.write.format(self.file_format).options(**_WRITE_OPTIONS[self.file_format])
-        writer.partitionBy(*partition_by).save(self._folder(folder))
-        commit = Commit(version, kind, folder, rows.schema.jsonValue(), list(keys), note)
-        files.write_text(self.spark, f"{self.path}/commits/{version:010d}-{kind}.json", json.dumps(commit._asdict()))
+        writer.partitionBy(*partition_by).save(*self._paths([folder]))
+        return folder
+
+    def _commit(self, commit: Commit) -> None:
+        files.write_text(self.spark, f"{self.path}/commits/{commit.version:010d}.json", json.dumps(commit._asdict()))
+
+
+def _next_version(last: Commit | None, wanted: int | None) -> int | None:
+    """The version to write, or None if the table has reached the wanted one already."""
+    following = last.version + 1 if last else 0
+    if wanted is None:
+        return following
+    return wanted if wanted >= following else None
 
 
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = (), note: Any = None) -> DataFrame:

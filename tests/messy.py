@@ -9,7 +9,8 @@ from datetime import datetime, timedelta
 USERS = [None, "", " u", "U1", "u,2", 'u"3', "10", "2", "ｚ", "\U0001f35c", *(f"u{n}" for n in range(110))]
 BUSINESSES = ["b0", None, "", "B1", "b 1", 'b"2', "10", "2", "ｚ", "\U0001f35c", *(f"b{n}" for n in range(1, 70))]
 STATES = ["NV", "NV", "NV", "AZ", "nv", "NV ", "NV\n", "", None]
-CATEGORIES = ["Food, Bars", "Food, Food", "Food,Bars", "Bars,  Spa", "Spa, Food, ", "food", "Café, Bars, Food", "", None]
+ODD_LISTS = ["Food, Food", "Food,Bars", "Bars,  Spa", "Spa, Food, ", "food"]
+CATEGORIES = ["Food, Bars", *ODD_LISTS, "Café, Bars, Food", "", None]
 STARS = [1.0, 2.0, 2.0, 3.0, 4.0, 5.0, 5.0, 0.0, 3.5, None]
 ODD_DATES = [None, "", "unknown", "02/03/2018", " 2018-01-01", "2018-02-30", "2018", "0999-01-01", "٢٠١٨-01-01"]
 PIECES = ["Good.Food", "good", "GOOD!", "the", "The", "view", "a\tb", "\n", "\xa0", "", "(é)", "Ｚ", "...", "don't"]
@@ -23,7 +24,8 @@ def _skewed(rng, values):
 def _review(rng, review_id):
     day = f"{rng.choice([2017, 2017, 2018, 2018, 2019])}-0{rng.randint(1, 9)}-1{rng.randint(0, 3)}"
     date = rng.choice(ODD_DATES) if rng.random() < 0.1 else day + rng.choice(["", " 12:00:00"])
-    words = rng.choices(PIECES, k=rng.randint(0, 4)) + [f"w{rng.randint(0, 200)}" for _ in range(rng.choice([0, 1, 14]))]
+    words = rng.choices(PIECES, k=rng.randint(0, 4))
+    words += [f"w{rng.randint(0, 200)}" for _ in range(rng.choice([0, 1, 14]))]
     text = None if rng.random() < 0.05 else " ".join(words)
     return review_id, _skewed(rng, USERS), _skewed(rng, BUSINESSES), rng.choice(STARS), date, text
 
@@ -69,6 +71,12 @@ def messy_tables(seed=1):
     def pair():
         return f"{_skewed(rng, ids + [f'u{n}' for n in range(40)])},{_skewed(rng, ids + [f'b{n}' for n in range(40)])}"
 
+    def visit():
+        return f"{rng.choice(['2017'] * 8 + ['17', '2016'])},{pair()}"
+
+    def guess(size):
+        return [_skewed(rng, BUSINESSES) for _ in range(size)]
+
     return {
         "reviews": reviews + rng.choices(reviews, k=100),
         "businesses": [
@@ -77,11 +85,9 @@ def messy_tables(seed=1):
             for _ in range(rng.choice([1, 1, 2, 3]))
         ],
         "stopwords": [("the",), ("the",), ("",), ("View",), ("good ",), ("don't",)],
-        "visit_lines": _files(rng, ["year,user,business", "", "2017,1,1"], lambda: f"{rng.choice(['2017'] * 8 + ['17', '2016'])},{pair()}"),
+        "visit_lines": _files(rng, ["year,user,business", "", "2017,1,1"], visit),
         "pair_lines": _files(rng, ["user_id,business_id", "", "1,2"], pair),
         "review_feed": _feed(rng, [dict(zip(fields, row)) for row in arriving]),
         "business_feed": _feed(rng, [business_record() for _ in range(60)]),
-        "watch_sets": list(
-            enumerate([None, [], [None], ["nowhere"], *([_skewed(rng, BUSINESSES) for _ in range(n % 6)] for n in range(80))])
-        ),
+        "watch_sets": list(enumerate([None, [], [None], ["nowhere"], *(guess(n % 6) for n in range(80))])),
     }

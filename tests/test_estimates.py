@@ -14,12 +14,15 @@ from tests.helpers import assert_same_rows, frame, random_sets, rows_of, run_sql
 
 
 def test_distinct_counts_are_exact_while_they_fit_in_the_sketch(spark, data_dir):
-    assert_same_rows(estimates.approx_distinct_counts(spark, data_dir), run_sql(data_dir, estimates.EXACT_DISTINCT_COUNTS_SQL)[1])
+    exact = run_sql(data_dir, estimates.EXACT_DISTINCT_COUNTS_SQL)[1]
+    assert_same_rows(estimates.approx_distinct_counts(spark, data_dir), exact)
 
 
 def test_distinct_counts_are_close_and_ignore_repeats_and_order(spark):
     reviews = spark.range(300_000).selectExpr(
-        "string(id % 100003) AS user_id", "string(id % 50000) AS business_id", "IF(id < 200000, '2018-01', NULL) AS date"
+        "string(id % 100003) AS user_id",
+        "string(id % 50000) AS business_id",
+        "IF(id < 200000, '2018-01', NULL) AS date",
     )
     estimated = {row[0]: row[2:] for row in sketches.distinct_counts(reviews).collect()}
     assert estimated == {
@@ -49,9 +52,11 @@ def test_audience_overlap_on_the_sample_tables(spark, data_dir):
 def test_overlap_of_audiences_larger_than_their_sketches(spark):
     reviews = spark.range(90_000).selectExpr("string(id) AS user_id", "string(id DIV 30000) AS business_id")
     reviews = reviews.union(frame(spark, "user_id string, business_id string", [("0", "tiny"), (None, "0")]))
-    businesses = frame(spark, "businesses", [("0", "", "A, Twin"), ("1", "", "A, B, Twin"), ("2", "", "B, C"), ("tiny", "", "D")])
+    listings = [("0", "", "A, Twin"), ("1", "", "A, B, Twin"), ("2", "", "B, C"), ("tiny", "", "D")]
+    businesses = frame(spark, "businesses", listings)
     found = {row[:2]: row[4] for row in sketches.audience_overlap(reviews, businesses).collect()}
-    exact = {("A", "B"): 1 / 3, ("A", "C"): 0, ("A", "Twin"): 1, ("B", "C"): 0.5, ("B", "Twin"): 1 / 3, ("C", "Twin"): 0}
+    disjoint = {("A", "C"): 0, ("C", "Twin"): 0}
+    exact = {("A", "B"): 1 / 3, ("A", "Twin"): 1, ("B", "C"): 0.5, ("B", "Twin"): 1 / 3, **disjoint}
     assert found == pytest.approx(exact, abs=0.03)
 
 

@@ -97,8 +97,10 @@ def test_feed_lines_are_judged_like_a_strict_parser_would(spark):
     good = '{"review_id":"r","user_id":"","business_id":"b","stars":4,"date":"d","text":"\\u00e9\\n","x":[{"y":null}]}'
     lines = [good, f" {good}\t", "", "\xa0", "null", '""', "{}", f"[{good}]", good.replace('"', "'")]
     lines += [good + tail for tail in ("x", good, f",{good}", "]", "}", ",", '],"seal":0}', "//")]
-    lines += [good.replace(":4", f":{stars}") for stars in ("4.0", "-4e-1", "1" * 40, '"4"', "true", "NaN", "04", "[4]")]
-    lines += [good.replace('"r"', value) for value in ("5", "null", "{}", '"r","review_id":7', '7,"review_id":"r"', '"\t"')]
+    odd_stars = ("4.0", "-4e-1", "1" * 40, '"4"', "true", "NaN", "04", "[4]")
+    lines += [good.replace(":4", f":{stars}") for stars in odd_stars]
+    odd_ids = ("5", "null", "{}", '"r","review_id":7', '7,"review_id":"r"', '"\t"')
+    lines += [good.replace('"r"', value) for value in odd_ids]
     lines += [good.replace("text", "Text"), good.replace('"y":null', '"y":1,"y":2')]
     rng = random.Random(0)
     for _ in range(600):

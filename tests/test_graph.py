@@ -17,8 +17,9 @@ from tests.helpers import assert_same_rows, baskets_of, frame, random_sets
 
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     chain = random.Random(0).sample(range(300), 300)
-    edges = [*pairwise(chain), *((900, n) for n in range(400, 500)), (600, 601), (601, 602), (602, 600), (601, 600), (7, 7)]
-    expected = [(n, 0) for n in chain] + [(n, 400) for n in [900, *range(400, 500)]] + [(n, 600) for n in (600, 601, 602)]
+    cycle = [(600, 601), (601, 602), (602, 600), (601, 600)]
+    edges = [*pairwise(chain), *((900, n) for n in range(400, 500)), *cycle, (7, 7)]
+    expected = [(n, min(nodes)) for nodes in (chain, [900, *range(400, 500)], [600, 601, 602]) for n in nodes]
     assert_same_rows(connected_components(frame(spark, "a int, b int", edges), "a", "b"), expected)
 
 
@@ -26,7 +27,8 @@ def test_rings_count_copies_without_pairing_them(spark):
     copies = {f"c{n:05}": "abcd" for n in range(20_000)}
     sets = {**copies, "bridge": "bcde", "end": "cdef", "alone": "axyz", "t1": "pq", "t2": "pq"}
     expected = [(name, "bridge", 20_002, 20_000) for name in copies]
-    expected += [("bridge", "bridge", 20_002, 20_001), ("end", "bridge", 20_002, 1), ("t1", "t1", 2, 1), ("t2", "t1", 2, 1)]
+    expected += [("bridge", "bridge", 20_002, 20_001), ("end", "bridge", 20_002, 1)]
+    expected += [("t1", "t1", 2, 1), ("t2", "t1", 2, 1)]
     assert_same_rows(basket_rings(baskets_of(spark, sets), 0.5), expected)
 
 

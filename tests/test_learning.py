@@ -25,9 +25,10 @@ def test_predicted_stars_beat_the_mean(spark, data_dir):
 
 
 def test_later_stars_do_not_leak_and_strangers_get_the_mean(spark):
-    earlier = [("1", "u", "good", 5.0, "2018", ""), ("2", "u", "bad", 1.0, "2018", ""), ("3", "u", "bad", 0.0, "2018", "")]
-    later = [("4", "u", "good", 1.0, "2019", ""), ("5", "u", "good", 2.0, "2020", ""), ("6", "new", "new", 5.0, "2019", "")]
-    predictions = predict_later_ratings(frame(spark, "reviews", earlier + earlier[:1] + later * 2), 2019)
+    schema = "review_id string, user_id string, business_id string, stars double, date string"
+    earlier = [("1", "u", "good", 5.0, "2018"), ("2", "u", "bad", 1.0, "2018"), ("3", "u", "bad", 0.0, "2018")]
+    later = [("4", "u", "good", 1.0, "2019"), ("5", "u", "good", 2.0, "2020"), ("6", "new", "new", 5.0, "2019")]
+    predictions = predict_later_ratings(frame(spark, schema, earlier + earlier[:1] + later * 2), 2019)
     stars = [row["predicted_stars"] for row in predictions.orderBy("review_id").collect()]
     assert len(stars) == 3 and stars[0] == stars[1] > stars[2] == 3.0
 
@@ -87,7 +88,8 @@ def test_a_business_does_not_learn_from_its_own_categories(spark):
 
 def test_segments_are_tight_and_settled(spark, data_dir):
     shares = ", ".join(f"avg((stars = {stars})::INTEGER)" for stars in range(1, 6))
-    sql = f"SELECT user_id, [{shares}] FROM reviews WHERE stars IN (1, 2, 3, 4, 5) GROUP BY user_id HAVING count(user_id) > 10"
+    sql = f"""SELECT user_id, [{shares}] FROM reviews WHERE stars IN (1, 2, 3, 4, 5)
+        GROUP BY user_id HAVING count(user_id) > 10"""
     profiles = dict(run_sql(data_dir, sql)[1])
     rows = learning.reviewer_segments(spark, data_dir).toPandas()
     assert sorted(rows.user_id) == sorted(profiles) and set(rows.segment) == set(range(5))

@@ -18,7 +18,8 @@ from basketloom.operators.mining.candidates import next_candidates
 from basketloom.operators.mining.chunked import mine_in_chunks
 from basketloom.operators.mining.containment import containing_baskets, with_support
 from basketloom.operators.mining.levelwise import apriori, pcy
-from basketloom.operators.mining.pairs import frequent_pairs, order_baskets
+from basketloom.operators.mining.ordering import order_baskets
+from basketloom.operators.mining.pairs import frequent_pairs
 from basketloom.operators.mining.projection import frequent_itemsets
 from basketloom.operators.mining.sequences import frequent_sequences
 from basketloom.operators.mining.support import RelativeSupport, absolute_support
@@ -86,6 +87,12 @@ def test_giant_baskets_are_probed_instead_of_expanded(spark):
     assert_same_rows(frequent_pairs(baskets, 3), [(*pair, 3, 3, 3) for pair in small.values()])
 
 
+def test_what_two_giants_share_is_not_paired_up_for_a_top_k(spark):
+    everything = [f"i{n:05}" for n in range(30_000)]
+    baskets = baskets_of(spark, {"giant": everything, "another": everything})
+    assert order_baskets(baskets, 2, for_top=5).n_pairs <= 2 * 6 * len(everything)
+
+
 def test_thresholds(spark):
     baskets = baskets_of(spark, {str(n): "a" for n in range(201)})
     assert absolute_support(RelativeSupport(one_in=100), baskets) == 3
@@ -101,17 +108,22 @@ def test_candidates_need_all_their_subsets_and_a_hub_makes_none(spark):
     assert_same_rows(next_candidates(itemsets), [(tuple(items),) for items in ("abc", "bcd", "abcd")])
 
 
-def test_containment_with_salted_items_tells_when_a_set_became_complete(spark):
+@pytest.mark.parametrize("long_basket", [5, 1000])
+def test_containment_tells_when_a_set_became_complete(spark, long_basket):
     rng = random.Random(4)
-    times = {name: {item: rng.randint(0, 9) for item in sorted(items)} for name, items in random_sets(4, max_size=20).items()}
+    sets = random_sets(4, max_size=20)
+    times = {name: {item: rng.randint(0, 9) for item in sorted(items)} for name, items in sets.items()}
     wanted = {tuple(sorted(items)) for items in random_sets(4, n_sets=60).values()} | {("unknown",), ("2", "unknown")}
     rows = [(name, *entry) for name, entries in times.items() for entry in entries.items()]
-    baskets = Baskets(frame(spark, "basket string, item string, time int", rows))
+    baskets = Baskets(frame(spark, "basket string, item string, time int", rows), long_basket=long_basket)
     itemsets = frame(spark, "itemset array<string>", [(items,) for items in [*wanted, *wanted, ()]])
     matches = [
-        (items, name, max(map(held.get, items))) for items in wanted for name, held in times.items() if set(items) <= set(held)
+        (items, name, max(map(held.get, items)))
+        for items in wanted
+        for name, held in times.items()
+        if set(items) <= set(held)
     ]
-    assert_same_rows(containing_baskets(itemsets, baskets, since="time", baskets_per_salt=3), matches)
+    assert_same_rows(containing_baskets(itemsets, baskets, since="time"), matches)
     supports = Counter(items for items, _, _ in matches)
     assert_same_rows(with_support(itemsets, baskets), [(items, supports[items]) for items in [*wanted, *wanted, ()]])
 

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from basketloom.operators.categories import top_categories
 from basketloom.operators.layout import describe_partitions, place_by_key
+from basketloom.operators.similarity.minhash import signatures
 from basketloom.plans import ranking
-from basketloom.plans.materialize import checkpoint_folder, materialize, materialize_measuring, scratch_scope
+from basketloom.plans.materialize import checkpoint_folder, materialize, materialize_measuring, release, scratch_scope
 from basketloom.plans.ranking import top, top_per_group, with_position
 from basketloom.plans.skew import tiled_join, tiled_pairs, with_group_size
 from basketloom.sources.tables import load
@@ -76,6 +77,21 @@ def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark):
         assert_same_rows(spread, plain)
 
 
+def test_a_hot_set_is_signed_by_many_tasks(spark):
+    members = spark.range(90_000, numPartitions=8).selectExpr("IF(id % 3 = 0, -1, id % 500) AS key", "id AS item")
+    with settings(spark, LARGE):
+        signed = signatures(members, "key", n_hashes=4)
+        assert "AQEShuffleRead skewed" in final_plan(signed)
+    assert_same_rows(signed, signatures(members.coalesce(1), "key", n_hashes=4))
+
+
+def test_a_released_table_is_removed(spark):
+    table = materialize(spark.range(3))
+    written = Path(urlparse(table.inputFiles()[0]).path)
+    release(table)
+    assert not written.parent.exists() and written.parent.parent.exists()
+
+
 def _largest_share(rows):
     counts = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(counts) / sum(counts)

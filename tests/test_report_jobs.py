@@ -113,13 +113,15 @@ def test_yearly_itemsets(inputs, options, levels):
 def test_chunks_add_candidates_but_no_frequent_sets(inputs):
     report = report_of(inputs, "yearly-itemsets --input-path @visits --min-support 2 --n-chunks 50")
     assert report["Frequent Itemsets"] == SEVEN_SETS
-    assert report["Candidates"] == [sorted([*SEVEN_SETS[0], ["7"]]), sorted([*SEVEN_SETS[1], ["2", "7"]]), SEVEN_SETS[2]]
+    singles, pairs, triples = SEVEN_SETS
+    assert report["Candidates"] == [sorted([*singles, ["7"]]), sorted([*pairs, ["2", "7"]]), triples]
 
 
 def test_small_baskets_are_dropped_before_supports_are_counted(inputs):
     report = report_of(inputs, "active-user-itemsets --input-path @pairs --larger-than 2 --min-support 2 --method pcy")
     assert report["Candidates"] == SEVEN_SETS
-    assert report["Frequent Itemsets"] == [[{"itemset": items, "support": 2} for items in level] for level in SEVEN_SETS]
+    with_supports = [[{"itemset": items, "support": 2} for items in level] for level in SEVEN_SETS]
+    assert report["Frequent Itemsets"] == with_supports
 
 
 def test_a_restart_reuses_a_finished_extract_but_not_a_partial_one(spark, inputs):
@@ -134,3 +136,6 @@ def test_a_restart_reuses_a_finished_extract_but_not_a_partial_one(spark, inputs
     for state, business, version in [("NV", "b1", 0), ("NV", "b1", 0), ("AZ", "b2", 1)]:
         assert_same_rows(mine(state), [((business,), 2)])
         assert extract.version() == version
+
+    (inputs / "businesses").write_text('{"business_id": "b1", "state": "AZ"}\n')
+    assert_same_rows(mine("AZ"), [(("b1",), 2)])

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from basketloom.operators.similarity import prefix_filter
-from basketloom.operators.similarity.baskets import probably_similar_baskets, similar_baskets
+from basketloom.operators.similarity.baskets import nearest_items, probably_similar_baskets, similar_baskets
 from basketloom.operators.similarity.minhash import Banding, signatures
 from basketloom.operators.similarity.prefix_filter import candidates_within, set_prefixes, shared_members
 from basketloom.operators.similarity.texts import index_texts, look_up_texts, near_copies
@@ -65,8 +65,22 @@ def test_more_copies_than_fit_in_a_block_are_all_paired(spark):
     assert pairs.count() == pairs.where("owner_a < owner_b").distinct().count() == 701 * 700 // 2
 
 
+@pytest.mark.parametrize(("long_basket", "min_common"), [(10, 2), (10, 1), (2, 3), (1000, 2)])
+def test_nearest_items_are_exact_among_overlapping_giants(spark, long_basket, min_common):
+    rng, items = random.Random(5), [f"i{n}" for n in range(90)]
+    sets = {f"s{n}": set(rng.sample(items, size)) for n, size in enumerate([90, 70, 50, 30, *[1, 2, 3, 4] * 20])}
+    held = {item: {name for name in sets if item in sets[name]} for item in items}
+    expected = []
+    for item in items:
+        scored = [(-jaccard(held[item], held[other]), -len(held[item] & held[other]), other) for other in items]
+        best = sorted(row for row in scored if row[2] != item and -row[1] >= min_common)[:3]
+        expected += [(item, position, other, -n, -score) for position, (score, n, other) in enumerate(best, start=1)]
+    assert_same_rows(nearest_items(baskets_of(spark, sets, long_basket=long_basket), 3, min_common), expected)
+
+
 def _text_rows(spark, sets):
-    return frame(spark, "id string, text string", [(name, " ".join(words).upper() + "!") for name, words in sets.items()] * 2)
+    rows = [(name, " ".join(words).upper() + "!") for name, words in sets.items()]
+    return frame(spark, "id string, text string", rows * 2)
 
 
 def _word_sets(seed):
@@ -92,7 +106,8 @@ def test_both_kinds_of_signature_estimate_jaccard(spark):
     by_rows = signatures(baskets_of(spark, sets).entries, "basket").select("basket", "signature")
     by_array = arrays.select("basket", Banding(bands=128, rows=1).buckets_of_array("items"))
     for signed in (dict(rows_of(by_rows)), dict(rows_of(by_array))):
-        errors = [abs(np.mean(np.equal(signed[a], signed[b])) - jaccard(sets[a], sets[b])) for a, b in combinations(sets, 2)]
+        estimates = {(a, b): np.mean(np.equal(signed[a], signed[b])) for a, b in combinations(sets, 2)}
+        errors = [abs(estimate - jaccard(sets[a], sets[b])) for (a, b), estimate in estimates.items()]
         assert np.quantile(errors, 0.99) < 0.15
 
 

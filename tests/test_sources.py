@@ -45,17 +45,16 @@ def test_only_the_first_line_of_each_visit_file_is_a_header(spark, tmp_path):
     (tmp_path / "b.csv").write_text("\n2017,4,4\n")
     (tmp_path / "c.csv").write_text("2017,5,5\n" * 3)
     (tmp_path / "d.csv").write_text("2017,6,6\n")
-    assert_same_rows(
-        read_visits(spark, str(tmp_path)),
-        [("2017", "1", " 2", 1), ("y", "u", "b", 1), ("2017", "", '"3"', 1), ("2017", "4", "4", 1), ("2017", "5", "5", 2)],
-    )
+    in_a = [("2017", "1", " 2", 1), ("y", "u", "b", 1), ("2017", "", '"3"', 1)]
+    assert_same_rows(read_visits(spark, str(tmp_path)), [*in_a, ("2017", "4", "4", 1), ("2017", "5", "5", 2)])
 
 
 def test_a_pair_file_drops_its_own_header_in_every_split(spark, tmp_path):
     (tmp_path / "a.csv").write_text("u,b\n" + "".join(f" {n},x \nu,b\nshort\n" for n in range(50)))
     (tmp_path / "b.csv").write_text("user,business\nu,b\n,\n")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
-        assert_same_rows(read_pairs(spark, str(tmp_path)), [(f" {n}", "x ") for n in range(50)] + [("u", "b"), ("", "")])
+        pairs = read_pairs(spark, str(tmp_path))
+        assert_same_rows(pairs, [(f" {n}", "x ") for n in range(50)] + [("u", "b"), ("", "")])
 
 
 def test_a_long_file_is_exported_in_pieces_that_read_as_the_whole(spark):
@@ -104,7 +103,7 @@ def test_upserts_replace_delete_and_are_applied_once(spark, tmp_path, monkeypatc
     upsert(3, ("c", 4, False))
     assert_same_rows(table.read(), [("a", 3), ("b", 1), ("b", 1), ("c", 4), (None, None)])
     assert_same_rows(table.read(before=2, matching=frame(spark, "k string", [("c",), ("d",)])), [("d", 1)])
-    assert len(table.commits()) == (2 if compact_after == 2 else 4)
+    assert len(table.folders()) == (2 if compact_after == 2 else 4)
 
 
 def test_any_string_survives_a_csv_table(spark, tmp_path):
@@ -139,4 +138,5 @@ def test_a_report_is_one_json_document_whatever_its_size(spark, tmp_path, single
         written = json.loads("".join(Path(part).read_text() for part in written["report_parts"]))
     else:
         assert [entry.name for entry in path.parent.iterdir() if entry.suffix != ".crc"] == ["report.json"]
-    assert written == {"first": {"plain": [1]}, "nested": nested, "flat": list(range(300)), "no levels": [], "no rows": []}
+    lists = {"nested": nested, "flat": list(range(300)), "no levels": [], "no rows": []}
+    assert written == {"first": {"plain": [1]}, **lists}

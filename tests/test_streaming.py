@@ -89,7 +89,8 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, messy_dir, tmp_p
 
 
 def _line(line_id, received_day, review_id, business_id, stars, written):
-    record = {"review_id": review_id, "user_id": "u", "business_id": business_id, "stars": stars, "date": written, "text": ""}
+    ids = {"review_id": review_id, "user_id": "u", "business_id": business_id}
+    record = {**ids, "stars": stars, "date": written, "text": ""}
     return line_id, datetime(2020, 1, received_day), json.dumps(record)
 
 

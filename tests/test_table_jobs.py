@@ -56,12 +56,10 @@ def test_a_feed_may_come_in_any_batches_and_more_than_once(spark, tmp_path, merg
 
 def test_a_business_record_replaces_all_rows_of_its_business(spark, tmp_path):
     start = frame(spark, "businesses", [("a", "NV", "X"), ("a", "AZ", "Y"), ("b", "NV", "X"), ("b", "NV", "X")])
-    records = [{"business_id": "a", "state": "old"}, {"business_id": "a", "state": 5}, {"business_id": "c", "state": "CA"}]
+    records = [{"business_id": name, "state": state} for name, state in [("a", "old"), ("a", 5), ("c", "CA")]]
     feed = frame(spark, "business_feed", [(n, datetime(2020, 1, 1), json.dumps(r)) for n, r in enumerate(records)])
-    assert_same_rows(
-        merges.merge_business_feed(start, feed, str(tmp_path)),
-        [("a", None, None, "updated"), ("b", "NV", "X", "stored"), ("b", "NV", "X", "stored"), ("c", "CA", None, "inserted")],
-    )
+    expected = [("a", None, None, "updated"), *[("b", "NV", "X", "stored")] * 2, ("c", "CA", None, "inserted")]
+    assert_same_rows(merges.merge_business_feed(start, feed, str(tmp_path)), expected)
 
 
 def test_the_itemset_store_recovers_from_a_stop_between_its_two_tables(spark, tmp_path, monkeypatch):
@@ -83,6 +81,8 @@ def test_the_itemset_store_recovers_from_a_stop_between_its_two_tables(spark, tm
     restarted = ItemsetStore(spark, str(tmp_path), min_support=2).create(reviews(first))
     assert_same_rows(restarted.add(reviews(second)).add(reviews(second)).read(), expected(first, second))
     assert_same_rows(restarted.add(reviews(third)).read(), expected(second, third))
+    with pytest.raises(ValueError, match="were mined with"):
+        ItemsetStore(spark, str(tmp_path), min_support=3)
 
 
 def test_one_users_reviews_are_read_from_one_folder(spark, tmp_path):
