@@ -112,12 +112,22 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., object]) -
         command.add_argument("--" + name.replace("_", "-"), **option)
 
 
+def _query_list() -> str:
+    return "queries:\n" + "\n".join(f"  {name}\n      {inspect.getdoc(query)}" for name, query in QUERIES.items())
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="basketloom", description="Review analytics and basket mining on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in (BATCH_JOBS | STREAM_JOBS).items():
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name,
+            help=description.splitlines()[0],
+            description=description,
+            epilog=_query_list() if job is run_query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         _add_options(command, job)
         if name in STREAM_JOBS:
             command.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="default: %(default)s")

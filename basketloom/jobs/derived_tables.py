@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom.functions.hashing import portable_bucket
-from basketloom.operators.baskets import Baskets, as_arrays, distinct_entries
+from basketloom.operators.baskets import Baskets, as_arrays, as_entries, distinct_entries
 from basketloom.operators.layout import user_partition_profile
 from basketloom.operators.mining.chunked import mine_in_chunks
 from basketloom.operators.mining.projection import frequent_itemsets
@@ -37,7 +37,7 @@ def read_reviews_of_user(spark: SparkSession, path: str, user_id: str) -> DataFr
 
 def write_user_baskets(reviews: DataFrame, path: str, larger_than: int = 5) -> DataFrame:
     """Write each active user's sorted businesses."""
-    baskets = as_arrays(distinct_entries(reviews)).where(F.col("size") > larger_than)
+    baskets = as_arrays(as_entries(reviews)).where(F.col("size") > larger_than)
     return publish(baskets.toDF("user_id", "size", "business_ids"), path)
 
 
@@ -48,7 +48,7 @@ def write_business_baskets(lines: DataFrame, path: str) -> DataFrame:
     """
     visits = parse_visit_lines(lines)
     dated = visits.where(F.col("year").rlike(r"\A[0-9]{4}\z")).withColumn("year", F.col("year").try_cast("int"))
-    baskets = as_arrays(distinct_entries(dated, "business", ["year"]), ["year"])
+    baskets = as_arrays(as_entries(dated, "business", ["year"]), ["year"])
     return publish(baskets.toDF("year", "business_id", "size", "user_ids"), path, ["year"])
 
 

@@ -131,11 +131,11 @@ def ranked_items(baskets: Baskets) -> DataFrame:
 
 
 def as_arrays(entries: DataFrame, group: Sequence[str] = ()) -> DataFrame:
-    """One row per basket, with its ``size`` and its sorted ``items``.
+    """One row per basket, with its ``size`` and its sorted distinct ``items``.
 
-    This is an export format: a basket must fit in a row. No miner depends on it.
+    A basket must fit in a row, so this is for export, or for baskets already cut down to a few items.
     """
-    baskets = entries.groupBy(*group, "basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    baskets = entries.groupBy(*group, "basket").agg(F.sort_array(F.collect_set("item")).alias("items"))
     return baskets.select(*group, "basket", F.size("items").alias("size"), "items")
 
 

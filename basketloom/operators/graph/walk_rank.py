@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,13 @@ EDGES_PER_SALT = 100_000
 _STEPS_PER_TABLE = 5
 
 
+def _cached_arcs(edges: DataFrame, keys: Sequence[str], edges_per_salt: int) -> DataFrame:
+    """Edges in one direction, partitioned and sorted once by the join keys, so that only scores move."""
+    arcs = edges.toDF("node", "degree", "target", "target_degree")
+    salt = fast_bucket(block_count("degree", edges_per_salt), "target")
+    return fan_out(arcs.withColumn("salt", salt).drop("degree"), *keys).sortWithinPartitions(*keys).persist()
+
+
 def walk_rank(
     baskets: Baskets, n_steps: int = 20, damping: float = 0.85, edges_per_salt: int = EDGES_PER_SALT
 ) -> DataFrame:
@@ -24,37 +33,29 @@ def walk_rank(
     Items only hear from baskets and baskets only from items. The items' last scores therefore
     depend on one side per step, and the other side of each step is not computed.
     """
-    nodes, measured = materialize_measuring(
-        baskets.entries.selectExpr("stack(2, 'basket', basket, 'item', item) AS (side, node)")
-        .groupBy("side", "node")
-        .agg(F.count("*").alias("degree")),
-        n_nodes=F.greatest(F.count("*"), F.lit(1)),
-        n_hubs=F.count_if(F.col("degree") > edges_per_salt),
-    )
-    edges = baskets.entries
-    for side in ("basket", "item"):
-        edges = lookup(edges, nodes.where(F.col("side") == side).drop("side").toDF(side, f"{side}_degree"), [side])
-    edges = materialize(edges)
+    items, measured = materialize_measuring(baskets.supports(), n_items=F.count("*"), largest=F.max("support"))
+    n_nodes = max(baskets.count + measured["n_items"], 1)
+    edges = materialize(lookup(baskets.sized_entries(), items, ["item"]))
 
     # Without hubs, a step's sums are already partitioned for the next join, which halves the shuffles.
-    keys = ["node", "salt"] if measured["n_hubs"] else ["node"]
-
-    def arcs(source: str, target: str) -> DataFrame:
-        """The edges leaving one side, partitioned once and cached, so that only scores move."""
-        salt = fast_bucket(block_count(f"{source}_degree", edges_per_salt), target)
-        leaving = edges.select(source, salt, target, f"{target}_degree").toDF("node", "salt", "target", "target_degree")
-        return fan_out(leaving, *keys).sortWithinPartitions(*keys).persist()
-
-    into_items, into_baskets = arcs("basket", "item"), arcs("item", "basket")
-    salts = [each_block(block_count("degree", edges_per_salt)).alias("salt")] if measured["n_hubs"] else []
-    message = ["node", *salts, F.expr("score / degree AS share")]
-    update = [F.max("target_degree"), (1 - damping) / measured["n_nodes"] + damping * F.sum("share")]
-    first_side = nodes.where(F.col("side") == ("basket" if n_steps % 2 else "item"))
-    scores = first_side.select("node", "degree", F.lit(1 / measured["n_nodes"]).alias("score"))
+    has_hubs = max(baskets.census.largest, measured["largest"] or 0) > edges_per_salt
+    keys = ["node", "salt"] if has_hubs else ["node"]
+    into_items = _cached_arcs(edges.select("basket", "size", "item", "support"), keys, edges_per_salt)
+    into_baskets = _cached_arcs(edges.select("item", "support", "basket", "size"), keys, edges_per_salt)
+
+    def step(scores: DataFrame, arcs: DataFrame) -> DataFrame:
+        shares = scores.selectExpr("node", "degree", "score / degree AS share")
+        if has_hubs:
+            shares = shares.withColumn("salt", each_block(block_count("degree", edges_per_salt)))
+        received = arcs.join(shares.hint("merge"), keys).groupBy("target")
+        score = (1 - damping) / n_nodes + damping * F.sum("share")
+        return received.agg(F.max("target_degree"), score).toDF("node", "degree", "score")
+
+    first_side = baskets.census.sizes if n_steps % 2 else items
+    scores = first_side.toDF("node", "degree").withColumn("score", F.lit(1 / n_nodes))
     try:
         for steps_left in reversed(range(n_steps)):
-            sent = (into_baskets if steps_left % 2 else into_items).join(scores.select(*message).hint("merge"), keys)
-            scores = sent.groupBy("target").agg(*update).toDF("node", "degree", "score")
+            scores = step(scores, into_baskets if steps_left % 2 else into_items)
             if steps_left % _STEPS_PER_TABLE == 0:
                 scores = materialize(scores)
     finally:

@@ -19,6 +19,7 @@ from basketloom.plans.skew import block_count, with_group_size
 # this many. A hot business has many documents rather than a huge one.
 REVIEWS_PER_DOCUMENT = 50
 
+_MIN_DOCUMENTS_PER_UPDATE = 2000
 _SCHEMA = "business_id string, topic int, share double, top_words array<string>"
 
 
@@ -74,13 +75,12 @@ def business_topics(
     n_words: int = 10,
     vocabulary_size: int = 1000,
     n_updates: int = 20,
-    documents_per_update: int = 2000,
     seed: int = 0,
 ) -> DataFrame:
     """One row per business and ``topic``: its ``share`` of the business's text, and its ``top_words``.
 
-    The model has a fixed size and learns from random mini-batches; every text then counts towards
-    its business's mix. A business whose texts hold none of the model's words gets an even mix.
+    The model has a fixed size. It learns from mini-batches that together are at least as large as
+    the corpus. A business whose texts hold none of the model's words gets an even mix.
     """
     documents, n_documents = materialize_counting(_pooled(reviews))
     words = _topical_words(documents, stopwords, vocabulary_size)
@@ -93,7 +93,7 @@ def business_topics(
     model = LDA(
         k=n_topics,
         maxIter=n_updates,
-        subsamplingRate=min(1.0, documents_per_update / n_documents),
+        subsamplingRate=min(1.0, max(1 / n_updates, _MIN_DOCUMENTS_PER_UPDATE / n_documents)),
         learningOffset=1.0,
         optimizeDocConcentration=False,
         seed=seed,

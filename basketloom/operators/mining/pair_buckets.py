@@ -66,10 +66,10 @@ def bucket_sizing(baskets: Baskets, min_support: int, table_sizes: Sequence[int]
     )
     pairs = (
         tiled_pairs(flagged, ["basket"], "item", "size")
-        .selectExpr("concat_ws(',', first.item, second.item) AS pair", "first.frequent AND second.frequent AS eligible")
-        .groupBy("pair", "eligible")
+        .selectExpr("first.item AS a", "second.item AS b", "first.frequent AND second.frequent AS eligible")
+        .groupBy("a", "b", "eligible")
         .agg(F.count("*").alias("support"))
-        .select(portable_hash("pair").alias("hash"), "eligible", "support")
+        .select(portable_hash(F.concat_ws(",", "a", "b")).alias("hash"), "eligible", "support")
     )
     # A pair that counts for nothing gives every table size a row even when there are no baskets.
     nothing = pairs.sparkSession.range(1, numPartitions=1).selectExpr("0L", "false", "0L")

@@ -64,12 +64,12 @@ def frequent_itemsets(baskets: Baskets, min_support: Support, task_budget: int =
 
 
 def _first_tails(ordered: OrderedBaskets, threshold: Column) -> DataFrame:
-    """The tails of the one-item prefixes. Those of long baskets hold only possible partners.
+    """The non-empty tails of the one-item prefixes. Those of long baskets hold only possible partners.
 
     No two groups share a code, so from here on the support ``needed`` stands in for the group.
     """
     needed = threshold.cast("long")
-    tails = project(uncut(ordered.short.withColumn("needed", needed), "needed"), "needed")
+    tails = project(uncut(ordered.short.withColumn("needed", needed), "needed"), "needed").where("tail_size > 0")
     if ordered.long_pairs is None:
         return tails
     long_tails = ordered.long_pairs.groupBy(needed.alias("needed"), "basket", F.array("first").alias("prefix")).agg(
@@ -80,25 +80,34 @@ def _first_tails(ordered: OrderedBaskets, threshold: Column) -> DataFrame:
 
 def _cut_until_they_fit(tails: DataFrame, task_budget: int) -> Iterator[DataFrame]:
     """``codes, support`` of the frequent proper supersets of prefixes that may be too heavy for a task."""
+    tails = tails.selectExpr("*", "1L AS copies")
     while True:
-        loads = tails.groupBy("prefix").agg(F.sum("tail_size").alias("load"))
+        loads = tails.groupBy("prefix").agg(F.expr("sum(tail_size * copies) AS load"))
         heavy, n_heavy = materialize_counting(loads.where(F.col("load") > task_budget))
+        light = lookup(tails, heavy, ["prefix"], "left_anti") if n_heavy else tails
+        yield _finish(light.selectExpr("*", "explode(sequence(1, copies))"))
         if not n_heavy:
-            yield _finish(tails)
             return
-        yield _finish(lookup(tails, heavy, ["prefix"], "left_anti"))
 
-        tails = lookup(tails, heavy, ["prefix"], "left_semi")
-        followers = tails.selectExpr("needed", "prefix", "explode(tail) AS item")
-        steps = materialize(group_sizes(followers, followers.columns, "support").where("support >= needed"))
+        # The tails of popular items are mostly alike, so equal ones are kept once with their number.
+        merged = materialize(
+            lookup(tails, heavy, ["prefix"], "left_semi")
+            .groupBy("needed", "prefix", "tail")
+            .agg(F.sum("copies").alias("copies"))
+            .withColumn("tail_no", F.monotonically_increasing_id())
+        )
+        followers = merged.selectExpr("needed", "prefix", "tail_no", "copies", "explode(tail) AS item")
+        counted = followers.groupBy("needed", "prefix", "item").agg(F.sum("copies").alias("support"))
+        steps = materialize(counted.where("support >= needed"))
         yield steps.selectExpr("concat(prefix, array(item)) AS codes", "support")
 
         # An item that is rare after a prefix is rare after every longer one, so it leaves the tails.
-        onward = steps.groupBy("prefix").agg(F.collect_list("item").alias("frequent")).where("size(frequent) > 1")
-        narrowed = lookup(tails.where("tail_size > 1"), onward, ["prefix"]).select(
-            "needed", "prefix", once(F.expr("filter(tail, item -> array_contains(frequent, item))")).alias("tail")
+        narrowed = (
+            lookup(followers, steps, ["prefix", "item"], "left_semi")
+            .groupBy("needed", "prefix", "tail_no", "copies")
+            .agg(F.expr("sort_array(collect_list(item)) AS tail"))
         )
-        tails = project(materialize(narrowed.where("size(tail) > 1")), "needed")
+        tails = project(materialize(narrowed.where("size(tail) > 1")), "needed", "copies").where("tail_size > 0")
 
 
 def _decode(itemsets: DataFrame, items: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -114,7 +123,7 @@ def _decode(itemsets: DataFrame, items: DataFrame, group: Sequence[str]) -> Data
 def _finish(tails: DataFrame) -> DataFrame:
     """``codes, support`` of all frequent proper supersets of prefixes that fit in a task."""
     prefixes = (
-        fan_out(tails.where("tail_size > 0"), "prefix")
+        fan_out(tails, "prefix")
         .groupBy("prefix", "needed")
         .agg(F.collect_list("tail").alias("tails"))
         .where("size(tails) >= needed")

@@ -1,4 +1,4 @@
-"""A Spark session with the settings that the jobs are designed for."""
+"""A Spark session with the settings that the jobs are designed for. Any other session works too."""
 
 from __future__ import annotations
 
@@ -6,24 +6,32 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    # Joins on hot keys are planned so that adaptive execution can split them.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# Settings that only count when the session starts.
+STARTUP_SETTINGS = {
+    # Recording a Python call site for every column expression slows iterative jobs down.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Passes and stream batches repeat the same plans, which together outgrow the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.ui.enabled": "false",
+}
+
+# Settings that give way to those of the cluster or of ``spark-submit``.
+DEFAULT_SETTINGS = {
     # No review is ever too late, so stream state grows with the data and must stay off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording a Python call site for every column expression slows iterative jobs down.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Passes and stream batches repeat the same plans, which together outgrow the default of 100.
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
-    "spark.ui.enabled": "false",
 }
 
 
 def get_session(app_name: str = "basketloom", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return the active session, or start one. ``settings`` take precedence over the defaults."""
-    return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    """Return the active session, or start one. ``settings`` take precedence over all others."""
+    spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    configured = spark.conf.getAll
+    for key, value in DEFAULT_SETTINGS.items():
+        if key not in configured:
+            spark.conf.set(key, value)
+    return spark

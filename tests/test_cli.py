@@ -6,8 +6,9 @@ import pytest
 
 from basketloom.cli import BATCH_JOBS, STREAM_JOBS, main
 from basketloom.queries.catalog import sql_of
+from basketloom.session import get_session
 from basketloom.sources.versioned import VersionedTable
-from tests.helpers import assert_same_rows, run_sql, write_parquet
+from tests.helpers import assert_same_rows, run_sql, settings, write_parquet
 from tests.messy import messy_tables
 
 
@@ -43,3 +44,9 @@ def test_a_ready_made_query_can_be_stored(spark, data_dir, tmp_path):
 def test_an_unknown_query_lists_the_known_ones(spark, data_dir):
     with pytest.raises(SystemExit, match="word_counts"):
         main(["query", "--name", "nothing", "--data-dir", data_dir])
+
+
+def test_a_setting_of_the_cluster_is_not_overruled(spark):
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        assert get_session().conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+    assert "RocksDB" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")

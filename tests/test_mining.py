@@ -10,9 +10,10 @@ from itertools import combinations
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import functions as F
 
-from basketloom.operators.baskets import Baskets
+from basketloom.operators.baskets import Baskets, as_arrays
 from basketloom.operators.mining import projection
 from basketloom.operators.mining.candidates import next_candidates
 from basketloom.operators.mining.chunked import mine_in_chunks
@@ -74,6 +75,18 @@ def test_groups_are_mined_apart_at_their_own_thresholds_with_items_of_any_type(s
     assert_same_rows(frequent_itemsets(baskets, F.col("t")), expected)
 
 
+def test_dense_baskets_give_the_same_sets_as_mllib(spark):
+    rows = spark.range(96_000).selectExpr(
+        "string(id % 8000) AS user_id", "string(1000 DIV (10 + pmod(xxhash64(id), 200))) AS business_id"
+    )
+    baskets = Baskets.of(rows)
+    model = FPGrowth(minSupport=199.5 / 8000).fit(as_arrays(baskets.entries))
+    expected = rows_of(model.freqItemsets.select(F.sort_array("items"), "freq"))
+    assert max(len(itemset) for itemset, _ in expected) >= 5
+    assert_same_rows(frequent_itemsets(baskets, 200), expected)
+    assert_same_rows(frequent_itemsets(baskets, 200, task_budget=2000), expected)
+
+
 def test_a_result_larger_than_a_batch_is_complete(spark):
     baskets = baskets_of(spark, {name: "abcdefghijklmno" for name in "xy"})
     assert frequent_itemsets(baskets, 2).distinct().count() == 2**15 - 1
