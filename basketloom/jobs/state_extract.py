@@ -37,17 +37,19 @@ def write_state_pairs(
     """Write the user and business of every review of a business in the state, as CSV.
 
     The parts form the table ``<output_dir>/user_business``, which a rerun replaces. With
-    ``single_file`` they are also joined into ``<output_dir>/user_business.csv``.
+    ``single_file`` they are also joined into ``<output_dir>/user_business.csv``. Once that file
+    exists, every rerun renews it, so that it cannot go stale.
     """
     origin = _origin(spark, review_path, business_path, state)
     reviews = read_reviews(spark, review_path, infer_schema)
     businesses = read_businesses(spark, business_path, infer_schema)
     pairs = _extract_table(spark, output_dir).replace(pairs_in_state(reviews, businesses, state), note=origin).read()
-    if single_file:
+    joined = f"{output_dir}/{EXTRACT_NAME}.csv"
+    if single_file or files.exists(spark, joined):
         headless = f"{scratch_folder(spark)}/parts"
         pairs.write.options(**CSV_OPTIONS).csv(headless, header=False)
         header = ",".join(pairs.columns) + "\n"
-        files.concatenate(spark, [header, *files.part_files(spark, headless)], f"{output_dir}/{EXTRACT_NAME}.csv")
+        files.concatenate(spark, [header, *files.part_files(spark, headless)], joined)
     return pairs
 
 

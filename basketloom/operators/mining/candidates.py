@@ -41,6 +41,6 @@ def counted_candidates(frequent: DataFrame, baskets: Baskets) -> DataFrame:
 
     Those not in the table form its negative border, and only they have to be counted.
     """
-    border = with_support(next_candidates(frequent).join(frequent, "itemset", "left_anti"), baskets)
+    border = with_support(materialize(next_candidates(frequent).join(frequent, "itemset", "left_anti")), baskets)
     confirmed = frequent.where("size(itemset) > 2").withColumn("frequent", F.lit(True))
     return confirmed.unionByName(border.withColumn("frequent", F.lit(False)))

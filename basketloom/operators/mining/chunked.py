@@ -8,12 +8,12 @@ share falls to 1 reports every subset of every basket.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.functions.hashing import portable_bucket
@@ -23,6 +23,7 @@ from basketloom.operators.mining.levelwise import apriori, pcy
 from basketloom.operators.mining.pair_buckets import DEFAULT_BUCKETS
 from basketloom.operators.mining.projection import frequent_itemsets
 from basketloom.operators.mining.support import RelativeSupport, Support, absolute_support
+from basketloom.plans.materialize import materialize
 
 Miner = Callable[[Baskets, Support], DataFrame]
 Method = Literal["projection", "apriori", "pcy"]
@@ -53,6 +54,32 @@ class ChunkedMining:
     candidates: DataFrame
 
 
+def _chunk_of_basket(n_chunks: int) -> Column:
+    return portable_bucket(F.col("basket").cast("string"), n_chunks).alias("chunk")
+
+
+def _split(baskets: Baskets, needed: int, n_chunks: int) -> list[Chunk]:
+    """The non-empty chunks, each with its share of the support ``needed``, rounded up."""
+    total = baskets.count
+    per_chunk = baskets.census.sizes.groupBy(_chunk_of_basket(n_chunks)).count()
+    sizes = [(0, total)] if n_chunks == 1 else per_chunk.take(n_chunks)
+    return [Chunk(number, size, (needed * size + total - 1) // total) for number, size in sorted(sizes) if size]
+
+
+def _threshold_of_chunk(chunks: Sequence[Chunk]) -> Column:
+    numbers, thresholds = F.lit([c.chunk for c in chunks]), F.lit([c.threshold for c in chunks])
+    return F.map_from_arrays(numbers.cast("array<int>"), thresholds.cast("array<bigint>"))[F.col("chunk")]
+
+
+def _count_everywhere(local: DataFrame, n_chunks: int, baskets: Baskets) -> DataFrame:
+    """The second pass. A set that every chunk reported needs no recount: its supports just add up."""
+    reported = materialize(
+        local.groupBy("itemset").agg(F.count("*").cast("int").alias("n_chunks"), F.sum("support").alias("support"))
+    )
+    everywhere = F.col("n_chunks") == n_chunks
+    return reported.where(everywhere).unionByName(with_support(reported.where(~everywhere).drop("support"), baskets))
+
+
 def mine_in_chunks(
     baskets: Baskets, min_support: int | RelativeSupport, n_chunks: int, miner: Miner = frequent_itemsets
 ) -> ChunkedMining:
@@ -60,15 +87,31 @@ def mine_in_chunks(
 
     With a single chunk the first pass has the exact supports already, and the second is skipped.
     """
-    needed, total = absolute_support(min_support, baskets), baskets.count
-    chunk = portable_bucket(F.col("basket").cast("string"), n_chunks).alias("chunk")
-    sizes = [(0, total)] if n_chunks == 1 else baskets.census.sizes.groupBy(chunk).count().take(n_chunks)
-    chunks = [Chunk(number, size, (needed * size + total - 1) // total) for number, size in sorted(sizes) if size]
-
+    needed = absolute_support(min_support, baskets)
+    chunks = _split(baskets, needed, n_chunks)
     if len(chunks) <= 1:
         counted = miner(baskets, needed).selectExpr("itemset", "1 AS n_chunks", "support")
     else:
-        thresholds = F.map_from_arrays(F.lit([c.chunk for c in chunks]), F.lit([c.threshold for c in chunks]))
-        local = miner(baskets.regrouped(baskets.entries.select(chunk, "*"), ["chunk"]), thresholds[F.col("chunk")])
-        counted = with_support(local.groupBy("itemset").agg(F.count("*").cast("int").alias("n_chunks")), baskets)
+        chunked = baskets.regrouped(baskets.entries.select(_chunk_of_basket(n_chunks), "*"), ["chunk"])
+        counted = _count_everywhere(miner(chunked, _threshold_of_chunk(chunks)), len(chunks), baskets)
     return ChunkedMining(needed, chunks, counted.withColumn("frequent", F.col("support") >= needed))
+
+
+def compare_chunkings(baskets: Baskets, min_support: int | RelativeSupport, chunk_counts: Sequence[int]) -> DataFrame:
+    """Per ``n_chunks`` and set ``size``: the ``n_candidates``, and the ``n_false`` that a recount would reject.
+
+    All chunkings are mined side by side. A single chunk is always among them; it yields exactly the
+    frequent sets, so no recount is needed.
+    """
+    needed, chunk_counts = absolute_support(min_support, baskets), sorted({1, *chunk_counts})
+    placements = F.array(*[F.struct(F.lit(n).alias("n_chunks"), _chunk_of_basket(n)) for n in chunk_counts])
+    chunked = baskets.regrouped(baskets.entries.select(F.inline(placements), "*"), ["n_chunks", "chunk"])
+    thresholds = [F.when(F.col("n_chunks") == n, _threshold_of_chunk(_split(baskets, needed, n))) for n in chunk_counts]
+    return (
+        frequent_itemsets(chunked, F.coalesce(*thresholds))
+        .groupBy("itemset")
+        .agg(F.collect_set("n_chunks").alias("found_with"))
+        .selectExpr("explode(found_with) AS n_chunks", "size(itemset) AS size", "array_min(found_with) > 1 AS rare")
+        .groupBy("n_chunks", "size")
+        .agg(F.count("*").alias("n_candidates"), F.count_if("rare").alias("n_false"))
+    )

@@ -4,6 +4,8 @@ Itemsets are ordered from rare to common items, so a popular item never drives a
 set has nothing rarer. From each of its items a basket follows the sets that start there, one item
 at a time and once for all sets that start alike. After a few steps hardly any basket is left on a
 false track, and the rest of each set is checked within the row.
+
+The itemsets are read several times, so they should come from a stored or materialized table.
 """
 
 from __future__ import annotations
@@ -84,7 +86,7 @@ def containing_baskets(itemsets: DataFrame, baskets: Baskets, since: str | None
 
 def with_support(itemsets: DataFrame, baskets: Baskets) -> DataFrame:
     """Add the exact ``support`` to every row of ``itemsets``. It is 0 for the empty set."""
-    itemsets, by_set = materialize(itemsets), [*baskets.group, "itemset"]
+    by_set = [*baskets.group, "itemset"]
     counts = group_sizes(containing_baskets(itemsets, baskets), by_set, "n_holding")
     counted = lookup(itemsets, counts, by_set, "left")
     return counted.select(*itemsets.columns, F.zeroifnull("n_holding").alias("support"))

@@ -21,16 +21,24 @@ from basketloom.plans.skew import group_sizes, lookup, tiled_pairs
 DEFAULT_BUCKETS = 30_000_000
 
 
-def _bucketed_pairs(sized_entries: DataFrame, n_buckets: int) -> DataFrame:
-    """``first, second, bucket`` for each pair in each basket."""
-    bucket = portable_bucket(F.concat_ws(",", "first", "second"), n_buckets).cast("long")
+def _all_pairs(sized_entries: DataFrame) -> DataFrame:
+    """``first, second`` for each pair in each basket, and the ``text`` that its bucket is taken from."""
     pairs = tiled_pairs(sized_entries, ["basket"], "item", "size")
-    return pairs.select("first", "second", once(bucket).alias("bucket"))
+    return pairs.selectExpr("first", "second", "concat_ws(',', first, second) AS text")
+
+
+def _pairs_of_frequent_items(baskets: Baskets, min_support: int) -> DataFrame:
+    items = materialize(baskets.supports().where(F.col("support") >= min_support))
+    return _all_pairs(lookup(baskets.sized_entries(), items, ["item"], "left_semi"))
+
+
+def _with_bucket(pairs: DataFrame, n_buckets: int) -> DataFrame:
+    return pairs.withColumn("bucket", once(portable_bucket("text", n_buckets).cast("long")))
 
 
 def bucket_counts(baskets: Baskets, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """The ``pair_count`` of every ``bucket`` that some pair falls in."""
-    return group_sizes(_bucketed_pairs(baskets.sized_entries(), n_buckets), ["bucket"], "pair_count")
+    return group_sizes(_with_bucket(_all_pairs(baskets.sized_entries()), n_buckets), ["bucket"], "pair_count")
 
 
 def in_buckets(rows: DataFrame, buckets: DataFrame, group: Sequence[str] = ()) -> DataFrame:
@@ -41,15 +49,15 @@ def in_buckets(rows: DataFrame, buckets: DataFrame, group: Sequence[str] = ()) -
     """
     word, bit = F.expr("bucket DIV 64"), F.expr("shiftleft(1L, CAST(bucket % 64 AS INT))")
     bitmap = materialize(buckets.groupBy(*group, word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
-    matched = lookup(rows.withColumn("_word", word), bitmap, [*group, "_word"])
-    return matched.where(F.col("_bits").bitwiseAND(bit) != 0).drop("_word", "_bits")
+    same_group = [F.expr(f"pair.{name} = bitmap.{name}") for name in group]
+    bit_is_set = [word == F.col("_word"), F.col("_bits").bitwiseAND(bit) != 0]
+    return rows.alias("pair").join(bitmap.alias("bitmap"), same_group + bit_is_set, "left_semi")
 
 
 def surviving_pairs(baskets: Baskets, min_support: int, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """The pairs of frequent items that fall in a frequent bucket, with their exact ``support``."""
     buckets = materialize(bucket_counts(baskets, n_buckets).where(F.col("pair_count") >= min_support))
-    items = materialize(baskets.supports().where(F.col("support") >= min_support))
-    pairs = _bucketed_pairs(lookup(baskets.sized_entries(), items, ["item"], "left_semi"), n_buckets)
+    pairs = _with_bucket(_pairs_of_frequent_items(baskets, min_support), n_buckets)
     survivors = group_sizes(in_buckets(pairs, buckets), ["first", "second", "bucket"], "support")
     return lookup(survivors, buckets, ["bucket"]).selectExpr(
         "first AS item_a", "second AS item_b", "bucket", "pair_count AS bucket_count", "support"
@@ -59,28 +67,22 @@ def surviving_pairs(baskets: Baskets, min_support: int, n_buckets: int = DEFAULT
 def bucket_sizing(baskets: Baskets, min_support: int, table_sizes: Sequence[int]) -> DataFrame:
     """For each number of buckets, how many pairs of frequent items survive, and how many wrongly.
 
-    The pairs are counted and hashed once for all table sizes.
+    The pairs are hashed once for all table sizes, and only those of frequent items are shuffled.
     """
-    flagged = lookup(baskets.sized_entries(), materialize(baskets.supports()), ["item"]).select(
-        "basket", "size", F.struct("item", (F.col("support") >= min_support).alias("frequent")).alias("item")
-    )
-    pairs = (
-        tiled_pairs(flagged, ["basket"], "item", "size")
-        .selectExpr("first.item AS a", "second.item AS b", "first.frequent AND second.frequent AS eligible")
-        .groupBy("a", "b", "eligible")
-        .agg(F.count("*").alias("support"))
-        .select(portable_hash(F.concat_ws(",", "a", "b")).alias("hash"), "eligible", "support")
-    )
+    hashed = portable_hash("text").alias("hash")
+    occurrences = _all_pairs(baskets.sized_entries()).select(hashed, F.lit(1).alias("n"))
+    eligible = group_sizes(_pairs_of_frequent_items(baskets, min_support), ["first", "text"], "support")
     # A pair that counts for nothing gives every table size a row even when there are no baskets.
-    nothing = pairs.sparkSession.range(1, numPartitions=1).selectExpr("0L", "false", "0L")
+    nothing = baskets.entries.sparkSession.range(1, numPartitions=1).selectExpr("0L AS hash", "0 AS n")
     buckets = (
-        pairs.union(nothing)
+        occurrences.union(nothing)
+        .unionByName(eligible.select(hashed, "support"), allowMissingColumns=True)
         .withColumn("n_buckets", F.explode(F.lit(list(table_sizes)).cast("array<bigint>")))
         .groupBy("n_buckets", F.expr("hash % n_buckets"))
         .agg(
-            (F.sum("support") >= min_support).alias("frequent"),
-            F.count_if("eligible").alias("n_eligible"),
-            F.count_if(F.col("eligible") & (F.col("support") < min_support)).alias("n_rare"),
+            (F.sum("n") >= min_support).alias("frequent"),
+            F.count("support").alias("n_eligible"),
+            F.count_if(F.col("support") < min_support).alias("n_rare"),
         )
     )
     return buckets.groupBy("n_buckets").agg(

@@ -29,31 +29,66 @@ def closed_itemsets(frequent: DataFrame) -> DataFrame:
     )
 
 
+def _all_rules(frequent: DataFrame, n_baskets: int) -> DataFrame:
+    """Every split of a frequent set into a ``subset`` and one ``item``, with the supports of both and the ``lift``."""
+    subsets = frequent.selectExpr("itemset AS subset", "support AS subset_support")
+    items = frequent.where("size(itemset) = 1").selectExpr("itemset[0] AS item", "support AS item_support")
+    splits = lookup(lookup(leave_one_out(frequent.where("size(itemset) > 1")), subsets, ["subset"]), items, ["item"])
+    return splits.withColumn("lift", F.expr(f"support / subset_support * {n_baskets} / item_support"))
+
+
+def itemset_interest(frequent: DataFrame, n_baskets: int) -> DataFrame:
+    """How far each set of two or more items is from being frequent by popularity alone.
+
+    ``min_lift`` is about 1 if some item is independent of the rest, as one that is in every other
+    basket tends to be. ``all_confidence`` is the share of its most popular item's baskets that hold
+    the whole set (Omiecinski, "Alternative interest measures for mining associations", 2003).
+    """
+    return (
+        _all_rules(frequent, n_baskets)
+        .groupBy("itemset", "support")
+        .agg(F.min("lift").alias("min_lift"), F.expr("min(support / item_support) AS all_confidence"))
+    )
+
+
 def association_rules(frequent: DataFrame, n_baskets: int, min_confidence: float = 0.5) -> DataFrame:
     """Rules from an ``antecedent`` set to one ``consequent``, with support, confidence and lift."""
-    ratio = Fraction(str(min_confidence))
-    antecedents = frequent.selectExpr("itemset AS subset", "support AS subset_support")
-    consequents = frequent.where("size(itemset) = 1").selectExpr("itemset[0] AS item", "support AS item_support")
-    confident = lookup(leave_one_out(frequent.where("size(itemset) > 1")), antecedents, ["subset"]).where(
-        F.col("support") * ratio.denominator >= F.col("subset_support") * ratio.numerator
-    )
-    confidence = F.col("support") / F.col("subset_support")
-    return lookup(confident, consequents, ["item"]).select(
-        F.col("subset").alias("antecedent"),
-        F.col("item").alias("consequent"),
-        "support",
-        confidence.alias("confidence"),
-        (confidence * n_baskets / F.col("item_support")).alias("lift"),
+    ratio = Fraction(min_confidence).limit_denominator(1_000_000)
+    confident = F.col("support") * ratio.denominator >= F.col("subset_support") * ratio.numerator
+    rules = _all_rules(frequent, n_baskets).where(confident)
+    return rules.selectExpr(
+        "subset AS antecedent", "item AS consequent", "support", "support / subset_support AS confidence", "lift"
     )
 
 
+def _firings(rules: DataFrame, baskets: Baskets) -> DataFrame:
+    """``basket, itemset, item, confidence`` for each rule and each basket that holds its antecedent."""
+    rules = rules.selectExpr("antecedent AS itemset", "consequent AS item", "confidence")
+    return lookup(containing_baskets(rules, baskets), rules, ["itemset"])
+
+
 def apply_rules(rules: DataFrame, baskets: Baskets, k: int = 3) -> DataFrame:
     """For each basket, the ``k`` missing items that its most confident rules point to."""
-    rules = rules.selectExpr("antecedent AS itemset", "consequent AS item", "confidence")
     suggestions = (
-        lookup(containing_baskets(rules, baskets), rules, ["itemset"])
+        _firings(rules, baskets)
         .groupBy("basket", "item")
         .agg(F.max("confidence").alias("confidence"), F.count("*").alias("n_rules"))
         .join(baskets.entries, ["basket", "item"], "left_anti")
     )
     return top_per_group(suggestions, ["basket"], [F.desc("confidence"), "item"], k)
+
+
+def backtest_rules(rules: DataFrame, baskets: Baskets, later: Baskets) -> DataFrame:
+    """Add how each rule mined from ``baskets`` fared afterwards.
+
+    ``n_open`` baskets held its antecedent but not yet its consequent, and ``n_fulfilled`` of those
+    have the consequent in ``later``.
+    """
+    by_entry = ["basket", "item"]
+    still_open = lookup(_firings(rules, baskets), baskets.entries, by_entry, "left_anti")
+    outcomes = (
+        lookup(still_open, later.entries.selectExpr(*by_entry, "true AS came"), by_entry, "left")
+        .groupBy(F.col("itemset").alias("antecedent"), F.col("item").alias("consequent"))
+        .agg(F.count("*").alias("n_open"), F.count("came").alias("n_fulfilled"))
+    )
+    return rules.join(outcomes, ["antecedent", "consequent"], "left").fillna(0, ["n_open", "n_fulfilled"])

@@ -69,7 +69,7 @@ def compare_years(reviews: DataFrame, earlier: int, later: int, min_support: int
     frequent = materialize(frequent_itemsets(baskets, min_support))
 
     other_year = frequent.select((earlier + later - F.col("year")).alias("year"), "itemset")
-    rare = with_support(other_year.join(frequent, ["year", "itemset"], "left_anti"), baskets)
+    rare = with_support(materialize(other_year.join(frequent, ["year", "itemset"], "left_anti")), baskets)
     trend = (
         F.when(F.col("support_earlier") < min_support, "emerging")
         .when(F.col("support_later") < min_support, "fading")

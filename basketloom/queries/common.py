@@ -14,6 +14,9 @@ MIN_SUPPORT = 10
 ACTIVE = 5
 PROLIFIC = 10
 
+# Models and rules learn from the reviews before this year and are judged on those from it on.
+HELD_OUT_FROM = 2019
+
 
 def review_baskets(spark: SparkSession, data_dir: str, larger_than: int = 0) -> Baskets:
     """The users' baskets over the whole review history."""

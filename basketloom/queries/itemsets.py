@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketloom.functions.dates import year_of
 from basketloom.jobs import derived_tables
 from basketloom.jobs.itemset_store import refresh_itemsets
 from basketloom.operators.baskets import Baskets
 from basketloom.operators.categories import category_baskets
-from basketloom.operators.mining import candidates, rules, sequences, studies, top
+from basketloom.operators.mining import candidates, chunked, rules, sequences, studies, top
 from basketloom.operators.mining.projection import frequent_itemsets
 from basketloom.operators.mining.support import RelativeSupport
 from basketloom.operators.words import word_baskets
@@ -21,7 +22,9 @@ from basketloom.queries.common import (
     CATEGORIES,
     DAY,
     FEED_REVIEWS,
+    HELD_OUT_FROM,
     MIN_SUPPORT,
+    YEAR,
     hashed,
     itemsets_of,
     review_baskets,
@@ -91,6 +94,28 @@ FROM held GROUP BY items, n_chunks
 """
 
 
+def chunk_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many candidates, and how many false ones, mining in 1, 2 or 4 chunks gives, to choose that number."""
+    support = RelativeSupport(one_in=200, at_least=20)
+    return chunked.compare_chunkings(review_baskets(spark, data_dir), support, (1, 2, 4))
+
+
+CHUNK_COUNT_SWEEP_SQL = f"""
+WITH RECURSIVE {BASKETS},
+chunked AS (
+    SELECT [k, {hashed("user_id")} % k] AS chunk, user_id, business_id
+    FROM (SELECT *, unnest([1, 2, 4]) AS k FROM baskets)),
+chunks AS (
+    SELECT chunk, count(DISTINCT user_id) AS n, sum(n) OVER (PARTITION BY chunk[1]) AS total,
+        greatest(20, (total + 199) // 200) AS t
+    FROM chunked GROUP BY chunk),
+{itemsets_of("SELECT chunked.*, (t * n + total - 1) // total FROM chunked JOIN chunks USING (chunk)")}
+SELECT grp[1]::INTEGER AS n_chunks, size, count(DISTINCT items) AS n_candidates,
+    count(DISTINCT items) FILTER (frequent IS NULL) AS n_false
+FROM itemsets LEFT JOIN (SELECT items, true AS frequent FROM itemsets WHERE grp[1] = 1) USING (items) GROUP BY ALL
+"""
+
+
 def _confident_rules(baskets: Baskets) -> DataFrame:
     return rules.association_rules(materialize(frequent_itemsets(baskets, MIN_SUPPORT)), baskets.count)
 
@@ -100,14 +125,13 @@ def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return _confident_rules(review_baskets(spark, data_dir)).withColumn("antecedent", F.array_join("antecedent", ","))
 
 
-_RULES = f"""{BUSINESS_SETS},
-rules AS (
+_RULES = """rules AS (
     SELECT a.items, a.itemset AS antecedent, consequent, s.support, s.support / a.support AS confidence
     FROM (SELECT items, support, unnest(items) AS consequent FROM itemsets) s
     JOIN itemsets a ON a.items = list_filter(s.items, lambda x: x <> consequent) WHERE 2 * s.support >= a.support)"""
 
 ASSOCIATION_RULES_SQL = f"""
-WITH RECURSIVE {_RULES}
+WITH RECURSIVE {BUSINESS_SETS}, {_RULES}
 SELECT antecedent, consequent, rules.support, confidence,
     confidence / (c.support / (SELECT count(DISTINCT user_id) FROM baskets)) AS lift
 FROM rules JOIN itemsets c ON c.items = [consequent]
@@ -123,7 +147,7 @@ def rule_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RULE_RECOMMENDATIONS_SQL = f"""
-WITH RECURSIVE {_RULES},
+WITH RECURSIVE {BUSINESS_SETS}, {_RULES},
 applying AS (
     SELECT user_id, consequent AS business_id, confidence
     FROM (SELECT *, unnest(items) AS member FROM rules) JOIN baskets ON business_id = member
@@ -135,6 +159,48 @@ FROM applying ANTI JOIN baskets USING (user_id, business_id) GROUP BY user_id, b
 """
 
 
+def rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rules of the years before 2019, with how many of the users they pointed at went on to follow them."""
+    reviews = load(spark, data_dir, "reviews")
+    earlier = Baskets.of(reviews.where(year_of("date") < HELD_OUT_FROM))
+    later = Baskets.of(reviews.where(year_of("date") >= HELD_OUT_FROM))
+    tested = rules.backtest_rules(materialize(_confident_rules(earlier)), earlier, later)
+    return tested.withColumn("antecedent", F.array_join("antecedent", ",")).drop("lift")
+
+
+RULE_BACKTEST_SQL = f"""
+WITH RECURSIVE firsts AS (
+    SELECT user_id, business_id, min({YEAR}) AS year FROM reviews
+    WHERE user_id IS NOT NULL AND business_id IS NOT NULL GROUP BY ALL),
+{itemsets_of("SELECT 0, user_id, business_id, 10 FROM firsts WHERE year < 2019")}, {_RULES},
+applying AS (
+    SELECT user_id, items, consequent
+    FROM (SELECT *, unnest(items) AS business_id FROM rules) JOIN firsts USING (business_id)
+    WHERE year < 2019 GROUP BY ALL HAVING count(*) = len(items))
+SELECT antecedent, consequent, support, confidence,
+    count(a.user_id) FILTER (year IS NULL OR year >= 2019) AS n_open, count(*) FILTER (year >= 2019) AS n_fulfilled
+FROM rules LEFT JOIN applying a USING (items, consequent)
+LEFT JOIN firsts f ON f.user_id = a.user_id AND f.business_id = consequent GROUP BY ALL
+"""
+
+
+def itemset_interest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which frequent sets of businesses belong together, and which are frequent only through a popular one."""
+    baskets = review_baskets(spark, data_dir)
+    measured = rules.itemset_interest(materialize(frequent_itemsets(baskets, MIN_SUPPORT)), baskets.count)
+    return spelled_out(measured, "support", "min_lift", "all_confidence")
+
+
+ITEMSET_INTEREST_SQL = f"""
+WITH RECURSIVE {BUSINESS_SETS}
+SELECT s.itemset, s.size, s.support,
+    s.support * (SELECT count(DISTINCT user_id) FROM baskets) / max(rest.support * one.support) AS min_lift,
+    s.support / max(one.support) AS all_confidence
+FROM (SELECT *, unnest(items) AS item FROM itemsets) s JOIN itemsets one ON one.items = [item]
+JOIN itemsets rest ON rest.items = list_filter(s.items, lambda x: x <> item) GROUP BY s.itemset, s.size, s.support
+"""
+
+
 def closed_and_maximal_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closed frequent sets of businesses, with the maximal ones marked."""
     frequent = materialize(frequent_itemsets(review_baskets(spark, data_dir), MIN_SUPPORT))

@@ -11,11 +11,9 @@ from basketloom.operators.learning.recommend import recommend
 from basketloom.operators.learning.segments import segment_users
 from basketloom.operators.learning.text_models import guess_categories, score_later_sentiment
 from basketloom.operators.learning.topics import business_topics
+from basketloom.queries.common import HELD_OUT_FROM
 from basketloom.sources.tables import load, load_spread
 
-# Models learn from the reviews before this year and are judged on those from it on.
-HELD_OUT_FROM = 2019
-
 
 def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stars predicted for each review from 2019 on, from the ratings before."""

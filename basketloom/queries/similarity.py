@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketloom.jobs import derived_tables, text_index
 from basketloom.operators.baskets import Baskets
-from basketloom.operators.similarity import baskets, texts
+from basketloom.operators.similarity import baskets, texts, tuning
 from basketloom.plans.materialize import scratch_folder
 from basketloom.queries.common import BASKETS, FEED_REVIEWS, PROLIFIC, review_baskets, words_of
 from basketloom.sources.tables import load, load_spread
@@ -24,6 +24,11 @@ def minhash_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     return derived_tables.write_audience_signatures(load(spark, data_dir, "reviews"), scratch_folder(spark))
 
 
+def minhash_band_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What six lengths of band would cost and how many similar businesses they would find, to choose one."""
+    return tuning.compare_bandings(_audiences(spark, data_dir), 0.5, (1, 2, 3, 4, 6, 8), larger_than=5)
+
+
 def similar_businesses_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of businesses with over 5 users each whose audiences are at least half the same."""
     pairs = baskets.similar_baskets(_audiences(spark, data_dir), 0.5, larger_than=5)

@@ -53,7 +53,7 @@ def _without(lines: DataFrame, headers: DataFrame) -> DataFrame:
 def _lines_and_headers(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """All lines of the files, and each file's first line. Large files are read in parallel splits."""
     text = spark.read.text(path).selectExpr(
-        "_metadata.file_path AS file_id", "_metadata.file_block_start = 0 AS in_first_split", "value AS line"
+        "xxhash64(_metadata.file_path) AS file_id", "_metadata.file_block_start = 0 AS in_first_split", "value AS line"
     )
     headers = (
         text.where("in_first_split")

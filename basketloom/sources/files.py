@@ -31,6 +31,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def list_backwards(spark: SparkSession, folder: str) -> Iterator[Entry]:
     """The folder's entries from the last name to the first, fetched as they are asked for."""
     # Unlike a plain listing, the matches of a pattern come sorted.

@@ -58,9 +58,10 @@ def test_a_scope_removes_only_what_was_materialized_inside_it(spark):
     assert outside.count() == 3
 
 
-def test_measures_cover_the_rows_that_are_not_kept(spark):
-    kept, measured = materialize_measuring(spark.range(10), keep=F.col("id") > 7, total=F.sum("id"))
-    assert (sorted(rows_of(kept)), measured) == ([(8,), (9,)], {"total": 45})
+@pytest.mark.parametrize(("n_rows", "total"), [(10, 45), (0, None)])
+def test_rows_are_measured_as_they_are_written(spark, n_rows, total):
+    table, measured = materialize_measuring(spark.range(n_rows).distinct(), total=F.sum("id"), n=F.count("*"))
+    assert (table.count(), measured) == (n_rows, {"total": total, "n": n_rows})
 
 
 def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark):

@@ -85,8 +85,8 @@ def test_prolific_users_count_distinct_businesses(inputs, placement, more_than,
 
 
 def test_the_state_extract_keeps_repeats_is_replaced_and_can_be_mined(inputs):
-    command = "state-pairs --review-path @reviews --business-path @businesses --output-dir @new/folder --single-file"
-    run(inputs, command + " --state AZ")
+    command = "state-pairs --review-path @reviews --business-path @businesses --output-dir @new/folder"
+    run(inputs, command + " --state AZ --single-file")
     run(inputs, command)
     header, *lines = (inputs / "new" / "folder" / "user_business.csv").read_text().splitlines()
     assert (header, sorted(lines)) == ("user_id,business_id", ["u1,b1", "u1,b1", "u2,b1", "u2,b3"])

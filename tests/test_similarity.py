@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations
+from collections import Counter
+from itertools import batched, combinations
 from unittest.mock import patch
 
 import numpy as np
@@ -14,6 +15,7 @@ from basketloom.operators.similarity.baskets import nearest_items, probably_simi
 from basketloom.operators.similarity.minhash import Banding, signatures
 from basketloom.operators.similarity.prefix_filter import candidates_within, set_prefixes, shared_members
 from basketloom.operators.similarity.texts import index_texts, look_up_texts, near_copies
+from basketloom.operators.similarity.tuning import compare_bandings
 from basketloom.operators.similarity.twins import fold
 from basketloom.queries import similarity
 from tests.helpers import assert_same_rows, baskets_of, frame, jaccard, random_sets, rows_of, run_sql
@@ -124,6 +126,20 @@ def test_the_chosen_banding_reaches_its_recall(threshold):
     assert 1 - (1 - threshold**banding.rows) ** banding.bands >= 0.99
 
 
+def test_the_cost_and_yield_of_bandings_equal_comparing_every_pair(spark):
+    sets = random_sets(6, n_sets=80, n_items=20, max_size=18)
+    baskets = baskets_of(spark, sets)
+    signed = dict(rows_of(signatures(baskets.entries, "basket", 12).select("basket", "signature")))
+    similar, expected = similar_pairs(sets, 0.5), []
+    for rows in (1, 5):
+        bands = {name: set(zip(range(12 // rows), batched(values, rows))) for name, values in signed.items()}
+        n_collisions = sum(len(bands[a] & bands[b]) for a, b in combinations(sets, 2))
+        largest = max(Counter(band for some in bands.values() for band in some).values())
+        n_found = sum(bool(bands[a] & bands[b]) for a, b, *_ in similar)
+        expected.append((rows, 12 // rows, float(n_collisions), largest, len(similar), n_found))
+    assert_same_rows(compare_bandings(baskets, 0.5, (1, 5), n_hashes=12), expected)
+
+
 def test_more_texts_get_longer_bands_at_the_same_recall():
     bandings = [Banding.for_texts(0.8, n_texts) for n_texts in (0, 10**4, 10**8, 10**12)]
     assert [banding.rows for banding in bandings] == [1, 5, 10, 14]
