@@ -11,9 +11,10 @@ from typing import Literal, NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketloom.functions.hashing import fast_bucket
 from basketloom.plans.materialize import materialize, materialize_measuring
 from basketloom.plans.ranking import top_per_group, with_position
-from basketloom.plans.skew import group_sizes, lookup
+from basketloom.plans.skew import block_count, group_sizes, lookup
 
 # The basket column and the item column for each way of forming baskets.
 Side = Literal["user", "business"]
@@ -139,6 +140,12 @@ def as_arrays(entries: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     return baskets.select(*group, "basket", F.size("items").alias("size"), "items")
 
 
+def as_array_parts(baskets: Baskets, part_size: int) -> DataFrame:
+    """As ``as_arrays``, but a basket of any size is spread over rows of about ``part_size`` items, by ``part``."""
+    parted = baskets.sized_entries().withColumn("part", fast_bucket(block_count("size", part_size), "item"))
+    return as_arrays(parted, [*baskets.group, "part"])
+
+
 def _keys_of_both_sides(reviews: DataFrame) -> DataFrame:
     pairs = reviews.dropna(subset=["user_id", "business_id"]).groupBy("user_id", "business_id").count()
     return (

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,13 +16,6 @@ EDGES_PER_SALT = 100_000
 _STEPS_PER_TABLE = 5
 
 
-def _cached_arcs(edges: DataFrame, keys: Sequence[str], edges_per_salt: int) -> DataFrame:
-    """Edges in one direction, partitioned and sorted once by the join keys, so that only scores move."""
-    arcs = edges.toDF("node", "degree", "target", "target_degree")
-    salt = fast_bucket(block_count("degree", edges_per_salt), "target")
-    return fan_out(arcs.withColumn("salt", salt).drop("degree"), *keys).sortWithinPartitions(*keys).persist()
-
-
 def walk_rank(
     baskets: Baskets, n_steps: int = 20, damping: float = 0.85, edges_per_salt: int = EDGES_PER_SALT
 ) -> DataFrame:
@@ -40,8 +31,12 @@ def walk_rank(
     # Without hubs, a step's sums are already partitioned for the next join, which halves the shuffles.
     has_hubs = max(baskets.census.largest, measured["largest"] or 0) > edges_per_salt
     keys = ["node", "salt"] if has_hubs else ["node"]
-    into_items = _cached_arcs(edges.select("basket", "size", "item", "support"), keys, edges_per_salt)
-    into_baskets = _cached_arcs(edges.select("item", "support", "basket", "size"), keys, edges_per_salt)
+
+    def cached_arcs(*ends: str) -> DataFrame:
+        """The edges in one direction, partitioned and sorted once by the join keys, so that only scores move."""
+        arcs = edges.select(*ends).toDF("node", "degree", "target", "target_degree")
+        salted = arcs.withColumn("salt", fast_bucket(block_count("degree", edges_per_salt), "target")).drop("degree")
+        return fan_out(salted, *keys).sortWithinPartitions(*keys).persist()
 
     def step(scores: DataFrame, arcs: DataFrame) -> DataFrame:
         shares = scores.selectExpr("node", "degree", "score / degree AS share")
@@ -51,6 +46,8 @@ def walk_rank(
         score = (1 - damping) / n_nodes + damping * F.sum("share")
         return received.agg(F.max("target_degree"), score).toDF("node", "degree", "score")
 
+    into_items = cached_arcs("basket", "size", "item", "support")
+    into_baskets = cached_arcs("item", "support", "basket", "size")
     first_side = baskets.census.sizes if n_steps % 2 else items
     scores = first_side.toDF("node", "degree").withColumn("score", F.lit(1 / n_nodes))
     try:

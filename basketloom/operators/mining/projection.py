@@ -55,9 +55,9 @@ def frequent_itemsets(baskets: Baskets, min_support: Support, task_budget: int =
     ordered = order_baskets(baskets, threshold)
     tails = _first_tails(ordered, threshold)
     if ordered.n_pairs <= task_budget:
-        larger = _finish(tails)
+        larger = _finish(tails, ordered.n_pairs)
     else:
-        larger = reduce(DataFrame.unionByName, _cut_until_they_fit(tails, task_budget))
+        larger = reduce(DataFrame.unionByName, _cut_until_they_fit(tails, ordered.n_pairs, task_budget))
     singles = ordered.items.selectExpr(*baskets.group, "array(item) AS itemset", "support")
     return singles.unionByName(_decode(larger, ordered.items, baskets.group))
 
@@ -77,14 +77,14 @@ def _first_tails(ordered: OrderedBaskets, threshold: Column) -> DataFrame:
     return tails.unionByName(long_tails.drop("basket"))
 
 
-def _cut_until_they_fit(tails: DataFrame, task_budget: int) -> Iterator[DataFrame]:
+def _cut_until_they_fit(tails: DataFrame, work: int, task_budget: int) -> Iterator[DataFrame]:
     """``codes, support`` of the frequent proper supersets of prefixes that may be too heavy for a task."""
     tails = tails.selectExpr("*", "1L AS copies")
     while True:
         loads = tails.groupBy("prefix").agg(F.expr("sum(tail_size * copies) AS load"))
         heavy, n_heavy = materialize_counting(loads.where(F.col("load") > task_budget))
         light = lookup(tails, heavy, ["prefix"], "left_anti") if n_heavy else tails
-        yield _finish(light.selectExpr("*", "explode(sequence(1, copies))"))
+        yield _finish(light.selectExpr("*", "explode(sequence(1, copies))"), work)
         if not n_heavy:
             return
 
@@ -119,10 +119,10 @@ def _decode(itemsets: DataFrame, items: DataFrame, group: Sequence[str]) -> Data
     )
 
 
-def _finish(tails: DataFrame) -> DataFrame:
+def _finish(tails: DataFrame, work: int) -> DataFrame:
     """``codes, support`` of all frequent proper supersets of prefixes that fit in a task."""
     prefixes = (
-        fan_out(tails, "prefix")
+        fan_out(tails, "prefix", work=work)
         .groupBy("prefix", "needed")
         .agg(F.collect_list("tail").alias("tails"))
         .where("size(tails) >= needed")

@@ -13,14 +13,21 @@ from basketloom.plans.materialize import materialize, materialize_counting
 # Rows per side of one tile, so a tile yields about a quarter of a million combinations.
 TILE_SIDE = 512
 
+# Fewer rows than this do not repay starting a task.
+_MIN_ROWS_PER_TASK = 30_000
 
-def fan_out(rows: DataFrame, *keys: Column | str) -> DataFrame:
+
+def fan_out(rows: DataFrame, *keys: Column | str, work: int | None = None) -> DataFrame:
     """Shuffle by the keys into the full number of partitions, ahead of a step that multiplies rows.
 
     Adaptive execution merges partitions by the size of their input, which says little about the
-    work of such a step. It leaves an explicit number of partitions alone.
+    work of such a step. It leaves an explicit number of partitions alone. If the ``work`` has been
+    measured in rows and is small, fewer partitions are used.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if work is not None:
+        n_partitions = min(n_partitions, 1 + work // _MIN_ROWS_PER_TASK)
+    return rows.repartition(n_partitions, *keys)
 
 
 def _routed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -55,9 +55,10 @@ def fingerprint(spark: SparkSession, pattern: str) -> list[int]:
 
 
 def part_files(spark: SparkSession, folder: str) -> list[Entry]:
-    """The data files that Spark wrote to the folder, in partition order."""
+    """The data files that Spark wrote to the folder, in the order of their rows."""
     parts = [entry for entry in list_backwards(spark, folder) if entry.name.startswith("part-")]
-    return sorted(parts, key=lambda entry: int(entry.name.split("-")[1]))
+    # A name holds the partition's number and then the file's, and either may outgrow its padding.
+    return sorted(parts, key=lambda entry: (int(entry.name.split("-")[1]), len(entry.name), entry.name))
 
 
 class TemporaryFolder:

@@ -7,12 +7,13 @@ from collections import Counter, defaultdict
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from basketloom.operators.graph.communities import item_communities
 from basketloom.operators.graph.components import basket_rings, connected_components
 from basketloom.operators.graph.core import dense_core
 from basketloom.operators.graph.walk_rank import walk_rank
-from tests.helpers import assert_same_rows, baskets_of, frame, random_sets
+from tests.helpers import assert_same_rows, baskets_of, frame, random_sets, rows_of
 
 
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
@@ -57,6 +58,24 @@ def test_walk_rank_with_salted_hubs_equals_the_plain_iteration(spark, n_steps):
     assert_same_rows(walk_rank(baskets_of(spark, sets), n_steps, edges_per_salt=4), expected)
 
 
+def test_iterations_survive_losing_all_that_the_executors_hold(spark, monkeypatch):
+    baskets = baskets_of(spark, random_sets(3))
+    expected = rows_of(walk_rank(baskets, 7)), rows_of(dense_core(baskets, 3, 4))
+    context, write = spark.sparkContext._jsc, DataFrameWriter.parquet
+
+    def write_then_lose_everything(*arguments, **options):
+        write(*arguments, **options)
+        executor = context.sc().env()
+        executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+        for cached in context.getPersistentRDDs():
+            executor.blockManager().removeRdd(cached)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_then_lose_everything)
+    assert_same_rows(walk_rank(baskets, 7), expected[0])
+    assert_same_rows(dense_core(baskets, 3, 4), expected[1])
+    assert all(expected)
+
+
 def test_planted_districts_are_recovered_despite_a_business_that_everyone_visits(spark):
     rng = random.Random(2)
     sets = {"hermit": {"remote"}}

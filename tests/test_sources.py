@@ -130,7 +130,8 @@ def test_a_report_is_one_json_document_whatever_its_size(spark, tmp_path, single
     }
     path = tmp_path / "new folder" / "report.json"
     write_report(spark, str(path), {"earlier": True})
-    write_report(spark, str(path), report, single_file_bytes)
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "50"}):
+        write_report(spark, str(path), report, single_file_bytes)
 
     written = json.loads(path.read_text())
     if single_file_bytes == 10:

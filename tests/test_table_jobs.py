@@ -6,6 +6,7 @@ import json
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from basketloom.jobs import derived_tables, loads, merges
 from basketloom.jobs.itemset_store import ItemsetStore
@@ -93,6 +94,20 @@ def test_one_users_reviews_are_read_from_one_folder(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(partition_id" in final_plan(found)
 
 
+@pytest.mark.parametrize(
+    ("write", "table", "keys", "items"),
+    [
+        (derived_tables.write_user_baskets, "reviews", ["user_id"], "business_ids"),
+        (derived_tables.write_business_baskets, "visit_lines", ["year", "business_id"], "user_ids"),
+    ],
+)
+def test_baskets_written_in_parts_add_up_to_the_whole_ones(spark, tmp_path, write, table, keys, items):
+    rows = frame(spark, table, TABLES[table])
+    whole, parts = write(rows, str(tmp_path / "whole")), write(rows, str(tmp_path / "parts"), part_size=3)
+    assert max(rows_of(parts.select("size"))) < (12,) < max(rows_of(whole.select("size")))
+    assert_same_rows(parts.select(*keys, F.explode(items)), whole.select(*keys, F.explode(items)))
+
+
 def test_chunks_are_reported_with_their_share_of_the_threshold(spark, tmp_path):
     derived_tables.write_chunk_candidates(frame(spark, "reviews", TABLES["reviews"]), str(tmp_path), 30, n_chunks=3)
     chunks = json.loads((tmp_path / "chunks.json").read_text())["chunks"]
