@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketloom.functions.hashing import fast_bucket
 from basketloom.operators.baskets import Baskets, ranked_items
 from basketloom.operators.mining.pairs import closest_partners
 from basketloom.plans.materialize import materialize
 from basketloom.plans.ranking import top_per_group
-from basketloom.plans.skew import fan_out, lookup
+from basketloom.plans.skew import block_count, fan_out, lookup
 
-_POSITIONS_PER_ROW = 1000
+# The work for a basket is split into one block for every so many of its items.
+_BLOCK = 1000
 
 
 def _followers(baskets: Baskets, n_neighbours: int, shrinkage: float) -> DataFrame:
@@ -23,13 +25,12 @@ def _followers(baskets: Baskets, n_neighbours: int, shrinkage: float) -> DataFra
 
 def _popular(baskets: Baskets, k: int) -> DataFrame:
     """For each basket, so many of the most popular items that at least ``k`` must be new to it."""
-    chart = materialize(ranked_items(baskets))
-    depths = baskets.census.sizes.selectExpr("basket", f"size + {k} AS depth")
-    starts = depths.selectExpr("*", f"explode(sequence(1L, depth, {_POSITIONS_PER_ROW}L)) AS start")
+    chart, depth = materialize(ranked_items(baskets)), f"size + {k}"
+    starts = baskets.census.sizes.selectExpr("*", f"explode(sequence(1L, {depth}, {_BLOCK}L)) AS start")
     positions = fan_out(starts, "basket", "start").selectExpr(
-        "basket", f"explode(sequence(start, least(depth, start + {_POSITIONS_PER_ROW - 1}))) AS position"
+        "basket", "size", f"explode(sequence(start, least({depth}, start + {_BLOCK - 1}))) AS position"
     )
-    return lookup(positions, chart, ["position"]).selectExpr("basket", "item", "share AS score")
+    return lookup(positions, chart, ["position"]).selectExpr("basket", "size", "item", "share AS score")
 
 
 def recommend(baskets: Baskets, k: int = 10, n_neighbours: int = 20, shrinkage: float = 10.0) -> DataFrame:
@@ -38,12 +39,19 @@ def recommend(baskets: Baskets, k: int = 10, n_neighbours: int = 20, shrinkage:
     An item's score is its share of all baskets, if it is among the most popular, plus what each
     item in the basket adds to its chance.
     """
-    related = lookup(baskets.entries, _followers(baskets, n_neighbours, shrinkage), ["item"])
-    scored = (
-        related.selectExpr("basket", "partner AS item", "closeness AS score")
+    entries = materialize(baskets.sized_entries())
+    related = lookup(entries, _followers(baskets, n_neighbours, shrinkage), ["item"])
+    votes = (
+        related.selectExpr("basket", "size", "partner AS item", "closeness AS score")
         .union(_popular(baskets, k))
-        .groupBy("basket", "item")
-        .agg(F.expr("sum(bigint(score * 1e9)) AS score"))
-        .join(baskets.entries, ["basket", "item"], "left_anti")
+        .union(entries.selectExpr("basket", "size", "item", "NULL"))
+        .withColumn("block", fast_bucket(block_count("size", _BLOCK), "item"))
+    )
+    # A block of a basket is summed and ranked in one task. An item that it already has votes null.
+    scored = (
+        fan_out(votes.drop("size"), "basket", "block")
+        .groupBy("basket", "block", "item")
+        .agg(F.expr("sum(bigint(score * 1e9)) AS score"), F.expr("any(score IS NULL) AS is_held"))
+        .where("NOT is_held")
     )
     return top_per_group(scored, ["basket"], [F.desc("score"), "item"], k).select("basket", "position", "item")

@@ -16,7 +16,6 @@ def _count(ordered: OrderedBaskets, baskets: Baskets, min_support: Support) -> D
     """The ``support`` of each frequent pair of items ``x`` and ``y``, whose own are ``n_x`` and ``n_y``."""
     counted = group_sizes(ordered.pairs(), [*baskets.group, "first", "second"], "support")
     pairs = counted.where(F.col("support") >= as_threshold(min_support, baskets))
-    # Every code matches. The joins are outer so that the pairs, whose number Spark cannot foresee, are never broadcast.
     for code, name in {"first": "x", "second": "y"}.items():
         items = ordered.items.selectExpr(f"code AS {code}", f"item AS {name}", f"support AS n_{name}")
         pairs = lookup(pairs, items, [code], "left")

@@ -5,7 +5,7 @@ the *tail* that follows, and the tails are shuffled by prefix. All frequent sets
 prefix can be found from its tails alone, and the most popular items have the shortest tails.
 
 A prefix with too much tail for one task is cut again, one item deeper, as often as it takes. So no
-task sees more than a fixed budget, and no list of items or itemsets is ever collected.
+task holds more than a fixed budget, and no list of items or itemsets is ever collected.
 See Zaki, "Scalable algorithms for association mining" (2000), and Li et al., "PFP" (2008).
 """
 
@@ -112,7 +112,7 @@ def _cut_until_they_fit(tails: DataFrame, work: int, task_budget: int) -> Iterat
 def _decode(itemsets: DataFrame, items: DataFrame, group: Sequence[str]) -> DataFrame:
     members = itemsets.selectExpr("codes", "support", "explode(codes) AS code")
     return (
-        lookup(members, items.select(*group, "code", "item"), ["code"])
+        lookup(members, items.select(*group, "code", "item"), ["code"], "left")
         .groupBy(*group, "codes", "support")
         .agg(F.expr("sort_array(collect_list(item)) AS itemset"))
         .drop("codes")

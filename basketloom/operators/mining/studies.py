@@ -30,7 +30,7 @@ def itemsets_by_state(reviews: DataFrame, businesses: DataFrame, larger_than: in
     located = lookup(reviews.select("user_id", "business_id"), states, ["business_id"])
     baskets = Baskets.of(located, group=["state"]).larger_than(larger_than)
     per_state = group_sizes(baskets.census.sizes, ["state"], "n_baskets")
-    return lookup(frequent_itemsets(baskets, min_support), per_state, ["state"])
+    return lookup(frequent_itemsets(baskets, min_support), per_state, ["state"], "left")
 
 
 def threshold_sweep(baskets: Baskets, basket_filters: Sequence[int], supports: Sequence[int]) -> DataFrame:

@@ -41,6 +41,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     a hot key over many tasks. It can only split when both sides come straight out of a shuffle and
     no later step relies on the join's partitioning. A plain join on a table aggregated by the same
     key fails both conditions; the extra, derived join key restores them.
+
+    Spark underestimates rows that were exploded from a small table, and an inner join may broadcast
+    them. If every row has a match, ``how="left"`` gives the same result and rules that out.
     """
     return _routed(rows, keys).join(_routed(table, keys), [*keys, "_route"], how).drop("_route")
 

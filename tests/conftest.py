@@ -17,7 +17,6 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
@@ -48,3 +47,8 @@ def messy_dir(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
     return _write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(SCHEMAS, ()))
+
+
+@pytest.fixture(params=["data_dir", "messy_dir"], ids=["sample", "messy"])
+def each_dir(request):
+    return str(request.getfixturevalue(request.param))

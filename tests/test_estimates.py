@@ -10,12 +10,13 @@ import pytest
 from basketloom.operators import sketches
 from basketloom.operators.mining.studies import estimate_itemsets
 from basketloom.queries import estimates
+from basketloom.queries.catalog import sql_of
 from tests.helpers import assert_same_rows, frame, random_sets, rows_of, run_sql, subset_supports
 
 
-def test_distinct_counts_are_exact_while_they_fit_in_the_sketch(spark, data_dir):
-    exact = run_sql(data_dir, estimates.EXACT_DISTINCT_COUNTS_SQL)[1]
-    assert_same_rows(estimates.approx_distinct_counts(spark, data_dir), exact)
+def test_distinct_counts_are_exact_while_they_fit_in_the_sketch(spark, each_dir):
+    exact = run_sql(each_dir, estimates.EXACT_DISTINCT_COUNTS_SQL)[1]
+    assert_same_rows(estimates.approx_distinct_counts(spark, each_dir), exact)
 
 
 def test_distinct_counts_are_close_and_ignore_repeats_and_order(spark):
@@ -44,9 +45,9 @@ def test_frequent_words_keep_their_guarantee_when_counters_run_out(spark):
     assert any(n != counts[word] for word, n in estimated.items())
 
 
-def test_audience_overlap_on_the_sample_tables(spark, data_dir):
-    exact = run_sql(data_dir, estimates.EXACT_AUDIENCE_OVERLAP_SQL)[1]
-    assert_same_rows(estimates.category_audience_overlap(spark, data_dir), exact)
+def test_audience_overlap_is_exact_while_audiences_fit_in_their_sketches(spark, each_dir):
+    exact = run_sql(each_dir, estimates.EXACT_AUDIENCE_OVERLAP_SQL)[1]
+    assert_same_rows(estimates.category_audience_overlap(spark, each_dir), exact)
 
 
 def test_overlap_of_audiences_larger_than_their_sketches(spark):
@@ -67,3 +68,14 @@ def test_sampled_supports_are_close_to_the_true_ones(spark):
     assert {items for items, support in exact.items() if support >= 1.5 * threshold} <= set(estimated)
     assert all(abs(estimate - exact[items]) <= exact[items] / 4 for items, estimate in estimated.items())
     assert any(estimate != exact[items] for items, estimate in estimated.items())
+
+
+def test_a_small_table_is_its_own_sample(spark, each_dir):
+    exact = run_sql(each_dir, f"SELECT itemset, size, support FROM ({sql_of('frequent_business_sets')})")[1]
+    assert_same_rows(estimates.sampled_itemsets(spark, each_dir), exact)
+
+
+def test_frequent_words_are_exact_while_there_are_counters_for_all(spark, messy_dir):
+    totals = f"SELECT word, n_occurrences AS n, (sum(n) OVER ())::BIGINT AS total FROM ({sql_of('word_counts')})"
+    exact = run_sql(messy_dir, f"{totals} QUALIFY 1000 * n >= total")[1]
+    assert_same_rows(estimates.approx_frequent_words(spark, str(messy_dir)), exact)

@@ -10,6 +10,7 @@ import pytest
 
 from basketloom.operators.learning.ratings import predict_later_ratings
 from basketloom.operators.learning.recommend import recommend
+from basketloom.operators.learning.segments import segment_users
 from basketloom.operators.learning.text_models import guess_categories, score_later_sentiment
 from basketloom.operators.learning.topics import business_topics
 from basketloom.queries import learning
@@ -100,6 +101,17 @@ def test_segments_are_tight_and_settled(spark, data_dir):
     assert distances.min(axis=1).sum() < 0.45 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
+@pytest.mark.parametrize("habits", [(1, 2, 3, 4, 5), (1, 5)])
+def test_users_with_the_same_habit_share_a_segment(spark, habits):
+    ratings = {f"{habit}-{n}": [habit] * (10 + n) + [3, 0, 3.5, None] for habit in habits for n in range(4)}
+    ratings |= {"ten only": [5] * 10 + [3.5], None: [5] * 20}
+    rows = [(user, stars) for user, given in ratings.items() for stars in given]
+    segmented = rows_of(segment_users(frame(spark, "user_id string, stars double", rows), n_segments=len(habits)))
+    assert sorted(row[:2] for row in segmented) == [(f"{habit}-{n}", 11 + n) for habit in habits for n in range(4)]
+    segments = {(user[0], segment) for user, _, segment in segmented}
+    assert len(segments) == len({segment for _, segment in segments}) == len(habits)
+
+
 def test_topics_separate_planted_trades(spark):
     rng = random.Random(0)
     reviews = [

@@ -156,7 +156,7 @@ def test_more_texts_get_longer_bands_at_the_same_recall():
     ],
     ids=["businesses", "users", "texts", "feed"],
 )
-def test_approximate_queries_find_nearly_all_pairs_and_no_others(spark, data_dir, query, sql):
-    found, sought = rows_of(query(spark, data_dir)), set(run_sql(data_dir, sql)[1])
+def test_approximate_queries_find_nearly_all_pairs_and_no_others(spark, each_dir, query, sql):
+    found, sought = rows_of(query(spark, each_dir)), set(run_sql(each_dir, sql)[1])
     assert set(found) <= sought
     assert len(found) == len(set(found)) >= 0.95 * len(sought) > 0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -108,6 +109,17 @@ def test_baskets_written_in_parts_add_up_to_the_whole_ones(spark, tmp_path, writ
     assert_same_rows(parts.select(*keys, F.explode(items)), whole.select(*keys, F.explode(items)))
 
 
+def test_signatures_ignore_repeats_and_record_their_parameters(spark, tmp_path):
+    reviews = frame(spark, "reviews", TABLES["reviews"])
+    signed = derived_tables.write_audience_signatures(reviews, str(tmp_path / "once"), n_hashes=8, seed=3)
+    repeated = frame(spark, "reviews", TABLES["reviews"][::-1] * 2)
+    assert_same_rows(derived_tables.write_audience_signatures(repeated, str(tmp_path / "twice"), 8, 3), signed)
+    audiences = Counter(business for _, business in {row[1:3] for row in TABLES["reviews"] if None not in row[1:3]})
+    assert dict(rows_of(signed.select("business_id", "n_users"))) == audiences
+    note = VersionedTable(spark, tmp_path / "once").latest().note
+    assert (note["n_hashes"], note["seed"]) == (8, 3)
+
+
 def test_chunks_are_reported_with_their_share_of_the_threshold(spark, tmp_path):
     derived_tables.write_chunk_candidates(frame(spark, "reviews", TABLES["reviews"]), str(tmp_path), 30, n_chunks=3)
     chunks = json.loads((tmp_path / "chunks.json").read_text())["chunks"]
