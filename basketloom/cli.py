@@ -113,7 +113,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., object]) -
 
 
 def _query_list() -> str:
-    return "queries:\n" + "\n".join(f"  {name}\n      {inspect.getdoc(query)}" for name, query in QUERIES.items())
+    entries = (f"  {name}\n      {inspect.getdoc(query).splitlines()[0]}" for name, query in QUERIES.items())
+    return "\n".join(["queries:", *entries])
 
 
 def _parser() -> argparse.ArgumentParser:

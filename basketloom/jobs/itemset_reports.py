@@ -69,6 +69,8 @@ def write_yearly_itemsets(
     """Report the frequent itemsets of one year of visit files, without supports.
 
     Side ``user`` finds sets of businesses in users' baskets, side ``business`` sets of users.
+    A set is frequent if ``min_support`` baskets contain it. The report lists by size the
+    ``Candidates``, which are frequent in one of ``n_chunks`` chunks, and the ``Frequent Itemsets``.
     """
     started, miner = time.monotonic(), miner_for(method, n_buckets)
     visits = read_visits(spark, input_path).where(F.col("year") == str(year))
@@ -87,7 +89,12 @@ def write_active_user_itemsets(
     method: Method = "projection",
     n_buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
-    """Report the frequent sets of businesses among the active users of pair files, with supports."""
+    """Report the frequent sets of businesses among the active users of pair files, with supports.
+
+    A user is active if their basket is ``larger_than`` so many businesses, and a set is frequent if
+    ``min_support`` of those baskets contain it. The report lists by size the ``Candidates``, which
+    are frequent in one of ``n_chunks`` chunks, and the ``Frequent Itemsets``.
+    """
     started, miner = time.monotonic(), miner_for(method, n_buckets)
     baskets = Baskets.of(read_pairs(spark, input_path)).larger_than(larger_than)
     return _report(mine_in_chunks(baskets, min_support, n_chunks, miner), output_path, started, with_supports=True)

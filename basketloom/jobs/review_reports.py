@@ -27,7 +27,13 @@ def write_summary(
 ) -> DataFrame:
     """Report businesses reviewed, active users, reviews per year, reviews with a rating and top words.
 
-    The report is ``{"A": n, "B": n, "C": [[year, n], ...], "D": n, "E": [word, ...]}``.
+    The report is ``{"A": n, "B": n, "C": [[year, n], ...], "D": n, "E": [word, ...]}``:
+
+    A: the distinct businesses.
+    B: the users with ``more_than`` so many reviews.
+    C: the reviews of each year, the busiest first.
+    D: the reviews with exactly so many ``stars``.
+    E: the ``n_words`` most frequent words of the ``year``, without stopwords.
     """
     reviews, stopwords = read_reviews(spark, review_path), read_stopwords(spark, stopword_path)
     summary = materialize(summarize(reviews, stopwords, more_than, stars, n_words, year))

@@ -16,7 +16,10 @@ _AS_BUSINESSES = {"item": "business_id", "item_a": "business_a", "item_b": "busi
 
 
 def user_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sorted businesses of every user who has more than 5."""
+    """The sorted businesses of every user who has more than 5.
+
+    The basket table for tools that want one row per user.
+    """
     return derived_tables.write_user_baskets(load(spark, data_dir, "reviews"), scratch_folder(spark), ACTIVE)
 
 
@@ -28,7 +31,10 @@ FROM baskets WHERE n_businesses > 5 GROUP BY user_id
 
 
 def business_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sorted users of every business in every year of the visit files."""
+    """The sorted users of every business in every year of the visit files.
+
+    The basket table with the roles swapped, stored by year.
+    """
     return derived_tables.write_business_baskets(load(spark, data_dir, "visit_lines"), scratch_folder(spark))
 
 
@@ -41,7 +47,10 @@ WHERE regexp_full_match(year, '[0-9]{{4}}') GROUP BY ALL
 
 
 def hot_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 users and the 20 businesses with the largest baskets, and their share of all pairs."""
+    """The 20 users and the 20 businesses with the largest baskets, and their share of all pairs.
+
+    Pairs grow with the square of a basket, so these few keys cause most of the work of counting them.
+    """
     return baskets.largest_baskets(load(spark, data_dir, "reviews"))
 
 
@@ -60,7 +69,10 @@ FROM (SELECT *, s * (s - 1) // 2 AS n_pairs FROM keys) QUALIFY position <= 20
 
 
 def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many baskets of each size there are on both sides, and what a size filter would keep."""
+    """How many baskets of each size there are on both sides, and what a size filter would keep.
+
+    Helps to choose the activity filter and the support before mining.
+    """
     return baskets.size_distribution(load(spark, data_dir, "reviews"))
 
 
@@ -73,7 +85,10 @@ LEFT JOIN keys ON keys.side = h.side AND s > size GROUP BY ALL
 
 
 def item_support(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every business ranked by the number of active users' baskets that contain it."""
+    """Every business ranked by the number of active users' baskets that contain it.
+
+    The first level of any mining run; it shows how many businesses a support would let through.
+    """
     return baskets.ranked_items(review_baskets(spark, data_dir, ACTIVE)).withColumnsRenamed(_AS_BUSINESSES)
 
 
@@ -86,7 +101,10 @@ FROM active GROUP BY business_id
 
 
 def frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of businesses that at least 10 users both reviewed, with their lift."""
+    """The pairs of businesses that at least 10 users both reviewed, with their lift.
+
+    A lift of 1 means that the two share no more users than their popularity explains.
+    """
     users = review_baskets(spark, data_dir)
     return pairs.with_lift(pairs.frequent_pairs(users, MIN_SUPPORT), users.count).withColumnsRenamed(_AS_BUSINESSES)
 
@@ -102,7 +120,10 @@ WHERE support >= 10
 
 
 def pair_bucket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All pairs in active users' baskets, counted into 30 million hash buckets."""
+    """All pairs in active users' baskets, counted into 30 million hash buckets.
+
+    No pair in a bucket below the support can be frequent, so this summary rules most pairs out.
+    """
     counts = pair_buckets.bucket_counts(review_baskets(spark, data_dir, ACTIVE))
     return counts.withColumn("frequent", F.col("pair_count") >= MIN_SUPPORT)
 
@@ -122,7 +143,10 @@ FROM pairs GROUP BY ALL
 
 
 def pair_bucket_survivors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs that pass both the item and the hash-bucket filter, with their true support."""
+    """The pairs that pass both the item and the hash-bucket filter, with their true support.
+
+    A survivor with a support below 10 got through only by sharing its bucket. No frequent pair is missing.
+    """
     survivors = pair_buckets.surviving_pairs(review_baskets(spark, data_dir, ACTIVE), MIN_SUPPORT)
     return survivors.withColumnsRenamed(_AS_BUSINESSES)
 
@@ -136,7 +160,10 @@ FROM pairs QUALIFY eligible AND bucket_count >= 10
 
 
 def pair_bucket_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rare pairs slip through the hash-bucket filter at four numbers of buckets."""
+    """How many rare pairs slip through the hash-bucket filter at four numbers of buckets.
+
+    Helps to choose the smallest hash table that still filters well.
+    """
     table_sizes = (1009, 100_000, 1_000_000, 30_000_000)
     return pair_buckets.bucket_sizing(review_baskets(spark, data_dir, ACTIVE), MIN_SUPPORT, table_sizes)
 
@@ -155,13 +182,19 @@ FROM sizes LEFT JOIN placed USING (n_buckets) GROUP BY n_buckets
 
 
 def watch_set_support(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each watched set of businesses, the exact number of users who reviewed all of it."""
+    """For each watched set of businesses, the exact number of users who reviewed all of it.
+
+    Answers analysts' guesses, however rare, without mining. A set with no ids or an unknown one has support 0.
+    """
     counted = watch_sets.watched_supports(load(spark, data_dir, "watch_sets"), review_baskets(spark, data_dir))
     return counted.withColumn("frequent", F.col("support") >= MIN_SUPPORT)
 
 
 def watch_set_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users who reviewed all of a watched set, and the year in which they completed it."""
+    """The users who reviewed all of a watched set, and the year in which they completed it.
+
+    The year is null if the user has no dated review of one of the businesses.
+    """
     return watch_sets.watched_matches(load(spark, data_dir, "watch_sets"), load(spark, data_dir, "reviews"))
 
 

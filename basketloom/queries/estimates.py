@@ -13,7 +13,10 @@ from basketloom.sources.tables import load, load_spread
 
 
 def category_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated overlap between the users of every two categories that reach one user in 1,000."""
+    """The estimated overlap between the users of every two categories that reach one user in 1,000.
+
+    The audience sizes are exact; their Jaccard similarity comes from one small sketch per category.
+    """
     return sketches.audience_overlap(load(spark, data_dir, "reviews"), load(spark, data_dir, "businesses"))
 
 
@@ -29,7 +32,10 @@ FROM audiences a JOIN audiences b ON a.category < b.category
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct businesses, users and user-business pairs, per year and overall."""
+    """Estimated distinct businesses, users and user-business pairs, per year and overall.
+
+    Sizes up the data in one scan, without shuffling the ids. ``n_reviews`` is exact.
+    """
     return sketches.distinct_counts(load(spark, data_dir, "reviews"))
 
 
@@ -42,12 +48,18 @@ WHERE user_id IS NOT NULL AND business_id IS NOT NULL AND period IS NOT NULL GRO
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that make up a thousandth or more of all words, with estimated counts."""
+    """The words that make up a thousandth or more of all words, with estimated counts.
+
+    Finds the leading words in one scan, without shuffling the vocabulary.
+    """
     words = tokens(load_spread(spark, data_dir, "reviews"), load(spark, data_dir, "stopwords"))
     return sketches.frequent_words(words)
 
 
 def sampled_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sets of businesses that about one user in 200 reviewed, estimated from a sample of users."""
+    """The sets of businesses that about one user in 200 reviewed, estimated from a sample of users.
+
+    A quick preview of a full mining run. The sample is the same each time, and small data is used whole.
+    """
     estimates = estimate_itemsets(load(spark, data_dir, "reviews"), RelativeSupport(one_in=200, at_least=10))
     return spelled_out(estimates, "support_estimate")

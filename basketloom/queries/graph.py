@@ -13,7 +13,10 @@ from basketloom.queries.similarity import ALL_SIMILAR_USERS_SQL
 
 
 def dense_review_core(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most user-business pairs in which every user has 5 businesses and every business 5 users."""
+    """The most user-business pairs in which every user has 5 businesses and every business 5 users.
+
+    The usual input for recommenders, which can learn nothing about users and businesses seen only rarely.
+    """
     core = dense_core(review_baskets(spark, data_dir), min_items=5, min_baskets=5)
     return core.toDF("user_id", "business_id", "n_businesses", "n_users")
 
@@ -32,7 +35,10 @@ SELECT user_id, business_id, n_businesses, n_users FROM peeled WHERE weakest >=
 
 
 def reviewer_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prolific users grouped by chains of baskets that are at least half the same."""
+    """Prolific users grouped by chains of baskets that are at least half the same.
+
+    Points to coordinated reviewing. A ring is named after its least user, and users without a link have no row.
+    """
     rings = basket_rings(review_baskets(spark, data_dir), 0.5, larger_than=PROLIFIC)
     return rings.withColumnRenamed("basket", "user_id")
 
@@ -47,7 +53,10 @@ FROM reach JOIN (SELECT user_id, count(*) AS n_links FROM arcs GROUP BY user_id)
 
 
 def business_walk_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each business's PageRank after 20 steps on the graph of users and businesses."""
+    """Each business's PageRank after 20 steps on the graph of users and businesses.
+
+    Unlike a count of users, it weighs a user by how few other businesses they spread their reviews over.
+    """
     return walk_rank(review_baskets(spark, data_dir)).toDF("business_id", "n_users", "score")
 
 
@@ -66,6 +75,9 @@ SELECT DISTINCT business_id, n_users, score FROM baskets JOIN scores ON node = '
 
 
 def business_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reviewed business with the community of businesses that it shares its users with."""
+    """Every reviewed business with the community of businesses that it shares its users with.
+
+    Reveals districts and circuits without any addresses. A community is named after its most reviewed business.
+    """
     communities = item_communities(review_baskets(spark, data_dir))
     return communities.toDF("business_id", "n_users", "community_id", "community_size")

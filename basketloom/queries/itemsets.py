@@ -35,7 +35,10 @@ from basketloom.sources.tables import load
 
 
 def frequent_business_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All sets of businesses that at least 10 users reviewed, as stored by size."""
+    """All sets of businesses that at least 10 users reviewed, as stored by size.
+
+    Rules, closed sets and recommendations all follow from this table.
+    """
     stored = derived_tables.write_frequent_sets(load(spark, data_dir, "reviews"), scratch_folder(spark), MIN_SUPPORT)
     return spelled_out(stored, "support", "share")
 
@@ -47,7 +50,10 @@ SELECT itemset, size, support, support / (SELECT count(DISTINCT user_id) FROM ba
 
 
 def next_level_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sets of three or more businesses whose subsets are all frequent, near misses included."""
+    """The sets of three or more businesses whose subsets are all frequent, near misses included.
+
+    These are the sets that a level-wise miner has to count, and the first that a lower support would admit.
+    """
     baskets = review_baskets(spark, data_dir)
     counted = candidates.counted_candidates(materialize(frequent_itemsets(baskets, MIN_SUPPORT)), baskets)
     return spelled_out(counted, "support", "frequent")
@@ -70,7 +76,10 @@ FROM (SELECT DISTINCT items FROM possible) LEFT JOIN held USING (items) GROUP BY
 
 
 def chunk_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sets frequent in at least one of four chunks, each confirmed or rejected on all baskets."""
+    """The sets frequent in at least one of four chunks, each confirmed or rejected on all baskets.
+
+    Shows both passes of chunked mining. The support is one basket in 200, and at least 20.
+    """
     reviews, support = load(spark, data_dir, "reviews"), RelativeSupport(one_in=200, at_least=20)
     counted = derived_tables.write_chunk_candidates(reviews, scratch_folder(spark), support, n_chunks=4)
     return spelled_out(counted, "n_chunks", "support", "frequent")
@@ -121,7 +130,10 @@ def _confident_rules(baskets: Baskets) -> DataFrame:
 
 
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rules that users who reviewed some businesses also reviewed another, at least half the time."""
+    """Rules that users who reviewed some businesses also reviewed another, at least half the time.
+
+    Both sides together must be in at least 10 baskets. ``lift`` discounts a consequent that is popular anyway.
+    """
     return _confident_rules(review_baskets(spark, data_dir)).withColumn("antecedent", F.array_join("antecedent", ","))
 
 
@@ -139,7 +151,10 @@ FROM rules JOIN itemsets c ON c.items = [consequent]
 
 
 def rule_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to three unreviewed businesses for each user, from the rules that apply to their basket."""
+    """Up to three unreviewed businesses for each user, from the rules that apply to their basket.
+
+    Each suggestion can be explained by a rule. The most confident one decides its rank.
+    """
     baskets = review_baskets(spark, data_dir)
     return rules.apply_rules(materialize(_confident_rules(baskets)), baskets).selectExpr(
         "basket AS user_id", "position", "item AS business_id", "confidence", "n_rules"
@@ -160,7 +175,10 @@ FROM applying ANTI JOIN baskets USING (user_id, business_id) GROUP BY user_id, b
 
 
 def rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rules of the years before 2019, with how many of the users they pointed at went on to follow them."""
+    """The rules of the years before 2019, with how many of the users they pointed at went on to follow them.
+
+    A confident rule may only describe the past; this tells the rules that predict from those that do not.
+    """
     reviews = load(spark, data_dir, "reviews")
     earlier = Baskets.of(reviews.where(year_of("date") < HELD_OUT_FROM))
     later = Baskets.of(reviews.where(year_of("date") >= HELD_OUT_FROM))
@@ -202,7 +220,10 @@ JOIN itemsets rest ON rest.items = list_filter(s.items, lambda x: x <> item) GRO
 
 
 def closed_and_maximal_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The closed frequent sets of businesses, with the maximal ones marked."""
+    """The closed frequent sets of businesses, with the maximal ones marked.
+
+    A shorter list that loses nothing: any frequent set has the support of its most common closed superset.
+    """
     frequent = materialize(frequent_itemsets(review_baskets(spark, data_dir), MIN_SUPPORT))
     return spelled_out(rules.closed_itemsets(frequent), "support", "maximal")
 
@@ -216,7 +237,10 @@ GROUP BY ALL HAVING coalesce(max(wider.support), 0) < s.support
 
 
 def top_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 100 most common sets of two or more businesses."""
+    """The 100 most common sets of two or more businesses.
+
+    For when no sensible support is known. Ties go to the smaller set, then to the lesser ids.
+    """
     best = spelled_out(top.top_itemsets(review_baskets(spark, data_dir), 100), "position", "support")
     return best.select("position", "itemset", "size", "support")
 
@@ -241,7 +265,10 @@ FROM grown GROUP BY items QUALIFY position <= 100
 
 
 def support_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many frequent sets of each size three basket filters and four supports would give."""
+    """How many frequent sets of each size three basket filters and four supports would give.
+
+    Helps to choose both parameters in one run instead of twelve.
+    """
     sweep = studies.threshold_sweep(review_baskets(spark, data_dir), (0, 5, 10), (10, 20, 50, 100))
     return sweep.withColumnRenamed("n_items", "n_businesses")
 
@@ -259,7 +286,10 @@ WHERE support >= min_support GROUP BY ALL
 
 
 def itemsets_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The frequent sets of businesses among the active users of every state."""
+    """The frequent sets of businesses among the active users of every state.
+
+    A user has one basket per state, and is active there with more than 5 of its businesses.
+    """
     reviews, businesses = load(spark, data_dir, "reviews"), load(spark, data_dir, "businesses")
     mined = studies.itemsets_by_state(reviews, businesses, ACTIVE, MIN_SUPPORT)
     spelled = spelled_out(mined, "state", "support", "n_baskets")
@@ -278,7 +308,10 @@ FROM itemsets JOIN (SELECT state, count(DISTINCT user_id) AS n_baskets FROM acti
 
 
 def itemset_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which frequent sets of businesses emerged, faded or lasted from 2017 to 2018."""
+    """Which frequent sets of businesses emerged, faded or lasted from 2017 to 2018.
+
+    Both supports are exact, also in the year in which a set is rare.
+    """
     compared = studies.compare_years(load(spark, data_dir, "reviews"), 2017, 2018, MIN_SUPPORT)
     named = compared.withColumnsRenamed({"support_earlier": "support_2017", "support_later": "support_2018"})
     return spelled_out(named, "support_2017", "support_2018", "trend")
@@ -300,7 +333,10 @@ FROM held GROUP BY items
 
 
 def category_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The combinations of categories that one business in 1,000, and at least 3, carry together."""
+    """The combinations of categories that one business in 1,000, and at least 3, carry together.
+
+    Shows which categories overlap or imply each other. Names are taken as written.
+    """
     baskets = category_baskets(load(spark, data_dir, "businesses"))
     support = RelativeSupport(one_in=1000, at_least=3)
     return spelled_out(frequent_itemsets(baskets, support), "support", separator=", ")
@@ -314,7 +350,10 @@ SELECT array_to_string(items, ', ') AS itemset, size, support FROM itemsets
 
 
 def word_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sets of words that occur together in one review in 200, and in at least 10."""
+    """The sets of words that occur together in one review in 200, and in at least 10.
+
+    Finds stock phrases and themes regardless of word order. A repeated review counts once.
+    """
     baskets = word_baskets(load(spark, data_dir, "reviews"), load(spark, data_dir, "stopwords"))
     support = RelativeSupport(one_in=200, at_least=10)
     return spelled_out(frequent_itemsets(baskets, support), "support", separator=" ")
@@ -329,7 +368,10 @@ SELECT array_to_string(items, ' ') AS itemset, size, support FROM itemsets
 
 
 def itemsets_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored frequent sets of businesses after the feed has been added, with their earlier supports."""
+    """The stored frequent sets of businesses after the feed has been added, with their earlier supports.
+
+    Only businesses in baskets that grew are recounted, and only changed sets are written. Edits remove nothing.
+    """
     reviews, feed = load(spark, data_dir, "reviews"), load(spark, data_dir, "review_feed")
     return spelled_out(refresh_itemsets(reviews, feed, scratch_folder(spark), MIN_SUPPORT), "old_support", "support")
 
@@ -346,7 +388,10 @@ SELECT itemset, size, count(user_id) AS old_support, support FROM itemsets LEFT
 
 
 def visit_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders in which at least 10 users first reviewed the same businesses."""
+    """The orders in which at least 10 users first reviewed the same businesses.
+
+    Shows routes rather than sets. Other businesses may lie between the stops, and two on one day are in no order.
+    """
     routes = sequences.frequent_sequences(sequences.first_visits(load(spark, data_dir, "reviews")), MIN_SUPPORT)
     return routes.selectExpr("array_join(route, ',') AS route", "size(route) AS size", "support")
 

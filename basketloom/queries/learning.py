@@ -16,31 +16,49 @@ from basketloom.sources.tables import load, load_spread
 
 
 def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stars predicted for each review from 2019 on, from the ratings before."""
+    """The stars predicted for each review from 2019 on, from the ratings before.
+
+    The true stars are returned beside the prediction, so that the error can be measured.
+    """
     return predict_later_ratings(load(spark, data_dir, "reviews"), HELD_OUT_FROM)
 
 
 def business_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten new businesses for each user, from the baskets before 2019."""
+    """Ten new businesses for each user, from the baskets before 2019.
+
+    Later reviews are held out to judge the lists. Popular businesses fill up what similar users do not suggest.
+    """
     earlier = Baskets.of(load(spark, data_dir, "reviews").where(year_of("date") < HELD_OUT_FROM))
     return recommend(earlier).toDF("user_id", "position", "business_id")
 
 
 def sentiment_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance that each review from 2019 on is a high rating, judged by its text alone."""
+    """The chance that each review from 2019 on is a high rating, judged by its text alone.
+
+    The model learns from earlier reviews. Middling and odd ratings are left out on both sides.
+    """
     return score_later_sentiment(load(spark, data_dir, "reviews"), HELD_OUT_FROM)
 
 
 def category_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which of the 10 most common categories each business has, guessed from its review texts."""
+    """Which of the 10 most common categories each business has, guessed from its review texts.
+
+    Fills in missing categories. No business is scored by a model that saw its own.
+    """
     return guess_categories(load_spread(spark, data_dir, "reviews"), load(spark, data_dir, "businesses"))
 
 
 def reviewer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users with more than 10 ratings in five segments, by how they spread their stars."""
+    """Users with more than 10 ratings in five segments, by how they spread their stars.
+
+    Separates, say, harsh from generous raters. The numbering of the segments means nothing.
+    """
     return segment_users(load(spark, data_dir, "reviews"))
 
 
 def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each business's mix of 12 topics, with every topic's leading words."""
+    """Each business's mix of 12 topics, with every topic's leading words.
+
+    Shows what reviews are about without any labels. A business's shares add up to 1.
+    """
     return business_topics(load(spark, data_dir, "reviews"), load(spark, data_dir, "stopwords"))

@@ -22,7 +22,10 @@ from basketloom.sources.tables import load
 
 
 def review_json_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw review line with its status, and its six fields if it is valid."""
+    """Every raw review line with its status, and its six fields if it is valid.
+
+    Keeps bad lines out of the typed table without losing them: they are quarantined with their raw text.
+    """
     return loads.load_review_lines(load(spark, data_dir, "review_feed"), scratch_folder(spark))
 
 
@@ -37,7 +40,10 @@ FROM feed_lines l LEFT JOIN feed_reviews r USING (line_id)
 
 
 def business_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every field path of the raw business lines, with its type and how often it is present or null."""
+    """Every field path of the raw business lines, with its type and how often it is present or null.
+
+    Helps to declare a schema for the feed. Every line is read, so a field that occurs once is found too.
+    """
     return quality.discover_schema(load(spark, data_dir, "business_feed"))
 
 
@@ -57,7 +63,10 @@ FROM (SELECT path, nullif(json_type(value), 'NULL') AS kind FROM fields WHERE pa
 
 
 def visit_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of the visit files after the header, with its status and its three fields."""
+    """Every line of the visit files after the header, with its status and its three fields.
+
+    Lines with fewer than three fields are quarantined. Fields stay exactly as written.
+    """
     return loads.load_visit_lines(load(spark, data_dir, "visit_lines"), scratch_folder(spark))
 
 
@@ -71,7 +80,10 @@ SELECT file_id, line_no, 'short', NULL, NULL, NULL FROM visits WHERE len(f) < 3
 
 
 def pair_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct pairs of the pair files, with the number of lines and files that give each."""
+    """The distinct pairs of the pair files, with the number of lines and files that give each.
+
+    Headers are dropped wherever they recur in their file, and lines without a comma are quarantined.
+    """
     return loads.load_pair_lines(load(spark, data_dir, "pair_lines"), scratch_folder(spark))
 
 
@@ -82,7 +94,10 @@ SELECT user_id, business_id, count(*) AS n_lines, count(DISTINCT file_id) AS n_f
 
 
 def review_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The review table after the feed's new and edited reviews have been merged into it."""
+    """The review table after the feed's new and edited reviews have been merged into it.
+
+    The version that arrived last wins. ``origin`` tells stored, updated and inserted reviews apart.
+    """
     reviews, feed = load(spark, data_dir, "reviews"), load(spark, data_dir, "review_feed")
     return merges.merge_review_feed(reviews, feed, scratch_folder(spark))
 
@@ -98,7 +113,11 @@ SELECT DISTINCT *, 'stored' FROM reviews ANTI JOIN feed_reviews USING (review_id
 
 
 def business_feed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The business table after the latest record of each business has been merged into it."""
+    """The business table after the latest record of each business has been merged into it.
+
+    A record replaces all rows of its business. Businesses that the feed does not mention keep theirs, repeats
+    included.
+    """
     businesses, feed = load(spark, data_dir, "businesses"), load(spark, data_dir, "business_feed")
     return merges.merge_business_feed(businesses, feed, scratch_folder(spark))
 
@@ -116,7 +135,10 @@ SELECT *, 'stored' FROM businesses ANTI JOIN records USING (business_id)
 
 
 def input_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts of the faults in reviews and businesses that would distort the reports."""
+    """Counts of the faults in reviews and businesses that would distort the reports.
+
+    Run it before trusting a report. Every check has a row, and one input row may fail several.
+    """
     return quality.audit(load(spark, data_dir, "reviews"), load(spark, data_dir, "businesses"))
 
 
@@ -141,7 +163,10 @@ UNION ALL SELECT 'unreviewed_businesses', count(DISTINCT business_id)
 
 
 def reviews_laid_out_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The profile of the review table after it has been written in 20 partitions by user."""
+    """The profile of the review table after it has been written in 20 partitions by user.
+
+    With this layout, fetching one user's reviews reads one folder. Reviews without a user are in partition 0.
+    """
     return derived_tables.write_reviews_by_user(load(spark, data_dir, "reviews"), scratch_folder(spark))
 
 
@@ -154,7 +179,10 @@ FROM range(20) parts(part) LEFT JOIN users USING (part) GROUP BY part
 
 
 def partition_skew_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How evenly the reviews would spread over 20 partitions by user, by business and by both."""
+    """How evenly the reviews would spread over 20 partitions by user, by business and by both.
+
+    Helps to choose a partition key before moving any data. A null id is treated as the empty string.
+    """
     user, business = F.coalesce("user_id", F.lit("")), F.coalesce("business_id", F.lit(""))
     layouts = {"user": user, "business": business, "pair": F.concat_ws(",", user, business)}
     return layout.compare_layouts(load(spark, data_dir, "reviews"), layouts, 20)

@@ -10,7 +10,10 @@ from basketloom.sources.tables import load
 
 
 def user_business_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct user and business, with its reviews, mean stars and first and last year."""
+    """Each distinct user and business, with its reviews, mean stars and first and last year.
+
+    The interaction table that recommenders start from. A repeated review counts once.
+    """
     return reviews.pair_ratings(load(spark, data_dir, "reviews"))
 
 
@@ -22,7 +25,10 @@ FROM (SELECT DISTINCT * FROM reviews) WHERE user_id IS NOT NULL AND business_id
 
 
 def business_rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reviews, users, mean stars and star histogram of every reviewed business."""
+    """Reviews, users, mean stars and star histogram of every reviewed business.
+
+    The histogram shows what a mean hides, such as a divided audience. Odd ratings count in the mean only.
+    """
     return reviews.rating_profiles(load(spark, data_dir, "reviews"))
 
 
@@ -35,7 +41,10 @@ FROM reviews WHERE business_id IS NOT NULL GROUP BY business_id
 
 
 def top_categories_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each state's 10 best-rated categories among those with more than 10 ratings."""
+    """Each state's 10 best-rated categories among those with more than 10 ratings.
+
+    The minimum keeps a category with a single good review off the list. States are taken as written.
+    """
     return categories.top_categories_by_state(load(spark, data_dir, "reviews"), load(spark, data_dir, "businesses"))
 
 
@@ -48,7 +57,10 @@ FROM ratings WHERE state IS NOT NULL GROUP BY state, category HAVING n_ratings >
 
 
 def category_yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's ratings and mean stars per year, beside those of the year before."""
+    """Each category's ratings and mean stars per year, beside those of the year before.
+
+    Shows which trades are growing or slipping. After a year without ratings, the earlier figures are 0 and null.
+    """
     return categories.yearly_trend(load(spark, data_dir, "reviews"), load(spark, data_dir, "businesses"))
 
 
@@ -63,7 +75,11 @@ FROM yearly this LEFT JOIN yearly prev ON prev.category = this.category AND prev
 
 
 def state_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The summary's counts for each state and year, with totals by state, by year and overall."""
+    """The summary's counts for each state and year, with totals by state, by year and overall.
+
+    ``grain`` names a row's level. Businesses and active users are counted afresh at each level, so they need not
+    add up.
+    """
     return reviews.summarize_by_state_and_year(load(spark, data_dir, "reviews"), load(spark, data_dir, "businesses"))
 
 

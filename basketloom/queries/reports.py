@@ -33,7 +33,10 @@ def _report_path(spark: SparkSession) -> str:
 
 
 def review_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Businesses reviewed, users with over 10 reviews, reviews per year, two-star reviews, 2018's top words."""
+    """Businesses reviewed, users with over 10 reviews, reviews per year, two-star reviews, 2018's top words.
+
+    A first look at a review dump, as one row per entry of the report. Repeated rows count each time.
+    """
     (reviews,) = _json_files(spark, data_dir, "reviews")
     stopwords = export.as_text(load(spark, data_dir, "stopwords"))
     return review_reports.write_summary(spark, reviews, stopwords, _report_path(spark))
@@ -56,7 +59,10 @@ FROM words WHERE date LIKE '2018%' GROUP BY word QUALIFY place <= 10
 
 
 def top_categories_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 50 categories with the highest mean stars."""
+    """The 50 categories with the highest mean stars.
+
+    Shows which trades please their customers most. A mean is over reviews, so a busy business weighs more.
+    """
     reviews, businesses = _json_files(spark, data_dir, "reviews", "businesses")
     return review_reports.write_top_categories(spark, reviews, businesses, _report_path(spark))
 
@@ -69,7 +75,10 @@ FROM ratings GROUP BY category QUALIFY position <= 50
 
 
 def prolific_reviewers_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users who reviewed more than 10 businesses."""
+    """The users who reviewed more than 10 businesses.
+
+    Finds the users whose baskets are worth mining. Reviewing a business again does not count.
+    """
     (reviews,) = _json_files(spark, data_dir, "reviews")
     return review_reports.write_prolific_users(spark, reviews, _report_path(spark)).select("user_id", "n_businesses")
 
@@ -81,7 +90,10 @@ SELECT DISTINCT user_id, n_businesses FROM baskets WHERE n_businesses > 10
 
 
 def prolific_reviewers_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users who reviewed more than 10 businesses, placed by user in 20 partitions."""
+    """The users who reviewed more than 10 businesses, placed by user in 20 partitions.
+
+    Shows how evenly a hash of the user spreads the result; ``n_items`` is the size of the row's partition.
+    """
     (reviews,) = _json_files(spark, data_dir, "reviews")
     return review_reports.write_prolific_users(spark, reviews, _report_path(spark), n_partitions=20)
 
@@ -93,7 +105,10 @@ FROM (SELECT *, ({hashed("user_id")} % 20)::INTEGER AS partition_id FROM ({PROLI
 
 
 def state_pairs_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The user and business of every review of a business in NV, as read back from the CSV extract."""
+    """The user and business of every review of a business in NV, as read back from the CSV extract.
+
+    Cuts one region out of the data as input for mining. Nothing is deduplicated, and the state must match exactly.
+    """
     reviews, businesses = _json_files(spark, data_dir, "reviews", "businesses")
     return state_extract.write_state_pairs(spark, reviews, businesses, scratch_folder(spark))
 
@@ -114,7 +129,10 @@ SELECT itemset, size, row_number() OVER (PARTITION BY size ORDER BY items) AS po
 
 
 def yearly_business_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sets of businesses that at least 10 users visited in 2017."""
+    """The sets of businesses that at least 10 users visited in 2017.
+
+    Shows which businesses share their customers. Ids are text, so ``10`` sorts before ``2``.
+    """
     return _yearly_itemsets(spark, data_dir, side="user")
 
 
@@ -126,7 +144,10 @@ WITH RECURSIVE {VISITS},
 
 
 def yearly_user_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sets of users who visited at least 10 of the same businesses in 2017."""
+    """The sets of users who visited at least 10 of the same businesses in 2017.
+
+    The same mining with the roles swapped, which shows users who go to the same places.
+    """
     return _yearly_itemsets(spark, data_dir, side="business")
 
 
@@ -138,7 +159,10 @@ WITH RECURSIVE {VISITS},
 
 
 def son_apriori_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sets of businesses that at least 20 users visited in 2017, by A-Priori in two chunks and a recount."""
+    """The sets of businesses that at least 20 users visited in 2017, by A-Priori in two chunks and a recount.
+
+    Unlike the default method, this leaves a report whose candidates include the near misses of each chunk.
+    """
     return _yearly_itemsets(spark, data_dir, min_support=20, n_chunks=2, method="apriori")
 
 
@@ -162,7 +186,10 @@ active AS (FROM (SELECT DISTINCT user_id, business_id FROM pairs) QUALIFY count(
 
 
 def active_user_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sets of businesses shared by one in 100, and at least 10, of the users with more than 5."""
+    """The sets of businesses shared by one in 100, and at least 10, of the users with more than 5.
+
+    Occasional users say little about affinity, so they are dropped before the threshold is worked out.
+    """
     return _active_user_itemsets(spark, data_dir, at_least=10)
 
 
@@ -174,7 +201,10 @@ WITH RECURSIVE {_ACTIVE_PAIRS},
 
 
 def son_pcy_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sets shared by one in 100, and at least 20, of the active users, by PCY in two chunks and a recount."""
+    """The sets shared by one in 100, and at least 20, of the active users, by PCY in two chunks and a recount.
+
+    The hash-bucket filter spares most rare pairs from being counted; the sets are those that any method finds.
+    """
     return _active_user_itemsets(spark, data_dir, at_least=20, n_chunks=2, method="pcy")
 
 
@@ -186,7 +216,10 @@ WITH RECURSIVE {_ACTIVE_PAIRS},
 
 
 def state_extract_to_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The frequent sets of businesses among the active users of the NV extract."""
+    """The frequent sets of businesses among the active users of the NV extract.
+
+    Chains the extract and the mining so that a restart need not repeat the first. Empty user ids are ignored.
+    """
     reviews, businesses = _json_files(spark, data_dir, "reviews", "businesses")
     itemsets = itemset_reports.write_state_itemsets(spark, reviews, businesses, scratch_folder(spark))
     return spelled_out(itemsets, "support")

@@ -20,7 +20,10 @@ def _audiences(spark: SparkSession, data_dir: str) -> Baskets:
 
 
 def minhash_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A MinHash signature of 128 values for each business's set of users."""
+    """A MinHash signature of 128 values for each business's set of users.
+
+    The share of equal values in two signatures estimates how similar the audiences are, without reading them.
+    """
     return derived_tables.write_audience_signatures(load(spark, data_dir, "reviews"), scratch_folder(spark))
 
 
@@ -30,7 +33,10 @@ def minhash_band_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_businesses_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pair of businesses with over 5 users each whose audiences are at least half the same."""
+    """Every pair of businesses with over 5 users each whose audiences are at least half the same.
+
+    Finds close rivals and businesses that are listed twice, and misses none.
+    """
     pairs = baskets.similar_baskets(_audiences(spark, data_dir), 0.5, larger_than=5)
     return pairs.toDF("business_a", "business_b", "n_users_a", "n_users_b", "n_common", "jaccard")
 
@@ -48,7 +54,10 @@ FROM shared WHERE business_a < business_b AND least(n_users_a, n_users_b) > 5 AN
 
 
 def similar_businesses_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly all pairs of businesses with over 5 users each and a Jaccard similarity of 0.3 or more."""
+    """Nearly all pairs of businesses with over 5 users each and a Jaccard similarity of 0.3 or more.
+
+    At so low a threshold, MinHash bands suggest the pairs. Each returned pair is checked exactly.
+    """
     pairs = baskets.probably_similar_baskets(_audiences(spark, data_dir), 0.3, larger_than=5)
     return pairs.selectExpr("owner_a AS business_a", "owner_b AS business_b", "n_common", "jaccard")
 
@@ -61,7 +70,10 @@ FROM shared WHERE business_a < business_b AND least(n_users_a, n_users_b) > 5 AN
 
 
 def similar_reviewers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly all pairs of prolific users whose baskets are at least half the same."""
+    """Nearly all pairs of prolific users whose baskets are at least half the same.
+
+    Points to companions and duplicate accounts. Each returned pair is checked exactly.
+    """
     pairs = baskets.probably_similar_baskets(review_baskets(spark, data_dir), 0.5, larger_than=PROLIFIC)
     return pairs.selectExpr("owner_a AS user_a", "owner_b AS user_b", "n_common", "jaccard")
 
@@ -76,7 +88,10 @@ GROUP BY a.user_id, b.user_id, a.n_businesses, b.n_businesses HAVING jaccard >=
 
 
 def similar_review_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly all pairs of reviews with over 10 distinct words and a Jaccard similarity of 0.8 or more."""
+    """Nearly all pairs of reviews with over 10 distinct words and a Jaccard similarity of 0.8 or more.
+
+    Finds pasted reviews. Stopwords count as words here, and equal sets of words are never missed.
+    """
     index = texts.index_texts(load_spread(spark, data_dir, "reviews"), "review_id").materialized()
     return texts.near_copies(index).toDF("review_a", "review_b", "jaccard")
 
@@ -97,7 +112,10 @@ GROUP BY a.review_id, b.review_id, a.size, b.size HAVING jaccard >= 0.8
 
 
 def feed_similar_review_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed lines that nearly repeat another stored review, found through a written index."""
+    """The feed lines that nearly repeat another stored review, found through a written index.
+
+    The index does not depend on the feed, so one index serves many feeds. An edit does not match its own review.
+    """
     index_path = scratch_folder(spark)
     text_index.write_review_index(load_spread(spark, data_dir, "reviews"), index_path)
     return text_index.find_copied_reviews(load_spread(spark, data_dir, "review_feed"), index_path)
@@ -112,7 +130,10 @@ WHERE a.review_id <> b.review_id GROUP BY line_id, b.review_id, a.size, b.size H
 
 
 def nearest_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each business, the five others with the most similar audience among those sharing two users."""
+    """For each business, the five others with the most similar audience among those sharing two users.
+
+    The list behind "people also reviewed". A business without such a neighbour has no row.
+    """
     return baskets.nearest_items(review_baskets(spark, data_dir)).selectExpr(
         "item AS business_id", "position", "partner AS neighbour_id", "n_common", "jaccard"
     )

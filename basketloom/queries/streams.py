@@ -29,7 +29,10 @@ def _replay(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def stream_yearly_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reviews, two-star reviews and distinct businesses per year, kept current as reviews arrive."""
+    """Reviews, two-star reviews and distinct businesses per year, kept current as reviews arrive.
+
+    Repeated rows count each time, and reviews without a year are under null.
+    """
     return reviews.yearly_counts(_replay(spark, data_dir, "reviews"), scratch_folder(spark)).catch_up()
 
 
@@ -41,7 +44,10 @@ FROM reviews GROUP BY ALL
 
 
 def stream_category_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 50 best-rated categories, kept current as reviews arrive."""
+    """The 50 best-rated categories, kept current as reviews arrive.
+
+    The final ranking equals that of the batch report, whatever the order of the batches.
+    """
     stream, businesses = _replay(spark, data_dir, "reviews"), load(spark, data_dir, "businesses")
     return reviews.category_ranking(stream, businesses, scratch_folder(spark)).catch_up()
 
@@ -55,7 +61,10 @@ FROM ratings GROUP BY category QUALIFY position <= 50
 
 
 def stream_prolific_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users with more than 10 businesses, kept current as reviews arrive."""
+    """The users with more than 10 businesses, kept current as reviews arrive.
+
+    A business counts once for a user, however long ago it was first seen.
+    """
     return reviews.prolific_user_tracker(_replay(spark, data_dir, "reviews"), scratch_folder(spark)).catch_up()
 
 
@@ -63,7 +72,10 @@ STREAM_PROLIFIC_REVIEWERS_SQL = PROLIFIC_REVIEWERS_REPORT_SQL
 
 
 def stream_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each arrival day's 10 most frequent words, kept current over the raw feed."""
+    """Each arrival day's 10 most frequent words, kept current over the raw feed.
+
+    Shows what is being talked about now. Every valid line counts, also repeats and edits.
+    """
     stream, stopwords = _replay(spark, data_dir, "review_feed"), load(spark, data_dir, "stopwords")
     return feeds.daily_top_words(stream, stopwords, scratch_folder(spark)).catch_up()
 
@@ -77,7 +89,10 @@ FROM (SELECT received_at::DATE AS day, word FROM words) GROUP BY day, word QUALI
 
 
 def stream_state_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's reviews of NV businesses, appended to CSV files once each."""
+    """The feed's reviews of NV businesses, appended to CSV files once each.
+
+    Keeps the regional extract growing. A line delivered again, or with an edited text, adds nothing.
+    """
     stream, businesses = _replay(spark, data_dir, "review_feed"), load(spark, data_dir, "businesses")
     written = feeds.state_extract(stream, businesses, scratch_folder(spark)).catch_up()
     return written.select("review_id", "user_id", "business_id")
@@ -90,7 +105,10 @@ SELECT DISTINCT review_id, user_id, business_id FROM feed_reviews JOIN businesse
 
 
 def stream_daily_business_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ratings per business and review day over a feed with late, repeated and edited reviews."""
+    """Ratings per business and review day over a feed with late, repeated and edited reviews.
+
+    Only a review's latest version counts. ``n_late`` of them arrived over a week after they were written.
+    """
     return feeds.daily_ratings(_replay(spark, data_dir, "review_feed"), scratch_folder(spark)).catch_up()
 
 
@@ -106,7 +124,10 @@ FROM latest WHERE day IS NOT NULL GROUP BY ALL
 
 
 def stream_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of businesses in at least 10 baskets, kept current as the baskets grow."""
+    """The pairs of businesses in at least 10 baskets, kept current as the baskets grow.
+
+    A basket spans all batches, so reviews that arrive years apart still form a pair.
+    """
     return baskets.pair_tracker(_replay(spark, data_dir, "reviews"), scratch_folder(spark)).catch_up()
 
 
@@ -114,7 +135,10 @@ STREAM_FREQUENT_PAIRS_SQL = f"SELECT business_a, business_b, support FROM ({FREQ
 
 
 def stream_watch_set_support(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The watched sets that at least 10 users have completed, kept current as reviews arrive."""
+    """The watched sets that at least 10 users have completed, kept current as reviews arrive.
+
+    Tells analysts when a guess comes true. A user counts once, in the batch that completes the set.
+    """
     stream, watch_sets = _replay(spark, data_dir, "reviews"), load(spark, data_dir, "watch_sets")
     return baskets.watch_set_tracker(stream, watch_sets, scratch_folder(spark)).catch_up()
 

@@ -10,7 +10,10 @@ from basketloom.sources.tables import load, load_spread
 
 
 def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole vocabulary without stopwords: each word's occurrences and the reviews containing it."""
+    """The whole vocabulary without stopwords: each word's occurrences and the reviews containing it.
+
+    The basis for stopword lists and text models. Repeated rows count each time.
+    """
     return words.vocabulary(load_spread(spark, data_dir, "reviews"), load(spark, data_dir, "stopwords"))
 
 
@@ -21,7 +24,10 @@ SELECT word, count(*) AS n_occurrences, count(DISTINCT row_no) AS n_reviews FROM
 
 
 def top_words_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every year's 10 most frequent words, with their share of the year's words."""
+    """Every year's 10 most frequent words, with their share of the year's words.
+
+    Shows how the talk changes over time. Reviews without a year are left out.
+    """
     return words.top_words_by_year(load_spread(spark, data_dir, "reviews"), load(spark, data_dir, "stopwords"))
 
 
@@ -34,7 +40,10 @@ FROM (SELECT {YEAR} AS year, word FROM words) WHERE year IS NOT NULL GROUP BY ye
 
 
 def top_words_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 10 most frequent words in the reviews of each category."""
+    """The 10 most frequent words in the reviews of each category.
+
+    Shows what each trade's customers talk about. A review counts once for each distinct category of its business.
+    """
     reviews, businesses = load_spread(spark, data_dir, "reviews"), load(spark, data_dir, "businesses")
     return words.top_words_by_category(reviews, businesses, load(spark, data_dir, "stopwords"))
 
@@ -48,7 +57,10 @@ FROM words JOIN listed USING (business_id) GROUP BY category, word QUALIFY posit
 
 
 def word_rating_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strongly each word that is in at least 10 high or low reviews leans towards the high ones."""
+    """How strongly each word that is in at least 10 high or low reviews leans towards the high ones.
+
+    Yields a sentiment lexicon. ``polarity`` is a ratio of smoothed rates, so 1 is neutral.
+    """
     return words.rating_polarity(load_spread(spark, data_dir, "reviews"), load(spark, data_dir, "stopwords"))
 
 
@@ -64,7 +76,10 @@ WHERE n_high + n_low >= 10
 
 
 def business_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 10 words that most set each business's reviews apart from those of the others."""
+    """The 10 words that most set each business's reviews apart from those of the others.
+
+    Gives each business a short description. A word that all businesses share scores 0.
+    """
     return words.keywords(load_spread(spark, data_dir, "reviews"), load(spark, data_dir, "stopwords"))
 
 
