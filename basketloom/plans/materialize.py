@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from basketloom.sources.files import TemporaryFolder
 
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _choosing_folder = threading.Lock()
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 _folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
@@ -64,11 +66,23 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+@contextmanager
+def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a write's shuffle files when it ends, instead of at some later garbage collection."""
+    before = spark.conf.get(_DROP_SHUFFLE_FILES)
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute the rows now and return them as a table, read by ``spark`` or their own session."""
     spark = spark or rows.sparkSession
     folder = _new_folder(spark)
-    rows.write.parquet(folder.path, mode="append")
+    with _dropping_shuffle_files(rows.sparkSession):
+        rows.write.parquet(folder.path, mode="append", compression="zstd")
     table = spark.read.schema(rows.schema).parquet(folder.path)
     _folders[table] = folder
     return table

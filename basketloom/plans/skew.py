@@ -13,6 +13,9 @@ from basketloom.plans.materialize import materialize, materialize_counting
 # Rows per side of one tile, so a tile yields about a quarter of a million combinations.
 TILE_SIDE = 512
 
+# A narrow table counted to have no more rows than this may be sent to every executor.
+BROADCAST_ROWS = 200_000
+
 # Fewer rows than this do not repay starting a task.
 _MIN_ROWS_PER_TASK = 30_000
 
@@ -30,10 +33,30 @@ def fan_out(rows: DataFrame, *keys: Column | str, work: int | None = None) -> Da
     return rows.repartition(n_partitions, *keys)
 
 
+def pinned(table: DataFrame, n_rows: int) -> DataFrame:
+    """Fix how a narrow table of ``n_rows`` is joined: broadcast if it is small, sort-merge if not.
+
+    Either way the other side is never broadcast. Use it opposite exploded rows, whose size Spark
+    takes to be that of the rows they came from.
+    """
+    return table.hint("broadcast" if n_rows <= BROADCAST_ROWS else "merge")
+
+
 def _routed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.withColumn("_route", F.expr(f"hash({', '.join(keys)})"))
 
 
+def _with_common_types(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Widen keys whose types differ between the sides, because equal values of two types hash differently."""
+    ours, theirs = dict(rows.dtypes), dict(table.dtypes)
+    differing = [key for key in keys if ours.get(key) != theirs.get(key)]
+    if not differing:
+        return rows, table
+    common = rows.select(differing).union(table.select(differing)).schema
+    widened = {field.name: F.col(field.name).cast(field.dataType) for field in common}
+    return rows.withColumns(widened), table.withColumns(widened)
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` with few rows per key.
 
@@ -42,9 +65,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     no later step relies on the join's partitioning. A plain join on a table aggregated by the same
     key fails both conditions; the extra, derived join key restores them.
 
-    Spark underestimates rows that were exploded from a small table, and an inner join may broadcast
-    them. If every row has a match, ``how="left"`` gives the same result and rules that out.
+    An inner join may broadcast either side, so a table that meets exploded rows should be ``pinned``.
     """
+    rows, table = _with_common_types(rows, table, keys)
     return _routed(rows, keys).join(_routed(table, keys), [*keys, "_route"], how).drop("_route")
 
 
