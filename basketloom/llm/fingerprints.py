@@ -82,7 +82,9 @@ def densify(minima: np.ndarray) -> np.ndarray:
 def _fingerprints(texts: pa.Array, scheme: MinHashScheme) -> pa.Array:
     dense = densify(np.vstack([_bin_minima(texts[part], scheme) for part in text_slices(texts)]))
     shifts = np.arange(0, 8, scheme.n_bits, dtype=np.uint8)
-    low_bits = (dense & (1 << scheme.n_bits) - 1).astype(np.uint8).reshape(-1, len(shifts))
+    # In a short text many bins borrow one value. Hashed with its bin, their chance matches are independent.
+    values = combine(combine(dense.astype(np.uint64), np.arange(scheme.n_bins, dtype=np.uint64)), np.uint64(0)) >> 32
+    low_bits = (values & (1 << scheme.n_bits) - 1).astype(np.uint8).reshape(-1, len(shifts))
     packed = np.bitwise_or.reduce(low_bits << shifts, axis=1)
     return pack_binary(packed, np.arange(len(texts) + 1) * (scheme.n_bins // len(shifts)))
 
