@@ -28,12 +28,12 @@ def _host() -> Column:
 
 
 def _best_path(page: Page, winners: list[str]) -> str | None:
-    """The best of the winning paths that the page has. If it has none, the best of its own that hold text."""
+    """The first of the winning paths that the page has. If it has none, its own best path that holds text."""
     scores: Counter[str] = Counter()
     for container in page.containers:
         scores[container.path] += container.score
-    candidates = [path for path in winners if path in scores] or [path for path in scores if scores[path] > 0]
-    return max(candidates, key=scores.get, default=None)
+    own = max(+scores, key=scores.get, default=None)
+    return next((path for path in winners if path in scores), own)
 
 
 def _pages(htmls: pa.Array) -> Iterator[Page]:
@@ -54,7 +54,7 @@ def _articles(htmls: pa.Array, winners: pa.Array) -> pa.Array:
 
 
 def winning_paths(pages: DataFrame, min_votes: int = 2, min_share: float = 0.2) -> DataFrame:
-    """Write out each ``host`` with its ``paths``: those with ``min_votes`` and ``min_share`` of its pages' votes.
+    """Write out each ``host`` with the ``paths`` that got ``min_votes`` and ``min_share`` of its votes, most first.
 
     Votes are summed before they are shuffled, and a host has at most ``1 / min_share`` winners.
     """
@@ -68,7 +68,7 @@ def winning_paths(pages: DataFrame, min_votes: int = 2, min_share: float = 0.2)
         lookup(votes.where(F.col("n_votes") >= min_votes), turnout, ["host"])
         .where(F.col("n_votes") / F.col("n_cast") >= min_share)
         .groupBy("host")
-        .agg(F.sort_array(F.collect_list("path")).alias("paths"))
+        .agg(F.expr("sort_array(collect_list((-n_votes, path))).path AS paths"))
     )
     release(counted)
     return winners
@@ -82,8 +82,8 @@ def extract_articles(pages: DataFrame, winners: DataFrame | None = None) -> Data
     defaults to the ``winning_paths`` of these pages; pass an earlier crawl's to save that pass.
 
     A page with no host in its ``url``, or with none of its host's paths, takes its own best
-    container. Between equal scores the outermost or first path wins. A page that is null or has no
-    article gives the empty text. Repeated rows each vote and get equal results. Pages of any length
+    container. Equal scores go to the outermost or first path, and equal votes to the path that sorts
+    first. A page that is null or has no article gives the empty text. Repeated rows each vote and get equal results. Pages of any length
     or depth are read whole, and an empty table gives an empty one.
     """
     return with_facts(
