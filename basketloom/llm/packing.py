@@ -2,9 +2,9 @@
 
 Only a document longer than a sequence is cut (Ding et al., "Fewer truncations improve language
 modeling", 2024). The pieces are dealt at random into pools of bounded size, so every pool has the
-corpus's mix of lengths. A pool is packed by best fit decreasing. Local search then moves and swaps
-pieces between underfull bins, always raising the sum of squared fills, so that full bins get fuller
-and the emptiest run empty.
+corpus's mix of lengths. Local search moves and swaps pieces between a pool's underfull bins, always
+raising the sum of squared fills, so that full bins get fuller and the emptiest run empty. It starts
+from two best-fit packings, one made piece by piece and one bin by bin, and the better end is kept.
 """
 
 from __future__ import annotations
@@ -109,6 +109,28 @@ def best_fit_decreasing(lengths: Iterable[int], capacity: int) -> list[Bin]:
     return bins
 
 
+def exact_fits(lengths: list[int], capacity: int) -> list[Bin]:
+    """Open each bin with the longest piece left, and close it with one or two that fill it exactly, if there are any.
+
+    Plentiful lengths go first, which uses up the pieces of a large group of copies while there is
+    still something to fill their bins with.
+    """
+    left, bins = np.bincount(lengths, minlength=capacity + 1), []
+    # One piece counts as a pair with the length zero, which is plentiful enough to win unless some length is hot.
+    left[0] = 8 * (1 + len(lengths) // capacity)
+    for longest in range(capacity, 0, -1):
+        while left[longest]:
+            bins.append([])
+            length, room = longest, capacity
+            while length:
+                bins[-1].append(length)
+                left[length], room = left[length] - 1, room - length
+                fitting = left[: room + 1]
+                n_ways = fitting * (fitting[::-1] - (2 * np.arange(room + 1) == room))
+                length = int(room - n_ways.argmax() if n_ways.any() else np.flatnonzero(fitting)[-1])
+    return bins
+
+
 def _offers(lengths: Bin) -> dict[int, tuple[int, ...]]:
     """What a bin can hand over, by total: one piece or two. A bin of n ids has under sqrt(2n) distinct lengths."""
     distinct = sorted(set(lengths))
@@ -159,7 +181,8 @@ def improve(bins: list[Bin], capacity: int) -> list[Bin]:
 
 def _pack_pool(pool: pa.Table, capacity: int) -> pa.Table:
     pool = pool.sort_by([("length", "ascending"), ("item", "ascending")])
-    bins = improve(best_fit_decreasing(pool["length"].to_pylist(), capacity), capacity)
+    starts = (start(pool["length"].to_pylist(), capacity) for start in (best_fit_decreasing, exact_fits))
+    bins = min((improve(start, capacity) for start in starts), key=len)
     lengths, sizes = np.concatenate(bins), [len(lengths) for lengths in bins]
     # Pieces of equal length are interchangeable, so they take that length's places in any order.
     items = np.empty(len(lengths), np.int64)
