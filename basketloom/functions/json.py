@@ -10,9 +10,12 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_SEAL = "hash of the line"
+
 # For each field of a record, the function that takes its value out of a variant.
 FieldReaders = Mapping[str, Callable[[Column], Column]]
 
@@ -42,6 +45,23 @@ def parse_object(line: str, fields: FieldReaders) -> Column:
     return F.transform(F.array(parsed), unwrap)[0]
 
 
+def require_object(line: str, schema: StructType) -> Column:
+    """A struct of the schema's fields. Evaluating it fails unless the line is exactly one JSON object of those types.
+
+    The line is parsed as the first element of an array whose second holds the line's hash.
+    """
+    seal = F.xxhash64(line)
+    envelope = F.concat(F.lit("["), F.col(line), F.lit(f',{{"{_SEAL}":'), seal.cast("string"), F.lit("}]"))
+    sealed = ArrayType(StructType(list(schema)).add(_SEAL, "long"))
+
+    def unwrap(records: Column) -> Column:
+        intact = (F.size(records) == 2) & F.get(records, 0).isNotNull() & (F.get(records, 1)[_SEAL] == seal)
+        fault = F.concat(F.lit("MALFORMED_RECORD: not exactly one JSON object: "), F.left(F.col(line), F.lit(500)))
+        return F.when(intact, F.get(records, 0)).otherwise(F.raise_error(fault))
+
+    return F.transform(F.array(F.from_json(envelope, sealed, {**STANDARD_JSON, "mode": "FAILFAST"})), unwrap)[0]
+
+
 def string_value(variant: Column) -> Column:
     """The value if it is a JSON string, otherwise null."""
     return F.when(F.schema_of_variant(variant) == "STRING", variant.cast("string"))

@@ -10,6 +10,8 @@ Three parameters choose how to mine, and none of them changes the frequent sets:
   they are the frequent sets, and need no second count.
 * ``method``: ``projection``, ``apriori`` or ``pcy``.
 * ``n_buckets``: the size of the hash table of ``pcy``.
+
+A report is one file at any size, unless ``in_parts`` asks to leave it in the parts that the executors wrote.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ from basketloom.sources.reports import RowList, write_report
 logger = logging.getLogger(__name__)
 
 
-def _report(mining: ChunkedMining, output_path: str, started: float, with_supports: bool) -> DataFrame:
+def _report(mining: ChunkedMining, output_path: str, started: float, in_parts: bool, with_supports: bool) -> DataFrame:
     counted, measured = materialize_measuring(
         mining.candidates, n_candidates=F.count("*"), n_frequent=F.count_if("frequent")
     )
@@ -51,7 +53,7 @@ def _report(mining: ChunkedMining, output_path: str, started: float, with_suppor
         "Frequent Itemsets": RowList(frequent, F.to_json(entry), level="size"),
         "Runtime": round(time.monotonic() - started, 2),
     }
-    write_report(counted.sparkSession, output_path, report)
+    write_report(counted.sparkSession, output_path, report, in_parts)
     return frequent
 
 
@@ -65,6 +67,7 @@ def write_yearly_itemsets(
     n_chunks: int = 1,
     method: Method = "projection",
     n_buckets: int = DEFAULT_BUCKETS,
+    in_parts: bool = False,
 ) -> DataFrame:
     """Report the frequent itemsets of one year of visit files, without supports.
 
@@ -76,7 +79,8 @@ def write_yearly_itemsets(
     visits = read_visits(spark, input_path).where(F.col("year") == str(year))
     # The visits of one year are distinct already.
     baskets = Baskets(materialize(as_entries(visits, side)))
-    return _report(mine_in_chunks(baskets, min_support, n_chunks, miner), output_path, started, with_supports=False)
+    mining = mine_in_chunks(baskets, min_support, n_chunks, miner)
+    return _report(mining, output_path, started, in_parts, with_supports=False)
 
 
 def write_active_user_itemsets(
@@ -88,6 +92,7 @@ def write_active_user_itemsets(
     n_chunks: int = 1,
     method: Method = "projection",
     n_buckets: int = DEFAULT_BUCKETS,
+    in_parts: bool = False,
 ) -> DataFrame:
     """Report the frequent sets of businesses among the active users of pair files, with supports.
 
@@ -97,7 +102,8 @@ def write_active_user_itemsets(
     """
     started, miner = time.monotonic(), miner_for(method, n_buckets)
     baskets = Baskets.of(read_pairs(spark, input_path)).larger_than(larger_than)
-    return _report(mine_in_chunks(baskets, min_support, n_chunks, miner), output_path, started, with_supports=True)
+    mining = mine_in_chunks(baskets, min_support, n_chunks, miner)
+    return _report(mining, output_path, started, in_parts, with_supports=True)
 
 
 def write_state_itemsets(
@@ -111,6 +117,7 @@ def write_state_itemsets(
     n_chunks: int = 1,
     method: Method = "projection",
     n_buckets: int = DEFAULT_BUCKETS,
+    in_parts: bool = False,
 ) -> DataFrame:
     """Extract a state's pairs to CSV, then report that extract's frequent sets of businesses.
 
@@ -120,4 +127,4 @@ def write_state_itemsets(
     started, miner = time.monotonic(), miner_for(method, n_buckets)
     pairs = resume_state_pairs(spark, review_path, business_path, output_dir, state).where("user_id != ''")
     mining = mine_in_chunks(Baskets.of(pairs).larger_than(larger_than), min_support, n_chunks, miner)
-    return _report(mining, f"{output_dir}/itemsets.json", started, with_supports=True)
+    return _report(mining, f"{output_dir}/itemsets.json", started, in_parts, with_supports=True)

@@ -56,26 +56,32 @@ def write_top_categories(
 
     The report is ``{"result": [[category, mean], ...]}``, best first.
     """
-    ranking = top_categories(read_reviews(spark, review_path), read_businesses(spark, business_path), n_categories)
-    ranking = materialize(ranking)
+    ratings = read_reviews(spark, review_path, fields=["business_id", "stars"])
+    ranking = materialize(top_categories(ratings, read_businesses(spark, business_path), n_categories))
     best = ranking.orderBy("position").take(n_categories)
     write_report(spark, output_path, {"result": [[row["category"], row["avg_stars"]] for row in best]})
     return ranking
 
 
 def write_prolific_users(
-    spark: SparkSession, review_path: str, output_path: str, more_than: int = 10, n_partitions: int | None = None
+    spark: SparkSession,
+    review_path: str,
+    output_path: str,
+    more_than: int = 10,
+    n_partitions: int | None = None,
+    in_parts: bool = False,
 ) -> DataFrame:
     """Report the users who reviewed many businesses, and how they spread over partitions.
 
     The report is ``{"n_partitions": n, "n_items": [rows, ...], "result": [[user, n], ...]}``. With
     ``n_partitions`` the users are placed by the hash of their id; otherwise Spark's own layout is
     described. The returned rows also have their ``partition_id`` and that partition's ``n_items``.
+    The report is one file, unless ``in_parts`` leaves it in the parts that the executors wrote.
     """
-    users = prolific_users(read_reviews(spark, review_path), more_than)
+    users = prolific_users(read_reviews(spark, review_path, fields=["user_id", "business_id"]), more_than)
     if n_partitions is not None:
         users = place_by_key(users, "user_id", n_partitions)
     users, n_items = describe_partitions(users, n_partitions or 0)
     result = RowList(users, json_tuple("user_id", "n_businesses"))
-    write_report(spark, output_path, {"n_partitions": len(n_items), "n_items": n_items, "result": result})
+    write_report(spark, output_path, {"n_partitions": len(n_items), "n_items": n_items, "result": result}, in_parts)
     return users.drop("position")

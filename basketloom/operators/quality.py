@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import sys
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from typing import Any
@@ -86,24 +87,45 @@ def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not standard JSON")
 
 
-def _paths(record: dict[str, Any], parent: str = "") -> Iterator[tuple[str, int]]:
-    for name, value in record.items():
-        yield parent + name, _KINDS[type(value)]
-        if isinstance(value, dict):
-            yield from _paths(value, f"{parent}{name}.")
+def _paths(record: dict[str, Any]) -> Iterator[tuple[str, int]]:
+    pending = [("", record)]
+    while pending:
+        parent, members = pending.pop()
+        for name, value in members.items():
+            yield parent + name, _KINDS[type(value)]
+            if isinstance(value, dict):
+                pending.append((f"{parent}{name}.", value))
 
 
-def _count_paths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decoder() -> json.JSONDecoder:
     # Only a number's kind matters, and Python refuses to convert very long integers.
-    decoder = json.JSONDecoder(parse_constant=_refuse, parse_int=lambda digits: 0)
+    return json.JSONDecoder(parse_constant=_refuse, parse_int=lambda digits: 0)
+
+
+def _decode(line: str, decoder: json.JSONDecoder) -> Any:
+    """The line's value, however deep. What overflows the compiled scanner goes to the one written in Python."""
+    try:
+        return decoder.decode(line)
+    except RecursionError:
+        patient, limit = _decoder(), sys.getrecursionlimit()
+    patient.scan_once = json.scanner.py_make_scanner(patient)
+    sys.setrecursionlimit(limit + 2 * len(line))
+    try:
+        return patient.decode(line)
+    finally:
+        sys.setrecursionlimit(limit)
+
+
+def _count_paths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    decoder = _decoder()
     for batch in batches:
         counts: Counter[tuple[str, int]] = Counter()
         for line in batch["line"].drop_null().to_pylist():
             try:
-                record = decoder.decode(line)
-                found = list(_paths(record)) if isinstance(record, dict) else []
-            except (ValueError, RecursionError):
+                record = _decode(line, decoder)
+            except ValueError:
                 continue
+            found = _paths(record) if isinstance(record, dict) else []
             kinds: dict[str, int] = {}
             for path, kind in found:
                 kinds[path] = kinds.get(path, 0) | kind

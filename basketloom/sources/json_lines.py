@@ -2,34 +2,40 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from basketloom.functions.json import STANDARD_JSON
+from basketloom.functions.evaluation import once
+from basketloom.functions.json import STANDARD_JSON, require_object
 from basketloom.sources.tables import SCHEMAS
 
 
-def _read(spark: SparkSession, path: str, schema: str, infer_schema: bool) -> DataFrame:
-    reader = spark.read.options(mode="FAILFAST", **STANDARD_JSON)
-    if not infer_schema:
-        return reader.schema(schema).json(path)
-    rows = reader.json(path)
-    absent = [field for field in StructType.fromDDL(schema) if field.name not in rows.columns]
-    return rows.select("*", *[F.lit(None).cast(field.dataType).alias(field.name) for field in absent])
+def _read(spark: SparkSession, path: str, table: str, infer_schema: bool, fields: Sequence[str]) -> DataFrame:
+    known = {field.name: field for field in StructType.fromDDL(SCHEMAS[table])}
+    if infer_schema:
+        known |= {field.name: field for field in spark.read.options(mode="FAILFAST", **STANDARD_JSON).json(path).schema}
+    schema = StructType([known[name] for name in fields or known])
+    # Spark's own reader ignores what follows a line's first value, and abandons a line that a filter rejects.
+    lines = spark.read.text(path).where(F.col("value").rlike(r"[^ \t]"))
+    records = lines.select(once(require_object("value", schema)).alias("record"))
+    return records.select([F.col("record")[name].alias(name) for name in schema.names])
 
 
-def read_reviews(spark: SparkSession, path: str, infer_schema: bool = False) -> DataFrame:
-    """Read reviews. A line that is not JSON fails the job; a missing field is null.
+def read_reviews(spark: SparkSession, path: str, infer_schema: bool = False, fields: Sequence[str] = ()) -> DataFrame:
+    """Read reviews. A line that is neither blank nor exactly one JSON object fails the job; a missing field is null.
 
-    Inferring the schema costs one more pass over the files and keeps every field they have.
+    Inferring the schema costs one more pass over the files and keeps every field they have. Naming
+    the ``fields`` that are needed saves converting the others; whole lines are checked all the same.
     """
-    return _read(spark, path, SCHEMAS["reviews"], infer_schema)
+    return _read(spark, path, "reviews", infer_schema, fields)
 
 
-def read_businesses(spark: SparkSession, path: str, infer_schema: bool = False) -> DataFrame:
+def read_businesses(spark: SparkSession, path: str, infer_schema: bool = False, fields: Sequence[str] = ()) -> DataFrame:
     """Read businesses, by the same rules as ``read_reviews``."""
-    return _read(spark, path, SCHEMAS["businesses"], infer_schema)
+    return _read(spark, path, "businesses", infer_schema, fields)
 
 
 def read_stopwords(spark: SparkSession, path: str) -> DataFrame:

@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 
 from basketloom.sources import files
 
-# A larger report is not funnelled into one file; it stays in the parts that the executors wrote.
-SINGLE_FILE_BYTES = 256 << 20
-
 
 @dataclass(frozen=True)
 class RowList:
@@ -46,16 +43,14 @@ def json_tuple(*columns: str) -> Column:
     return F.to_json(F.array(*[F.col(name).cast("variant") for name in columns]))
 
 
-def write_report(
-    spark: SparkSession, path: str, report: Mapping[str, Any], single_file_bytes: int = SINGLE_FILE_BYTES
-) -> None:
-    """Write one JSON object to ``path``. Its values are plain JSON values or ``RowList``s.
+def write_report(spark: SparkSession, path: str, report: Mapping[str, Any], in_parts: bool = False) -> None:
+    """Write one JSON object to ``path``, whatever its size. Its values are plain JSON values or ``RowList``s.
 
-    The document is made in parts. Up to ``single_file_bytes`` they are joined into the file at
-    ``path``. Beyond that they are kept in a folder beside it, and the file holds
+    The executors write the lists in parts, which are then streamed into the one file. ``in_parts``
+    spares a huge report that copy: the parts stay in a folder beside ``path``, and the file holds
     ``{"report_parts": [paths in order]}``.
     """
-    if not any(isinstance(value, RowList) for value in report.values()):
+    if not in_parts and not any(isinstance(value, RowList) for value in report.values()):
         files.write_text(spark, path, json.dumps(report, indent=2, ensure_ascii=False) + "\n")
         return
 
@@ -66,7 +61,7 @@ def write_report(
         pieces += value.render(f"{folder.path}/list-{index}") if isinstance(value, RowList) else [json.dumps(value)]
     pieces.append("}\n")
 
-    if sum(piece.n_bytes for piece in pieces if isinstance(piece, files.Entry)) <= single_file_bytes:
+    if not in_parts:
         files.concatenate(spark, pieces, path)
         folder.remove()
         return
