@@ -9,14 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from basketloom.operators.reviews import pairs_in_state
 from basketloom.plans.materialize import scratch_folder
 from basketloom.sources import files
+from basketloom.sources.csv_folder import WRITE_OPTIONS, read_csv_folder, status, write_csv_folder
 from basketloom.sources.json_lines import read_businesses, read_reviews
-from basketloom.sources.versioned import CSV_OPTIONS, VersionedTable
 
 EXTRACT_NAME = "user_business"
-
-
-def _extract_table(spark: SparkSession, output_dir: str) -> VersionedTable:
-    return VersionedTable(spark, f"{output_dir}/{EXTRACT_NAME}", "csv")
+_SCHEMA = "user_id string, business_id string"
 
 
 def _origin(spark: SparkSession, review_path: str, business_path: str, state: str) -> dict[str, Any]:
@@ -36,18 +33,19 @@ def write_state_pairs(
 ) -> DataFrame:
     """Write the user and business of every review of a business in the state, as CSV.
 
-    The parts form the table ``<output_dir>/user_business``, which a rerun replaces. With
-    ``single_file`` they are also joined into ``<output_dir>/user_business.csv``. Once that file
-    exists, every rerun renews it, so that it cannot go stale.
+    The parts lie in the folder ``<output_dir>/user_business``, which a rerun replaces and the itemset
+    jobs can mine. With ``single_file`` they are also joined into ``<output_dir>/user_business.csv``.
+    Once that file exists, every rerun renews it, so that it cannot go stale.
     """
     origin = _origin(spark, review_path, business_path, state)
-    reviews = read_reviews(spark, review_path, infer_schema)
-    businesses = read_businesses(spark, business_path, infer_schema)
-    pairs = _extract_table(spark, output_dir).replace(pairs_in_state(reviews, businesses, state), note=origin).read()
-    joined = f"{output_dir}/{EXTRACT_NAME}.csv"
+    reviews = read_reviews(spark, review_path, infer_schema, ["user_id", "business_id"])
+    businesses = read_businesses(spark, business_path, infer_schema, ["business_id", "state"])
+    folder, joined = f"{output_dir}/{EXTRACT_NAME}", f"{output_dir}/{EXTRACT_NAME}.csv"
+    write_csv_folder(pairs_in_state(reviews, businesses, state), folder, note=origin)
+    pairs = read_csv_folder(spark, folder, _SCHEMA)
     if single_file or files.exists(spark, joined):
         headless = f"{scratch_folder(spark)}/parts"
-        pairs.write.options(**CSV_OPTIONS).csv(headless, header=False)
+        pairs.write.options(**WRITE_OPTIONS).csv(headless, header=False)
         header = ",".join(pairs.columns) + "\n"
         files.concatenate(spark, [header, *files.part_files(spark, headless)], joined)
     return pairs
@@ -57,7 +55,7 @@ def resume_state_pairs(
     spark: SparkSession, review_path: str, business_path: str, output_dir: str, state: str
 ) -> DataFrame:
     """The extract in ``output_dir`` if one was finished for these very files and this state, else a new one."""
-    table = _extract_table(spark, output_dir)
-    if (commit := table.latest()) and commit.note == _origin(spark, review_path, business_path, state):
-        return table.read()
+    folder = f"{output_dir}/{EXTRACT_NAME}"
+    if status(spark, folder).get("note") == _origin(spark, review_path, business_path, state):
+        return read_csv_folder(spark, folder, _SCHEMA)
     return write_state_pairs(spark, review_path, business_path, output_dir, state, infer_schema=False)

@@ -20,6 +20,7 @@ from basketloom.functions.evaluation import once
 from basketloom.functions.text import strip
 from basketloom.plans.materialize import materialize
 from basketloom.plans.skew import lookup
+from basketloom.sources.csv_folder import status
 
 VISIT_FIELDS = ("year", "user_id", "business_id")
 PAIR_FIELDS = ("user_id", "business_id")
@@ -52,7 +53,10 @@ def _without(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 def _lines_and_headers(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """All lines of the files, and each file's first line. Large files are read in parallel splits."""
-    text = spark.read.text(path).selectExpr(
+    source = spark.read.text(path)
+    if not source.inputFiles() or not status(spark, path).get("finished", True):
+        raise FileNotFoundError(f"no finished files at {path}")
+    text = source.selectExpr(
         "xxhash64(_metadata.file_path) AS file_id", "_metadata.file_block_start = 0 AS in_first_split", "value AS line"
     )
     headers = (

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.plans.materialize import scratch_folder
+from basketloom.sources import files
 
 # One task writes one file, so a longer file is cut into pieces of this many lines.
 LINES_PER_FILE = 2_000_000
@@ -47,6 +48,8 @@ def as_csv_files(lines: DataFrame, lines_per_file: int = LINES_PER_FILE) -> str:
         .sortWithinPartitions("file_id", "piece", "line_no")
     )
     ordered.drop("line_no").write.option("maxRecordsPerFile", 0).partitionBy("file_id", "piece").text(path)
+    if not any(entry.name.startswith("file_id=") for entry in files.list_backwards(lines.sparkSession, path)):
+        files.write_text(lines.sparkSession, f"{path}/empty.csv", "\n")
     return path
 
 

@@ -87,19 +87,24 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
+def put_in_place(spark: SparkSession, draft: str, path: str) -> None:
+    """Make a finished draft the file at ``path``."""
+    file_system, location = _locate(spark, path)
+    target, rename = file_system.makeQualified(location), _hadoop(spark, "fs.Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = _hadoop(spark, "fs.FileContext").getFileContext(target.toUri(), file_system.getConf())
+    context.rename(file_system.makeQualified(_locate(spark, draft)[1]), target, options)
+
+
 @contextmanager
 def _writing(spark: SparkSession, path: str) -> Iterator[JavaObject]:
     """An output stream whose content appears at ``path`` only once it is complete."""
     file_system, location = _locate(spark, path)
-    target = file_system.makeQualified(location)
-    _, draft = _locate(spark, f"{target.getParent().toString()}/.draft-{uuid.uuid4().hex}")
-    with closing(file_system.create(draft, False)) as stream:
+    draft = f"{file_system.makeQualified(location).getParent().toString()}/.draft-{uuid.uuid4().hex}"
+    with closing(file_system.create(_locate(spark, draft)[1], False)) as stream:
         yield stream
-    rename = _hadoop(spark, "fs.Options$Rename")
-    options = spark.sparkContext._gateway.new_array(rename, 1)
-    options[0] = rename.OVERWRITE
-    context = _hadoop(spark, "fs.FileContext").getFileContext(target.toUri(), file_system.getConf())
-    context.rename(draft, target, options)
+    put_in_place(spark, draft, path)
 
 
 def concatenate(spark: SparkSession, pieces: Iterable[str | Entry], path: str) -> None:

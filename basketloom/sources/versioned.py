@@ -1,8 +1,8 @@
 """Output tables that change all at once or not at all, on plain files.
 
-Every write goes to a folder of its own under ``data/``. It counts from the moment a small file
-under ``commits/`` names it, so a job that stops halfway leaves the table as it was. Nothing is ever
-deleted here; ``superseded`` lists the folders that a retention policy may expire.
+Every write goes to a folder of its own under ``data/``. It counts from the moment ``head.json``
+names it, so a job that stops halfway leaves the table as it was. ``commits/`` keeps the earlier heads.
+Nothing is ever deleted here; ``superseded`` lists the folders that a retention policy may expire.
 """
 
 from __future__ import annotations
@@ -17,18 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basketloom.plans.skew import lookup
-from basketloom.sources import files
+from basketloom.sources import csv_folder, files
 
-# After this many upserts a table is written out whole again, to keep reads cheap.
+# To keep reads cheap, so many appends are merged into one folder, and after so many upserts a table is rewritten.
 COMPACT_AFTER = 24
 
-# Standard CSV with a header. Null is written as nothing, and the empty string as two quotes.
-CSV_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-
-_WRITE_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
-# Spark reads two quotes as null too, unless null is given a name that no field has.
-_NO_FIELD = chr(0xFFFF) * 4
-_READ_OPTIONS = {"parquet": {}, "csv": {**CSV_OPTIONS, "multiLine": "true", "lineSep": "\n", "nullValue": _NO_FIELD}}
+_WRITE_OPTIONS = {"parquet": {}, "csv": csv_folder.WRITE_OPTIONS}
+_READ_OPTIONS = {"parquet": {}, "csv": csv_folder.READ_OPTIONS}
 
 
 class Commit(NamedTuple):
@@ -40,6 +35,8 @@ class Commit(NamedTuple):
     upserts: Sequence[str] = ()
     keys: Sequence[str] = ()
     note: Any = None
+    n_appends: int = 1
+    previous: int | None = None
 
 
 class VersionedTable:
@@ -59,10 +56,10 @@ class VersionedTable:
 
     def latest(self, before: int | None = None) -> Commit | None:
         """The last commit, or the last one before a version; None if there is none."""
-        for entry in files.list_backwards(self.spark, f"{self.path}/commits"):
-            if entry.name.endswith(".json") and (before is None or int(entry.name.removesuffix(".json")) < before):
-                return Commit(**json.loads(files.read_text(self.spark, entry.path)))
-        return None
+        commit = self._head()
+        while commit and before is not None and commit.version >= before:
+            commit = None if commit.previous is None else self._load(self._commit_path(commit.previous))
+        return commit
 
     def version(self) -> int | None:
         """The latest version, or None if nothing has been committed."""
@@ -93,8 +90,9 @@ class VersionedTable:
         self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = (), note: Any = None
     ) -> VersionedTable:
         """Make ``rows`` the whole table. ``note`` is any JSON value to keep until the next ``replace``."""
-        if (version := _next_version(self.latest(), version)) is not None:
-            self._commit(Commit(version, rows.schema.jsonValue(), [self._write(rows, partition_by)], note=note))
+        last = self.latest()
+        if (version := _next_version(last, version)) is not None:
+            self._commit(Commit(version, rows.schema.jsonValue(), [self._write(rows, partition_by)], note=note), last)
         return self
 
     def append(self, rows: DataFrame, version: int | None = None) -> VersionedTable:
@@ -102,7 +100,14 @@ class VersionedTable:
         if not (last := self.latest()):
             return self.replace(rows, version)
         if (version := _next_version(last, version)) is not None:
-            self._commit(last._replace(version=version, folders=[*last.folders, self._write(rows)]))
+            folders, n_appends = [*last.folders, self._write(rows)], last.n_appends + 1
+            # Folders merge like the digits of a counter, so a row is rewritten only a logarithmic number of times.
+            carry = n_appends
+            while carry % COMPACT_AFTER == 0:
+                newest = self._scan(folders[-COMPACT_AFTER:], StructType.fromJson(last.schema), None)
+                folders[-COMPACT_AFTER:] = [self._write(newest)]
+                carry //= COMPACT_AFTER
+            self._commit(last._replace(version=version, folders=folders, n_appends=n_appends), last)
         return self
 
     def upsert(
@@ -121,7 +126,7 @@ class VersionedTable:
             commit = last._replace(version=version, upserts=[*last.upserts, folder], keys=keys)
             if len(commit.upserts) >= COMPACT_AFTER:
                 return self.replace(self._rows_of(commit), version, note=last.note)
-            self._commit(commit)
+            self._commit(commit, last)
         return self
 
     def _paths(self, folders: Sequence[str]) -> list[str]:
@@ -150,8 +155,23 @@ class VersionedTable:
         writer.partitionBy(*partition_by).save(*self._paths([folder]))
         return folder
 
-    def _commit(self, commit: Commit) -> None:
-        files.write_text(self.spark, f"{self.path}/commits/{commit.version:010d}.json", json.dumps(commit._asdict()))
+    def _commit_path(self, version: int) -> str:
+        return f"{self.path}/commits/{version:010d}.json"
+
+    def _load(self, path: str) -> Commit:
+        return Commit(**json.loads(files.read_text(self.spark, path)))
+
+    def _head(self) -> Commit | None:
+        """The commit in ``head.json``. The history is listed only if a stop while replacing that file has lost it."""
+        if files.exists(self.spark, head := f"{self.path}/head.json"):
+            return self._load(head)
+        history = files.list_backwards(self.spark, f"{self.path}/commits")
+        return next((self._load(entry.path) for entry in history if entry.name.endswith(".json")), None)
+
+    def _commit(self, commit: Commit, last: Commit | None) -> None:
+        content = json.dumps(commit._replace(previous=last.version if last else None)._asdict())
+        for path in (self._commit_path(commit.version), f"{self.path}/head.json"):
+            files.write_text(self.spark, path, content)
 
 
 def _next_version(last: Commit | None, wanted: int | None) -> int | None:

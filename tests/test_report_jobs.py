@@ -8,7 +8,6 @@ import pytest
 
 from basketloom.cli import main
 from basketloom.jobs.itemset_reports import write_state_itemsets
-from basketloom.sources.versioned import VersionedTable
 from tests.helpers import assert_same_rows
 
 # These reviews, businesses and visits are made up for the tests.
@@ -90,8 +89,37 @@ def test_the_state_extract_keeps_repeats_is_replaced_and_can_be_mined(inputs):
     run(inputs, command)
     header, *lines = (inputs / "new" / "folder" / "user_business.csv").read_text().splitlines()
     assert (header, sorted(lines)) == ("user_id,business_id", ["u1,b1", "u1,b1", "u2,b1", "u2,b3"])
-    mining = "active-user-itemsets --input-path @new/folder/user_business.csv --larger-than 0 --min-support 2"
-    assert report_of(inputs, mining)["Frequent Itemsets"] == [[{"itemset": ["b1"], "support": 2}]]
+    parts = (inputs / "new" / "folder" / "user_business").rglob("*.csv")
+    assert sorted(line for part in parts for line in part.read_text().splitlines()[1:]) == sorted(lines)
+    for name in ("user_business", "user_business.csv"):
+        mining = f"active-user-itemsets --input-path @new/folder/{name} --larger-than 0 --min-support 2"
+        assert report_of(inputs, mining)["Frequent Itemsets"] == [[{"itemset": ["b1"], "support": 2}]]
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        "summary --stopword-path @stopwords",
+        "top-categories --business-path @businesses",
+        "prolific-users",
+        "prolific-users --n-partitions 2",
+    ],
+)
+@pytest.mark.parametrize(
+    "line",
+    # These lines are corrupted on purpose.
+    [
+        '{"user_id": "u", "business_id": "b1", "stars": 1} garbage{{',
+        '{"user_id": "u", "business_id": "b1"}{"user_id": "u", "business_id": "b2"}',
+        '{"user_id": null, "business_id": null, "stars": null, "text": "cut',
+    ],
+    ids=["trailing text", "glued records", "cut off after nulls"],
+)
+def test_a_line_that_is_not_one_json_object_fails_the_job(inputs, command, line):
+    with (inputs / "reviews").open("a") as reviews:
+        reviews.write(line)
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        report_of(inputs, f"{command} --review-path @reviews")
 
 
 @pytest.mark.parametrize(
@@ -129,13 +157,13 @@ def test_a_restart_reuses_a_finished_extract_but_not_a_partial_one(spark, inputs
         paths = [str(inputs / name) for name in ("reviews", "businesses", "out")]
         return write_state_itemsets(spark, *paths, state, larger_than=0, min_support=2).select("itemset", "support")
 
-    partial = inputs / "out" / "user_business" / "data" / "0000000000-stopped"
-    partial.mkdir(parents=True)
-    (partial / "part-00000.csv").write_text("user_id,business_id\nx,stale\ny,stale\n")
-    extract = VersionedTable(spark, inputs / "out" / "user_business", "csv")
-    for state, business, version in [("NV", "b1", 0), ("NV", "b1", 0), ("AZ", "b2", 1)]:
+    part = inputs / "out" / "user_business" / "part-0000000.csv"
+    part.parent.mkdir(parents=True)
+    part.write_text("user_id,business_id\nx,stale\ny,stale\n")
+    for state, business, is_reused in [("NV", "b1", False), ("NV", "b1", True), ("AZ", "b2", False)]:
+        written_at = part.stat().st_mtime_ns
         assert_same_rows(mine(state), [((business,), 2)])
-        assert extract.version() == version
+        assert (part.stat().st_mtime_ns == written_at) == is_reused
 
     (inputs / "businesses").write_text('{"business_id": "b1", "state": "AZ"}\n')
     assert_same_rows(mine("AZ"), [(("b1",), 2)])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from basketloom.plans.ranking import with_position
 from basketloom.sources import export, versioned
+from basketloom.sources.csv_folder import write_csv_folder
 from basketloom.sources.csv_lines import read_pairs, read_visits
 from basketloom.sources.json_lines import read_businesses, read_reviews, read_stopwords
 from basketloom.sources.reports import RowList, json_tuple, write_report
@@ -28,7 +29,9 @@ def test_an_inferred_schema_keeps_all_fields_and_adds_the_absent_ones(spark, tmp
     assert row.asDict() == {"business_id": "b", "seats": 4, "state": None, "categories": None}
 
 
-@pytest.mark.parametrize("line", ["not json", '{"user_id": "u", "text": "cut', "{'user_id': 'u'}"])
+@pytest.mark.parametrize(
+    "line", ["not json", '{"user_id": "u", "text": "cut', "{'user_id': 'u'}", "{},{}", "{}]", "{},{}]", "null"]
+)
 def test_a_line_that_is_not_json_fails_the_read(spark, tmp_path, line):
     (tmp_path / "r.json").write_text('{"user_id": "u"}\n' + line)
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
@@ -106,6 +109,39 @@ def test_upserts_replace_delete_and_are_applied_once(spark, tmp_path, monkeypatc
     assert len(table.folders()) == (2 if compact_after == 2 else 4)
 
 
+def test_appends_are_merged_and_the_head_is_found_without_listing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "COMPACT_AFTER", 2)
+    table, n_folders = VersionedTable(spark, tmp_path).append(spark.range(1), 0), []
+    with monkeypatch.context() as unlisted:
+        unlisted.delattr(versioned.files, "list_backwards")
+        for n in range(1, 5):
+            n_folders.append(len(table.append(spark.range(n, n + 1), 10 * n).folders()))
+        assert_same_rows(table.read(before=25), [(0,), (1,), (2,)])
+    assert n_folders == [1, 2, 1, 2]
+    (tmp_path / "head.json").unlink()
+    assert_same_rows(table.read(), [(n,) for n in range(5)])
+
+
+def test_a_csv_folder_holds_only_its_last_write(spark, tmp_path):
+    (tmp_path / "_notes.txt").write_text("mine")
+    write_csv_folder(spark.range(50, numPartitions=5), str(tmp_path))
+    write_csv_folder(spark.range(7, 9, numPartitions=1), str(tmp_path))
+    with pytest.raises(Exception, match="stopped"):
+        write_csv_folder(spark.range(9).selectExpr("IF(id < 8, id, raise_error('stopped')) AS id"), str(tmp_path))
+    assert_same_rows(spark.read.csv(str(tmp_path), header=True, recursiveFileLookup=True), [("7",), ("8",)])
+    assert (tmp_path / "_notes.txt").read_text() == "mine"
+
+
+@pytest.mark.parametrize("read", [read_pairs, read_visits])
+def test_a_folder_without_files_or_half_replaced_is_an_error(spark, tmp_path, read):
+    with pytest.raises(FileNotFoundError):
+        read(spark, str(tmp_path))
+    (tmp_path / "part-0000000.csv").write_text("u,b\n1,2\n")
+    (tmp_path / "_status.json").write_text('{"finished": false}')
+    with pytest.raises(FileNotFoundError):
+        read(spark, str(tmp_path))
+
+
 def test_any_string_survives_a_csv_table(spark, tmp_path):
     values = [None, "", " padded ", "a,b", 'say "hi"', "back\\slash", "two\nlines", "cr\rlf\r\n", "#note", "é", "a"]
     rows = [(a, b) for a in values for b in values if b is not None]
@@ -113,9 +149,9 @@ def test_any_string_survives_a_csv_table(spark, tmp_path):
     assert_same_rows(table.read(), rows)
 
 
-@pytest.mark.parametrize("single_file_bytes", [10, 1 << 20])
+@pytest.mark.parametrize("in_parts", [True, False])
 @pytest.mark.parametrize("max_rows", [1000, 10**9], ids=["one task", "many tasks"])
-def test_a_report_is_one_json_document_whatever_its_size(spark, tmp_path, single_file_bytes, max_rows):
+def test_a_report_is_one_json_document_unless_parts_are_asked_for(spark, tmp_path, in_parts, max_rows):
     nested = [[[f'"é\n{n}', n] for n in range(size)] for size in (300, 1, 2)]
     rows = [(level, text, n) for level, pairs in enumerate(nested, start=1) for text, n in pairs]
     shuffled = frame(spark, "size int, text string, n int", rows).repartition(4)
@@ -131,10 +167,10 @@ def test_a_report_is_one_json_document_whatever_its_size(spark, tmp_path, single
     path = tmp_path / "new folder" / "report.json"
     write_report(spark, str(path), {"earlier": True})
     with settings(spark, {"spark.sql.files.maxRecordsPerFile": "50"}):
-        write_report(spark, str(path), report, single_file_bytes)
+        write_report(spark, str(path), report, in_parts)
 
     written = json.loads(path.read_text())
-    if single_file_bytes == 10:
+    if in_parts:
         assert len(written["report_parts"]) > 1
         written = json.loads("".join(Path(part).read_text() for part in written["report_parts"]))
     else:
