@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom.functions.hashing import portable_bucket
-from basketloom.operators.baskets import Baskets, as_array_parts, as_arrays, as_entries, distinct_entries
+from basketloom.operators.baskets import Baskets, as_array_parts, as_whole_arrays, distinct_entries
 from basketloom.operators.layout import user_partition_profile
 from basketloom.operators.mining.chunked import mine_in_chunks
 from basketloom.operators.mining.projection import frequent_itemsets
@@ -35,15 +35,16 @@ def read_reviews_of_user(spark: SparkSession, path: str, user_id: str) -> DataFr
     return rows.where(F.col("partition_id") == portable_bucket(F.lit(user_id), table.latest().note["n_partitions"]))
 
 
+def _as_rows(baskets: Baskets, part_size: int | None) -> DataFrame:
+    return as_array_parts(baskets, part_size) if part_size else as_whole_arrays(baskets)
+
+
 def write_user_baskets(reviews: DataFrame, path: str, larger_than: int = 5, part_size: int | None = None) -> DataFrame:
     """Write each active user's sorted businesses.
 
     A basket is one row, unless ``part_size`` splits it. Set that if one may have tens of millions of items.
     """
-    if part_size:
-        baskets = as_array_parts(Baskets.of(reviews).larger_than(larger_than), part_size)
-    else:
-        baskets = as_arrays(as_entries(reviews)).where(F.col("size") > larger_than)
+    baskets = _as_rows(Baskets.of(reviews).larger_than(larger_than), part_size)
     return publish(baskets.withColumnsRenamed({"basket": "user_id", "items": "business_ids"}), path)
 
 
@@ -54,10 +55,7 @@ def write_business_baskets(lines: DataFrame, path: str, part_size: int | None =
     """
     visits = parse_visit_lines(lines)
     dated = visits.where(F.col("year").rlike(r"\A[0-9]{4}\z")).withColumn("year", F.col("year").try_cast("int"))
-    if part_size:
-        baskets = as_array_parts(Baskets.of(dated, "business", ["year"]), part_size)
-    else:
-        baskets = as_arrays(as_entries(dated, "business", ["year"]), ["year"])
+    baskets = _as_rows(Baskets.of(dated, "business", ["year"]), part_size)
     return publish(baskets.withColumnsRenamed({"basket": "business_id", "items": "user_ids"}), path, ["year"])
 
 

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketloom.functions.hashing import fast_bucket
-from basketloom.plans.materialize import materialize, materialize_measuring
+from basketloom.plans.materialize import materialize, materialize_counting, materialize_measuring
 from basketloom.plans.ranking import top_per_group, with_position
-from basketloom.plans.skew import block_count, group_sizes, lookup
+from basketloom.plans.skew import block_count, group_sizes, lookup, pinned
 
 # The basket column and the item column for each way of forming baskets.
 Side = Literal["user", "business"]
@@ -100,8 +100,8 @@ class Baskets:
 
     @cached_property
     def long(self) -> DataFrame:
-        """The long baskets with their ``size``."""
-        return materialize(self.census.sizes.where(F.col("size") > self.long_basket))
+        """The long baskets with their ``size``, to be joined to entries."""
+        return pinned(*materialize_counting(self.census.sizes.where(F.col("size") > self.long_basket)))
 
     def larger_than(self, size: int) -> Baskets:
         """The baskets with more than ``size`` items."""
@@ -134,12 +134,33 @@ def ranked_items(baskets: Baskets) -> DataFrame:
 def as_arrays(entries: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """One row per basket, with its ``size`` and its sorted distinct ``items``.
 
-    A basket must fit in a row, so this is for export, or for baskets already cut down to a few items.
+    One task builds each basket, so this is for baskets that are known to be short.
     """
     baskets = entries.groupBy(*group, "basket").agg(F.sort_array(F.collect_set("item")).alias("items"))
     return baskets.select(*group, "basket", F.size("items").alias("size"), "items")
 
 
+def as_whole_arrays(baskets: Baskets) -> DataFrame:
+    """As ``as_arrays``, for baskets of any size that fits a row.
+
+    Many tasks each sort one range of a long basket's items. The last only lays those runs end to end.
+    """
+    if not baskets.has_long():
+        return as_arrays(baskets.entries, baskets.group)
+    by_basket = baskets.basket_key
+    short, long = (lookup(baskets.entries, baskets.long, by_basket, how) for how in ("left_anti", "left_semi"))
+    runs = sorted_runs(long, by_basket).groupBy(*by_basket)
+    joined = runs.agg(F.expr("flatten(sort_array(collect_list((run, items))).items) AS items"))
+    return as_arrays(short, baskets.group).unionByName(joined.withColumn("size", F.size("items")))
+
+
+def sorted_runs(entries: DataFrame, by_basket: Sequence[str]) -> DataFrame:
+    """Each basket's ``items`` in sorted arrays that follow one another in the order of their ``run``."""
+    n_ranges = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = entries.repartitionByRange(n_ranges, *by_basket, "item").withColumn("run", F.spark_partition_id())
+    return ranged.groupBy(*by_basket, "run").agg(F.sort_array(F.collect_list("item")).alias("items"))
+
+
 def as_array_parts(baskets: Baskets, part_size: int) -> DataFrame:
     """As ``as_arrays``, but a basket of any size is spread over rows of about ``part_size`` items, by ``part``."""
     parted = baskets.sized_entries().withColumn("part", fast_bucket(block_count("size", part_size), "item"))

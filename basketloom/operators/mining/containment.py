@@ -15,17 +15,17 @@ from pyspark.sql import functions as F
 
 from basketloom.operators.baskets import Baskets
 from basketloom.operators.mining.ordering import with_code
-from basketloom.plans.materialize import materialize, materialize_counting
-from basketloom.plans.skew import group_sizes, lookup
+from basketloom.plans.materialize import materialize, materialize_counting, materialize_measuring
+from basketloom.plans.skew import group_sizes, lookup, pinned
 
 # The columns for the leading items of a set. A shorter set repeats its last item.
 _STEPS = ("first", "second", "third")
 
 
 def _encode(members: DataFrame, items: DataFrame, baskets: Baskets) -> DataFrame:
-    """A written table of the distinct itemsets all of whose items occur, with their ``codes`` and steps."""
+    """The distinct itemsets all of whose items occur, with their ``codes`` and steps."""
     steps = [f"element_at(codes, least({n}, size(codes))) AS {step}" for n, step in enumerate(_STEPS, start=1)]
-    return materialize(
+    return (
         lookup(members, items, baskets.item_key)
         .groupBy(*baskets.group, "itemset")
         .agg(F.expr("sort_array(collect_set(code)) AS codes"))
@@ -47,7 +47,7 @@ def _short_tails(entries: DataFrame, baskets: Baskets) -> DataFrame:
 
 def _long_tails(entries: DataFrame, sets: DataFrame) -> DataFrame:
     """As ``_short_tails``, with only the items that some set wants together with ``first``."""
-    partners = sets.selectExpr("first", "explode(codes) AS code").distinct()
+    partners = materialize(sets.selectExpr("first", "explode(codes) AS code").distinct())
     wanted = lookup(partners, entries.selectExpr("basket", "code AS first"), ["first"])
     return (
         lookup(wanted, entries, ["basket", "code"])
@@ -64,9 +64,12 @@ def containing_baskets(itemsets: DataFrame, baskets: Baskets, since: str | None
     The result then has that column too, telling when the itemset became complete.
     """
     members = itemsets.selectExpr(*baskets.group, "itemset", "explode(itemset) AS item")
-    wanted = members.select(*baskets.item_key).distinct()
+    # Both sides are shuffled by item already, so merging them costs no more.
+    wanted = members.select(*baskets.item_key).distinct().hint("merge")
     items, n_items = materialize_counting(with_code(baskets.supports().join(wanted, baskets.item_key)))
-    sets = _encode(members, items, baskets)
+    items = pinned(items, n_items)
+    sets, measured = materialize_measuring(_encode(members, items, baskets), n_codes=F.sum(F.size("codes")))
+    n_codes = measured["n_codes"] or 0
 
     entries = lookup(baskets.entries, items, baskets.item_key)
     entries = entries.selectExpr(*baskets.basket_key, "code", f"{since or 0} AS since")
@@ -77,9 +80,9 @@ def containing_baskets(itemsets: DataFrame, baskets: Baskets, since: str | None
         tails = _short_tails(entries, baskets)
 
     for depth in range(1, len(_STEPS)):
-        onward = sets.select(*_STEPS[: depth + 1]).distinct()
+        onward = pinned(sets.select(*_STEPS[: depth + 1]).distinct(), n_codes)
         tails = lookup(tails, onward, _STEPS[:depth]).where(f"array_contains(tail, {_STEPS[depth]})")
-    matches = lookup(tails, sets, _STEPS).where("forall(codes, code -> array_contains(tail, code))")
+    matches = lookup(tails, pinned(sets, n_codes), _STEPS).where("forall(codes, code -> array_contains(tail, code))")
     completed = "array_max(transform(codes, code -> element_at(times, int(array_position(tail, code)))))"
     return matches.selectExpr(*baskets.group, "itemset", "basket", *([f"{completed} AS {since}"] if since else []))
 

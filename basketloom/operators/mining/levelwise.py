@@ -19,6 +19,7 @@ from basketloom.operators.baskets import Baskets
 from basketloom.operators.mining.ordering import order_baskets
 from basketloom.operators.mining.pair_buckets import DEFAULT_BUCKETS, in_buckets
 from basketloom.operators.mining.support import Support, as_threshold
+from basketloom.plans.materialize import passes
 from basketloom.plans.skew import group_sizes
 
 
@@ -46,18 +47,20 @@ def frequent_paths(
     entries = baskets.entries.selectExpr("*", "slice(array(item), 1, 0) AS prefix")
     followers = Baskets(entries, by_prefix, baskets.long_basket)
     levels = []
-    while True:
-        ordered = order_baskets(followers, threshold, value)
-        levels.append(ordered.items.selectExpr(*baskets.group, "concat(prefix, array(item)) AS path", "support"))
-        if not ordered.n_pairs:
-            return reduce(DataFrame.unionByName, levels)
-        pairs = ordered.pairs().where("first.rank < second.rank")
-        if screen_pairs and len(levels) == 1:
-            pairs = screen_pairs(pairs)
-        entries = pairs.selectExpr(
-            *baskets.basket_key, "concat(prefix, array(first.item)) AS prefix", "second.item", *carried
-        )
-        followers = Baskets(entries, by_prefix, None if ordered.long_pairs is None else baskets.long_basket)
+    with passes() as keep_only:
+        while True:
+            ordered = order_baskets(followers, threshold, value)
+            levels.append(ordered.items.selectExpr(*baskets.group, "concat(prefix, array(item)) AS path", "support"))
+            keep_only(*levels, ordered.pairs())
+            if not ordered.n_pairs:
+                return reduce(DataFrame.unionByName, levels)
+            pairs = ordered.pairs().where("first.rank < second.rank")
+            if screen_pairs and len(levels) == 1:
+                pairs = screen_pairs(pairs)
+            entries = pairs.selectExpr(
+                *baskets.basket_key, "concat(prefix, array(first.item)) AS prefix", "second.item", *carried
+            )
+            followers = Baskets(entries, by_prefix, None if ordered.long_pairs is None else baskets.long_basket)
 
 
 def _as_itemsets(paths: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """The first step of every miner: drop rare items, sort the others, and tame giant baskets.
 
 Short baskets are gathered into arrays, whose pairs cost a bounded amount per entry. Long baskets
-are only *probed* for pairs that could be frequent. None is missed: if a pair occurs in ``t``
-baskets, then either one of them is short, or the shortest of them is, for both items, not among
+are paired up once, in tiles. Where a few giants dwarf the rest, so that it is measured to be cheaper,
+those are only *probed* for pairs that could be frequent. None is missed: if a pair occurs in ``t``
+baskets, then either one of them is no giant, or the shortest of them is, for both items, not among
 the ``t - 1`` longest baskets that hold the item.
 
 Pairs far outnumber entries, so items travel as numeric codes rather than as their ids.
@@ -21,7 +22,10 @@ from basketloom.operators.baskets import Baskets
 from basketloom.operators.mining.support import Support, as_threshold
 from basketloom.plans.materialize import materialize, materialize_counting, materialize_measuring
 from basketloom.plans.ranking import top_per_group
-from basketloom.plans.skew import array_pairs, lookup, tiled_join, tiled_pairs, with_group_size
+from basketloom.plans.skew import array_pairs, lookup, pinned, tiled_join, tiled_pairs, with_group_size
+
+# So many of a group's longest baskets are weighed for probing. Any others are paired up.
+_CONTENDERS = 200
 
 
 @dataclass(frozen=True)
@@ -69,43 +73,107 @@ def order_baskets(
     """
     threshold, by_basket = as_threshold(min_support, baskets), baskets.basket_key
     if not baskets.has_long():
-        items = materialize(with_code(baskets.supports().where(F.col("support") >= threshold)))
-        return _all_short(baskets, items, value)
+        items, n_items = materialize_counting(with_code(baskets.supports().where(F.col("support") >= threshold)))
+        return _all_short(baskets, items, n_items, value)
 
     # Only the entries of long baskets get a size here.
     entries = lookup(baskets.entries, baskets.long, by_basket, "left")
     counted = entries.groupBy(*baskets.item_key).agg(F.count("*").alias("support"), F.count("size").alias("n_long"))
     items, measured = materialize_measuring(
         with_code(counted.where(F.col("support") >= threshold)),
+        n_items=F.count("*"),
         n_in_long=F.count_if(F.col("n_long") > 0),
-        n_frequent_in_long=F.count_if(F.col("n_long") >= threshold),
-        max_long=F.max("n_long"),
     )
     if not baskets.has_long(among=measured["n_in_long"]):
-        return _all_short(baskets, items.drop("n_long"), value)
+        return _all_short(baskets, items.drop("n_long"), measured["n_items"], value)
 
-    frequent = lookup(entries, items, baskets.item_key)
+    frequent = lookup(entries, pinned(items, measured["n_items"]), baskets.item_key)
     also_in_long = F.expr("sort_array(collect_list(IF(n_long > 0, code, NULL))) AS also_in_long")
     short, n_pairs = _gather(frequent.where("size IS NULL"), by_basket, value, also_in_long)
-    long = materialize(frequent.where("size IS NOT NULL").selectExpr("*", f"{value} AS value"))
+    long = frequent.where("size IS NOT NULL").selectExpr(*by_basket, "item", "support", "code", f"{value} AS value")
+    long_pairs, n_long_pairs = _pairs_in_long(materialize(long), short.drop("items"), baskets, threshold, for_top)
+    return OrderedBaskets(items.drop("n_long"), short.drop("also_in_long"), long_pairs, n_pairs + n_long_pairs)
+
+
+def _all_short(baskets: Baskets, items: DataFrame, n_items: int, value: str) -> OrderedBaskets:
+    frequent = lookup(baskets.entries, pinned(items, n_items), baskets.item_key)
+    short, n_pairs = _gather(frequent, baskets.basket_key, value)
+    return OrderedBaskets(items, short, None, n_pairs)
 
-    sightings = array_pairs(short.drop("items"), "also_in_long").selectExpr("*", "true AS is_short")
-    if measured["n_frequent_in_long"]:
-        in_long = _sightings_in_long(long, threshold, by_basket, for_top)
-        sightings = sightings.unionByName(in_long.selectExpr("*", "false AS is_short"))
+
+def _pairs_in_long(
+    long: DataFrame, short: DataFrame, baskets: Baskets, threshold: Column, for_top: int | None
+) -> tuple[DataFrame, int]:
+    """All pairs of the ordinary long baskets and the possibly frequent ones of the giants, and their number."""
+    by_basket = baskets.basket_key
+    judged, measured = materialize_measuring(
+        _find_giants(long, short, baskets, threshold, for_top),
+        n_giants=F.count_if("is_giant"),
+        n_pairs=F.expr("zeroifnull(sum(IF(is_giant, 0, size * (size - 1) DIV 2)))"),
+    )
+    long = lookup(long, judged, by_basket)
+    ordinary = long.where("NOT is_giant")
+    paired = tiled_pairs(ordinary, by_basket, "value", "size")
+    if not measured["n_giants"]:
+        return paired, measured["n_pairs"]
+
+    giants, most = materialize_measuring(with_group_size(long.where("is_giant"), ["code"], "n_long"), n=F.max("n_long"))
+    in_others = tiled_pairs(lookup(ordinary, giants.select("code"), ["code"], "left_semi"), by_basket, "code", "size")
+    sightings = array_pairs(short, "also_in_long").unionByName(in_others).selectExpr("*", "true AS counted")
+    sightings = sightings.unionByName(
+        _sightings_in_giants(giants, threshold, by_basket, for_top).selectExpr("*", "false AS counted")
+    )
     candidates = (
         sightings.groupBy(threshold.alias("needed"), "first", "second")
-        .agg(F.count_if("is_short").alias("n_short"))
-        .selectExpr("first", "second", "needed - n_short AS missing")
-        .where(F.col("missing") <= measured["max_long"])
+        .agg(F.count_if("counted").alias("n_counted"))
+        .selectExpr("first", "second", "needed - n_counted AS missing")
+        .where(F.col("missing") <= most["n"])
     )
-    long_pairs, n_long_pairs = materialize_counting(_probe(candidates, long, by_basket))
-    return OrderedBaskets(items.drop("n_long"), short.drop("also_in_long"), long_pairs, n_pairs + n_long_pairs)
+    probed, n_probed = materialize_counting(_probe(materialize(candidates), giants, by_basket))
+    return paired.unionByName(probed), measured["n_pairs"] + n_probed
 
 
-def _all_short(baskets: Baskets, items: DataFrame, value: str) -> OrderedBaskets:
-    short, n_pairs = _gather(lookup(baskets.entries, items, baskets.item_key), baskets.basket_key, value)
-    return OrderedBaskets(items, short, None, n_pairs)
+def _with_place(giants: DataFrame) -> DataFrame:
+    """Number each item's baskets from the longest. There are at most ``_CONTENDERS`` of them here."""
+    return giants.withColumn("place", F.row_number().over(Window.partitionBy("code").orderBy(F.desc("size"), "basket")))
+
+
+def _find_giants(
+    long: DataFrame, short: DataFrame, baskets: Baskets, threshold: Column, for_top: int | None
+) -> DataFrame:
+    """Each long basket with its ``size`` in frequent items, and whether it ``is_giant``.
+
+    The giants are as many of a group's longest baskets as make the fewest rows, often none. With
+    them set aside, each pair that is still formed may be probed for in every giant of one of its items.
+    """
+
+    def n_pairs(size: str) -> Column:
+        return F.expr(f"{size} * ({size} - 1D) / 2")
+
+    group, by_basket = list(baskets.group), baskets.basket_key
+    # The constant key lets ungrouped baskets take the same steps.
+    by_group, anywhere = [*group, "anywhere"], F.pmod(F.hash("basket"), F.lit(1)).alias("anywhere")
+    sizes = materialize(long.groupBy(*by_basket, anywhere).agg(F.count("*").alias("size")))
+    all_sizes = sizes.unionByName(short.select(*by_basket, anywhere, F.size("also_in_long").alias("size")))
+    totals = all_sizes.groupBy(by_group).agg(F.sum(n_pairs("size")).alias("all_pairs"))
+
+    contenders = top_per_group(sizes, by_group, [F.desc("size"), "basket"], _CONTENDERS)
+    is_seed = (F.col("place") >= threshold) & F.lit(for_top is None)
+    overlaps = (
+        _with_place(lookup(long, contenders, by_basket))
+        .groupBy(*by_group, "basket", "size", "position")
+        .agg(F.count_if(is_seed).alias("n_seeds"), F.expr("sum(2 * place - 1) AS n_probes"))
+    )
+    whole, so_far = Window.partitionBy(by_group), Window.partitionBy(by_group).orderBy("position")
+    still_formed = F.col("all_pairs") - F.sum(n_pairs("size") - n_pairs("n_seeds")).over(so_far)
+    giants = (
+        overlaps.join(totals, by_group)
+        .withColumn("cost", still_formed * (2 + F.sum("n_probes").over(so_far) / F.sum("size").over(so_far)))
+        .withColumn("best", F.min(F.struct("cost", "position")).over(whole))
+        .where("best.cost < all_pairs AND position <= best.position")
+        .selectExpr(*by_basket, "true AS is_giant")
+    )
+    return sizes.drop("anywhere").join(giants, by_basket, "left").fillna(False, ["is_giant"])
 
 
 def _gather(entries: DataFrame, by_basket: Sequence[str], value: str, *more: Column) -> tuple[DataFrame, int]:
@@ -117,13 +185,12 @@ def _gather(entries: DataFrame, by_basket: Sequence[str], value: str, *more: Col
     return short, measured["n_pairs"] or 0
 
 
-def _sightings_in_long(long: DataFrame, threshold: Column, by_basket: Sequence[str], for_top: int | None) -> DataFrame:
-    """The pairs that long baskets alone could make frequent."""
-    # This window has one row per long basket at most, which is a small fraction of the entries.
-    place = F.row_number().over(Window.partitionBy("code").orderBy(F.desc("size"), "basket"))
-    eligible = long.where(F.col("n_long") >= threshold)
-    seeds = eligible.withColumn("place", place).where(F.col("place") >= threshold)
-    seeds = materialize(seeds.select(*by_basket, "code"))
+def _sightings_in_giants(
+    giants: DataFrame, threshold: Column, by_basket: Sequence[str], for_top: int | None
+) -> DataFrame:
+    """The pairs that the giants alone could make frequent."""
+    eligible = giants.where(F.col("n_long") >= threshold)
+    seeds = materialize(_with_place(eligible).where(F.col("place") >= threshold).select(*by_basket, "code"))
     if for_top is None:
         return tiled_pairs(with_group_size(seeds, by_basket, "n_seeds"), by_basket, "code", "n_seeds")
 
@@ -136,10 +203,10 @@ def _sightings_in_long(long: DataFrame, threshold: Column, by_basket: Sequence[s
     return pairs.selectExpr(*by_basket, "least(code, leader) AS first", "greatest(code, leader) AS second")
 
 
-def _probe(candidates: DataFrame, long: DataFrame, by_basket: Sequence[str]) -> DataFrame:
-    """Find each pair in the long baskets of its rarer item, if those can supply the ``missing`` support."""
-    firsts = long.selectExpr(*by_basket, "code AS first", "n_long", "value AS a")
-    seconds = long.selectExpr("basket", "code AS second", "value AS b")
+def _probe(candidates: DataFrame, giants: DataFrame, by_basket: Sequence[str]) -> DataFrame:
+    """Find each pair in the giants of its rarer item, if those can supply the ``missing`` support."""
+    firsts = giants.selectExpr(*by_basket, "code AS first", "n_long", "value AS a")
+    seconds = giants.selectExpr("basket", "code AS second", "value AS b")
     hold_first = lookup(candidates, firsts, ["first"]).where("missing <= n_long")
     hold_both = lookup(hold_first, seconds, ["basket", "second"])
     return hold_both.selectExpr(*by_basket, "least(a, b) AS first", "greatest(a, b) AS second")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.functions.evaluation import once
@@ -27,9 +27,20 @@ def _all_pairs(sized_entries: DataFrame) -> DataFrame:
     return pairs.selectExpr("first", "second", "concat_ws(',', first, second) AS text")
 
 
-def _pairs_of_frequent_items(baskets: Baskets, min_support: int) -> DataFrame:
+def _tallied_pairs(baskets: Baskets, min_support: int, slot: Column) -> DataFrame:
+    """Form all pairs once, and count their occurrences ``n`` by a ``slot`` that is computed from their ``text``.
+
+    A pair of two frequent items is counted on its own, under its ``first`` and ``second``. For all
+    other pairs those are null, so that a slot's are summed before they are shuffled.
+    """
     items = materialize(baskets.supports().where(F.col("support") >= min_support))
-    return _all_pairs(lookup(baskets.sized_entries(), items, ["item"], "left_semi"))
+    entries = lookup(baskets.sized_entries(), items, ["item"], "left")
+    flagged = entries.selectExpr("basket", "size", "(item, support IS NOT NULL AS frequent) AS entry")
+    pairs = tiled_pairs(flagged, ["basket"], "entry", "size").selectExpr(
+        "concat_ws(',', first.item, second.item) AS text",
+        *[f"IF(first.frequent AND second.frequent, {name}.item, NULL) AS {name}" for name in ("first", "second")],
+    )
+    return group_sizes(pairs.withColumn("slot", slot), ["slot", "first", "second"], "n")
 
 
 def _with_bucket(pairs: DataFrame, n_buckets: int) -> DataFrame:
@@ -56,38 +67,40 @@ def in_buckets(rows: DataFrame, buckets: DataFrame, group: Sequence[str] = ()) -
 
 def surviving_pairs(baskets: Baskets, min_support: int, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """The pairs of frequent items that fall in a frequent bucket, with their exact ``support``."""
-    buckets = materialize(bucket_counts(baskets, n_buckets).where(F.col("pair_count") >= min_support))
-    pairs = _with_bucket(_pairs_of_frequent_items(baskets, min_support), n_buckets)
-    survivors = group_sizes(in_buckets(pairs, buckets), ["first", "second", "bucket"], "support")
-    return lookup(survivors, buckets, ["bucket"]).selectExpr(
-        "first AS item_a", "second AS item_b", "bucket", "pair_count AS bucket_count", "support"
+    tallies = materialize(_tallied_pairs(baskets, min_support, portable_bucket("text", n_buckets).cast("long")))
+    buckets = tallies.groupBy("slot").agg(F.sum("n").alias("bucket_count")).where(F.col("bucket_count") >= min_support)
+    return lookup(tallies.where("first IS NOT NULL"), buckets, ["slot"]).selectExpr(
+        "first AS item_a", "second AS item_b", "slot AS bucket", "bucket_count", "n AS support"
+    )
+
+
+def _folded(slots: DataFrame, table_sizes: Column) -> DataFrame:
+    """Sum the slots' counts into the buckets of a table of each size."""
+    return (
+        slots.withColumn("size", F.explode(table_sizes.cast("array<bigint>")))
+        .groupBy(F.col("size").alias("n_buckets"), F.expr("slot % size AS slot"))
+        .agg(*[F.sum(name).alias(name) for name in ("n", "n_eligible", "n_rare")])
     )
 
 
 def bucket_sizing(baskets: Baskets, min_support: int, table_sizes: Sequence[int]) -> DataFrame:
     """For each number of buckets, how many pairs of frequent items survive, and how many wrongly.
 
-    The pairs are hashed once for all table sizes, and only those of frequent items are shuffled.
+    The pairs are formed and hashed once. A table whose size divides another's is folded from that one.
     """
-    hashed = portable_hash("text").alias("hash")
-    occurrences = _all_pairs(baskets.sized_entries()).select(hashed, F.lit(1).alias("n"))
-    eligible = group_sizes(_pairs_of_frequent_items(baskets, min_support), ["first", "text"], "support")
-    # A pair that counts for nothing gives every table size a row even when there are no baskets.
-    nothing = baskets.entries.sparkSession.range(1, numPartitions=1).selectExpr("0L AS hash", "0 AS n")
-    buckets = (
-        occurrences.union(nothing)
-        .unionByName(eligible.select(hashed, "support"), allowMissingColumns=True)
-        .withColumn("n_buckets", F.explode(F.lit(list(table_sizes)).cast("array<bigint>")))
-        .groupBy("n_buckets", F.expr("hash % n_buckets"))
-        .agg(
-            (F.sum("n") >= min_support).alias("frequent"),
-            F.count("support").alias("n_eligible"),
-            F.count_if(F.col("support") < min_support).alias("n_rare"),
-        )
+    hashes = _tallied_pairs(baskets, min_support, portable_hash("text")).selectExpr(
+        "slot", "n", "int(first IS NOT NULL) AS n_eligible", f"int(first IS NOT NULL AND n < {min_support}) AS n_rare"
     )
+    # A pair that counts for nothing gives every table size a row even when there are no baskets.
+    nothing = baskets.entries.sparkSession.range(1, numPartitions=1).selectExpr("0L", "0L", "0", "0")
+    source_of = {size: max(other for other in table_sizes if other % size == 0) for size in table_sizes}
+    largest = _folded(hashes.union(nothing), F.lit(sorted(set(source_of.values()))))
+    folded_from_it = [F.when(F.col("n_buckets") == source, size) for size, source in source_of.items()]
+    buckets = _folded(largest, F.array_compact(F.array(folded_from_it)))
+    frequent = F.col("n") >= min_support
     return buckets.groupBy("n_buckets").agg(
-        F.count_if("frequent").alias("n_frequent_buckets"),
+        F.count_if(frequent).alias("n_frequent_buckets"),
         F.sum("n_eligible").alias("n_pairs"),
-        F.expr("sum(IF(frequent, n_eligible, 0))").alias("n_survivors"),
-        F.expr("sum(IF(frequent, n_rare, 0))").alias("n_false"),
+        F.sum(F.when(frequent, F.col("n_eligible")).otherwise(0)).alias("n_survivors"),
+        F.sum(F.when(frequent, F.col("n_rare")).otherwise(0)).alias("n_false"),
     )

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from basketloom.operators.baskets import Baskets
 from basketloom.operators.mining.ordering import OrderedBaskets, order_baskets
 from basketloom.operators.mining.support import Support, as_threshold
-from basketloom.plans.materialize import materialize, materialize_counting
+from basketloom.plans.materialize import materialize, materialize_counting, release
 from basketloom.plans.skew import fan_out, lookup
 from basketloom.plans.tasks import map_batches
 
@@ -107,6 +107,7 @@ def _cut_until_they_fit(tails: DataFrame, work: int, task_budget: int) -> Iterat
             .agg(F.expr("sort_array(collect_list(item)) AS tail"))
         )
         tails = project(materialize(narrowed.where("size(tail) > 1")), "needed", "copies").where("tail_size > 0")
+        release(merged)
 
 
 def _decode(itemsets: DataFrame, items: DataFrame, group: Sequence[str]) -> DataFrame:

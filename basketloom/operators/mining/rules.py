@@ -11,7 +11,7 @@ from basketloom.operators.baskets import Baskets
 from basketloom.operators.mining.candidates import leave_one_out
 from basketloom.operators.mining.containment import containing_baskets
 from basketloom.plans.ranking import top_per_group
-from basketloom.plans.skew import lookup
+from basketloom.plans.skew import lookup, pinned
 
 
 def closed_itemsets(frequent: DataFrame) -> DataFrame:
@@ -31,8 +31,9 @@ def closed_itemsets(frequent: DataFrame) -> DataFrame:
 
 def _all_rules(frequent: DataFrame, n_baskets: int) -> DataFrame:
     """Every split of a frequent set into a ``subset`` and one ``item``, with the supports of both and the ``lift``."""
-    subsets = frequent.selectExpr("itemset AS subset", "support AS subset_support")
-    items = frequent.where("size(itemset) = 1").selectExpr("itemset[0] AS item", "support AS item_support")
+    known = pinned(frequent, frequent.count())
+    subsets = known.selectExpr("itemset AS subset", "support AS subset_support")
+    items = known.where("size(itemset) = 1").selectExpr("itemset[0] AS item", "support AS item_support")
     splits = lookup(lookup(leave_one_out(frequent.where("size(itemset) > 1")), subsets, ["subset"]), items, ["item"])
     return splits.withColumn("lift", F.expr(f"support / subset_support * {n_baskets} / item_support"))
 

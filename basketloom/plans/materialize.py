@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -66,6 +66,26 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+@contextmanager
+def passes() -> Iterator[Callable[..., None]]:
+    """For a loop. The yielded ``keep_only(*rows)`` removes what the block has materialized and those rows do not read."""
+    made: list[TemporaryFolder] = []
+
+    def keep_only(*rows: DataFrame) -> None:
+        needed = {path.split("/")[-2] for table in rows for path in table.inputFiles()}
+        for folder in [folder for folder in made if folder.path.rpartition("/")[2] not in needed]:
+            made.remove(folder)
+            folder.remove()
+
+    outer, token = _scope.get(), _scope.set(made)
+    try:
+        yield keep_only
+    finally:
+        _scope.reset(token)
+        if outer is not None:
+            outer += made
+
+
 @contextmanager
 def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop a write's shuffle files when it ends, instead of at some later garbage collection."""

@@ -5,12 +5,14 @@ from __future__ import annotations
 import random
 from collections import Counter
 from contextlib import contextmanager
-from itertools import combinations
+from itertools import combinations, takewhile
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -89,6 +91,30 @@ def final_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def written_plans():
+    """Collect the physical plan, as first chosen, of every Parquet table that is written in the block."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", record):
+        yield plans
+
+
+def broadcasts_exploded_rows(plan):
+    """Whether an ``explode`` lies below a broadcast in the text of a plan."""
+    nodes = [(len(line) - len(line.lstrip(" :+-")), line) for line in plan.splitlines()]
+    return any(
+        "Generate" in below
+        for at, (depth, line) in enumerate(nodes)
+        if "BroadcastExchange" in line
+        for _, below in takewhile(lambda node: node[0] > depth, nodes[at + 1 :])
+    )
+
+
 def random_sets(seed, n_sets=40, n_items=14, max_size=9):
     """Sets of skewed items, among them ids that are empty, not ASCII, or sort differently as numbers."""
     rng = random.Random(seed)
