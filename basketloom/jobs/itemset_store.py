@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom.operators.baskets import Baskets, distinct_entries
-from basketloom.operators.mining.containment import with_support
-from basketloom.operators.mining.incremental import affected_baskets
+from basketloom.operators.mining.incremental import raised_itemsets
 from basketloom.operators.mining.projection import frequent_itemsets
 from basketloom.plans.materialize import materialize, materialize_counting
 from basketloom.sources.feeds import accepted, parse_review_feed
@@ -59,16 +58,9 @@ class ItemsetStore:
 
     def _catch_up(self) -> None:
         entries, version = self.baskets.read(), self.baskets.version()
-        is_new = F.col("version") > self.itemsets.version()
-        affected = affected_baskets(entries, materialize(entries.where(is_new)))
-        recounted = frequent_itemsets(affected, self.min_support)
+        marked = entries.select("basket", "item", (F.col("version") > self.itemsets.version()).alias("is_new"))
         stored = self.itemsets.read().selectExpr("itemset", "support AS old_support")
-        raised = materialize(recounted.join(stored, "itemset", "left").where("support > coalesce(old_support, 0)"))
-        newly_frequent = with_support(
-            raised.where("old_support IS NULL").selectExpr("itemset", "support AS new_support"),
-            Baskets(affected.entries.where(~is_new)),
-        ).selectExpr("itemset", "support AS old_support", "new_support AS support")
-        changes = newly_frequent.unionByName(raised.where("old_support IS NOT NULL"))
+        changes = raised_itemsets(marked, stored, self.min_support)
         self.itemsets.upsert(changes.selectExpr("*", f"{version}L AS version"), ["itemset"], version)
 
 

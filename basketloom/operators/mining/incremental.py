@@ -1,12 +1,22 @@
-"""Narrowing a recount to what newly added entries can have changed."""
+"""Keeping supports current as baskets grow. A set gains only where a grown basket holds it with a new entry."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from basketloom.operators.baskets import LONG_BASKET, Baskets
+from basketloom.operators.mining.containment import with_support
+from basketloom.operators.mining.projection import frequent_itemsets
+from basketloom.plans.materialize import materialize, materialize_counting, passes
+from basketloom.plans.skew import group_sizes, lookup, restrict, tiled_join
 
-from basketloom.operators.baskets import Baskets
-from basketloom.plans.materialize import materialize
-from basketloom.plans.skew import lookup, restrict
+# Once the grown baskets hold this share of all entries, mining afresh is cheaper than following them.
+RECOUNT_SHARE = 1 / 3
+
+PAIR = ["item_a", "item_b"]
 
 
 def grown_entries(entries: DataFrame, added: DataFrame) -> DataFrame:
@@ -14,9 +24,85 @@ def grown_entries(entries: DataFrame, added: DataFrame) -> DataFrame:
     return lookup(entries, added.select("basket").distinct(), ["basket"], "left_semi")
 
 
-def affected_baskets(entries: DataFrame, added: DataFrame) -> Baskets:
-    """All baskets, reduced to the items of those that grew. ``entries`` includes ``added``.
+def pair_gains(grown: DataFrame) -> DataFrame:
+    """The ``support`` that each pair gains, from ``basket, item, is_new`` rows: new items with old ones and each other."""
+    fresh = grown.where("is_new").selectExpr("basket", "item AS new_item")
+    pairs = tiled_join(fresh, grown, ["basket"]).where("NOT is_new OR new_item < item")
+    ordered = pairs.selectExpr("least(item, new_item) AS item_a", "greatest(item, new_item) AS item_b")
+    return group_sizes(ordered, PAIR, "support")
+
 
-    An itemset whose support has risen lies within a basket that grew, so it keeps its exact support.
+def with_uncounted(pairs: DataFrame, entries: DataFrame) -> DataFrame:
+    """Raise each pair's ``support`` by the baskets that hold both items, one of them in an ``uncounted`` entry."""
+    firsts = entries.selectExpr("basket", "item AS item_a", "uncounted AS uncounted_a")
+    seconds = entries.selectExpr("basket", "item AS item_b", "uncounted")
+    holding = lookup(lookup(pairs, firsts, ["item_a"]), seconds, ["basket", "item_b"]).where("uncounted_a OR uncounted")
+    both = pairs.unionByName(holding.selectExpr(*PAIR, "1L AS support"))
+    return both.groupBy(PAIR).agg(F.sum("support").alias("support"))
+
+
+def raised_itemsets(entries: DataFrame, stored: DataFrame, min_support: int) -> DataFrame:
+    """``itemset, old_support, support`` of every frequent set that the new entries have raised.
+
+    ``entries`` has all ``basket, item, is_new`` rows, and ``stored`` each ``itemset`` that was frequent
+    before with its ``old_support``. If much has grown, or a giant basket has grown by much, the
+    affected items are mined afresh; the result is the same either way.
     """
-    return Baskets(materialize(restrict(entries, grown_entries(entries, added).select("item"))))
+    grown, n_grown = materialize_counting(restrict(entries, entries.where("is_new").select("basket")))
+    work = grown.groupBy("basket").agg(F.expr("count_if(is_new) * double(count(*)) AS n_pairs"))
+    n_pairs, n_entries = work.agg(F.sum("n_pairs")).first()[0] or 0, entries.count()
+    affected = restrict(entries, grown.select("item"))
+    if n_grown > RECOUNT_SHARE * n_entries or n_pairs > LONG_BASKET * n_grown:
+        return _recount(materialize(affected), stored, min_support)
+    return _follow_growth(grown, affected, stored, min_support)
+
+
+def _recount(affected: DataFrame, stored: DataFrame, min_support: int) -> DataFrame:
+    recounted = frequent_itemsets(Baskets(affected), min_support)
+    raised = materialize(recounted.join(stored, "itemset", "left").where("support > coalesce(old_support, 0)"))
+    newly_frequent = with_support(
+        raised.where("old_support IS NULL").selectExpr("itemset", "support AS new_support"),
+        Baskets(affected.where("NOT is_new")),
+    ).selectExpr("itemset", "support AS old_support", "new_support AS support")
+    return newly_frequent.unionByName(raised.where("old_support IS NOT NULL"))
+
+
+def _follow_growth(grown: DataFrame, affected: DataFrame, stored: DataFrame, min_support: int) -> DataFrame:
+    """Size by size, count gains within the grown baskets (Cheung et al., "FUP", 1996).
+
+    A basket's new items sort first, and a set is built up in that order from a new item. So each set
+    that gains is formed once per basket, and only from two smaller ones that are frequent by now.
+    """
+    counted = affected.groupBy("item").agg(F.expr("count_if(NOT is_new) AS old_support"), F.count("*").alias("support"))
+    items = materialize(counted.where(F.col("support") >= min_support))
+    levels = [items.where("support > old_support").selectExpr("array(item) AS itemset", "old_support", "support")]
+    steps = lookup(grown, items, ["item"]).selectExpr("basket", "(NOT is_new AS is_old, old_support, item) AS step")
+    steps = steps.selectExpr("*", "slice(array(step), 1, 0) AS path")
+    with passes() as keep_only:
+        while True:
+            leading = steps.where("size(path) > 0 OR NOT step.is_old").withColumnRenamed("step", "leader")
+            pairs = tiled_join(leading, steps, ["basket", "path"]).where("leader < step")
+            occurrences = materialize(
+                pairs.selectExpr("basket", "array_append(path, leader) AS path", "step").withColumn(
+                    "itemset", F.expr("sort_array(array_append(path.item, step.item))")
+                )
+            )
+            raised = _add_gains(occurrences, affected.where("NOT is_new"), stored)
+            frequent, n_frequent = materialize_counting(raised.where(F.col("support") >= min_support))
+            levels.append(frequent)
+            keep_only(*levels, occurrences)
+            if n_frequent < 2:
+                return reduce(DataFrame.unionByName, levels)
+            steps = lookup(occurrences, frequent, ["itemset"], "left_semi").drop("itemset")
+
+
+def _add_gains(occurrences: DataFrame, history: DataFrame, stored: DataFrame) -> DataFrame:
+    """Only a set that is not stored is looked for in the history, and only in the baskets of its rarest item."""
+    rarest = "array_min(transform(array_append(path, step), taken -> (taken.old_support AS n, taken.item AS item)))"
+    gains = occurrences.groupBy("itemset").agg(F.count("*").alias("gain"), F.expr(f"min({rarest}.item) AS rarest"))
+    gains = materialize(gains.join(stored, "itemset", "left"))
+    unknown = gains.where("old_support IS NULL").drop("old_support")
+    holders = restrict(history, unknown.selectExpr("rarest AS item")).select("basket")
+    found = with_support(unknown, Baskets(materialize(restrict(history, holders))))
+    known = gains.where("old_support IS NOT NULL").unionByName(found.withColumnRenamed("support", "old_support"))
+    return known.selectExpr("itemset", "old_support", "old_support + gain AS support")

@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 
 from basketloom.operators.baskets import Baskets, as_entries
 from basketloom.operators.mining.containment import containing_baskets
-from basketloom.operators.mining.incremental import affected_baskets, grown_entries
-from basketloom.operators.mining.pairs import frequent_pairs
+from basketloom.operators.mining.incremental import PAIR, grown_entries, pair_gains, with_uncounted
 from basketloom.operators.watch_sets import as_itemsets
-from basketloom.plans.materialize import materialize
+from basketloom.plans.materialize import materialize, materialize_counting
 from basketloom.plans.skew import group_sizes, lookup
 from basketloom.sources.versioned import VersionedTable
 from basketloom.streaming.dedup import first_sightings
 from basketloom.streaming.runner import StreamJob
 
+# The most baskets that the pair tracker probes instead of pairing up their items.
+_MAX_GIANTS = 200
+
 
 def _on_growth(
     reviews: DataFrame, output_dir: str, result: VersionedTable, recount: Callable[[DataFrame, DataFrame, int], None]
@@ -32,21 +34,45 @@ def _on_growth(
     return StreamJob(first_sightings(as_entries(reviews)), "append", grow, output_dir, result)
 
 
-def pair_tracker(reviews: DataFrame, output_dir: str, min_support: int = 10) -> StreamJob:
+def pair_tracker(reviews: DataFrame, output_dir: str, min_support: int = 10, giant_size: int = 10_000) -> StreamJob:
     """The frequent pairs of businesses.
 
-    Only baskets and frequent pairs are stored. The far more numerous rare pairs are not: a batch
-    recounts the part of the baskets that it can have affected.
+    A batch pairs its new entries with the others of their baskets, and adds that to stored counts.
+    The first baskets to outgrow ``giant_size``, fewer than could make a pair frequent on their own,
+    are paired up no further. They are probed instead for the pairs that other baskets have.
     """
-    pair = ["business_a", "business_b"]
-    schema = "business_a string, business_b string, support bigint"
-    result = VersionedTable(reviews.sparkSession, f"{output_dir}/result", schema=schema)
+    spark, pair = reviews.sparkSession, ["business_a", "business_b"]
+    result = VersionedTable(spark, f"{output_dir}/result", schema="business_a string, business_b string, support long")
+    counts = VersionedTable(spark, f"{output_dir}/counts", schema="item_a string, item_b string, support long")
+    giants = VersionedTable(spark, f"{output_dir}/giants", schema="basket string, since long")
+
+    def current_giants(grown: DataFrame, batch_id: int) -> tuple[DataFrame, int]:
+        large = group_sizes(grown, ["basket"], "size").where(F.col("size") > giant_size)
+        known = giants.read(before=batch_id).union(large.selectExpr("basket", f"{batch_id}L"))
+        earliest = known.groupBy("basket").agg(F.min("since").alias("since")).orderBy("since", "basket")
+        exempt, n_exempt = materialize_counting(earliest.limit(min(min_support - 1, _MAX_GIANTS)))
+        if n_exempt:
+            giants.replace(exempt, batch_id)
+        return exempt, n_exempt
+
+    def with_giants(raised: DataFrame, held: DataFrame, batch_id: int) -> DataFrame:
+        """The whole supports of the raised pairs, and of the counted pairs with an item that is new to a giant."""
+        fresh = held.where(F.col("batch") == batch_id).select("item")
+        first, second = (lookup(counts.read(), fresh.toDF(side), [side], "left_semi") for side in PAIR)
+        touched = materialize(raised.unionByName(first).unionByName(second).distinct())
+        return with_uncounted(touched, held.selectExpr("basket", "item", "batch >= since AS uncounted"))
 
     def recount(entries: DataFrame, added: DataFrame, batch_id: int) -> None:
-        counted = frequent_pairs(affected_baskets(entries, added), min_support)
-        stored = result.read(before=batch_id).withColumnRenamed("support", "old_support")
-        compared = counted.select("item_a", "item_b", "support").toDF(*pair, "support").join(stored, pair, "left")
-        result.upsert(compared.where("support > coalesce(old_support, 0)").drop("old_support"), pair, batch_id)
+        grown = materialize(grown_entries(entries, added).withColumn("is_new", F.col("batch") == batch_id))
+        exempt, n_exempt = current_giants(grown, batch_id)
+        gains = materialize(pair_gains(grown.join(F.broadcast(exempt), "basket", "left_anti")))
+        earlier = counts.read(before=batch_id, matching=gains.select(PAIR))
+        raised = materialize(gains.unionByName(earlier).groupBy(PAIR).agg(F.sum("support").alias("support")))
+        counts.upsert(raised, PAIR, batch_id)
+        if n_exempt:
+            raised = with_giants(raised, materialize(entries.join(F.broadcast(exempt), "basket")), batch_id)
+        frequent = raised.where(F.col("support") >= min_support).select(*PAIR, "support")
+        result.upsert(frequent.toDF(*pair, "support"), pair, batch_id)
 
     return _on_growth(reviews, output_dir, result, recount)
 

@@ -41,16 +41,17 @@ def state_extract(feed: DataFrame, businesses: DataFrame, output_dir: str, state
     columns = ["user_id", "business_id", "review_id"]
     result = VersionedTable(spark, f"{output_dir}/result", "csv", ", ".join(f"{name} string" for name in columns))
     quarantine = VersionedTable(spark, f"{output_dir}/quarantine")
-    in_state = businesses.where(F.col("state") == state).select("business_id").distinct()
-    # A valid line is known by its ids alone, and an invalid one by its arrival.
-    arrival = [f"IF(status = 'ok', NULL, {name}) AS {name}" for name in ARRIVAL]
-    first_seen = first_sightings(parse_review_feed(feed).selectExpr(*columns, "status", "line", *arrival))
+    in_state = businesses.where(F.col("state") == state).select("business_id")
+    lines = parse_review_feed(feed)
+    # Only the ids of the state's own reviews are remembered. Invalid lines pass the state store by.
+    wanted = accepted(lines).join(in_state, "business_id", "left_semi").select(*columns)
+    stream = first_sightings(wanted).unionByName(rejected(lines), allowMissingColumns=True)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         quarantine.append(rejected(batch), batch_id)
-        result.append(lookup(accepted(batch), in_state, ["business_id"], "left_semi").select(*columns), batch_id)
+        result.append(batch.where("status IS NULL").select(*columns), batch_id)
 
-    return StreamJob(first_seen, "append", append, output_dir, result)
+    return StreamJob(stream, "append", append, output_dir, result)
 
 
 def daily_ratings(feed: DataFrame, output_dir: str, late_after_days: int = 7) -> StreamJob:

@@ -13,8 +13,8 @@ from hypothesis import strategies as st
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import functions as F
 
-from basketloom.operators.baskets import Baskets, as_arrays
-from basketloom.operators.mining import projection
+from basketloom.operators.baskets import Baskets, as_arrays, as_whole_arrays, sorted_runs
+from basketloom.operators.mining import incremental, ordering, projection
 from basketloom.operators.mining.candidates import next_candidates
 from basketloom.operators.mining.chunked import mine_in_chunks
 from basketloom.operators.mining.containment import containing_baskets, with_support
@@ -22,10 +22,22 @@ from basketloom.operators.mining.levelwise import apriori, pcy
 from basketloom.operators.mining.ordering import order_baskets
 from basketloom.operators.mining.pairs import frequent_pairs
 from basketloom.operators.mining.projection import frequent_itemsets
+from basketloom.operators.mining.rules import association_rules
 from basketloom.operators.mining.sequences import frequent_sequences
 from basketloom.operators.mining.support import RelativeSupport, absolute_support
 from basketloom.operators.mining.top import top_itemsets
-from tests.helpers import assert_same_rows, baskets_of, frame, random_sets, rows_of, subset_supports
+from basketloom.plans.materialize import checkpoint_folder, materialize
+from basketloom.sources.files import list_backwards
+from tests.helpers import (
+    assert_same_rows,
+    baskets_of,
+    broadcasts_exploded_rows,
+    frame,
+    random_sets,
+    rows_of,
+    subset_supports,
+    written_plans,
+)
 
 MINERS = {"projection": frequent_itemsets, "apriori": apriori, "pcy": partial(pcy, n_buckets=70)}
 
@@ -106,6 +118,71 @@ def test_what_two_giants_share_is_not_paired_up_for_a_top_k(spark):
     assert order_baskets(baskets, 2, for_top=5).n_pairs <= 2 * 6 * len(everything)
 
 
+@pytest.mark.parametrize(("miner", "min_support"), [(frequent_itemsets, 2), (apriori, 4)])
+def test_probed_giants_and_tiled_long_baskets_add_up_exactly(spark, monkeypatch, miner, min_support):
+    rng, probes, probe = random.Random(7), [], ordering._probe
+    monkeypatch.setattr(ordering, "_probe", lambda *arguments: probes.append(arguments) or probe(*arguments))
+    items = [f"i{n:03}" for n in range(400)]
+    giants = [set(items[:202]), set(items[198:])]
+    others = [set(rng.sample(items[192:208], rng.randint(2, 4))) for _ in range(60)] + [{item} for item in items * 3]
+    possible = subset_supports([*others, giants[0] & giants[1]])
+    supports = {itemset: sum(set(itemset) <= held for held in giants + others) for itemset in possible}
+    baskets = baskets_of(spark, {str(n): held for n, held in enumerate(giants + others)}, long_basket=3)
+    assert_same_rows(miner(baskets, min_support), [found for found in supports.items() if found[1] >= min_support])
+    assert probes
+
+
+def test_many_long_baskets_are_paired_up_once_and_not_probed(spark, monkeypatch):
+    monkeypatch.delattr(ordering, "_probe")
+    rng = random.Random(8)
+    baskets = baskets_of(spark, {str(n): map(str, rng.sample(range(4400), 1100)) for n in range(60)})
+    assert 0 < order_baskets(baskets, 10).n_pairs <= 60 * 1100 * 1099 // 2
+
+
+def test_business_baskets_are_mined_in_chunks(spark):
+    audiences = random_sets(9, n_sets=50, max_size=7)
+    rows = [(user, business) for business, users in audiences.items() for user in users]
+    baskets = Baskets.of(frame(spark, "user_id string, business_id string", rows * 2), side="business")
+    frequent = mine_in_chunks(baskets, 8, 3).candidates.where("frequent").select("itemset", "support")
+    assert_same_rows(frequent, list(subset_supports(audiences.values(), 8).items()))
+
+
+def test_no_exploded_rows_are_broadcast_and_passes_are_released(spark):
+    baskets = Baskets(materialize(baskets_of(spark, random_sets(2, n_sets=60, max_size=7)).entries))
+    assert baskets.count == 60
+    n_before = len(list(list_backwards(spark, checkpoint_folder(spark))))
+    with written_plans() as plans:
+        mined = apriori(baskets, 9)
+        n_left = len(list(list_backwards(spark, checkpoint_folder(spark)))) - n_before
+        frequent = materialize(mined)
+        materialize(association_rules(frequent, baskets.count))
+        materialize(with_support(frequent.drop("support"), baskets))
+    assert not any(map(broadcasts_exploded_rows, plans))
+    assert n_left <= 1 + frequent.agg(F.max(F.size("itemset"))).first()[0]
+
+
+def test_a_hot_basket_is_sorted_by_several_tasks(spark):
+    items = [str(n) for n in range(5000)]
+    baskets = baskets_of(spark, {"hot": items, "small": "ba"})
+    runs = sorted_runs(baskets.entries, ["basket"]).where("basket = 'hot'").collect()
+    assert max(len(row["items"]) for row in runs) < len(items) / 4
+    assert_same_rows(as_whole_arrays(baskets), [("hot", 5000, sorted(items)), ("small", 2, ["a", "b"])])
+
+
+def test_a_small_batch_is_followed_through_its_own_baskets(spark, monkeypatch):
+    monkeypatch.delattr(incremental, "frequent_itemsets")
+    old = random_sets(10, n_sets=80, n_items=9, max_size=5)
+    hot = [item for item, _ in Counter(item for items in old.values() for item in items).most_common()]
+    new = old | {"s0": old["s0"] | {hot[0], hot[-1]}, "s1": old["s1"] | {hot[1], "unseen"}, "newcomer": set(hot[:5])}
+    rows = [(name, item, item not in old.get(name, ())) for name, items in new.items() for item in items]
+    stored = frame(spark, "itemset array<string>, old_support long", list(subset_supports(old.values(), 4).items()))
+    before = subset_supports(old.values())
+    expected = [(items, before.get(items, 0), n) for items, n in subset_supports(new.values(), 4).items()]
+    raised = incremental.raised_itemsets(frame(spark, "basket string, item string, is_new boolean", rows), stored, 4)
+    assert_same_rows(raised, [row for row in expected if row[2] > row[1]])
+    assert any(earlier < 4 for _, earlier, _ in expected)
+
+
 def test_thresholds(spark):
     baskets = baskets_of(spark, {str(n): "a" for n in range(201)})
     assert absolute_support(RelativeSupport(one_in=100), baskets) == 3

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 from dataclasses import replace
 from datetime import date, datetime
+from itertools import combinations
 from pathlib import Path
 
 import pytest
@@ -80,6 +82,20 @@ def test_copies_of_a_hot_row_do_not_reach_the_state_store(spark, tmp_path):
     assert_same_rows(job.result.read(), [("u", 2)])
 
 
+def test_a_batch_pairs_up_only_grown_baskets_and_giants_are_probed(spark, tmp_path):
+    batches = [{"u1": "hab", "u2": "hc", "giant": "ha"}, {"u3": "bc", "giant": "bxyz"}, {"u3": "h", "giant": "c"}]
+    held, counts = {}, VersionedTable(spark, tmp_path / "out" / "counts")
+    for number, batch in enumerate(batches):
+        rows = [("r", user, item, 5.0, "2018", "") for user, items in batch.items() for item in items]
+        write_parquet(tmp_path / "in" / f"{number}.parquet", "reviews", rows)
+        held |= {user: held.get(user, "") + items for user, items in batch.items()}
+        supports = Counter(pair for items in held.values() for pair in combinations(sorted(items), 2))
+        job = baskets.pair_tracker(read_stream(spark, str(tmp_path / "in"), "reviews"), str(tmp_path / "out"), 2, 4)
+        assert_same_rows(job.catch_up(), [(*pair, n) for pair, n in supports.items() if n >= 2])
+    assert_same_rows(spark.read.parquet(counts.folders()[-1]).select("item_a", "item_b"), [("b", "h"), ("c", "h")])
+    assert counts.read().where("item_b = 'z'").count() == 0
+
+
 def test_a_table_of_many_files_is_streamed_where_it_lies(spark, messy_dir, tmp_path):
     for part in range(5):
         write_parquet(tmp_path / "reviews.parquet" / f"{part}.parquet", "reviews", TABLES["reviews"][part::5])
@@ -111,6 +127,8 @@ def test_the_extract_is_plain_csv_with_a_header(spark, messy_dir, tmp_path):
     write_parquet(tmp_path / "in" / "all.parquet", "review_feed", TABLES["review_feed"])
     stream = read_stream(spark, str(tmp_path / "in"), "review_feed")
     job = feeds.state_extract(stream, load(spark, messy_dir, "businesses"), str(tmp_path / "out"))
-    job.catch_up()
+    query = job.start()
+    query.awaitTermination()
+    assert [operator.numRowsTotal for operator in query.lastProgress.stateOperators] == [job.result.read().count()]
     parts = [part for folder in job.result.folders() for part in Path(folder).glob("*.csv")]
     assert {part.read_text().splitlines()[0] for part in parts} == {"user_id,business_id,review_id"}
