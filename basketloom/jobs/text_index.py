@@ -8,14 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom.operators.similarity.minhash import Banding
-from basketloom.operators.similarity.texts import TextIndex, index_texts, look_up_texts
+from basketloom.operators.similarity.texts import EXPECTED_TEXTS, TextIndex, index_texts, look_up_texts
 from basketloom.sources.feeds import accepted, parse_review_feed
 from basketloom.sources.versioned import VersionedTable, publish
 
 
-def write_review_index(reviews: DataFrame, path: str, threshold: float = 0.8, more_than: int = 10) -> None:
-    """Index the reviews with ``more_than`` so many distinct words, replacing any earlier index."""
-    index = index_texts(reviews, "review_id", threshold, more_than)
+def write_review_index(
+    reviews: DataFrame, path: str, threshold: float = 0.8, more_than: int = 10, expected_texts: int = EXPECTED_TEXTS
+) -> None:
+    """Index the reviews with ``more_than`` so many distinct words, replacing any earlier index.
+
+    The MinHash bands are made long enough for a collection of about ``expected_texts``.
+    """
+    index = index_texts(reviews, "review_id", threshold, more_than, Banding.for_texts(threshold, expected_texts))
     settings = {"threshold": threshold, "more_than": more_than, "banding": asdict(index.banding)}
     VersionedTable(reviews.sparkSession, path).replace(index.rows, note=settings)
 

@@ -129,16 +129,12 @@ def bucket_rows(bucketed: DataFrame) -> DataFrame:
 
 
 def bucket_sizes(rows: DataFrame, crowded_bucket: int) -> tuple[DataFrame, bool]:
-    """A written table of the buckets with ``n_sets`` > 1, and whether the crowded ones need the exact join.
-
-    They do not if all of them together make fewer pairs than a hundred buckets that are just full.
-    """
-    n_sets = F.col("n_sets").cast("double")
+    """A written table of the buckets with ``n_sets`` > 1 distinct owners, and whether any of them is crowded."""
     sizes, measured = materialize_measuring(
-        group_sizes(rows, ["bucket"], "n_sets").where("n_sets > 1"),
-        work=F.zeroifnull(F.sum(F.when(n_sets > crowded_bucket, n_sets * n_sets))),
+        group_sizes(rows.select("bucket", "owner").distinct(), ["bucket"], "n_sets").where("n_sets > 1"),
+        n_crowded=F.count_if(F.col("n_sets") > crowded_bucket),
     )
-    return sizes, measured["work"] > 100 * crowded_bucket**2
+    return sizes, measured["n_crowded"] > 0
 
 
 def banded_candidates(bucketed: DataFrame, threshold: float, crowded_bucket: int = CROWDED_BUCKET) -> Candidates:

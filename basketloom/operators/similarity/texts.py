@@ -25,6 +25,9 @@ from basketloom.operators.similarity.minhash import (
 from basketloom.plans.materialize import materialize
 from basketloom.plans.skew import lookup, restrict
 
+# The size of collection that the default banding is made for.
+EXPECTED_TEXTS = 10_000_000
+
 _RESULT = ("owner_a", "owner_b", "jaccard")
 
 
@@ -57,8 +60,12 @@ class TextIndex:
 def index_texts(
     rows: DataFrame, owner: Column | str, threshold: float = 0.8, more_than: int = 10, banding: Banding | None = None
 ) -> TextIndex:
-    """Index column ``text`` by the id ``owner``. Rows with the same id must have the same text."""
-    banding = banding or Banding.for_texts(threshold, rows.count())
+    """Index column ``text`` by the id ``owner``. Rows with the same id must have the same text.
+
+    The banding never depends on the rows. For far more than ``EXPECTED_TEXTS``, one from
+    ``Banding.for_texts`` has the same recall and makes fewer candidates.
+    """
+    banding = banding or Banding.for_texts(threshold, EXPECTED_TEXTS)
     sets = rows.select(owner, once(word_set("text"))).toDF("owner", "items").where(F.size("items") > more_than)
     indexed = sets.select(
         "owner",
