@@ -1,108 +1,104 @@
-"""Communities of items that share baskets, such as the businesses of a district."""
+"""Communities of baskets and items, such as the users and businesses of a district."""
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.operators.baskets import Baskets
 from basketloom.operators.mining.pairs import closest_partners
-from basketloom.plans.materialize import materialize, materialize_measuring
+from basketloom.plans.materialize import materialize, materialize_measuring, passes
 from basketloom.plans.skew import lookup
 
-# Propagation stops once fewer than this share of the items change their label.
-_SETTLED = 0.05
 
-# A community is a fragment of a larger one if its baskets favour that one this much, relative to their own.
-_LEANING = 0.25
+class Communities(NamedTuple):
+    """The ``label`` and ``degree`` of every ``basket`` and every ``item``, and their bipartite modularity."""
 
+    baskets: DataFrame
+    items: DataFrame
+    modularity: float
 
-def _strongest_ties(baskets: Baskets, n_ties: int) -> DataFrame:
-    """Each item's closest partners by the cosine of the baskets that they share beyond chance.
 
-    So an item that is popular everywhere is tied to nothing, and cannot merge communities.
-    """
+def _first_labels(baskets: Baskets) -> DataFrame:
+    """Each item starts out with the partner that it shares most baskets with beyond chance, or else alone."""
     n_combinations = F.col("item_support").cast("double") * F.col("partner_support")
     excess = F.col("support") - 1 - n_combinations / max(baskets.count, 1)
-    ties = closest_partners(baskets, excess / F.sqrt(n_combinations), n_ties).where("closeness > 0")
-    # Whole-number weights add up to the same sum in any order, so a rerun breaks ties the same way.
-    return materialize(ties.selectExpr("item", "position", "partner", "ceil(1e9 * closeness) AS weight"))
-
-
-def _propagate(ties: DataFrame, max_passes: int) -> DataFrame:
-    # Voting for itself as strongly as for its best partner stops two items from swapping forever.
-    votes = ties.unionByName(ties.where("position = 1").withColumn("partner", F.col("item")))
-    labels = ties.where("position = 1").selectExpr("item", "least(item, partner) AS label")
-    for _ in range(max_passes):
-        tally = (
-            lookup(votes, labels.selectExpr("item AS partner", "label"), ["partner"])
-            .groupBy("item", "label")
-            .agg(F.sum("weight").alias("weight"), F.expr("any(item = partner) AS is_own"))
-        )
-        winners = tally.groupBy("item").agg(F.expr("min((-weight, label, is_own)) AS best"))
-        labels, measured = materialize_measuring(
-            winners.select("item", "best.label", "best.is_own"), n_moved=F.expr("count_if(NOT is_own)"), n=F.count("*")
-        )
-        if measured["n_moved"] <= _SETTLED * measured["n"]:
-            break
-    return labels.select("item", "label")
-
-
-def _follow(entries: DataFrame, labels: DataFrame, leader: str, follower: str) -> DataFrame:
-    """Give each follower the label that its neighbours carry most often beyond chance."""
-    counts, measured = materialize_measuring(
-        lookup(entries, labels, [leader]).groupBy(follower, "label").agg(F.count("*").alias("n")), total=F.sum("n")
-    )
-    shares = counts.groupBy("label").agg((F.sum("n") / (measured["total"] or 1)).alias("share"))
-    degrees = counts.groupBy(follower).agg(F.sum("n").alias("degree"))
-    return (
-        lookup(lookup(counts, shares, ["label"]), degrees, [follower])
-        .groupBy(follower)
-        .agg(F.expr("min((degree * share - n, label)).label AS label"))
-    )
+    partners = closest_partners(baskets, excess / F.sqrt(n_combinations), k=1).where("closeness > 0")
+    paired = baskets.supports().join(partners.select("item", "partner").hint("merge"), "item", "left")
+    return materialize(paired.selectExpr("item", "support AS degree", "least(item, partner) AS label"))
 
 
-def _absorb_fragments(entries: DataFrame, basket_labels: DataFrame, item_labels: DataFrame) -> DataFrame:
-    """Relabel the baskets of a community that leans heavily on a larger one."""
-    flows, measured = materialize_measuring(
-        lookup(lookup(entries, basket_labels, ["basket"]), item_labels.toDF("item", "host"), ["item"])
-        .groupBy("label", "host")
-        .agg(F.count("*").alias("n")),
-        total=F.sum("n"),
-    )
-    volumes = (
-        flows.selectExpr("stack(2, label, n, 0L, IF(label = host, n, 0), host, 0L, n, 0L) AS (label, sent, got, kept)")
-        .groupBy("label")
-        .agg(
-            F.sum("sent").alias("sent"),
-            F.sum("kept").alias("kept"),
-            (F.sum("got") / (measured["total"] or 1)).alias("share"),
-        )
-    )
+def _shares(labels: DataFrame, n_entries: int) -> DataFrame:
+    return labels.groupBy("label").agg((F.sum("degree") / n_entries).alias("share"))
+
+
+def _follow(entries: DataFrame, leaders: DataFrame, followers: DataFrame, n_entries: int) -> tuple[DataFrame, float]:
+    """Give each follower the label that its neighbours carry most often beyond chance, and return the modularity.
+
+    With the other side's labels fixed that is the best choice for all at once, so modularity cannot fall.
+    """
+    leader, follower = leaders.columns[0], followers.columns[0]
+    counts = lookup(entries, leaders, [leader]).groupBy(follower, "label").agg(F.count("*").alias("n"))
+    options = lookup(lookup(counts, _shares(leaders, n_entries), ["label"]), followers.drop("label"), [follower])
+    chosen = options.groupBy(follower, "degree").agg(F.expr("min((degree * share - n AS loss, label)) AS best"))
+    labels, measured = materialize_measuring(chosen.select(follower, "degree", "best.*"), loss=F.sum("loss"))
+    return labels.drop("loss"), -(measured["loss"] or 0) / n_entries
+
+
+def _merged(entries: DataFrame, found: Communities, n_entries: int) -> DataFrame:
+    """The items' labels once each community has joined the one whose union with it gains most, if that is larger."""
+    flows = lookup(entries, found.baskets.select("basket", "label"), ["basket"])
+    flows = lookup(flows, found.items.selectExpr("item", "label AS host"), ["item"]).where("label != host")
+    between = flows.selectExpr("stack(2, label, host, host, label) AS (label, host)").groupBy("label", "host").count()
+    sent, got = (_shares(side, n_entries) for side in (found.baskets, found.items))
+    sizes = materialize(sent.toDF("label", "sent").join(got.toDF("label", "got"), "label", "full").fillna(0.0))
     hosts = (
-        lookup(lookup(flows, volumes, ["label"]), volumes.selectExpr("label AS host", "share AS host_share"), ["host"])
-        .withColumn("excess", F.expr("n - sent * host_share"))
-        .where("host_share > share OR (host_share = share AND host < label)")
-        .where(F.col("excess") > _LEANING * F.expr("kept - sent * share"))
+        lookup(lookup(materialize(between), sizes, ["label"]), sizes.toDF("host", "host_sent", "host_got"), ["host"])
+        .withColumn("gain", F.expr(f"count / {n_entries}D - sent * host_got - got * host_sent"))
+        .withColumn("is_larger", F.expr("(host_sent + host_got AS size, host AS id) > (sent + got AS size, label AS id)"))
+        .where("gain > 0")
         .groupBy("label")
-        .agg(F.expr("max((excess, host)).host AS host"))
+        .agg(F.expr("max((gain / sqrt(host_sent + host_got) AS pull, host, is_larger)) AS best"))
+        .where("best.is_larger")
+        .select("label", "best.host")
     )
-    return lookup(basket_labels, hosts, ["label"], "left").selectExpr("basket", "coalesce(host, label) AS label")
+    relabelled = lookup(found.items, hosts, ["label"], "left")
+    return materialize(relabelled.selectExpr("item", "degree", "coalesce(host, label) AS label"))
+
 
+def find_communities(baskets: Baskets, tolerance: float = 1e-3) -> Communities:
+    """Propagate labels over all entries until modularity stops rising by more than the tolerance.
 
-def item_communities(baskets: Baskets, n_ties: int = 10, max_passes: int = 10) -> DataFrame:
+    Baskets follow their items and items their baskets, by bipartite modularity (Barber, 2007). In
+    between, whole communities merge for as long as that helps (Liu and Murata, 2010).
+    """
+    entries, n_entries = baskets.entries, max(baskets.entries.count(), 1)
+    sizes = baskets.census.sizes.selectExpr("basket", "size AS degree")
+
+    def propagated(items: DataFrame) -> Communities:
+        followers, _ = _follow(entries, items, sizes, n_entries)
+        return Communities(followers, *_follow(entries, followers, items, n_entries))
+
+    best = propagated(_first_labels(baskets))
+    with passes() as keep_only:
+        for merging in (True, False):
+            gain = 1.0
+            while gain > tolerance:
+                trial = propagated(_merged(entries, best, n_entries) if merging else best.items)
+                if (gain := trial.modularity - best.modularity) > 0:
+                    best = trial
+                keep_only(best.baskets, best.items)
+    return best
+
+
+def item_communities(baskets: Baskets, tolerance: float = 1e-3) -> DataFrame:
     """Every ``item`` with its ``support``, its ``community_id`` and that community's size.
 
-    Labels spread along each item's strongest ties (Raghavan, Albert and Kumara, 2007). Then baskets
-    follow their items by bipartite modularity (Barber, 2007), fragments are absorbed, and items
-    follow their baskets, which also places those without a strong tie. A community is named after
-    its most popular item.
+    A community is named after its most popular item. See ``find_communities``.
     """
-    seeds = _propagate(_strongest_ties(baskets, n_ties), max_passes)
-    followers = materialize(_follow(baskets.entries, seeds, "item", "basket"))
-    labels = _follow(baskets.entries, _absorb_fragments(baskets.entries, followers, seeds), "basket", "item")
-    labelled = baskets.supports().join(labels, "item", "left")
-    items = materialize(labelled.withColumn("label", F.coalesce("label", "item")))
+    items = find_communities(baskets, tolerance).items.withColumnRenamed("degree", "support")
     communities = items.groupBy("label").agg(
         F.expr("min((-support, item)).item AS community_id"), F.count("*").alias("community_size")
     )

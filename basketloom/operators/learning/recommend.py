@@ -1,57 +1,52 @@
-"""Item-to-item recommendations (Deshpande and Karypis, 2004), backed by popularity."""
+"""Recommending what is popular in a basket's own community."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.functions.hashing import fast_bucket
-from basketloom.operators.baskets import Baskets, ranked_items
-from basketloom.operators.mining.pairs import closest_partners
-from basketloom.plans.materialize import materialize
-from basketloom.plans.ranking import top_per_group
-from basketloom.plans.skew import block_count, fan_out, lookup
+from basketloom.operators.baskets import Baskets
+from basketloom.operators.graph.communities import find_communities
+from basketloom.plans.materialize import materialize_counting
+from basketloom.plans.ranking import top_per_group, with_position
+from basketloom.plans.skew import fan_out, group_sizes, lookup, pinned
 
-# The work for a basket is split into one block for every so many of its items.
+# One task goes through at most so many places of a chart for one basket.
 _BLOCK = 1000
 
 
-def _followers(baskets: Baskets, n_neighbours: int, shrinkage: float) -> DataFrame:
-    """For each item, the partners whose chance it raises most, and by how much."""
-    by_chance = F.col("item_support") / max(baskets.count, 1) * F.col("partner_support")
-    gain = (F.col("support") - by_chance) / (F.col("item_support") + shrinkage)
-    return materialize(closest_partners(baskets, gain, n_neighbours).where("closeness > 0"))
-
-
-def _popular(baskets: Baskets, k: int) -> DataFrame:
-    """For each basket, so many of the most popular items that at least ``k`` must be new to it."""
-    chart, depth = materialize(ranked_items(baskets)), f"size + {k}"
-    starts = baskets.census.sizes.selectExpr("*", f"explode(sequence(1L, {depth}, {_BLOCK}L)) AS start")
+def _chart_leaders(readers: DataFrame, counts: DataFrame, k: int) -> DataFrame:
+    """For each basket, so many leading items of its label's chart that ``k`` must be new to it, or else all."""
+    chart, n_places = materialize_counting(with_position(counts, ["label", F.desc("n_peers"), F.desc("support"), "item"]))
+    extents = chart.groupBy("label").agg(F.min("position").alias("top"), F.max("position").alias("bottom"))
+    starts = (
+        lookup(readers, extents, ["label"])
+        .selectExpr("basket", "top", f"least(bottom, top + degree + {k - 1}) AS bottom")
+        .selectExpr("basket", "bottom", f"explode(sequence(top, bottom, {_BLOCK}L)) AS start")
+    )
     positions = fan_out(starts, "basket", "start").selectExpr(
-        "basket", "size", f"explode(sequence(start, least({depth}, start + {_BLOCK - 1}))) AS position"
+        "basket", f"explode(sequence(start, least(bottom, start + {_BLOCK - 1}))) AS position"
     )
-    return lookup(positions, chart, ["position"]).selectExpr("basket", "size", "item", "share AS score")
+    return lookup(positions, pinned(chart, n_places), ["position"]).select("basket", "item", "n_peers", "support")
 
 
-def recommend(baskets: Baskets, k: int = 10, n_neighbours: int = 20, shrinkage: float = 10.0) -> DataFrame:
+def recommend(baskets: Baskets, k: int = 10) -> DataFrame:
     """For every basket, ``k`` items that it lacks (all, if fewer exist), with their ``position``.
 
-    An item's score is its share of all baskets, if it is among the most popular, plus what each
-    item in the basket adds to its chance.
+    Items rank by how many baskets of the same community hold them, and then by how many hold them
+    at all. Every entry counts, and the lists are the exact top ``k`` of that ranking.
     """
-    entries = materialize(baskets.sized_entries())
-    related = lookup(entries, _followers(baskets, n_neighbours, shrinkage), ["item"])
-    votes = (
-        related.selectExpr("basket", "size", "partner AS item", "closeness AS score")
-        .union(_popular(baskets, k))
-        .union(entries.selectExpr("basket", "size", "item", "NULL"))
-        .withColumn("block", fast_bucket(block_count("size", _BLOCK), "item"))
-    )
-    # A block of a basket is summed and ranked in one task. An item that it already has votes null.
+    communities = find_communities(baskets)
+    supports = communities.items.selectExpr("item", "degree AS support")
+    among_peers = group_sizes(lookup(baskets.entries, communities.baskets, ["basket"]), ["label", "item"], "n_peers")
+    local = _chart_leaders(communities.baskets, lookup(among_peers, supports, ["item"]), k)
+    everyone = communities.baskets.withColumn("label", F.col("degree") > 0)
+    overall = _chart_leaders(everyone, supports.selectExpr("*", "true AS label", "0L AS n_peers"), k)
     scored = (
-        fan_out(votes.drop("size"), "basket", "block")
-        .groupBy("basket", "block", "item")
-        .agg(F.expr("sum(bigint(score * 1e9)) AS score"), F.expr("any(score IS NULL) AS is_held"))
-        .where("NOT is_held")
+        local.unionByName(overall)
+        .groupBy("basket", "item")
+        .agg(F.max("n_peers").alias("n_peers"), F.max("support").alias("support"))
+        .join(baskets.entries, ["basket", "item"], "left_anti")
     )
-    return top_per_group(scored, ["basket"], [F.desc("score"), "item"], k).select("basket", "position", "item")
+    ranked = top_per_group(scored, ["basket"], [F.desc("n_peers"), F.desc("support"), "item"], k)
+    return ranked.select("basket", "position", "item")

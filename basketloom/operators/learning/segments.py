@@ -29,6 +29,7 @@ def segment_users(reviews: DataFrame, n_segments: int = 5, more_than: int = 10,
         return users.selectExpr("user_id", "n_ratings", "0 AS segment")
     features = array_to_vector(F.col("profile"))
     profiles = materialize(users.groupBy("profile").count().orderBy("profile"))
-    kmeans = KMeans(k=n_segments, seed=seed, maxIter=50, tol=1e-3, weightCol="count", predictionCol="segment")
+    # Only the tolerance ends the iterations.
+    kmeans = KMeans(k=n_segments, seed=seed, maxIter=2**31 - 1, tol=1e-3, weightCol="count", predictionCol="segment")
     model = kmeans.fit(profiles.withColumn("features", features))
     return model.transform(users.withColumn("features", features)).select("user_id", "n_ratings", "segment")

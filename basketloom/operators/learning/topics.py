@@ -1,45 +1,44 @@
-"""Topics of review texts, by online latent Dirichlet allocation (Hoffman, Blei and Bach, 2010)."""
+"""Topics of review texts, by spherical k-means (Dhillon and Modha, "Concept decompositions", 2001).
+
+The model is a table with one row per word, and every pass reads all documents.
+"""
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.functions.hashing import fast_bucket
-from basketloom.functions.text import pieces
-from basketloom.operators.words import vocabulary
-from basketloom.plans.materialize import materialize, materialize_counting
-from basketloom.plans.skew import block_count, with_group_size
+from basketloom.operators.words import tokens
+from basketloom.plans.materialize import materialize, materialize_measuring, passes
+from basketloom.plans.ranking import top_per_group
+from basketloom.plans.skew import block_count, fan_out, lookup, with_group_size
 
 # One review is too short to show a topic, so a business's reviews are pooled into documents of about
 # this many. A hot business has many documents rather than a huge one.
 REVIEWS_PER_DOCUMENT = 50
 
-_MIN_DOCUMENTS_PER_UPDATE = 2000
-_SCHEMA = "business_id string, topic int, share double, top_words array<string>"
+# What a word weighs that is spread as evenly as chance would have it.
+_LEAST_WEIGHT = 0.02
 
 
 def _pooled(reviews: DataFrame) -> DataFrame:
-    """One ``business_id, text`` row per document, in an order that is the same in every run."""
-    texts = reviews.select("review_id", "business_id", "text").dropna()
-    part = fast_bucket(block_count("n_reviews", REVIEWS_PER_DOCUMENT), "review_id").alias("part")
+    """One ``document, business_id, text`` row per document."""
+    texts = with_group_size(reviews.select("review_id", "business_id", "text").dropna(), ["business_id"], "n_reviews")
+    parted = texts.withColumn("part", fast_bucket(block_count("n_reviews", REVIEWS_PER_DOCUMENT), "review_id"))
     return (
-        with_group_size(texts, ["business_id"], "n_reviews")
-        .groupBy("business_id", part)
-        .agg(F.expr("array_join(sort_array(collect_set((review_id, text))).text, ' ') AS text"))
-        .sortWithinPartitions("business_id", "part")
+        fan_out(parted, "business_id", "part")
+        .groupBy("business_id", "part")
+        .agg(F.expr("array_join(collect_set((review_id, text)).text, ' ') AS text"))
+        .withColumn("document", F.monotonically_increasing_id())
     )
 
 
-def _topical_words(documents: DataFrame, stopwords: DataFrame, n_words: int) -> list[str]:
-    """The words that bunch up most: they are in fewer documents than chance would put them in.
+def _word_weights(documents: DataFrame, counts: DataFrame) -> DataFrame:
+    """Every ``word`` with a ``weight`` that grows as it bunches up in fewer documents than chance would put it in.
 
-    Common words that everyone uses would otherwise swamp the model (Church and Gale, "Inverse
-    document frequency: a measure of deviations from Poisson", 1995).
+    Words that everyone uses would otherwise swamp the model (Church and Gale, "Inverse document
+    frequency: a measure of deviations from Poisson", 1995).
     """
     # Lengths are grouped in steps of a fifth, so there are about a hundred classes at most.
     classes = (
@@ -49,23 +48,47 @@ def _topical_words(documents: DataFrame, stopwords: DataFrame, n_words: int) ->
         .agg(F.avg("length").alias("length"), F.count("*").alias("n"))
         .collect()
     )
-    if not classes:
-        return []
-    rate = F.col("n_occurrences") / sum(row["length"] * row["n"] for row in classes)
-    lengths, counts = (F.lit([float(row[name]) for row in sorted(classes)]) for name in ("length", "n"))
-    per_class = F.zip_with(lengths, counts, lambda length, n: -n * F.expm1(-rate * length))
-    by_chance = F.aggregate(per_class, F.lit(0.0), lambda total, n: total + n)
-    bunching = (by_chance - F.col("n_reviews")) / F.sqrt("n_reviews")
-    ranked = vocabulary(documents, stopwords).where("n_reviews > 1").select("word", bunching.alias("bunching"))
-    return [row["word"] for row in ranked.orderBy(F.desc("bunching"), "word").take(n_words)]
-
-
-def _leading_words(weights: np.ndarray, words: list[str], n_words: int) -> list[list[str]]:
-    """Per topic, the words that add most to its divergence from the whole corpus."""
-    in_topic = weights / weights.sum(axis=0)
-    overall = weights.sum(axis=1, keepdims=True) / weights.sum()
-    relevance = in_topic * np.log(in_topic / overall)
-    return [[words[index] for index in np.argsort(-column)[:n_words]] for column in relevance.T]
+    rate = F.col("n_occurrences") / max(sum(row["length"] * row["n"] for row in classes), 1)
+    by_chance = sum((-row["n"] * F.expm1(-rate * row["length"]) for row in sorted(classes)), F.lit(0.0))
+    # The added documents keep a rare word that one review repeats from looking bunched.
+    bunching = F.log((by_chance + 10) / (F.col("n_documents") + 10))
+    words = counts.groupBy("word").agg(F.sum("count").alias("n_occurrences"), F.count("*").alias("n_documents"))
+    return words.select("word", F.greatest(bunching, F.lit(_LEAST_WEIGHT)).alias("weight"))
+
+
+def _unit_vectors(documents: DataFrame, stopwords: DataFrame) -> DataFrame:
+    """Each document as ``document, word, value`` rows of length one."""
+    counts = materialize(tokens(documents, stopwords, ["document"]).groupBy("document", "word").count())
+    weighted = lookup(counts, materialize(_word_weights(documents, counts)), ["word"])
+    values = fan_out(weighted.selectExpr("document", "word", "weight * sqrt(count) AS value"), "document")
+    return values.withColumn("value", F.expr("value / sqrt(sum(value * value) OVER (PARTITION BY document))"))
+
+
+def _fit(vectors: DataFrame, assigned: DataFrame, n_topics: int, tolerance: float) -> DataFrame:
+    """Each ``word`` with its ``sums`` over the documents of each topic, once moving documents no longer helps."""
+    topics, coherence = range(n_topics), 0.0
+    sums = F.array([F.expr(f"sum(IF(topic = {topic}, value, 0))") for topic in topics]).alias("sums")
+    lengths = {f"of_{topic}": F.expr(f"zeroifnull(sqrt(sum(sums[{topic}] * sums[{topic}])))") for topic in topics}
+    with passes() as keep_only:
+        while True:
+            summed = vectors.join(assigned, "document").groupBy("word").agg(sums)
+            model, measured = materialize_measuring(summed, **lengths)
+            keep_only(model)
+            # This is the sum of every document's cosine to its topic, which no pass lowers.
+            before, coherence = coherence, sum(measured.values())
+            if coherence <= before * (1 + tolerance):
+                return model
+            cosines = [F.expr(f"sum(value * sums[{topic}])") / (measured[f"of_{topic}"] or 1) for topic in topics]
+            scored = lookup(vectors, model, ["word"]).groupBy("document").agg(F.array(cosines).alias("cosines"))
+            nearest = "array_position(cosines, array_max(cosines)) - 1 AS topic"
+            assigned = materialize(scored.selectExpr("document", nearest))
+
+
+def _leading_words(model: DataFrame, n_words: int) -> DataFrame:
+    """Per topic, the words that weigh most in it and least elsewhere."""
+    weights = model.selectExpr("word", "total", "posexplode(sums) AS (topic, own)").where("own > 0")
+    leading = top_per_group(weights, ["topic"], [F.expr("own * pow(own / total, 2)").desc(), "word"], n_words)
+    return leading.groupBy("topic").agg(F.expr("sort_array(collect_list((position, word))).word AS top_words"))
 
 
 def business_topics(
@@ -73,39 +96,25 @@ def business_topics(
     stopwords: DataFrame,
     n_topics: int = 12,
     n_words: int = 10,
-    vocabulary_size: int = 1000,
-    n_updates: int = 20,
+    tolerance: float = 1e-3,
     seed: int = 0,
 ) -> DataFrame:
     """One row per business and ``topic``: its ``share`` of the business's text, and its ``top_words``.
 
-    The model has a fixed size. It learns from mini-batches that together are at least as large as
-    the corpus. A business whose texts hold none of the model's words gets an even mix.
+    All words and all documents are fitted, until a pass improves the fit by less than the tolerance.
+    Each word of a business then counts towards the topics in which that word is used. A business
+    without any word has no rows, and neither has a topic that ends up without documents.
     """
-    documents, n_documents = materialize_counting(_pooled(reviews))
-    words = _topical_words(documents, stopwords, vocabulary_size)
-    if not words:
-        return reviews.sparkSession.createDataFrame([], _SCHEMA)
-
-    counter = CountVectorizerModel.from_vocabulary(words, inputCol="words", outputCol="features")
-    split = documents.select("business_id", F.length("text").alias("length"), pieces("text").alias("words"))
-    vectors = materialize(counter.transform(split).drop("words"))
-    model = LDA(
-        k=n_topics,
-        maxIter=n_updates,
-        subsamplingRate=min(1.0, max(1 / n_updates, _MIN_DOCUMENTS_PER_UPDATE / n_documents)),
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-        seed=seed,
-    ).fit(vectors)
-
-    leading = _leading_words(model.topicsMatrix().toArray(), words, n_words)
-    mixes = model.transform(vectors).select(
-        "business_id", "length", F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "share")
-    )
-    share = F.expr("try_divide(sum(share * length), sum(length) FILTER (WHERE share > 0))")
-    return (
-        mixes.groupBy("business_id", "topic")
-        .agg(F.coalesce(share, F.lit(1 / n_topics)).alias("share"))
-        .withColumn("top_words", F.lit(leading)[F.col("topic")])
+    documents = materialize(_pooled(reviews))
+    vectors = materialize(_unit_vectors(documents, stopwords))
+    at_random = documents.select("document", fast_bucket(n_topics, F.lit(seed), "business_id", "part").alias("topic"))
+    model = _fit(vectors, at_random, n_topics, tolerance).withColumn("total", F.expr("reduce(sums, 0D, (a, b) -> a + b)"))
+    shares = F.array([F.expr(f"sum(value * sums[{topic}] / total) / sum(value)") for topic in range(n_topics)])
+    mixes = (
+        lookup(vectors.join(documents.select("document", "business_id"), "document"), model, ["word"])
+        .groupBy("business_id")
+        .agg(shares.alias("shares"))
+        .select("business_id", F.posexplode("shares").alias("topic", "share"))
     )
+    named = mixes.join(F.broadcast(materialize(_leading_words(model, n_words))), "topic")
+    return named.select("business_id", "topic", "share", "top_words")

@@ -26,7 +26,7 @@ def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 def business_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten new businesses for each user, from the baskets before 2019.
 
-    Later reviews are held out to judge the lists. Popular businesses fill up what similar users do not suggest.
+    Later reviews are held out to judge the lists. They hold what is most popular in the user's own community.
     """
     earlier = Baskets.of(load(spark, data_dir, "reviews").where(year_of("date") < HELD_OUT_FROM))
     return recommend(earlier).toDF("user_id", "position", "business_id")

@@ -123,3 +123,16 @@ def test_topics_separate_planted_trades(spark):
     assert rows.groupby("business_id").share.sum().to_list() == pytest.approx([1] * 90)
     for row in rows.loc[rows.groupby("business_id").share.idxmax()].itertuples():
         assert {word[0] for word in row.top_words} == {str(int(row.business_id[1:]) % 3)}
+
+
+def test_topics_use_thousands_of_words(spark):
+    rng = random.Random(1)
+    reviews = [
+        (f"r{n}", "u", f"b{n % 60}", 5.0, "2018", " ".join(f"{n % 2}w{rng.randrange(1500)}" for _ in range(60)))
+        for n in range(1200)
+    ]
+    rows = business_topics(frame(spark, "reviews", reviews), frame(spark, "stopwords", []), 2, n_words=5000).collect()
+    assert len({word for row in rows for word in row.top_words}) == 3000
+    for row in rows:
+        [trade] = {word[0] for word in row.top_words}
+        assert row.share == pytest.approx(float(int(trade) == int(row.business_id[1:]) % 2))
