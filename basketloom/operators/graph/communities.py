@@ -57,7 +57,7 @@ def _merged(entries: DataFrame, found: Communities, n_entries: int) -> DataFrame
     hosts = (
         lookup(lookup(materialize(between), sizes, ["label"]), sizes.toDF("host", "host_sent", "host_got"), ["host"])
         .withColumn("gain", F.expr(f"count / {n_entries}D - sent * host_got - got * host_sent"))
-        .withColumn("is_larger", F.expr("(host_sent + host_got AS size, host AS id) > (sent + got AS size, label AS id)"))
+        .withColumn("is_larger", F.expr("(host_sent + host_got AS n, host AS id) > (sent + got AS n, label AS id)"))
         .where("gain > 0")
         .groupBy("label")
         .agg(F.expr("max((gain / sqrt(host_sent + host_got) AS pull, host, is_larger)) AS best"))

@@ -17,7 +17,8 @@ _BLOCK = 1000
 
 def _chart_leaders(readers: DataFrame, counts: DataFrame, k: int) -> DataFrame:
     """For each basket, so many leading items of its label's chart that ``k`` must be new to it, or else all."""
-    chart, n_places = materialize_counting(with_position(counts, ["label", F.desc("n_peers"), F.desc("support"), "item"]))
+    order = ["label", F.desc("n_peers"), F.desc("support"), "item"]
+    chart, n_places = materialize_counting(with_position(counts, order))
     extents = chart.groupBy("label").agg(F.min("position").alias("top"), F.max("position").alias("bottom"))
     starts = (
         lookup(readers, extents, ["label"])

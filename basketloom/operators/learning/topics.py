@@ -108,7 +108,8 @@ def business_topics(
     documents = materialize(_pooled(reviews))
     vectors = materialize(_unit_vectors(documents, stopwords))
     at_random = documents.select("document", fast_bucket(n_topics, F.lit(seed), "business_id", "part").alias("topic"))
-    model = _fit(vectors, at_random, n_topics, tolerance).withColumn("total", F.expr("reduce(sums, 0D, (a, b) -> a + b)"))
+    model = _fit(vectors, at_random, n_topics, tolerance)
+    model = model.withColumn("total", F.expr("reduce(sums, 0D, (a, b) -> a + b)"))
     shares = F.array([F.expr(f"sum(value * sums[{topic}] / total) / sum(value)") for topic in range(n_topics)])
     mixes = (
         lookup(vectors.join(documents.select("document", "business_id"), "document"), model, ["word"])

@@ -25,7 +25,7 @@ def grown_entries(entries: DataFrame, added: DataFrame) -> DataFrame:
 
 
 def pair_gains(grown: DataFrame) -> DataFrame:
-    """The ``support`` that each pair gains, from ``basket, item, is_new`` rows: new items with old ones and each other."""
+    """The ``support`` that each pair gains from ``basket, item, is_new`` rows: new with old, and new with new."""
     fresh = grown.where("is_new").selectExpr("basket", "item AS new_item")
     pairs = tiled_join(fresh, grown, ["basket"]).where("NOT is_new OR new_item < item")
     ordered = pairs.selectExpr("least(item, new_item) AS item_a", "greatest(item, new_item) AS item_b")

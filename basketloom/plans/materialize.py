@@ -68,7 +68,7 @@ def scratch_scope() -> Iterator[None]:
 
 @contextmanager
 def passes() -> Iterator[Callable[..., None]]:
-    """For a loop. The yielded ``keep_only(*rows)`` removes what the block has materialized and those rows do not read."""
+    """For a loop. The yielded ``keep_only(*rows)`` removes the block's tables that those rows do not read."""
     made: list[TemporaryFolder] = []
 
     def keep_only(*rows: DataFrame) -> None:

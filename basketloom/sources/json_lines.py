@@ -33,7 +33,9 @@ def read_reviews(spark: SparkSession, path: str, infer_schema: bool = False, fie
     return _read(spark, path, "reviews", infer_schema, fields)
 
 
-def read_businesses(spark: SparkSession, path: str, infer_schema: bool = False, fields: Sequence[str] = ()) -> DataFrame:
+def read_businesses(
+    spark: SparkSession, path: str, infer_schema: bool = False, fields: Sequence[str] = ()
+) -> DataFrame:
     """Read businesses, by the same rules as ``read_reviews``."""
     return _read(spark, path, "businesses", infer_schema, fields)
 

@@ -109,6 +109,7 @@ def test_a_very_deep_line_is_not_skipped(spark):
 
 def test_repeated_rows_do_not_change_which_copies_are_found(spark):
     rows = [(f"r{n}", " ".join(f"w{word}" for word in range(n, n + 18))) for n in range(60)]
-    once, repeated = (index_texts(frame(spark, "id string, text string", rows * n), "id").materialized() for n in (1, 80))
+    tables = (frame(spark, "id string, text string", rows * n_copies) for n_copies in (1, 80))
+    once, repeated = (index_texts(table, "id").materialized() for table in tables)
     assert once.banding == repeated.banding
     assert_same_rows(near_copies(repeated), rows_of(near_copies(once)))
