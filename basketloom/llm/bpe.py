@@ -12,7 +12,6 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructType
@@ -26,6 +25,9 @@ from basketloom.plans.materialize import materialize, release
 # Longer words are never broadcast, so that the number of words bounds the size.
 _LONGEST_BROADCAST_WORD = 32
 
+# A row costs far more than a probe of a broadcast join, so a row holds this many words or ids.
+_ELEMENTS_PER_ROW = 8
+
 
 def _encode_words(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
     encode_all = vocabulary.word_encoder()
@@ -40,38 +42,49 @@ def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def _rare_ids(docs: DataFrame, vocabulary: Vocabulary, words: DataFrame, frequent: DataFrame) -> DataFrame:
-    """For each document, the ``ids`` of its words that are not frequent, in the order of their positions."""
-    places = keyed(docs, text=F.col("text")).select(*KEY, F.posexplode(split_words(vocabulary)).alias("position", "word"))
+    """For each document, the ``ids`` of its rare words by position, with the spare id between two words."""
     return (
-        places.join(F.broadcast(frequent), "word", "left_anti")
+        keyed(docs, text=F.col("text"))
+        .select(*KEY, F.posexplode(split_words(vocabulary)).alias("position", "word"))
+        .join(F.broadcast(frequent), "word", "left_anti")
         .join(words.hint("merge"), "word", "left")
         .select(*KEY, "position", "ids")
         .distinct()
         .groupBy(KEY)
-        .agg(F.sort_array(F.collect_list(F.struct("position", "ids")))["ids"].alias("ids"))
+        .agg(F.expr(f"listagg(ids, X'{vocabulary.spare_id.tobytes().hex()}') WITHIN GROUP (ORDER BY position) AS ids"))
     )
 
 
-def _one_per_element(rows: DataFrame, row: Column, elements: Column, name: str) -> DataFrame:
-    """One row per element, in order. The first, which is there even for no elements, carries the ``row``."""
-    exploded = rows.select(row.alias("row"), F.posexplode_outer(elements).alias("position", name))
-    position = F.coalesce("position", F.lit(0))
-    return exploded.select(F.when(position == 0, F.col("row")).alias("row"), position.alias("position"), name)
+def _joined_parts(rows: DataFrame, row: Column, elements: Column, table: DataFrame, missing: bytes) -> DataFrame:
+    """Join each element of an array to its bytes in a bounded two-column ``table``, by broadcast.
+
+    A result row has the ``position`` of several consecutive elements and their bytes as one ``part``.
+    The first, which is there even for no elements, carries the ``row``.
+    """
+    parts = rows.select(row.alias("row"), elements.alias("elements")).selectExpr(
+        "*", f"explode(sequence(0, greatest(size(elements) - 1, 0), {_ELEMENTS_PER_ROW})) AS position"
+    )
+    found = []
+    for lane in range(_ELEMENTS_PER_ROW):
+        at, key, value = F.col("position") + lane, f"key_{lane}", f"value_{lane}"
+        parts = parts.join(F.broadcast(table.toDF(key, value)), F.get("elements", at) == F.col(key), "left")
+        found.append(F.when(at < F.size("elements"), F.coalesce(value, F.lit(missing))).otherwise(F.lit(b"")))
+    return parts.select(F.expr("IF(position = 0, row, NULL) AS row"), "position", F.concat(*found).alias("part"))
 
 
-def _whole_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.StructArray, pa.Array, np.ndarray]]:
-    """Undo ``_one_per_element``: some rows, the ``part`` joined to each of their elements, and each row's offset.
+def _whole_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.StructArray, np.ndarray, np.ndarray]]:
+    """From ``_joined_parts``: some rows, their bytes end to end, and each row's offset in those.
 
-    A broadcast join leaves the elements in their task and in their order, so this takes no shuffle.
+    A broadcast join leaves the parts in their task and in their order, so this takes no shuffle.
     """
 
-    def gathered(parts: list[pa.RecordBatch]) -> tuple[pa.StructArray, pa.Array, np.ndarray]:
+    def gathered(parts: list[pa.RecordBatch]) -> tuple[pa.StructArray, np.ndarray, np.ndarray]:
         batch = pa.concat_batches(parts)
         positions = batch["position"].to_numpy()
-        if positions[0] or ((positions[1:] != 0) & (np.diff(positions) != 1)).any():
-            raise RuntimeError("the elements of a row arrived out of order")
-        starts = np.flatnonzero(positions == 0)
-        return batch["row"].take(starts), batch["part"], np.append(starts, len(positions))
+        if positions[0] or ((positions[1:] != 0) & (np.diff(positions) != _ELEMENTS_PER_ROW)).any():
+            raise RuntimeError("the parts of a row arrived out of order")
+        starts, (data, edges) = np.flatnonzero(positions == 0), unpack_binary(batch["part"])
+        return batch["row"].take(starts), data, edges[np.append(starts, len(positions))]
 
     unfinished: list[pa.RecordBatch] = []
     for batch in batches:
@@ -85,23 +98,27 @@ def _whole_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.StructAr
         yield gathered(unfinished)
 
 
-def _join_ids(batches: Iterable[pa.RecordBatch], id_type: np.dtype) -> Iterator[pa.RecordBatch]:
-    for rows, parts, offsets in _whole_rows(batches):
-        data, edges = unpack_binary(pc.replace_with_mask(parts, parts.is_null(), rows.field("rare").flatten()))
-        ids = lists(edges[offsets] // id_type.itemsize, data.view(id_type).astype(np.int32))
-        yield pa.record_batch([rows.field("kept"), ids], ["kept", "result"])
+def _join_ids(batches: Iterable[pa.RecordBatch], spare_id: np.unsignedinteger) -> Iterator[pa.RecordBatch]:
+    """The spare id stands in for each rare word. Put the row's ``rare`` ids in those places."""
+    for rows, data, offsets in _whole_rows(batches):
+        ids, offsets = data.view(spare_id.dtype), offsets // spare_id.itemsize
+        rare = np.frombuffer(spare_id.tobytes().join([*rows.field("rare").drop_null().to_pylist(), b""]), ids.dtype)
+        holes, sizes = np.flatnonzero(ids == spare_id), np.ones(len(ids), np.int64)
+        sizes[holes] = np.diff(np.flatnonzero(rare == spare_id), prepend=-1) - 1
+        filled = np.repeat(ids, sizes).astype(np.int32)
+        filled[filled == spare_id] = rare[rare != spare_id]
+        yield pa.record_batch([rows.field("kept"), lists(offsets_of(sizes)[offsets], filled)], ["kept", "result"])
 
 
 def _join_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, parts, offsets in _whole_rows(batches):
-        data, edges = unpack_binary(parts.fill_null(b""))
-        texts = [text.decode(errors="replace") for text in pack_binary(data, edges[offsets]).to_pylist()]
+    for rows, data, offsets in _whole_rows(batches):
+        texts = [text.decode(errors="replace") for text in pack_binary(data, offsets).to_pylist()]
         yield pa.record_batch([rows.field("kept"), pa.array(texts, pa.string())], ["kept", "result"])
 
 
 def _reassembled(parts: DataFrame, join: Callable, name: str, kind: DataType, **arguments) -> DataFrame:
     schema = StructType().add("kept", parts.schema["row"].dataType["kept"].dataType).add("result", kind)
-    rows = map_batches(parts.select("row", "position", "part"), join, schema, **arguments)
+    rows = map_batches(parts, join, schema, **arguments)
     return rows.select(F.col("kept").withField(name, F.col("result")).alias("kept")).select("kept.*")
 
 
@@ -126,9 +143,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, max_broadcast_words: int = 5
 
     with_rare, found = join_facts(docs, document_key(), rare)
     row = F.struct(_others(docs, "text", "token_ids"), F.col(found)["ids"].alias("rare"))
-    places = _one_per_element(with_rare, row, split_words(vocabulary), "word").join(F.broadcast(frequent), "word", "left")
-    parts = places.withColumn("part", F.when(F.col("word").isNull(), F.lit(b"")).otherwise(F.col("ids")))
-    return _reassembled(parts, _join_ids, "token_ids", ArrayType(IntegerType()), id_type=vocabulary.id_type)
+    parts = _joined_parts(with_rare, row, split_words(vocabulary), frequent, missing=vocabulary.spare_id.tobytes())
+    return _reassembled(parts, _join_ids, "token_ids", ArrayType(IntegerType()), spare_id=vocabulary.spare_id)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -137,9 +153,9 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Bytes that are no UTF-8 become U+FFFD, and null or unknown ids are skipped. A null or empty list
     gives the empty text. Every row is decoded on its own, and an empty table gives an empty one.
     """
-    pieces = rows.sparkSession.createDataFrame(vocabulary.pieces()).withColumnRenamed("piece", "part")
-    ids = _one_per_element(rows, F.struct(_others(rows, "token_ids", "text")), F.col("token_ids"), "id")
-    return _reassembled(ids.join(F.broadcast(pieces), "id", "left"), _join_pieces, "text", StringType())
+    pieces = materialize(rows.sparkSession.createDataFrame(vocabulary.pieces()))
+    parts = _joined_parts(rows, F.struct(_others(rows, "token_ids", "text")), F.col("token_ids"), pieces, missing=b"")
+    return _reassembled(parts, _join_pieces, "text", StringType())
 
 
 def _id_bytes(ids: pa.ListArray) -> pa.Array:

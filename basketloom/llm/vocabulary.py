@@ -68,7 +68,10 @@ class Vocabulary:
         ):
             raise ValueError("only plain byte-level BPE tokenizers are supported")
         self.special = {token["content"]: token["id"] for token in added if match_special or not token["special"]}
-        self.id_type = np.min_scalar_type(max([*content["model"]["vocab"].values(), *self.special.values()]))
+        n_ids = 1 + max([*content["model"]["vocab"].values(), *self.special.values()])
+        # The narrowest type for the ids, and a number of that type that is no id.
+        self.id_type = np.min_scalar_type(n_ids)
+        self.spare_id = self.id_type.type(n_ids)
 
     def word_encoder(self) -> Callable[[Iterable[str]], pa.Array]:
         """Inside a task: a function from words to their ids, each word's packed as numbers of ``id_type``."""
