@@ -70,7 +70,7 @@ def _in_sections(turns: DataFrame, section_turns: int, history_turns: int) -> Da
     )
     system = (
         own.groupBy("conversation")
-        .agg(F.expr("min(IF(turn.role = 'system', struct(index, turn), NULL)) AS system"), F.max("section").alias("last"))
+        .agg(F.expr("min(IF(turn.role = 'system', (index, turn), NULL)) AS system"), F.max("section").alias("last"))
         .selectExpr("conversation", "system.*", "explode(sequence(0, last)) AS section", "true AS lent")
         .where(F.col("index") < F.col("section") * section_turns - history_turns)
     )
@@ -79,7 +79,7 @@ def _in_sections(turns: DataFrame, section_turns: int, history_turns: int) -> Da
 
 
 def _with_prefix_sums(sections: DataFrame) -> DataFrame:
-    """One row per section: its ``turns``, the place of the first ``system`` turn or -1, and the tokens ``before`` each."""
+    """One row per section: its ``turns``, the tokens ``before`` each, and the first ``system`` turn or -1."""
     in_order = Window.partitionBy(_SECTION).orderBy("turn").rowsBetween(Window.unboundedPreceding, 0)
     return (
         sections.withColumn("total", F.sum("turn.n_tokens").over(in_order))
@@ -97,7 +97,7 @@ def _with_prefix_sums(sections: DataFrame) -> DataFrame:
 
 
 def _tokens_between(start: str, stop: str) -> str:
-    """SQL for the tokens of a window of the turns from ``start`` up to ``stop``, with a system turn from before them."""
+    """SQL for the tokens of the turns from ``start`` up to ``stop``, and of a system turn before them."""
     retained = f"IF(system >= 0 AND system < {start}, get(turns, system).n_tokens, 0)"
     return f"(before[{stop}] - before[{start}] + {retained})"
 
@@ -127,15 +127,18 @@ def _spans(sections: DataFrame, max_tokens: int, history_turns: int, history_tok
 
 
 def _loss_spans(parts: Column, n_repeated: Column) -> Column:
-    def step(state: Column, part: Column) -> Column:
-        start = state["length"] + F.length(part["head"])
+    def state(length: Column, n_turns: Column, spans: Column) -> Column:
+        return F.struct(length.alias("length"), n_turns.alias("n_turns"), spans.alias("spans"))
+
+    def step(so_far: Column, part: Column) -> Column:
+        start = so_far["length"] + F.length(part["head"])
         stop = start + F.length(part["body"])
-        target = F.array_append(state["spans"], F.struct(start.alias("start"), stop.alias("stop")))
-        spans = F.when(part["by_assistant"] & (state["n_turns"] >= n_repeated), target).otherwise(state["spans"])
-        return F.struct((stop + len(TURN_END)).alias("length"), (state["n_turns"] + 1).alias("n_turns"), spans.alias("spans"))
+        with_target = F.array_append(so_far["spans"], F.struct(start.alias("start"), stop.alias("stop")))
+        spans = F.when(part["by_assistant"] & (so_far["n_turns"] >= n_repeated), with_target).otherwise(so_far["spans"])
+        return state(stop + len(TURN_END), so_far["n_turns"] + 1, spans)
 
-    nothing = F.expr("struct(0 AS length, 0 AS n_turns, CAST(array() AS ARRAY<STRUCT<start: INT, stop: INT>>) AS spans)")
-    return F.aggregate(parts, nothing, step, lambda state: state["spans"])
+    nothing = state(F.lit(0), F.lit(0), F.array().cast("array<struct<start: int, stop: int>>"))
+    return F.aggregate(parts, nothing, step, lambda last: last["spans"])
 
 
 def _part(turn: Column) -> Column:
@@ -175,10 +178,8 @@ def format_conversations(
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
     n_tokens = F.greatest(estimated_tokens(text) if text_tokens is None else text_tokens, F.lit(0)) + _TEMPLATE_TOKENS
     # Structs sort by their fields in order, and join even where a field is null.
-    rows = turns.select(
-        F.struct("conv_id").alias("conversation"),
-        F.struct(F.isnull("turn").alias("unnumbered"), "turn", role, text, n_tokens.cast("long").alias("n_tokens")).alias("turn"),
-    )
+    turn = F.struct(F.isnull("turn").alias("unnumbered"), "turn", role, text, n_tokens.cast("long").alias("n_tokens"))
+    rows = turns.select(F.struct("conv_id").alias("conversation"), turn.alias("turn"))
     sections = _with_prefix_sums(_in_sections(rows, section_turns, history_turns))
     windows = (
         _spans(sections, max_tokens, history_turns, history_tokens)

@@ -39,7 +39,7 @@ def _unit_rows(vectors: pa.ListArray) -> np.ndarray:
 
 
 def _choose_pivots(nodes: DataFrame, n_pivots: int, radius: float) -> dict[int, np.ndarray]:
-    """Random vectors, by number of dimensions. Those close to an earlier one are left out: they would split a cluster."""
+    """Random vectors by number of dimensions, without those so close to an earlier one as to split a cluster."""
     sample = nodes.select("vector").orderBy(F.xxhash64("vector")).limit(n_pivots).toArrow()["vector"].combine_chunks()
     sizes, pivots = sample.value_lengths().to_numpy(), {}
     for size in np.unique(sizes).tolist():
@@ -87,7 +87,7 @@ def _tiles(placed: DataFrame, block_size: int) -> DataFrame:
         entries.join(pinned(cells, n_cells), _CELL)
         .withColumn("block", own)
         .withColumn("other", each_block(F.when(resident, residents + visitors).otherwise(residents)))
-        .select(*entries.columns, "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        .selectExpr(*entries.columns, "block", "least(block, other) AS low", "greatest(block, other) AS high")
     )
 
 
@@ -161,6 +161,7 @@ def embedding_classes(
     def described(found: Column) -> Column:
         n_links = F.coalesce(found["n_copies"] - 1, F.lit(0)) + F.coalesce(found["n_links"], F.lit(0))
         least = F.coalesce(found["component_id"], F.col("vec_id"))
-        return F.struct(n_links.alias("n_links"), least.alias("component_id"), least.eqNullSafe(F.col("vec_id")).alias("kept"))
+        kept = least.eqNullSafe(F.col("vec_id"))
+        return F.struct(n_links.alias("n_links"), least.alias("component_id"), kept.alias("kept"))
 
     return with_facts(vectors, {"label": F.col("label"), "vector": F.col("embedding")}, classes, described)

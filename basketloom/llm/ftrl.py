@@ -31,7 +31,7 @@ class Ftrl:
         return -excess / ((self.beta + gradient_norms) / self.alpha + self.l2)
 
     def fit(self, examples: Sequence[np.ndarray], labels: np.ndarray, values: np.ndarray) -> np.ndarray:
-        """The weight of every coordinate. An example lists its distinct coordinates, which then take their ``values``."""
+        """The weight of every coordinate. An example lists the distinct ones that take their ``values``."""
         evidence, gradient_norms, random = np.zeros(len(values)), np.zeros(len(values)), np.random.default_rng(0)
         for _ in range(self.n_epochs):
             for example in random.permutation(len(labels)):

@@ -20,7 +20,9 @@ _NEVER_OPEN = frozenset("area base body br col embed head hr html img input link
 # Elements that end when the next of their kind starts.
 _SIBLINGS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 # Elements, and words in a class, id or role, that mark what is no part of an article.
-_NOISE_TAGS = frozenset("aside audio button canvas dialog footer label menu nav object select svg template video".split())
+_NOISE_TAGS = frozenset(
+    "aside audio button canvas dialog footer label menu nav object select svg template video".split()
+)
 _NOISE_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies dialog disqus footer gdpr masthead menu modal nav navbar

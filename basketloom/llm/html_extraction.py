@@ -82,9 +82,10 @@ def extract_articles(pages: DataFrame, winners: DataFrame | None = None) -> Data
     defaults to the ``winning_paths`` of these pages; pass an earlier crawl's to save that pass.
 
     A page with no host in its ``url``, or with none of its host's paths, takes its own best
-    container. Equal scores go to the outermost or first path, and equal votes to the path that sorts
-    first. A page that is null or has no article gives the empty text. Repeated rows each vote and get equal results. Pages of any length
-    or depth are read whole, and an empty table gives an empty one.
+    container. Equal scores go to the outermost or first path, and equal votes to the path that
+    sorts first. A page that is null or has no article gives the empty text. Repeated rows each vote
+    and get equal results. Pages of any length or depth are read whole, and an empty table gives an
+    empty one.
     """
     return with_facts(
         pages,

@@ -44,8 +44,8 @@ def _cut(
         row, piece = np.repeat(np.arange(len(n_ids)), n_pieces), ranges(np.zeros_like(n_ids), n_pieces)
         stop = n_ids[row] - (n_pieces[row] - 1 - piece) * capacity
         start = np.maximum(stop - capacity, 0)
-        columns = [piece.astype(np.int32), start, stop - start, lists(offsets_of(stop - start), ids)]
-        yield pa.record_batch([batch["doc_id"].take(row), *columns], ["doc_id", "piece", "start", "length", "token_ids"])
+        place = {"doc_id": batch["doc_id"].take(row), "piece": piece.astype(np.int32), "start": start}
+        yield pa.record_batch(place | {"length": stop - start, "token_ids": lists(offsets_of(stop - start), ids)})
 
 
 def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: int = 1024) -> DataFrame:

@@ -65,7 +65,8 @@ def _distinct_per_row(n_rows: int, rows: np.ndarray, values: np.ndarray) -> pa.L
 
 
 def _all_features(texts: pa.Array) -> pa.Array:
-    return pa.concat_arrays([_distinct_per_row(len(texts[part]), *_features(texts[part])) for part in text_slices(texts)])
+    parts = (texts[part] for part in text_slices(texts))
+    return pa.concat_arrays([_distinct_per_row(len(part), *_features(part)) for part in parts])
 
 
 def _known_features(texts: pa.Array, known: np.ndarray) -> pa.ListArray:
@@ -168,8 +169,8 @@ def train(
 
 def _scores(texts: pa.Array, model: ToxicityModel) -> pa.Array:
     found = _known_features(texts, model.features)
-    margins = np.bincount(found.value_parent_indices().to_numpy(), model.weights[found.flatten().to_numpy()], len(texts))
-    return pa.array(sigmoid(margins + model.bias))
+    rows, weights = found.value_parent_indices().to_numpy(), model.weights[found.flatten().to_numpy()]
+    return pa.array(sigmoid(model.bias + np.bincount(rows, weights, len(texts))))
 
 
 def toxicity_score(model: ToxicityModel, column: str = "text") -> Column:

@@ -40,7 +40,7 @@ def odd_documents():
         (902, " \t\r\n\x0b\x0c "),
         (903, "one"),
         (904, "Two Words"),
-        (905, "İstanbul ΣΟΦΟΣ 世界 🙂 no break nul\x00byte " * 9),
+        (905, "İstanbul ΣΟΦΟΣ 世界 🙂 no\u00a0break nul\x00byte " * 9),
         (906, prose(40_000, "long") + " " + shared),
         (907, shared),
         (907, shared),
@@ -64,5 +64,7 @@ def least_ids(ids, linked):
     for row in range(len(ids)):
         joined = [group for group in groups if any(linked(row, other) for other in group)]
         groups = [group for group in groups if group not in joined] + [{row}.union(*joined)]
-    least = {row: min((ids[at] for at in group if ids[at] is not None), default=None) for group in groups for row in group}
+    least = {}
+    for group in groups:
+        least |= dict.fromkeys(group, min((ids[row] for row in group if ids[row] is not None), default=None))
     return [least[row] for row in range(len(ids))]

@@ -14,8 +14,8 @@ from basketloom.llm.vocabulary import DEFAULT_FILE, Vocabulary, split_words
 from tests.llm.corpora import documents, odd_documents, with_clashing_columns
 
 FRAGMENTS = [
-    *["<|endoftext|>", "<|", "|>", "'s", "'LL", "'ll", "'", "it", "The", "é", "é", "42", "½", "!?", "🙂", "世界"],
-    *[" ", " ", "  ", "\n", "\t", "\r\n", " ", "\u0085", " ", "　", "​", "\x1c", "\x00", "﻿"],
+    *["<|endoftext|>", "<|", "|>", "'s", "'LL", "'ll", "'", "it", "The", "é", "e\u0301", "42", "½", "!?", "🙂", "世界"],
+    *[" ", " ", "  ", "\n", "\t", "\r\n", "\u00a0", "\u0085", "\u2028", "\u3000", "\u200b", "\x1c", "\x00", "\ufeff"],
 ]
 
 
@@ -62,7 +62,8 @@ def test_any_ids_decode_as_in_the_library(spark, library):
 
 def test_each_distinct_word_is_one_row(spark):
     table = bpe.word_table(documents(spark, [(1, "to be or not to be"), (2, "to be")]), Vocabulary())
-    assert sorted(table.select("word", "count").collect()) == [(" be", 3), (" not", 1), (" or", 1), (" to", 1), ("to", 2)]
+    words = [" not", " or", " to", "to", " be"]
+    assert sorted(table.select("count", "word").collect()) == list(zip([1, 1, 1, 2, 3], words))
 
 
 def test_an_empty_table_stays_empty(spark):

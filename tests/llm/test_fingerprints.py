@@ -23,7 +23,7 @@ def likeness(spark, pairs, scheme=MinHashScheme()):
 @pytest.mark.parametrize("n_bits", [1, 4])
 def test_likeness_estimates_jaccard_without_bias(spark, n_words, n_bits):
     shared = [prose(n_words * 3 // 4, seed) for seed in range(150)]
-    pairs = [(f"{text} {prose(n_words // 4, text + 'a')}", f"{text} {prose(n_words // 4, text + 'b')}") for text in shared]
+    pairs = [tuple(f"{text} {prose(n_words // 4, text + side)}" for side in "ab") for text in shared]
     errors = np.array(likeness(spark, pairs, MinHashScheme(n_bits=n_bits))) - [jaccard(*pair) for pair in pairs]
     assert abs(errors.mean()) < 0.015
     assert errors.std() < (0.07 if n_bits == 1 else 0.04)
@@ -31,8 +31,8 @@ def test_likeness_estimates_jaccard_without_bias(spark, n_words, n_bits):
 
 def test_the_extremes(spark):
     long = prose(20_000, 1)
-    pairs = [(None, ""), ("", " \n"), ("A b", "a  B"), (long, long), ("", "word"), ("a b", "b a"), (long, prose(900, 2))]
-    found = likeness(spark, pairs)
+    alike = [(None, ""), ("", " \n"), ("A b", "a  B"), (long, long)]
+    found = likeness(spark, [*alike, ("", "word"), ("a b", "b a"), (long, prose(900, 2))])
     assert found[:4] == [1.0] * 4 and all(0 <= value < 0.06 for value in found[4:])
 
 

@@ -13,6 +13,7 @@ from tests.llm.corpora import prose, rows_of, with_clashing_columns
 
 SCHEMA = "page_id long, url string, html string"
 FILLER = prose(200, "filler")
+SOUP = "<div> </div> <p> </p> <td> <li> <a> </a> <nav> </nav> <main> <!-- < > = ' & x".split()
 
 PAGES = {
     None: "",
@@ -26,7 +27,8 @@ PAGES = {
     f"""<body class="has-sidebar"><header><h1>Site</h1></header><div id="cookieNotice">{FILLER}</div>
     <div class="page with-sidebar"><div class="story"><h2>Head</h2><p>One.</p><div class="ad-slot">{FILLER}</div>
     <ul><li>Two<li class="share">Share<li>Three</ul><form>Sign up<input></form><p hidden>No<p>Four.</div>
-    <aside>{FILLER}</aside><section id="comments"><article>{FILLER}</article></section></div>""": "Head One. Two Three Four.",
+    <aside>{FILLER}</aside>
+    <section id="comments"><article>{FILLER}</article></section></div>""": "Head One. Two Three Four.",
     f"<p>Teaser</p><article><header><h1>Head</h1></header><div><p>{FILLER}</div><footer>Tags</footer></article>": (
         f"Head {FILLER}"
     ),
@@ -53,7 +55,8 @@ def post(number, text):
 def test_the_host_outvotes_a_page_whose_article_is_short(spark):
     texts = [*(prose(300, seed) for seed in range(6)), "Short.", ""]
     rows = [(at, f"https://Blog.example:8080/{at}", post(at, text)) for at, text in enumerate(texts)]
-    rows += [(8, "http://blog.example/other", "<main>Another template.</main>"), (9, "//alone.example", post(9, "Short."))]
+    rows += [(8, "http://blog.example/other", "<main>Another template.</main>")]
+    rows += [(9, "//alone.example", post(9, "Short."))]
     pages = spark.createDataFrame(rows, SCHEMA)
     assert dict(winning_paths(pages).collect()) == {"blog.example": ["body/div.post", "body/div.about"]}
     found = dict(extract_articles(pages).select("page_id", "text").collect())
@@ -64,7 +67,7 @@ def test_an_empty_table_stays_empty(spark):
     assert extract_articles(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
-@given(st.lists(st.sampled_from("<div> </div> <p> </p> <td> <li> <a> </a> <nav> </nav> <main> <!-- < > = ' & x".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 @settings(deadline=None)
 def test_any_tag_soup_is_read(parts):
     page = read_page("".join(parts))

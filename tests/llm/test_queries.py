@@ -39,10 +39,14 @@ def test_repeated_passages_match_their_sql(spark, data_dir):
     assert rows_of(queries.repeated_passages(spark, data_dir), "*") == expected
 
 
+def digest(data):
+    return hashlib.sha256(data).hexdigest()
+
+
 def test_the_token_digests_are_the_librarys(spark, data_dir, encoded):
-    digest = lambda data: hashlib.sha256(data).hexdigest()
     assert rows_of(queries.token_round_trip(spark, data_dir), "*") == Counter(
-        (doc_id, len(ids), digest(np.array(ids, "<u4")), digest(text.encode())) for doc_id, (text, ids) in encoded.items()
+        (doc_id, len(ids), digest(np.array(ids, "<u4")), digest(text.encode()))
+        for doc_id, (text, ids) in encoded.items()
     )
 
 
@@ -73,7 +77,8 @@ def test_articles_hold_no_markup_and_no_footer(spark, data_dir):
 def planted_dir(spark, tmp_path):
     """Ids below 40 hold a made-up insult, 201 is a copy of 200, and 202 quotes it."""
     rows = [(at, prose(30, at) + " grumblewort" * (at < 40)) for at in range(200)]
-    rows += [(200, prose(300, "x")), (201, prose(300, "x").replace(" ", "\n")), (202, prose(40, "x") + "|" + prose(200, "y"))]
+    rows += [(200, prose(300, "x")), (201, prose(300, "x").replace(" ", "\n"))]
+    rows += [(202, prose(40, "x") + "|" + prose(200, "y"))]
     documents(spark, rows).withColumn("n_chars", F.length("text")).write.parquet(f"{tmp_path}/documents.parquet")
     labels = spark.range(10, 150).selectExpr("id AS doc_id", "int(id < 40) AS toxic")
     labels.write.parquet(f"{tmp_path}/labels.parquet")

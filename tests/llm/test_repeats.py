@@ -20,9 +20,12 @@ from basketloom.llm.suffix_dedup import multikey_quicksort, remove_repeated_stri
 from tests.llm.corpora import documents, odd_documents, prose, rows_of, with_clashing_columns
 
 
+def rank(doc_id):
+    return math.inf if doc_id is None else doc_id
+
+
 def brute_force(rows, split, width, within_document):
     """Each row's id, tokens and which of them go."""
-    rank = lambda doc_id: math.inf if doc_id is None else doc_id
     tokenized, earliest = [(doc_id, split((text or "").encode())) for doc_id, text in rows], {}
     for doc_id, tokens in sorted(tokenized, key=lambda row: rank(row[0])):
         for at in range(len(tokens) - width + 1):
@@ -62,9 +65,11 @@ def check_strings(spark, rows, length, **options):
 def patchwork(n_documents):
     """Texts spliced from overlapping cuts of one source, so that repeats fork and rejoin. A third share one passage."""
     chance, source, common = random.Random(1), prose(300, "source").split(), prose(30, "common")
-    cut = lambda at: " ".join(source[at : at + chance.randrange(8, 40)])
-    parts = lambda seed: [cut(chance.randrange(280)), prose(3, seed), common * (seed % 3 == 0), cut(chance.randrange(280))]
-    return [(doc_id * 37 % 101, "\n".join(parts(doc_id))) for doc_id in range(n_documents)]
+    rows = []
+    for n in range(n_documents):
+        first, second = (" ".join(source[at : at + chance.randrange(8, 40)]) for at in chance.sample(range(280), 2))
+        rows.append((n * 37 % 101, "\n".join([first, prose(3, n), common * (n % 3 == 0), second])))
+    return rows
 
 
 def few_letters(joiner):
@@ -113,7 +118,11 @@ def test_a_character_cut_in_two_leaves_valid_text(spark):
     assert rows_of(result, "text", "kept_bytes") == Counter([("!", b"\xa8!")])
 
 
-@given(st.integers(0, 20).flatmap(lambda n: st.lists(st.lists(st.sampled_from([0, 1, 255]), min_size=n, max_size=n), min_size=1)))
+def byte_rows(width):
+    return st.lists(st.lists(st.sampled_from([0, 1, 255]), min_size=width, max_size=width), min_size=1)
+
+
+@given(st.integers(0, 20).flatmap(byte_rows))
 @settings(deadline=None)
 def test_multikey_quicksort_sorts(strings):
     assert [strings[at] for at in multikey_quicksort(np.array(strings, np.uint8))] == sorted(strings)

@@ -45,7 +45,8 @@ def test_odd_rows_get_scores_and_the_end_of_a_long_text_counts(spark, model):
     rows = [*odd_documents(), (1, "calm " * 50_000 + "grumblewort")]
     docs = with_clashing_columns(documents(spark, rows))
     scored = score_documents(docs, model).collect()
-    assert len(scored) == len(rows) and all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in scored)
+    assert len(scored) == len(rows)
+    assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in scored)
     assert len({row.score for row in scored if not (row.text or "").strip()}) == 1
     assert [row.predicted for row in scored if row.doc_id == 1] == [1]
     kept = drop_toxic(docs, model)
