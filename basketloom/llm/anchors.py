@@ -22,6 +22,8 @@ from basketloom.llm.hashing import Tokens, combine, sliding
 from basketloom.llm.rows import KEY, keyed, utf8
 from basketloom.plans.materialize import materialize, release
 
+_ANCHOR_ROWS = "rank long, variant long, route long, position int, settled boolean"
+
 
 class Anchors(NamedTuple):
     """Anchors in the order of their ``position``, each picked by the windows that start from ``first`` to ``last``.
@@ -47,6 +49,7 @@ class Anchoring:
     tokenize: Callable[[pa.Array], Tokens]
     window: int
     anchor: int
+    windows_at_once: int = 1 << 20
 
     def __post_init__(self) -> None:
         if not 1 <= self.anchor <= self.window:
@@ -54,16 +57,21 @@ class Anchoring:
 
     def pick(self, tokens: Tokens) -> Anchors:
         """The anchors of all windows that lie within one text."""
-        hashes = sliding(tokens.values, self.anchor)
+        parts = [self._pick_from(tokens, start) for start in range(0, len(tokens.values) + 1, self.windows_at_once)]
+        return Anchors(*map(np.concatenate, zip(*parts)))
+
+    def _pick_from(self, tokens: Tokens, start: int) -> Anchors:
+        values = tokens.values[start : start + self.windows_at_once + self.window - 1]
+        hashes = sliding(values.astype(np.uint64), self.anchor)
         # The position rides in the lower half, so a tie goes to the leftmost run.
         tagged = (hashes >> 32 << 32) | np.arange(len(hashes), dtype=np.uint64)
         picked = sliding(tagged, self.window - self.anchor + 1, np.minimum).astype(np.int32)
-        first = np.flatnonzero(np.diff(picked, prepend=np.int32(-1)))
-        last = np.append(first, len(picked))[1:] - 1
-        position = picked[first]
+        changes = np.flatnonzero(np.diff(picked, prepend=np.int32(-1)))
+        position = start + picked[changes]
         row = np.searchsorted(tokens.offsets, position, "right") - 1
-        first, last = np.maximum(first, tokens.offsets[row]), np.minimum(last, tokens.offsets[row + 1] - self.window)
-        return Anchors(row, position, first, last, hashes[position]).take(first <= last)
+        first = np.maximum(start + changes, tokens.offsets[row])
+        last = np.minimum(start + np.append(changes, len(picked))[1:] - 1, tokens.offsets[row + 1] - self.window)
+        return Anchors(row, position, first, last, hashes[picked[changes]]).take(first <= last)
 
     def marked(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Tokens, Anchors]]:
         """Inside ``map_repeated``: a few documents at a time, with their tokens and their repeated anchors."""
@@ -101,9 +109,8 @@ def map_repeated(
     However common an anchor is, one row of it per Arrow batch reaches the same task.
     """
     texts = keyed(docs, text=utf8())
-    anchors = map_batches(
-        texts, _anchor_rows, "rank long, variant long, route long, position int, settled boolean", anchoring=anchoring
-    )
+    # Routes depend on the batches. Sorted, a task that is run again makes the same batches.
+    anchors = map_batches(texts.sortWithinPartitions(KEY), _anchor_rows, _ANCHOR_ROWS, anchoring=anchoring)
     marks = materialize(
         anchors.withColumn("n_batches", F.count("*").over(Window.partitionBy("route")))
         .where("settled OR n_batches > 1")

@@ -46,8 +46,7 @@ def word_tokens(texts: pa.Array) -> Tokens:
 
 def byte_tokens(texts: pa.Array) -> Tokens:
     """One token for each byte."""
-    data, offsets = unpack_binary(texts)
-    return Tokens(data.astype(np.uint64), offsets)
+    return Tokens(*unpack_binary(texts))
 
 
 def sliding(values: np.ndarray, width: int, merge=combine) -> np.ndarray:

@@ -60,7 +60,7 @@ def _suffixes(batches: Iterable[pa.RecordBatch], anchoring: Anchoring) -> Iterat
     """The bytes ``ahead`` of each anchor and, backwards, those ``behind`` it. What no string needs is zero."""
     length, reach = anchoring.window, anchoring.window - anchoring.anchor
     for docs, tokens, all_anchors in anchoring.marked(batches):
-        around = sliding_window_view(np.pad(tokens.values.astype(np.uint8), (reach, length)), reach + length)
+        around = sliding_window_view(np.pad(tokens.values, (reach, length)), reach + length)
         for start in range(0, len(all_anchors.row), _SUFFIXES_AT_ONCE):
             anchors = all_anchors.take(slice(start, start + _SUFFIXES_AT_ONCE))
             nearest, farthest = anchors.position - anchors.last, anchors.position - anchors.first

@@ -128,10 +128,10 @@ def test_multikey_quicksort_sorts(strings):
     assert [strings[at] for at in multikey_quicksort(np.array(strings, np.uint8))] == sorted(strings)
 
 
-@given(st.lists(st.text("ab", max_size=40), min_size=1), st.integers(1, 12), st.integers(0, 9))
+@given(st.lists(st.text("ab", max_size=40), min_size=1), st.integers(1, 12), st.integers(0, 9), st.integers(1, 200))
 @settings(deadline=None)
-def test_every_window_picks_one_anchor_and_equal_windows_pick_alike(texts, anchor, slack):
-    anchoring = Anchoring(hashing.byte_tokens, anchor + slack, anchor)
+def test_every_window_picks_one_anchor_and_equal_windows_pick_alike(texts, anchor, slack, windows_at_once):
+    anchoring = Anchoring(hashing.byte_tokens, anchor + slack, anchor, windows_at_once)
     anchors, joined = anchoring.pick(anchoring.tokenize(pa.array(texts, pa.binary()))), "".join(texts)
     picks = [
         (joined[at : at + anchoring.window], position - at)
