@@ -5,6 +5,9 @@ Each vector lives in the cell of its nearest pivot. If two vectors of different
 the segment between them crosses the plane that parts the two pivots, and by the triangle inequality
 one of them is within r / 2 of that plane. So a vector visits the cells whose plane is that near,
 and every cell can be joined on its own. The pivots change only the cost, never the result.
+
+By the same inequality, the vectors within r / 2 of their pivot are all linked to each other. That
+core of a cell is counted instead of compared, so a large group of close copies stays linear.
 """
 
 from __future__ import annotations
@@ -24,6 +27,8 @@ from basketloom.plans.materialize import materialize, materialize_counting, mate
 from basketloom.plans.skew import block_count, each_block, fan_out, group_sizes, lookup, pinned
 
 _CELL = ["label", "n_dimensions", "cell"]
+_PLACE = "home int, in_core boolean, visits array<int>"
+_LINKS = "node long, other long, n_links long"
 
 # Rounding errors are far below this, so they never keep a vector from a cell that it should visit.
 _SLACK = 1e-6
@@ -39,20 +44,22 @@ def _unit_rows(vectors: pa.ListArray) -> np.ndarray:
 
 
 def _choose_pivots(nodes: DataFrame, n_pivots: int, radius: float) -> dict[int, np.ndarray]:
-    """Random vectors by number of dimensions, without those so close to an earlier one as to split a cluster."""
+    """Random vectors by number of dimensions. Those of one cluster give way to its centre, so that it is not split."""
     sample = nodes.select("vector").orderBy(F.xxhash64("vector")).limit(n_pivots).toArrow()["vector"].combine_chunks()
     sizes, pivots = sample.value_lengths().to_numpy(), {}
+    close = max(1 - 2 * radius**2 - _SLACK, 0.5)
     for size in np.unique(sizes).tolist():
         points = _unit_rows(sample.filter(sizes == size))
-        apart = [(points[:at] @ point < 1 - 2 * radius**2).all() for at, point in enumerate(points)]
-        pivots[size] = points[apart]
+        clusters = (np.flatnonzero(points @ point >= close) for point in points)
+        centres = np.array([points[members].sum(axis=0) for at, members in enumerate(clusters) if members[0] == at])
+        pivots[size] = centres / np.linalg.norm(centres, axis=1, keepdims=True)
     return pivots
 
 
 def _place(vectors: pa.ListArray, n_cells: pa.Array, pivots: dict[int, np.ndarray], radius: float) -> pa.Array:
-    """Each vector's ``home`` among the first ``n_cells`` pivots, and the other cells that it ``visits``."""
+    """Each vector's ``home`` among the first ``n_cells`` pivots, whether it is ``in_core``, and its ``visits``."""
     sizes, n_cells = vectors.value_lengths().to_numpy(), n_cells.to_numpy()
-    homes, visits = np.zeros(len(vectors), np.int32), [[]] * len(vectors)
+    homes, in_core, visits = np.zeros(len(vectors), np.int32), np.zeros(len(vectors), bool), [[]] * len(vectors)
     for size, all_points in pivots.items():
         matching = np.flatnonzero(sizes == size)
         for start in range(0, len(matching), _VECTORS_AT_ONCE):
@@ -61,34 +68,55 @@ def _place(vectors: pa.ListArray, n_cells: pa.Array, pivots: dict[int, np.ndarra
             cosines = _unit_rows(vectors.take(rows)) @ points.T
             cosines[np.arange(len(points)) >= n_cells[rows, None]] = -np.inf
             homes[rows] = cosines.argmax(axis=1)
+            in_core[rows] = cosines.max(axis=1) >= 1 - radius**2 / 8 + _SLACK
             between_pivots = np.sqrt(np.maximum(2 - 2 * points[homes[rows]] @ points.T, 0))
             near = cosines.max(axis=1, keepdims=True) - cosines <= between_pivots * radius / 2 + _SLACK
             near[np.arange(len(rows)), homes[rows]] = False
             for row, cells in zip(rows, near):
                 visits[row] = np.flatnonzero(cells).tolist()
-    return pa.StructArray.from_arrays([homes, pa.array(visits, pa.list_(pa.int32()))], ["home", "visits"])
+    visits = pa.array(visits, pa.list_(pa.int32()))
+    return pa.StructArray.from_arrays([homes, in_core, visits], ["home", "in_core", "visits"])
+
+
+def _tiles(entries: DataFrame) -> DataFrame:
+    """Send each entry to the tiles of its block. A cell's blocks are numbered: core, other residents, visitors.
 
+    A tile pairs a ``low`` block with a ``high`` one, but never two of the core or two of the visitors.
+    """
+    core, outer, visitors = F.col("core_blocks"), F.col("outer_blocks"), F.col("visitor_blocks")
+
+    def by_kind(in_core: Column, resident: Column, visitor: Column) -> Column:
+        return F.when(F.col("cell") != F.col("home"), visitor).when(F.col("in_core"), in_core).otherwise(resident)
 
-def _tiles(placed: DataFrame, block_size: int) -> DataFrame:
-    """Cut each cell's residents and visitors into blocks. A tile is a ``low`` block of residents and a ``high`` one."""
+    nothing, everything = F.lit(0), core + outer + visitors
+    own = by_kind(nothing, core, core + outer) + fast_bucket(by_kind(core, outer, visitors), "node")
+    start, stop = by_kind(core, nothing, nothing), by_kind(everything, everything, core + outer)
+    return (
+        entries.withColumn("block", own)
+        .withColumn("other", F.explode(F.when(start < stop, F.sequence(start, stop - 1))))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .select(*_CELL, "low", "high", "block", "node", "n_copies", "home", "visits", "vector")
+    )
+
+
+def _join_cells(placed: DataFrame, threshold: float, block_size: int) -> DataFrame:
+    """Rows as from ``_join_tile``, for all tiles and all cores."""
     entries = placed.withColumn("cell", F.explode(F.array_append("visits", F.col("home"))))
     resident = F.col("cell") == F.col("home")
+    in_core = resident & F.col("in_core")
     cells, n_cells = materialize_counting(
-        entries.groupBy(_CELL)
-        .agg(
-            block_count(F.count_if(resident), block_size).alias("resident_blocks"),
+        entries.groupBy(_CELL).agg(
+            block_count(F.count_if(in_core), block_size).alias("core_blocks"),
+            block_count(F.count_if(resident & ~in_core), block_size).alias("outer_blocks"),
             block_count(F.count_if(~resident), block_size).alias("visitor_blocks"),
+            F.sum(F.when(in_core, F.col("n_copies"))).alias("core_copies"),
+            F.min(F.when(in_core, F.col("node"))).alias("core_node"),
         )
-        .where("resident_blocks > 0")
-    )
-    residents, visitors = F.col("resident_blocks"), F.col("visitor_blocks")
-    own = F.when(resident, fast_bucket(residents, "node")).otherwise(residents + fast_bucket(visitors, "node"))
-    return (
-        entries.join(pinned(cells, n_cells), _CELL)
-        .withColumn("block", own)
-        .withColumn("other", each_block(F.when(resident, residents + visitors).otherwise(residents)))
-        .selectExpr(*entries.columns, "block", "least(block, other) AS low", "greatest(block, other) AS high")
     )
+    entries = entries.join(pinned(cells, n_cells), _CELL)
+    cores = entries.where(in_core).selectExpr("node", "core_node AS other", "core_copies - n_copies AS n_links")
+    tiles = fan_out(_tiles(entries), *_CELL, "low", "high").groupBy(*_CELL, "low", "high")
+    return map_groups(tiles, _join_tile, _LINKS, threshold=threshold).unionByName(cores)
 
 
 def _join_tile(tile: pa.Table, threshold: float) -> pa.Table:
@@ -146,14 +174,13 @@ def embedding_classes(
         group_sizes(nodes, ["label"], "size").select("label", n_cells), most=F.max("n_cells")
     )
     pivots = _choose_pivots(nodes, measured["most"] or 1, radius)
-    place = map_columns(_place, "home int, visits array<int>", "vector", "n_cells", pivots=pivots, radius=radius)
+    place = map_columns(_place, _PLACE, "vector", "n_cells", pivots=pivots, radius=radius)
     placed = materialize(
         lookup(nodes, labels, ["label"])
         .withColumn("place", place)
         .select("label", "n_dimensions", "node", "n_copies", "vector", "place.*")
     )
-    tiles = fan_out(_tiles(placed, block_size), *_CELL, "low", "high").groupBy(*_CELL, "low", "high")
-    links = materialize(map_groups(tiles, _join_tile, "node long, other long, n_links long", threshold=threshold))
+    links = materialize(_join_cells(placed, threshold, block_size))
     degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     classes = with_component_id(nodes.join(degrees, "node", "left"), links)
     release(nodes, labels, placed, links)

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from basketloom.llm import embedding_dedup
 from basketloom.llm.embedding_dedup import embedding_classes
 from tests.llm.corpora import least_ids, rows_of, with_clashing_columns
 
@@ -59,3 +60,13 @@ def all_pairs(rows, threshold):
 def test_links_and_groups_match_all_pairs(spark, rows, threshold, options):
     found = embedding_classes(with_clashing_columns(spark.createDataFrame(rows, SCHEMA)), threshold, **options)
     assert rows_of(found, "vec_id", "n_links", "component_id", "kept") == all_pairs(rows, threshold)
+
+
+def test_a_large_group_of_close_copies_is_counted_and_not_compared(spark, monkeypatch):
+    chance, n_tiled, tiles = np.random.default_rng(0), [], embedding_dedup._tiles
+    monkeypatch.setattr(embedding_dedup, "_tiles", lambda rows: n_tiled.append(tiles(rows).count()) or tiles(rows))
+    points = np.vstack([chance.normal(size=32) + 0.01 * chance.normal(size=(3000, 32)), chance.normal(size=(20, 32))])
+    table = spark.createDataFrame([(at, point.tolist(), 0) for at, point in enumerate(points)], SCHEMA)
+    found = rows_of(embedding_classes(table, block_size=50), "n_links", "component_id")
+    assert found == Counter([(2999, 0)] * 3000 + [(0, at) for at in range(3000, 3020)])
+    assert n_tiled[0] < 3 * len(points)
