@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketloom.sources import files
 from basketloom.sources.tables import table_path
 
 # The columns that the queries read. A table may have more.
@@ -15,6 +16,8 @@ COLUMNS = {
     "conversations": ["conv_id", "turn", "role", "text"],
 }
 
+_SMALL_BYTES = 64 << 20
+
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the needed columns of a table."""
@@ -22,8 +25,9 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal out a table whose files are too few and too small to occupy half the cores."""
-    n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) >= n_cores or 2 * rows.rdd.getNumPartitions() > n_cores:
-        return rows
-    return rows.repartition(n_cores)
+    """Deal out a small table of few files, which Spark would otherwise leave to one or two tasks."""
+    spark, paths = rows.sparkSession, rows.inputFiles()
+    n_cores = spark.sparkContext.defaultParallelism
+    if len(paths) < n_cores and sum(files.fingerprint(spark, path)[0] for path in paths) < _SMALL_BYTES:
+        return rows.repartition(n_cores)
+    return rows
