@@ -6,6 +6,8 @@ but the last return the columns that they were given.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from basketloom.llm.suffix_dedup import remove_repeated_strings
 from basketloom.llm.tables import spread
 from basketloom.llm.toxicity import drop_toxic
 from basketloom.plans.materialize import materialize, release
+from basketloom.session import get_session
 from basketloom.sources.tables import table_path
 
 
@@ -72,3 +75,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         written = [docs]
     _, last_stage = STAGES[-1]
     return last_stage(spark, spread(docs), sf_dir)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, tokenize and pack a corpus.")
+    parser.add_argument("data_dir", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_path", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(get_session("corpus pipeline"), options.data_dir).write.parquet(options.output_path)
