@@ -22,6 +22,9 @@ from basketloom.sources.files import TemporaryFolder
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _choosing_folder = threading.Lock()
+_counting_writers = threading.Lock()
+# For each session: the threads that are writing a table, and the setting that the last of them restores.
+_writers: WeakKeyDictionary[SparkSession, tuple[int, str]] = WeakKeyDictionary()
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 _folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
@@ -89,12 +92,19 @@ def passes() -> Iterator[Callable[..., None]]:
 @contextmanager
 def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop a write's shuffle files when it ends, instead of at some later garbage collection."""
-    before = spark.conf.get(_DROP_SHUFFLE_FILES)
-    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    with _counting_writers:
+        n_writers, before = _writers.get(spark) or (0, spark.conf.get(_DROP_SHUFFLE_FILES))
+        _writers[spark] = n_writers + 1, before
+        spark.conf.set(_DROP_SHUFFLE_FILES, "true")
     try:
         yield
     finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+        with _counting_writers:
+            n_writers, before = _writers.pop(spark)
+            if n_writers > 1:
+                _writers[spark] = n_writers - 1, before
+            else:
+                spark.conf.set(_DROP_SHUFFLE_FILES, before)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 
 import pytest
 
@@ -18,7 +19,9 @@ from basketloom.operators.mining.rules import (
     itemset_interest,
 )
 from basketloom.operators.quality import discover_schema
+from basketloom.operators.reviews import summarize_by_state_and_year
 from basketloom.operators.similarity.texts import index_texts, near_copies
+from basketloom.operators.words import keywords
 from basketloom.plans.materialize import materialize
 from basketloom.plans.skew import lookup
 from tests.helpers import assert_same_rows, baskets_of, frame, rows_of
@@ -96,6 +99,22 @@ def test_the_largest_baskets_and_their_share_of_the_pairs(spark):
     assert_same_rows(largest, [("business", 1, "c", 22, 21, 210, 210 / 445), ("user", 1, "ab0", 2, 2, 1, 1 / 20)])
 
 
+def test_a_word_that_every_business_uses_is_no_keyword(spark):
+    texts = [("cafe", "The tea, good tea!"), ("gym", "good"), ("silent", "the"), (None, "tea")]
+    found = keywords(frame(spark, "business_id string, text string", texts), frame(spark, "stopwords", [("the",)]))
+    expected = [("cafe", 1, "tea", 2, 2 * math.log(2)), ("cafe", 2, "good", 1, 0.0), ("gym", 1, "good", 1, 0.0)]
+    assert_same_rows(found, expected)
+
+
+def test_a_user_can_be_active_in_a_total_and_in_none_of_its_years(spark):
+    rows = [("r", "u", "b", 2.0, "2017-01-01", "")] * 6 + [("s", "u", "b", 5.0, "2018-01-01", "")] * 5
+    businesses = frame(spark, "businesses", [("b", "NV", None), ("b", "AZ", None)])
+    years = [(2017, 6, 1, 0, 6), (2018, 5, 1, 0, 0)]
+    expected = [(grain, state, *year) for grain, state in [("state_year", "AZ"), ("year", None)] for year in years]
+    expected += [("state", "AZ", None, 11, 1, 1, 6), ("total", None, None, 11, 1, 1, 6)]
+    assert_same_rows(summarize_by_state_and_year(frame(spark, "reviews", rows), businesses), expected)
+
+
 def test_keys_of_different_types_match_as_in_a_plain_join(spark):
     narrow = spark.range(100).selectExpr("int(id) AS id")
     assert lookup(narrow, spark.range(100), ["id"]).count() == lookup(spark.range(100), narrow, ["id"]).count() == 100
