@@ -11,12 +11,13 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketloom.llm.packing import pack
-from basketloom.llm.queries import SEQUENCE_LENGTH, checked_pieces, toxicity_model
+from basketloom.llm.packing import cut_into_pieces, pack
+from basketloom.llm.queries import END_OF_DOCUMENT, SEQUENCE_LENGTH, toxicity_model
 from basketloom.llm.simhash import drop_near_duplicates
 from basketloom.llm.suffix_dedup import remove_repeated_strings
 from basketloom.llm.tables import spread
 from basketloom.llm.toxicity import drop_toxic
+from basketloom.llm.vocabulary import Vocabulary
 from basketloom.plans.materialize import materialize, release
 from basketloom.session import get_session
 from basketloom.sources.tables import table_path
@@ -55,7 +56,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Every row gives at least one piece; that of a null or empty text is just the end-of-document id.
     """
-    return pack(checked_pieces(docs), SEQUENCE_LENGTH)
+    return pack(cut_into_pieces(docs, Vocabulary(), END_OF_DOCUMENT, SEQUENCE_LENGTH), SEQUENCE_LENGTH)
 
 
 STAGES = [
