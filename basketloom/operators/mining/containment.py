@@ -45,18 +45,29 @@ def _short_tails(entries: DataFrame, baskets: Baskets) -> DataFrame:
     )
 
 
-def _long_tails(entries: DataFrame, sets: DataFrame) -> DataFrame:
-    """As ``_short_tails``, with only the items that some set wants together with ``first``."""
-    partners = materialize(sets.selectExpr("first", "explode(codes) AS code").distinct())
-    wanted = lookup(partners, entries.selectExpr("basket", "code AS first"), ["first"])
+def _matches_in_long(entries: DataFrame, sets: DataFrame, baskets: Baskets) -> DataFrame:
+    """Probe the long baskets of each set's rarest item for all its items. No row holds a part of a basket."""
+    holders = materialize(lookup(sets, entries.selectExpr("basket", "code AS first"), ["first"]))
+    probes = holders.selectExpr(*baskets.basket_key, "itemset", "explode(codes) AS code")
     return (
-        lookup(wanted, entries, ["basket", "code"])
-        .groupBy("basket", "first")
-        .agg(F.expr("sort_array(collect_list((code, since))) AS held"))
-        .selectExpr("basket", "first", "held.code AS tail", "held.since AS times")
+        probes.join(entries.select("basket", "code", "since").hint("merge"), ["basket", "code"])
+        .groupBy(*baskets.group, "itemset", "basket")
+        .agg(F.count("*").alias("n_held"), F.max("since").alias("since"))
+        .where("n_held = size(itemset)")
+        .drop("n_held")
     )
 
 
+def _matches_in_short(entries: DataFrame, sets: DataFrame, n_codes: int, baskets: Baskets) -> DataFrame:
+    tails = _short_tails(entries, baskets)
+    for depth in range(1, len(_STEPS)):
+        onward = pinned(sets.select(*_STEPS[: depth + 1]).distinct(), n_codes)
+        tails = lookup(tails, onward, _STEPS[:depth]).where(f"array_contains(tail, {_STEPS[depth]})")
+    matches = lookup(tails, pinned(sets, n_codes), _STEPS).where("forall(codes, code -> array_contains(tail, code))")
+    completed = "array_max(transform(codes, code -> element_at(times, int(array_position(tail, code)))))"
+    return matches.selectExpr(*baskets.group, "itemset", "basket", f"{completed} AS since")
+
+
 def containing_baskets(itemsets: DataFrame, baskets: Baskets, since: str | None = None) -> DataFrame:
     """One row per distinct non-empty ``itemset`` and ``basket`` of the same group that contains it.
 
@@ -75,16 +86,11 @@ def containing_baskets(itemsets: DataFrame, baskets: Baskets, since: str | None
     entries = entries.selectExpr(*baskets.basket_key, "code", f"{since or 0} AS since")
     if baskets.has_long(among=n_items):
         short, long = (lookup(entries, baskets.long, baskets.basket_key, how) for how in ("left_anti", "left_semi"))
-        tails = _short_tails(short, baskets).unionByName(_long_tails(materialize(long), sets))
+        in_long = _matches_in_long(materialize(long), sets, baskets)
+        matches = _matches_in_short(short, sets, n_codes, baskets).unionByName(in_long)
     else:
-        tails = _short_tails(entries, baskets)
-
-    for depth in range(1, len(_STEPS)):
-        onward = pinned(sets.select(*_STEPS[: depth + 1]).distinct(), n_codes)
-        tails = lookup(tails, onward, _STEPS[:depth]).where(f"array_contains(tail, {_STEPS[depth]})")
-    matches = lookup(tails, pinned(sets, n_codes), _STEPS).where("forall(codes, code -> array_contains(tail, code))")
-    completed = "array_max(transform(codes, code -> element_at(times, int(array_position(tail, code)))))"
-    return matches.selectExpr(*baskets.group, "itemset", "basket", *([f"{completed} AS {since}"] if since else []))
+        matches = _matches_in_short(entries, sets, n_codes, baskets)
+    return matches.withColumnRenamed("since", since) if since else matches.drop("since")
 
 
 def with_support(itemsets: DataFrame, baskets: Baskets) -> DataFrame:
