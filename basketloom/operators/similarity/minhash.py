@@ -129,11 +129,17 @@ def bucket_rows(bucketed: DataFrame) -> DataFrame:
 
 
 def bucket_sizes(rows: DataFrame, crowded_bucket: int) -> tuple[DataFrame, bool]:
-    """A written table of the buckets with ``n_sets`` > 1 distinct owners, and whether any of them is crowded."""
-    sizes, measured = materialize_measuring(
-        group_sizes(rows.select("bucket", "owner").distinct(), ["bucket"], "n_sets").where("n_sets > 1"),
-        n_crowded=F.count_if(F.col("n_sets") > crowded_bucket),
-    )
+    """A written table of the buckets with ``n_sets`` > 1, and whether any of them is crowded.
+
+    Repeated rows crowd no bucket: those that look crowded are counted again by their distinct owners.
+    """
+    is_crowded = F.col("n_sets") > crowded_bucket
+    shared = group_sizes(rows, ["bucket"], "n_sets").where("n_sets > 1")
+    sizes, measured = materialize_measuring(shared, n_crowded=F.count_if(is_crowded))
+    if measured["n_crowded"]:
+        owners = lookup(rows, sizes.where(is_crowded), ["bucket"], "left_semi").select("bucket", "owner").distinct()
+        recounted = sizes.where(~is_crowded).unionByName(group_sizes(owners, ["bucket"], "n_sets"))
+        sizes, measured = materialize_measuring(recounted, n_crowded=F.count_if(is_crowded))
     return sizes, measured["n_crowded"] > 0
 
 
