@@ -53,11 +53,15 @@ def map_groups(groups: GroupedData, helper: Callable[..., pa.Table], schema: str
     return groups.applyInArrow(lambda table: bound(table), schema)
 
 
+def slices_of(sizes: np.ndarray, total: int) -> Iterator[slice]:
+    """Cut rows of these sizes into runs whose sizes add up to about ``total``."""
+    cuts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // total)) + 1
+    return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(sizes)]))
+
+
 def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Cut a column of texts into runs of about ``SLICE_BYTES``. No text is cut."""
-    sizes = pc.binary_length(texts).to_numpy()
-    cuts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // SLICE_BYTES)) + 1
-    return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)]))
+    return slices_of(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
 
 
 def offsets_of(sizes: np.ndarray | list[int]) -> np.ndarray:

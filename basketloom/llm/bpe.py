@@ -32,7 +32,7 @@ _ELEMENTS_PER_ROW = 8
 def _encode_words(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
     encode_all = vocabulary.word_encoder()
     for batch in batches:
-        yield batch.append_column("ids", encode_all(batch["word"].to_pylist()))
+        yield batch.append_column("ids", encode_all(batch["word"]))
 
 
 def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:

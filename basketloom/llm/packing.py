@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basketloom.functions.hashing import fast_bucket
-from basketloom.llm.batches import lists, map_batches, map_groups, offsets_of, ranges, unpack_binary
+from basketloom.llm.batches import lists, map_batches, map_groups, offsets_of, ranges, slices_of, unpack_binary
 from basketloom.llm.rows import unused_name, with_facts
 from basketloom.llm.vocabulary import Vocabulary, split_words
 from basketloom.plans.materialize import materialize, materialize_measuring
@@ -28,23 +28,34 @@ from basketloom.plans.skew import fan_out
 
 Bin = list[int]
 
+# Ids take several times the room of their text, so a batch is turned into them about this many words at a time.
+_WORDS_AT_ONCE = 200_000
 
-def _cut(
-    batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, capacity: int, end_id: int
-) -> Iterator[pa.RecordBatch]:
+
+def _encoded(
+    batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary
+) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """A few documents at a time: their ``doc_id``, their ids end to end, and where each one's ids start."""
     encode = vocabulary.word_encoder()
     for batch in batches:
-        words = batch["words"].flatten().dictionary_encode()
-        data, edges = unpack_binary(encode(words.dictionary.to_pylist()).take(words.indices))
-        offsets = edges[offsets_of(batch["words"].value_lengths().to_numpy())] // vocabulary.id_type.itemsize
-        ids = np.insert(data.view(vocabulary.id_type).astype(np.int32), offsets[1:], end_id)
+        words, n_words = batch["words"].flatten().dictionary_encode(), batch["words"].value_lengths().to_numpy()
+        ids_by_word, starts = encode(words.dictionary), offsets_of(n_words)
+        for part in slices_of(n_words, _WORDS_AT_ONCE):
+            data, edges = unpack_binary(ids_by_word.take(words.indices[starts[part.start] : starts[part.stop]]))
+            offsets = edges[offsets_of(n_words[part])] // vocabulary.id_type.itemsize
+            yield batch["doc_id"][part], data.view(vocabulary.id_type).astype(np.int32), offsets
 
-        n_ids = np.diff(offsets) + 1
+
+def _cut(
+    batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, capacity: int, end_id: int
+) -> Iterator[pa.RecordBatch]:
+    for doc_ids, ids, offsets in _encoded(batches, vocabulary):
+        ids, n_ids = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
         n_pieces = -(-n_ids // capacity)
         row, piece = np.repeat(np.arange(len(n_ids)), n_pieces), ranges(np.zeros_like(n_ids), n_pieces)
         stop = n_ids[row] - (n_pieces[row] - 1 - piece) * capacity
         start = np.maximum(stop - capacity, 0)
-        place = {"doc_id": batch["doc_id"].take(row), "piece": piece.astype(np.int32), "start": start}
+        place = {"doc_id": doc_ids.take(row), "piece": piece.astype(np.int32), "start": start}
         yield pa.record_batch(place | {"length": stop - start, "token_ids": lists(offsets_of(stop - start), ids)})
 
 

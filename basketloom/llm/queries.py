@@ -32,12 +32,6 @@ def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxic
     return toxicity.train(docs, load(spark, data_dir, "labels").where(~held_out()))
 
 
-def checked_pieces(docs: DataFrame) -> DataFrame:
-    """The documents' pieces, ready to be packed, each with the checksum ``ids_crc32`` of its ids."""
-    pieces = packing.cut_into_pieces(docs, Vocabulary(), END_OF_DOCUMENT, SEQUENCE_LENGTH)
-    return pieces.withColumn("ids_crc32", F.crc32(bpe.id_bytes("token_ids")))
-
-
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be toxic, and whether its label was kept from the model."""
     docs = load(spark, data_dir, "documents")
@@ -96,8 +90,9 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document goes in training sequences of 1,024 tokens."""
-    pieces = checked_pieces(load(spark, data_dir, "documents"))
-    return packing.pack(pieces.drop("token_ids"), SEQUENCE_LENGTH)
+    pieces = packing.cut_into_pieces(load(spark, data_dir, "documents"), Vocabulary(), END_OF_DOCUMENT, SEQUENCE_LENGTH)
+    checked = pieces.withColumn("ids_crc32", F.crc32(bpe.id_bytes("token_ids"))).drop("token_ids")
+    return packing.pack(checked, SEQUENCE_LENGTH)
 
 
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,15 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from functools import cache
+from itertools import batched, chain
 from pathlib import Path
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -22,8 +25,13 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 
 # A vocabulary file spells these bytes as themselves, and the others as the characters from 256 on.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_SPELLING = {byte: 256 + at for at, byte in enumerate(sorted(set(range(256)) - set(_VISIBLE)))}
-_BYTES = {character: byte for byte, character in _SPELLING.items()}
+_HIDDEN = sorted(set(range(256)) - set(_VISIBLE))
+_SPELLING = "".join(chr(256 + _HIDDEN.index(byte) if byte in _HIDDEN else byte) for byte in range(256))
+_BYTES = {ord(character): byte for byte, character in enumerate(_SPELLING)}
+
+# No UTF-8 has this byte, so nothing merges with it, and it can part the words of one call to the library.
+_SEPARATOR = b"\xff"
+_WORDS_PER_CALL = 32
 
 # Beyond Latin-1, the code points among which Unicode puts letters and numbers.
 _SCRIPT_RANGES = (range(0x100, 0xD800), range(0xF900, 0x40000))
@@ -46,6 +54,18 @@ def _character_classes() -> tuple[str, str]:
     return r"\p{L}" + like("a"), r"\p{N}" + like("1")
 
 
+def _is_plain_byte_level(content: dict[str, Any]) -> bool:
+    model, splitter, separator = content["model"], content["pre_tokenizer"] or {}, _SEPARATOR.decode("latin-1")
+    return (
+        (model.get("type"), splitter.get("type"), content["normalizer"]) == ("BPE", "ByteLevel", None)
+        and splitter.get("use_regex", True)
+        and not splitter["add_prefix_space"]
+        and not any(map(model.get, ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")))
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in content["added_tokens"])
+        and [piece for piece in model["vocab"] if separator in piece] == [separator]
+    )
+
+
 class Vocabulary:
     """A tokenizer file of the tokenizers library, for byte-level BPE without a normalizer.
 
@@ -59,35 +79,31 @@ class Vocabulary:
             raise ValueError("pass the path of a tokenizer file, or set TOKENIZER_DIR")
         self._file = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text(encoding="utf-8")
         content = json.loads(self._file)
-        splitter, added = content["pre_tokenizer"] or {}, content["added_tokens"]
-        if (
-            (content["model"].get("type"), splitter.get("type"), content["normalizer"]) != ("BPE", "ByteLevel", None)
-            or splitter["add_prefix_space"]
-            or not splitter.get("use_regex", True)
-            or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-        ):
+        if not _is_plain_byte_level(content):
             raise ValueError("only plain byte-level BPE tokenizers are supported")
+        ids, added = content["model"]["vocab"], content["added_tokens"]
         self.special = {token["content"]: token["id"] for token in added if match_special or not token["special"]}
-        n_ids = 1 + max([*content["model"]["vocab"].values(), *self.special.values()])
+        self._separator_id = ids[_SEPARATOR.decode("latin-1")]
+        n_ids = 1 + max([*ids.values(), *self.special.values()])
         # The narrowest type for the ids, and a number of that type that is no id.
         self.id_type = np.min_scalar_type(n_ids)
         self.spare_id = self.id_type.type(n_ids)
 
-    def word_encoder(self) -> Callable[[Iterable[str]], pa.Array]:
+    def word_encoder(self) -> Callable[[pa.Array], pa.Array]:
         """Inside a task: a function from words to their ids, each word's packed as numbers of ``id_type``."""
         merge = Tokenizer.from_str(self._file).model.tokenize
 
-        def ids_of(word: str) -> list[int]:
-            if word in self.special:
-                return [self.special[word]]
-            return [token.id for token in merge(word.encode().decode("latin-1").translate(_SPELLING))]
-
-        def encode(words: Iterable[str]) -> pa.Array:
-            ids, sizes = [], []
-            for found in map(ids_of, words):
-                ids += found
-                sizes.append(len(found))
-            return pack_binary(np.array(ids, self.id_type), offsets_of(sizes))
+        def ids_of(words: tuple[str, ...]) -> list[int]:
+            joined = b"".join([word.encode() + _SEPARATOR for word in words])
+            return [token.id for token in merge(joined.decode("latin-1").translate(_SPELLING))]
+
+        def encode(words: pa.Array) -> pa.Array:
+            groups = batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+            ids = np.fromiter(chain.from_iterable(map(ids_of, groups)), self.id_type)
+            ends = np.flatnonzero(ids == self._separator_id)
+            packed = pack_binary(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+            special_ids = pa.array([self.id_type.type(at).tobytes() for at in self.special.values()], pa.binary())
+            return pc.coalesce(special_ids.take(pc.index_in(words, pa.array(list(self.special), words.type))), packed)
 
         return encode
 
