@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from basketloom.functions.dates import calendar_day
 from basketloom.operators.words import most_frequent, occurrences
 from basketloom.plans.materialize import materialize
-from basketloom.plans.skew import lookup
 from basketloom.sources.feeds import ARRIVAL, accepted, latest_versions, parse_review_feed, rejected
 from basketloom.sources.versioned import VersionedTable
 from basketloom.streaming.dedup import first_sightings
