@@ -24,7 +24,7 @@ from basketloom.llm.batches import map_columns, map_groups
 from basketloom.llm.classes import least_linked, with_component_id
 from basketloom.llm.rows import with_facts
 from basketloom.plans.materialize import materialize, materialize_counting, materialize_measuring, release
-from basketloom.plans.skew import block_count, each_block, fan_out, group_sizes, lookup, pinned
+from basketloom.plans.skew import block_count, fan_out, group_sizes, lookup, pinned
 
 _CELL = ["label", "n_dimensions", "cell"]
 _PLACE = "home int, in_core boolean, visits array<int>"

@@ -24,7 +24,7 @@ from basketloom.llm.batches import map_batches, map_columns
 from basketloom.llm.classes import least_linked, with_component_id
 from basketloom.llm.rows import KEY, keyed, utf8
 from basketloom.plans.materialize import materialize, materialize_counting, release
-from basketloom.plans.skew import block_count, each_block, fan_out, group_sizes, lookup, pinned
+from basketloom.plans.skew import block_count, each_block, fan_out, group_sizes, pinned
 
 _BITS = 64
 _SEED = 42

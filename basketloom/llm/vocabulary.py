@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from basketloom.llm.batches import offsets_of, pack_binary
+from basketloom.llm.batches import pack_binary
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
