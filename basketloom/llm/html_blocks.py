@@ -47,6 +47,8 @@ _TOKEN = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|(\S*)))?""")
+# Python refuses to convert thousands of digits, and eight already name no character.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # Containers nested deeper than this count as part of the one around them.
 _MAX_DEPTH = 48
@@ -173,7 +175,7 @@ class _Reader:
 def read_page(html: str) -> Page:
     """Read a page in time proportional to its length. Character references are decoded, white space is collapsed."""
     reader = _Reader()
-    for text, _, closing, tag, attributes, bracket in _TOKEN.findall(html):
+    for text, _, closing, tag, attributes, bracket in _TOKEN.findall(_LONG_REFERENCE.sub(r"&#\1", html)):
         if text or bracket:
             reader.text(text or bracket)
         elif closing:

@@ -36,6 +36,7 @@ PAGES = {
     f"<table><tr><td><a href=/a>One</a> <a href=/b>Two</a><td class=text><p>{FILLER}</table>": FILLER,
     "<div>" * 50_000 + "deep": "deep",
     "<article>" + f"<p>{FILLER}</p>" * 2000: " ".join([FILLER] * 2000),
+    f"&#{'9' * 5000};&#{'0' * 5000}65;": "\ufffdA",
     '<p>Cut off<a href="x': "Cut off",
 }
 
