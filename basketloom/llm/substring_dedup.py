@@ -21,8 +21,8 @@ from basketloom.llm.batches import lists, offsets_of, ranges
 from basketloom.llm.hashing import sliding, word_tokens
 from basketloom.llm.rows import KEY
 from basketloom.llm.spans import SPANS, Span, cut_spans, gaps, merge_spans
-from basketloom.plans.materialize import materialize, materialize_counting, release
-from basketloom.plans.skew import lookup, pinned
+from basketloom.plans.materialize import materialize, release
+from basketloom.plans.skew import lookup
 
 _WALK = [*KEY, "origin"]
 _RESULT = pa.struct({"text": pa.string(), "n_words": pa.int64(), "n_removed": pa.int64(), "removed_spans": SPANS})
@@ -67,10 +67,11 @@ def _path_heads(edges: DataFrame) -> DataFrame:
 
 def _path_occurrences(walks: DataFrame, heads: DataFrame, k: int) -> DataFrame:
     """Cut the walks at the heads. Each piece is one occurrence of a whole path; the shared ones get a ``digest``."""
+    # Heads and steps both grow with the corpus, so neither is ever broadcast.
     cuts = (
         _steps(walks)
         .drop("edges")
-        .join(heads, "edge")
+        .join(heads.hint("merge"), "edge")
         .withColumn("next_step", F.lead("step").over(Window.partitionBy(_WALK).orderBy("step")))
         .where("shared")
         .groupBy(_WALK)
@@ -112,9 +113,9 @@ def remove_repeated_passages(docs: DataFrame, k: int = 13) -> DataFrame:
     schema = "rank long, variant long, origin int, passage binary, edges array<long>"
     walks = map_repeated(docs, anchoring, _walks, schema)
     edges = materialize(_edges(walks))
-    heads, n_heads = materialize_counting(_path_heads(edges))
+    heads = materialize(_path_heads(edges))
     release(edges)
-    occurrences = materialize(_path_occurrences(walks, pinned(heads, n_heads), k))
+    occurrences = materialize(_path_occurrences(walks, heads, k))
     release(walks, heads)
     sources = occurrences.groupBy("digest").agg(F.min("rank").alias("source"))
     removed = merge_spans(lookup(occurrences, sources, ["digest"]).where("source < rank"))
