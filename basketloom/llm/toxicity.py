@@ -23,7 +23,6 @@ from basketloom.llm.ftrl import Ftrl, sigmoid
 from basketloom.llm.hashing import combine, hash_words
 from basketloom.llm.rows import utf8
 from basketloom.plans.materialize import materialize, materialize_measuring, release
-from basketloom.plans.skew import fan_out
 
 _WORD = re.compile(r"\w+")
 
@@ -109,7 +108,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
         .groupBy("doc_id", "toxic")
         .agg(F.max("text").alias("text"))
     )
-    return fan_out(one_per_id, "text").groupBy("text").agg(F.avg("toxic").alias("toxic"))
+    return one_per_id.groupBy("text").agg(F.avg("toxic").alias("toxic"))
 
 
 def _admit(examples: DataFrame, base_rate: float, max_features: int) -> tuple[np.ndarray, np.ndarray]:
