@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 from itertools import pairwise
 from typing import Any
@@ -16,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,6 +25,18 @@ from pyspark.sql.types import StructType
 SLICE_BYTES = 1 << 17
 
 
+@contextmanager
+def small_batches(spark: SparkSession, n_bytes: int = 16 << 20) -> Iterator[None]:
+    """Hand smaller batches to Python in the jobs that run inside the block, for tasks that chain several helpers."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(n_bytes))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _bound(helper: Callable[..., Any], arguments: dict[str, Any]) -> Callable[..., Any]:
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
     return partial(helper, **arguments)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom.llm import bpe, packing, toxicity
+from basketloom.llm.batches import small_batches
 from basketloom.llm.embedding_dedup import embedding_classes
 from basketloom.llm.html_extraction import extract_articles
 from basketloom.llm.simhash import simhash_classes
@@ -92,7 +93,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document goes in training sequences of 1,024 tokens."""
     pieces = packing.cut_into_pieces(load(spark, data_dir, "documents"), Vocabulary(), END_OF_DOCUMENT, SEQUENCE_LENGTH)
     checked = pieces.withColumn("ids_crc32", F.crc32(bpe.id_bytes("token_ids"))).drop("token_ids")
-    return packing.pack(checked, SEQUENCE_LENGTH)
+    with small_batches(spark):
+        return packing.pack(checked, SEQUENCE_LENGTH)
 
 
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
