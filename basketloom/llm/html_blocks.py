@@ -50,6 +50,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|(\S*)))
 # Python refuses to convert thousands of digits, and eight already name no character.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
+# Outside an article, a list of at least so many entries that are nothing but links is a menu.
+_MENU_ENTRIES = 3
 # Containers nested deeper than this count as part of the one around them.
 _MAX_DEPTH = 48
 # The share of a container's score that passes to the one around it, and the weight of telling tags.
@@ -79,18 +81,23 @@ class Container:
 
 
 class _Element(NamedTuple):
+    """An open element, with the ``number`` of its start tag and how many blocks and containers came before it."""
+
     tag: str
     container: Container
     block_tag: str = ""
     noise: bool = False
     in_form: bool = False
+    number: int = -1
+    n_blocks: int = 0
+    n_containers: int = 0
 
 
-def _is_noise(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
+def _is_noise(tag: str, attributes: dict[str, str], in_article: bool, wraps_article: bool) -> bool:
     if not attributes:
         return tag in _NOISE_TAGS or (tag == "header" and not in_article)
     names = _DESCRIBING.sub("", " ".join(attributes.get(name, "") for name in ("class", "id", "role")))
-    words = {word.lower() for word in _WORD.findall(names)} if tag != "main" else set()
+    words = set() if wraps_article or tag == "main" else {word.lower() for word in _WORD.findall(names)}
     hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style", ""))
     # An article's own header holds its headline.
     page_header = (tag == "header" or "header" in words) and not in_article
@@ -112,12 +119,38 @@ class Page:
 
 
 class _Reader:
-    def __init__(self) -> None:
+    """One pass over a page. The names of the ``wrappers``, given by the numbers of their start tags, mark no noise."""
+
+    def __init__(self, wrappers: frozenset[int] = frozenset()) -> None:
+        self.wrappers = wrappers
         self.page = Page()
         self.open = [_Element("", self.page.containers[0])]
         self.n_open: Counter[str] = Counter()
         self.line: list[str] = []
         self.n_linked = 0
+        self.end_of_prose = 0
+        self.has_headline = False
+        # The elements around the first main element, and the first headline of an article, that lay inside noise.
+        self.around: dict[str, frozenset[int]] = {}
+
+    def read(self, tokens: list[tuple[str, ...]]) -> Page:
+        for number, (text, _, closing, tag, attributes, bracket) in enumerate(tokens):
+            if text or bracket:
+                self.text(text or bracket)
+            elif closing:
+                self.end(tag.lower())
+            elif tag:
+                self.start(tag.lower(), attributes, number)
+        self.end_block()
+        while len(self.open) > 1:
+            self.close_innermost()
+        self.page.containers[0].stop = len(self.page.blocks)
+        return self.page
+
+    def misjudged_wrappers(self) -> frozenset[int]:
+        """After ``read``: the elements that hold the article, if it was skipped along with one of them."""
+        landmarks = ["main"] if self.has_headline else ["main", "h1"]
+        return frozenset(number for tag in landmarks for number in self.around.get(tag, ()))
 
     def text(self, text: str) -> None:
         element = self.open[-1]
@@ -131,9 +164,11 @@ class _Reader:
             if block := " ".join("".join(self.line).split()):
                 self.page.blocks.append(block)
                 self.open[-1].container.prose += len(block) - 0.9 * min(self.n_linked, len(block))
+                if self.n_linked < len(block) - block.count(" "):
+                    self.end_of_prose = len(self.page.blocks)
             self.line, self.n_linked = [], 0
 
-    def start(self, tag: str, source: str) -> None:
+    def start(self, tag: str, source: str, number: int) -> None:
         if tag in _BLOCKS:
             self.end_block()
             while (unclosed := self.open[-1].block_tag) == "p" or unclosed in _SIBLINGS.get(tag, ()):
@@ -142,17 +177,21 @@ class _Reader:
             self.text(" ")
         if tag in _NEVER_OPEN or (source.endswith("/") and tag != "a"):
             return
-        _, container, block_tag, noise, in_form = self.open[-1]
+        _, container, block_tag, noise, in_form, *_ = self.open[-1]
         if not noise:
             attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)} if source else {}
-            noise = _is_noise(tag, attributes, self.n_open["article"] > 0)
+            noise = _is_noise(tag, attributes, self.n_open["article"] > 0, number in self.wrappers)
+            self.has_headline |= tag == "h1" and not noise
             # Some sites wrap the whole page in a form.
             in_form = tag == "form" or (in_form and tag not in _TAG_WEIGHTS)
             if tag in _CONTAINERS and not noise and container.depth < _MAX_DEPTH:
                 path = f"{container.path}/{_path_step(tag, attributes)}"
                 container = Container(path, tag, container.depth + 1, len(self.page.blocks))
                 self.page.containers.append(container)
-        self.open.append(_Element(tag, container, tag if tag in _BLOCKS else block_tag, noise, in_form))
+        elif tag not in self.around and (tag == "main" or (tag == "h1" and self.n_open["article"])):
+            self.around[tag] = frozenset(element.number for element in self.open)
+        place = number, len(self.page.blocks), len(self.page.containers)
+        self.open.append(_Element(tag, container, tag if tag in _BLOCKS else block_tag, noise, in_form, *place))
         self.n_open[tag] += 1
 
     def end(self, tag: str) -> None:
@@ -169,21 +208,15 @@ class _Reader:
         if (outer := self.open[-1].container) is not element.container:
             element.container.stop = len(self.page.blocks)
             outer.prose += _INHERITED * element.container.prose
+        only_links = self.end_of_prose <= element.n_blocks <= len(self.page.blocks) - _MENU_ENTRIES
+        if only_links and element.tag in ("ol", "ul") and not self.n_open["article"]:
+            del self.page.blocks[element.n_blocks :], self.page.containers[element.n_containers :]
         return element.tag
 
 
 def read_page(html: str) -> Page:
     """Read a page in time proportional to its length. Character references are decoded, white space is collapsed."""
-    reader = _Reader()
-    for text, _, closing, tag, attributes, bracket in _TOKEN.findall(_LONG_REFERENCE.sub(r"&#\1", html)):
-        if text or bracket:
-            reader.text(text or bracket)
-        elif closing:
-            reader.end(tag.lower())
-        elif tag:
-            reader.start(tag.lower(), attributes)
-    reader.end_block()
-    while len(reader.open) > 1:
-        reader.close_innermost()
-    reader.page.containers[0].stop = len(reader.page.blocks)
-    return reader.page
+    tokens, reader = _TOKEN.findall(_LONG_REFERENCE.sub(r"&#\1", html)), _Reader()
+    page = reader.read(tokens)
+    # A class such as "content-sidebar-wrap" sounds like noise, and only what it holds shows that it is none.
+    return _Reader(wrappers).read(tokens) if (wrappers := reader.misjudged_wrappers()) else page

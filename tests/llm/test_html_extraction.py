@@ -13,7 +13,8 @@ from tests.llm.corpora import prose, rows_of, with_clashing_columns
 
 SCHEMA = "page_id long, url string, html string"
 FILLER = prose(200, "filler")
-SOUP = "<div> </div> <p> </p> <td> <li> <a> </a> <nav> </nav> <main> <!-- < > = ' & x".split()
+LINKS = "<ul><li><a href=/>Home</a><li><div><a href=/a>About us</a></div><li><a href=/b><b>Big</b> shop</a></ul>"
+SOUP = [*"<div> </div> <p> </p> <td> <ul> <li> <a> </a> <nav> </nav> <main> <!-- < > = ' & x".split(), LINKS]
 
 PAGES = {
     None: "",
@@ -34,6 +35,12 @@ PAGES = {
     ),
     "<form><div>Search</div><main><p>Wrapped in a form.</p></main></form>": "Wrapped in a form.",
     f"<table><tr><td><a href=/a>One</a> <a href=/b>Two</a><td class=text><p>{FILLER}</table>": FILLER,
+    f"<div class=content-sidebar-wrap><main>Story.</main><div class=sidebar>{FILLER}</div></div>": "Story.",
+    "<div id=nav-open><article class='post comments-open'><h1>Head</h1><p>Story.<p class=comment>No": "Head Story.",
+    f"<div><h1>Head</h1>Story.</div><div id=comments><article><h1>Re</h1>{FILLER}</article></div>": "Head Story.",
+    f"<aside><article><h1>Teaser</h1>{FILLER}</article></aside><div hidden><main>Old</main></div>Story.": "Story.",
+    f"{LINKS * 3}<h1>Head</h1><p>Story.<ol><li><a>One</a><li><a>Two</a><li>Three</ol>": "Head Story. One Two Three",
+    f"<article><p>See these:{LINKS}</article>": "See these: Home About us Big shop",
     "<div>" * 50_000 + "deep": "deep",
     "<article>" + f"<p>{FILLER}</p>" * 2000: " ".join([FILLER] * 2000),
     f"&#{'9' * 5000};&#{'0' * 5000}65;": "\ufffdA",
