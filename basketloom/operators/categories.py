@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from basketloom.functions.dates import year_of
 from basketloom.functions.text import category_names
 from basketloom.operators.baskets import Baskets
-from basketloom.plans.materialize import materialize
+from basketloom.plans.materialize import materialize, materialize_counting
 from basketloom.plans.ranking import top, top_per_group
-from basketloom.plans.skew import lookup
+from basketloom.plans.skew import lookup, pinned
 
 
 def business_categories(businesses: DataFrame) -> DataFrame:
@@ -25,6 +25,11 @@ def business_categories(businesses: DataFrame) -> DataFrame:
     return businesses.select("business_id", F.explode(category_names("categories")).alias("category")).distinct()
 
 
+def by_category(rows: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Repeat each row for every distinct ``category`` of its business. The listings are counted before the join."""
+    return lookup(rows, pinned(*materialize_counting(business_categories(businesses))), ["business_id"])
+
+
 def category_baskets(businesses: DataFrame) -> Baskets:
     """One basket per business, with its categories as items."""
     return Baskets(materialize(business_categories(businesses).toDF("basket", "item")))

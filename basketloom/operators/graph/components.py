@@ -52,8 +52,8 @@ def basket_rings(baskets: Baskets, threshold: float, larger_than: int = 0) -> Da
     folded = fold(baskets, larger_than)
     sets = folded.sets.selectExpr("set_id AS node", "n_owners AS n", "first_owner")
     links = materialize(similar_sets(folded, threshold).select("set_a", "set_b"))
-    linked_owners = (
-        lookup(_both_ways(links, "set_a", "set_b"), sets.selectExpr("node AS other", "n"), ["other"])
+    linked_owners = materialize(
+        lookup(_both_ways(links, "set_a", "set_b"), sets.selectExpr("node AS other", "n"), ["other"], "left")
         .groupBy("node")
         .agg(F.sum("n").alias("n_linked"))
     )

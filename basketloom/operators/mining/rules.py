@@ -17,13 +17,12 @@ from basketloom.plans.skew import lookup, pinned
 def closed_itemsets(frequent: DataFrame) -> DataFrame:
     """The sets with no superset of equal support; ``maximal`` ones have no frequent superset at all."""
     # Support never rises as a set grows, so supersets with one more item settle both questions.
-    supersets = (
-        leave_one_out(frequent.where("size(itemset) > 1"))
-        .groupBy(F.col("subset").alias("itemset"))
-        .agg(F.max("support").alias("best_superset"))
-    )
+    supersets = leave_one_out(frequent.where("size(itemset) > 1")).selectExpr("subset AS itemset", "support AS above")
     return (
-        frequent.join(supersets, "itemset", "left")
+        frequent.select("itemset", "support")
+        .unionByName(supersets, allowMissingColumns=True)
+        .groupBy("itemset")
+        .agg(F.max("support").alias("support"), F.max("above").alias("best_superset"))
         .where("best_superset IS NULL OR best_superset < support")
         .selectExpr("itemset", "support", "best_superset IS NULL AS maximal")
     )

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.functions.dates import year_text
-from basketloom.operators.categories import business_categories
+from basketloom.operators.categories import by_category
 from basketloom.plans.materialize import materialize_counting
-from basketloom.plans.skew import lookup, tiled_pairs
+from basketloom.plans.skew import tiled_pairs
 
 # Theta sketches keep 2 ** n hashes: standard errors of 0.8% for a count and at most 0.016 for an overlap.
 COUNT_SKETCH_BITS = 14
@@ -78,7 +78,7 @@ def audience_overlap(reviews: DataFrame, businesses: DataFrame, one_in: int = 10
     authored = reviews.where("user_id IS NOT NULL").select("user_id", "business_id")
     n_users = authored.select("user_id").distinct().count()
     audiences, n_large = materialize_counting(
-        lookup(authored, business_categories(businesses), ["business_id"])
+        by_category(authored, businesses)
         .select("category", "user_id")
         .distinct()
         .groupBy("category")

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from basketloom.functions.dates import year_of
 from basketloom.functions.text import is_blank, pieces
 from basketloom.operators.baskets import Baskets
-from basketloom.operators.categories import business_categories
+from basketloom.operators.categories import by_category
 from basketloom.plans.materialize import materialize
 from basketloom.plans.ranking import top_per_group
-from basketloom.plans.skew import lookup, with_group_size
+from basketloom.plans.skew import with_group_size
 
 
 def _kept(rows: DataFrame, stopwords: DataFrame | None) -> DataFrame:
@@ -67,7 +67,7 @@ def top_words_by_year(reviews: DataFrame, stopwords: DataFrame, k: int = 10) ->
 def top_words_by_category(reviews: DataFrame, businesses: DataFrame, stopwords: DataFrame, k: int = 10) -> DataFrame:
     """Each category's ``k`` most frequent words. Words are counted per business before the join."""
     counts = (
-        lookup(occurrences(reviews, stopwords, ["business_id"]), business_categories(businesses), ["business_id"])
+        by_category(occurrences(reviews, stopwords, ["business_id"]), businesses)
         .groupBy("category", "word")
         .agg(F.sum("n_occurrences").alias("n_occurrences"))
     )

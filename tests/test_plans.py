@@ -17,8 +17,17 @@ from basketloom.plans import ranking
 from basketloom.plans.materialize import checkpoint_folder, materialize, materialize_measuring, release, scratch_scope
 from basketloom.plans.ranking import top, top_per_group, with_position
 from basketloom.plans.skew import tiled_join, tiled_pairs, with_group_size
+from basketloom.queries.catalog import QUERIES
 from basketloom.sources.tables import load
-from tests.helpers import assert_same_rows, final_plan, frame, rows_of, settings
+from tests.helpers import (
+    assert_same_rows,
+    broadcasts_exploded_rows,
+    final_plan,
+    frame,
+    rows_of,
+    settings,
+    written_plans,
+)
 
 # Settings under which a few megabytes behave like a large table.
 LARGE = {
@@ -144,3 +153,12 @@ def test_the_category_ranking_reads_only_what_it_needs(spark, data_dir):
     assert "ReadSchema: struct<business_id:string,stars:double>" in plan
     assert "PushedFilters: [IsNotNull(stars)" in plan
     assert "Python" not in plan
+
+
+@pytest.mark.parametrize(
+    "name", ["top_words_per_category", "category_audience_overlap", "closed_and_maximal_itemsets", "reviewer_rings"]
+)
+def test_exploded_rows_of_unknown_size_are_not_broadcast(spark, messy_dir, name):
+    with written_plans() as plans:
+        materialize(QUERIES[name](spark, str(messy_dir)))
+    assert not any(map(broadcasts_exploded_rows, plans))
