@@ -4,8 +4,9 @@ Items are ordered from rare to common. Each basket is cut at each of its items i
 the *tail* that follows, and the tails are shuffled by prefix. All frequent sets that start with a
 prefix can be found from its tails alone, and the most popular items have the shortest tails.
 
-A prefix with too much tail for one task is cut again, one item deeper, as often as it takes. So no
-task holds more than a fixed budget, and no list of items or itemsets is ever collected.
+A prefix with too much tail for one task is cut again, one item deeper, as often as it takes. If one
+of its tails is long, they all stay rows and are mined as baskets of their own. So no task holds more
+than a fixed budget, and no list of items or itemsets is ever collected.
 See Zaki, "Scalable algorithms for association mining" (2000), and Li et al., "PFP" (2008).
 """
 
@@ -25,7 +26,7 @@ from basketloom.operators.baskets import Baskets
 from basketloom.operators.mining.ordering import OrderedBaskets, order_baskets
 from basketloom.operators.mining.support import Support, as_threshold
 from basketloom.plans.materialize import materialize, materialize_counting, release
-from basketloom.plans.skew import fan_out, lookup
+from basketloom.plans.skew import fan_out, lookup, pinned
 from basketloom.plans.tasks import map_batches
 
 # The most tail items, over all baskets, that one prefix may bring into a task.
@@ -53,30 +54,60 @@ def frequent_itemsets(baskets: Baskets, min_support: Support, task_budget: int =
     """Every non-empty ``itemset``, of any size, whose ``support`` reaches the threshold."""
     threshold = as_threshold(min_support, baskets)
     ordered = order_baskets(baskets, threshold)
-    tails = _first_tails(ordered, threshold)
     if ordered.n_pairs <= task_budget:
-        larger = _finish(tails, ordered.n_pairs)
+        larger = _finish(_first_tails(ordered, threshold), ordered.n_pairs)
     else:
-        larger = reduce(DataFrame.unionByName, _cut_until_they_fit(tails, ordered.n_pairs, task_budget))
+        larger = reduce(DataFrame.unionByName, _in_parts(ordered, threshold, baskets.long_basket, task_budget))
     singles = ordered.items.selectExpr(*baskets.group, "array(item) AS itemset", "support")
     return singles.unionByName(_decode(larger, ordered.items, baskets.group))
 
 
-def _first_tails(ordered: OrderedBaskets, threshold: Column) -> DataFrame:
+def _first_tails(ordered: OrderedBaskets, threshold: Column, without: DataFrame | None = None) -> DataFrame:
     """The non-empty tails of the one-item prefixes. Those of long baskets hold only possible partners.
 
     No two groups share a code, so from here on the support ``needed`` stands in for the group.
+    A ``prefix`` that is listed in ``without`` is dropped before its long tails are gathered.
     """
     needed = threshold.cast("long")
     tails = project(uncut(ordered.short.withColumn("needed", needed), "needed"), "needed").where("tail_size > 0")
     if ordered.long_pairs is None:
         return tails
-    long_tails = ordered.long_pairs.groupBy(needed.alias("needed"), "basket", F.array("first").alias("prefix")).agg(
+    pairs = ordered.long_pairs.select(needed.alias("needed"), "basket", F.array("first").alias("prefix"), "second")
+    if without is not None:
+        tails, pairs = (lookup(rows, without, ["prefix"], "left_anti") for rows in (tails, pairs))
+    long_tails = pairs.groupBy("needed", "basket", "prefix").agg(
         F.sort_array(F.collect_list("second")).alias("tail"), F.count("*").alias("tail_size")
     )
     return tails.unionByName(long_tails.drop("basket"))
 
 
+def _in_parts(
+    ordered: OrderedBaskets, threshold: Column, long_basket: int | None, task_budget: int
+) -> Iterator[DataFrame]:
+    """``codes, support`` of the frequent sets of two items or more, when all tails together outweigh a task."""
+    apart = None
+    if ordered.long_pairs is not None:
+        # Only the sizes are read here, so the optimizer gathers no tail.
+        sizes = _first_tails(ordered, threshold).groupBy("prefix")
+        loads = sizes.agg(F.sum("tail_size").alias("load"), F.max("tail_size").alias("longest"))
+        unwieldy, n_unwieldy = materialize_counting(loads.where(f"load > {task_budget} AND longest > {long_basket}"))
+        if n_unwieldy:
+            apart = pinned(unwieldy.select("prefix"), n_unwieldy)
+            yield _mine_followers(ordered, apart, threshold, long_basket, task_budget)
+    yield from _cut_until_they_fit(_first_tails(ordered, threshold, apart), ordered.n_pairs, task_budget)
+
+
+def _mine_followers(
+    ordered: OrderedBaskets, prefixes: DataFrame, threshold: Column, long_basket: int, task_budget: int
+) -> DataFrame:
+    """``codes, support`` of the frequent proper supersets of one-item prefixes, whose tails are mined as baskets."""
+    pairs = ordered.pairs().select(threshold.alias("needed"), F.array("first").alias("prefix"), "basket", "second")
+    entries = lookup(pairs, prefixes, ["prefix"], "left_semi")
+    entries = materialize(entries.selectExpr("needed", "prefix[0] AS stem", "basket", "second AS item"))
+    found = frequent_itemsets(Baskets(entries, ["needed", "stem"], long_basket), F.col("needed"), task_budget)
+    return found.selectExpr("array_prepend(itemset, stem) AS codes", "support")
+
+
 def _cut_until_they_fit(tails: DataFrame, work: int, task_budget: int) -> Iterator[DataFrame]:
     """``codes, support`` of the frequent proper supersets of prefixes that may be too heavy for a task."""
     tails = tails.selectExpr("*", "1L AS copies")

@@ -68,6 +68,23 @@ def test_heavy_prefixes_are_cut_until_they_fit_the_budget(spark, monkeypatch, ta
     assert max(loads, default=0) <= task_budget
 
 
+def test_the_long_tails_of_heavy_prefixes_are_never_gathered(spark, monkeypatch):
+    lengths, cut = [], projection._cut_until_they_fit
+
+    def measure(tails, *arguments):
+        lengths.extend(row[0] for row in tails.select(F.size("tail")).collect())
+        return cut(tails, *arguments)
+
+    monkeypatch.setattr(projection, "_cut_until_they_fit", measure)
+    items = [f"i{n:02}" for n in range(40)]
+    small = {f"s{n}": set(items[n : n + 4]) for n in range(0, 40, 4)} | {"long": set(items[:9])}
+    sets = [*small.values(), set(items)]
+    supports = [(found, sum(set(found) <= held for held in sets)) for found in subset_supports(small.values())]
+    baskets = baskets_of(spark, small | {"giant": items}, long_basket=5)
+    assert_same_rows(frequent_itemsets(baskets, 2, task_budget=12), supports)
+    assert 0 < max(lengths) <= 12
+
+
 @pytest.mark.parametrize("method", MINERS)
 def test_every_method_finds_the_same_sets_in_chunks(spark, method):
     sets = random_sets(2, n_sets=60, max_size=7)
