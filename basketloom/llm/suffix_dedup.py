@@ -9,6 +9,9 @@ ties, so even one very common suffix fills many buckets of the usual size. A buc
 multikey quicksort and settles its own repeats. The few strings whose suffixes reach the bucket's
 first or last one may go on next door, and are compared across the boundaries afterwards.
 Every decision compares bytes, not hashes.
+
+Spark's sample of splitters has a fixed greatest size. Where that is too small for the number of
+buckets, a range holds several of them, which its task lines up on disk and takes one at a time.
 """
 
 from __future__ import annotations
@@ -46,6 +49,9 @@ _RESULT = pa.struct(
 # In a long run of one byte, every position is an anchor.
 _SUFFIXES_AT_ONCE = 50_000
 
+# Spark samples a hundred rows for each range, but no more than a million in all.
+_MAX_RANGES = 10_000
+
 
 def _from_matrix(matrix: np.ndarray) -> pa.Array:
     return pack_binary(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
@@ -141,6 +147,28 @@ def _search_bucket(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[p
     yield findings(found, starts[found], stops[found], pa.nulls(len(found), pa.binary()))
 
 
+def _search_range(batches: Iterable[pa.RecordBatch], length: int, bucket_size: int) -> Iterator[pa.RecordBatch]:
+    """Search a range whose suffixes arrive by their leading bytes, in buckets of ``bucket_size``."""
+    bucket, room = [], bucket_size
+    for batch in batches:
+        while batch.num_rows >= room:
+            yield from _search_bucket([*bucket, batch[:room]], length)
+            batch, bucket, room = batch[room:], [], bucket_size
+        bucket.append(batch)
+        room -= batch.num_rows
+    yield from _search_bucket(bucket, length)
+
+
+def _search(suffixes: DataFrame, length: int, bucket_size: int) -> DataFrame:
+    """The findings of all buckets. Where their boundaries fall never changes what is removed."""
+    n_buckets = 1 + suffixes.count() // bucket_size
+    ranged = suffixes.repartitionByRange(min(n_buckets, _MAX_RANGES), "ahead", *KEY, "position")
+    if n_buckets <= _MAX_RANGES:
+        return map_batches(ranged, _search_bucket, _FINDINGS, length=length)
+    lined_up = ranged.sortWithinPartitions("ahead")
+    return map_batches(lined_up, _search_range, _FINDINGS, length=length, bucket_size=bucket_size)
+
+
 def _repeats(findings: DataFrame) -> DataFrame:
     """The buckets' repeats, and those across their boundaries. A bucket offers a string once at most."""
     across = (
@@ -174,8 +202,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, bucket_size: int
     """
     anchoring = Anchoring(byte_tokens, window=length, anchor=math.ceil(length * 0.32))
     suffixes = map_repeated(docs, anchoring, _suffixes, _SUFFIXES)
-    buckets = suffixes.repartitionByRange(1 + suffixes.count() // bucket_size, "ahead", *KEY, "position")
-    findings = materialize(map_batches(buckets, _search_bucket, _FINDINGS, length=length))
+    findings = materialize(_search(suffixes, length, bucket_size))
     removed = merge_spans(_repeats(findings))
     release(suffixes, findings)
     return cut_spans(docs, removed, _without_bytes, _RESULT)

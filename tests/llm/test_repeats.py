@@ -13,7 +13,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from basketloom.llm import hashing, substring_dedup
+from basketloom.llm import hashing, substring_dedup, suffix_dedup
 from basketloom.llm.anchors import Anchoring
 from basketloom.llm.substring_dedup import remove_repeated_passages
 from basketloom.llm.suffix_dedup import multikey_quicksort, remove_repeated_strings
@@ -104,6 +104,18 @@ def test_strings_match_brute_force_however_the_buckets_fall(spark, rows, length,
     check_strings(spark, rows, length, bucket_size=bucket_size)
 
 
+@pytest.mark.parametrize(("rows", "length"), [(patchwork(90) + odd_documents(), 100), (few_letters(""), 9)])
+def test_a_range_of_many_buckets_is_searched_one_bucket_at_a_time(spark, monkeypatch, rows, length):
+    def sort_one_bucket(strings):
+        if len(strings) > 20:
+            raise MemoryError(f"{len(strings)} suffixes at once")
+        return multikey_quicksort(strings)
+
+    monkeypatch.setattr(suffix_dedup, "_MAX_RANGES", 2)
+    monkeypatch.setattr(suffix_dedup, "multikey_quicksort", sort_one_bucket)
+    check_strings(spark, rows, length, bucket_size=20)
+
+
 def test_a_hundred_bytes_go_and_ninety_nine_stay(spark):
     passage = prose(40, 3).replace("é", "e")[:100]
     rows = [(1, f"<{passage}>"), (2, f"[{passage}]"), (3, f"({passage[:99]})")]
