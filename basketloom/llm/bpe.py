@@ -8,18 +8,19 @@ ids to the vocabulary's pieces.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructType
+from pyspark.sql.types import StructType
 
-from basketloom.llm.batches import lists, map_batches, map_columns, offsets_of, pack_binary, unpack_binary
+from basketloom.llm.batches import map_batches, map_columns, offsets_of, pack_binary, unpack_binary
 from basketloom.llm.counts import most_frequent
 from basketloom.llm.rows import KEY, document_key, join_facts, keyed
-from basketloom.llm.vocabulary import Vocabulary, split_words
+from basketloom.llm.vocabulary import Vocabulary, id_columns, id_fields, split_words
 from basketloom.plans.materialize import materialize, release
 
 # Longer words are never broadcast, so that the number of words bounds the size.
@@ -55,36 +56,41 @@ def _rare_ids(docs: DataFrame, vocabulary: Vocabulary, words: DataFrame, frequen
     )
 
 
-def _joined_parts(rows: DataFrame, row: Column, elements: Column, table: DataFrame, missing: bytes) -> DataFrame:
+def _joined_parts(
+    rows: DataFrame, carried: Mapping[str, Column], elements: Column, table: DataFrame, missing: bytes
+) -> DataFrame:
     """Join each element of an array to its bytes in a bounded two-column ``table``, by broadcast.
 
     A result row has the ``position`` of several consecutive elements and their bytes as one ``part``.
-    The first, which is there even for no elements, carries the ``row``.
+    The first, which is there even for no elements, has the ``carried`` columns. They travel side by
+    side, because Spark measures an Arrow batch after every row, and a struct is slow to measure.
     """
-    parts = rows.select(row.alias("row"), elements.alias("elements")).selectExpr(
-        "*", f"explode(sequence(0, greatest(size(elements) - 1, 0), {_ELEMENTS_PER_ROW})) AS position"
-    )
+    parts = rows.select(*carried.values(), elements).toDF(*carried, "elements")
+    positions = F.expr(f"sequence(0, greatest(size(elements) - 1, 0), {_ELEMENTS_PER_ROW})")
+    parts = parts.withColumn("position", F.explode(positions))
     found = []
     for lane in range(_ELEMENTS_PER_ROW):
         at, key, value = F.col("position") + lane, f"key_{lane}", f"value_{lane}"
         parts = parts.join(F.broadcast(table.toDF(key, value)), F.get("elements", at) == F.col(key), "left")
-        found.append(F.when(at < F.size("elements"), F.coalesce(value, F.lit(missing))).otherwise(F.lit(b"")))
-    return parts.select(F.expr("IF(position = 0, row, NULL) AS row"), "position", F.concat(*found).alias("part"))
+        found.append(F.coalesce(value, F.when(at < F.size("elements"), F.lit(missing)).otherwise(F.lit(b""))))
+    once = [F.expr(f"IF(position = 0, {name}, NULL) AS {name}") for name in carried]
+    return parts.select(*once, "position", F.concat(*found).alias("part"))
 
 
-def _whole_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.StructArray, np.ndarray, np.ndarray]]:
-    """From ``_joined_parts``: some rows, their bytes end to end, and each row's offset in those.
+def _whole_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict[str, pa.Array], np.ndarray, np.ndarray]]:
+    """From ``_joined_parts``: the carried columns of some rows, their bytes end to end, and each row's offset in those.
 
     A broadcast join leaves the parts in their task and in their order, so this takes no shuffle.
     """
 
-    def gathered(parts: list[pa.RecordBatch]) -> tuple[pa.StructArray, np.ndarray, np.ndarray]:
+    def gathered(parts: list[pa.RecordBatch]) -> tuple[dict[str, pa.Array], np.ndarray, np.ndarray]:
         batch = pa.concat_batches(parts)
         positions = batch["position"].to_numpy()
         if positions[0] or ((positions[1:] != 0) & (np.diff(positions) != _ELEMENTS_PER_ROW)).any():
             raise RuntimeError("the parts of a row arrived out of order")
         starts, (data, edges) = np.flatnonzero(positions == 0), unpack_binary(batch["part"])
-        return batch["row"].take(starts), data, edges[np.append(starts, len(positions))]
+        carried = {name: batch[name].take(starts) for name in batch.column_names if name not in ("position", "part")}
+        return carried, data, edges[np.append(starts, len(positions))]
 
     unfinished: list[pa.RecordBatch] = []
     for batch in batches:
@@ -98,39 +104,49 @@ def _whole_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.StructAr
         yield gathered(unfinished)
 
 
-def _join_ids(batches: Iterable[pa.RecordBatch], spare_id: np.unsignedinteger) -> Iterator[pa.RecordBatch]:
+def _join_ids(
+    batches: Iterable[pa.RecordBatch], spare_id: np.unsignedinteger, with_bytes: bool
+) -> Iterator[pa.RecordBatch]:
     """The spare id stands in for each rare word. Put the row's ``rare`` ids in those places."""
-    for rows, data, offsets in _whole_rows(batches):
+    for carried, data, offsets in _whole_rows(batches):
         ids, offsets = data.view(spare_id.dtype), offsets // spare_id.itemsize
-        rare = np.frombuffer(spare_id.tobytes().join([*rows.field("rare").drop_null().to_pylist(), b""]), ids.dtype)
+        rare = np.frombuffer(spare_id.tobytes().join([*carried.pop("rare").drop_null().to_pylist(), b""]), ids.dtype)
         holes, sizes = np.flatnonzero(ids == spare_id), np.ones(len(ids), np.int64)
         sizes[holes] = np.diff(np.flatnonzero(rare == spare_id), prepend=-1) - 1
         filled = np.repeat(ids, sizes).astype(np.int32)
         filled[filled == spare_id] = rare[rare != spare_id]
-        yield pa.record_batch([rows.field("kept"), lists(offsets_of(sizes)[offsets], filled)], ["kept", "result"])
+        yield pa.record_batch(carried | id_columns(filled, offsets_of(sizes)[offsets], with_bytes))
 
 
 def _join_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, data, offsets in _whole_rows(batches):
+    for carried, data, offsets in _whole_rows(batches):
         texts = [text.decode(errors="replace") for text in pack_binary(data, offsets).to_pylist()]
-        yield pa.record_batch([rows.field("kept"), pa.array(texts, pa.string())], ["kept", "result"])
+        yield pa.record_batch(carried | {"text": pa.array(texts, pa.string())})
+
 
+class _Replacement:
+    """The columns of a table whose ``source`` column gives way to the ``added`` ones.
 
-def _reassembled(parts: DataFrame, join: Callable, name: str, kind: DataType, **arguments) -> DataFrame:
-    schema = StructType().add("kept", parts.schema["row"].dataType["kept"].dataType).add("result", kind)
-    rows = map_batches(parts, join, schema, **arguments)
-    return rows.select(F.col("kept").withField(name, F.col("result")).alias("kept")).select("kept.*")
+    The others pass through under numbered names, so that theirs clash with nothing on the way.
+    """
 
+    def __init__(self, rows: DataFrame, source: str, added: StructType) -> None:
+        self._added = added
+        self._names = [name for name in rows.columns if name.lower() not in (source, *added.names)]
+        self.carried = {f"kept_{at}": F.col(f"`{name.replace('`', '``')}`") for at, name in enumerate(self._names)}
 
-def _others(rows: DataFrame, source: str, target: str) -> Column:
-    """A struct of the columns that pass through, and a placeholder for ``target``."""
-    names = [name for name in rows.columns if name.lower() not in (source, target)]
-    return F.struct(*(F.col(f"`{name.replace('`', '``')}`") for name in names), F.lit(True).alias(target)).alias("kept")
+    def reassemble(self, parts: DataFrame, join: Callable, **arguments: Any) -> DataFrame:
+        """The whole rows that ``join`` makes from their parts."""
+        schema = StructType([*(parts.schema[name] for name in self.carried), *self._added])
+        return map_batches(parts, join, schema, **arguments).toDF(*self._names, *self._added.names)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, max_broadcast_words: int = 500_000) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, max_broadcast_words: int = 500_000, with_bytes: bool = False
+) -> DataFrame:
     """Replace ``text`` by ``token_ids``, as the tokenizers library encodes it when it adds no special tokens.
 
+    ``with_bytes`` adds ``id_bytes``: the same ids as little-endian unsigned 32-bit integers.
     ``max_broadcast_words`` changes the plan and never the ids. A null or empty text has no ids.
     Every row is returned, also where its ``doc_id`` is null or repeated. Texts of any length are
     encoded whole, and an empty table gives an empty one.
@@ -142,9 +158,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, max_broadcast_words: int = 5
     release(words)
 
     with_rare, found = join_facts(docs, document_key(), rare)
-    row = F.struct(_others(docs, "text", "token_ids"), F.col(found)["ids"].alias("rare"))
-    parts = _joined_parts(with_rare, row, split_words(vocabulary), frequent, missing=vocabulary.spare_id.tobytes())
-    return _reassembled(parts, _join_ids, "token_ids", ArrayType(IntegerType()), spare_id=vocabulary.spare_id)
+    columns = _Replacement(docs, "text", id_fields(with_bytes))
+    carried = columns.carried | {"rare": F.col(found)["ids"]}
+    parts = _joined_parts(with_rare, carried, split_words(vocabulary), frequent, missing=vocabulary.spare_id.tobytes())
+    return columns.reassemble(parts, _join_ids, spare_id=vocabulary.spare_id, with_bytes=with_bytes)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -154,8 +171,9 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     gives the empty text. Every row is decoded on its own, and an empty table gives an empty one.
     """
     pieces = materialize(rows.sparkSession.createDataFrame(vocabulary.pieces()))
-    parts = _joined_parts(rows, F.struct(_others(rows, "token_ids", "text")), F.col("token_ids"), pieces, missing=b"")
-    return _reassembled(parts, _join_pieces, "text", StringType())
+    columns = _Replacement(rows, "token_ids", StructType.fromDDL("text string"))
+    parts = _joined_parts(rows, columns.carried, F.col("token_ids"), pieces, missing=b"")
+    return columns.reassemble(parts, _join_pieces)
 
 
 def _id_bytes(ids: pa.ListArray) -> pa.Array:

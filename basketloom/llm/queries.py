@@ -106,8 +106,8 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token ids, and the text that they decode to."""
     vocabulary = Vocabulary()
-    encoded = bpe.encode(load(spark, data_dir, "documents"), vocabulary).withColumns(
-        {"n_tokens": F.size("token_ids").cast("long"), "ids_sha256": F.sha2(bpe.id_bytes("token_ids"), 256)}
+    encoded = bpe.encode(load(spark, data_dir, "documents"), vocabulary, with_bytes=True).withColumns(
+        {"n_tokens": F.size("token_ids").cast("long"), "ids_sha256": F.sha2("id_bytes", 256)}
     )
-    decoded = bpe.decode(encoded, vocabulary)
+    decoded = bpe.decode(encoded.drop("id_bytes"), vocabulary)
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))

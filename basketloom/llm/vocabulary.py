@@ -16,10 +16,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from basketloom.llm.batches import pack_binary
+from basketloom.llm.batches import lists, pack_binary
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
@@ -115,6 +116,19 @@ class Vocabulary:
         return pa.table({"id": pa.array(pieces, pa.int32()), "piece": pa.array(pieces.values(), pa.binary())})
 
 
+def id_fields(with_bytes: bool) -> StructType:
+    """``token_ids``, and if asked for ``id_bytes``, the form in which training code maps them into memory."""
+    return StructType.fromDDL("token_ids array<int>, id_bytes binary" if with_bytes else "token_ids array<int>")
+
+
+def id_columns(ids: np.ndarray, offsets: np.ndarray, with_bytes: bool) -> dict[str, pa.Array]:
+    """Inside a task: the columns of ``id_fields`` for ids that are cut at the offsets."""
+    columns = {"token_ids": lists(offsets, ids)}
+    if with_bytes:
+        columns["id_bytes"] = pack_binary(ids.astype("<u4"), offsets)
+    return columns
+
+
 def split_words(vocabulary: Vocabulary, column: str = "text") -> Column:
     """Split a text in the JVM into the words that are encoded on their own. Null has no words."""
     letter, number = _character_classes()

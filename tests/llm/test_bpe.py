@@ -60,6 +60,20 @@ def test_any_ids_decode_as_in_the_library(spark, library):
     assert dict(bpe.decode(table, Vocabulary()).collect()) == dict(enumerate(expected))
 
 
+def test_id_bytes_are_the_ids_and_replace_a_column_of_that_name(spark):
+    docs = documents(spark, odd_documents()).selectExpr("*", "'mine' AS ID_BYTES", "'mine' AS kept_0", "1 AS rare")
+    encoded = bpe.encode(docs, Vocabulary(), with_bytes=True)
+    assert encoded.columns == ["doc_id", "kept_0", "rare", "token_ids", "id_bytes"]
+    for row in encoded.collect():
+        assert row.id_bytes == b"".join(token.to_bytes(4, "little") for token in row.token_ids)
+        assert (row.kept_0, row.rare) == ("mine", 1)
+
+
+def test_ids_decode_without_any_other_column(spark):
+    table = spark.createDataFrame([([64, 65],), ([],)], "token_ids array<int>")
+    assert sorted(row.text for row in bpe.decode(table, Vocabulary()).collect()) == ["", "ab"]
+
+
 def test_each_distinct_word_is_one_row(spark):
     table = bpe.word_table(documents(spark, [(1, "to be or not to be"), (2, "to be")]), Vocabulary())
     words = [" not", " or", " to", "to", " be"]
