@@ -27,7 +27,7 @@ SLICE_BYTES = 1 << 17
 
 @contextmanager
 def small_batches(spark: SparkSession, n_bytes: int = 16 << 20) -> Iterator[None]:
-    """Hand smaller batches to Python in the jobs that run inside the block, for tasks that chain several helpers."""
+    """Hand smaller batches to Python in the jobs that run inside the block, for helpers that expand their input."""
     setting = "spark.sql.execution.arrow.maxBytesPerBatch"
     before = spark.conf.get(setting)
     spark.conf.set(setting, str(n_bytes))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from basketloom.llm.batches import map_batches, map_columns, offsets_of, pack_binary, unpack_binary
+from basketloom.llm.batches import map_batches, offsets_of, pack_binary, unpack_binary
 from basketloom.llm.counts import most_frequent
 from basketloom.llm.rows import KEY, document_key, join_facts, keyed
 from basketloom.llm.vocabulary import Vocabulary, id_columns, id_fields, split_words
@@ -174,13 +174,3 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     columns = _Replacement(rows, "token_ids", StructType.fromDDL("text string"))
     parts = _joined_parts(rows, columns.carried, F.col("token_ids"), pieces, missing=b"")
     return columns.reassemble(parts, _join_pieces)
-
-
-def _id_bytes(ids: pa.ListArray) -> pa.Array:
-    sizes = ids.value_lengths().fill_null(0).to_numpy()
-    return pack_binary(ids.flatten().to_numpy().astype("<u4"), offsets_of(sizes))
-
-
-def id_bytes(column: Column | str) -> Column:
-    """A list of ids as little-endian unsigned 32-bit integers, the form in which training code maps them."""
-    return map_columns(_id_bytes, "binary", column)

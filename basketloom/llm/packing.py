@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basketloom.functions.hashing import fast_bucket
-from basketloom.llm.batches import lists, map_batches, map_groups, offsets_of, ranges, slices_of, unpack_binary
+from basketloom.llm.batches import map_batches, map_groups, offsets_of, ranges, slices_of, unpack_binary
 from basketloom.llm.rows import unused_name, with_facts
-from basketloom.llm.vocabulary import Vocabulary, split_words
+from basketloom.llm.vocabulary import Vocabulary, id_columns, id_fields, split_words
 from basketloom.plans.materialize import materialize, materialize_measuring
 from basketloom.plans.skew import fan_out
 
@@ -47,7 +47,7 @@ def _encoded(
 
 
 def _cut(
-    batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, capacity: int, end_id: int
+    batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, capacity: int, end_id: int, with_bytes: bool
 ) -> Iterator[pa.RecordBatch]:
     for doc_ids, ids, offsets in _encoded(batches, vocabulary):
         ids, n_ids = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
@@ -56,20 +56,25 @@ def _cut(
         stop = n_ids[row] - (n_pieces[row] - 1 - piece) * capacity
         start = np.maximum(stop - capacity, 0)
         place = {"doc_id": doc_ids.take(row), "piece": piece.astype(np.int32), "start": start}
-        yield pa.record_batch(place | {"length": stop - start, "token_ids": lists(offsets_of(stop - start), ids)})
+        yield pa.record_batch(place | {"length": stop - start} | id_columns(ids, offsets_of(stop - start), with_bytes))
 
 
-def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: int = 1024) -> DataFrame:
+def cut_into_pieces(
+    docs: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: int = 1024, with_bytes: bool = False
+) -> DataFrame:
     """Encode each text, end it with ``end_id``, and cut it into pieces of ``capacity`` ids; the first may be shorter.
 
     One row per piece, with only ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before
     it), ``length`` and ``token_ids``. There is no shuffle, so rows with null or repeated ids are cut
     like any other. A null or empty text is just the end id, and no text is too long.
+    ``with_bytes`` adds ``id_bytes``: the same ids as little-endian unsigned 32-bit integers.
     """
-    added = StructType.fromDDL("piece int, start long, length long, token_ids array<int>")
+    place = StructType.fromDDL("piece int, start long, length long")
     words = docs.select("doc_id", split_words(vocabulary).alias("words"))
-    schema = StructType([words.schema[0], *added])
-    return map_batches(words, _cut, schema, vocabulary=vocabulary, capacity=capacity, end_id=end_id)
+    schema = StructType([words.schema[0], *place, *id_fields(with_bytes)])
+    return map_batches(
+        words, _cut, schema, vocabulary=vocabulary, capacity=capacity, end_id=end_id, with_bytes=with_bytes
+    )
 
 
 class _Shelves:

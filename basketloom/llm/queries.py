@@ -91,8 +91,9 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document goes in training sequences of 1,024 tokens."""
-    pieces = packing.cut_into_pieces(load(spark, data_dir, "documents"), Vocabulary(), END_OF_DOCUMENT, SEQUENCE_LENGTH)
-    checked = pieces.withColumn("ids_crc32", F.crc32(bpe.id_bytes("token_ids"))).drop("token_ids")
+    docs = load(spark, data_dir, "documents")
+    pieces = packing.cut_into_pieces(docs, Vocabulary(), END_OF_DOCUMENT, SEQUENCE_LENGTH, with_bytes=True)
+    checked = pieces.withColumn("ids_crc32", F.crc32("id_bytes")).drop("token_ids", "id_bytes")
     with small_batches(spark):
         return packing.pack(checked, SEQUENCE_LENGTH)
 
