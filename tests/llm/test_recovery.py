@@ -54,9 +54,19 @@ def several_waves(spark):
         spark.conf.set(key, value)
 
 
-# These sample splitters, number rows or rely on the order within a task, which a second attempt might change.
+# Some of these sample splitters, number rows or rely on the order within a task, which a second attempt might change.
 @pytest.mark.parametrize(
-    "query", [queries.repeated_strings, queries.packed_pieces, queries.embedding_duplicates, queries.token_round_trip]
+    "query",
+    [
+        queries.repeated_strings,
+        queries.packed_pieces,
+        queries.embedding_duplicates,
+        queries.token_round_trip,
+        queries.repeated_passages,
+        queries.simhash_duplicates,
+        queries.toxicity_scores,
+        queries.page_articles,
+    ],
 )
 def test_lost_shuffle_output_changes_no_row(spark, data_dir, several_waves, query):
     expected = rows_of(query(spark, data_dir), "*")
