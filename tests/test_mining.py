@@ -26,7 +26,7 @@ from basketloom.operators.mining.rules import association_rules
 from basketloom.operators.mining.sequences import frequent_sequences
 from basketloom.operators.mining.support import RelativeSupport, absolute_support
 from basketloom.operators.mining.top import top_itemsets
-from basketloom.plans.materialize import checkpoint_folder, materialize
+from basketloom.plans.materialize import materialize, scratch_folder
 from basketloom.sources.files import list_backwards
 from tests.helpers import (
     assert_same_rows,
@@ -164,18 +164,21 @@ def test_business_baskets_are_mined_in_chunks(spark):
     assert_same_rows(frequent, list(subset_supports(audiences.values(), 8).items()))
 
 
-def test_no_exploded_rows_are_broadcast_and_passes_are_released(spark):
+def test_no_exploded_rows_are_broadcast_and_passes_are_released(spark, monkeypatch):
+    # Other sessions may write to the checkpoint folder too, so the tables are counted in a new one inside it.
+    folder = scratch_folder(spark)
+    monkeypatch.setattr("basketloom.plans.materialize.checkpoint_folder", lambda _: folder)
     baskets = Baskets(materialize(baskets_of(spark, random_sets(2, n_sets=60, max_size=7)).entries))
     assert baskets.count == 60
-    n_before = len(list(list_backwards(spark, checkpoint_folder(spark))))
+    n_before = len(list(list_backwards(spark, folder)))
     with written_plans() as plans:
         mined = apriori(baskets, 9)
-        n_left = len(list(list_backwards(spark, checkpoint_folder(spark)))) - n_before
+        n_left = len(list(list_backwards(spark, folder))) - n_before
         frequent = materialize(mined)
         materialize(association_rules(frequent, baskets.count))
         materialize(with_support(frequent.drop("support"), baskets))
     assert not any(map(broadcasts_exploded_rows, plans))
-    assert n_left <= 1 + frequent.agg(F.max(F.size("itemset"))).first()[0]
+    assert 0 < n_left <= 1 + frequent.agg(F.max(F.size("itemset"))).first()[0]
 
 
 def test_a_hot_basket_is_sorted_by_several_tasks(spark):
