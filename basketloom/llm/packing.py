@@ -10,53 +10,108 @@ from two best-fit packings, one made piece by piece and one bin by bin, and the
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basketloom.functions.hashing import fast_bucket
-from basketloom.llm.batches import map_batches, map_groups, offsets_of, ranges, slices_of, unpack_binary
+from basketloom.llm.batches import lists, map_batches, map_groups, offsets_of, pack_binary, ranges, slices_of, unpack_binary
 from basketloom.llm.rows import unused_name, with_facts
 from basketloom.llm.vocabulary import Vocabulary, id_columns, id_fields, split_words
 from basketloom.plans.materialize import materialize, materialize_measuring
 from basketloom.plans.skew import fan_out
 
 Bin = list[int]
+_IdColumns = Callable[[np.ndarray, np.ndarray], dict[str, pa.Array]]
 
 # Ids take several times the room of their text, so a batch is turned into them about this many words at a time.
 _WORDS_AT_ONCE = 200_000
 
+# A task remembers the ids of the words that it meets first, until they take this much room.
+_REMEMBERED_BYTES = 16 << 20
+
+
+def _remembering(encode: Callable[[pa.Array], pa.Array]) -> Callable[[pa.Array], pa.Array]:
+    """The same function of distinct words, which does not encode again those of earlier calls."""
+    known, known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def recall(words: pa.Array) -> pa.Array:
+        nonlocal known, known_ids
+        places = pc.index_in(words, known).fill_null(-1).to_numpy().copy()
+        new = words.filter(places < 0).cast(known.type)
+        places[places < 0] = len(known) + np.arange(len(new))
+        ids = pa.concat_arrays([known_ids, encode(new)])
+        if known.nbytes + known_ids.nbytes < _REMEMBERED_BYTES:
+            known, known_ids = pa.concat_arrays([known, new]), ids
+        return ids.take(places)
+
+    return recall
+
 
 def _encoded(
     batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary
 ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """A few documents at a time: their ``doc_id``, their ids end to end, and where each one's ids start."""
-    encode = vocabulary.word_encoder()
+    encode = _remembering(vocabulary.word_encoder())
     for batch in batches:
         words, n_words = batch["words"].flatten().dictionary_encode(), batch["words"].value_lengths().to_numpy()
         ids_by_word, starts = encode(words.dictionary), offsets_of(n_words)
         for part in slices_of(n_words, _WORDS_AT_ONCE):
             data, edges = unpack_binary(ids_by_word.take(words.indices[starts[part.start] : starts[part.stop]]))
             offsets = edges[offsets_of(n_words[part])] // vocabulary.id_type.itemsize
-            yield batch["doc_id"][part], data.view(vocabulary.id_type).astype(np.int32), offsets
+            yield batch["doc_id"][part], data.view(vocabulary.id_type), offsets
+
+
+def _listed(ids: np.ndarray, offsets: np.ndarray, with_bytes: bool) -> dict[str, pa.Array]:
+    return id_columns(ids.astype(np.int32), offsets, with_bytes)
+
+
+def _compact(ids: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
+    return {"token_ids": pack_binary(ids, offsets)}
+
+
+def _id_type(vocabulary: Vocabulary, end_id: int) -> np.dtype:
+    return np.promote_types(vocabulary.id_type, np.min_scalar_type(end_id))
+
+
+def _expand(batches: Iterable[pa.RecordBatch], id_type: np.dtype) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices_of(batch["length"].to_numpy(), _WORDS_AT_ONCE):
+            columns = dict(zip(batch.schema.names, batch[part].columns))
+            data, edges = unpack_binary(columns["token_ids"])
+            ids = lists(edges // id_type.itemsize, data.view(id_type).astype(np.int32))
+            yield pa.record_batch(columns | {"token_ids": ids})
 
 
 def _cut(
-    batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, capacity: int, end_id: int, with_bytes: bool
+    batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, capacity: int, end_id: int, as_columns: _IdColumns
 ) -> Iterator[pa.RecordBatch]:
     for doc_ids, ids, offsets in _encoded(batches, vocabulary):
-        ids, n_ids = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
+        ids, n_ids = np.insert(ids.astype(_id_type(vocabulary, end_id)), offsets[1:], end_id), np.diff(offsets) + 1
         n_pieces = -(-n_ids // capacity)
         row, piece = np.repeat(np.arange(len(n_ids)), n_pieces), ranges(np.zeros_like(n_ids), n_pieces)
         stop = n_ids[row] - (n_pieces[row] - 1 - piece) * capacity
         start = np.maximum(stop - capacity, 0)
         place = {"doc_id": doc_ids.take(row), "piece": piece.astype(np.int32), "start": start}
-        yield pa.record_batch(place | {"length": stop - start} | id_columns(ids, offsets_of(stop - start), with_bytes))
+        yield pa.record_batch(place | {"length": stop - start} | as_columns(ids, offsets_of(stop - start)))
+
+
+def _pieces(
+    docs: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: int, fields: StructType, as_columns: _IdColumns
+) -> DataFrame:
+    place = StructType.fromDDL("piece int, start long, length long")
+    words = docs.select("doc_id", split_words(vocabulary).alias("words"))
+    schema = StructType([words.schema[0], *place, *fields])
+    return map_batches(
+        words, _cut, schema, vocabulary=vocabulary, capacity=capacity, end_id=end_id, as_columns=as_columns
+    )
 
 
 def cut_into_pieces(
@@ -69,12 +124,7 @@ def cut_into_pieces(
     like any other. A null or empty text is just the end id, and no text is too long.
     ``with_bytes`` adds ``id_bytes``: the same ids as little-endian unsigned 32-bit integers.
     """
-    place = StructType.fromDDL("piece int, start long, length long")
-    words = docs.select("doc_id", split_words(vocabulary).alias("words"))
-    schema = StructType([words.schema[0], *place, *id_fields(with_bytes)])
-    return map_batches(
-        words, _cut, schema, vocabulary=vocabulary, capacity=capacity, end_id=end_id, with_bytes=with_bytes
-    )
+    return _pieces(docs, vocabulary, end_id, capacity, id_fields(with_bytes), partial(_listed, with_bytes=with_bytes))
 
 
 class _Shelves:
@@ -227,6 +277,18 @@ def pack(pieces: DataFrame, capacity: int = 1024, pool_size: int = 50_000) -> Da
     return with_facts(numbered, {"item": F.col(item)}, places, lambda place: place.dropFields("item")).drop(item)
 
 
+def cut_and_pack(docs: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: int = 1024) -> DataFrame:
+    """The rows of ``cut_into_pieces``, placed by ``pack``.
+
+    Until they have their place, a piece's ids are one string of bytes in the narrowest type that
+    holds them, which is far cheaper to write, read and shuffle than an array.
+    """
+    pieces = _pieces(docs, vocabulary, end_id, capacity, StructType.fromDDL("token_ids binary"), _compact)
+    packed = pack(pieces, capacity)
+    schema = packed.withColumn("token_ids", F.lit(None).cast("array<int>")).schema
+    return map_batches(packed, _expand, schema, id_type=_id_type(vocabulary, end_id))
+
+
 def assemble(packed: DataFrame) -> DataFrame:
     """One row per ``sequence_id``: its ``token_ids``, and the ``doc_ids`` and ``offsets`` of its pieces for masking."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids"))).alias("pieces")

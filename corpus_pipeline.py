@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom.llm.batches import small_batches
-from basketloom.llm.packing import cut_into_pieces, pack
+from basketloom.llm.packing import cut_and_pack
 from basketloom.llm.queries import END_OF_DOCUMENT, SEQUENCE_LENGTH, toxicity_model
 from basketloom.llm.simhash import drop_near_duplicates
 from basketloom.llm.suffix_dedup import remove_repeated_strings
@@ -58,7 +58,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Every row gives at least one piece; that of a null or empty text is just the end-of-document id.
     """
     with small_batches(spark):
-        return pack(cut_into_pieces(docs, Vocabulary(), END_OF_DOCUMENT, SEQUENCE_LENGTH), SEQUENCE_LENGTH)
+        return cut_and_pack(docs, Vocabulary(), END_OF_DOCUMENT, SEQUENCE_LENGTH)
 
 
 STAGES = [

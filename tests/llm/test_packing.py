@@ -7,10 +7,12 @@ import random
 from collections import Counter
 from itertools import accumulate, chain, groupby
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from basketloom.llm import packing
 from basketloom.llm.packing import assemble, best_fit_decreasing, cut_into_pieces, exact_fits, improve, pack
 from basketloom.llm.vocabulary import DEFAULT_FILE, Vocabulary
 from tests.llm.corpora import documents, odd_documents, with_clashing_columns
@@ -76,3 +78,25 @@ def test_the_search_keeps_every_piece_and_never_lowers_the_squared_fill(lengths,
     bins = improve(start, 30)
     assert sorted(chain(*bins)) == sorted(lengths) and all(0 < sum(pieces) <= 30 for pieces in bins)
     assert sum(sum(pieces) ** 2 for pieces in bins) >= sum(sum(pieces) ** 2 for pieces in start)
+
+
+def test_a_task_encodes_a_word_once_while_it_has_room(monkeypatch):
+    vocabulary, asked = Vocabulary(), []
+    encode = vocabulary.word_encoder()
+    vocabulary.word_encoder = lambda: lambda words: asked.extend(words.to_pylist()) or encode(words)
+    texts = [["tea", " and"], [" cake", "tea"], [], [" and", " cake"]]
+    schema = pa.schema({"doc_id": pa.int64(), "words": pa.list_(pa.string())})
+    batches = [pa.record_batch([[0], [words]], schema) for words in texts]
+    expected = [b"".join(encode(pa.array(words, pa.string())).to_pylist()) for words in texts]
+    assert [ids.astype(vocabulary.id_type).tobytes() for _, ids, _ in packing._encoded(batches, vocabulary)] == expected
+    assert asked == ["tea", " and", " cake"]
+    monkeypatch.setattr(packing, "_REMEMBERED_BYTES", 1)
+    assert [ids.tobytes() for _, ids, _ in packing._encoded(batches, vocabulary)] == expected
+    assert asked[3:] == ["tea", " and", " cake", " cake"]
+
+
+def test_ids_that_travel_as_bytes_give_the_same_pieces(spark):
+    docs, vocabulary = documents(spark, odd_documents()), Vocabulary()
+    compact, listed = packing.cut_and_pack(docs, vocabulary, 2, 64), pack(cut_into_pieces(docs, vocabulary, 2, 64), 64)
+    assert compact.dtypes == listed.dtypes
+    assert Counter(map(repr, compact.collect())) == Counter(map(repr, listed.collect()))
