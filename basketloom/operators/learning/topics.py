@@ -1,18 +1,27 @@
 """Topics of review texts, by spherical k-means (Dhillon and Modha, "Concept decompositions", 2001).
 
-The model is a table with one row per word, and every pass reads all documents.
+The model is a table with one row per word, and every pass reads all documents. Those stay where
+they were written: a pass moves only topics, partial sums and the occurrences of rare words.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.functions.hashing import fast_bucket
 from basketloom.operators.words import tokens
-from basketloom.plans.materialize import materialize, materialize_measuring, passes
+from basketloom.plans.materialize import (
+    materialize,
+    materialize_bucketed,
+    materialize_counting,
+    materialize_measuring,
+    passes,
+)
 from basketloom.plans.ranking import top_per_group
-from basketloom.plans.skew import block_count, fan_out, lookup, with_group_size
+from basketloom.plans.skew import block_count, lookup, lookup_by_frequency, pinned, task_count
 
 # One review is too short to show a topic, so a business's reviews are pooled into documents of about
 # this many. A hot business has many documents rather than a huge one.
@@ -21,17 +30,30 @@ REVIEWS_PER_DOCUMENT = 50
 # What a word weighs that is spread as evenly as chance would have it.
 _LEAST_WEIGHT = 0.02
 
+# About so many characters of a document make one distinct word. It only decides the number of tasks.
+_CHARACTERS_PER_WORD = 12
+
 
 def _pooled(reviews: DataFrame) -> DataFrame:
-    """One ``document, business_id, text`` row per document."""
-    texts = with_group_size(reviews.select("review_id", "business_id", "text").dropna(), ["business_id"], "n_reviews")
-    parted = texts.withColumn("part", fast_bucket(block_count("n_reviews", REVIEWS_PER_DOCUMENT), "review_id"))
-    return (
-        fan_out(parted, "business_id", "part")
-        .groupBy("business_id", "part")
+    """A written table with one ``document, business_id, part, text`` row per document."""
+    texts, by_document = reviews.select("review_id", "business_id", "text").dropna(), ["business_id", "part"]
+    is_large = F.col("n_reviews") > REVIEWS_PER_DOCUMENT
+    sizes, measured = materialize_measuring(
+        texts.groupBy("business_id").agg(F.count("*").alias("n_reviews"), F.sum(F.length("text")).alias("length")),
+        n_large=F.count_if(is_large),
+        length=F.zeroifnull(F.sum("length")),
+    )
+    sized = lookup(texts, pinned(sizes.where(is_large), measured["n_large"] or 0), ["business_id"], "left")
+    n_parts = F.coalesce(block_count("n_reviews", REVIEWS_PER_DOCUMENT), F.lit(1))
+    n_tasks = task_count(reviews.sparkSession, measured["length"] // _CHARACTERS_PER_WORD)
+    documents = (
+        sized.withColumn("part", fast_bucket(n_parts, "review_id"))
+        .repartition(n_tasks, *by_document)
+        .groupBy(by_document)
         .agg(F.expr("array_join(collect_set((review_id, text)).text, ' ') AS text"))
         .withColumn("document", F.monotonically_increasing_id())
     )
+    return materialize_bucketed(documents, by_document, n_tasks)
 
 
 def _word_weights(documents: DataFrame, counts: DataFrame) -> DataFrame:
@@ -53,35 +75,63 @@ def _word_weights(documents: DataFrame, counts: DataFrame) -> DataFrame:
     # The added documents keep a rare word that one review repeats from looking bunched.
     bunching = F.log((by_chance + 10) / (F.col("n_documents") + 10))
     words = counts.groupBy("word").agg(F.sum("count").alias("n_occurrences"), F.count("*").alias("n_documents"))
-    return words.select("word", F.greatest(bunching, F.lit(_LEAST_WEIGHT)).alias("weight"))
+    return words.select("word", "n_documents", F.greatest(bunching, F.lit(_LEAST_WEIGHT)).alias("weight"))
 
 
 def _unit_vectors(documents: DataFrame, stopwords: DataFrame) -> DataFrame:
-    """Each document as ``document, word, value`` rows of length one."""
-    counts = materialize(tokens(documents, stopwords, ["document"]).groupBy("document", "word").count())
-    weighted = lookup(counts, materialize(_word_weights(documents, counts)), ["word"])
-    values = fan_out(weighted.selectExpr("document", "word", "weight * sqrt(count) AS value"), "document")
-    return values.withColumn("value", F.expr("value / sqrt(sum(value * value) OVER (PARTITION BY document))"))
+    """Each document as written ``document, word, value`` rows of length one, and whether the word ``is_shared``."""
+    keys = ["business_id", "part", "document"]
+    counted = tokens(documents, stopwords, keys).groupBy(*keys, "word").count()
+    counts, n_counts = materialize_counting(counted.drop("business_id", "part"))
+    weighted = lookup_by_frequency(counts, materialize(_word_weights(documents, counts)), ["word"], "n_documents")
+    values = weighted.selectExpr("document", "word", "weight * sqrt(count) AS value", "n_documents > 1 AS is_shared")
+    n_tasks = task_count(documents.sparkSession, n_counts)
+    unit = F.expr("value / sqrt(sum(value * value) OVER (PARTITION BY document))")
+    vectors = values.repartition(n_tasks, "document").withColumn("value", unit)
+    return materialize_bucketed(vectors, ["document"], n_tasks)
+
+
+def _word_sums(vectors: DataFrame, assigned: DataFrame, n_topics: int) -> DataFrame:
+    sums = F.array([F.expr(f"sum(IF(topic = {topic}, value, 0))") for topic in range(n_topics)])
+    placed = vectors.join(assigned.select("document", "topic").hint("shuffle_hash"), "document")
+    return placed.groupBy("word").agg(sums.alias("sums"), F.count("*").alias("n_documents"))
 
 
 def _fit(vectors: DataFrame, assigned: DataFrame, n_topics: int, tolerance: float) -> DataFrame:
-    """Each ``word`` with its ``sums`` over the documents of each topic, once moving documents no longer helps."""
-    topics, coherence = range(n_topics), 0.0
-    sums = F.array([F.expr(f"sum(IF(topic = {topic}, value, 0))") for topic in topics]).alias("sums")
-    lengths = {f"of_{topic}": F.expr(f"zeroifnull(sqrt(sum(sums[{topic}] * sums[{topic}])))") for topic in topics}
+    """Each ``word`` with its ``sums`` over the documents of each topic, once moving documents no longer helps.
+
+    A word of a single document adds its squared value to that document's product with its own
+    topic, and to that topic's squared length. So the passes carry such words as one ``private`` sum.
+    """
+    topics, coherence, shared = range(n_topics), 0.0, vectors.where("is_shared")
+
+    def by_topic(term: str) -> dict[str, Column]:
+        return {f"of_{topic}": F.expr(f"zeroifnull(sum({term.format(topic)}))") for topic in topics}
+
+    private = vectors.groupBy("document").agg(F.expr("sum(IF(is_shared, 0, value * value)) AS private"))
+    assigned = private.join(assigned.hint("shuffle_hash"), "document")
     with passes() as keep_only:
         while True:
-            summed = vectors.join(assigned, "document").groupBy("word").agg(sums)
-            model, measured = materialize_measuring(summed, **lengths)
-            keep_only(model)
+            assigned, of_private = materialize_measuring(assigned, **by_topic("IF(topic = {0}, private, 0)"))
+            summed = _word_sums(shared, assigned, n_topics)
+            model, of_shared = materialize_measuring(summed, **by_topic("sums[{0}] * sums[{0}]"))
+            keep_only(assigned, model)
+            lengths = [math.sqrt(of_shared[f"of_{topic}"] + of_private[f"of_{topic}"]) for topic in topics]
             # This is the sum of every document's cosine to its topic, which no pass lowers.
-            before, coherence = coherence, sum(measured.values())
+            before, coherence = coherence, sum(lengths)
             if coherence <= before * (1 + tolerance):
+                model = materialize(_word_sums(vectors, assigned, n_topics))
+                keep_only(model)
                 return model
-            cosines = [F.expr(f"sum(value * sums[{topic}])") / (measured[f"of_{topic}"] or 1) for topic in topics]
-            scored = lookup(vectors, model, ["word"]).groupBy("document").agg(F.array(cosines).alias("cosines"))
+            products = F.array([F.expr(f"sum(value * sums[{topic}])") for topic in topics]).alias("products")
+            scored = lookup_by_frequency(shared, model, ["word"], "n_documents").groupBy("document").agg(products)
+            cosines = [
+                F.expr(f"zeroifnull(products[{topic}]) + IF(topic = {topic}, private, 0)") / (lengths[topic] or 1)
+                for topic in topics
+            ]
+            scored = assigned.join(scored.hint("merge"), "document", "left").withColumn("cosines", F.array(cosines))
             nearest = "array_position(cosines, array_max(cosines)) - 1 AS topic"
-            assigned = materialize(scored.selectExpr("document", nearest))
+            assigned = scored.selectExpr("document", "private", nearest)
 
 
 def _leading_words(model: DataFrame, n_words: int) -> DataFrame:
@@ -105,14 +155,15 @@ def business_topics(
     Each word of a business then counts towards the topics in which that word is used. A business
     without any word has no rows, and neither has a topic that ends up without documents.
     """
-    documents = materialize(_pooled(reviews))
-    vectors = materialize(_unit_vectors(documents, stopwords))
+    documents = _pooled(reviews)
+    vectors = _unit_vectors(documents, stopwords)
     at_random = documents.select("document", fast_bucket(n_topics, F.lit(seed), "business_id", "part").alias("topic"))
     model = _fit(vectors, at_random, n_topics, tolerance)
     model = model.withColumn("total", F.expr("reduce(sums, 0D, (a, b) -> a + b)"))
     shares = F.array([F.expr(f"sum(value * sums[{topic}] / total) / sum(value)") for topic in range(n_topics)])
+    owned = vectors.join(documents.select("document", "business_id").hint("shuffle_hash"), "document")
     mixes = (
-        lookup(vectors.join(documents.select("document", "business_id"), "document"), model, ["word"])
+        lookup_by_frequency(owned, model, ["word"], "n_documents")
         .groupBy("business_id")
         .agg(shares.alias("shares"))
         .select("business_id", F.posexplode("shares").alias("topic", "share"))

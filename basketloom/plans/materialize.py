@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import tempfile
 import threading
-from collections.abc import Callable, Iterator
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -118,6 +119,23 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return table
 
 
+def materialize_bucketed(rows: DataFrame, keys: Sequence[str], n_buckets: int) -> DataFrame:
+    """Materialize rows that were repartitioned into ``n_buckets`` by the keys, so that Spark remembers it.
+
+    Joins and aggregates on those keys then never shuffle the table. It is in the catalog only while it is written.
+    """
+    spark, name = rows.sparkSession, f"scratch_{uuid.uuid4().hex}"
+    folder = _new_folder(spark)
+    with _dropping_shuffle_files(spark):
+        rows.write.bucketBy(n_buckets, *keys).saveAsTable(name, "parquet", path=folder.path, compression="zstd")
+    try:
+        table = spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+    _folders[table] = folder
+    return table
+
+
 def release(*tables: DataFrame) -> None:
     """Remove tables that ``materialize`` returned and nothing will read again, such as a loop's earlier passes."""
     for table in tables:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom.functions.hashing import fast_bucket
@@ -19,6 +20,15 @@ BROADCAST_ROWS = 200_000
 # Fewer rows than this do not repay starting a task.
 _MIN_ROWS_PER_TASK = 30_000
 
+# A task can sort or aggregate this many narrow rows in a few hundred megabytes.
+_MAX_ROWS_PER_TASK = 3_000_000
+
+
+def task_count(spark: SparkSession, n_rows: int) -> int:
+    """Into how many partitions to deal narrow rows: one for each core if they repay it, and more as they grow."""
+    n_cores = spark.sparkContext.defaultParallelism
+    return min(1 + n_rows // _MIN_ROWS_PER_TASK, n_cores * (1 + n_rows // (n_cores * _MAX_ROWS_PER_TASK)))
+
 
 def fan_out(rows: DataFrame, *keys: Column | str, work: int | None = None) -> DataFrame:
     """Shuffle by the keys into the full number of partitions, ahead of a step that multiplies rows.
@@ -71,6 +81,23 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return _routed(rows, keys).join(_routed(table, keys), [*keys, "_route"], how).drop("_route")
 
 
+def lookup_by_frequency(rows: DataFrame, table: DataFrame, keys: Sequence[str], frequency: str) -> DataFrame:
+    """An inner ``lookup`` in a written table, such as a vocabulary, whose most frequent keys match nearly all rows.
+
+    The table's rows with the greatest ``frequency`` are broadcast, ``BROADCAST_ROWS`` at most. Only
+    the rows with any other key are shuffled. ``rows`` is read twice unless the whole table is broadcast.
+    """
+    tier = F.floor(8 * F.log2(F.greatest(frequency, F.lit(1))))
+    tiers = sorted(table.groupBy(tier.alias("tier")).count().collect(), reverse=True)
+    totals = accumulate(n_keys for _, n_keys in tiers)
+    too_many = next((row["tier"] for row, total in zip(tiers, totals) if total > BROADCAST_ROWS), None)
+    if too_many is None:
+        return rows.join(F.broadcast(table), list(keys))
+    common, rare = table.where(tier > too_many), table.where(tier <= too_many)
+    others = rows.join(F.broadcast(common.select(*keys)), list(keys), "left_anti")
+    return rows.join(F.broadcast(common), list(keys)).unionByName(lookup(others, rare.hint("merge"), keys))
+
+
 def cluster(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Bring each key's rows into one task, or into several if they are many. See ``lookup`` for the route."""
     return _routed(rows, keys).hint("rebalance", "_route").drop("_route")
