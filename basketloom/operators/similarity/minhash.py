@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.operators.similarity.jaccard import reaches
-from basketloom.plans.materialize import materialize, materialize_measuring
-from basketloom.plans.skew import array_pairs, cluster, group_sizes, lookup
+from basketloom.plans.materialize import materialize, materialize_counting, materialize_measuring
+from basketloom.plans.skew import array_pairs, cluster, group_sizes, lookup, pinned, task_count
 
 # The sets in a fuller bucket are not paired up; the exact join takes them over.
 CROWDED_BUCKET = 64
@@ -25,6 +25,9 @@ RECALL = 0.995
 # About how similar two unrelated texts are, through the common words that nearly all texts share.
 _UNRELATED_TEXTS = 0.15
 
+# A bucket is hot if it is seen so often among one owner in so many.
+_HOT_SIGHTINGS, _ONE_OWNER_IN = 8, 1024
+
 
 def signatures(members: DataFrame, key: str, n_hashes: int = 128, seed: int = 0) -> DataFrame:
     """The ``size`` and ``signature`` of each key's distinct ``item`` rows.
@@ -128,6 +131,31 @@ def bucket_rows(bucketed: DataFrame) -> DataFrame:
     return bucketed.selectExpr("owner", "size", "explode(buckets) AS bucket")
 
 
+def _rows_in_company(bucketed: DataFrame) -> DataFrame:
+    """A written table with all the ``bucket_rows`` that are not alone in their bucket, as nearly all are.
+
+    They are found in one shuffle, in which a 40-bit tag stands for the owner. Owners with the same
+    tag get each other's buckets too, which can only add candidates. The rows of hot buckets are
+    known to have company, and skip the shuffle.
+    """
+    tagged = bucketed.withColumn("tag", F.shiftrightunsigned(F.xxhash64("owner"), 24))
+    rows = tagged.selectExpr("explode(buckets) AS bucket", "tag")
+    sightings = group_sizes(rows.where(F.col("tag") % _ONE_OWNER_IN == 0), ["bucket"], "n")
+    hot, n_hot = materialize_counting(sightings.where(F.col("n") >= _HOT_SIGHTINGS))
+    in_hot, others = (lookup(rows, pinned(hot, n_hot), ["bucket"], how) for how in ("left_semi", "left_anti"))
+    n_tasks = task_count(rows.sparkSession, bucketed.agg(F.sum(F.size("buckets"))).first()[0] or 0)
+    kept = (
+        (others if n_hot else rows)
+        .repartition(n_tasks, "bucket")
+        .withColumn("n", F.expr("count(*) OVER (PARTITION BY bucket)"))
+        .where("n > 1")
+        .drop("n")
+    )
+    owners = tagged.select("tag", "owner", "size").distinct().hint("merge")
+    named = lookup(kept.unionByName(in_hot).distinct() if n_hot else kept, owners, ["tag"])
+    return materialize(named.select("owner", "size", "bucket"))
+
+
 def bucket_sizes(rows: DataFrame, crowded_bucket: int) -> tuple[DataFrame, bool]:
     """A written table of the buckets with ``n_sets`` > 1, and whether any of them is crowded.
 
@@ -148,9 +176,9 @@ def banded_candidates(bucketed: DataFrame, threshold: float, crowded_bucket: int
 
     Copies crowd a bucket, and so does a hot item, with sets that have little else in common.
     """
-    rows, is_crowded = bucket_rows(bucketed), F.col("n_sets") > crowded_bucket
+    rows, is_crowded = _rows_in_company(bucketed), F.col("n_sets") > crowded_bucket
     sizes, has_crowd = bucket_sizes(rows, crowded_bucket)
-    shared = lookup(rows, sizes, ["bucket"])
+    shared = lookup(rows, sizes.hint("merge"), ["bucket"])
     if has_crowd:
         shared = materialize(shared)
         crowd = materialize(shared.where(is_crowded).select("owner").distinct())

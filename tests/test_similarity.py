@@ -10,7 +10,7 @@ from unittest.mock import patch
 import numpy as np
 import pytest
 
-from basketloom.operators.similarity import prefix_filter
+from basketloom.operators.similarity import minhash, prefix_filter
 from basketloom.operators.similarity.baskets import nearest_items, probably_similar_baskets, similar_baskets
 from basketloom.operators.similarity.minhash import Banding, signatures
 from basketloom.operators.similarity.prefix_filter import candidates_within, set_prefixes, shared_members
@@ -160,3 +160,14 @@ def test_approximate_queries_find_nearly_all_pairs_and_no_others(spark, each_dir
     found, sought = rows_of(query(spark, each_dir)), set(run_sql(each_dir, sql)[1])
     assert set(found) <= sought
     assert len(found) == len(set(found)) >= 0.95 * len(sought) > 0
+
+
+@pytest.mark.parametrize("sees_hot_buckets", [False, True])
+def test_owners_alone_in_a_bucket_are_dropped_before_they_are_joined(spark, monkeypatch, sees_hot_buckets):
+    rows = [(f"o{n:02}", 5, [100 + n, 200 + n, 0 if n < 10 else n // 2]) for n in range(20)]
+    if sees_hot_buckets:
+        monkeypatch.setattr(minhash, "_ONE_OWNER_IN", 1)
+    with patch.object(minhash, "bucket_sizes", wraps=minhash.bucket_sizes) as sizing:
+        pairs, crowd = minhash.banded_candidates(frame(spark, "owner string, size long, buckets array<long>", rows), 1)
+    assert crowd is None and sizing.call_args.args[0].count() == 20
+    assert_same_rows(pairs, [(a[0], b[0], 5, 5) for a, b in combinations(rows, 2) if set(a[2]) & set(b[2])])
