@@ -7,10 +7,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketloom.functions.hashing import fast_bucket
 from basketloom.operators.baskets import Baskets
 from basketloom.operators.mining.pairs import closest_partners
-from basketloom.plans.materialize import materialize, materialize_measuring, passes
-from basketloom.plans.skew import lookup
+from basketloom.operators.numbering import number_baskets, with_ids
+from basketloom.plans.materialize import materialize, materialize_bucketed, materialize_measuring, passes, release
+from basketloom.plans.skew import block_count, each_block, group_sizes, lookup, task_count
+
+# A basket or item with more entries than this is a hub, whose entries are spread over several tasks.
+_HUB_DEGREE = 20_000
 
 
 class Communities(NamedTuple):
@@ -21,6 +26,38 @@ class Communities(NamedTuple):
     modularity: float
 
 
+class _Graph(NamedTuple):
+    """The entries, written in buckets of each side with the ``degree`` of the other. Labels travel to them."""
+
+    links: dict[str, DataFrame]
+    n_entries: int
+    n_tasks: int
+    has_hubs: bool
+
+    @classmethod
+    def of(cls, baskets: Baskets, items: DataFrame) -> _Graph:
+        entries = baskets.entries
+        for side, degrees in ("basket", baskets.census.sizes), ("item", items.select("item", "degree")):
+            entries = lookup(entries, degrees.toDF(side, f"{side}_degree").hint("merge"), [side])
+        entries, measured = materialize_measuring(
+            entries, n_entries=F.count("*"), most=F.expr("max(greatest(basket_degree, item_degree))")
+        )
+        links, n_tasks = {}, task_count(entries.sparkSession, measured["n_entries"])
+        for side, other in ("basket", "item"), ("item", "basket"):
+            block = fast_bucket(block_count(f"{side}_degree", _HUB_DEGREE), other)
+            rows = entries.select(side, block.alias("block"), other, F.col(f"{other}_degree").alias("degree"))
+            dealt = rows.repartition(n_tasks, side, "block").sortWithinPartitions(other)
+            links[side] = materialize_bucketed(dealt, [side, "block"], n_tasks)
+        release(entries)
+        return cls(links, max(measured["n_entries"], 1), n_tasks, (measured["most"] or 0) > _HUB_DEGREE)
+
+    def neighbours(self, nodes: DataFrame) -> DataFrame:
+        """Each row of baskets or of items once for every neighbour, with that neighbour's ``degree`` for its own."""
+        side = "basket" if "basket" in nodes.columns else "item"
+        blocks = nodes.withColumn("block", each_block(block_count("degree", _HUB_DEGREE))).drop("degree")
+        return self.links[side].join(blocks.hint("shuffle_hash"), [side, "block"]).drop("block")
+
+
 def _first_labels(baskets: Baskets) -> DataFrame:
     """Each item starts out with the partner that it shares most baskets with beyond chance, or else alone."""
     n_combinations = F.col("item_support").cast("double") * F.col("partner_support")
@@ -34,23 +71,31 @@ def _shares(labels: DataFrame, n_entries: int) -> DataFrame:
     return labels.groupBy("label").agg((F.sum("degree") / n_entries).alias("share"))
 
 
-def _follow(entries: DataFrame, leaders: DataFrame, followers: DataFrame, n_entries: int) -> tuple[DataFrame, float]:
+def _follow(graph: _Graph, leaders: DataFrame, follower: str) -> tuple[DataFrame, float]:
     """Give each follower the label that its neighbours carry most often beyond chance, and return the modularity.
 
     With the other side's labels fixed that is the best choice for all at once, so modularity cannot fall.
     """
-    leader, follower = leaders.columns[0], followers.columns[0]
-    counts = lookup(entries, leaders, [leader]).groupBy(follower, "label").agg(F.count("*").alias("n"))
-    options = lookup(lookup(counts, _shares(leaders, n_entries), ["label"]), followers.drop("label"), [follower])
-    chosen = options.groupBy(follower, "degree").agg(F.expr("min((degree * share - n AS loss, label)) AS best"))
+    volumes = leaders.groupBy("label").agg(F.sum("degree").alias("volume"))
+    option, is_hub = [follower, "degree", "label", "volume"], F.col("degree") > _HUB_DEGREE
+    votes = graph.neighbours(lookup(leaders, volumes.hint("merge"), ["label"])).select(option)
+
+    def choose(some: DataFrame) -> DataFrame:
+        best = F.expr(f"min((degree * (volume / {graph.n_entries}) - n AS loss, label)) AS best")
+        return group_sizes(some, option, "n").groupBy(follower, "degree").agg(best)
+
+    chosen = choose(votes.where(~is_hub).repartition(graph.n_tasks, follower))
+    if graph.has_hubs:
+        chosen = chosen.unionByName(choose(votes.where(is_hub)))
     labels, measured = materialize_measuring(chosen.select(follower, "degree", "best.*"), loss=F.sum("loss"))
-    return labels.drop("loss"), -(measured["loss"] or 0) / n_entries
+    return labels.drop("loss"), -(measured["loss"] or 0) / graph.n_entries
 
 
-def _merged(entries: DataFrame, found: Communities, n_entries: int) -> DataFrame:
+def _merged(graph: _Graph, found: Communities) -> DataFrame:
     """The items' labels once each community has joined the one whose union with it gains most, if that is larger."""
-    flows = lookup(entries, found.baskets.select("basket", "label"), ["basket"])
-    flows = lookup(flows, found.items.selectExpr("item", "label AS host"), ["item"]).where("label != host")
+    n_entries, flows = graph.n_entries, graph.neighbours(found.baskets)
+    flows = lookup(flows, found.items.selectExpr("item", "label AS host").hint("merge"), ["item"])
+    flows = flows.where("label != host")
     between = flows.selectExpr("stack(2, label, host, host, label) AS (label, host)").groupBy("label", "host").count()
     sent, got = (_shares(side, n_entries) for side in (found.baskets, found.items))
     sizes = materialize(sent.toDF("label", "sent").join(got.toDF("label", "got"), "label", "full").fillna(0.0))
@@ -73,23 +118,25 @@ def find_communities(baskets: Baskets, tolerance: float = 1e-3) -> Communities:
 
     Baskets follow their items and items their baskets, by bipartite modularity (Barber, 2007). In
     between, whole communities merge for as long as that helps (Liu and Murata, 2010).
+    Every pass shuffles a label for each entry, so long ids should go through ``number_baskets`` first.
     """
-    entries, n_entries = baskets.entries, max(baskets.entries.count(), 1)
-    sizes = baskets.census.sizes.selectExpr("basket", "size AS degree")
+    first = _first_labels(baskets)
+    graph = _Graph.of(baskets, first)
 
     def propagated(items: DataFrame) -> Communities:
-        followers, _ = _follow(entries, items, sizes, n_entries)
-        return Communities(followers, *_follow(entries, followers, items, n_entries))
+        followers, _ = _follow(graph, items, "basket")
+        return Communities(followers, *_follow(graph, followers, "item"))
 
-    best = propagated(_first_labels(baskets))
+    best = propagated(first)
     with passes() as keep_only:
         for merging in (True, False):
             gain = 1.0
             while gain > tolerance:
-                trial = propagated(_merged(entries, best, n_entries) if merging else best.items)
+                trial = propagated(_merged(graph, best) if merging else best.items)
                 if (gain := trial.modularity - best.modularity) > 0:
                     best = trial
                 keep_only(best.baskets, best.items)
+    release(*graph.links.values())
     return best
 
 
@@ -98,7 +145,9 @@ def item_communities(baskets: Baskets, tolerance: float = 1e-3) -> DataFrame:
 
     A community is named after its most popular item. See ``find_communities``.
     """
-    items = find_communities(baskets, tolerance).items.withColumnRenamed("degree", "support")
+    numbered = number_baskets(baskets)
+    items = find_communities(numbered.baskets, tolerance).items.withColumnRenamed("degree", "support")
+    items = with_ids(items, "item", numbered.item_ids)
     communities = items.groupBy("label").agg(
         F.expr("min((-support, item)).item AS community_id"), F.count("*").alias("community_size")
     )

@@ -9,11 +9,12 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from basketloom.operators.graph import communities
 from basketloom.operators.graph.communities import item_communities
 from basketloom.operators.graph.components import basket_rings, connected_components
 from basketloom.operators.graph.core import dense_core
 from basketloom.operators.graph.walk_rank import walk_rank
-from tests.helpers import assert_same_rows, baskets_of, frame, random_sets, rows_of
+from tests.helpers import assert_same_rows, baskets_of, frame, random_sets, rows_of, written_plans
 
 
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
@@ -88,3 +89,13 @@ def test_planted_districts_are_recovered_despite_a_business_that_everyone_visits
     assert [len(found) for found in per_district] == [1] * 6 and len(set.union(*per_district)) == 6
     assert community["remote"] == "remote"
     assert {row["community_id"]: row["community_size"] for row in rows} == Counter(community.values())
+
+
+def test_labels_travel_as_numbers_to_entries_that_stay_and_hubs_change_nothing(spark, monkeypatch):
+    baskets = baskets_of(spark, {f"u{n}": {f"{n % 2}-{(n + step) % 5}" for step in range(3)} for n in range(20)})
+    with written_plans() as plans:
+        expected = item_communities(baskets).collect()
+    voting = [plan for plan in plans if "best#" in plan and "loss" in plan]
+    assert voting and all("Bucketed: true" in plan and ":string" not in plan for plan in voting)
+    monkeypatch.setattr(communities, "_HUB_DEGREE", 4)
+    assert_same_rows(item_communities(baskets), expected)
