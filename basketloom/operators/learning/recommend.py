@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from basketloom.operators.baskets import Baskets
 from basketloom.operators.graph.communities import find_communities
+from basketloom.operators.numbering import number_baskets, with_ids
 from basketloom.plans.materialize import materialize_counting
 from basketloom.plans.ranking import top_per_group, with_position
 from basketloom.plans.skew import fan_out, group_sizes, lookup, pinned
@@ -37,6 +38,7 @@ def recommend(baskets: Baskets, k: int = 10) -> DataFrame:
     Items rank by how many baskets of the same community hold them, and then by how many hold them
     at all. Every entry counts, and the lists are the exact top ``k`` of that ranking.
     """
+    baskets, basket_ids, item_ids = number_baskets(baskets)
     communities = find_communities(baskets)
     supports = communities.items.selectExpr("item", "degree AS support")
     among_peers = group_sizes(lookup(baskets.entries, communities.baskets, ["basket"]), ["label", "item"], "n_peers")
@@ -50,4 +52,4 @@ def recommend(baskets: Baskets, k: int = 10) -> DataFrame:
         .join(baskets.entries, ["basket", "item"], "left_anti")
     )
     ranked = top_per_group(scored, ["basket"], [F.desc("n_peers"), F.desc("support"), "item"], k)
-    return ranked.select("basket", "position", "item")
+    return with_ids(with_ids(ranked.select("basket", "position", "item"), "item", item_ids), "basket", basket_ids)
