@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from basketloom.operators.words import tokens
 from basketloom.plans.materialize import materialize
-from basketloom.plans.skew import lookup
+from basketloom.plans.skew import lookup_by_frequency
 
 # Every word is taken to have occurred this many more times, in proportion to the labels' sizes.
 SMOOTHING = 30
@@ -36,10 +36,12 @@ class NaiveBayes:
         weights = self.counts.withColumn("priors", priors).selectExpr(
             "fold",
             "word",
+            "array_max(counts) AS frequency",
             *[f"bigint({_SCALE} * log1p(counts[{i}] / ({SMOOTHING} * priors[{i}]))) AS weight_{i}" for i in labels],
         )
+        words = tokens(texts, None, ["document", "fold"], distinct=True)
         evidence = (
-            lookup(tokens(texts, None, ["document", "fold"], distinct=True), weights, ["fold", "word"])
+            lookup_by_frequency(words, weights, ["fold", "word"], "frequency")
             .groupBy("document")
             .agg(F.array(*[F.sum(f"weight_{i}") for i in labels]).alias("evidence"))
         )
