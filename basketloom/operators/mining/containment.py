@@ -45,9 +45,9 @@ def _short_tails(entries: DataFrame, baskets: Baskets) -> DataFrame:
     )
 
 
-def _matches_in_long(entries: DataFrame, sets: DataFrame, baskets: Baskets) -> DataFrame:
+def _matches_in_long(entries: DataFrame, sets: DataFrame, n_codes: int, baskets: Baskets) -> DataFrame:
     """Probe the long baskets of each set's rarest item for all its items. No row holds a part of a basket."""
-    holders = materialize(lookup(sets, entries.selectExpr("basket", "code AS first"), ["first"]))
+    holders = materialize(lookup(entries.selectExpr("basket", "code AS first"), pinned(sets, n_codes), ["first"]))
     probes = holders.selectExpr(*baskets.basket_key, "itemset", "explode(codes) AS code")
     return (
         probes.join(entries.select("basket", "code", "since").hint("merge"), ["basket", "code"])
@@ -86,7 +86,7 @@ def containing_baskets(itemsets: DataFrame, baskets: Baskets, since: str | None
     entries = entries.selectExpr(*baskets.basket_key, "code", f"{since or 0} AS since")
     if baskets.has_long(among=n_items):
         short, long = (lookup(entries, baskets.long, baskets.basket_key, how) for how in ("left_anti", "left_semi"))
-        in_long = _matches_in_long(materialize(long), sets, baskets)
+        in_long = _matches_in_long(materialize(long), sets, n_codes, baskets)
         matches = _matches_in_short(short, sets, n_codes, baskets).unionByName(in_long)
     else:
         matches = _matches_in_short(entries, sets, n_codes, baskets)
@@ -97,5 +97,5 @@ def with_support(itemsets: DataFrame, baskets: Baskets) -> DataFrame:
     """Add the exact ``support`` to every row of ``itemsets``. It is 0 for the empty set."""
     by_set = [*baskets.group, "itemset"]
     counts = group_sizes(containing_baskets(itemsets, baskets), by_set, "n_holding")
-    counted = lookup(itemsets, counts, by_set, "left")
+    counted = lookup(itemsets, counts.hint("merge"), by_set, "left")
     return counted.select(*itemsets.columns, F.zeroifnull("n_holding").alias("support"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from basketloom.operators.baskets import LONG_BASKET, Baskets
 from basketloom.operators.mining.containment import with_support
 from basketloom.operators.mining.projection import frequent_itemsets
 from basketloom.plans.materialize import materialize, materialize_counting, passes
-from basketloom.plans.skew import group_sizes, lookup, restrict, tiled_join
+from basketloom.plans.skew import group_sizes, lookup, tiled_join
 
 # Once the grown baskets hold this share of all entries, mining afresh is cheaper than following them.
 RECOUNT_SHARE = 1 / 3
@@ -41,19 +42,28 @@ def with_uncounted(pairs: DataFrame, entries: DataFrame) -> DataFrame:
     return both.groupBy(PAIR).agg(F.sum("support").alias("support"))
 
 
+def _among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that match some row of ``wanted`` in all its columns, without broadcasting either side."""
+    return lookup(rows, wanted.distinct().hint("merge"), wanted.columns, "left_semi")
+
+
 def raised_itemsets(entries: DataFrame, stored: DataFrame, min_support: int) -> DataFrame:
     """``itemset, old_support, support`` of every frequent set that the new entries have raised.
 
     ``entries`` has all ``basket, item, is_new`` rows, and ``stored`` each ``itemset`` that was frequent
     before with its ``old_support``. If much has grown, or a giant basket has grown by much, the
     affected items are mined afresh; the result is the same either way.
+
+    The joins are fixed as sort-merge. Tables of itemsets compress so well that Spark, going by the
+    size of their files, would broadcast them however many rows they have.
     """
-    grown, n_grown = materialize_counting(restrict(entries, entries.where("is_new").select("basket")))
+    stored = stored.hint("merge")
+    grown, n_grown = materialize_counting(_among(entries, entries.where("is_new").select("basket")))
     work = grown.groupBy("basket").agg(F.expr("count_if(is_new) * double(count(*)) AS n_pairs"))
     n_pairs, n_entries = work.agg(F.sum("n_pairs")).first()[0] or 0, entries.count()
-    affected = restrict(entries, grown.select("item"))
+    affected = materialize(_among(entries, grown.select("item")))
     if n_grown > RECOUNT_SHARE * n_entries or n_pairs > LONG_BASKET * n_grown:
-        return _recount(materialize(affected), stored, min_support)
+        return _recount(affected, stored, min_support)
     return _follow_growth(grown, affected, stored, min_support)
 
 
@@ -76,24 +86,34 @@ def _follow_growth(grown: DataFrame, affected: DataFrame, stored: DataFrame, min
     counted = affected.groupBy("item").agg(F.expr("count_if(NOT is_new) AS old_support"), F.count("*").alias("support"))
     items = materialize(counted.where(F.col("support") >= min_support))
     levels = [items.where("support > old_support").selectExpr("array(item) AS itemset", "old_support", "support")]
-    steps = lookup(grown, items, ["item"]).selectExpr("basket", "(NOT is_new AS is_old, old_support, item) AS step")
+    history = affected.where("NOT is_new").drop("is_new")
+    steps = lookup(grown, items.hint("merge"), ["item"])
+    steps = steps.selectExpr("basket", "(NOT is_new AS is_old, old_support, item) AS step")
     steps = steps.selectExpr("*", "slice(array(step), 1, 0) AS path")
     with passes() as keep_only:
-        while True:
+        for size in count(2):
             leading = steps.where("size(path) > 0 OR NOT step.is_old").withColumnRenamed("step", "leader")
-            pairs = tiled_join(leading, steps, ["basket", "path"]).where("leader < step")
+            pairs = tiled_join(leading, steps.hint("merge"), ["basket", "path"]).where("leader < step")
             occurrences = materialize(
                 pairs.selectExpr("basket", "array_append(path, leader) AS path", "step").withColumn(
                     "itemset", F.expr("sort_array(array_append(path.item, step.item))")
                 )
             )
-            raised = _add_gains(occurrences, affected.where("NOT is_new"), stored)
+            history = _able_to_hold(history, occurrences, size)
+            raised = _add_gains(occurrences, history, stored)
             frequent, n_frequent = materialize_counting(raised.where(F.col("support") >= min_support))
             levels.append(frequent)
-            keep_only(*levels, occurrences)
+            keep_only(*levels, occurrences, history)
             if n_frequent < 2:
                 return reduce(DataFrame.unionByName, levels)
-            steps = lookup(occurrences, frequent, ["itemset"], "left_semi").drop("itemset")
+            steps = lookup(occurrences, frequent.hint("merge"), ["itemset"], "left_semi").drop("itemset")
+
+
+def _able_to_hold(history: DataFrame, itemsets: DataFrame, size: int) -> DataFrame:
+    """The entries of the itemsets' items, in the baskets that have ``size`` of them. Larger sets need no others."""
+    held = _among(history, itemsets.selectExpr("explode(itemset) AS item"))
+    roomy = group_sizes(held, ["basket"], "n_held").where(F.col("n_held") >= size)
+    return materialize(_among(held, roomy.select("basket")))
 
 
 def _add_gains(occurrences: DataFrame, history: DataFrame, stored: DataFrame) -> DataFrame:
@@ -102,7 +122,7 @@ def _add_gains(occurrences: DataFrame, history: DataFrame, stored: DataFrame) ->
     gains = occurrences.groupBy("itemset").agg(F.count("*").alias("gain"), F.expr(f"min({rarest}.item) AS rarest"))
     gains = materialize(gains.join(stored, "itemset", "left"))
     unknown = gains.where("old_support IS NULL").drop("old_support")
-    holders = restrict(history, unknown.selectExpr("rarest AS item")).select("basket")
-    found = with_support(unknown, Baskets(materialize(restrict(history, holders))))
+    holders = _among(history, unknown.selectExpr("rarest AS item")).select("basket")
+    found = with_support(unknown, Baskets(materialize(_among(history, holders))))
     known = gains.where("old_support IS NOT NULL").unionByName(found.withColumnRenamed("support", "old_support"))
     return known.selectExpr("itemset", "old_support", "old_support + gain AS support")

@@ -14,7 +14,7 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from basketloom.plans.skew import lookup
 from basketloom.sources import csv_folder, files
@@ -146,7 +146,11 @@ class VersionedTable:
         key = F.struct(*commit.keys).alias("_key")
         values = [name for name in base.columns if name not in commit.keys]
         changed = changes.groupBy(key).agg(F.max_by(F.struct("_deleted", *values), "_version").alias("_row"))
-        untouched = lookup(base.select("*", key), changes.select(key), ["_key"], "left_anti").drop("_key")
+        replaced = changes.select(key)
+        if any(isinstance(field.dataType, ArrayType) for field in replaced.schema["_key"].dataType):
+            # Arrays take many times the room of their files, by which Spark would decide to broadcast them.
+            replaced = replaced.hint("merge")
+        untouched = lookup(base.select("*", key), replaced, ["_key"], "left_anti").drop("_key")
         return untouched.unionByName(changed.where("NOT _row._deleted").select("_key.*", "_row.*").drop("_deleted"))
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
