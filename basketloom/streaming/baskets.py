@@ -12,7 +12,7 @@ from basketloom.operators.mining.containment import containing_baskets
 from basketloom.operators.mining.incremental import PAIR, grown_entries, pair_gains, with_uncounted
 from basketloom.operators.watch_sets import as_itemsets
 from basketloom.plans.materialize import materialize, materialize_counting
-from basketloom.plans.skew import group_sizes, lookup
+from basketloom.plans.skew import group_sizes, lookup, pinned
 from basketloom.sources.versioned import VersionedTable
 from basketloom.streaming.dedup import first_sightings
 from basketloom.streaming.runner import StreamJob
@@ -38,6 +38,7 @@ def pair_tracker(reviews: DataFrame, output_dir: str, min_support: int = 10, gia
     """The frequent pairs of businesses.
 
     A batch pairs its new entries with the others of their baskets, and adds that to stored counts.
+    A rare item is in no frequent pair, so its entries wait, and are all new in the batch that makes it frequent.
     The first baskets to outgrow ``giant_size``, fewer than could make a pair frequent on their own,
     are paired up no further. They are probed instead for the pairs that other baskets have.
     """
@@ -45,6 +46,28 @@ def pair_tracker(reviews: DataFrame, output_dir: str, min_support: int = 10, gia
     result = VersionedTable(spark, f"{output_dir}/result", schema="business_a string, business_b string, support long")
     counts = VersionedTable(spark, f"{output_dir}/counts", schema="item_a string, item_b string, support long")
     giants = VersionedTable(spark, f"{output_dir}/giants", schema="basket string, since long")
+    items = VersionedTable(spark, f"{output_dir}/items", schema="item string, frequent_since long")
+    # A folder whose counts were begun without a table of items has rare pairs in them, and must go on that way.
+    pairs_rare_items = counts.version() is not None and items.version() is None
+
+    def admit(entries: DataFrame, added: DataFrame, batch_id: int) -> DataFrame:
+        """Store the items that have become frequent, and return the baskets that have something new to pair up."""
+        if pairs_rare_items:
+            return added
+        waiting = added.select("item").distinct().join(items.read(before=batch_id), "item", "left_anti")
+        held = materialize(lookup(entries, pinned(*materialize_counting(waiting)), ["item"], "left_semi"))
+        reached = group_sizes(held, ["item"], "support").where(F.col("support") >= min_support)
+        admitted, n_admitted = materialize_counting(reached.selectExpr("item", f"{batch_id}L AS frequent_since"))
+        items.append(admitted, batch_id)
+        woken = lookup(held.where(F.col("batch") < batch_id), pinned(admitted, n_admitted), ["item"], "left_semi")
+        return materialize(woken.select("basket").union(added.select("basket")).distinct())
+
+    def pairable(entries: DataFrame) -> DataFrame:
+        """The entries of frequent items, each with the ``batch`` from which it is paired up."""
+        if pairs_rare_items:
+            return entries
+        known = lookup(entries, items.read(), ["item"])
+        return known.select("basket", "item", F.greatest("batch", "frequent_since").alias("batch"))
 
     def current_giants(grown: DataFrame, batch_id: int) -> tuple[DataFrame, int]:
         large = group_sizes(grown, ["basket"], "size").where(F.col("size") > giant_size)
@@ -63,14 +86,15 @@ def pair_tracker(reviews: DataFrame, output_dir: str, min_support: int = 10, gia
         return with_uncounted(touched, held.selectExpr("basket", "item", "batch >= since AS uncounted"))
 
     def recount(entries: DataFrame, added: DataFrame, batch_id: int) -> None:
-        grown = materialize(grown_entries(entries, added).withColumn("is_new", F.col("batch") == batch_id))
+        grown = materialize(grown_entries(entries, admit(entries, added, batch_id)))
         exempt, n_exempt = current_giants(grown, batch_id)
-        gains = materialize(pair_gains(grown.join(F.broadcast(exempt), "basket", "left_anti")))
+        paired = materialize(pairable(grown.join(F.broadcast(exempt), "basket", "left_anti")))
+        gains = materialize(pair_gains(paired.withColumn("is_new", F.col("batch") == batch_id)))
         earlier = counts.read(before=batch_id, matching=gains.select(PAIR))
         raised = materialize(gains.unionByName(earlier).groupBy(PAIR).agg(F.sum("support").alias("support")))
         counts.upsert(raised, PAIR, batch_id)
         if n_exempt:
-            raised = with_giants(raised, materialize(entries.join(F.broadcast(exempt), "basket")), batch_id)
+            raised = with_giants(raised, materialize(pairable(entries.join(F.broadcast(exempt), "basket"))), batch_id)
         frequent = raised.where(F.col("support") >= min_support).select(*PAIR, "support")
         result.upsert(frequent.toDF(*pair, "support"), pair, batch_id)
 

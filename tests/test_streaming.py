@@ -96,6 +96,17 @@ def test_a_batch_pairs_up_only_grown_baskets_and_giants_are_probed(spark, tmp_pa
     assert counts.read().where("item_b = 'z'").count() == 0
 
 
+def test_an_item_is_paired_up_only_from_the_batch_that_makes_it_frequent(spark, tmp_path):
+    batches = [{"u1": "abcx", "u2": "ab"}, {"u3": "ac"}]
+    counted = [[("a", "b", 2)], [("a", "b", 2), ("a", "c", 2), ("b", "c", 1)]]
+    for number, (batch, expected) in enumerate(zip(batches, counted)):
+        rows = [("r", user, item, 5.0, "2018", "") for user, items in batch.items() for item in items]
+        write_parquet(tmp_path / "in" / f"{number}.parquet", "reviews", rows)
+        job = baskets.pair_tracker(read_stream(spark, str(tmp_path / "in"), "reviews"), str(tmp_path / "out"), 2)
+        assert_same_rows(job.catch_up(), [pair for pair in expected if pair[2] >= 2])
+        assert_same_rows(VersionedTable(spark, tmp_path / "out" / "counts").read(), expected)
+
+
 def test_a_table_of_many_files_is_streamed_where_it_lies(spark, messy_dir, tmp_path):
     for part in range(5):
         write_parquet(tmp_path / "reviews.parquet" / f"{part}.parquet", "reviews", TABLES["reviews"][part::5])
