@@ -22,11 +22,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketloom.functions.evaluation import once
 from basketloom.operators.baskets import Baskets
 from basketloom.operators.mining.ordering import OrderedBaskets, order_baskets
 from basketloom.operators.mining.support import Support, as_threshold
-from basketloom.plans.materialize import materialize, materialize_counting, release
-from basketloom.plans.skew import fan_out, lookup, pinned
+from basketloom.plans.materialize import materialize, materialize_counting
+from basketloom.plans.skew import fan_out, group_sizes, lookup, pinned
 from basketloom.plans.tasks import map_batches
 
 # The most tail items, over all baskets, that one prefix may bring into a task.
@@ -34,6 +35,9 @@ TASK_BUDGET = 500_000
 
 _ITEMSETS_PER_BATCH = 10_000
 
+# The most frequent followers of one prefix that are gathered in a row, to thin out its tails.
+_MAX_FOLLOWERS = 2000
+
 
 def project(rows: DataFrame, *keep: str) -> DataFrame:
     """Cut each ``prefix, tail`` row at every item of its tail, moving that item to the prefix."""
@@ -119,26 +123,31 @@ def _cut_until_they_fit(tails: DataFrame, work: int, task_budget: int) -> Iterat
         if not n_heavy:
             return
 
-        # The tails of popular items are mostly alike, so equal ones are kept once with their number.
-        merged = materialize(
-            lookup(tails, heavy, ["prefix"], "left_semi")
-            .groupBy("needed", "prefix", "tail")
-            .agg(F.sum("copies").alias("copies"))
-            .withColumn("tail_no", F.monotonically_increasing_id())
-        )
-        followers = merged.selectExpr("needed", "prefix", "tail_no", "copies", "explode(tail) AS item")
+        tails = lookup(tails, heavy, ["prefix"], "left_semi")
+        followers = tails.selectExpr("needed", "prefix", "copies", "explode(tail) AS item")
         counted = followers.groupBy("needed", "prefix", "item").agg(F.sum("copies").alias("support"))
-        steps = materialize(counted.where("support >= needed"))
+        steps, n_steps = materialize_counting(counted.where("support >= needed"))
         yield steps.selectExpr("concat(prefix, array(item)) AS codes", "support")
 
-        # An item that is rare after a prefix is rare after every longer one, so it leaves the tails.
-        narrowed = (
-            lookup(followers, steps, ["prefix", "item"], "left_semi")
-            .groupBy("needed", "prefix", "tail_no", "copies")
-            .agg(F.expr("sort_array(collect_list(item)) AS tail"))
-        )
-        tails = project(materialize(narrowed.where("size(tail) > 1")), "needed", "copies").where("tail_size > 0")
-        release(merged)
+        # The tails of popular items are mostly alike, so equal ones are kept once with their number.
+        alike = _narrowed(tails, steps, n_steps).where("size(tail) > 1").groupBy("needed", "prefix", "tail")
+        merged = materialize(alike.agg(F.sum("copies").alias("copies")))
+        tails = project(merged, "needed", "copies").where("tail_size > 0")
+
+
+def _narrowed(tails: DataFrame, steps: DataFrame, n_steps: int) -> DataFrame:
+    """An item that is rare after a prefix is rare after every longer one, so it leaves the tails, row by row.
+
+    That only saves work. A prefix with too many frequent followers to list keeps its tails whole.
+    """
+    followers = (
+        lookup(steps, group_sizes(steps, ["prefix"], "n_followers").hint("merge"), ["prefix"])
+        .groupBy("prefix")
+        .agg(F.expr(f"collect_list(IF(n_followers <= {_MAX_FOLLOWERS}, item, NULL)) AS followers"))
+    )
+    kept = once(F.expr("IF(size(followers) > 0, array_intersect(tail, followers), tail)"))
+    listed = lookup(tails, pinned(followers, n_steps), ["prefix"])
+    return listed.select("needed", "prefix", "copies", kept.alias("tail"))
 
 
 def _decode(itemsets: DataFrame, items: DataFrame, group: Sequence[str]) -> DataFrame:

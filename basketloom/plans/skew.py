@@ -35,11 +35,11 @@ def fan_out(rows: DataFrame, *keys: Column | str, work: int | None = None) -> Da
 
     Adaptive execution merges partitions by the size of their input, which says little about the
     work of such a step. It leaves an explicit number of partitions alone. If the ``work`` has been
-    measured in rows and is small, fewer partitions are used.
+    measured in rows, fewer partitions are used if it is small, and more if it would overfill them.
     """
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if work is not None:
-        n_partitions = min(n_partitions, 1 + work // _MIN_ROWS_PER_TASK)
+        n_partitions = max(min(n_partitions, 1 + work // _MIN_ROWS_PER_TASK), work // _MAX_ROWS_PER_TASK)
     return rows.repartition(n_partitions, *keys)
 
 

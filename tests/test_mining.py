@@ -68,6 +68,17 @@ def test_heavy_prefixes_are_cut_until_they_fit_the_budget(spark, monkeypatch, ta
     assert max(loads, default=0) <= task_budget
 
 
+def test_heavy_tails_are_thinned_in_their_rows_and_never_gathered_again(spark, monkeypatch):
+    sets = random_sets(1, n_items=7, max_size=5)
+    expected = list(subset_supports(sets.values(), 2).items())
+    with written_plans() as plans:
+        assert_same_rows(frequent_itemsets(baskets_of(spark, sets), 2, task_budget=5), expected)
+    exploding = [plan for plan in plans if "Generate explode(tail" in plan]
+    assert exploding and not any("collect_list" in plan for plan in exploding)
+    monkeypatch.setattr(projection, "_MAX_FOLLOWERS", 1)
+    assert_same_rows(frequent_itemsets(baskets_of(spark, sets), 2, task_budget=5), expected)
+
+
 def test_the_long_tails_of_heavy_prefixes_are_never_gathered(spark, monkeypatch):
     lengths, cut = [], projection._cut_until_they_fit
 
