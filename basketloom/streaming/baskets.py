@@ -67,7 +67,7 @@ def pair_tracker(reviews: DataFrame, output_dir: str, min_support: int = 10, gia
         if pairs_rare_items:
             return entries
         known = lookup(entries, items.read(), ["item"])
-        return known.select("basket", "item", F.greatest("batch", "frequent_since").alias("batch"))
+        return known.withColumn("batch", F.greatest("batch", "frequent_since")).drop("frequent_since")
 
     def current_giants(grown: DataFrame, batch_id: int) -> tuple[DataFrame, int]:
         large = group_sizes(grown, ["basket"], "size").where(F.col("size") > giant_size)
